@@ -1,0 +1,46 @@
+"""Safe pieces of SQL text.
+
+Expressions that repeat for every meter are written as SQL, which reaches the JVM in one call.
+Spreadsheet names hold dots, quotes and spaces, so every name and value goes through these helpers.
+"""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def quote(name: str) -> str:
+    """A column name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Several column names as identifiers."""
+    return [quote(name) for name in names]
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name, even if it holds a dot."""
+    return F.col(quote(name))
+
+
+def text_literal(value: str) -> str:
+    """A string as a literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def double_literal(value: float) -> str:
+    """A double as a literal that keeps all its bits, infinities included."""
+    return f"double('{float(value)!r}')"
+
+
+def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns from SQL expressions in a single projection."""
+    merged = {name: quote(name) for name in df.columns} | dict(expressions)
+    return df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in merged.items()))
+
+
+def aggregate(df: DataFrame, by: Iterable[str], **expressions: str) -> DataFrame:
+    """Group by columns and compute named SQL aggregates."""
+    return df.groupBy(*quoted(by)).agg(*(F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()))

@@ -1,0 +1,237 @@
+"""Checks on the files that plants deliver, before their readings are trusted."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlens.config import DATE, PLANT
+from meterlens.functions import names
+from meterlens.functions.cells import REPORTED_ERROR_TOKENS, has_error_token, locale_number, plain_number
+from meterlens.functions.dates import clock_time, is_closing_time
+from meterlens.functions.sql import aggregate
+from meterlens.operators.closings import CLOSING_KEY, ROW_KEY, closing_date, closing_rows, daily_close, to_day
+from meterlens.operators.rows import dedup_keep_last, union_batches
+from meterlens.operators.skew import with_previous_row
+from meterlens.sources.workbooks import has_headings, split_off_day_and_time
+
+_SHEET_KEY = (PLANT, "file_name", "sheet")
+
+
+def sheet_audit(decoded: DataFrame) -> DataFrame:
+    """Per workbook and sheet: whether it is usable, why not, and which days it closes."""
+    rows = split_off_day_and_time(decoded).withColumn("is_meter_sheet", has_headings())
+    marked = to_day(rows).withColumn("closes", F.col("is_meter_sheet") & is_closing_time(F.col("hora")))
+    sheets = aggregate(
+        marked,
+        ["workbook_id", "sheet", PLANT, "is_meter_sheet"],
+        damaged="any(problem IS NOT NULL)",
+        closing_rows=f"count_if(closes AND {DATE} IS NOT NULL)",
+        undated_rows=f"count_if(closes AND {DATE} IS NULL)",
+        first_date=f"min({DATE}) FILTER (WHERE closes)",
+        last_date=f"max({DATE}) FILTER (WHERE closes)",
+    )
+    return sheets.selectExpr(
+        "workbook_id", "coalesce(sheet, '') AS sheet", PLANT,
+        "CASE WHEN sheet IS NULL THEN 'bad_file' WHEN damaged THEN 'bad_sheet' "
+        "WHEN NOT is_meter_sheet THEN 'not_meter_sheet' WHEN closing_rows = 0 THEN 'no_closing' "
+        "ELSE 'ok' END AS sheet_status",
+        "closing_rows", "undated_rows", "first_date", "last_date",
+    )
+
+
+def file_overview(records: DataFrame) -> DataFrame:
+    """Per CSV file: its size, date range, numbers of numeric and text columns, and column to forecast."""
+    fields = records.selectExpr(
+        "file_id", PLANT, "header", "record_no", "rejection", DATE,
+        "posexplode_outer(if(rejection IS NULL, fields, NULL)) AS (position, field)",
+    )
+    is_text = F.expr("position > 0 AND field != ''") & plain_number(F.col("field")).isNull()
+    first_of_file = F.expr("coalesce(record_no, 1) = 1 AND coalesce(position, 0) = 0")
+    meter_names = F.when(first_of_file, F.expr("slice(header, 2, size(header))"))
+    marked = fields.withColumns(
+        {
+            "text_position": F.when(is_text, F.col("position")),
+            "target_column": F.get(F.filter(meter_names, names.REFRIGERATION.on), 0),
+        }
+    )
+    parts = aggregate(
+        marked,
+        ["file_id", PLANT, "text_position", "target_column"],
+        row_count="count_if(position = 0)",
+        rejected_rows="count(rejection)",
+        first_date=f"min({DATE}) FILTER (WHERE rejection IS NULL)",
+        last_date=f"max({DATE}) FILTER (WHERE rejection IS NULL)",
+        column_count="max(coalesce(array_size(header) - 1, 0))",
+    )
+    return aggregate(
+        parts,
+        ["file_id", PLANT],
+        row_count="sum(row_count)",
+        rejected_rows="sum(rejected_rows)",
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        column_count="max(column_count)",
+        numeric_columns="max(column_count) - int(count(text_position))",
+        text_columns="int(count(text_position))",
+        target_column="max(target_column)",
+    )
+
+
+def flagged_closing_rows(rows: DataFrame) -> DataFrame:
+    """Every row that passes for a closing row, with its date and whether its time truly is closing time."""
+    closings = to_day(daily_close(rows)).select(*ROW_KEY, "hora", DATE).distinct()
+    return closings.withColumn("true_close", is_closing_time(F.col("hora"), exact=True))
+
+
+def sheet_coverage(rows: DataFrame) -> DataFrame:
+    """Per file and sheet: its rows, the days it closes, and how many of those no other file overrides."""
+    # Row numbers are counted once each as bits of a word, which shuffles 64 of them in one row.
+    words = aggregate(
+        rows.withColumn("word_no", F.shiftright("row_no", 6)),
+        [*_SHEET_KEY, "word_no"],
+        row_count="bit_count(bit_or(shiftleft(1L, row_no & 63)))",
+    )
+    closings = closing_rows(rows)
+    days = aggregate(closings, [*_SHEET_KEY, DATE], closing_rows="count(DISTINCT row_no)")
+    wins = aggregate(closings, CLOSING_KEY, file_name="max(file_name)").selectExpr(*_SHEET_KEY, "true AS wins")
+    return aggregate(
+        union_batches(words, days, wins),
+        _SHEET_KEY,
+        row_count="sum(row_count)",
+        closing_rows="coalesce(sum(closing_rows), 0)",
+        closing_days=f"count({DATE})",
+        winning_days="count(wins)",
+        first_date=f"min({DATE})",
+        last_date=f"max({DATE})",
+    )
+
+
+def overlap_conflicts(rows: DataFrame) -> DataFrame:
+    """The daily totals on which a plant's files disagree, with the kept and the newest figure."""
+    closings = closing_rows(rows).select(*CLOSING_KEY, "file_name", "row_no", "received_at", "cells")
+    candidates = dedup_keep_last(closings, [*CLOSING_KEY, "file_name"], ["row_no"])
+    # An extra cell without a heading stands for the candidate itself, so that blank ones compete too.
+    cells = candidates.selectExpr(
+        *CLOSING_KEY, "file_name", "received_at", "inline(array_append(coalesce(cells, array()), NULL))"
+    )
+    meters = aggregate(
+        cells.where("heading IS NULL OR cell_number IS NOT NULL"),
+        [*CLOSING_KEY, "heading"],
+        file_count="count(1)",
+        min_value="min(cell_number)",
+        max_value="max(cell_number)",
+        kept="max(struct(file_name, cell_number))",
+        newest="max(struct(received_at, file_name, cell_number))",
+    )
+    of_day = f"OVER (PARTITION BY {', '.join(CLOSING_KEY)})"
+    chosen = (
+        f"if({pick}.file_name = (max({pick}) {of_day}).file_name, {pick}.cell_number, NULL) AS {pick}_value"
+        for pick in ("kept", "newest")
+    )
+    compared = meters.selectExpr(PLANT, DATE, "sheet", "heading", "file_count", "min_value", "max_value", *chosen)
+    return compared.where("min_value < max_value")
+
+
+def missing_closing_runs(rows: DataFrame) -> DataFrame:
+    """The runs of days that a sheet never closes, and on how many of them it was read at all."""
+    dated = to_day(rows).withColumn("closes", is_closing_time(F.col("hora")))
+    days = aggregate(dated, CLOSING_KEY, closed="any(closes)").where(f"{DATE} IS NOT NULL")
+    in_order = f"OVER (PARTITION BY {PLANT}, sheet ORDER BY {DATE})"
+    closed = days.selectExpr("*", f"row_number() {in_order} AS day_no").where("closed")
+    gaps = closed.selectExpr(
+        PLANT, "sheet",
+        f"date_add(lag({DATE}) {in_order}, 1) AS gap_start",
+        f"date_sub({DATE}, 1) AS gap_end",
+        f"datediff({DATE}, lag({DATE}) {in_order}) - 1 AS gap_days",
+        f"day_no - lag(day_no) {in_order} - 1 AS days_with_readings",
+    )
+    return gaps.where("gap_days > 0")
+
+
+def layout_drift(rows: DataFrame) -> DataFrame:
+    """The headings that each file adds to a sheet, or removes, compared with the file before it by name."""
+    row_layouts = rows.select(*_SHEET_KEY, F.col("cells.heading").alias("headings")).distinct()
+    headings = row_layouts.select(*_SHEET_KEY, F.explode_outer("headings").alias("heading"))
+    layouts = aggregate(headings, _SHEET_KEY, headings="collect_set(heading)")
+    compared = with_previous_row(layouts, [PLANT, "sheet"], "file_name").where("previous IS NOT NULL")
+    changes = compared.selectExpr(
+        PLANT, "sheet", "file_name", "previous.file_name AS previous_file",
+        "stack(2, 'added', array_except(headings, previous.headings), "
+        "'removed', array_except(previous.headings, headings)) AS (change_kind, changed)",
+    )
+    return changes.selectExpr(
+        PLANT, "sheet", "file_name", "explode(changed) AS heading", "previous_file", "change_kind"
+    )
+
+
+def classify_meters(rows: DataFrame) -> DataFrame:
+    """Every meter of every plant with the roles that its name gives it."""
+    layouts = rows.select(PLANT, "sheet", F.col("cells.heading").alias("headings")).distinct()
+    meters = layouts.select(PLANT, "sheet", F.explode("headings").alias("heading")).distinct()
+    metric = F.col("metric")
+    areas = F.concat_ws(",", *(F.when(rule.on(metric), area) for area, rule in names.AREA_RULES.items()))
+    return meters.withColumn("metric", names.metric_name(F.col("sheet"), F.col("heading"))).withColumns(
+        {
+            "is_target": names.REFRIGERATION.on(metric),
+            "is_volume": names.VOLUME.on(metric),
+            "is_compressor": names.COMPRESSOR.on(metric),
+            "areas": F.nullif(areas, F.lit("")),
+            "is_goal": names.GOAL.on(metric),
+            "is_condenser_water": names.CONDENSER_WATER.on(metric),
+            "is_unnamed": names.UNNAMED.on(metric),
+        }
+    )
+
+
+def error_token_counts(rows: DataFrame, tokens: tuple[str, ...] = REPORTED_ERROR_TOKENS) -> DataFrame:
+    """Cells and error cells per meter, per sheet and in total."""
+    is_error = F.transform("cells.cell_text", lambda text: has_error_token(text, tokens))
+    once = rows.select(*ROW_KEY, "cells.heading", is_error.alias("is_error")).distinct()
+    # Most rows share a layout and hold no error, so they are counted before their cells are unpacked.
+    patterns = once.groupBy("sheet", "heading", "is_error").count()
+    cells = patterns.selectExpr("sheet", "count", "inline(arrays_zip(heading, is_error))")
+    totals = cells.rollup("sheet", "heading").agg(
+        F.expr("sum(count) AS cell_count"), F.expr("sum(if(is_error, count, 0)) AS error_cells")
+    )
+    return totals.selectExpr(
+        "CASE WHEN sheet IS NULL THEN 'total' WHEN heading IS NULL THEN 'sheet' ELSE 'heading' END AS grain",
+        "coalesce(sheet, '') AS sheet", "coalesce(heading, '') AS heading", "cell_count", "error_cells",
+    )
+
+
+def parse_text_cells(rows: DataFrame) -> DataFrame:
+    """Every text cell read three ways: as an error, as a plain number and as a locale number."""
+    cells = rows.selectExpr(*ROW_KEY, "inline(cells)").where("cell_text IS NOT NULL")
+    text = F.col("cell_text")
+    return cells.select(
+        *ROW_KEY, "heading",
+        has_error_token(text).alias("is_error"),
+        plain_number(text).alias("plain_value"),
+        locale_number(text).alias("locale_value"),
+    ).distinct()
+
+
+def totalizer_faults(rows: DataFrame) -> DataFrame:
+    """The days on which a meter that should only count up went down, which spoils its closing total."""
+    day_key = [*_SHEET_KEY, DATE]
+    timed = to_day(rows).withColumn("clock", clock_time(F.col("hora"))).dropna(subset=[DATE, "clock"])
+    once = timed.select(*day_key, "clock", "row_no", "cells.heading", "cells.cell_number").distinct()
+    # A day of one sheet is bounded by the size of a sheet; shuffling it as rows is cheaper than as cells.
+    cells = once.repartition(*day_key).selectExpr(
+        *day_key, "clock", "row_no", "inline(arrays_zip(heading, cell_number))"
+    )
+    in_order = f"OVER (PARTITION BY {', '.join(day_key)}, heading ORDER BY clock, row_no)"
+    steps = cells.where("cell_number IS NOT NULL").selectExpr(
+        *day_key, "heading", "cell_number",
+        f"lag(cell_number) {in_order} - cell_number AS fall",
+        f"lead(cell_number) {in_order} IS NULL AS is_last",
+    )
+    series = aggregate(
+        steps,
+        [*_SHEET_KEY, "heading", DATE],
+        readings="count(1)",
+        drops="count_if(fall > 0)",
+        largest_drop="max(fall)",
+        peak_value="max(cell_number)",
+        final_value="max(cell_number) FILTER (WHERE is_last)",
+    )
+    return series.where(F.when(F.col("drops") > 0, names.ACCUMULATING.on(F.col("heading"))))
