@@ -47,7 +47,8 @@ def fold_rows(
     def fold_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed(merged(_unpacked(batches)))
 
-    rows = df.selectExpr(f"bigint({group})", *(f"double({quote(name)})" for name in columns))
+    values = (f"double({quote(name)}) AS value_{number}" for number, name in enumerate(columns))
+    rows = df.selectExpr(f"bigint({group}) AS group", *values)
     by_task = rows.mapInArrow(fold_task, _SCHEMA).withColumn("branch", F.spark_partition_id() % _BRANCHES)
     by_branch = by_task.repartition("branch").mapInArrow(fold_branch, _SCHEMA)
     return merged(_unpacked(by_branch.toArrow().to_batches()))

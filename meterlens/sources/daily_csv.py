@@ -23,12 +23,13 @@ def scan_daily_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("file_id", "plant_id", "file_name", "make_valid_utf8(string(content)) AS csv_text")
 
 
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.regexp_replace(inside, '""', '"'), after)).otherwise(field)
+
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
+def _fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquoted)
 
 
 def csv_records(files: DataFrame) -> DataFrame:

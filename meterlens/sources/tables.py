@@ -66,6 +66,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with the declared schema of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table from a folder that holds them all."""
+    return read_table(spark, table_path(data_dir, name), name)

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.sources.tables import SCHEMAS, load_table, table_path
+from meterlens.sources.tables import SCHEMAS, load_table, read_table, table_path
 from meterlens.sources.workspace import run_folder
 
 MAX_FILES_PER_BATCH = 10_000
@@ -25,5 +25,5 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     if len(stored.inputFiles()) < batches:
         path = run_folder(spark, f"replay-{table}")
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
-        stored = spark.read.schema(SCHEMAS[table]).parquet(path)
+        stored = read_table(spark, path, table)
     return follow_folder(spark, path, table, min(math.ceil(len(stored.inputFiles()) / batches), MAX_FILES_PER_BATCH))
