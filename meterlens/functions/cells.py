@@ -30,10 +30,11 @@ def has_error_token(text: Column, tokens: Sequence[str] = ERROR_TOKENS) -> Colum
 def plain_number(text: Column) -> Column:
     """The value of text written as a finite decimal number, else null.
 
-    A bare cast is not enough: it also accepts '12d', '3f', 'NaN' and 'inf'.
+    The pattern is checked first: a bare cast also accepts '12d', '3f', 'NaN' and 'inf', and it
+    pays for an exception on every text that it refuses.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_PLAIN_NUMBER), text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _with_decimal_point(text: Column) -> Column:

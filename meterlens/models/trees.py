@@ -24,6 +24,8 @@ _VECTOR = "feature_vector"
 # so thin partitions cost more than they save.
 _ROWS_PER_PARTITION = 100_000
 _GROVES = 8
+# The groves together stay within MLlib's default budget for histograms.
+_HISTOGRAM_MB_PER_GROVE = 256 // _GROVES
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -84,6 +86,7 @@ class Forest:
             grove = RandomForestRegressor(
                 featuresCol=_VECTOR, labelCol=LABEL, predictionCol=f"grove_{number}", numTrees=size,
                 maxDepth=self.depth, featureSubsetStrategy="all", seed=self.seed + (number << 20),
+                maxMemoryInMB=_HISTOGRAM_MB_PER_GROVE,
             )
             return keep(grove.fit(vectors))
 

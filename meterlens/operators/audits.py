@@ -211,27 +211,25 @@ def parse_text_cells(rows: DataFrame) -> DataFrame:
 
 
 def totalizer_faults(rows: DataFrame) -> DataFrame:
-    """The days on which a meter that should only count up went down, which spoils its closing total."""
-    day_key = [*_SHEET_KEY, DATE]
-    timed = to_day(rows).withColumn("clock", clock_time(F.col("hora"))).dropna(subset=[DATE, "clock"])
-    once = timed.select(*day_key, "clock", "row_no", "cells.heading", "cells.cell_number").distinct()
-    # A day of one sheet is bounded by the size of a sheet; shuffling it as rows is cheaper than as cells.
-    cells = once.repartition(*day_key).selectExpr(
-        *day_key, "clock", "row_no", "inline(arrays_zip(heading, cell_number))"
-    )
-    in_order = f"OVER (PARTITION BY {', '.join(day_key)}, heading ORDER BY clock, row_no)"
-    steps = cells.where("cell_number IS NOT NULL").selectExpr(
-        *day_key, "heading", "cell_number",
-        f"lag(cell_number) {in_order} - cell_number AS fall",
-        f"lead(cell_number) {in_order} IS NULL AS is_last",
-    )
-    series = aggregate(
-        steps,
-        [*_SHEET_KEY, "heading", DATE],
-        readings="count(1)",
-        drops="count_if(fall > 0)",
-        largest_drop="max(fall)",
-        peak_value="max(cell_number)",
-        final_value="max(cell_number) FILTER (WHERE is_last)",
-    )
-    return series.where(F.when(F.col("drops") > 0, names.ACCUMULATING.on(F.col("heading"))))
+    """The days on which a meter that should only count up went down, which spoils its closing total.
+
+    The distinct rows of one day in one sheet of one file are gathered in an array, which the size
+    of a sheet bounds. Meters are then checked within that array, so cells are never shuffled or sorted.
+    """
+    timed = to_day(rows).withColumn("clock", clock_time(F.col("hora")))
+    row = f"if({DATE} IS NULL OR clock IS NULL, NULL, struct(clock, row_no, cells.heading, cells.cell_number))"
+    days = aggregate(timed, [*_SHEET_KEY, DATE], rows=f"sort_array(collect_set({row}))")
+    numbers = "array_compact(transform(rows, r -> get(r.cell_number, int(array_position(r.heading, heading)) - 1)))"
+    meters = f"transform(array_distinct(flatten(rows.heading)), heading -> struct(heading, {numbers} AS numbers))"
+    faulty = days.selectExpr(*_SHEET_KEY, DATE, f"inline(filter({meters}, m -> m.numbers != sort_array(m.numbers)))")
+    falls = faulty.where(names.ACCUMULATING.on(F.col("heading"))).selectExpr(
+        "*", "filter(transform(numbers, (number, i) -> get(numbers, i - 1) - number), fall -> fall > 0) AS falls"
+    )
+    return falls.selectExpr(
+        *_SHEET_KEY, "heading", DATE,
+        "bigint(size(numbers)) AS readings",
+        "bigint(size(falls)) AS drops",
+        "array_max(falls) AS largest_drop",
+        "array_max(numbers) AS peak_value",
+        "element_at(numbers, -1) AS final_value",
+    )

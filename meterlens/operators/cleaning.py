@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from meterlens.config import DAY_KEY, INGEST_MAX_MISSING, PLANT, SERIES, TARGET, TRAINING_MAX_MISSING
 from meterlens.functions.cells import ERROR_TOKENS, has_error_token, locale_number, plain_number
 from meterlens.functions.names import UNNAMED
-from meterlens.functions.sql import aggregate, column, double_literal, quote, text_literal, with_expressions
+from meterlens.functions.sql import aggregate, column, double_literal, quote, quoted, text_literal, with_expressions
 from meterlens.operators.columns import per_column, text_columns, value_columns
 from meterlens.operators.quantiles import exact_quantiles
 from meterlens.operators.rows import filter_below, is_below
 from meterlens.operators.series import WHOLE_SERIES, fill_gaps, over
-from meterlens.sources.workspace import materialize
+from meterlens.session import cached
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,10 @@ def parse_locale_number(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 def fleet_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median over all rows of each column that has values."""
-    return {name: median.values[0] for name, median in exact_quantiles(df, columns, [0.5]).items()}
+    if not columns:
+        return {}
+    with cached(df.selectExpr(*quoted(columns))) as values:
+        return {name: median.values[0] for name, median in exact_quantiles(values, columns, [0.5]).items()}
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
@@ -135,29 +138,26 @@ def clean_daily(
     log.warning("removed %d of %d days; dropped columns: %s", day_count - kept_days, day_count, dropped)
 
     filled = fill_gaps(filter_below(numeric, target).drop(*dropped), kept)
-    medians = {}
-    if needs_median := [name for name in kept if name in lacking]:
-        filled = materialize(filled, "filled-days")
-        medians = fleet_medians(filled, needs_median)
+    medians = fleet_medians(filled, [name for name in kept if name in lacking])
     cleaned = require_complete(fill_constants(filled, medians), kept)
     return cleaned, Cleaning(kept_days, day_count - kept_days, kept, dropped, medians)
 
 
 def imputation_audit(days: DataFrame, target: str = TARGET) -> DataFrame:
     """Per plant and kept meter: the cells missing before and after cleaning, and what filled them."""
-    cleaned, cleaning = clean_daily(days, target=target)
-    numbered = filter_below(coerce_numeric(days), target).selectExpr("*", f"row_number() {over()} AS day_no")
-    leading_gap = "min(if({x} IS NULL, NULL, day_no)) - 1L"
-    before = per_column(
-        numbered, cleaning.kept_meters, SERIES,
+    meters = value_columns(days)
+    flags = ", ".join(f"{name} IS NULL AS {name}" for name in quoted(meters))
+    cleaned, cleaning = clean_daily(coerce_numeric(days).selectExpr("*", f"struct({flags}) AS was_missing"), meters, target)
+    missing, leading = "count_if(was_missing.{x})", "(min(if(was_missing.{x}, NULL, day_no)) - 1L)"
+    return per_column(
+        cleaned.selectExpr("*", f"row_number() {over()} AS day_no"), cleaning.kept_meters, SERIES,
         day_count="count(1)",
-        missing_before="count(1) - count({x})",
-        filled_forward=f"coalesce(count(1) - count({{x}}) - ({leading_gap}), 0)",
-        filled_backward=f"coalesce({leading_gap}, 0)",
-        filled_median="if(count({x}) = 0, count(1), 0)",
+        missing_before=missing,
+        filled_forward=f"coalesce({missing} - {leading}, 0)",
+        filled_backward=f"coalesce({leading}, 0)",
+        filled_median=f"nvl2({leading}, 0, count(1))",
+        missing_after="count_if({x} IS NULL)",
     )
-    after = per_column(cleaned, cleaning.kept_meters, SERIES, missing_after="count(1) - count({x})")
-    return before.join(after, [PLANT, "metric"])
 
 
 def day_filter_report(days: DataFrame, target: str = TARGET) -> DataFrame:

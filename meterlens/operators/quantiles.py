@@ -6,8 +6,9 @@ ever sorted. That takes two passes up to 400 million rows, and one more per fact
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -88,55 +89,62 @@ def exact_quantiles(
     """Exact, linearly interpolated quantiles of the columns that have values, which must be finite."""
     searches = [_Search(column, share) for column in columns for share in shares]
     while any(search.most_between > max_sorted_values for search in searches):
-        searches = [search for search in _narrow(df, searches) if search.count]
-    found: dict[str, Quantiles] = {}
-    for search, value in zip(searches, _settle(df, searches), strict=True):
-        earlier = found[search.column].values if search.column in found else ()
-        found[search.column] = Quantiles(search.count, (*earlier, value))
-    return found
-
-
-def _stacked(df: DataFrame, intervals: Sequence[tuple[str, float, float]], closed: bool) -> DataFrame:
-    """Each interval's column as `value`, with all that lies below or above it turned into an infinity."""
-    below, above = ("<", ">") if closed else ("<=", ">=")
-    clipped = (
-        f"CASE WHEN {quote(column)} {below} {double_literal(low)} THEN double('-inf') "
-        f"WHEN {quote(column)} {above} {double_literal(high)} THEN double('inf') ELSE {quote(column)} END"
-        for column, low, high in intervals
-    )
-    values = df.selectExpr(f"posexplode(array({', '.join(clipped)})) AS (interval_no, value)")
-    return values.where("value IS NOT NULL")
+        searches = _narrow(df, searches)
+    by_column = {column: list(found) for column, found in groupby(searches, lambda search: search.column)}
+    return _settle(df, by_column) if searches else {}
+
+
+def _stacked(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Every non-null `value` of the columns, with the column's `place` in the list."""
+    values = ", ".join(f"double({quote(column)})" for column in columns)
+    return df.selectExpr(f"posexplode(array({values})) AS (place, value)").where("value IS NOT NULL")
+
+
+def _by_place(numbers: Iterable[float]) -> str:
+    return f"array({', '.join(map(double_literal, numbers))})[place]"
 
 
 def _narrow(df: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """Sketch the values strictly inside every range; searches in a column without values end here."""
     intervals = list(dict.fromkeys(search.interval for search in searches))
-    inside = "if(abs(value) < double('inf'), value, NULL)"
-    sketches = aggregate(
-        _stacked(df, intervals, closed=False),
-        ["interval_no"],
-        n="count(1)",
-        up_to="count_if(value = double('-inf'))",
-        between=f"count({inside})",
-        grid=sketched_quantiles(inside, [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]),
+    columns, lows, highs = zip(*intervals)
+    values = _stacked(df, columns).selectExpr(
+        "place",
+        f"value <= {_by_place(lows)} AS is_low",
+        f"if(value > {_by_place(lows)} AND value < {_by_place(highs)}, value, NULL) AS inside",
     )
-    by_interval = {intervals[row.interval_no]: row for row in sketches.collect()}
+    grid = sketched_quantiles("inside", [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)])
+    sketches = aggregate(values, ["place"], n="count(1)", up_to="count_if(is_low)", between="count(inside)", grid=grid)
+    by_interval = {intervals[row.place]: row for row in sketches.collect()}
     return [search.narrowed(by_interval[search.interval]) for search in searches if search.interval in by_interval]
 
 
-def _settle(df: DataFrame, searches: Sequence[_Search]) -> list[float]:
-    """Count the distinct values in every range, and read the quantiles off the running counts."""
-    if not searches:
-        return []
-    counts = _stacked(df, [search.interval for search in searches], closed=True).groupBy("interval_no", "value").count()
-    ranked = counts.selectExpr(
-        "*",
-        "sum(count) OVER (PARTITION BY interval_no ORDER BY value ROWS UNBOUNDED PRECEDING) AS through",
-        f"array({', '.join(double_literal(search.position) for search in searches)})[interval_no] AS position",
+def _settle(df: DataFrame, searches: Mapping[str, Sequence[_Search]]) -> dict[str, Quantiles]:
+    """Read the quantiles off running counts of the distinct values.
+
+    Values outside the ranges are first moved to the nearest end of a range above them, or of the
+    last one. That leaves few distinct values and changes none at the ranks that matter.
+    """
+    ranges = list(zip(*(sorted(found, key=lambda search: search.share) for found in searches.values())))
+    lows, highs, positions = (
+        [_by_place(getattr(search, field) for search in nth) for nth in ranges] for field in ("low", "high", "position")
+    )
+    moves = " ".join(f"WHEN value <= {high} THEN greatest(value, {low})" for low, high in zip(lows, highs))
+    moved = _stacked(df, searches).selectExpr("place", f"CASE {moves} ELSE {highs[-1]} END AS value")
+    ranked = aggregate(moved, ["place", "value"], copies="count(1)").selectExpr(
+        "*", "sum(copies) OVER (PARTITION BY place ORDER BY value ROWS UNBOUNDED PRECEDING) AS through"
     )
-    neighbours: list[list[float]] = [[] for _ in searches]
-    for row in ranked.where("through > floor(position) AND through - count <= ceil(position)").collect():
-        neighbours[row.interval_no].append(row.value)
-    return [
-        min(values) + (max(values) - min(values)) * (search.position % 1)
-        for search, values in zip(searches, neighbours, strict=True)
-    ]
+    needed = " OR ".join(f"(through > floor({at}) AND through - copies <= ceil({at}))" for at in positions)
+    rows = sorted(ranked.where(needed).collect())
+
+    def interpolated(place: int, position: float) -> float:
+        below, above = (
+            next(row.value for row in rows if row.place == place and row.through > rank)
+            for rank in (math.floor(position), math.ceil(position))
+        )
+        return below + (above - below) * (position % 1)
+
+    return {
+        column: Quantiles(found[0].count, tuple(interpolated(place, search.position) for search in found))
+        for place, (column, found) in enumerate(searches.items())
+    }

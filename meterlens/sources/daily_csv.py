@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.cells import plain_number
 from meterlens.functions.dates import exact_date
+from meterlens.session import spread
 from meterlens.sources.files import scan_files
 
 # A field is an optional quoted part and then anything up to a comma, LF or CRLF.
@@ -38,7 +39,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     `rejection` tells why a record is not valid. A file without records gives one row with a null
     `record_no`, so that it can still be described.
     """
-    split = files.select("file_id", "plant_id", "file_name", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("records"))
+    split = spread(files).select("file_id", "plant_id", "file_name", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("records"))
     headed = split.withColumn("header", _fields(F.get("records", 0)))
     records = headed.selectExpr(
         "* EXCEPT (records)", "posexplode_outer(slice(records, 2, size(records))) AS (position, record)"
