@@ -4,3 +4,24 @@ Every query is a function of `(spark, data_dir)` that returns a DataFrame. Queri
 in a fresh folder below `spark.checkpoint.dir`; call the functions in `meterlens.jobs` to choose the
 folder. The `*_sql` modules state the same results in DuckDB's SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("ingestion", "sheets", "exploration", "preparation", "modelling", "operations", "streams")
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query under its function's name, topic by topic."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
