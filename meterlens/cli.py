@@ -4,43 +4,63 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.config import DAY_KEY, DEFAULT_SPLIT, FIRST_VERSION, LABEL, SPLIT, Split
 from meterlens.errors import MeterlensError
 from meterlens.jobs import end_to_end, experiments, exports, forecast, ingest, prepare, train
+from meterlens.jobs.daily_data import DailyData
 from meterlens.jobs.merge import DailyTable
-from meterlens.models.linear import Lasso
+from meterlens.models.linear import DEFAULT_LASSO, Lasso
 from meterlens.models.store import load_registry
 from meterlens.operators.columns import value_columns
 from meterlens.operators.registry import LATEST
+from meterlens.plans import named_queries
 from meterlens.session import build_session
-from meterlens.sources.catalog import Meter, read_catalog
+from meterlens.sources.daily_csv import scan_daily_files
 from meterlens.sources.tables import read_table
 from meterlens.sources.workbooks import scan_workbook_files
+from meterlens.sources.workspace import store
+from meterlens.streaming.closings import DailyClosings, WorkbookArrivals
+from meterlens.streaming.features import RollingFeatures
+from meterlens.streaming.feeds import follow_table
+from meterlens.streaming.forecasts import ForecastErrors, NextDayForecast
+from meterlens.streaming.quality import FeedQuality
 
 log = logging.getLogger(__name__)
 
-_TRAINERS = {"train": train.train_forecaster, "all": train.refit_and_register, "per-plant": train.train_per_plant}
 _PREVIEW_ROWS = 10
+_TRAINERS = {"train": train.train_forecaster, "all": train.refit_and_register, "per-plant": train.train_per_plant}
+_STREAMS = {
+    "daily-closings": DailyClosings,
+    "workbook-arrivals": WorkbookArrivals,
+    "rolling-features": RollingFeatures,
+    "next-day-forecast": NextDayForecast,
+    "forecast-errors": ForecastErrors,
+    "feed-quality": FeedQuality,
+}
 
 _ARGUMENTS = {
     "workbooks": {"help": "an .xlsx file, or a folder of them with a plant_id=N folder per plant"},
-    "days": {"help": "a Parquet table like plant_days"},
+    "files": {"help": "a .csv file, or a folder of them with a plant_id=N folder per plant"},
+    "data": {"help": "a folder of input tables, such as the one that ingest or import-csv writes"},
     "rows": {"help": "a Parquet table like sheet_rows"},
-    "meters": {"help": "a Parquet table like meters"},
     "examples": {"help": "a Parquet table of unscaled, labelled examples, such as the dataset that prepare writes"},
     "models": {"help": "the folder of the model registry"},
     "log": {"help": "the folder of the experiment log"},
     "output": {"help": "the folder to write below"},
-    "--seed-days": {"help": "a Parquet table like plant_days to start a new daily table from"},
+    "query": {"choices": list(named_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "stream": {"choices": list(_STREAMS)},
     "--train-through": {"type": int, "default": DEFAULT_SPLIT.train_through, "help": "the last training year"},
     "--test-year": {"type": int, "default": DEFAULT_SPLIT.test_year, "help": "the hold-out year"},
-    "--alpha": {"type": float, "default": Lasso().alpha, "help": "the Lasso penalty"},
+    "--alpha": {"type": float, "default": DEFAULT_LASSO.alpha, "help": "the Lasso penalty"},
     "--fit": {"choices": list(_TRAINERS), "default": "train", "help": "the rows that a released model is fitted on"},
     "--as-version": {"default": FIRST_VERSION, "help": "the version to register"},
     "--version": {"default": LATEST, "help": "the model version to use"},
+    "--prepared": {"help": "the output of prepare, to clean meters exactly as they were cleaned for training"},
+    "--every": {"help": "keep running with a batch at this interval, such as '1 hour'; else catch up and stop"},
 }
 _SPLIT_OPTIONS = ("--train-through", "--test-year")
 
@@ -49,10 +69,6 @@ def _split(args: Namespace) -> Split:
     return Split(args.train_through, args.test_year)
 
 
-def _catalog(spark: SparkSession, args: Namespace) -> list[Meter]:
-    return read_catalog(read_table(spark, args.meters, "meters"))
-
-
 def _examples(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str]]:
     examples = spark.read.parquet(args.examples)
     return examples, value_columns(examples, (*DAY_KEY, SPLIT, LABEL))
@@ -60,32 +76,48 @@ def _examples(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the daily table from workbooks."""
-    return ingest.build_daily_table(scan_workbook_files(spark, args.workbooks), args.output)
+    cells = ingest.build_daily_table(scan_workbook_files(spark, args.workbooks), args.output)
+    return DailyData.from_cells(cells).save(args.output)
+
+
+def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the daily table from CSV exports."""
+    cells = ingest.import_daily_files(scan_daily_files(spark, args.files), args.output)
+    return DailyData.from_cells(cells).save(args.output)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Upsert closing readings into a stored daily table."""
-    table = DailyTable(spark, args.output, _catalog(spark, args))
-    if args.seed_days:
-        table.seed(read_table(spark, args.seed_days, "plant_days"))
+    """Upsert closing readings into a stored daily table, which starts as a copy of the given one."""
+    data = DailyData.load(spark, args.data)
+    table = DailyTable(spark, args.output, data.catalog)
+    table.seed(data.days)
     table.merge(read_table(spark, args.rows, "sheet_rows"))
     return table.read()
 
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the exploratory report on a daily table."""
-    return exports.write_profile(read_table(spark, args.days, "plant_days"), args.output)
+    data = DailyData.load(spark, args.data)
+    return exports.write_profile(data.days, args.output, data.roles.target)
+
+
+def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the report together with the tables behind all exploratory charts."""
+    data = DailyData.load(spark, args.data)
+    exports.write_chart_tables(data.days, args.output, data.roles)
+    return exports.write_profile(data.days, args.output, data.roles.target)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a daily table as CSV under its spreadsheet names."""
-    return exports.export_daily_csv(read_table(spark, args.days, "plant_days"), _catalog(spark, args), args.output)
+    data = DailyData.load(spark, args.data)
+    return exports.export_daily_csv(data.days, data.catalog, args.output)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a daily table into selected and scaled train and test sets."""
-    days = read_table(spark, args.days, "plant_days")
-    return prepare.prepare_training_data(days, args.output, split=_split(args)).dataset()
+    data = DailyData.load(spark, args.data)
+    return prepare.prepare_training_data(data.days, args.output, data.roles, _split(args)).dataset()
 
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,8 +133,17 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score new workbooks with the registered models."""
     registry, files = load_registry(spark, args.models)
-    workbooks = scan_workbook_files(spark, args.workbooks)
-    return forecast.forecast_next_day(workbooks, _catalog(spark, args), registry, files, args.output, args.version)
+    data = DailyData.load(spark, args.data)
+    return forecast.forecast_next_day(
+        scan_workbook_files(spark, args.workbooks),
+        data.catalog,
+        registry,
+        files,
+        args.output,
+        version=args.version,
+        roles=data.roles,
+        cleaning=prepare.PreparedData(spark, args.prepared).cleaning() if args.prepared else None,
+    )
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,16 +151,34 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.workbooks_to_forecasts(scan_workbook_files(spark, args.workbooks), args.output, _split(args))
 
 
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the result of a named query."""
+    return store(named_queries()[args.query](spark, args.data), f"{args.output}/{args.query}")
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a streaming job on the files that land in the folders of the input tables."""
+    job = _STREAMS[args.stream].for_tables(spark, args.output, args.data)
+    stream = job.subscribe(partial(follow_table, spark, args.data))
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(stream, **trigger).awaitTermination()
+    return job.result()
+
+
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]]] = {
     "ingest": (_ingest, ("workbooks", "output")),
-    "merge": (_merge, ("rows", "meters", "output", "--seed-days")),
-    "profile": (_profile, ("days", "output")),
-    "export": (_export, ("days", "meters", "output")),
-    "prepare": (_prepare, ("days", "output", *_SPLIT_OPTIONS)),
+    "import-csv": (_import_csv, ("files", "output")),
+    "merge": (_merge, ("data", "rows", "output")),
+    "profile": (_profile, ("data", "output")),
+    "explore": (_explore, ("data", "output")),
+    "export": (_export, ("data", "output")),
+    "prepare": (_prepare, ("data", "output", *_SPLIT_OPTIONS)),
     "compare": (_compare, ("examples", "log", *_SPLIT_OPTIONS)),
     "train": (_train, ("examples", "models", "--fit", "--alpha", "--as-version", *_SPLIT_OPTIONS)),
-    "forecast": (_forecast, ("workbooks", "meters", "models", "output", "--version")),
+    "forecast": (_forecast, ("workbooks", "data", "models", "output", "--version", "--prepared")),
     "run-all": (_run_all, ("workbooks", "output", *_SPLIT_OPTIONS)),
+    "query": (_query, ("query", "data", "output")),
+    "stream": (_stream, ("stream", "data", "output", "--every")),
 }
 
 

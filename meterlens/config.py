@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 PLANT = "plant_id"
 DATE = "reading_date"
 SERIES = (PLANT,)
@@ -32,6 +35,7 @@ HISTORY_ROWS = max(ROLLING_WINDOWS)
 RATIO_EPSILON = 1e-6
 
 FEATURES_PER_SELECTOR = 15
+TOP_COEFFICIENTS = 10
 SEED = 42
 FIRST_VERSION = "v1.0.0"
 
@@ -48,31 +52,29 @@ class Split:
             raise ValueError("the test year must come after the training years")
 
     @property
-    def is_train(self) -> str:
-        """SQL condition for training rows. Date ranges, unlike year(), reach the Parquet scan."""
-        return f"{DATE} <= DATE '{date(self.train_through, 12, 31)}'"
+    def is_train(self) -> Column:
+        """Whether a row is for training. Date ranges, unlike year(), reach the Parquet scan."""
+        return F.col(DATE) <= date(self.train_through, 12, 31)
 
     @property
-    def is_test(self) -> str:
-        """SQL condition for hold-out rows."""
-        return f"{DATE} BETWEEN DATE '{date(self.test_year, 1, 1)}' AND DATE '{date(self.test_year, 12, 31)}'"
+    def is_test(self) -> Column:
+        """Whether a row is held out."""
+        return F.col(DATE).between(date(self.test_year, 1, 1), date(self.test_year, 12, 31))
 
     @property
-    def is_used(self) -> str:
-        """SQL condition for rows in either set."""
-        return f"({self.is_train} OR {self.is_test})"
+    def is_used(self) -> Column:
+        """Whether a row is in either set."""
+        return self.is_train | self.is_test
 
     @property
     def rules(self) -> dict[str, str]:
         """Each set's rule in words, for lineage records."""
         return {"train": f"year <= {self.train_through}", "test": f"year = {self.test_year}"}
 
-    def name_of(self, day: str = DATE) -> str:
-        """SQL expression that names the set a date belongs to."""
-        return (
-            f"CASE WHEN year({day}) <= {self.train_through} THEN 'train' "
-            f"WHEN year({day}) = {self.test_year} THEN 'test' ELSE 'unused' END"
-        )
+    def name_of(self, day: str = DATE) -> Column:
+        """The set that the date in this column belongs to: 'train', 'test' or 'unused'."""
+        year = F.year(day)
+        return F.when(year <= self.train_through, "train").when(year == self.test_year, "test").otherwise("unused")
 
 
 DEFAULT_SPLIT = Split()

@@ -1,13 +1,12 @@
 """Reading numbers and errors out of spreadsheet text."""
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlens.functions.sql import text_literal
-
 # What a spreadsheet shows in place of a formula that failed.
 ERROR_TOKENS = ("#VALUE!", "#DIV/0!", "#REF!", "#N/A", "#NAME?", "#NUM!", "#NULL!")
 # The errors that quality reports count.
@@ -17,14 +16,9 @@ REPORTED_ERROR_TOKENS = ("#VALUE!", "#DIV/0!", "#N/A", "#REF!")
 _PLAIN_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def error_pattern(tokens: Sequence[str] = ERROR_TOKENS) -> str:
-    """A regular expression that finds any of the tokens, case-sensitively."""
-    return "|".join(re.escape(token) for token in tokens)
-
-
 def has_error_token(text: Column, tokens: Sequence[str] = ERROR_TOKENS) -> Column:
-    """Whether the text holds a spreadsheet error anywhere."""
-    return text.rlike(error_pattern(tokens))
+    """Whether the text holds a spreadsheet error anywhere. Case matters."""
+    return text.rlike("|".join(re.escape(token) for token in tokens))
 
 
 def plain_number(text: Column) -> Column:
@@ -33,12 +27,12 @@ def plain_number(text: Column) -> Column:
     The pattern is checked first: a bare cast also accepts '12d', '3f', 'NaN' and 'inf', and it
     pays for an exception on every text that it refuses.
     """
-    value = F.when(text.rlike(_PLAIN_NUMBER), text).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(value) < math.inf), value)
 
 
 def _with_decimal_point(text: Column) -> Column:
-    return F.translate(text, ",.", ".")
+    return F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
 
 
 def locale_number(text: Column) -> Column:
@@ -51,9 +45,9 @@ def mixed_number(text: Column) -> Column:
     return plain_number(F.when(text.contains(","), _with_decimal_point(text)).otherwise(text))
 
 
-def cell_under(heading: str) -> Column:
-    """The first of a row's `cells` with exactly this heading; null without one."""
-    return F.expr(f"get(cells, int(array_position(cells.heading, {text_literal(heading)})) - 1)")
+def cell_under(heading: Column | str, cells: str = "cells") -> Column:
+    """The first of a row's cells with exactly this heading; null without one."""
+    return F.get(cells, F.array_position(f"{cells}.heading", heading).cast("int") - 1)
 
 
 def cell_value(cell: Column) -> Column:

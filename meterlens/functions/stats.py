@@ -1,10 +1,16 @@
 """Statistical expressions that Spark lacks, or has only in a form that fails on flat series."""
 
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Values further than this many interquartile ranges beyond a quartile are outliers.
+FENCE_FACTOR = 1.5
+
+Number = TypeVar("Number", float, Column)
+
 # Numerator and denominator coefficients of the normal quantile, lowest power first:
 # Wichura (1988), Algorithm AS 241, routine PPND16.
 _CENTRE = (
@@ -27,40 +33,48 @@ _FAR_TAIL = (
 )
 
 
-def _rational(x: str, coefficients: Sequence[Sequence[float]]) -> str:
-    """SQL for the ratio of two polynomials in `x`, each in Horner form."""
-    numerator, denominator = (
-        f" + {x} * (".join(f"{term!r}D" for term in terms) + ")" * (len(terms) - 1) for terms in coefficients
-    )
-    return f"({numerator}) / ({denominator})"
-
-
-def normal_quantile(share: str) -> Column:
-    """The standard normal quantile of the column `share`, in (0, 1), to double precision."""
-    offset = f"({share} - 0.5D)"
-    depth = f"sqrt(-ln(least({share}, 1 - {share})))"
-    centre = _rational(f"(0.180625D - {offset} * {offset})", _CENTRE)
-    near, far = _rational(f"({depth} - 1.6D)", _NEAR_TAIL), _rational(f"({depth} - 5)", _FAR_TAIL)
-    return F.expr(
-        f"CASE WHEN {depth} > 5 THEN signum({offset}) * {far} "
-        f"WHEN abs({offset}) > 0.425D THEN signum({offset}) * {near} ELSE {offset} * {centre} END"
+def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
+    total = F.lit(coefficients[-1])
+    for coefficient in reversed(coefficients[:-1]):
+        total = total * x + coefficient
+    return total
+
+
+def _rational(x: Column, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
+    return _polynomial(x, numerator) / _polynomial(x, denominator)
+
+
+def normal_quantile(share: Column) -> Column:
+    """The standard normal quantile of a share in (0, 1), to double precision."""
+    offset = share - 0.5
+    depth = F.sqrt(-F.log(F.least(share, 1 - share)))
+    return (
+        F.when(depth > 5, F.signum(offset) * _rational(depth - 5, *_FAR_TAIL))
+        .when(F.abs(offset) > 0.425, F.signum(offset) * _rational(depth - 1.6, *_NEAR_TAIL))
+        .otherwise(offset * _rational(0.180625 - offset * offset, *_CENTRE))
     )
 
 
-def pearson(x: str, y: str) -> str:
-    """SQL aggregate for Pearson's r over the rows that have both values; null if a side is constant.
+def varies(value: Column) -> Column:
+    """Aggregate: whether the values are not all equal. Their variance can miss 0 by rounding; their range cannot."""
+    return F.min(value) < F.max(value)
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate: Pearson's r over the rows that have both values. Where corr() raises on a constant side, null."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+
 
-    Spark's corr() raises on a constant side, and merged variances of equal values need not be
-    exactly 0, so constancy is read from the range instead.
-    """
-    x, y = f"nvl2({y}, {x}, NULL)", f"nvl2({x}, {y}, NULL)"
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"CASE WHEN {varies} THEN if(abs({ratio}) > 1, signum({ratio}), {ratio}) END"
+def fences(q1: Number, q3: Number) -> tuple[Number, Number]:
+    """The lowest and the highest value that is no outlier."""
+    reach = FENCE_FACTOR * (q3 - q1)
+    return q1 - reach, q3 + reach
 
 
-def sorted_quantile(values: str, share: float) -> str:
-    """SQL for the linearly interpolated quantile of a sorted array; null if it is empty."""
-    position = f"({share!r}D * (size({values}) - 1))"
-    below, above = f"get({values}, int({position}))", f"get({values}, int(ceil({position})))"
-    return f"({below} + ({above} - {below}) * ({position} % 1))"
+def sorted_quantile(values: Column, share: float) -> Column:
+    """The linearly interpolated quantile of a sorted array; null if it is empty."""
+    position = (F.size(values) - 1) * share
+    below, above = F.get(values, position.cast("int")), F.get(values, F.ceil(position).cast("int"))
+    return below + (above - below) * (position % 1)

@@ -2,30 +2,22 @@
 
 import hashlib
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterlens.config import DAY_KEY, DEFAULT_SPLIT, TRAINING_MAX_MISSING, Split
-from meterlens.errors import NoClosingRows
-from meterlens.functions.cells import cell_value
-from meterlens.functions.sql import aggregate
+from meterlens.config import DEFAULT_SPLIT, Split
+from meterlens.jobs.daily_data import DailyData
+from meterlens.jobs.forecast import choose_models, score_examples
 from meterlens.jobs.ingest import build_daily_table
 from meterlens.jobs.prepare import PreparedData, prepare_training_data
 from meterlens.jobs.train import train_forecaster
-from meterlens.models.store import ModelStore
+from meterlens.models.store import load_registry
 from meterlens.models.trees import SELECTION_FOREST, Forest
-from meterlens.operators.daily_cells import discover_catalog, pivot_cells
-from meterlens.operators.features import scoring_examples
+from meterlens.operators.features import model_inputs, scoring_examples
 from meterlens.operators.provenance import checksum
-from meterlens.operators.roles import MeterRoles
-from meterlens.operators.scoring import FORECAST_SCHEMA, as_forecasts
-from meterlens.session import small_frame
-from meterlens.sources.catalog import read_catalog
-from meterlens.sources.csv_tables import read_table_csv, write_table_csv
-from meterlens.sources.tables import SCHEMAS
+from meterlens.operators.scoring import FORECAST_SCHEMA
+from meterlens.sources.csv_tables import read_table_csv
 from meterlens.sources.workspace import is_complete, store, write_json
 
 log = logging.getLogger(__name__)
@@ -40,8 +32,8 @@ def workbooks_to_forecasts(
     after the input and the settings, so the same call resumes and a changed one starts afresh.
     """
     spark = workbooks.sparkSession
-    uploads = aggregate(workbooks, [], uploads=checksum(["workbook_id", "plant_id", "file_name", "uploaded_at"]))
-    run_name = hashlib.sha256(f"{uploads.first().uploads} {split} {forest}".encode()).hexdigest()[:16]
+    uploads = workbooks.agg(checksum(["workbook_id", "plant_id", "file_name", "uploaded_at"])).first()[0]
+    run_name = hashlib.sha256(f"{uploads} {split} {forest}".encode()).hexdigest()[:16]
     run = _Run(workbooks, f"{work_dir}/run-{run_name}", split, forest)
     for stage in (run.ingest, run.prepare, run.train, run.score):
         marker = f"{run.folder}/finished/{stage.__name__}"
@@ -72,32 +64,18 @@ class _Run:
 
     def ingest(self) -> None:
         cells = build_daily_table(self.workbooks, f"{self.folder}/ingested")
-        day_count = cells.select(*DAY_KEY).distinct().count()
-        if not day_count:
-            raise NoClosingRows("no workbook has a dated closing row")
-        # Cleaning would drop any rarer meter, so leaving those out keeps the table narrow at no loss.
-        catalog = discover_catalog(cells, math.floor((1 - TRAINING_MAX_MISSING) * day_count))
-        metrics, columns = [(meter.sheet, meter.metric) for meter in catalog], [meter.column for meter in catalog]
-        days = pivot_cells(cells, metrics, columns, cell_value(F.struct("cell_number", "cell_text")))
-        store(days.drop("other_metrics"), f"{self.folder}/days")
-        store(small_frame(self.spark, catalog, SCHEMAS["meters"]).coalesce(1), f"{self.folder}/meters")
+        DailyData.from_cells(cells).save(f"{self.folder}/ingested")
 
     def prepare(self) -> None:
-        prepare_training_data(self._days(), self.prepared.folder, self._roles(), self.split, self.forest)
+        data = DailyData.load(self.spark, f"{self.folder}/ingested")
+        prepare_training_data(data.days, self.prepared.folder, data.roles, self.split, self.forest)
 
     def train(self) -> None:
         features = self.prepared.scaler().features
-        train_forecaster(self.prepared.dataset(), features, f"{self.folder}/models", split=self.split)
+        train_forecaster(self.prepared.dataset(), features, f"{self.folder}/registry", split=self.split)
 
     def score(self) -> None:
-        version, model = ModelStore(self.spark, f"{self.folder}/models").load()
-        examples = scoring_examples(self._days(), self._roles(), self.prepared.cleaning())
-        scored = model.transform(examples.fillna(0)).withColumn("model_version", F.lit(version))
-        write_table_csv(as_forecasts(scored), f"{self.folder}/forecasts")
-
-    def _days(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/days")
-
-    def _roles(self) -> MeterRoles:
-        catalog = sorted(read_catalog(self.spark.read.parquet(f"{self.folder}/meters")))
-        return MeterRoles.from_names({meter.column: meter.metric for meter in catalog})
+        data = DailyData.load(self.spark, f"{self.folder}/ingested")
+        examples = store(scoring_examples(data.days, data.roles, self.prepared.cleaning()), f"{self.folder}/examples")
+        models = choose_models(*load_registry(self.spark, f"{self.folder}/registry"), self.folder)
+        score_examples(examples, models, model_inputs(examples), self.folder, plants=self.workbooks)

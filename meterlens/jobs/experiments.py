@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from meterlens.config import DATE, DEFAULT_SPLIT, LABEL, PREDICTION, Split
 from meterlens.errors import NoTrainingRows
 from meterlens.models.design import Design
-from meterlens.models.linear import Lasso, Penalised, Ridge
+from meterlens.models.linear import DEFAULT_LASSO, Lasso, Penalised, Ridge
 from meterlens.models.scaler import RobustScaler
 from meterlens.models.trees import BOOSTED_DEEP, BOOSTED_LEAFWISE, Boosting, Forest
-from meterlens.operators.evaluation import regression_metrics
+from meterlens.operators.evaluation import hold_out_errors, regression_metrics
 from meterlens.operators.scoring import predict
-from meterlens.session import in_parallel, small_frame
+from meterlens.session import in_parallel, small_frame, spread
 from meterlens.sources.experiment_log import Trial, log_experiments
 from meterlens.sources.tables import TERMS_TYPE
 
 Method = Penalised | Forest | Boosting
 
+RIDGE = Ridge()
 CANDIDATES: Mapping[str, Method] = {
-    "Ridge": Ridge(),
-    "Lasso": Lasso(),
+    "Ridge": RIDGE,
+    "Lasso": DEFAULT_LASSO,
     "RandomForest": Forest(),
     "BoostedLeafwise": BOOSTED_LEAFWISE,
     "BoostedDeep": BOOSTED_DEEP,
@@ -34,7 +35,9 @@ PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
 # One in this many training dates, the latest, is set aside to validate a penalty.
 VALIDATE_ONE_IN = 5
 
-COMPARISON_SCHEMA = "model_name string, train_rows long, test_rows long, mae double, rmse double, r2 double, mae_rank int"
+COMPARISON_SCHEMA = (
+    "model_name string, train_rows long, test_rows long, mae double, rmse double, r2 double, mae_rank int"
+)
 SEARCH_SCHEMA = (
     "trial_no int, alpha double, fit_rows long, validation_rows long, objective double, mae double, "
     "nonzero_weights int, best boolean"
@@ -55,10 +58,10 @@ def compare_models(
     if test.isEmpty():
         return small_frame(spark, [], COMPARISON_SCHEMA)
     scaler = RobustScaler.fit(train, features)
+    scaled_train, scaled_test = scaler.transform(train), scaler.transform(spread(test))
 
     def try_out(method: Method) -> Row:
-        model = method.fit(scaler.transform(train), features)
-        return regression_metrics(model.transform(scaler.transform(test))).first()
+        return regression_metrics(method.fit(scaled_train, features).transform(scaled_test)).first()
 
     measured = in_parallel(spark, *(partial(try_out, method) for method in candidates.values()))
     scores = dict(zip(candidates, measured, strict=True))
@@ -84,7 +87,7 @@ def lasso_penalty_search(
     """
     spark = examples.sparkSession
     train = examples.where(split.is_train)
-    dates = train.selectExpr(f"sort_array(collect_set({DATE}))").first()[0]
+    dates = train.agg(F.sort_array(F.collect_set(DATE))).first()[0]
     if len(dates) < 2:
         raise NoTrainingRows("a penalty search needs training rows on at least two dates")
     validates = F.col(DATE) >= dates[-math.ceil(len(dates) / VALIDATE_ONE_IN)]
@@ -95,9 +98,8 @@ def lasso_penalty_search(
     )
     methods = [Lasso(alpha) for alpha in penalties]
     models = [lasso.solve(design, scaler) for lasso in methods]
-    scored = train.where(validates).selectExpr(
-        LABEL, f"posexplode(array({', '.join(model.sql for model in models)})) AS (trial, {PREDICTION})"
-    )
+    predictions = F.posexplode(F.array([model.prediction for model in models])).alias("trial", PREDICTION)
+    scored = train.where(validates).select(LABEL, predictions)
     scores = sorted(regression_metrics(scored, ["trial"]).collect(), key=lambda found: found.trial)
     best = min(scores, key=lambda found: (found.mae, -penalties[found.trial]))
 
@@ -105,14 +107,14 @@ def lasso_penalty_search(
     for lasso, model, found in zip(methods, models, scores, strict=True):
         trials.append(Trial("Lasso", asdict(lasso), found.mae, found.rmse, found.r2))
         nonzero = sum(term.coef != 0 for term in model.terms)
-        objective = lasso.objective(model, design)
-        rows.append((found.trial + 1, lasso.alpha, design.rows, found.pair_count, objective, found.mae, nonzero, found is best))
+        outcome = (lasso.objective(model, design), found.mae, nonzero, found is best)
+        rows.append((found.trial + 1, lasso.alpha, design.rows, found.pair_count, *outcome))
     log_experiments(spark, trials, log_path)
     return small_frame(spark, rows, SEARCH_SCHEMA)
 
 
 def rolling_origin_backtest(
-    examples: DataFrame, features: Sequence[str], method: Penalised = Ridge(), split: Split = DEFAULT_SPLIT
+    examples: DataFrame, features: Sequence[str], method: Penalised = RIDGE, split: Split = DEFAULT_SPLIT
 ) -> DataFrame:
     """For each month of the hold-out year, the error of a model fitted on all rows before it.
 
@@ -123,7 +125,7 @@ def rolling_origin_backtest(
     scaler, by_month = in_parallel(
         spark,
         lambda: RobustScaler.fit(examples.where(split.is_train), features),
-        lambda: Design.by_group(history, [*features, LABEL], f"if({split.is_test}, month({DATE}), 0)"),
+        lambda: Design.by_group(history, [*features, LABEL], F.when(split.is_test, F.month(DATE)).otherwise(0)),
     )
     seen, models = by_month.pop(0), []
     for month, design in sorted(by_month.items()):
@@ -133,5 +135,4 @@ def rolling_origin_backtest(
     monthly = small_frame(spark, models, f"month_start date, train_rows long, intercept double, terms {TERMS_TYPE}")
     test = examples.where(split.is_test).withColumn("month_start", F.trunc(DATE, "month"))
     scored = predict(test, F.broadcast(monthly), features, on=["month_start"])
-    errors = regression_metrics(scored, ["month_start", "train_rows"])
-    return errors.selectExpr("month_start", "train_rows", "pair_count AS test_rows", "mae", "rmse")
+    return hold_out_errors(scored, ["month_start", "train_rows"])

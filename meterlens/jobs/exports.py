@@ -1,13 +1,22 @@
 """Handing the daily table, its profile and its fingerprints over to other teams."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.config import DATE
-from meterlens.operators.profiling import profile_daily
+from meterlens.config import DATE, PLANT, TARGET
+from meterlens.functions.cells import mixed_number
+from meterlens.models.per_plant import inflation_per_plant
+from meterlens.operators import correlation, distributions, profiling
+from meterlens.operators.cleaning import coerce_numeric
+from meterlens.operators.columns import numeric_columns
 from meterlens.operators.provenance import table_fingerprint
+from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
+from meterlens.operators.rows import filter_below
+from meterlens.operators.series import ordered_series
+from meterlens.session import in_parallel
 from meterlens.sources.catalog import Meter
 from meterlens.sources.csv_tables import DATE_HEADER, read_table_csv, write_table_csv
 from meterlens.sources.workspace import store, write_json
@@ -21,9 +30,36 @@ def export_daily_csv(days: DataFrame, catalog: Sequence[Meter], output_dir: str)
     return read_table_csv(days.sparkSession, path, days.schema)
 
 
-def write_profile(days: DataFrame, output_dir: str) -> DataFrame:
+def write_profile(days: DataFrame, output_dir: str, target: str = TARGET) -> DataFrame:
     """Store the exploratory report on every plant's meters as `profile`."""
-    return store(profile_daily(days), f"{output_dir}/profile")
+    return store(profiling.profile_daily(days, target), f"{output_dir}/profile")
+
+
+def write_chart_tables(days: DataFrame, output_dir: str, roles: MeterRoles = STANDARD_ROLES) -> None:
+    """Store the table behind every exploratory chart, each in a folder of its name."""
+    target, by_scope = roles.target, [PLANT, "day_scope"]
+    scoped, possible = distributions.with_day_scopes(days, target), filter_below(days, target)
+    numeric = coerce_numeric(days, read=mixed_number)
+    meters = numeric_columns(numeric)
+    tables = {
+        "overview": profiling.dataset_overview(days, [PLANT]),
+        "numeric_summary": profiling.numeric_summary(days),
+        "missing_report": profiling.missing_report(days),
+        "missing_map": profiling.missing_map(days),
+        "outliers": profiling.iqr_outlier_counts(days),
+        "trend": ordered_series(days, target),
+        "seasons": distributions.seasonal_box_stats(scoped, target, by_scope),
+        "histogram": distributions.auto_histogram(scoped, target, by_scope),
+        "density": distributions.density_curve(possible, target),
+        "qq_points": distributions.qq_points(possible, target),
+        "weekday_correlation": correlation.weekday_correlation(days, target),
+        "correlation_matrix": correlation.correlation_matrix(numeric, meters),
+        "top_correlations": correlation.top_correlations(numeric, meters, target),
+        "top_driver_pairs": correlation.top_driver_pairs(numeric, meters, target),
+        "variance_inflation": inflation_per_plant(days, numeric_columns(days)),
+        "area_means": profiling.area_means(scoped, by_scope, roles),
+    }
+    in_parallel(days.sparkSession, *(partial(store, table, f"{output_dir}/{name}") for name, table in tables.items()))
 
 
 def write_fingerprints(days: DataFrame, output_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlens.config import DAY_KEY, HISTORY_ROWS, PLANT
+from meterlens.config import HISTORY_ROWS, PLANT
 from meterlens.errors import NoClosingRows
 from meterlens.jobs.ingest import read_closings
+from meterlens.operators.cleaning import Cleaning
 from meterlens.operators.closings import catalog_sheets, widen
-from meterlens.operators.columns import value_columns
-from meterlens.operators.features import scoring_examples
-from meterlens.operators.registry import LATEST, resolve_models, usable_models
+from meterlens.operators.features import model_inputs, scoring_examples
+from meterlens.operators.registry import LATEST, resolve_models, usable_models, with_fleet_model
+from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
 from meterlens.operators.scoring import as_forecasts, predict, zero_filled_features
 from meterlens.session import in_parallel
 from meterlens.sources.catalog import Meter
@@ -32,26 +34,36 @@ def report_zero_filled(examples: DataFrame, models: DataFrame, features: Sequenc
     )
 
 
+def _skipped_plants(plants: DataFrame, examples: DataFrame, models: DataFrame) -> DataFrame:
+    """The plants that get no forecast, with the reason."""
+    ready = examples.select(PLANT, F.lit(True).alias("has_examples")).distinct()
+    status = F.col("model_status")
+    reason = (
+        F.when(status.isNull(), "not registered")
+        .when(status != "ok", status)
+        .when(F.isnull("has_examples"), f"fewer than {HISTORY_ROWS} days")
+    )
+    judged = plants.select(PLANT).distinct().join(ready, PLANT, "left").join(models, PLANT, "left")
+    return judged.select(PLANT, reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def score_examples(
     examples: DataFrame, models: DataFrame, features: Sequence[str], output_dir: str, plants: DataFrame | None = None
 ) -> DataFrame:
     """Write the `forecasts` for prepared examples as CSV, and report the `plants` that get none.
 
-    `models` are resolved ones. Their stored scalers are applied; nothing is refitted.
+    `models` are resolved ones; a plant that has registered none uses the fleet's, if there is one.
+    Their stored scalers are applied, and nothing is refitted.
     """
     spark, path = examples.sparkSession, f"{output_dir}/forecasts"
+    plants = examples if plants is None else plants
+    models = with_fleet_model(models, plants)
     forecasts = as_forecasts(predict(examples, usable_models(models), features))
-    ready = examples.selectExpr(PLANT, "true AS has_examples").distinct()
-    expected = ready if plants is None else plants.select(PLANT).distinct().join(ready, PLANT, "left")
-    skipped = expected.join(models, PLANT, "left").selectExpr(
-        PLANT,
-        "CASE WHEN model_status IS NULL THEN 'not registered' WHEN model_status != 'ok' THEN model_status "
-        f"WHEN has_examples IS NULL THEN 'fewer than {HISTORY_ROWS} days' END AS reason",
-    )
+    skipped = _skipped_plants(plants, examples, models)
     in_parallel(
         spark,
         lambda: write_table_csv(forecasts, path),
-        lambda: report(skipped.where("reason IS NOT NULL"), f"{output_dir}/skipped_plants", "plants get no forecast"),
+        lambda: report(skipped, f"{output_dir}/skipped_plants", "plants get no forecast"),
         lambda: report_zero_filled(examples, models, features, output_dir),
     )
     return read_table_csv(spark, path, forecasts.schema)
@@ -64,8 +76,13 @@ def forecast_next_day(
     files: DataFrame,
     output_dir: str,
     version: str = LATEST,
+    roles: MeterRoles = STANDARD_ROLES,
+    cleaning: Cleaning | None = None,
 ) -> DataFrame:
-    """Score new workbooks: one forecast for the day after every day that has enough history."""
+    """Score new workbooks: one forecast for the day after every day that has enough history.
+
+    Pass the `cleaning` that preparation stored to treat meters exactly as training did.
+    """
     winners, models = in_parallel(
         workbooks.sparkSession,
         lambda: read_closings(workbooks, output_dir),
@@ -73,6 +90,6 @@ def forecast_next_day(
     )
     if winners.isEmpty():
         raise NoClosingRows("no workbook has a dated closing row, so there is nothing to forecast from")
-    examples = store(scoring_examples(widen(catalog_sheets(winners, catalog), catalog)), f"{output_dir}/examples")
-    features = value_columns(examples, (*DAY_KEY, "history_days"))
-    return score_examples(examples, models, features, output_dir, plants=workbooks)
+    days = widen(catalog_sheets(winners, catalog), catalog)
+    examples = store(scoring_examples(days, roles, cleaning), f"{output_dir}/examples")
+    return score_examples(examples, models, model_inputs(examples), output_dir, plants=workbooks)

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY
-from meterlens.functions.sql import aggregate
 from meterlens.operators.closings import (
     UPLOAD_PRECEDENCE,
     closing_winners,
     closings_and_problems,
     undated_closing_rows,
 )
-from meterlens.operators.daily_cells import common_metrics, daily_cells, pivot_cells
+from meterlens.operators.daily_cells import common_metrics, daily_cells, exported_cells, pivot_cells
 from meterlens.operators.provenance import checksum
 from meterlens.session import in_parallel
 from meterlens.sources.csv_tables import DATE_HEADER, write_table_csv
 from meterlens.sources.daily_csv import csv_cells, csv_records, rejected_records
 from meterlens.sources.workbooks import read_workbooks, workbook_problems
-from meterlens.sources.workspace import report, store, write_json
+from meterlens.sources.workspace import materialize, report, store, write_json
 
 
 def _report_unreadable(decoded: DataFrame, output_dir: str) -> None:
@@ -25,19 +24,19 @@ def _report_unreadable(decoded: DataFrame, output_dir: str) -> None:
 
 
 def decode_workbooks(workbooks: DataFrame, output_dir: str) -> DataFrame:
-    """Decode every sheet once into a stored table, and report what could not be read."""
-    decoded = store(read_workbooks(workbooks), f"{output_dir}/decoded")
+    """Decode every sheet once, and report what could not be read."""
+    decoded = materialize(read_workbooks(workbooks))
     _report_unreadable(decoded, output_dir)
     return decoded
 
 
 def read_closings(workbooks: DataFrame, output_dir: str) -> DataFrame:
-    """Store the winning closing row per plant, sheet and date, and report all that had to be skipped."""
-    found = store(closings_and_problems(read_workbooks(workbooks)), f"{output_dir}/closing_rows")
+    """Find the winning closing row per plant, sheet and date, and report all that had to be skipped."""
+    found = materialize(closings_and_problems(read_workbooks(workbooks)))
     undated = undated_closing_rows(found).drop("cells", "problem")
     winners, *_ = in_parallel(
         workbooks.sparkSession,
-        lambda: store(closing_winners(found, UPLOAD_PRECEDENCE), f"{output_dir}/winning_rows"),
+        lambda: materialize(closing_winners(found, UPLOAD_PRECEDENCE)),
         lambda: _report_unreadable(found, output_dir),
         lambda: report(undated, f"{output_dir}/undated", "closing rows have no valid date"),
     )
@@ -50,17 +49,16 @@ def build_daily_table(workbooks: DataFrame, output_dir: str) -> DataFrame:
     It is stored in long form as `daily_cells`, which is returned, and wide as `daily_csv`, with a `checksum`.
     """
     cells = store(daily_cells(read_closings(workbooks, output_dir)), f"{output_dir}/daily_cells")
-    summary = aggregate(
-        cells,
-        [],
-        row_count=f"count(DISTINCT {', '.join(DAY_KEY)})",
-        column_count="count(DISTINCT sheet, metric)",
-        checksum=checksum(cells.columns),
+    summary = cells.agg(
+        F.count_distinct(*DAY_KEY).alias("row_count"),
+        F.count_distinct("sheet", "metric").alias("column_count"),
+        checksum(cells.columns).alias("checksum"),
+        F.current_timestamp().alias("written_at"),
     )
     in_parallel(
         workbooks.sparkSession,
         lambda: _write_wide_csv(cells, f"{output_dir}/daily_csv"),
-        lambda: write_json(summary.withColumn("written_at", F.current_timestamp()), f"{output_dir}/checksum"),
+        lambda: write_json(summary, f"{output_dir}/checksum"),
     )
     return cells
 
@@ -69,14 +67,23 @@ def _write_wide_csv(cells: DataFrame, path: str) -> None:
     """The commonest metrics get a column each; where a fleet has more, the rest go into the last column as JSON."""
     metrics = common_metrics(cells)
     slots = [f"slot_{number}" for number in range(len(metrics))]
-    wide = pivot_cells(cells, metrics, slots, F.expr("coalesce(cell_text, string(cell_number))"))
-    flat = wide.withColumn("other_metrics", F.expr("nullif(to_json(other_metrics), '[]')"))
+    wide = pivot_cells(cells, metrics, slots, F.coalesce("cell_text", F.col("cell_number").cast("string")))
+    flat = wide.withColumn("other_metrics", F.when(F.size("other_metrics") > 0, F.to_json("other_metrics")))
     header = {DATE: DATE_HEADER} | {slot: metric for slot, (_, metric) in zip(slots, metrics, strict=True)}
     write_table_csv(flat.toDF(*(header.get(name, name) for name in flat.columns)), path)
 
 
-def load_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """The cells of exported daily tables; invalid records go to `quarantine` with their file and the reason."""
+def _screened_records(files: DataFrame, output_dir: str) -> DataFrame:
     records = csv_records(files)
     report(rejected_records(records), f"{output_dir}/quarantine", "CSV records were rejected")
-    return csv_cells(records)
+    return records
+
+
+def load_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """The cells of exported daily tables; invalid records go to `quarantine` with their file and the reason."""
+    return csv_cells(_screened_records(files, output_dir))
+
+
+def import_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """Store overlapping exports as one long daily table, `daily_cells`; invalid records go to `quarantine`."""
+    return store(exported_cells(_screened_records(files, output_dir)), f"{output_dir}/daily_cells")

@@ -2,16 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, PLANT
-from meterlens.functions.sql import quoted, text_literal
+from meterlens.functions.quoting import quote, quoted
 from meterlens.operators.cleaning import coerce_numeric
-from meterlens.operators.closings import ROW_KEY, catalog_sheets, closing_winners, undated_closing_rows, widen
-from meterlens.session import cached, in_parallel
+from meterlens.operators.closings import (
+    FILE_PRECEDENCE,
+    ROW_KEY,
+    catalog_sheets,
+    closing_winners,
+    undated_closing_rows,
+    widen,
+)
+from meterlens.session import in_parallel
 from meterlens.sources.catalog import Meter
-from meterlens.sources.keyed_table import KeyedTable, in_months_of
+from meterlens.sources.keyed_table import KeyedTable, on_dates_of
 from meterlens.sources.tables import SCHEMAS, fields
+from meterlens.sources.workspace import materialize
 
 _CLOSED_BY_TYPE = "map<string, struct<file_name: string, row_no: int>>"
 
@@ -26,14 +35,16 @@ class DailyTable:
     def __init__(self, spark: SparkSession, folder: str, catalog: Sequence[Meter]):
         self.catalog = catalog
         self.meters = quoted(meter.column for meter in catalog)
-        schema = f"{PLANT} long, {DATE} date, {fields(self.meters, 'double')}, seeded boolean, closed_by {_CLOSED_BY_TYPE}"
+        schema = (
+            f"{PLANT} long, {DATE} date, {fields(self.meters, 'double')}, seeded boolean, closed_by {_CLOSED_BY_TYPE}"
+        )
         self.days = KeyedTable(spark, f"{folder}/days", schema, DAY_KEY, sorted_by=DATE)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["sheet_rows"], ROW_KEY)
 
     def seed(self, days: DataFrame) -> None:
         """Store an existing daily table as the first version, unless that has been done."""
-        seeded = coerce_numeric(days).selectExpr("*", "true AS seeded", f"CAST(NULL AS {_CLOSED_BY_TYPE}) AS closed_by")
-        self.days.upsert(seeded, version=1)
+        origin = {"seeded": F.lit(True), "closed_by": F.lit(None).cast(_CLOSED_BY_TYPE)}
+        self.days.upsert(coerce_numeric(days).withColumns(origin), version=1)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert the closing readings among these sheet rows; only the days that change are written."""
@@ -41,32 +52,29 @@ class DailyTable:
         in_parallel(
             rows.sparkSession,
             lambda: self.quarantine.upsert(undated_closing_rows(rows).dropDuplicates(list(ROW_KEY))),
-            lambda: self._merge_winners(closing_winners(rows)),
+            lambda: self.days.upsert(self._changed_days(closing_winners(rows))),
         )
 
     def read(self) -> DataFrame:
         """The current table, with a `merge_action` that tells how each day relates to the seed."""
-        return self.days.read().selectExpr(
-            *DAY_KEY, *self.meters,
-            "CASE WHEN NOT seeded THEN 'inserted' WHEN closed_by IS NULL THEN 'kept' ELSE 'updated' END "
-            "AS merge_action",
-        )
+        action = F.when(~F.col("seeded"), "inserted").when(F.isnull("closed_by"), "kept").otherwise("updated")
+        return self.days.read().select(*DAY_KEY, *self.meters, action.alias("merge_action"))
+
+    def _changed_days(self, winners: DataFrame) -> DataFrame:
+        """The new state of each day on which a winner beats the row that had closed its sheet so far."""
+        sources = F.map_from_entries(F.collect_list(F.struct("sheet", F.struct(*FILE_PRECEDENCE))))
+        arrived = materialize(widen(winners.repartition(*DAY_KEY), self.catalog, closed_by=sources))
+        stored = self.days.read(where=on_dates_of(arrived, DATE))
+        joined = arrived.alias("new").join(stored.alias("old"), list(DAY_KEY), "left")
+
+        before, won = F.col("old.closed_by"), F.col("won")
+        wins = F.map_filter("new.closed_by", lambda sheet, source: before[sheet].isNull() | (source > before[sheet]))
+        closed_by = F.coalesce(F.map_zip_with(won, before, lambda _, new, old: F.coalesce(new, old)), won)
+
+        def reading(meter: Meter) -> Column:
+            new, old = (F.col(f"{side}.{quote(meter.column)}") for side in ("new", "old"))
+            return F.when(won[meter.sheet].isNotNull(), new).otherwise(old).alias(meter.column)
 
-    def _merge_winners(self, winners: DataFrame) -> None:
-        sources = "map_from_entries(collect_list(struct(sheet, struct(file_name, row_no))))"
-        with cached(widen(winners, self.catalog, closed_by=sources)) as arrived:
-            stored = self.days.read(where=in_months_of(arrived, DATE))
-            joined = arrived.alias("new").join(stored.alias("old"), list(DAY_KEY), "left")
-            contested = joined.selectExpr(
-                "*", "map_filter(new.closed_by, (sheet, source) -> coalesce(source > old.closed_by[sheet], true)) AS won"
-            )
-            readings = (
-                f"if(map_contains_key(won, {text_literal(meter.sheet)}), new.{name}, old.{name}) AS {name}"
-                for meter, name in zip(self.catalog, self.meters, strict=True)
-            )
-            changed = contested.where("size(won) > 0").selectExpr(
-                *DAY_KEY, *readings,
-                "coalesce(seeded, false) AS seeded",
-                "coalesce(map_zip_with(won, old.closed_by, (sheet, a, b) -> coalesce(a, b)), won) AS closed_by",
-            )
-            self.days.upsert(changed)
+        changed = joined.withColumn("won", wins).where(F.size(won) > 0)
+        seeded = F.coalesce("seeded", F.lit(False)).alias("seeded")
+        return changed.select(*DAY_KEY, *map(reading, self.catalog), seeded, closed_by.alias("closed_by"))

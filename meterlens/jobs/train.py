@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.config import DAY_KEY, DEFAULT_SPLIT, FIRST_VERSION, LABEL, PLANT, PREDICTION, Split
+from meterlens.config import DAY_KEY, DEFAULT_SPLIT, FIRST_VERSION, LABEL, PLANT, PREDICTION, TOP_COEFFICIENTS, Split
 from meterlens.errors import MeterlensError
 from meterlens.models.design import Design
-from meterlens.models.linear import Lasso, LinearModel, Penalised
+from meterlens.models.linear import DEFAULT_LASSO, Lasso, LinearModel, Penalised
 from meterlens.models.per_plant import fit_per_plant
 from meterlens.models.scaler import RobustScaler
 from meterlens.models.selection import ranked
@@ -19,7 +19,6 @@ from meterlens.session import in_parallel, small_frame
 from meterlens.sources.tables import TERMS_TYPE
 from meterlens.sources.workspace import materialize, store
 
-TOP_COEFFICIENTS = 10
 COEFFICIENTS_SCHEMA = "feature string, coef double, intercept double, coef_rank int, top_ten boolean"
 TRAINING_SCHEMA = "model_version string, train_rows long, test_rows long, objective double, mae double"
 RELEASE_SCHEMA = (
@@ -68,8 +67,8 @@ class HoldOut:
 def coefficient_ranking(spark: SparkSession, model: LinearModel) -> DataFrame:
     """The features by the size of their weight on the scaled input."""
     weights = {term.feature: term.coef for term in model.terms}
-    order = ranked({name: abs(weight) for name, weight in weights.items()})
-    rows = [(name, weights[name], model.intercept, rank, rank <= TOP_COEFFICIENTS) for rank, name in enumerate(order, 1)]
+    ranking = enumerate(ranked({name: abs(weight) for name, weight in weights.items()}), 1)
+    rows = [(name, weights[name], model.intercept, rank, rank <= TOP_COEFFICIENTS) for rank, name in ranking]
     return small_frame(spark, rows, COEFFICIENTS_SCHEMA)
 
 
@@ -87,7 +86,7 @@ def train_forecaster(
     features: Sequence[str],
     model_dir: str,
     version: str = FIRST_VERSION,
-    lasso: Lasso = Lasso(),
+    lasso: Lasso = DEFAULT_LASSO,
     split: Split = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Fit the training years, measure the hold-out year, then save and register the model."""
@@ -105,7 +104,7 @@ def refit_and_register(
     features: Sequence[str],
     model_dir: str,
     version: str = FIRST_VERSION,
-    lasso: Lasso = Lasso(),
+    lasso: Lasso = DEFAULT_LASSO,
     split: Split = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Release a model fitted on training and test rows, with its residuals and strongest features.
@@ -141,10 +140,10 @@ def train_per_plant(
     features: Sequence[str],
     model_dir: str,
     version: str = FIRST_VERSION,
-    lasso: Lasso = Lasso(),
+    lasso: Lasso = DEFAULT_LASSO,
     split: Split = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Fit, measure, save and register a separate model for every plant."""
-    models = materialize(fit_per_plant(examples, features, lasso, split), "plant-models")
+    models = materialize(fit_per_plant(examples, features, lasso, split))
     ModelStore(examples.sparkSession, model_dir).publish(models, version, "Lasso", lasso.alpha)
     return models.select(PLANT, "train_rows", "test_rows", "objective", "mae", "rmse")

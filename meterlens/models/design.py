@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meterlens.config import LABEL
 from meterlens.errors import NoTrainingRows
@@ -44,15 +44,15 @@ class Design:
     summary: np.ndarray
 
     @classmethod
-    def by_group(cls, df: DataFrame, columns: Sequence[str], group: str) -> dict[int, "Design"]:
-        """Summarise a table by a SQL expression with a few integer values, in one pass for all of them."""
+    def by_group(cls, df: DataFrame, columns: Sequence[str], group: Column | None = None) -> dict[int, "Design"]:
+        """Summarise a table by an expression with a few integer values, in one pass for all of them."""
         found = fold_rows(df, columns, _summarize, _merge, group)
         return {key: cls(tuple(columns), summary) for key, summary in found.items()}
 
     @classmethod
     def of(cls, df: DataFrame, features: Sequence[str]) -> "Design":
         """Summarise a whole table, with the label as last column."""
-        designs = cls.by_group(df, [*features, LABEL], "0")
+        designs = cls.by_group(df, [*features, LABEL])
         if not designs:
             raise NoTrainingRows("there are no rows to fit")
         return designs[0]

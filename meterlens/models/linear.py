@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterlens.config import PREDICTION
-from meterlens.functions.sql import double_literal, quote, with_expressions
+from meterlens.functions.quoting import col
 from meterlens.models.design import Design, unit_columns
 from meterlens.models.scaler import RobustScaler
 
@@ -39,18 +40,19 @@ class LinearModel:
     terms: tuple[Term, ...]
 
     @property
-    def sql(self) -> str:
-        """SQL for the prediction."""
-        parts = (
-            f"{double_literal(coef / spread)} * ({quote(feature)} - {double_literal(center)})"
-            for feature, center, spread, coef in self.terms
-            if coef
-        )
-        return " + ".join([double_literal(self.intercept), *parts])
+    def prediction(self) -> Column:
+        """The prediction from a row's feature columns."""
+        parts = ((col(term.feature) - term.center) * (term.coef / term.spread) for term in self.terms if term.coef)
+        return sum(parts, F.lit(self.intercept))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `prediction`."""
-        return with_expressions(df, {PREDICTION: self.sql})
+        return df.withColumn(PREDICTION, self.prediction)
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The predictions for rows that a task already holds, with a column per term."""
+        centers, spreads, weights = np.array([(term.center, term.spread, term.coef) for term in self.terms]).T
+        return self.intercept + ((inputs - centers) / spreads) @ weights
 
 
 @dataclass(frozen=True)
@@ -90,9 +92,9 @@ class Lasso(Penalised):
 
     def objective(self, model: LinearModel, design: Design) -> float:
         """The value that a model reaches on the summarised rows."""
-        centers, spreads, weights = np.array([term[1:] for term in model.terms]).T
+        spreads, weights = np.array([(term.spread, term.coef) for term in model.terms]).T
         residual = design.centred @ np.append(-weights / spreads, 1.0)
-        offset = design.means[-1] - model.intercept - weights @ ((design.means[:-1] - centers) / spreads)
+        offset = design.means[-1] - model.predict(design.means[:-1])
         return float((residual @ residual / design.rows + offset**2) / 2 + self.alpha * np.abs(weights).sum())
 
     def _weights(self, inputs: np.ndarray, label: np.ndarray, rows: int) -> np.ndarray:
@@ -117,6 +119,9 @@ class Lasso(Penalised):
         return weights / lengths
 
 
+DEFAULT_LASSO = Lasso()
+
+
 def _descend(gram: np.ndarray, pull: np.ndarray, weights: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Move to the best weights of the given signs, letting go of each weight that reaches 0 on the way."""
     active = np.flatnonzero(signs)

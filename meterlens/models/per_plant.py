@@ -1,63 +1,90 @@
-"""One Lasso per plant, all fitted in a single shuffle. A plant's examples are one daily series."""
+"""Linear models for every plant on its own, all in a single shuffle. A plant's rows are one daily series."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, LABEL, PLANT, Split
-from meterlens.functions.sql import quoted
+from meterlens.functions.quoting import quoted
 from meterlens.models.design import Design
-from meterlens.models.linear import Lasso
+from meterlens.models.linear import DEFAULT_LASSO, Lasso, LinearModel
 from meterlens.models.scaler import RobustScaler, Scale
+from meterlens.models.selection import ELIMINATION_SCHEMA, elimination_steps, inflation_factors
 from meterlens.operators.quantiles import QUARTILES
+from meterlens.session import arrow_table
 from meterlens.sources.tables import TERMS_TYPE
 
-_SCHEMA = (
-    f"{PLANT} long, train_rows long, test_rows long, objective double, mae double, rmse double, r2 double, "
+_FITTED_SCHEMA = (
+    "train_rows long, test_rows long, objective double, mae double, rmse double, r2 double, "
     f"intercept double, terms {TERMS_TYPE}"
 )
 
 
+def _for_each_plant(
+    days: DataFrame, columns: Sequence[str], analyse: Callable[[np.ndarray], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Hand each plant's columns to `analyse` as a matrix in date order, with NaN for null, and gather its rows."""
+    result = StructType.fromDDL(f"{PLANT} long, {schema}")
+
+    def run(plant: pa.Table) -> pa.Table:
+        plant = plant.sort_by(DATE)
+        matrix = np.column_stack([plant[name].to_numpy() for name in columns]).astype(float)
+        plant_id = plant[PLANT][0].as_py()
+        return arrow_table([(plant_id, *row) for row in analyse(matrix)], result)
+
+    return days.select(*DAY_KEY, *quoted(columns)).groupBy(PLANT).applyInArrow(run, result)
+
+
 def fit_per_plant(
-    examples: DataFrame, features: Sequence[str], lasso: Lasso = Lasso(), split: Split = DEFAULT_SPLIT
+    examples: DataFrame, features: Sequence[str], lasso: Lasso = DEFAULT_LASSO, split: Split = DEFAULT_SPLIT
 ) -> DataFrame:
     """For every plant with training rows: its own scaler and model, and their errors on its test rows."""
-    schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
     columns = [*features, LABEL]
 
-    def fit(plant: pa.Table) -> pa.Table:
-        plant = plant.sort_by(DATE)
-        rows = np.column_stack([plant[name].to_numpy() for name in columns]).astype(float)
-        is_train = plant["is_train"].to_numpy()
-        if not is_train.any():
-            return schema.empty_table()
-        fitted = _fit_and_measure(columns, rows[is_train], rows[~is_train], lasso)
-        return pa.Table.from_pylist([{PLANT: plant[PLANT][0].as_py(), **fitted}], schema)
-
-    used = examples.where(split.is_used).selectExpr(*DAY_KEY, *quoted(columns), f"{split.is_train} AS is_train")
-    return used.groupBy(PLANT).applyInArrow(fit, _SCHEMA)
-
-
-def _fit_and_measure(columns: Sequence[str], train: np.ndarray, test: np.ndarray, lasso: Lasso) -> dict:
-    quartiles = np.quantile(train[:, :-1], QUARTILES, axis=0).T.tolist()
-    scaler = RobustScaler(tuple(Scale(name, len(train), *values) for name, values in zip(columns, quartiles)))
-    design = Design.of_matrix(columns, train)
-    model = lasso.solve(design, scaler)
-    fitted = {
-        "train_rows": len(train),
-        "test_rows": len(test),
-        "objective": lasso.objective(model, design),
-        "intercept": model.intercept,
-        "terms": model.terms,
-    }
-    if len(test):
-        centers, spreads, weights = np.array([term[1:] for term in model.terms]).T
-        labels = test[:, -1]
-        errors = labels - model.intercept - ((test[:, :-1] - centers) / spreads) @ weights
-        mae, mse = np.abs(errors).mean(), np.square(errors).mean()
-        fitted |= {"mae": mae, "rmse": max(np.sqrt(mse), mae), "r2": 1 - mse / labels.var() if np.ptp(labels) else None}
-    return fitted
+    def fit(rows: np.ndarray) -> Iterator[tuple]:
+        is_train = rows[:, -1] == 1
+        train, test = rows[is_train, :-1], rows[~is_train, :-1]
+        if len(train):
+            quartiles = np.quantile(train, QUARTILES, axis=0).T.tolist()
+            scaler = RobustScaler(tuple(Scale(name, len(train), *found) for name, found in zip(features, quartiles)))
+            design = Design.of_matrix(columns, train)
+            model = lasso.solve(design, scaler)
+            objective = lasso.objective(model, design)
+            yield len(train), len(test), objective, *_scores(model, test), model.intercept, model.terms
+
+    used = examples.where(split.is_used).withColumn("is_train", split.is_train)
+    return _for_each_plant(used, [*columns, "is_train"], fit, _FITTED_SCHEMA)
+
+
+def _scores(model: LinearModel, test: np.ndarray) -> tuple[float | None, float | None, float | None]:
+    """The mean absolute error, root mean squared error and R² on rows whose last column is the label."""
+    if not len(test):
+        return None, None, None
+    labels = test[:, -1]
+    errors = labels - model.predict(test[:, :-1])
+    mae, mse = np.abs(errors).mean(), np.square(errors).mean()
+    return mae, max(np.sqrt(mse), mae), 1 - mse / labels.var() if np.ptp(labels) else None
+
+
+def eliminate_per_plant(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Recursive elimination on each plant's own rows, to show where a plant needs other features than the fleet."""
+    columns = [*features, LABEL]
+    return _for_each_plant(
+        train, columns, lambda rows: elimination_steps(Design.of_matrix(columns, rows)), ELIMINATION_SCHEMA
+    )
+
+
+def inflation_per_plant(days: DataFrame, meters: Sequence[str]) -> DataFrame:
+    """Among the meters that a plant has on all of its days, how well the others explain each one."""
+
+    def inflation(rows: np.ndarray) -> Iterator[tuple]:
+        complete = np.flatnonzero(~np.isnan(rows).any(axis=0))
+        names = [meters[position] for position in complete]
+        design = Design.of_matrix(names, rows[:, complete])
+        for name, verdict in zip(names, inflation_factors(design.uncentred), strict=True):
+            yield name, len(rows), *verdict
+
+    return _for_each_plant(days, meters, inflation, "metric string, day_count long, vif double, verdict string")

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterlens.errors import NoTrainingRows
-from meterlens.functions.sql import double_literal, quote, with_expressions
+from meterlens.functions.quoting import col
 from meterlens.operators.quantiles import approx_quantiles, exact_quantiles
 from meterlens.session import small_frame
 from meterlens.sources.workspace import store
@@ -35,9 +35,9 @@ class Scale(NamedTuple):
         return self.q3 - self.q1 or 1.0
 
     @property
-    def sql(self) -> str:
-        """SQL for the scaled feature."""
-        return f"({quote(self.feature)} - {double_literal(self.center)}) / {double_literal(self.spread)}"
+    def scaled(self) -> Column:
+        """The feature's scaled value."""
+        return (col(self.feature) - self.center) / self.spread
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class RobustScaler:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace every feature by its scaled value."""
-        return with_expressions(df, {scale.feature: scale.sql for scale in self.scales})
+        return df.withColumns({scale.feature: scale.scaled for scale in self.scales})
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
         """Store the scaler with its feature order, and return the stored table."""

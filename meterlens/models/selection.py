@@ -1,6 +1,6 @@
 """Finding redundant features and choosing the ones to model with."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from meterlens.models.trees import SELECTION_FOREST, Forest
 from meterlens.session import in_parallel, small_frame
 
 HIGH_INFLATION = 10.0
+ELIMINATION_SCHEMA = "feature string, selected boolean, removed_in_round int"
 SELECTION_SCHEMA = "feature string, by_elimination boolean, by_forest boolean, selected boolean, feature_no int"
 
 # A feature is dependent if the others leave at most this share of its sum of squares.
@@ -22,22 +23,27 @@ _RANK_TOLERANCE = 1e-11
 _TIE_TOLERANCE = 1e-9
 
 
+def inflation_factors(matrix: np.ndarray) -> Iterator[tuple[float | None, str]]:
+    """For each column, its variance inflation factor against the others, and a verdict on it."""
+    matrix, _ = unit_columns(matrix)
+    for position, own in enumerate(matrix.T):
+        others = np.delete(matrix, position, axis=1)
+        unexplained = np.square(own - others @ np.linalg.lstsq(others, own, _RANK_TOLERANCE)[0]).sum()
+        if not own.any():
+            yield None, "zero"
+        elif unexplained <= _DEPENDENT_SHARE:
+            yield None, "dependent"
+        else:
+            factor = max(1 / unexplained, 1.0)
+            yield factor, "high" if factor > HIGH_INFLATION else "ok"
+
+
 def variance_inflation(df: DataFrame, features: Sequence[str], center: bool = False) -> DataFrame:
     """How well the other features explain each one: without an intercept, or with `center` with one."""
     matrix = np.zeros((1, len(features)))
-    if design := Design.by_group(df, features, "0").get(0):
-        matrix, _ = unit_columns(design.centred if center else design.uncentred)
-
-    def verdict(position: int) -> tuple[float | None, str]:
-        own, others = matrix[:, position], np.delete(matrix, position, axis=1)
-        if not own.any():
-            return None, "zero"
-        left = np.square(own - others @ np.linalg.lstsq(others, own, _RANK_TOLERANCE)[0]).sum()
-        if left <= _DEPENDENT_SHARE:
-            return None, "dependent"
-        return max(1 / left, 1.0), "high" if 1 / left > HIGH_INFLATION else "ok"
-
-    verdicts = [(name, *verdict(position)) for position, name in enumerate(features)]
+    if design := Design.by_group(df, features).get(0):
+        matrix = design.centred if center else design.uncentred
+    verdicts = [(name, *verdict) for name, verdict in zip(features, inflation_factors(matrix), strict=True)]
     return small_frame(df.sparkSession, verdicts, "feature string, vif double, verdict string")
 
 
@@ -75,6 +81,12 @@ def recursive_elimination(design: Design, keep: int = FEATURES_PER_SELECTOR, sta
     return removed
 
 
+def elimination_steps(design: Design) -> list[tuple[str, bool, int | None]]:
+    """For every feature: whether recursive elimination keeps it, and if not, at which step it goes."""
+    steps = {name: step for step, name in enumerate(recursive_elimination(design), 1)}
+    return [(name, name not in steps, steps.get(name)) for name in design.columns[:-1]]
+
+
 def ranked(scores: Mapping[str, float]) -> list[str]:
     """The names by descending score, ties by name."""
     return sorted(scores, key=lambda name: (-scores[name], name))

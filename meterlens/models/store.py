@@ -73,12 +73,17 @@ class ModelStore:
         """
         if not re.fullmatch(VERSION_PATTERN, version):
             raise ValueError(f"{version!r} is not a version such as 'v1.0.0'")
-        path = f"concat_ws('/', coalesce(string({PLANT}), 'fleet'), '{version}', hex(xxhash64(intercept, terms)))"
-        entries = models.selectExpr(
-            "*", f"{path} AS model_path", f"xxhash64({path}) AS entry_id", f"'{version}' AS model_version",
-            "mae AS mae_val", "rmse AS rmse_val", "r2 AS r2_val",
-        ).withColumns(
-            {"model_name": F.lit(model_name), "alpha": F.lit(float(alpha)), "train_date": F.lit(datetime.now(UTC))}
+        owner = F.coalesce(F.col(PLANT).cast("string"), F.lit("fleet"))
+        path = F.concat_ws("/", owner, F.lit(version), F.hex(F.xxhash64("intercept", "terms")))
+        entries = models.withColumnsRenamed({"mae": "mae_val", "rmse": "rmse_val", "r2": "r2_val"}).withColumns(
+            {
+                "entry_id": F.xxhash64(path),
+                "model_version": F.lit(version),
+                "model_name": F.lit(model_name),
+                "model_path": path,
+                "alpha": F.lit(float(alpha)),
+                "train_date": F.lit(datetime.now(UTC)),
+            }
         )
         self.files.upsert(entries)
         self._accept(entries)

@@ -1,11 +1,10 @@
 """Random forests and gradient-boosted trees, trained by MLlib on all rows."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import TypeVar
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,43 +14,53 @@ from pyspark.sql import DataFrame
 
 from meterlens.config import LABEL, PREDICTION, SEED
 from meterlens.errors import NoTrainingRows
-from meterlens.functions.sql import quoted
-from meterlens.session import cached, in_parallel
-from meterlens.sources.workspace import shared_folder
+from meterlens.functions.quoting import quoted
+from meterlens.session import in_parallel
+from meterlens.sources.workspace import materialize
+
+Kept = TypeVar("Kept")
 
 _VECTOR = "feature_vector"
-# Every partition keeps and shuffles its own histograms for all open nodes, whatever its size,
-# so thin partitions cost more than they save.
-_ROWS_PER_PARTITION = 100_000
-_GROVES = 8
-# The groves together stay within MLlib's default budget for histograms.
-_HISTOGRAM_MB_PER_GROVE = 256 // _GROVES
+
+# Every partition fills and shuffles a histogram for each open node, whatever its size, so thin
+# partitions cost more than they save. A forest has far more open nodes than a boosted tree.
+_FOREST_PARTITION_ROWS = 100_000
+_BOOSTING_PARTITION_ROWS = 5_000
+# Once there are this many partitions, they grow to their full size before more are added.
+_ENOUGH_TASKS = 8
+_FULL_PARTITION_ROWS = 500_000
+
+_MAX_GROVES = 8
+# The memory for histograms in one task, and in one task of every grove together.
+_HISTOGRAM_MB = 256
+_HISTOGRAM_MB_OF_ALL_GROVES = 1024
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=quoted(features), outputCol=_VECTOR)
 
 
-@contextmanager
-def _training_vectors(train: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
-    """The cached training rows, laid out by their content alone so that a seed always draws the same samples."""
-    shared_folder(train.sparkSession)
+def _partition_count(train: DataFrame, thin_partition_rows: int) -> int:
     rows = train.count()
     if not rows:
         raise NoTrainingRows("there are no rows to fit")
+    return max(min(math.ceil(rows / thin_partition_rows), _ENOUGH_TASKS), math.ceil(rows / _FULL_PARTITION_ROWS))
+
+
+def _training_vectors(train: DataFrame, features: Sequence[str], partitions: int) -> DataFrame:
+    """The training rows, laid out by their content alone so that a seed draws the same samples on any cluster."""
     columns = quoted([LABEL, *features])
-    laid_out = train.selectExpr(*columns).repartition(math.ceil(rows / _ROWS_PER_PARTITION), *columns)
-    vectors = _assembler(features).transform(laid_out.sortWithinPartitions(*columns))
-    with cached(vectors.select(_VECTOR, LABEL)) as ready:
-        yield ready
+    laid_out = train.select(columns).repartition(partitions, *columns).sortWithinPartitions(columns)
+    return materialize(_assembler(features).transform(laid_out).select(_VECTOR, LABEL))
 
 
 @dataclass(frozen=True)
 class Forest:
     """Bootstrap trees that try all features at each split; the prediction is their mean.
 
-    MLlib grows a forest as a chain of small jobs. Trees are independent, so they are grown in a few
-    groves side by side instead, each on all rows and with a seed of its own.
+    MLlib grows a forest as a chain of jobs with a task per partition. Where partitions are too few
+    to keep the cores busy, the trees are grown in several groves side by side, each on all rows
+    and with a seed of its own.
     """
 
     trees: int = 300
@@ -60,9 +69,9 @@ class Forest:
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Train the forest; the result adds `prediction` and can be saved like any MLlib model."""
-        groves = self._grow(train, features, lambda grove: grove)
+        sizes, groves = self._grow(train, features, lambda grove: grove)
         outputs = [grove.getPredictionCol() for grove in groves]
-        total = " + ".join(f"{size} * {name}" for size, name in zip(self._grove_sizes, outputs, strict=True))
+        total = " + ".join(f"{size} * {name}" for size, name in zip(sizes, outputs, strict=True))
         mean = SQLTransformer(
             statement=f"SELECT * EXCEPT ({', '.join([_VECTOR, *outputs])}), "
             f"({total}) / {self.trees} AS {PREDICTION} FROM __THIS__"
@@ -71,28 +80,37 @@ class Forest:
 
     def importances(self, train: DataFrame, features: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""
-        shares = self._grow(train, features, lambda grove: grove.featureImportances.toArray())
-        total = np.average(shares, axis=0, weights=self._grove_sizes)
+        sizes, shares = self._grow(train, features, lambda grove: grove.featureImportances.toArray())
+        total = np.average(shares, axis=0, weights=sizes)
         return dict(zip(features, (total / (total.sum() or 1.0)).tolist(), strict=True))
 
-    @property
-    def _grove_sizes(self) -> list[int]:
-        return [len(range(first, self.trees, _GROVES)) for first in range(min(_GROVES, self.trees))]
-
     def _grow(
-        self, train: DataFrame, features: Sequence[str], keep: Callable[[RandomForestRegressionModel], Any]
-    ) -> list[Any]:
-        def grow(vectors: DataFrame, number: int, size: int) -> Any:
+        self, train: DataFrame, features: Sequence[str], keep: Callable[[RandomForestRegressionModel], Kept]
+    ) -> tuple[list[int], list[Kept]]:
+        """The number of trees in every grove, and what `keep` makes of it."""
+        partitions = _partition_count(train, _FOREST_PARTITION_ROWS)
+        vectors = _training_vectors(train, features, partitions)
+        # A grove waits between its jobs about half of the time, so it takes twice the tasks to fill the cores.
+        groves = min(math.ceil(2 * _ENOUGH_TASKS / partitions), _MAX_GROVES, self.trees)
+        sizes = [len(range(first, self.trees, groves)) for first in range(groves)]
+
+        def grow(number: int) -> Kept:
             grove = RandomForestRegressor(
-                featuresCol=_VECTOR, labelCol=LABEL, predictionCol=f"grove_{number}", numTrees=size,
-                maxDepth=self.depth, featureSubsetStrategy="all", seed=self.seed + (number << 20),
-                maxMemoryInMB=_HISTOGRAM_MB_PER_GROVE,
+                featuresCol=_VECTOR,
+                labelCol=LABEL,
+                predictionCol=f"grove_{number}",
+                numTrees=sizes[number],
+                maxDepth=self.depth,
+                featureSubsetStrategy="all",
+                # MLlib adds the partition number to the seed, so the groves' seeds have to lie far apart.
+                seed=self.seed + (number << 20),
+                maxMemoryInMB=min(_HISTOGRAM_MB, _HISTOGRAM_MB_OF_ALL_GROVES // groves),
+                # Rows remember their nodes, so that deep trees need not travel with every task.
+                cacheNodeIds=True,
             )
             return keep(grove.fit(vectors))
 
-        with _training_vectors(train, features) as vectors:
-            groves = (partial(grow, vectors, number, size) for number, size in enumerate(self._grove_sizes))
-            return in_parallel(train.sparkSession, *groves)
+        return sizes, in_parallel(train.sparkSession, *(partial(grow, number) for number in range(groves)))
 
 
 @dataclass(frozen=True)
@@ -107,14 +125,19 @@ class Boosting:
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Train the trees; the result adds `prediction` and can be saved like any MLlib model."""
-        # MLlib fits each tree to twice the residuals, so its step is half the usual learning rate.
         booster = GBTRegressor(
-            featuresCol=_VECTOR, labelCol=LABEL, predictionCol=PREDICTION, maxIter=self.trees,
-            stepSize=self.learning_rate / 2, maxDepth=self.depth, minInstancesPerNode=self.min_leaf_rows,
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            predictionCol=PREDICTION,
+            maxIter=self.trees,
+            # MLlib fits each tree to twice the residuals, so its step is half the usual learning rate.
+            stepSize=self.learning_rate / 2,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
-        with _training_vectors(train, features) as vectors:
-            return PipelineModel([_assembler(features), booster.fit(vectors)])
+        vectors = _training_vectors(train, features, _partition_count(train, _BOOSTING_PARTITION_ROWS))
+        return PipelineModel([_assembler(features), booster.fit(vectors)])
 
 
 SELECTION_FOREST = Forest(trees=100, depth=15)

@@ -1,6 +1,7 @@
 """Making the daily table numeric and free of gaps, and accounting for what that changes."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,19 +11,28 @@ from pyspark.sql import functions as F
 from meterlens.config import DAY_KEY, INGEST_MAX_MISSING, PLANT, SERIES, TARGET, TRAINING_MAX_MISSING
 from meterlens.functions.cells import ERROR_TOKENS, has_error_token, locale_number, plain_number
 from meterlens.functions.names import UNNAMED
-from meterlens.functions.sql import aggregate, column, double_literal, quote, quoted, text_literal, with_expressions
-from meterlens.operators.columns import per_column, text_columns, value_columns
+from meterlens.functions.quoting import col, quote
+from meterlens.operators.columns import (
+    at_position,
+    missing_counts,
+    missing_shares,
+    null_flags,
+    per_column,
+    text_columns,
+    value_columns,
+)
 from meterlens.operators.quantiles import exact_quantiles
 from meterlens.operators.rows import filter_below, is_below
-from meterlens.operators.series import WHOLE_SERIES, fill_gaps, over
-from meterlens.session import cached
+from meterlens.operators.series import by_date, fill_gaps, whole_series
+from meterlens.session import in_parallel
+from meterlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
 def _map_text(df: DataFrame, columns: Sequence[str] | None, read: Callable[[Column], Column]) -> DataFrame:
     chosen = [name for name in text_columns(df) if columns is None or name in columns]
-    return df.withColumns({name: read(column(name)) for name in chosen})
+    return df.withColumns({name: read(col(name)) for name in chosen})
 
 
 def null_error_tokens(
@@ -46,17 +56,12 @@ def parse_locale_number(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 def fleet_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median over all rows of each column that has values."""
-    if not columns:
-        return {}
-    with cached(df.selectExpr(*quoted(columns))) as values:
-        return {name: median.values[0] for name, median in exact_quantiles(values, columns, [0.5]).items()}
+    return {name: median.values[0] for name, median in exact_quantiles(df, columns, [0.5]).items()}
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Replace each column's nulls by its given value."""
-    return with_expressions(
-        df, {name: f"coalesce({quote(name)}, {double_literal(value)})" for name, value in values.items()}
-    )
+    return df.withColumns({name: F.coalesce(quote(name), F.lit(value)) for name, value in values.items()})
 
 
 def median_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,28 +72,31 @@ def median_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def null_audit(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows, of value cells and of null cells."""
     columns = value_columns(df, (*DAY_KEY, *by))
-    nulls = " + ".join(["0", *(f"int({quote(name)} IS NULL)" for name in columns)])
-    return aggregate(
-        df, by, row_count="count(1)", cell_count=f"count(1) * {len(columns)}", null_cells=f"coalesce(sum({nulls}), 0)"
+    nulls_in_row = F.size(F.array_remove(null_flags(columns), False))
+    return df.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") * len(columns)).alias("cell_count"),
+        F.coalesce(F.sum(nulls_in_row), F.lit(0)).alias("null_cells"),
     )
 
 
 def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make any job that meets a null in these columns fail. The check costs no pass of its own."""
-    return with_expressions(
-        df,
-        {name: f"coalesce({quote(name)}, raise_error({text_literal(f'{name} still has a null')}))" for name in columns},
-    )
+    flags = null_flags(columns)
+    culprit = F.element_at(F.lit(list(columns)), F.array_position(flags, True).cast("int"))
+    check = F.assert_true(~F.array_contains(flags, True), F.concat(culprit, F.lit(" still has a null")))
+    return df.where(check.isNull())
 
 
-def blank_sparse_meters(
-    df: DataFrame, meters: Sequence[str], max_missing: float = TRAINING_MAX_MISSING
-) -> DataFrame:
+def blank_sparse_meters(df: DataFrame, meters: Sequence[str], max_missing: float = TRAINING_MAX_MISSING) -> DataFrame:
     """Blank a meter throughout a series in which it is missing too often to be filled in."""
-    whole, limit = over(SERIES, WHOLE_SERIES), double_literal(max_missing)
-    return with_expressions(
-        df, {name: f"if(avg(int({quote(name)} IS NULL)) {whole} > {limit}, NULL, {quote(name)})" for name in meters}
-    )
+    whole = whole_series()
+    days = F.count("*").over(whole)
+
+    def unless_sparse(value: Column) -> Column:
+        return F.when((days - F.count(value).over(whole)) / days <= max_missing, value)
+
+    return df.withColumns({name: unless_sparse(col(name)) for name in meters})
 
 
 @dataclass(frozen=True)
@@ -109,89 +117,102 @@ class Cleaning:
 
 def clean_daily(
     days: DataFrame,
-    meters: Sequence[str] | None = None,
     target: str = TARGET,
     max_missing: float = TRAINING_MAX_MISSING,
     all_medians: bool = False,
+    before_filling: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, Cleaning]:
     """Parse text, remove impossible days, drop unnamed and sparse meters, and fill every gap.
 
     A gap takes the plant's previous value, else its next one. A meter that a plant lacks takes
     the fleet's median. Only such medians are computed, unless `all_medians` asks for the rest
-    too, as cleaning other plants later needs. Columns that are not `meters` pass through.
+    too, as cleaning other plants later needs.
+
+    The table is shuffled once and then checkpointed. `before_filling` may add columns to the kept
+    days while they still have their gaps; its windows over a plant's series share that shuffle.
     """
-    meters = value_columns(days) if meters is None else list(meters)
-    numeric = coerce_numeric(days, meters)
-    by_plant = per_column(
-        numeric, meters, SERIES,
-        days="count(1)", kept=f"count_if({is_below(target)})", present=f"count(if({is_below(target)}, {{x}}, NULL))",
+    meters = value_columns(days)
+    possible = filter_below(coerce_numeric(days), target)
+    extended = before_filling(possible) if before_filling else possible
+    filled, counts, day_count = in_parallel(
+        days.sparkSession,
+        lambda: materialize(fill_gaps(extended, meters)),
+        missing_counts(possible, meters).collect,
+        days.count,
     )
-    presence = aggregate(
-        by_plant, ["metric"],
-        days="sum(days)", kept="sum(kept)", missing="sum(kept - present)", lacking="any(kept > 0 AND present = 0)",
-    ).collect()
-    day_count, kept_days = (presence[0].days, presence[0].kept) if presence else (0, 0)
-    sparse = {row.metric for row in presence if kept_days and row.missing / kept_days > max_missing}
-    lacking = {row.metric for row in presence if row.lacking or all_medians}
+    kept_days = counts[0].day_count
+    sparse = {row.metric for row in counts if kept_days and row.missing_cells / kept_days > max_missing}
     dropped = [name for name in meters if name in sparse or UNNAMED.matches(name)]
     kept = [name for name in meters if name not in dropped]
     log.warning("removed %d of %d days; dropped columns: %s", day_count - kept_days, day_count, dropped)
 
-    filled = fill_gaps(filter_below(numeric, target).drop(*dropped), kept)
-    medians = fleet_medians(filled, [name for name in kept if name in lacking])
-    cleaned = require_complete(fill_constants(filled, medians), kept)
+    lacking = kept if all_medians else [name for name, share in missing_shares(filled, kept).items() if share > 0]
+    medians = fleet_medians(filled, lacking)
+    cleaned = require_complete(fill_constants(filled.drop(*dropped), medians), kept)
     return cleaned, Cleaning(kept_days, day_count - kept_days, kept, dropped, medians)
 
 
 def imputation_audit(days: DataFrame, target: str = TARGET) -> DataFrame:
     """Per plant and kept meter: the cells missing before and after cleaning, and what filled them."""
     meters = value_columns(days)
-    flags = ", ".join(f"{name} IS NULL AS {name}" for name in quoted(meters))
-    cleaned, cleaning = clean_daily(coerce_numeric(days).selectExpr("*", f"struct({flags}) AS was_missing"), meters, target)
-    missing, leading = "count_if(was_missing.{x})", "(min(if(was_missing.{x}, NULL, day_no)) - 1L)"
+
+    def note_gaps(kept: DataFrame) -> DataFrame:
+        return kept.withColumns({"gaps": null_flags(meters), "days_before": F.row_number().over(by_date()) - 1})
+
+    cleaned, cleaning = clean_daily(days, target, before_filling=note_gaps)
+    was_missing = F.get("gaps", at_position([meters.index(name) for name in cleaning.kept_meters]))
+    missing = F.count_if(was_missing)
+    leading_gap = F.min(F.when(~was_missing, F.col("days_before"))).cast("long")
     return per_column(
-        cleaned.selectExpr("*", f"row_number() {over()} AS day_no"), cleaning.kept_meters, SERIES,
-        day_count="count(1)",
+        cleaned,
+        cleaning.kept_meters,
+        by=SERIES,
+        keep=["gaps", "days_before"],
+        day_count=F.count("*"),
         missing_before=missing,
-        filled_forward=f"coalesce({missing} - {leading}, 0)",
-        filled_backward=f"coalesce({leading}, 0)",
-        filled_median=f"nvl2({leading}, 0, count(1))",
-        missing_after="count_if({x} IS NULL)",
+        filled_forward=F.coalesce(missing - leading_gap, F.lit(0)),
+        filled_backward=F.coalesce(leading_gap, F.lit(0)),
+        filled_median=F.when(leading_gap.isNull(), missing).otherwise(0),
+        missing_after=F.count_if(F.isnull("value")),
     )
 
 
 def day_filter_report(days: DataFrame, target: str = TARGET) -> DataFrame:
     """Per plant: how many days the physical limit keeps, and why the others go."""
     possible = is_below(target)
-    return aggregate(
-        days,
-        SERIES,
-        day_count="count(1)",
-        kept_days=f"count_if({possible})",
-        over_limit_days=f"count_if(NOT {possible})",
-        null_days=f"count_if({quote(target)} IS NULL)",
-        max_kept_kw=f"max({quote(target)}) FILTER (WHERE {possible})",
+    return days.groupBy(*SERIES).agg(
+        F.count("*").alias("day_count"),
+        F.count_if(possible).alias("kept_days"),
+        F.count_if(~possible).alias("over_limit_days"),
+        F.count_if(possible.isNull()).alias("null_days"),
+        F.max(F.when(possible, col(target))).alias("max_kept_kw"),
     )
 
 
+def _text_marker(text: Column) -> Column:
+    """1 for text that is a number and NaN for other text: present either way, and never zero."""
+    return F.when(plain_number(text).isNotNull(), 1.0).when(text.isNotNull(), math.nan)
+
+
 def pruning_report(days: DataFrame, target: str = TARGET) -> DataFrame:
     """Per plant and meter: whether ingest and training would drop it, judged on that plant alone."""
-    meters = value_columns(days)
-    # Text is reduced to 1 if it is a number and NaN if not: present either way, and never zero.
-    marked = coerce_numeric(
-        days, read=lambda text: F.when(plain_number(text).isNotNull(), 1.0).when(text.isNotNull(), float("nan"))
-    )
+    marked = coerce_numeric(days, read=_text_marker).withColumn("possible", is_below(target))
+    value, possible = F.col("value"), F.col("possible")
     shares = per_column(
-        marked, meters, SERIES,
-        all_zero="every({x} <=> 0)",
-        null_share="count_if({x} IS NULL) / count(1)",
-        clean_null_share=(
-            f"try_divide(count_if({is_below(target)} AND ({{x}} IS NULL OR isnan({{x}}))), count_if({is_below(target)}))"
-        ),
+        marked.repartition(*SERIES),
+        value_columns(days),
+        by=SERIES,
+        keep=["possible"],
+        all_zero=F.every(value.eqNullSafe(0)),
+        null_share=F.count_if(value.isNull()) / F.count("*"),
+        clean_null_share=F.try_divide(F.count_if(possible & (value.isNull() | value.isNaN())), F.count_if(possible)),
     )
     too_sparse = F.coalesce(F.col("clean_null_share") > TRAINING_MAX_MISSING, F.lit(False))
     return shares.select(
-        PLANT, "metric", "all_zero", "null_share",
+        PLANT,
+        "metric",
+        "all_zero",
+        "null_share",
         (F.col("all_zero") | (F.col("null_share") > INGEST_MAX_MISSING)).alias("dropped_at_ingest"),
         "clean_null_share",
         (too_sparse | UNNAMED.on(F.col("metric"))).alias("dropped_for_training"),

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from meterlens.config import DATE, DAY_KEY, PLANT
 from meterlens.functions.cells import cell_under, cell_value
 from meterlens.functions.dates import is_closing_time, leading_date
-from meterlens.functions.sql import aggregate, quote, quoted, text_literal
+from meterlens.functions.quoting import aliased, col, quoted
 from meterlens.operators.columns import value_columns
 from meterlens.operators.rows import dedup_keep_last
+from meterlens.operators.series import by_date, whole_series
 from meterlens.sources.catalog import Meter
 from meterlens.sources.tables import CELLS_TYPE
 from meterlens.sources.workbooks import has_headings, split_off_day_and_time
 
-ROW_KEY = (PLANT, "file_name", "sheet", "row_no")
+SHEET_KEY = (PLANT, "file_name", "sheet")
+ROW_KEY = (*SHEET_KEY, "row_no")
 CLOSING_KEY = (PLANT, "sheet", DATE)
+METER_KEY = (PLANT, "sheet", "heading")
 
 # Where files overlap, the last by name wins; within a file, a correction further down does.
 FILE_PRECEDENCE = ("file_name", "row_no")
@@ -48,7 +51,7 @@ def to_day(rows: DataFrame) -> DataFrame:
 
 def closing_rows(rows: DataFrame, exact: bool = False) -> DataFrame:
     """The closing rows that have a valid date."""
-    return to_day(daily_close(rows, exact)).where(f"{DATE} IS NOT NULL")
+    return to_day(daily_close(rows, exact)).where(F.col(DATE).isNotNull())
 
 
 def undated_closing_rows(rows: DataFrame) -> DataFrame:
@@ -64,15 +67,15 @@ def closings_and_problems(decoded: DataFrame) -> DataFrame:
 
 def closing_winners(rows: DataFrame, precedence: Sequence[str] = FILE_PRECEDENCE, exact: bool = False) -> DataFrame:
     """The one closing row that counts per plant, sheet and date. It wins whole, blanks included."""
-    candidates = closing_rows(rows, exact).selectExpr(*CLOSING_KEY, *precedence, "cells")
+    candidates = closing_rows(rows, exact).select(*CLOSING_KEY, *precedence, "cells")
     return dedup_keep_last(candidates, CLOSING_KEY, precedence)
 
 
 def closing_values(winners: DataFrame) -> DataFrame:
     """One row per cell that holds a number or plain numeric text, as `heading` and `value`."""
-    cells = winners.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    cells = winners.withColumn("cell", F.explode("cells"))
     values = cells.withColumns({"heading": F.col("cell.heading"), "value": cell_value(F.col("cell"))})
-    return values.where("value IS NOT NULL").drop("cell")
+    return values.where("value IS NOT NULL").drop("cells", "cell")
 
 
 def catalog_sheets(rows: DataFrame, catalog: Sequence[Meter]) -> DataFrame:
@@ -80,27 +83,29 @@ def catalog_sheets(rows: DataFrame, catalog: Sequence[Meter]) -> DataFrame:
     return rows.where(F.col("sheet").isin(sorted({meter.sheet for meter in catalog})))
 
 
-def widen(winners: DataFrame, catalog: Sequence[Meter], **summaries: str) -> DataFrame:
+def widen(winners: DataFrame, catalog: Sequence[Meter], **summaries: Column) -> DataFrame:
     """Join all sheets by date into one row per plant and day, with a column per catalog meter.
 
     One aggregation stands in for the chain of outer joins, so more sheets add no shuffles.
-    `summaries` are further SQL aggregates over a day's winners.
+    `summaries` are further aggregates over a day's winners.
     """
+    # array_position() gives 0 for a heading that a row lacks, so place 0 of the readings holds a null.
+    readings = F.array_prepend(F.transform("cells", cell_value), F.lit(None).cast("double"))
+    parsed = winners.withColumns({"headings": F.col("cells.heading"), "readings": readings})
+    in_sheet = {sheet: F.col("sheet") == sheet for sheet in {meter.sheet for meter in catalog}}
 
-    def reading(meter: Meter) -> str:
-        position = f"int(array_position(headings, {text_literal(meter.heading)})) - 1"
-        return f"max(CASE WHEN sheet = {text_literal(meter.sheet)} THEN get(readings, {position}) END)"
+    def reading(meter: Meter) -> Column:
+        value = F.get("readings", F.array_position("headings", meter.heading))
+        return F.max(F.when(in_sheet[meter.sheet], value)).alias(meter.column)
 
-    parsed = winners.withColumns({"headings": F.col("cells.heading"), "readings": F.transform("cells", cell_value)})
-    return aggregate(parsed, DAY_KEY, **{meter.column: reading(meter) for meter in catalog}, **summaries)
+    return parsed.groupBy(*DAY_KEY).agg(*map(reading, catalog), *aliased(summaries))
 
 
 def join_sheets(sheets: Mapping[str, DataFrame], on: Sequence[str] = DAY_KEY) -> DataFrame:
     """Full outer join of daily tables that are held sheet by sheet, with columns named `sheet_column`."""
 
     def prefixed(sheet: str, table: DataFrame) -> DataFrame:
-        renamed = (f"{quote(name)} AS {quote(f'{sheet}_{name}')}" for name in value_columns(table, on))
-        return table.selectExpr(*quoted(on), *renamed)
+        return table.select(*quoted(on), *(col(name).alias(f"{sheet}_{name}") for name in value_columns(table, on)))
 
     tables = [prefixed(sheet, table) for sheet, table in sheets.items()]
     return reduce(lambda joined, table: joined.join(table, list(on), "full"), tables)
@@ -113,21 +118,18 @@ def fill_meter_gaps(winners: DataFrame) -> DataFrame:
     also covers the days before it. Only those spans are expanded, so the work is that of the
     output, and a plant with very many meters is spread by meter and by day.
     """
-    days = winners.select(*DAY_KEY).distinct().selectExpr(
-        "*",
-        f"row_number() OVER (PARTITION BY {PLANT} ORDER BY {DATE}) AS day_no",
-        f"int(count(1) OVER (PARTITION BY {PLANT})) AS day_count",
-    )
-    by_meter = f"OVER (PARTITION BY {PLANT}, sheet, heading ORDER BY day_no)"
-    spans = closing_values(winners.join(days, list(DAY_KEY))).selectExpr(
-        PLANT, "sheet", "heading", "value AS filled_value", f"{DATE} AS source_date",
-        f"if(row_number() {by_meter} = 1, 1, day_no) AS first_day",
-        f"coalesce(lead(day_no) {by_meter} - 1, day_count) AS last_day",
-    )
-    covered = spans.selectExpr("*", "explode(sequence(first_day, last_day)) AS day_no")
-    return covered.join(days, [PLANT, "day_no"]).selectExpr(
-        *DAY_KEY, "sheet", "heading", "filled_value",
-        f"CASE WHEN source_date = {DATE} THEN 'read' WHEN source_date < {DATE} THEN 'forward' "
-        "ELSE 'backward' END AS origin",
-        "source_date",
+    days = winners.select(*DAY_KEY).distinct()
+    days = days.withColumns({"day_no": F.row_number().over(by_date()), "day_count": F.count("*").over(whole_series())})
+
+    of_meter = by_date(METER_KEY)
+    spans = closing_values(winners.join(days, list(DAY_KEY))).select(
+        *METER_KEY,
+        F.col("value").alias("filled_value"),
+        F.col(DATE).alias("source_date"),
+        F.when(F.row_number().over(of_meter) == 1, 1).otherwise(F.col("day_no")).alias("first_day"),
+        F.coalesce(F.lead("day_no").over(of_meter) - 1, F.col("day_count").cast("int")).alias("last_day"),
     )
+    covered = spans.withColumn("day_no", F.explode(F.sequence("first_day", "last_day"))).join(days, [PLANT, "day_no"])
+    source, day = F.col("source_date"), F.col(DATE)
+    origin = F.when(source == day, "read").when(source < day, "forward").otherwise("backward")
+    return covered.select(*DAY_KEY, "sheet", "heading", "filled_value", origin.alias("origin"), "source_date")

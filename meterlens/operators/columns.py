@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from meterlens.config import DAY_KEY, LABEL, SPLIT, TARGET, TRAINING_MAX_MISSING
 from meterlens.functions.names import UNNAMED, NameRule
-from meterlens.functions.sql import aggregate, double_literal, quote, quoted, text_literal
+from meterlens.functions.quoting import aliased, quote, quoted
 
 
 def value_columns(df: DataFrame, keys: Sequence[str] = DAY_KEY) -> list[str]:
@@ -25,55 +26,83 @@ def text_columns(df: DataFrame, keys: Sequence[str] = DAY_KEY) -> list[str]:
     return [name for name in value_columns(df, keys) if isinstance(df.schema[name].dataType, StringType)]
 
 
-def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = DAY_KEY) -> DataFrame:
-    """One row per input row and column, as `metric` and `value`, nulls included."""
-    pairs = ", ".join(f"{text_literal(name)}, double({quote(name)})" for name in columns)
-    return df.selectExpr(*quoted(keep), f"stack({len(columns)}, {pairs}) AS (metric, value)")
+def as_array(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.array(quoted(columns)).cast("array<double>")
 
 
-def per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **statistics: str) -> DataFrame:
-    """One row per group and column (`metric`) with SQL aggregates in which `{x}` stands for the column.
+def null_flags(columns: Sequence[str]) -> Column:
+    """An array that tells for each of the columns whether it is null."""
+    return F.array([F.isnull(name) for name in quoted(columns)])
 
-    The table is aggregated while still wide, in one pass, and only the results are stacked.
+
+def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and numeric column: the column's `position` in the list, and its `value`."""
+    return df.select(*quoted(keep), F.posexplode(as_array(columns)).alias("position", "value"))
+
+
+def stacked(**variants: Column) -> Column:
+    """Generate a (name, value) row for each variant. Unlike `unpivot`, this keeps the partitioning of the input."""
+    pairs = (part for name, value in variants.items() for part in (F.lit(name), value))
+    return F.stack(F.lit(len(variants)), *pairs)
+
+
+def at_position(values: Column | Sequence[float | str]) -> Column:
+    """The entry of an array or list that belongs to a stacked cell's column."""
+    return F.get(values if isinstance(values, Column) else F.lit(list(values)), "position")
+
+
+def per_column(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = (), **statistics: Column
+) -> DataFrame:
+    """One row per group and numeric column (`metric`), with aggregates of its `value` and the `keep` columns.
+
+    Stacked cells need a few aggregates, not a few for each column. That keeps a table of any width
+    inside whole-stage code generation.
     """
+    found = stack_columns(df, columns, [*by, *keep]).groupBy(*quoted(by), "position").agg(*aliased(statistics))
+    return found.select(*quoted(by), at_position(columns).alias("metric"), *statistics)
 
-    def of(name: str) -> str:
-        values = (f"'{label}', {sql.replace('{x}', quote(name))}" for label, sql in statistics.items())
-        return f"named_struct('metric', {text_literal(name)}, {', '.join(values)})"
 
-    wide = aggregate(df, by, statistics=f"array({', '.join(map(of, columns))})")
-    return wide.selectExpr(*quoted(by), "inline(statistics)")
+def missing_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and column (`metric`) of any type, with its `day_count` and `missing_cells`."""
+    counts = df.groupBy(quoted(by)).agg(
+        F.count("*").alias("day_count"), F.array([F.count(name) for name in quoted(columns)]).alias("present")
+    )
+    stacked = counts.select(*quoted(by), "day_count", F.posexplode_outer("present").alias("position", "present"))
+    missing = (F.col("day_count") - F.col("present")).alias("missing_cells")
+    return stacked.select(*quoted(by), at_position(columns).alias("metric"), "day_count", missing)
 
 
-def columns_where(df: DataFrame, columns: Sequence[str], condition: str) -> list[str]:
-    """The columns for which a SQL aggregate of `{x}` over the whole table is true."""
-    if not columns:
-        return []
-    return [row.metric for row in per_column(df, columns, holds=condition).collect() if row.holds]
+def missing_shares(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Each column's share of nulls over the whole table; 0 if it has no rows."""
+    counts = missing_counts(df, columns).collect() if columns else []
+    return {row.metric: row.missing_cells / max(row.day_count, 1) for row in counts}
 
 
 def select_by_name(df: DataFrame, rule: NameRule, first: bool = False, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     """Keep the keys and the columns whose name matches the rule, or only the first of them."""
     matches = [name for name in value_columns(df, keys) if rule.matches(name)]
-    return df.selectExpr(*quoted([*keys, *(matches[:1] if first else matches)]))
+    return df.select(quoted([*keys, *(matches[:1] if first else matches)]))
 
 
 def select_numeric(df: DataFrame, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     """Keep the keys and the numeric columns."""
-    return df.selectExpr(*quoted([*keys, *numeric_columns(df, keys)]))
+    return df.select(quoted([*keys, *numeric_columns(df, keys)]))
 
 
 def drop_zero_columns(df: DataFrame, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     """Drop the numeric columns that are 0 in every row; a null counts as non-zero."""
-    return df.drop(*columns_where(df, numeric_columns(df, keys), "every({x} <=> 0)"))
+    checked = per_column(df, numeric_columns(df, keys), all_zero=F.every(F.col("value").eqNullSafe(0)))
+    return df.drop(*(row.metric for row in checked.collect() if row.all_zero))
 
 
 def drop_sparse_columns(
     df: DataFrame, max_missing: float = TRAINING_MAX_MISSING, keys: Sequence[str] = DAY_KEY
 ) -> DataFrame:
     """Drop the columns whose share of nulls is strictly above `max_missing`."""
-    too_sparse = f"avg(int({{x}} IS NULL)) > {double_literal(max_missing)}"
-    return df.drop(*columns_where(df, value_columns(df, keys), too_sparse))
+    shares = missing_shares(df, value_columns(df, keys))
+    return df.drop(*(name for name, share in shares.items() if share > max_missing))
 
 
 def drop_unnamed_columns(df: DataFrame) -> DataFrame:
@@ -90,13 +119,12 @@ def training_frame(
 ) -> DataFrame:
     """Keys, features and label. Without `features`, every other column but today's target is one."""
     candidates = value_columns(df, (*keys, label)) if features is None else features
-    return df.selectExpr(*quoted([*keys, *(name for name in candidates if name not in exclude), label]))
+    return df.select(quoted([*keys, *(name for name in candidates if name not in exclude), label]))
 
 
 def align_columns(
     df: DataFrame, columns: Sequence[str], fill: float | None = 0.0, keys: Sequence[str] = DAY_KEY
 ) -> DataFrame:
     """Project onto the keys and `columns`, in that order; an absent column is `fill` throughout."""
-    filler = "double(NULL)" if fill is None else double_literal(fill)
-    aligned = (quote(name) if name in df.columns else f"{filler} AS {quote(name)}" for name in columns)
-    return df.selectExpr(*quoted(keys), *aligned)
+    filler = F.lit(fill).cast("double")
+    return df.select(*quoted(keys), *(quote(name) if name in df.columns else filler.alias(name) for name in columns))

@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, PLANT, SERIES, TARGET
-from meterlens.functions.sql import aggregate, quote, quoted, text_literal
+from meterlens.functions.quoting import col
 from meterlens.functions.stats import pearson
-from meterlens.operators.columns import melt
-from meterlens.operators.rows import is_below, rank_within
-from meterlens.operators.skew import Shards
+from meterlens.operators.closings import METER_KEY
+from meterlens.operators.columns import as_array, per_column
+from meterlens.operators.rows import drop_incomplete_rows, is_below, rank_within
+from meterlens.operators.skew import Shards, every_shard
 from meterlens.operators.summaries import fold_rows
 from meterlens.session import small_frame
 from meterlens.sources.workspace import materialize
@@ -23,6 +25,10 @@ from meterlens.sources.workspace import materialize
 TOP_CORRELATIONS = 15
 
 _METERS_PER_BLOCK = 128
+_METER_PAIR_SCHEMA = (
+    f"{PLANT} long, sheet_a string, heading_a string, sheet_b string, heading_b string, "
+    "pair_count long, pearson_r double"
+)
 # Sums of squares that shrink below this share when centred have lost too many digits to be used.
 _CANCELLATION = 1e-4
 
@@ -102,18 +108,13 @@ def meter_correlations(values: DataFrame, meters_per_block: int = _METERS_PER_BL
     A plant may have any number of meters, so they are dealt into blocks, and each pair of blocks
     is one tile of the plant's matrix and a task's unit of work.
     """
-    meter = [PLANT, "sheet", "heading"]
-    series = aggregate(values, meter, days=f"collect_list(struct(unix_date({DATE}) AS day, value))")
-    series = materialize(series, "meter-series")
-    blocks = Shards.of(series.groupBy(PLANT).count(), [PLANT], meters_per_block).assign(series, meter)
-    tiles = blocks.selectExpr("*", "explode(sequence(0, shards - 1)) AS partner").selectExpr(
-        *meter, "days", "shard", "least(shard, partner) AS block_a", "greatest(shard, partner) AS block_b"
-    )
-    return tiles.groupBy(PLANT, "block_a", "block_b").applyInArrow(
-        _correlate_tile,
-        f"{PLANT} long, sheet_a string, heading_a string, sheet_b string, heading_b string, "
-        "pair_count long, pearson_r double",
+    reading = F.struct(F.unix_date(DATE).alias("day"), "value")
+    series = materialize(values.groupBy(*METER_KEY).agg(F.collect_list(reading).alias("days")))
+    blocks = Shards(series, [PLANT], meters_per_block).assign(series, METER_KEY)
+    tiles = blocks.withColumn("partner", every_shard()).withColumns(
+        {"block_a": F.least("shard", "partner"), "block_b": F.greatest("shard", "partner")}
     )
+    return tiles.groupBy(PLANT, "block_a", "block_b").applyInArrow(_correlate_tile, _METER_PAIR_SCHEMA)
 
 
 def _correlate_tile(key: tuple[pa.Scalar, ...], meters: pa.Table) -> pa.Table:
@@ -145,43 +146,35 @@ def _correlate_tile(key: tuple[pa.Scalar, ...], meters: pa.Table) -> pa.Table:
 
 def weekday_correlation(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES) -> DataFrame:
     """Per series, the correlation of a column with the weekday number."""
-    days = df.selectExpr(*by, f"{quote(column)} AS value", f"double(weekday({DATE})) AS weekday_no")
-    return aggregate(days, by, pair_count="count(value)", pearson_r=pearson("value", "weekday_no"))
-
-
-def target_correlations(
-    df: DataFrame, columns: Sequence[str], target: str = TARGET, by: Sequence[str] = SERIES, **summaries: str
-) -> DataFrame:
-    """Per daily series and column: its correlation with the target, and further aggregates of its `value`."""
-    # Shuffling rows while they are wide moves far fewer bytes than shuffling their cells.
-    series = df.selectExpr(*by, f"{quote(target)} AS target", *quoted(columns)).repartition(*by)
-    return aggregate(
-        melt(series, columns, [*by, "target"]),
-        [*by, "metric"],
-        pair_count="count(value, target)",
-        pearson_r=pearson("value", "target"),
-        **summaries,
-    )
+    value, weekday = col(column), F.weekday(DATE).cast("double")
+    return df.groupBy(*by).agg(F.count(value).alias("pair_count"), pearson(value, weekday).alias("pearson_r"))
 
 
 def top_correlations(
     df: DataFrame, columns: Sequence[str], target: str = TARGET, top: int = TOP_CORRELATIONS
 ) -> DataFrame:
     """Each plant's columns that move most closely with the target, in either direction."""
-    found = target_correlations(df, [name for name in columns if name != target], target)
-    # Nine decimals make ties that differ only by rounding fall back to the name.
-    ranked = rank_within(
-        found.where("pearson_r IS NOT NULL"), SERIES, "round(abs(pearson_r), 9) DESC, metric", "corr_rank", top
+    # Shuffling rows while they are wide moves far fewer bytes than shuffling sums for each of their cells.
+    found = per_column(
+        df.where(col(target).isNotNull()).repartition(*SERIES),
+        [name for name in columns if name != target],
+        by=SERIES,
+        keep=[target],
+        pair_count=F.count("value"),
+        pearson_r=pearson(F.col("value"), col(target)),
     )
+    # Nine decimals make ties that differ only by rounding fall back to the name.
+    order = [F.round(F.abs("pearson_r"), 9).desc(), "metric"]
+    ranked = rank_within(found.where("pearson_r IS NOT NULL"), SERIES, order, "corr_rank", top)
     return ranked.select(*SERIES, "metric", "corr_rank", "pair_count", "pearson_r")
 
 
 def top_driver_pairs(df: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
     """The daily values of the target and of each plant's most correlated column, for a scatter plot."""
-    closest = top_correlations(df, columns, target, top=1).select(*SERIES, "metric")
-    choices = " ".join(f"WHEN {text_literal(name)} THEN {quote(name)}" for name in columns)
-    pairs = df.join(closest, list(SERIES)).selectExpr(
-        *DAY_KEY, "metric", f"CASE metric {choices} END AS driver_value", quote(target),
-        f"{is_below(target)} AS below_limit",
+    place = F.array_position(F.lit(list(columns)), F.col("metric")).cast("int")
+    closest = top_correlations(df, columns, target, top=1).select(*SERIES, "metric", place.alias("place"))
+    value = F.element_at(as_array(columns), F.col("place"))
+    pairs = df.join(closest, list(SERIES)).select(
+        *DAY_KEY, "metric", value.alias("driver_value"), col(target), is_below(target).alias("below_limit")
     )
-    return pairs.dropna()
+    return drop_incomplete_rows(pairs)

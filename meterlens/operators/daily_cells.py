@@ -3,19 +3,22 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.config import DAY_KEY, INGEST_MAX_MISSING, PLANT
+from meterlens.functions.cells import cell_value, plain_number
 from meterlens.functions.names import AREA_RULES, ENERGY_UNIT, metric_name
-from meterlens.functions.sql import aggregate, double_literal, quote, text_literal
-from meterlens.operators.columns import melt
-from meterlens.operators.rows import union_batches
+from meterlens.operators.rows import dedup_keep_last, union_batches
+from meterlens.operators.series import whole_series
 from meterlens.session import small_frame
-from meterlens.sources.catalog import MAX_METER_COLUMNS, Meter
+from meterlens.sources.catalog import MAX_METER_COLUMNS, NO_SHEET, Meter
+from meterlens.sources.daily_csv import valid_fields
 
-# Totals are computed, not read, so they belong to no sheet.
-NO_SHEET = ""
+AREA_TOTALS = {f"{area}_total": rule for area, rule in AREA_RULES.items()}
+
+# Where exports overlap, the last file by name wins; within a file, the last record of a date does.
+EXPORT_PRECEDENCE = ("file_name", "file_id", "record_no")
 
 
 def daily_cells(winners: DataFrame, max_missing: float = INGEST_MAX_MISSING) -> DataFrame:
@@ -23,50 +26,83 @@ def daily_cells(winners: DataFrame, max_missing: float = INGEST_MAX_MISSING) ->
 
     A metric is useless to a plant if it is 0 on all its dates or missing on too many of them.
     """
-    cells = winners.selectExpr(*DAY_KEY, "sheet", "inline_outer(cells)")
-    named = cells.withColumn("metric", metric_name(F.col("sheet"), F.col("heading")))
-    days = _area_totals(named).selectExpr("*", f"count(1) OVER (PARTITION BY {PLANT}) AS day_count")
-    totals = melt(days, [f"{area}_total" for area in AREA_RULES], [*DAY_KEY, "day_count"]).selectExpr(
-        *DAY_KEY, "day_count", f"{text_literal(NO_SHEET)} AS sheet", "metric", "value AS cell_number"
-    )
-    filled = named.where("cell_number IS NOT NULL OR cell_text IS NOT NULL").drop("heading")
-    readings = filled.join(days.select(*DAY_KEY, "day_count"), list(DAY_KEY))
-    of_metric = f"OVER (PARTITION BY {PLANT}, sheet, metric)"
-    judged = union_batches(readings, totals).selectExpr(
-        "*",
-        f"count_if(cell_number = 0) {of_metric} = day_count AS all_zero",
-        f"(day_count - count(1) {of_metric}) / day_count AS missing_share",
+    days = _area_totals(winners).withColumn("day_count", F.count("*").over(whole_series()))
+    totals = days.unpivot([*DAY_KEY, "day_count"], list(AREA_TOTALS), "metric", "cell_number")
+    readings = _named_cells(winners.join(days.select(*DAY_KEY, "day_count"), list(DAY_KEY)))
+    cells = union_batches(
+        readings.dropna(how="all", subset=["cell_number", "cell_text"]), totals.withColumn("sheet", F.lit(NO_SHEET))
     )
-    kept = judged.where(f"NOT all_zero AND missing_share <= {double_literal(max_missing)}")
+    of_metric, day_count = Window.partitionBy(PLANT, "sheet", "metric"), F.col("day_count")
+    all_zero = F.count_if(F.col("cell_number") == 0).over(of_metric) == day_count
+    too_sparse = (day_count - F.count("*").over(of_metric)) / day_count > max_missing
+    kept = cells.withColumn("useless", all_zero | too_sparse).where("NOT useless")
     return kept.select(*DAY_KEY, "sheet", "metric", "cell_number", "cell_text")
 
 
-def _area_totals(named: DataFrame) -> DataFrame:
-    metric = F.when(F.col("metric").contains(ENERGY_UNIT), F.col("metric"))
+def _named_cells(winners: DataFrame) -> DataFrame:
+    cells = winners.select("*", F.inline_outer("cells"))
+    return cells.withColumn("metric", metric_name(F.col("sheet"), F.col("heading")))
+
+
+def _area_totals(winners: DataFrame) -> DataFrame:
+    # One cheap test spares most cells the five name rules.
+    energy_metric = F.when(F.col("metric").contains(ENERGY_UNIT), F.col("metric"))
     totals = (
-        F.coalesce(F.sum(F.when(rule.on(metric), F.col("cell_number"))), F.lit(0.0)).alias(f"{area}_total")
-        for area, rule in AREA_RULES.items()
+        F.coalesce(F.sum(F.when(rule.on(energy_metric), F.col("cell_number"))), F.lit(0.0)).alias(name)
+        for name, rule in AREA_TOTALS.items()
+    )
+    return _named_cells(winners).groupBy(*DAY_KEY).agg(*totals)
+
+
+def exported_cells(records: DataFrame) -> DataFrame:
+    """The long daily table that CSV exports give. One valid record per plant and date wins whole.
+
+    Blank fields stay as cells without a value, so that a blank day is still a day. Of equally
+    named columns the first counts.
+    """
+    candidates = records.select(*DAY_KEY, *EXPORT_PRECEDENCE, "header", valid_fields().alias("fields"))
+    ranked = candidates.withColumn("is_valid", F.isnotnull("fields"))
+    winners = dedup_keep_last(ranked, DAY_KEY, ["is_valid", *EXPORT_PRECEDENCE])
+    fields = winners.select(*DAY_KEY, "header", F.posexplode("fields").alias("position", "field"))
+    name, field = F.get("header", "position"), F.col("field")
+    is_meter = (F.col("position") > 0) & (F.array_position("header", name) == F.col("position") + 1)
+    return fields.select(
+        *DAY_KEY,
+        F.regexp_extract(name, r"\A([^_]+)_", 1).alias("sheet"),
+        F.when(is_meter, name).alias("metric"),
+        plain_number(field).alias("cell_number"),
+        F.when(plain_number(field).isNull() & (field != ""), field).alias("cell_text"),
     )
-    return named.groupBy(*DAY_KEY).agg(*totals)
 
 
 def common_metrics(cells: DataFrame, min_days: int = 1, most: int = MAX_METER_COLUMNS) -> list[tuple[str, str]]:
-    """The (sheet, metric) pairs filled on the most plant days, in name order, to serve as columns."""
-    counts = cells.groupBy("sheet", "metric").count().where(F.col("count") >= min_days)
+    """The (sheet, metric) pairs that occur on the most plant days, in name order, to serve as columns."""
+    counts = cells.where("metric IS NOT NULL").groupBy("sheet", "metric").count().where(F.col("count") >= min_days)
     commonest = counts.orderBy(F.desc("count"), "sheet", "metric").limit(most)
     return sorted((row.sheet, row.metric) for row in commonest.collect())
 
 
 def discover_catalog(cells: DataFrame, min_days: int) -> list[Meter]:
-    """A catalog of the meters that are filled on at least `min_days` plant days, under plain column names."""
-    metrics = common_metrics(cells.where(F.col("sheet") != NO_SHEET), min_days, MAX_METER_COLUMNS + 1)
+    """A catalog of the meters that occur on at least `min_days` plant days, under plain column names."""
+    metrics = common_metrics(cells.where(~F.col("metric").isin(*AREA_TOTALS)), min_days, MAX_METER_COLUMNS + 1)
     if len(metrics) > MAX_METER_COLUMNS:
         raise ValueError(f"more than {MAX_METER_COLUMNS} meters are common to the fleet; pass a catalog instead")
-    # The running number keeps apart names that differ only in case or punctuation.
-    return [
-        Meter("_".join([f"m{number:03}", *re.findall("[a-z0-9]+", metric.lower())]), sheet, metric[len(sheet) + 1 :])
-        for number, (sheet, metric) in enumerate(metrics, 1)
-    ]
+
+    def meter(number: int, sheet: str, metric: str) -> Meter:
+        # The running number keeps apart names that differ only in case or punctuation.
+        column = "_".join([f"m{number:03}", *re.findall("[a-z0-9]+", metric.lower())])
+        return Meter(column, sheet, metric.removeprefix(f"{sheet}_") if sheet else metric)
+
+    return [meter(number, *metric) for number, metric in enumerate(metrics, 1)]
+
+
+def widen_cells(cells: DataFrame, catalog: Sequence[Meter]) -> DataFrame:
+    """One row per plant and date with the numeric value of every catalog meter."""
+    values = cells.select(*DAY_KEY, "metric", cell_value(F.struct("cell_number", "cell_text")).alias("value"))
+    # A pivot aggregates twice; partitioning by day first lets both steps share one shuffle.
+    by_day = values.repartition(*DAY_KEY).groupBy(*DAY_KEY)
+    days = by_day.pivot("metric", [meter.metric for meter in catalog]).max("value")
+    return days.toDF(*DAY_KEY, *(meter.column for meter in catalog))
 
 
 def pivot_cells(
@@ -76,17 +112,13 @@ def pivot_cells(
 
     All other metrics of the day are kept in the array `other_metrics`, so no cell is lost.
     """
-    slots = small_frame(
-        cells.sparkSession,
-        [(*metric, slot) for slot, metric in enumerate(metrics)],
-        "sheet string, metric string, slot int",
-    )
+    numbered = [(*metric, slot) for slot, metric in enumerate(metrics)]
+    slots = small_frame(cells.sparkSession, numbered, "sheet string, metric string, slot int")
     placed = cells.withColumn("value", value).join(F.broadcast(slots), ["sheet", "metric"], "left")
-    days = aggregate(
-        placed,
-        DAY_KEY,
-        by_slot="map_from_entries(collect_list(struct(slot, value)) FILTER (WHERE slot IS NOT NULL))",
-        other_metrics="sort_array(collect_list(struct(metric, value)) FILTER (WHERE slot IS NULL))",
+    has_slot = F.isnotnull("slot")
+    days = placed.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(
+        F.map_from_entries(F.collect_list(F.when(has_slot, F.struct("slot", "value")))).alias("by_slot"),
+        F.sort_array(F.collect_list(F.when(~has_slot, F.struct("metric", "value")))).alias("other_metrics"),
     )
-    picked = (f"by_slot[{slot}] AS {quote(name)}" for slot, name in enumerate(columns))
-    return days.selectExpr(*DAY_KEY, *picked, "other_metrics")
+    picked = (F.col("by_slot")[slot].alias(name) for slot, name in enumerate(columns))
+    return days.select(*DAY_KEY, *picked, "other_metrics")

@@ -8,126 +8,142 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, SERIES, TARGET
-from meterlens.functions.sql import aggregate, double_literal, quote
-from meterlens.functions.stats import normal_quantile, sorted_quantile
-from meterlens.operators.columns import per_column
+from meterlens.functions.quoting import aliased, col, quoted
+from meterlens.functions.stats import fences, normal_quantile, sorted_quantile
+from meterlens.operators.columns import at_position, stacked
 from meterlens.operators.quantiles import sketched_quantiles
 from meterlens.operators.rows import is_below
 from meterlens.operators.skew import Shards
 
-# Values further than this many interquartile ranges beyond a quartile are outliers.
-FENCE_FACTOR = 1.5
 RESIDUAL_BINS = 30
+DENSITY_POINTS = 200
 
 _ROWS_PER_SHARD = 1_000_000
+_KERNELS_AT_ONCE = 512
 
 
 def with_day_scopes(df: DataFrame, column: str = TARGET) -> DataFrame:
     """Put every row in `day_scope` 'all', and the physically possible ones in 'below_limit' as well."""
-    return df.selectExpr("*", f"explode(if({is_below(column)}, array('all', 'below_limit'), array('all'))) AS day_scope")
+    scopes = F.when(is_below(column), F.lit(["all", "below_limit"])).otherwise(F.lit(["all"]))
+    return df.withColumn("day_scope", F.explode(scopes))
 
 
-def _sorted_values(df: DataFrame, column: str, by: Sequence[str], **summaries: str) -> DataFrame:
-    present = df.where(f"{quote(column)} IS NOT NULL")
-    return aggregate(present, by, values=f"sort_array(collect_list({quote(column)}))", **summaries)
+def _sorted_values(df: DataFrame, column: str, by: Sequence[str], **summaries: Column) -> DataFrame:
+    """Each group's `values` in ascending order, with their `smallest` and `greatest`."""
+    value = col(column)
+    groups = df.where(value.isNotNull()).groupBy(*by)
+    return groups.agg(F.sort_array(F.collect_list(value)).alias("values"), *_extremes(value), *aliased(summaries))
 
 
-def _with_box(groups: DataFrame, fence_factor: float = FENCE_FACTOR) -> DataFrame:
+def _extremes(value: Column) -> tuple[Column, Column]:
+    return F.min(value).alias("smallest"), F.max(value).alias("greatest")
+
+
+def _with_box(groups: DataFrame) -> DataFrame:
     """Add quartiles, fences and the number of outliers to rows that hold their sorted `values`."""
-    reach = f"{double_literal(fence_factor)} * (q3 - q1)"
+    values = F.col("values")
+    lower, upper = fences(F.col("q1"), F.col("q3"))
+    outliers = F.filter(values, lambda value: ~value.between(F.col("lower_fence"), F.col("upper_fence")))
+    quartiles = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
     return (
-        groups.selectExpr(
-            "*",
-            "bigint(size(values)) AS value_count",
-            f"{sorted_quantile('values', 0.25)} AS q1",
-            f"{sorted_quantile('values', 0.5)} AS median_value",
-            f"{sorted_quantile('values', 0.75)} AS q3",
-        )
-        .selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
-        .selectExpr("*", "bigint(size(filter(values, v -> v < lower_fence OR v > upper_fence))) AS outliers")
+        groups.withColumns({name: sorted_quantile(values, share) for name, share in quartiles.items()})
+        .withColumns({"lower_fence": lower, "upper_fence": upper})
+        .withColumns({"value_count": F.size(values).cast("long"), "outliers": F.size(outliers).cast("long")})
     )
 
 
-def iqr_outliers(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = SERIES, fence_factor: float = FENCE_FACTOR
-) -> DataFrame:
+def iqr_outliers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = SERIES) -> DataFrame:
     """Per series and column: the exact fences and how many values lie strictly outside them."""
-    groups = per_column(df.repartition(*by), columns, by, values="sort_array(collect_list(double({x})))")
-    boxes = _with_box(groups, fence_factor)
-    return boxes.select(*by, "metric", "outliers", "value_count", "lower_fence", "upper_fence")
+    arrays = F.array([F.sort_array(F.collect_list(name)) for name in quoted(columns)])
+    series = df.repartition(*by).groupBy(*by).agg(arrays.alias("arrays"))
+    boxes = _with_box(series.select(*by, F.posexplode_outer("arrays").alias("position", "values")))
+    metric = at_position(columns).alias("metric")
+    return boxes.select(*by, metric, "outliers", "value_count", "lower_fence", "upper_fence")
 
 
 def seasonal_box_stats(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES) -> DataFrame:
     """Quartiles, whiskers and outliers per series for every month of the year and day of the week."""
-    periods = df.selectExpr(
-        *by, quote(column), f"stack(2, 'month', month({DATE}), 'weekday', weekday({DATE})) AS (period_kind, period_no)"
-    )
+    periods = stacked(month=F.month(DATE), weekday=F.weekday(DATE))
+    by_period = df.select(*by, col(column), periods.alias("period_kind", "period_no"))
     keys = [*by, "period_kind", "period_no"]
-    return _with_box(_sorted_values(periods, column, keys)).selectExpr(
-        *keys, "value_count", "q1", "median_value", "q3",
-        "least(array_min(filter(values, v -> v >= lower_fence)), q1) AS whisker_low",
-        "greatest(array_max(filter(values, v -> v <= upper_fence)), q3) AS whisker_high",
-        "outliers",
-    )
+    lowest = F.array_min(F.filter("values", lambda value: value >= F.col("lower_fence")))
+    highest = F.array_max(F.filter("values", lambda value: value <= F.col("upper_fence")))
+    whiskers = F.least(lowest, "q1").alias("whisker_low"), F.greatest(highest, "q3").alias("whisker_high")
+    boxes = _with_box(_sorted_values(by_period, column, keys))
+    return boxes.select(*keys, "value_count", "q1", "median_value", "q3", *whiskers, "outliers")
 
 
 def _with_range(groups: DataFrame) -> DataFrame:
     """Turn `smallest` and `greatest` into `low` and `width`; equal values get a range of width 1."""
-    return groups.selectExpr(
-        "*",
-        "if(smallest = greatest, smallest - 0.5D, smallest) AS low",
-        "if(smallest = greatest, 1D, greatest - smallest) AS width",
+    smallest, greatest = F.col("smallest"), F.col("greatest")
+    return groups.withColumns(
+        {
+            "low": F.when(smallest == greatest, smallest - 0.5).otherwise(smallest),
+            "width": F.when(smallest == greatest, 1.0).otherwise(greatest - smallest),
+        }
     )
 
 
-def _bin_of(value: str) -> str:
-    return f"least(floor(({value} - low) * bin_count / width), bin_count - 1)"
+def _bin_of(value: Column) -> Column:
+    bin_count = F.col("bin_count")
+    return F.least(F.floor((value - F.col("low")) * bin_count / F.col("width")), bin_count - 1)
 
 
-_BIN_EDGES = ("low + bin_no * width / bin_count AS bin_low", "low + (bin_no + 1) * width / bin_count AS bin_high")
+def _bin_edges() -> tuple[Column, Column]:
+    def edge(number: Column) -> Column:
+        return F.col("low") + number * F.col("width") / F.col("bin_count")
+
+    return edge(F.col("bin_no")).alias("bin_low"), edge(F.col("bin_no") + 1).alias("bin_high")
 
 
 def auto_histogram(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES) -> DataFrame:
     """The non-empty bins per series, as fine as the finer of the Sturges and Freedman-Diaconis rules."""
-    boxes = _with_box(_sorted_values(df, column, by))
-    ranged = _with_range(boxes.selectExpr("*", "get(values, 0) AS smallest", "try_element_at(values, -1) AS greatest"))
+    n = F.col("value_count")
     # The length of n - 1 in binary is ceil(log2(n)), free of rounding at powers of two.
-    sturges = "length(bin(value_count - 1)) + 1"
-    freedman_diaconis = "ceil(try_divide(width * cbrt(value_count), 2 * (q3 - q1)))"
-    sized = ranged.selectExpr(
-        *by, "values", "low", "width",
-        f"if(smallest = greatest, 1, greatest({sturges}, {freedman_diaconis})) AS bin_count",
+    sturges = F.length(F.bin(n - 1)) + 1
+    freedman_diaconis = F.ceil(F.try_divide(F.col("width") * F.cbrt(n), 2 * (F.col("q3") - F.col("q1"))))
+    bin_count = F.when(F.col("smallest") == F.col("greatest"), 1).otherwise(F.greatest(sturges, freedman_diaconis))
+    return (
+        _with_range(_with_box(_sorted_values(df, column, by)))
+        .withColumn("bin_count", bin_count)
+        .withColumn("value", F.explode_outer("values"))
+        .groupBy(*by, _bin_of(F.col("value")).alias("bin_no"), "bin_count", "low", "width")
+        .agg(F.count("*").alias("value_count"))
+        .select(*by, "bin_no", "bin_count", *_bin_edges(), "value_count")
     )
-    values = sized.selectExpr("* EXCEPT (values)", "explode_outer(values) AS value")
-    binned = values.selectExpr("*", f"{_bin_of('value')} AS bin_no")
-    counts = aggregate(binned, [*by, "bin_no", "bin_count", "low", "width"], value_count="count(1)")
-    return counts.selectExpr(*by, "bin_no", "bin_count", *_BIN_EDGES, "value_count")
 
 
-def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int = RESIDUAL_BINS, **summaries: str) -> DataFrame:
-    """Equal-width bins per group, empty ones included, with `value_count` and further SQL aggregates.
+def histogram(
+    df: DataFrame,
+    column: str,
+    by: Sequence[str],
+    bins: int = RESIDUAL_BINS,
+    rows_per_shard: int = _ROWS_PER_SHARD,
+    **summaries: Column,
+) -> DataFrame:
+    """Equal-width bins per group, empty ones included, with `value_count` and further aggregates.
 
     The last bin is closed. Groups may be of any size. The input is read more than once, so store
     it first if it is costly.
     """
-    value = quote(column)
-    present = df.where(f"{value} IS NOT NULL")
-    spans = aggregate(present, by, smallest=f"min({value})", greatest=f"max({value})", count="count(1)")
-    ranges = _with_range(spans).selectExpr(*by, "low", "width", f"{bins} AS bin_count")
-    placed = Shards.of(spans, by, _ROWS_PER_SHARD).join(present, ranges, [quote(name) for name in df.columns])
-    binned = placed.selectExpr("*", f"int({_bin_of(value)}) AS bin_no")
-    counts = aggregate(binned, [*by, "bin_no"], value_count="count(1)", **summaries)
-    grid = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-    return grid.join(counts, [*by, "bin_no"], "left").selectExpr(
-        *by, "bin_no", *_BIN_EDGES, "coalesce(value_count, 0) AS value_count", *summaries
-    )
-
-
-def density_curve(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES, points: int = 200) -> DataFrame:
+    value = col(column)
+    present = df.where(value.isNotNull())
+    ranges = _with_range(present.groupBy(*by).agg(*_extremes(value))).withColumn("bin_count", F.lit(bins))
+    placed = Shards(present, by, rows_per_shard).join(present, ranges, df.columns)
+    binned = placed.groupBy(*by, _bin_of(value).cast("int").alias("bin_no"))
+    counts = binned.agg(F.count("*").alias("value_count"), *aliased(summaries))
+    grid = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    filled = grid.join(counts, [*by, "bin_no"], "left").fillna({"value_count": 0})
+    return filled.select(*by, "bin_no", *_bin_edges(), "value_count", *summaries)
+
+
+def density_curve(
+    df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES, points: int = DENSITY_POINTS
+) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth per series that varies, on an even grid.
 
     The kernel sums run in NumPy, so no row is made for each pair of value and grid point.
@@ -137,47 +153,50 @@ def density_curve(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIE
     def densities(values: pd.Series, grid: pd.Series, bandwidth: pd.Series) -> pd.Series:
         return pd.Series([_kernel_means(*series) for series in zip(values, grid, bandwidth)], dtype=object)
 
-    groups = _sorted_values(df, column, by, bandwidth=f"stddev_samp({quote(column)}) * pow(count(1), -0.2D)")
-    spans = groups.selectExpr("*", "get(values, 0) AS low", "try_element_at(values, -1) AS high").where("low < high")
-    gridded = spans.selectExpr(
-        "*", f"transform(sequence(0, {points - 1}), i -> low + i * (high - low) / {points - 1}) AS grid"
+    low, high = F.col("smallest"), F.col("greatest")
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda step: low + step * (high - low) / (points - 1))
+    return (
+        _sorted_values(df, column, by, bandwidth=F.stddev_samp(col(column)) * F.pow(F.count("*"), -0.2))
+        .where(low < high)
+        .withColumn("grid", grid)
+        .withColumn("densities", densities("values", "grid", "bandwidth"))
+        .select("*", F.posexplode_outer("densities").alias("point_no", "density"))
+        .select(*by, "point_no", F.get("grid", "point_no").alias("grid_kw"), "bandwidth", "density")
     )
-    curves = gridded.select(*by, "grid", "bandwidth", densities("values", "grid", "bandwidth").alias("densities"))
-    unpacked = curves.selectExpr("*", "posexplode_outer(densities) AS (point_no, density)")
-    return unpacked.selectExpr(*by, "point_no", "grid[point_no] AS grid_kw", "bandwidth", "density")
 
 
 def _kernel_means(values: np.ndarray, grid: np.ndarray, bandwidth: float) -> np.ndarray:
     total = np.zeros(len(grid))
-    for chunk in np.array_split(values, math.ceil(len(values) / 512)):
+    for chunk in np.array_split(values, math.ceil(len(values) / _KERNELS_AT_ONCE)):
         total += np.exp(-0.5 * np.square((grid[:, None] - chunk) / bandwidth)).sum(axis=1)
     return total / (len(values) * bandwidth * math.sqrt(2 * math.pi))
 
 
 def qq_points(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES) -> DataFrame:
     """Every value of a series by rank, against the normal distribution of the same mean and deviation."""
-    value = quote(column)
-    groups = _sorted_values(df, column, by, n="count(1)", mean=f"avg({value})", deviation=f"stddev_pop({value})")
-    points = groups.selectExpr("* EXCEPT (values)", f"posexplode_outer(values) AS (position, {value})")
-    shares = points.selectExpr("*", "position + 1L AS value_rank", "(position + 1) / (n + 1) AS share")
-    return _with_normal_line(shares).select(*by, "value_rank", value, "normal_z", "line_kw")
+    groups = _sorted_values(df, column, by, **_normal_fit(col(column)))
+    points = groups.select("*", F.posexplode_outer("values").alias("position", column))
+    ranked = points.withColumn("value_rank", F.col("position").cast("long") + 1)
+    placed = _with_normal_line(ranked, share=F.col("value_rank") / (F.col("value_count") + 1))
+    return placed.select(*by, "value_rank", col(column), "normal_z", "line_kw")
 
 
 def qq_grid(df: DataFrame, column: str = TARGET) -> DataFrame:
     """The approximate percentiles 1 to 99 of a whole column of any size, against the normal distribution."""
-    value = quote(column)
-    summary = aggregate(
-        df,
-        [],
-        value_count=f"count({value})",
-        mean=f"avg({value})",
-        deviation=f"stddev_pop({value})",
-        values=sketched_quantiles(value, [percent / 100 for percent in range(1, 100)]),
-    )
-    points = summary.selectExpr("*", f"posexplode(values) AS (position, {value})")
-    shares = points.selectExpr("*", "position + 1 AS percent_no", "(position + 1) / 100 AS share")
-    return _with_normal_line(shares).select("percent_no", "value_count", value, "normal_z", "line_kw")
+    percentiles = sketched_quantiles(col(column), [percent / 100 for percent in range(1, 100)])
+    summary = df.agg(percentiles.alias("values"), *aliased(_normal_fit(col(column))))
+    points = summary.select("*", F.posexplode("values").alias("position", column))
+    placed = _with_normal_line(points.withColumn("percent_no", F.col("position") + 1), share=F.col("percent_no") / 100)
+    return placed.select("percent_no", "value_count", col(column), "normal_z", "line_kw")
 
 
-def _with_normal_line(points: DataFrame) -> DataFrame:
-    return points.withColumn("normal_z", normal_quantile("share")).selectExpr("*", "mean + deviation * normal_z AS line_kw")
+def _normal_fit(value: Column) -> dict[str, Column]:
+    return {"value_count": F.count(value), "mean": F.avg(value), "deviation": F.stddev_pop(value)}
+
+
+def _with_normal_line(points: DataFrame, share: Column) -> DataFrame:
+    return (
+        points.withColumn("share", share)
+        .withColumn("normal_z", normal_quantile(F.col("share")))
+        .withColumn("line_kw", F.col("mean") + F.col("deviation") * F.col("normal_z"))
+    )

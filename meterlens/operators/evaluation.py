@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, LABEL, PLANT, PREDICTION, TARGET, Split
-from meterlens.functions.sql import aggregate
+from meterlens.functions.stats import varies
+from meterlens.operators.columns import stacked
 from meterlens.operators.distributions import RESIDUAL_BINS, histogram
 from meterlens.operators.rows import dedup_keep_last, drop_incomplete_rows, filter_below
 from meterlens.operators.series import lag_features, next_day_target, rolling_means
@@ -16,39 +18,44 @@ ISSUE_ORDER = ("issued_at", "forecast_id")
 
 def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `pair_count`, `mae`, `rmse`, `bias` (actual minus predicted) and `r2`, null for a flat label."""
-    error = f"({LABEL} - {PREDICTION})"
-    return aggregate(
-        scored,
-        by,
-        pair_count=f"count({error})",
-        mae=f"avg(abs({error}))",
-        rmse=f"greatest(sqrt(avg({error} * {error})), avg(abs({error})))",
-        bias=f"avg({error})",
-        r2=f"if(min({LABEL}) < max({LABEL}), 1 - try_divide(avg({error} * {error}), var_pop({LABEL})), NULL)",
+    label = F.col(LABEL)
+    error = label - F.col(PREDICTION)
+    mae, mse = F.avg(F.abs(error)), F.avg(error * error)
+    return scored.groupBy(*by).agg(
+        F.count(error).alias("pair_count"),
+        mae.alias("mae"),
+        # Where all errors are of one size, rounding could otherwise put the root below the mean.
+        F.greatest(F.sqrt(mse), mae).alias("rmse"),
+        F.avg(error).alias("bias"),
+        F.when(varies(label), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
     )
 
 
+def hold_out_errors(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the number of `test_rows`, and their `mae` and `rmse`."""
+    return regression_metrics(scored, by).select(*by, F.col("pair_count").alias("test_rows"), "mae", "rmse")
+
+
 def with_residuals(scored: DataFrame) -> DataFrame:
     """Add `residual`, the label minus its prediction."""
-    return scored.selectExpr("*", f"{LABEL} - {PREDICTION} AS residual")
+    return scored.withColumn("residual", F.col(LABEL) - F.col(PREDICTION))
 
 
 def residual_histogram(residuals: DataFrame, by: Sequence[str], bins: int = RESIDUAL_BINS) -> DataFrame:
     """Bin each group's residuals, with the mean prediction per bin to show where a model errs."""
-    binned = histogram(residuals, "residual", by, bins, mean_prediction=f"avg({PREDICTION})")
+    binned = histogram(residuals, "residual", by, bins, mean_prediction=F.avg(PREDICTION))
     return binned.withColumnRenamed("value_count", "pair_count")
 
 
 def issued_forecasts(forecast_log: DataFrame) -> DataFrame:
     """Logged forecasts under the date they are for, which is the day after that of their inputs."""
-    return forecast_log.selectExpr(
-        PLANT, "model_version", f"date_add(fecha, 1) AS {DATE}", f"prediccion_frio_kw AS {PREDICTION}", *ISSUE_ORDER
-    )
+    day, prediction = F.date_add("fecha", 1).alias(DATE), F.col("prediccion_frio_kw").alias(PREDICTION)
+    return forecast_log.select(PLANT, "model_version", day, prediction, *ISSUE_ORDER)
 
 
 def actual_readings(days: DataFrame) -> DataFrame:
     """The possible readings that forecasts are measured against."""
-    return filter_below(days).selectExpr(*DAY_KEY, f"{TARGET} AS {LABEL}")
+    return filter_below(days).select(*DAY_KEY, F.col(TARGET).alias(LABEL))
 
 
 def forecast_pairs(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -57,17 +64,15 @@ def forecast_pairs(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     A last forecast without a value withdraws the earlier ones.
     """
     latest = dedup_keep_last(forecasts, FORECAST_KEY, ISSUE_ORDER)
-    return latest.where(f"{PREDICTION} IS NOT NULL").join(actuals, list(DAY_KEY))
+    return latest.dropna(subset=[PREDICTION]).join(actuals, list(DAY_KEY))
 
 
 def naive_baseline_errors(days: DataFrame, split: Split = DEFAULT_SPLIT) -> DataFrame:
     """Per plant, the hold-out errors of repeating today, the same weekday, or a trailing mean."""
     series = filter_below(days).select(*DAY_KEY, TARGET)
     examples = drop_incomplete_rows(next_day_target(rolling_means(lag_features(series, lags=[6]))))
-    scored = examples.where(split.is_test).selectExpr(
-        PLANT, LABEL,
-        f"stack(4, 'today', {TARGET}, 'week_ago', lag_6, 'rolling_7', rolling_7, 'rolling_30', rolling_30) "
-        f"AS (baseline, {PREDICTION})",
+    baselines = stacked(
+        today=F.col(TARGET), week_ago=F.col("lag_6"), rolling_7=F.col("rolling_7"), rolling_30=F.col("rolling_30")
     )
-    errors = regression_metrics(scored, [PLANT, "baseline"])
-    return errors.selectExpr(PLANT, "baseline", "pair_count AS test_rows", "mae", "rmse")
+    scored = examples.where(split.is_test).select(PLANT, LABEL, baselines.alias("baseline", PREDICTION))
+    return hold_out_errors(scored, [PLANT, "baseline"])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import PLANT
-from meterlens.functions.sql import aggregate
 from meterlens.operators.rows import dedup_keep_last, rank_within
 
 # Settings are logged as {'name': value, ...}, a value being quoted text or a bare token.
@@ -15,36 +14,34 @@ _SETTINGS = rf"\A\{{{_ENTRY}(?:, {_ENTRY})*+\}}\z"
 def leaderboard(runs: DataFrame) -> DataFrame:
     """Each plant's model families with their best trial, ranked by its error; the latest trial wins a tie."""
     once = runs.select("run_id", PLANT, "model_name", "mae", "rmse", "r2", "logged_at").distinct()
-    families = aggregate(
-        once,
-        [PLANT, "model_name"],
-        run_count="count(1)",
-        failed_runs="count_if(mae IS NULL)",
-        best="max_by(struct(run_id AS best_run_id, mae, rmse, r2), struct(-mae, logged_at, run_id)) "
-        "FILTER (WHERE mae IS NOT NULL)",
-    ).selectExpr("* EXCEPT (best)", "best.*")
-    ranked = rank_within(families, [PLANT], "mae NULLS LAST, model_name", "mae_rank")
-    return ranked.withColumn("mae_rank", F.expr("nvl2(mae, mae_rank, NULL)"))
+    succeeded = F.isnotnull("mae")
+    merit = F.when(succeeded, F.struct(-F.col("mae"), "logged_at", "run_id"))
+    families = once.groupBy(PLANT, "model_name").agg(
+        F.count("*").alias("run_count"),
+        F.count_if(~succeeded).alias("failed_runs"),
+        F.max_by(F.struct(F.col("run_id").alias("best_run_id"), "mae", "rmse", "r2"), merit).alias("best"),
+    )
+    unpacked = families.select("*", "best.*").drop("best")
+    ranked = rank_within(unpacked, [PLANT], [F.asc_nulls_last("mae"), "model_name"], "mae_rank")
+    return ranked.withColumn("mae_rank", F.when(succeeded, F.col("mae_rank")))
 
 
 def parsed_settings(runs: DataFrame) -> DataFrame:
     """One row per successful run and setting. Malformed text gives none, and a repeated name its last value."""
     usable = runs.where(F.col("mae").isNotNull() & F.col("params").rlike(_SETTINGS))
     names, values = (F.regexp_extract_all("params", F.lit(_ENTRY), group) for group in (1, 2))
-    entries = usable.select(
-        "run_id", PLANT, "model_name", "mae",
-        F.posexplode(F.arrays_zip(names.alias("param_name"), values.alias("param_value"))).alias("position", "entry"),
-    ).selectExpr("* EXCEPT (entry)", "entry.*")
-    return dedup_keep_last(entries, ["run_id", "param_name"], ["position"]).drop("position")
+    entries = F.arrays_zip(names.alias("param_name"), values.alias("param_value"))
+    settings = usable.select("*", F.posexplode(entries).alias("position", "entry"))
+    flat = settings.select("run_id", PLANT, "model_name", "mae", "position", "entry.*")
+    return dedup_keep_last(flat, ["run_id", "param_name"], ["position"]).drop("position")
 
 
 def setting_effects(runs: DataFrame) -> DataFrame:
     """The hold-out error of every setting tried, per model family and over all plants."""
-    return aggregate(
-        parsed_settings(runs),
-        ["model_name", "param_name", "param_value"],
-        run_count="count(1)",
-        plant_count=f"count(DISTINCT {PLANT})",
-        mean_mae="avg(mae)",
-        best_mae="min(mae)",
+    settings = parsed_settings(runs).groupBy("model_name", "param_name", "param_value")
+    return settings.agg(
+        F.count("*").alias("run_count"),
+        F.count_distinct(PLANT).alias("plant_count"),
+        F.avg("mae").alias("mean_mae"),
+        F.min("mae").alias("best_mae"),
     )

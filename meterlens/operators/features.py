@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, HISTORY_ROWS, RATIO_EPSILON, SPLIT, TARGET, Split
+from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, HISTORY_ROWS, LABEL, RATIO_EPSILON, SPLIT, TARGET, Split
 from meterlens.functions import names
-from meterlens.functions.sql import double_literal, quote, with_expressions
+from meterlens.functions.quoting import col, quoted
 from meterlens.operators.cleaning import Cleaning, blank_sparse_meters, clean_daily
 from meterlens.operators.closings import closing_values
 from meterlens.operators.columns import drop_unnamed_columns, value_columns
 from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
 from meterlens.operators.rows import drop_incomplete_rows, filter_below, temporal_split
-from meterlens.operators.series import SO_FAR, WHOLE_SERIES, fill_gaps, lag_features, next_day_target, over
-from meterlens.operators.series import rolling_means
+from meterlens.operators.series import fill_gaps, lag_features, next_day_target, rolling_means, so_far, whole_series
 
 
 def area_column(area: str) -> str:
@@ -30,50 +29,50 @@ DERIVED_FEATURES = (
 )
 
 
-def _sum(columns: Sequence[str]) -> str:
-    return " + ".join(["0D", *(f"coalesce({quote(name)}, 0)" for name in columns)])
+def _row_sum(columns: Sequence[str]) -> Column:
+    zero = F.lit(0.0)
+    return sum((F.coalesce(name, zero) for name in quoted(columns)), zero)
 
 
-def _ratio(numerator: str, denominator: str) -> str:
-    return f"try_divide({quote(numerator)}, {quote(denominator)} + {double_literal(RATIO_EPSILON)})"
+def _ratio(numerator: str, denominator: str) -> Column:
+    return F.try_divide(col(numerator), col(denominator) + RATIO_EPSILON)
 
 
 def calendar_features(df: DataFrame) -> DataFrame:
     """Add the weekday (Monday is 0), the month and a weekend flag."""
-    return with_expressions(
-        df, {"day_of_week": f"weekday({DATE})", "month_no": f"month({DATE})", "is_weekend": f"int(weekday({DATE}) >= 5)"}
-    )
+    weekday = F.weekday(DATE)
+    return df.withColumns({"day_of_week": weekday, "month_no": F.month(DATE), "is_weekend": (weekday >= 5).cast("int")})
 
 
 def area_totals(df: DataFrame, roles: MeterRoles = STANDARD_ROLES) -> DataFrame:
     """Add the energy total of every area that has meters, counting nulls as 0."""
-    return with_expressions(df, {area_column(area): _sum(meters) for area, meters in roles.areas.items()})
+    return df.withColumns({area_column(area): _row_sum(meters) for area, meters in roles.areas.items()})
 
 
 def production_total(df: DataFrame, roles: MeterRoles = STANDARD_ROLES) -> DataFrame:
     """Add `hl_total`, the day's output in hectolitres, counting nulls as 0."""
-    return with_expressions(df, {"hl_total": _sum(roles.volumes)})
+    return df.withColumn("hl_total", _row_sum(roles.volumes))
 
 
 def energy_intensity(df: DataFrame, energy: str = TARGET) -> DataFrame:
     """Add `ee_frio_por_hl`, refrigeration per hectolitre of `hl_total`."""
-    return with_expressions(df, {"ee_frio_por_hl": _ratio(energy, "hl_total")})
+    return df.withColumn("ee_frio_por_hl", _ratio(energy, "hl_total"))
 
 
 def goal_mean(df: DataFrame, roles: MeterRoles = STANDARD_ROLES) -> DataFrame:
     """Add `meta_frio_promedio`, the mean of the goals that are present, if the table has goal columns."""
     if not roles.goals:
         return df
-    present = " + ".join(f"int({quote(name)} IS NOT NULL)" for name in roles.goals)
-    return with_expressions(df, {"meta_frio_promedio": f"try_divide({_sum(roles.goals)}, {present})"})
+    present = sum(F.isnotnull(name).cast("int") for name in quoted(roles.goals))
+    return df.withColumn("meta_frio_promedio", F.try_divide(_row_sum(roles.goals), present))
 
 
 def efficiency_ratio(df: DataFrame, energy: str = TARGET) -> DataFrame:
     """Add `eficiencia_frio`: goal over use, or energy per hectolitre without a goal, or 1 without either."""
-    ratio = "ee_frio_por_hl" if "ee_frio_por_hl" in df.columns else "1D"
+    ratio = F.col("ee_frio_por_hl") if "ee_frio_por_hl" in df.columns else F.lit(1.0)
     if "meta_frio_promedio" in df.columns:
-        ratio = f"nvl2(meta_frio_promedio, {_ratio('meta_frio_promedio', energy)}, {ratio})"
-    return with_expressions(df, {"eficiencia_frio": ratio})
+        ratio = F.when(F.isnotnull("meta_frio_promedio"), _ratio("meta_frio_promedio", energy)).otherwise(ratio)
+    return df.withColumn("eficiencia_frio", ratio)
 
 
 def efficiency_features(df: DataFrame, roles: MeterRoles = STANDARD_ROLES) -> DataFrame:
@@ -91,19 +90,19 @@ def interaction_features(df: DataFrame, roles: MeterRoles = STANDARD_ROLES, fall
 
     With `fallback`, plants whose meters allow neither product get machine room times refrigeration.
     """
+
+    def lacks(meter: str | None) -> Column:
+        return F.count(col(meter)).over(whole_series()) == 0 if meter else F.lit(True)
+
     pairs = {
         "inter_resto_x_mycom7": (roles.other_services, roles.compressor),
         "inter_agua_cond_x_frio": (roles.condenser_water, roles.target),
     }
-    products = {name: f"{quote(a)} * {quote(b)}" for name, (a, b) in pairs.items() if a and b}
+    products = {name: col(first) * col(second) for name, (first, second) in pairs.items() if first and second}
     if fallback and roles.machine_room:
-        water, services, compressor = (
-            f"count({quote(meter)}) {over(frame=WHOLE_SERIES)} = 0" if meter else "true"
-            for meter in (roles.condenser_water, roles.other_services, roles.compressor)
-        )
-        product = f"{quote(roles.machine_room)} * {quote(roles.target)}"
-        products["inter_fallback"] = f"if({water} AND ({services} OR {compressor}), {product}, NULL)"
-    return with_expressions(df, products)
+        has_neither = lacks(roles.condenser_water) & (lacks(roles.other_services) | lacks(roles.compressor))
+        products["inter_fallback"] = F.when(has_neither, col(roles.machine_room) * col(roles.target))
+    return df.withColumns(products)
 
 
 def history_features(df: DataFrame, target: str = TARGET, calendar: bool = False) -> DataFrame:
@@ -111,12 +110,11 @@ def history_features(df: DataFrame, target: str = TARGET, calendar: bool = False
     return rolling_means(lag_features(df, target, calendar=calendar), target, calendar=calendar)
 
 
-def derive_features(cleaned: DataFrame, roles: MeterRoles = STANDARD_ROLES, fallback: bool = False) -> DataFrame:
-    """Add every feature that is computed from cleaned meters."""
+def same_day_features(cleaned: DataFrame, roles: MeterRoles = STANDARD_ROLES, fallback: bool = False) -> DataFrame:
+    """Add every feature that is computed from a day's date and its cleaned meters."""
     roles = roles.among(cleaned.columns)
     return (
         cleaned.transform(calendar_features)
-        .transform(history_features, roles.target)
         .transform(efficiency_features, roles)
         .transform(interaction_features, roles, fallback)
     )
@@ -124,26 +122,39 @@ def derive_features(cleaned: DataFrame, roles: MeterRoles = STANDARD_ROLES, fall
 
 def labelled_series(days: DataFrame, target: str = TARGET, split: Split = DEFAULT_SPLIT) -> DataFrame:
     """Complete examples from the target alone, showing the labels that jump a gap or a split."""
-    series = next_day_target(history_features(filter_below(days, target).select(*DAY_KEY, target), target), target)
-    complete = drop_incomplete_rows(next_day_target(series, DATE, "label_date"))
-    return complete.selectExpr(
-        "*",
-        f"datediff(label_date, {DATE}) AS label_gap_days",
-        f"{split.name_of()} AS {SPLIT}",
-        f"{split.name_of('label_date')} != {split.name_of()} AS crosses_split",
+    examples = (
+        filter_below(days, target)
+        .select(*DAY_KEY, col(target))
+        .transform(history_features, target)
+        .transform(next_day_target, target)
+        .transform(next_day_target, DATE, "label_date")
+        .transform(drop_incomplete_rows)
+    )
+    return examples.withColumns(
+        {
+            "label_gap_days": F.datediff("label_date", DATE),
+            SPLIT: split.name_of(),
+            "crosses_split": split.name_of("label_date") != split.name_of(),
+        }
     )
 
 
 def training_examples(
     days: DataFrame, roles: MeterRoles = STANDARD_ROLES, split: Split = DEFAULT_SPLIT, all_medians: bool = False
 ) -> tuple[DataFrame, Cleaning]:
-    """From the raw daily table to complete, labelled rows of all candidate features.
+    """From the raw daily table to complete, labelled rows of all candidate features, in one shuffle.
 
     Area totals are taken before imputation, so they only add up what was really read.
     """
-    cleaned, cleaning = clean_daily(area_totals(days, roles), value_columns(days), roles.target, all_medians=all_medians)
-    labelled = next_day_target(derive_features(cleaned, roles), roles.target)
-    return temporal_split(drop_incomplete_rows(labelled), split), cleaning
+
+    def from_readings(kept: DataFrame) -> DataFrame:
+        return next_day_target(history_features(area_totals(kept, roles), roles.target), roles.target)
+
+    cleaned, cleaning = clean_daily(days, roles.target, all_medians=all_medians, before_filling=from_readings)
+    examples = same_day_features(cleaned, roles)
+    derived = [name for name in (*DERIVED_FEATURES, LABEL) if name in examples.columns]
+    complete = drop_incomplete_rows(examples, derived).select(*DAY_KEY, *quoted(cleaning.kept_meters), *derived)
+    return temporal_split(complete, split), cleaning
 
 
 def scoring_examples(
@@ -161,15 +172,18 @@ def scoring_examples(
         cleaned = fill_gaps(blank_sparse_meters(kept, meters), meters)
     else:
         cleaned = cleaning.apply(raw, roles.target)
-    derived = derive_features(cleaned, roles, fallback=True)
-    numbered = derived.selectExpr("*", f"count(1) {over(frame=SO_FAR)} AS history_days")
-    return numbered.where(f"history_days >= {HISTORY_ROWS}")
+    derived = same_day_features(history_features(cleaned, roles.target), roles, fallback=True)
+    return derived.withColumn("history_days", F.count("*").over(so_far())).where(F.col("history_days") >= HISTORY_ROWS)
+
+
+def model_inputs(examples: DataFrame) -> list[str]:
+    """The columns of scoring examples that a model may use."""
+    return value_columns(examples, (*DAY_KEY, "history_days"))
 
 
 def named_meter_features(winners: DataFrame) -> DataFrame:
     """Efficiency features by name rules, straight from whatever meters each plant's sheets have."""
-    sheet, heading, value = F.col("sheet"), F.col("heading"), F.col("value")
-    metric = F.col("metric")
+    sheet, heading, metric, value = F.col("sheet"), F.col("heading"), F.col("metric"), F.col("value")
     values = closing_values(winners).withColumn("metric", names.metric_name(sheet, heading))
     days = values.groupBy(*DAY_KEY).agg(
         F.max(F.when((sheet == names.ENERGY_SHEET) & (heading == names.TARGET_HEADING), value)).alias(TARGET),

@@ -2,142 +2,162 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, SERIES, TARGET
-from meterlens.functions.cells import REPORTED_ERROR_TOKENS, error_pattern, mixed_number
-from meterlens.functions.sql import aggregate, text_literal
+from meterlens.functions.cells import REPORTED_ERROR_TOKENS, has_error_token, mixed_number
+from meterlens.functions.quoting import col, quoted
+from meterlens.functions.stats import fences, pearson
 from meterlens.operators.cleaning import coerce_numeric
 from meterlens.operators.closings import ROW_KEY
-from meterlens.operators.columns import melt, numeric_columns, per_column, value_columns
-from meterlens.operators.correlation import target_correlations
-from meterlens.operators.distributions import FENCE_FACTOR, iqr_outliers
+from meterlens.operators.columns import (
+    at_position,
+    missing_counts,
+    null_flags,
+    numeric_columns,
+    per_column,
+    text_columns,
+    value_columns,
+)
+from meterlens.operators.distributions import iqr_outliers
 from meterlens.operators.features import area_column, area_totals
 from meterlens.operators.quantiles import approx_quantiles, exact_quantiles, sketched_quantiles
 from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
-from meterlens.operators.rows import attach_columns, rank_within
+from meterlens.operators.rows import rank_within, union_batches
 from meterlens.session import small_frame
 
+TOP_MISSING = 10
+TOP_OUTLIERS = 5
+
+_FLEET_OUTLIERS_SCHEMA = (
+    "metric string, value_count long, q1 double, median_value double, q3 double, "
+    "lower_fence double, upper_fence double, outliers long"
+)
 # 2^14 registers put the standard error of a distinct count below 1%.
 _DISTINCT_SKETCH_BITS = 14
 
 
+def _range_and_spread(value: Column) -> dict[str, Column]:
+    return {
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.avg(value),
+        "std_value": F.stddev_samp(value),
+    }
+
+
 def dataset_overview(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows, date range and numbers of numeric and other columns of a daily table."""
     column_count, numeric = len(value_columns(days)), len(numeric_columns(days))
-    spans = aggregate(days, by, row_count="count(1)", first_date=f"min({DATE})", last_date=f"max({DATE})")
-    return spans.selectExpr(
-        "*", f"{column_count} AS column_count", f"{numeric} AS numeric_columns",
-        f"{column_count - numeric} AS text_columns",
+    return days.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        F.lit(column_count).alias("column_count"),
+        F.lit(numeric).alias("numeric_columns"),
+        F.lit(column_count - numeric).alias("text_columns"),
     )
 
 
-def numeric_summary(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def numeric_summary(days: DataFrame) -> DataFrame:
     """Count, range, mean and sample deviation of every numeric column, to two decimals with halves to even."""
-    return per_column(
-        days, numeric_columns(days), by,
-        value_count="count({x})",
-        min_value="bround(double(min({x})), 2)",
-        max_value="bround(double(max({x})), 2)",
-        mean_value="bround(avg({x}), 2)",
-        std_value="bround(stddev_samp({x}), 2)",
-    )
+    # A row of nulls changes no statistic, and keeps the columns of an empty table in the result.
+    padded = union_batches(days, days.sparkSession.range(1, numPartitions=1).drop("id"))
+    rounded = {name: F.bround(statistic, 2) for name, statistic in _range_and_spread(F.col("value")).items()}
+    return per_column(padded, numeric_columns(days), value_count=F.count("value"), **rounded)
 
 
-def missing_report(days: DataFrame, by: Sequence[str] = SERIES, top: int = 10) -> DataFrame:
+def missing_report(days: DataFrame, by: Sequence[str] = SERIES, top: int = TOP_MISSING) -> DataFrame:
     """Each series' columns with the most nulls, and how many of its columns have any."""
-    counts = per_column(days, value_columns(days), by, missing_cells="count_if({x} IS NULL)", day_count="count(1)")
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    affected = counts.where("missing_cells > 0").selectExpr("*", f"int(count(1) OVER ({partition})) AS affected_metrics")
-    return rank_within(affected, by, "missing_cells DESC, metric", "missing_rank", top).selectExpr(
-        *by, "metric", "missing_rank", "missing_cells", "100 * missing_cells / day_count AS missing_pct",
-        "affected_metrics",
+    affected = missing_counts(days, value_columns(days), by).where("missing_cells > 0")
+    described = affected.withColumns(
+        {
+            "missing_pct": 100 * F.col("missing_cells") / F.col("day_count"),
+            "affected_metrics": F.count("*").over(Window.partitionBy(*by)).cast("int"),
+        }
     )
+    worst = rank_within(described, by, [F.desc("missing_cells"), "metric"], "missing_rank", top)
+    return worst.select(*by, "metric", "missing_rank", "missing_cells", "missing_pct", "affected_metrics")
 
 
 def missing_map(days: DataFrame, by: Sequence[str] = SERIES, period: str = "month") -> DataFrame:
     """The share of nulls in every column per 'day', 'week', 'month', 'quarter' or 'year'."""
-    start = F.col(DATE) if period == "day" else F.trunc(DATE, period)
-    counts = per_column(
-        days.withColumn(f"{period}_start", start), value_columns(days), [*by, f"{period}_start"],
-        day_count="count(1)", missing_cells="count_if({x} IS NULL)",
-    )
-    return counts.selectExpr("*", "missing_cells / day_count AS missing_share")
+    start = f"{period}_start"
+    by_period = days.withColumn(start, F.col(DATE) if period == "day" else F.trunc(DATE, period))
+    counts = missing_counts(by_period, value_columns(days), [*by, start])
+    return counts.withColumn("missing_share", F.col("missing_cells") / F.col("day_count"))
 
 
-def iqr_outlier_counts(days: DataFrame, top: int = 5) -> DataFrame:
+def iqr_outlier_counts(days: DataFrame, top: int = TOP_OUTLIERS) -> DataFrame:
     """Each plant's numeric columns with the most outliers."""
     found = iqr_outliers(days, numeric_columns(days)).where("value_count > 0")
-    return rank_within(found, SERIES, "outliers DESC, metric", "outlier_rank", top).select(
-        *SERIES, "metric", "outlier_rank", "outliers", "value_count", "lower_fence", "upper_fence"
-    )
+    worst = rank_within(found, SERIES, [F.desc("outliers"), "metric"], "outlier_rank", top)
+    return worst.select(*SERIES, "metric", "outlier_rank", "outliers", "value_count", "lower_fence", "upper_fence")
 
 
 def fleet_outliers(days: DataFrame, approximate: bool = False) -> DataFrame:
     """Quartiles and fences of every numeric column over all plants, and the exact count beyond the fences."""
-    columns = numeric_columns(days)
-    quartiles = (approx_quantiles if approximate else exact_quantiles)(days, columns)
-    fences = small_frame(
-        days.sparkSession,
-        [
-            (name, count, q1, median, q3, q1 - FENCE_FACTOR * (q3 - q1), q3 + FENCE_FACTOR * (q3 - q1))
-            for name, (count, (q1, median, q3)) in quartiles.items()
-        ],
-        "metric string, value_count long, q1 double, median_value double, q3 double, "
-        "lower_fence double, upper_fence double",
-    )
-    compared = melt(days, columns, []).join(F.broadcast(fences), "metric")
-    counts = aggregate(compared, ["metric"], outliers="count_if(value < lower_fence OR value > upper_fence)")
-    return F.broadcast(fences).join(counts, "metric")
+    quartiles = (approx_quantiles if approximate else exact_quantiles)(days, numeric_columns(days))
+    bounds = {name: fences(q1, q3) for name, (_, (q1, _, q3)) in quartiles.items()}
+    lower, upper = (at_position([fence[side] for fence in bounds.values()]) for side in (0, 1))
+    counts = per_column(days, list(bounds), outliers=F.count_if(~F.col("value").between(lower, upper)))
+    boxes = [
+        (name, quartiles[name].count, *quartiles[name].values, *bounds[name], outliers)
+        for name, outliers in counts.collect()
+    ]
+    return small_frame(days.sparkSession, boxes, _FLEET_OUTLIERS_SCHEMA)
 
 
 def area_means(days: DataFrame, by: Sequence[str] = SERIES, roles: MeterRoles = STANDARD_ROLES) -> DataFrame:
     """The plant areas ranked by mean daily energy."""
     totals = area_totals(days, roles).withColumnsRenamed({area_column(area): area for area in roles.areas})
-    means = per_column(totals, list(roles.areas), by, day_count="count(1)", mean_kw="avg({x})")
-    return rank_within(means.withColumnRenamed("metric", "area"), by, "mean_kw DESC, area", "area_rank")
+    means = per_column(totals, list(roles.areas), by, day_count=F.count("*"), mean_kw=F.avg("value"))
+    return rank_within(means.withColumnRenamed("metric", "area"), by, [F.desc("mean_kw"), "area"], "area_rank")
 
 
 def profile_daily(days: DataFrame, target: str = TARGET) -> DataFrame:
     """Per plant and meter: coverage, spreadsheet errors, range, outliers and correlation with the target.
 
-    Text meters are read as numbers for the correlation only.
+    Text meters are read as numbers for the correlation only. All of it takes one shuffle, by plant.
     """
-    meters, numeric = value_columns(days), numeric_columns(days)
-    key = [*SERIES, "metric"]
-    is_error = f"typeof({{x}}) = 'string' AND string({{x}}) RLIKE {text_literal(error_pattern(REPORTED_ERROR_TOKENS))}"
-    coverage = per_column(
-        days, meters, SERIES,
-        day_count="count(1)", first_date=f"min({DATE})", last_date=f"max({DATE})",
-        missing_cells="count_if({x} IS NULL)", error_cells=f"count_if({is_error})",
-    )
-    ranges = {
-        "min_value": "min(value)", "max_value": "max(value)", "mean_value": "avg(value)",
-        "std_value": "stddev_samp(value)",
-    }
-    moments = target_correlations(coerce_numeric(days, read=mixed_number), meters, target, **ranges)
-    profile = attach_columns(attach_columns(coverage, moments, key), iqr_outliers(days, numeric), key)
-    return profile.selectExpr(
-        *coverage.columns, *(f"nvl2(outliers, {name}, NULL) AS {name}" for name in ranges),
-        "outliers", "pearson_r AS target_corr",
+    numeric, texts = numeric_columns(days), text_columns(days)
+    errors = [F.lit(False)] * len(numeric) + [has_error_token(col(name), REPORTED_ERROR_TOKENS) for name in texts]
+    flagged = days.withColumns({"missing": null_flags([*numeric, *texts]), "errors": F.array(errors)})
+    of_plant, shares = Window.partitionBy(*SERIES), F.lit([0.25, 0.75])
+    quartiles = F.array([F.percentile(name, shares).over(of_plant) for name in quoted(numeric)])
+    series = coerce_numeric(flagged, read=mixed_number).withColumn("quartiles", quartiles)
+
+    value, is_numeric, own = F.col("value"), F.col("position") < len(numeric), at_position(F.col("quartiles"))
+    numeric_only = _range_and_spread(value) | {"outliers": F.count_if(~value.between(*fences(own[0], own[1])))}
+    return per_column(
+        series,
+        [*numeric, *texts],
+        by=SERIES,
+        keep=[DATE, target, "missing", "errors", "quartiles"],
+        day_count=F.count("*"),
+        first_date=F.min(DATE),
+        last_date=F.max(DATE),
+        missing_cells=F.count_if(at_position(F.col("missing"))),
+        error_cells=F.count_if(at_position(F.col("errors"))),
+        **{name: F.when(is_numeric, statistic) for name, statistic in numeric_only.items()},
+        target_corr=pearson(value, col(target)),
     )
 
 
 def reading_profile(rows: DataFrame) -> DataFrame:
     """Per sheet and heading over all raw readings: range, zeros, approximate quartiles and distinct values."""
-    once = rows.select(*ROW_KEY, "cells.heading", "cells.cell_number").distinct()
-    readings = once.selectExpr("sheet", "inline(arrays_zip(heading, cell_number))").where("cell_number IS NOT NULL")
-    quartiles = sketched_quantiles("cell_number")
-    return aggregate(
-        readings,
-        ["sheet", "heading"],
-        value_count="count(1)",
-        zero_count="count_if(cell_number = 0)",
-        min_value="min(cell_number)",
-        max_value="max(cell_number)",
-        q1=f"{quartiles}[0]",
-        median_value=f"{quartiles}[1]",
-        q3=f"{quartiles}[2]",
-        distinct_values=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(cell_number), {_DISTINCT_SKETCH_BITS}))",
+    once = rows.select(*ROW_KEY, F.col("cells.heading").alias("headings"), "cells.cell_number").distinct()
+    cells = once.select("sheet", "headings", F.posexplode_outer("cell_number").alias("position", "value"))
+    value, quartiles = F.col("value"), sketched_quantiles("value")
+    meters = cells.where(value.isNotNull()).groupBy("sheet", at_position(F.col("headings")).alias("heading"))
+    return meters.agg(
+        F.count("*").alias("value_count"),
+        F.count_if(value == 0).alias("zero_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        quartiles[0].alias("q1"),
+        quartiles[1].alias("median_value"),
+        quartiles[2].alias("q3"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_SKETCH_BITS)).alias("distinct_values"),
     )

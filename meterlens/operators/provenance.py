@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, LABEL, PLANT, SERIES, SPLIT, Split
-from meterlens.functions.sql import aggregate, quote, quoted, text_literal
-from meterlens.operators.columns import value_columns
+from meterlens.functions.quoting import col, quoted
+from meterlens.operators.columns import null_flags, value_columns
 from meterlens.operators.rows import temporal_split
 from meterlens.session import in_parallel, small_frame
 from meterlens.sources.workspace import write_json
@@ -20,49 +20,49 @@ _MANIFEST = (
 _EMPTY_CHECKSUM = "0" * 32
 
 
-def _canonical_text(field: StructField) -> str:
-    """SQL for a value as text that any engine can reproduce: six decimals, no exponent, no negative zero."""
-    value = quote(field.name)
+def _canonical_text(field: StructField) -> Column:
+    """A value as text that any engine can reproduce: six decimals, no exponent, no negative zero."""
+    value = col(field.name)
     if isinstance(field.dataType, FractionalType):
-        text = f"coalesce(string(try_cast({value} AS decimal(38, 6))), format_string('%.6f', {value}))"
+        text = F.coalesce(value.try_cast("decimal(38, 6)").cast("string"), F.format_string("%.6f", value))
     else:
-        text = f"string({value})"
-    return f"if({value} IS NULL, '<null>', {text})"
+        text = value.cast("string")
+    return F.when(value.isNull(), "<null>").otherwise(text)
+
+
+def _exact_sum(hashes: Column) -> Column:
+    return F.sum(hashes.cast("decimal(38, 0)")).cast("string")
 
 
 def table_fingerprint(days: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """A portable fingerprint of each group's content: the sum of 60 bits of every row's MD5."""
-    texts = ", ".join(_canonical_text(field) for field in days.schema if field.name not in by)
-    hashed = days.selectExpr(*by, f"bigint(conv(left(md5(concat_ws('|', {texts})), 15), 16, 10)) AS row_hash")
-    return aggregate(
-        hashed,
-        by,
-        row_count="count(1)",
-        column_count=str(len(value_columns(days))),
-        fingerprint="string(sum(CAST(row_hash AS decimal(38, 0))))",
+    text = F.concat_ws("|", *(_canonical_text(field) for field in days.schema if field.name not in by))
+    hashed = days.select(*by, F.conv(F.md5(text).substr(1, 15), 16, 10).cast("long").alias("row_hash"))
+    return hashed.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(value_columns(days))).alias("column_count"),
+        _exact_sum(F.col("row_hash")).alias("fingerprint"),
     )
 
 
-def checksum(columns: Sequence[str]) -> str:
-    """SQL aggregate for a checksum of these columns that notices a change in the last bit of any value."""
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: a checksum of these columns that notices a change in the last bit of any value."""
     # xxhash64 skips nulls, so their places are hashed as well.
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in quoted(columns))
-    total = f"sum(CAST(xxhash64({parts}) AS decimal(38, 0)))"
-    return f"coalesce(md5(concat(count(1), ':', {total})), {text_literal(_EMPTY_CHECKSUM)})"
+    total = _exact_sum(F.xxhash64(*quoted(columns), null_flags(columns)))
+    return F.coalesce(F.md5(F.concat(F.count("*"), F.lit(":"), total)), F.lit(_EMPTY_CHECKSUM))
 
 
 def lineage_manifest(examples: DataFrame, features: Sequence[str], split: Split = DEFAULT_SPLIT) -> DataFrame:
     """What the train and the test set hold: rule, shape, dates, features, and checksums of inputs and labels."""
     features = sorted(features)
-    found = aggregate(
-        temporal_split(examples.where(split.is_used), split),
-        [SPLIT],
-        row_count="count(1)",
-        plant_count=f"count(DISTINCT {PLANT})",
-        first_date=f"min({DATE})",
-        last_date=f"max({DATE})",
-        x_checksum=checksum([*DAY_KEY, *features]),
-        y_checksum=checksum([*DAY_KEY, LABEL]),
+    sets = temporal_split(examples.where(split.is_used), split).groupBy(SPLIT)
+    found = sets.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(PLANT).alias("plant_count"),
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        checksum([*DAY_KEY, *features]).alias("x_checksum"),
+        checksum([*DAY_KEY, LABEL]).alias("y_checksum"),
     )
     by_name = {name: rest for name, *rest in found.collect()}
     rows = []

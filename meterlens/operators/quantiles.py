@@ -6,15 +6,17 @@ ever sorted. That takes two passes up to 400 million rows, and one more per fact
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from meterlens.functions.sql import aggregate, double_literal, quote
-from meterlens.operators.columns import per_column
+from meterlens.operators.columns import at_position, per_column, stack_columns
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -31,16 +33,17 @@ class Quantiles(NamedTuple):
     values: tuple[float, ...]
 
 
-def sketched_quantiles(column: str, shares: Sequence[float] = QUARTILES) -> str:
-    """SQL aggregate for an array of approximate quantiles, in bounded memory."""
-    return f"percentile_approx({column}, array({', '.join(f'{share!r}D' for share in shares)}), {ACCURACY})"
+def sketched_quantiles(value: Column | str, shares: Sequence[float] = QUARTILES) -> Column:
+    """Aggregate: an array of approximate quantiles, in bounded memory."""
+    # As text, a long list of shares reaches the JVM in one call instead of one call per share.
+    return F.percentile_approx(value, F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})"), ACCURACY)
 
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float] = QUARTILES
 ) -> dict[str, Quantiles]:
     """Approximate quantiles of the columns that have values, in a single pass."""
-    found = per_column(df, columns, n="count({x})", values=sketched_quantiles("double({x})", shares))
+    found = per_column(df, columns, n=F.count("value"), values=sketched_quantiles("value", shares))
     return {row.metric: Quantiles(row.n, tuple(row.values)) for row in found.collect() if row.n}
 
 
@@ -60,7 +63,7 @@ class _Search:
         return self.column, self.low, self.high
 
     @property
-    def position(self) -> float:
+    def rank(self) -> float:
         """The quantile's place among the sorted values, counted from 0."""
         return self.share * (self.count - 1)
 
@@ -70,8 +73,8 @@ class _Search:
         if not sketch.between:
             return search
         steps_per_rank = _GRID_STEPS / sketch.between
-        first = min(math.floor((math.floor(search.position) - sketch.up_to) * steps_per_rank) - 1, _GRID_STEPS)
-        last = max(math.ceil((math.ceil(search.position) + 1 - sketch.up_to) * steps_per_rank) + 1, 0)
+        first = min(math.floor((math.floor(search.rank) - sketch.up_to) * steps_per_rank) - 1, _GRID_STEPS)
+        last = max(math.ceil((math.ceil(search.rank) + 1 - sketch.up_to) * steps_per_rank) + 1, 0)
         return replace(
             search,
             low=sketch.grid[first] if first >= 0 else self.low,
@@ -94,28 +97,24 @@ def exact_quantiles(
     return _settle(df, by_column) if searches else {}
 
 
-def _stacked(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Every non-null `value` of the columns, with the column's `place` in the list."""
-    values = ", ".join(f"double({quote(column)})" for column in columns)
-    return df.selectExpr(f"posexplode(array({values})) AS (place, value)").where("value IS NOT NULL")
-
-
-def _by_place(numbers: Iterable[float]) -> str:
-    return f"array({', '.join(map(double_literal, numbers))})[place]"
+def _present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stack_columns(df, columns).where("value IS NOT NULL")
 
 
 def _narrow(df: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
     """Sketch the values strictly inside every range; searches in a column without values end here."""
     intervals = list(dict.fromkeys(search.interval for search in searches))
     columns, lows, highs = zip(*intervals)
-    values = _stacked(df, columns).selectExpr(
-        "place",
-        f"value <= {_by_place(lows)} AS is_low",
-        f"if(value > {_by_place(lows)} AND value < {_by_place(highs)}, value, NULL) AS inside",
+    value, low, high = F.col("value"), at_position(lows), at_position(highs)
+    inside = F.when((value > low) & (value < high), value)
+    placed = _present_values(df, columns).select("position", (value <= low).alias("is_low"), inside.alias("inside"))
+    sketches = placed.groupBy("position").agg(
+        F.count("*").alias("n"),
+        F.count_if("is_low").alias("up_to"),
+        F.count("inside").alias("between"),
+        sketched_quantiles("inside", [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]).alias("grid"),
     )
-    grid = sketched_quantiles("inside", [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)])
-    sketches = aggregate(values, ["place"], n="count(1)", up_to="count_if(is_low)", between="count(inside)", grid=grid)
-    by_interval = {intervals[row.place]: row for row in sketches.collect()}
+    by_interval = {intervals[row.position]: row for row in sketches.collect()}
     return [search.narrowed(by_interval[search.interval]) for search in searches if search.interval in by_interval]
 
 
@@ -125,26 +124,26 @@ def _settle(df: DataFrame, searches: Mapping[str, Sequence[_Search]]) -> dict[st
     Values outside the ranges are first moved to the nearest end of a range above them, or of the
     last one. That leaves few distinct values and changes none at the ranks that matter.
     """
-    ranges = list(zip(*(sorted(found, key=lambda search: search.share) for found in searches.values())))
-    lows, highs, positions = (
-        [_by_place(getattr(search, field) for search in nth) for nth in ranges] for field in ("low", "high", "position")
-    )
-    moves = " ".join(f"WHEN value <= {high} THEN greatest(value, {low})" for low, high in zip(lows, highs))
-    moved = _stacked(df, searches).selectExpr("place", f"CASE {moves} ELSE {highs[-1]} END AS value")
-    ranked = aggregate(moved, ["place", "value"], copies="count(1)").selectExpr(
-        "*", "sum(copies) OVER (PARTITION BY place ORDER BY value ROWS UNBOUNDED PRECEDING) AS through"
-    )
-    needed = " OR ".join(f"(through > floor({at}) AND through - copies <= ceil({at}))" for at in positions)
-    rows = sorted(ranked.where(needed).collect())
-
-    def interpolated(place: int, position: float) -> float:
+    by_share = list(zip(*(sorted(found, key=lambda search: search.share) for found in searches.values())))
+    lows = [at_position([search.low for search in group]) for group in by_share]
+    highs = [at_position([search.high for search in group]) for group in by_share]
+    ranks = [at_position([float(search.rank) for search in group]) for group in by_share]
+
+    value, copies, through = F.col("value"), F.col("count"), F.col("through")
+    moved = F.coalesce(*(F.when(value <= high, F.greatest(value, low)) for low, high in zip(lows, highs)), highs[-1])
+    distinct = _present_values(df, list(searches)).groupBy("position", moved.alias("value")).count()
+    ranked = distinct.withColumn("through", F.sum(copies).over(Window.partitionBy("position").orderBy("value")))
+    needed = reduce(or_, ((through > F.floor(rank)) & (through - copies <= F.ceil(rank)) for rank in ranks))
+    neighbours = sorted(ranked.where(needed).collect())
+
+    def interpolated(position: int, rank: float) -> float:
         below, above = (
-            next(row.value for row in rows if row.place == place and row.through > rank)
-            for rank in (math.floor(position), math.ceil(position))
+            next(row.value for row in neighbours if row.position == position and row.through > whole_rank)
+            for whole_rank in (math.floor(rank), math.ceil(rank))
         )
-        return below + (above - below) * (position % 1)
+        return below + (above - below) * (rank % 1)
 
     return {
-        column: Quantiles(found[0].count, tuple(interpolated(place, search.position) for search in found))
-        for place, (column, found) in enumerate(searches.items())
+        column: Quantiles(found[0].count, tuple(interpolated(position, search.rank) for search in found))
+        for position, (column, found) in enumerate(searches.items())
     }

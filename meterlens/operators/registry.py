@@ -14,12 +14,12 @@ _REGISTRATION_ORDER = ("train_date", "entry_id")
 
 def current_registrations(entries: DataFrame) -> DataFrame:
     """The last entry per plant and version, and how many `registrations` that version has had."""
-    return dedup_keep_last(entries, VERSION_KEY, _REGISTRATION_ORDER, registrations="count(1)")
+    return dedup_keep_last(entries, VERSION_KEY, _REGISTRATION_ORDER, registrations=F.count("*"))
 
 
 def with_model_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Add each entry's `intercept` and `terms`, and `has_file` to tell whether they were found."""
-    return entries.join(files.selectExpr("*", "true AS has_file"), "model_path", "left").fillna({"has_file": False})
+    return entries.join(files.withColumn("has_file", F.lit(True)), "model_path", "left").fillna({"has_file": False})
 
 
 def resolve_models(registry: DataFrame, files: DataFrame, version: str = LATEST) -> DataFrame:
@@ -31,13 +31,22 @@ def resolve_models(registry: DataFrame, files: DataFrame, version: str = LATEST)
     eligible = is_valid_version(name) if version == LATEST else is_valid_version(name) & (name == version)
     entry = F.struct(version_order(name).alias("rank"), *_REGISTRATION_ORDER, "model_version", "model_path")
     chosen = registry.groupBy(PLANT).agg(F.max(F.when(eligible, entry)).alias("entry"))
-    return with_model_files(chosen.selectExpr(PLANT, "entry.*"), files).selectExpr(
-        PLANT,
-        "CASE WHEN entry_id IS NULL THEN 'no_version' WHEN has_file THEN 'ok' ELSE 'no_file' END AS model_status",
-        "entry_id", "model_version", "model_path", "intercept", "terms",
+    status = F.when(F.isnull("entry_id"), "no_version").when(F.col("has_file"), "ok").otherwise("no_file")
+    return with_model_files(chosen.select(PLANT, "entry.*"), files).select(
+        PLANT, status.alias("model_status"), "entry_id", "model_version", "model_path", "intercept", "terms"
     )
 
 
+def with_fleet_model(resolved: DataFrame, plants: DataFrame) -> DataFrame:
+    """Lend the fleet's model, which is registered without a plant, to the plants that have registered none."""
+    fleet = resolved.where(F.isnull(PLANT))
+    if fleet.isEmpty():
+        return resolved
+    model = fleet.drop(PLANT).select(F.struct("*")).scalar()
+    borrowers = plants.select(PLANT).distinct().join(resolved, PLANT, "left_anti")
+    return resolved.unionByName(borrowers.withColumn("model", model).select(PLANT, "model.*"))
+
+
 def usable_models(resolved: DataFrame) -> DataFrame:
     """The resolved models that can be applied."""
     return resolved.where("model_status = 'ok'").select(PLANT, "model_version", "intercept", "terms")

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from meterlens.config import DAY_KEY, DEFAULT_SPLIT, SPLIT, TARGET, TARGET_LIMIT_KW, Split
-from meterlens.functions.sql import aggregate, double_literal, quote, quoted, with_expressions
+from meterlens.functions.quoting import aliased, col, quoted
 
 
-def is_below(column: str = TARGET, limit: float = TARGET_LIMIT_KW) -> str:
-    """SQL condition for a reading that is present and physically possible."""
-    return f"{quote(column)} < {double_literal(limit)}"
+def is_below(column: str = TARGET, limit: float = TARGET_LIMIT_KW) -> Column:
+    """Whether a reading is physically possible; null where there is none."""
+    return col(column) < limit
 
 
 def filter_below(df: DataFrame, column: str = TARGET, limit: float = TARGET_LIMIT_KW) -> DataFrame:
@@ -26,18 +27,19 @@ def drop_incomplete_rows(df: DataFrame, subset: Sequence[str] | None = None) ->
 
 def temporal_split(df: DataFrame, split: Split = DEFAULT_SPLIT) -> DataFrame:
     """Add `split_name`: 'train', 'test' or 'unused', by the row's own date."""
-    return with_expressions(df, {SPLIT: split.name_of()})
+    return df.withColumn(SPLIT, split.name_of())
 
 
-def dedup_keep_last(df: DataFrame, by: Sequence[str], order: Sequence[str], **summaries: str) -> DataFrame:
+def dedup_keep_last(df: DataFrame, by: Sequence[str], order: Sequence[str], **summaries: Column) -> DataFrame:
     """Keep the whole row that sorts last in each group, nulls included.
 
     Every task reduces its rows to one per group before the shuffle, so a group may be of any
-    size. `summaries` are SQL aggregates over the group that are added, or replace a column.
+    size. `summaries` are aggregates over the group that are added, or replace a column.
     """
-    rest = ", ".join(quoted(name for name in df.columns if name not in by and name not in summaries))
-    last = aggregate(df, by, last_row=f"max_by(struct({rest}), struct({', '.join(quoted(order))}))", **summaries)
-    return last.selectExpr(*quoted(by), "last_row.*", *quoted(summaries))
+    rest = [name for name in df.columns if name not in by and name not in summaries]
+    last_row = F.max_by(F.struct(quoted(rest)), F.struct(quoted(order)))
+    groups = df.groupBy(quoted(by)).agg(last_row.alias("last_row"), *aliased(summaries))
+    return groups.select(*quoted(by), "last_row.*", *quoted(summaries))
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -50,8 +52,9 @@ def attach_columns(df: DataFrame, other: DataFrame, on: Sequence[str] = DAY_KEY)
     return df.join(other, list(on), "left")
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: str, name: str, top: int | None = None) -> DataFrame:
-    """Number each group's rows from 1 in a SQL sort order, and keep the first `top` if given."""
-    partition = f"PARTITION BY {', '.join(quoted(by))} " if by else ""
-    ranked = df.selectExpr("*", f"row_number() OVER ({partition}ORDER BY {order}) AS {quote(name)}")
-    return ranked if top is None else ranked.where(f"{quote(name)} <= {top}")
+def rank_within(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, top: int | None = None
+) -> DataFrame:
+    """Number the rows of each small group from 1, and keep the first `top` if given."""
+    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(quoted(by)).orderBy(*order)))
+    return ranked if top is None else ranked.where(col(name) <= top)

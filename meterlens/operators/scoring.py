@@ -9,67 +9,88 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterlens.config import CLOSING_TIME, DATE, DAY_KEY, LABEL, PLANT, PREDICTION, SERIES
-from meterlens.functions.sql import aggregate, quote, text_literal, with_expressions
+from meterlens.config import CLOSING_TIME, DATE, DAY_KEY, LABEL, PLANT, PREDICTION, SERIES, TOP_COEFFICIENTS
+from meterlens.functions.quoting import quoted
 from meterlens.operators.rows import rank_within
-from meterlens.operators.skew import Shards
+from meterlens.operators.skew import Shards, rank_in_large_groups
 
 FORECAST_SCHEMA = (
     f"{PLANT} long, fecha date, hora string, forecast_date date, model_version string, prediccion_frio_kw double"
 )
 
 _MODELS_PER_SHARD = 1024
+_MODEL_ERRORS_SCHEMA = f"{PLANT} long, model_path string, test_rows long, mae double, rmse double"
 
 
 def _with_slots(models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give every term the `slot` of its feature among the inputs, once per model; 0 for an unknown feature."""
-    slot = f"int(array_position(array({', '.join(map(text_literal, features))}), t.feature))"
-    return with_expressions(
-        models, {"terms": f"transform(terms, t -> struct(t.feature, t.center, t.spread, t.coef, {slot} AS slot))"}
-    )
+    names = F.lit(list(features))
+
+    def placed(term: Column) -> Column:
+        return term.withField("slot", F.array_position(names, term["feature"]).cast("int"))
+
+    return models.withColumn("terms", F.transform("terms", placed))
 
 
 def _with_inputs(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pack the features into the array `inputs`, after the 0 that stands in for unknown ones."""
-    values = ", ".join(f"coalesce(double({quote(name)}), 0)" for name in features)
-    return examples.selectExpr("*", f"array(0D, {values}) AS inputs")
+    zero = F.lit(0.0)
+    return examples.withColumn("inputs", F.array(zero, *(F.coalesce(name, zero) for name in quoted(features))))
 
 
 def predict(examples: DataFrame, models: DataFrame, features: Sequence[str], on: Sequence[str] = SERIES) -> DataFrame:
     """Add the `prediction` of the model that shares a row's `on` columns; rows without a model go."""
+
+    def add_term(total: Column, term: Column) -> Column:
+        return total + term["coef"] * (F.get("inputs", term["slot"]) - term["center"]) / term["spread"]
+
     paired = _with_inputs(examples, features).join(_with_slots(models, features), list(on))
-    return paired.selectExpr(
-        "* EXCEPT (inputs, intercept, terms)",
-        "aggregate(terms, intercept, (total, t) -> total + t.coef * (inputs[t.slot] - t.center) / t.spread) "
-        f"AS {PREDICTION}",
-    )
+    scored = paired.withColumn(PREDICTION, F.aggregate("terms", "intercept", add_term))
+    return scored.drop("inputs", "intercept", "terms")
 
 
 def as_forecasts(scored: DataFrame, *extra: str) -> DataFrame:
     """Predictions in the layout that plants receive: the day of the inputs, and the day they are for."""
-    return scored.selectExpr(
-        PLANT, f"{DATE} AS fecha", f"{text_literal(CLOSING_TIME)} AS hora", f"date_add({DATE}, 1) AS forecast_date",
-        *extra, "model_version", f"{PREDICTION} AS prediccion_frio_kw",
+    return scored.select(
+        PLANT,
+        F.col(DATE).alias("fecha"),
+        F.lit(CLOSING_TIME).alias("hora"),
+        F.date_add(DATE, 1).alias("forecast_date"),
+        *extra,
+        "model_version",
+        F.col(PREDICTION).alias("prediccion_frio_kw"),
     )
 
 
 def align_features(examples: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per example and term of its plant's model, in the model's input order."""
     paired = _with_inputs(examples, features).join(_with_slots(models, features), list(SERIES))
-    return paired.selectExpr(*DAY_KEY, "inputs", "posexplode(terms) AS (position, term)").selectExpr(
-        *DAY_KEY, "position + 1 AS term_no", "term.feature", "inputs[term.slot] AS feature_value",
-        "term.slot = 0 AS zero_filled",
+    return paired.select("*", F.posexplode("terms").alias("position", "term")).select(
+        *DAY_KEY,
+        (F.col("position") + 1).alias("term_no"),
+        "term.feature",
+        F.get("inputs", "term.slot").alias("feature_value"),
+        (F.col("term.slot") == 0).alias("zero_filled"),
     )
 
 
 def zero_filled_features(examples: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per plant, the features of its model that are replaced by 0, and on how many rows."""
-    nulls = ", ".join(["count(1)", *(f"count(1) - count({quote(name)})" for name in features)])
-    plants = aggregate(examples, SERIES, filled=f"array({nulls})")
-    terms = _with_slots(models, features).join(plants, list(SERIES)).selectExpr(PLANT, "filled", "inline(terms)")
-    return terms.selectExpr(PLANT, "feature", "filled[slot] AS filled_rows").where("filled_rows > 0")
+    present = F.array(F.lit(0), *(F.count(name) for name in quoted(features)))
+    plants = examples.groupBy(*SERIES).agg(F.count("*").alias("rows"), present.alias("present"))
+    terms = _with_slots(models, features).join(plants, list(SERIES)).select("*", F.inline("terms"))
+    filled_rows = F.col("rows") - F.get("present", "slot")
+    return terms.select(PLANT, "feature", filled_rows.alias("filled_rows")).where("filled_rows > 0")
+
+
+def strongest_terms(models: DataFrame, top: int = TOP_COEFFICIENTS) -> DataFrame:
+    """The features with the largest weights, of either sign, in each plant's model."""
+    terms = models.select(PLANT, "model_version", F.inline("terms"))
+    ranked = rank_within(terms, SERIES, [F.abs("coef").desc(), "feature"], "coef_rank", top)
+    return ranked.select(PLANT, "model_version", "feature", "coef_rank", "coef")
 
 
 def compare_stored_models(
@@ -85,15 +106,16 @@ def compare_stored_models(
     and example. A plant with very many models has them split over several shards.
     """
     paths = registry.select(PLANT, "model_path").distinct()
-    shards = Shards.of(paths.groupBy(PLANT).count(), SERIES, models_per_shard)
+    shards = Shards(paths, SERIES, models_per_shard)
     models = shards.assign(paths.join(_with_slots(files, features), "model_path"), ["model_path"])
     rows = shards.replicate(_with_inputs(examples, features).select(PLANT, "inputs", LABEL))
     errors = (
         models.groupBy(PLANT, "shard")
         .cogroup(rows.groupBy(PLANT, "shard"))
-        .applyInArrow(_shard_errors, f"{PLANT} long, model_path string, test_rows long, mae double, rmse double")
+        .applyInArrow(_shard_errors, _MODEL_ERRORS_SCHEMA)
     )
-    return rank_within(errors.where("test_rows > 0"), SERIES, "round(mae, 6), model_path", "mae_rank")
+    rank = rank_in_large_groups if shards.splits_a_group else rank_within
+    return rank(errors.where("test_rows > 0"), SERIES, [F.round("mae", 6), "model_path"], "mae_rank")
 
 
 def _shard_errors(models: pa.Table, rows: pa.Table) -> pa.Table:

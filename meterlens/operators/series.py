@@ -6,25 +6,38 @@ They all partition alike, so any chain of them costs a single shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from meterlens.config import DATE, LABEL, LAGS, ROLLING_WINDOWS, SERIES, TARGET
-from meterlens.functions.sql import quote, quoted, with_expressions
+from meterlens.functions.quoting import col, quote, quoted
 from meterlens.operators.rows import is_below
 
-SO_FAR = "ROWS UNBOUNDED PRECEDING"
-WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+def by_date(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """One series in date order."""
+    return Window.partitionBy(quoted(keys)).orderBy(DATE)
 
-def over(keys: Sequence[str] = SERIES, frame: str = "", order: str = DATE) -> str:
-    """The SQL window of one series in date order."""
-    partition = f"PARTITION BY {', '.join(quoted(keys))} " if keys else ""
-    return f"OVER ({partition}ORDER BY {order} {frame})"
+
+def so_far(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """The rows of a series up to and including the current one."""
+    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole_series(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """All rows of a series, in date order."""
+    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def calendar_days(first: int, last: int, keys: Sequence[str] = SERIES) -> WindowSpec:
+    """The rows of a series that are dated `first` to `last` days after the current one."""
+    return Window.partitionBy(quoted(keys)).orderBy(F.unix_date(DATE)).rangeBetween(first, last)
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
     """Replace nulls by the nearest earlier value, however far back."""
-    return with_expressions(df, {name: f"last({quote(name)}, true) {over(keys, SO_FAR)}" for name in columns})
+    earlier = so_far(keys)
+    return df.withColumns({name: F.last(quote(name), ignorenulls=True).over(earlier) for name in columns})
 
 
 def backward_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
@@ -32,25 +45,26 @@ def backward_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = S
 
     It walks the series backwards, as Spark would rescan a frame that looks ahead for every row.
     """
-    backwards = over(keys, SO_FAR, f"{DATE} DESC")
-    return with_expressions(df, {name: f"last({quote(name)}, true) {backwards}" for name in columns})
+    backwards = Window.partitionBy(quoted(keys)).orderBy(F.desc(DATE))
+    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({name: F.last(quote(name), ignorenulls=True).over(later) for name in columns})
 
 
 def fill_gaps(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
     """Fill forward, then backward, in one sort: all that is left to fill backward is the leading gap."""
-    so_far, whole = over(keys, SO_FAR), over(keys, WHOLE_SERIES)
-    return with_expressions(
-        df,
-        {name: f"coalesce(last({quote(name)}, true) {so_far}, first({quote(name)}, true) {whole})" for name in columns},
-    )
+    earlier, whole = so_far(keys), whole_series(keys)
+
+    def filled(name: str) -> Column:
+        return F.coalesce(F.last(name, ignorenulls=True).over(earlier), F.first(name, ignorenulls=True).over(whole))
+
+    return df.withColumns({name: filled(quote(name)) for name in columns})
 
 
-def _shifted(column: str, steps: int, keys: Sequence[str], calendar: bool) -> str:
-    """SQL for the value a number of rows, or calendar days, later; earlier if `steps` is negative."""
-    if not calendar:
-        return f"{'lead' if steps > 0 else 'lag'}({quote(column)}, {abs(steps)}) {over(keys)}"
-    day = f"{abs(steps)} {'FOLLOWING' if steps > 0 else 'PRECEDING'}"
-    return f"max({quote(column)}) {over(keys, f'RANGE BETWEEN {day} AND {day}')}"
+def _shifted(column: str, steps: int, keys: Sequence[str], calendar: bool) -> Column:
+    """The value a number of rows, or calendar days, later; earlier if `steps` is negative."""
+    if calendar:
+        return F.max(col(column)).over(calendar_days(steps, steps, keys))
+    return (F.lead if steps > 0 else F.lag)(col(column), abs(steps)).over(by_date(keys))
 
 
 def lag_features(
@@ -61,7 +75,7 @@ def lag_features(
     calendar: bool = False,
 ) -> DataFrame:
     """Add `lag_n`, the value n rows earlier; with `calendar`, exactly n days earlier or null."""
-    return with_expressions(df, {f"lag_{n}": _shifted(column, -n, keys, calendar) for n in lags})
+    return df.withColumns({f"lag_{n}": _shifted(column, -n, keys, calendar) for n in lags})
 
 
 def rolling_means(
@@ -73,11 +87,11 @@ def rolling_means(
 ) -> DataFrame:
     """Add `rolling_n`, the mean of the last n rows (or days) including this one; null unless all n have a value."""
 
-    def mean(n: int) -> str:
-        window = over(keys, f"{'RANGE' if calendar else 'ROWS'} {n - 1} PRECEDING")
-        return f"CASE WHEN count({quote(column)}) {window} = {n} THEN avg({quote(column)}) {window} END"
+    def mean(n: int) -> Column:
+        recent = calendar_days(1 - n, 0, keys) if calendar else by_date(keys).rowsBetween(1 - n, 0)
+        return F.when(F.count(col(column)).over(recent) == n, F.avg(col(column)).over(recent))
 
-    return with_expressions(df, {f"rolling_{n}": mean(n) for n in windows})
+    return df.withColumns({f"rolling_{n}": mean(n) for n in windows})
 
 
 def next_day_target(
@@ -89,18 +103,19 @@ def next_day_target(
     calendar: bool = False,
 ) -> DataFrame:
     """Add the label: the value `horizon` rows later; with `calendar`, exactly that many days later or null."""
-    return with_expressions(df, {label: _shifted(column, horizon, keys, calendar)})
+    return df.withColumn(label, _shifted(column, horizon, keys, calendar))
 
 
 def ordered_series(df: DataFrame, column: str = TARGET, keys: Sequence[str] = SERIES) -> DataFrame:
     """A column in date order for trend charts, numbered with and without its impossible days."""
     possible = is_below(column)
     # Ranges of whole series serve both the window and the final order, so there is one shuffle.
-    ranged = df.select(*keys, DATE, quote(column)).repartitionByRange(*keys)
-    numbered = ranged.selectExpr(
-        "*",
-        f"count(1) {over(keys, SO_FAR)} AS day_no",
-        f"CASE WHEN {possible} THEN count_if({possible}) {over(keys, SO_FAR)} END AS kept_no",
-        f"datediff({DATE}, lag({DATE}) {over(keys)}) AS days_since_previous",
+    ranged = df.select(*keys, DATE, col(column)).repartitionByRange(*keys)
+    numbered = ranged.withColumns(
+        {
+            "day_no": F.count("*").over(so_far(keys)),
+            "kept_no": F.when(possible, F.count_if(possible).over(so_far(keys))),
+            "days_since_previous": F.datediff(DATE, F.lag(DATE).over(by_date(keys))),
+        }
     )
     return numbered.orderBy(*keys, DATE)

@@ -1,11 +1,11 @@
 """Working on groups that may be too large for one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions.quoting import quoted
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.sources.workspace import materialize
 
@@ -14,28 +14,25 @@ from meterlens.sources.workspace import materialize
 _MAX_SPLIT_GROUPS = 100_000
 
 
-@dataclass(frozen=True)
 class Shards:
-    """Into how many shards each large group is split."""
+    """Salting in proportion to size: a large group is split into several shards, any other stays one."""
 
-    keys: Sequence[str]
-    large_groups: DataFrame
-
-    @classmethod
-    def of(cls, sizes: DataFrame, keys: Sequence[str], rows_per_shard: int) -> "Shards":
-        """Plan shards from a frame with one row per group and its size in `count`."""
-        largest = sizes.where(f"count > {rows_per_shard}").orderBy(F.desc("count"), *keys).limit(_MAX_SPLIT_GROUPS)
-        return cls(keys, largest.selectExpr(*keys, f"int(ceil(count / {rows_per_shard})) AS shards"))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_shard: int):
+        sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_shard)
+        largest = sizes.orderBy(F.desc("count"), *keys).limit(_MAX_SPLIT_GROUPS)
+        plan = largest.select(*keys, F.ceil(F.col("count") / rows_per_shard).cast("int").alias("shards"))
+        large_groups = plan.toArrow()
+        self.keys = list(keys)
+        self.splits_a_group = len(large_groups) > 0
+        self._large_groups = rows.sparkSession.createDataFrame(large_groups, plan.schema)
 
     def assign(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Put each row in one `shard` of its group's `shards`, by a hash that is the same on a retry."""
-        return self._with_shard_count(rows).withColumn("shard", F.pmod(F.xxhash64(*by), "shards").cast("int"))
+        return self._with_shard_count(rows).withColumn("shard", F.pmod(F.xxhash64(*quoted(by)), "shards").cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row into every `shard` of its group."""
-        return self._with_shard_count(rows).selectExpr(
-            "* EXCEPT (shards)", "explode(sequence(0, shards - 1)) AS shard"
-        )
+        return self._with_shard_count(rows).withColumn("shard", every_shard()).drop("shards")
 
     def join(self, rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
         """Attach each group's single row to its many rows, shard by shard."""
@@ -43,21 +40,41 @@ class Shards:
         return joined.drop("shard", "shards")
 
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.large_groups), list(self.keys), "left").fillna({"shards": 1})
+        return rows.join(F.broadcast(self._large_groups), self.keys, "left").fillna({"shards": 1})
+
+
+def every_shard() -> Column:
+    """Generate one row for each of the `shards` of a row's group."""
+    return F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+
+
+def _in_sorted_ranges(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `range_no`, which cuts the sorted rows into pieces of a task's size.
+
+    Range bounds come from a sample, so they are fixed by storing the rows.
+    """
+    return materialize(df.repartitionByRange(*by, *order).withColumn("range_no", F.spark_partition_id()))
 
 
 def with_previous_row(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add `previous`, a struct of the row before in the group; `order` must be unique in a group.
 
-    This is `lag` for groups of any size. Rows are cut into sorted ranges, and each range is lent
-    the last row of the range before it.
+    This is `lag` for groups of any size: each range of a group is lent the last row of the one before it.
     """
-    columns = [name for name in df.columns if name not in by]
-    # Range bounds come from a sample, so they are fixed by storing the rows.
-    ranged = materialize(df.repartitionByRange(*by, order).withColumn("range_no", F.spark_partition_id()), "ranges")
+    ranged = _in_sorted_ranges(df, by, [order])
     last_rows = dedup_keep_last(ranged, [*by, "range_no"], [order])
     next_range = F.lead("range_no").over(Window.partitionBy(*by).orderBy("range_no"))
     lent = last_rows.withColumns({"range_no": next_range, "lent": F.lit(True)}).where("range_no IS NOT NULL")
     rows = ranged.withColumn("lent", F.lit(False)).unionByName(lent)
-    previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*by, "range_no").orderBy(order))
+    values = F.struct([name for name in df.columns if name not in by])
+    previous = F.lag(values).over(Window.partitionBy(*by, "range_no").orderBy(order))
     return rows.withColumn("previous", previous).where("NOT lent").drop("range_no", "lent")
+
+
+def rank_in_large_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of groups of any size from 1: within each range, plus the sizes of the ranges before it."""
+    ranged = _in_sorted_ranges(materialize(df), by, order)
+    through = F.sum("count").over(Window.partitionBy(*by).orderBy("range_no"))
+    offsets = ranged.groupBy(*by, "range_no").count().withColumn("before", (through - F.col("count")).cast("int"))
+    in_range = F.row_number().over(Window.partitionBy(*by, "range_no").orderBy(*order))
+    return ranged.join(offsets, [*by, "range_no"]).select(*df.columns, (F.col("before") + in_range).alias(name))

@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.functions.sql import quote
+from meterlens.functions.quoting import col
 
 # The tasks' summaries are merged on the cluster into at most this many per group before they are collected.
 _BRANCHES = 32
@@ -19,13 +19,13 @@ def fold_rows(
     columns: Sequence[str],
     summarize: Callable[[np.ndarray], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    group: str = "0",
+    group: Column | None = None,
 ) -> dict[int, np.ndarray]:
     """Summarise the rows of each group in one pass, without shuffling any of them.
 
     `summarize` turns a batch of rows, with NaN for null, into an array whose size does not depend
-    on the batch, and `merge` combines two such arrays. `group` is a SQL expression with a few
-    integer values, such as a month.
+    on the batch, and `merge` combines two such arrays. `group` is an expression with a few
+    integer values, such as a month; without it, all rows are in group 0.
     """
 
     def merged(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
@@ -47,8 +47,8 @@ def fold_rows(
     def fold_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed(merged(_unpacked(batches)))
 
-    values = (f"double({quote(name)}) AS value_{number}" for number, name in enumerate(columns))
-    rows = df.selectExpr(f"bigint({group}) AS group", *values)
+    values = (col(name).cast("double").alias(f"value_{number}") for number, name in enumerate(columns))
+    rows = df.select((F.lit(0) if group is None else group).cast("long").alias("group"), *values)
     by_task = rows.mapInArrow(fold_task, _SCHEMA).withColumn("branch", F.spark_partition_id() % _BRANCHES)
     by_branch = by_task.repartition("branch").mapInArrow(fold_branch, _SCHEMA)
     return merged(_unpacked(by_branch.toArrow().to_batches()))

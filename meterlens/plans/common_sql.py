@@ -140,7 +140,9 @@ latest AS (
 FORECAST_PAIRS = """
 last_forecasts AS (
     SELECT * FROM forecast_log
-    QUALIFY row_number() OVER (PARTITION BY plant_id, model_version, fecha ORDER BY issued_at DESC, forecast_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY plant_id, model_version, fecha ORDER BY issued_at DESC, forecast_id DESC
+    ) = 1
 ),
 pairs AS (
     SELECT f.plant_id, model_version, reading_date, frio_kw AS actual, prediccion_frio_kw AS prediction,

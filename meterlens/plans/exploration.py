@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlens.config import DAY_KEY, PLANT, TARGET
 from meterlens.functions.cells import mixed_number
 from meterlens.jobs.exports import write_profile
+from meterlens.models.per_plant import inflation_per_plant
 from meterlens.operators import correlation, distributions, profiling
 from meterlens.operators.cleaning import coerce_numeric
 from meterlens.operators.rows import filter_below
 from meterlens.operators.series import ordered_series
-from meterlens.sources.tables import METERS, load_table
+from meterlens.sources.tables import METERS, NUMERIC_METERS, load_table
 from meterlens.sources.workspace import run_folder
 
 _BY_SCOPE = (PLANT, "day_scope")
@@ -113,6 +114,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(_numeric_days(spark, data_dir), METERS)
 
 
+def plant_variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a plant's gap-free meters its other ones nearly or fully explain."""
+    return inflation_per_plant(_days(spark, data_dir), NUMERIC_METERS)
+
+
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 meters of each plant that move most closely with its refrigeration."""
     return correlation.top_correlations(_numeric_days(spark, data_dir), METERS)

@@ -14,7 +14,8 @@ _SCOPED = """scoped AS (
 )"""
 _RANKED_CORRELATIONS = f"""{DAY_CELLS},
 correlations AS (
-    SELECT plant_id, metric, count(mixed_value + frio_kw) AS pair_count, {pearson("mixed_value", "frio_kw")} AS pearson_r
+    SELECT plant_id, metric, count(mixed_value + frio_kw) AS pair_count,
+           {pearson("mixed_value", "frio_kw")} AS pearson_r
     FROM day_cells WHERE metric != 'frio_kw' GROUP BY ALL
 ),
 ranked AS (

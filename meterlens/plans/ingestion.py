@@ -1,10 +1,12 @@
 """Queries that read delivered files and keep or hand over the daily table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.jobs import exports, ingest
 from meterlens.jobs.merge import DailyTable
-from meterlens.operators import audits
+from meterlens.operators import file_audits
+from meterlens.operators.daily_cells import widen_cells
 from meterlens.sources.catalog import load_catalog
 from meterlens.sources.daily_csv import csv_records
 from meterlens.sources.tables import load_table
@@ -21,12 +23,12 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_meter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of meter sheets with their date and time spelled out, as an on-site collector would send them."""
     rows = meter_rows(read_workbooks(load_table(spark, data_dir, "workbooks")))
-    return rows.selectExpr("* EXCEPT (cells)", "size(cells) AS filled_cells")
+    return rows.withColumn("filled_cells", F.size("cells")).drop("cells")
 
 
 def workbook_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sheets of the uploaded workbooks are usable, why the others are not, and the days each closes."""
-    return audits.sheet_audit(read_workbooks(load_table(spark, data_dir, "workbooks")))
+    return file_audits.sheet_audit(read_workbooks(load_table(spark, data_dir, "workbooks")))
 
 
 def build_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +41,15 @@ def read_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_daily_files(load_table(spark, data_dir, "daily_files"), run_folder(spark, "daily-files"))
 
 
+def import_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide, numeric daily table that the plants' overlapping CSV exports add up to."""
+    cells = ingest.import_daily_files(load_table(spark, data_dir, "daily_files"), run_folder(spark, "imported-days"))
+    return widen_cells(cells, load_catalog(spark, data_dir))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, dates, column types and refrigeration column of every exported daily table."""
-    return audits.file_overview(csv_records(load_table(spark, data_dir, "daily_files")))
+    return file_audits.file_overview(csv_records(load_table(spark, data_dir, "daily_files")))
 
 
 def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:

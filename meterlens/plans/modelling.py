@@ -5,33 +5,31 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DAY_KEY, DEFAULT_SPLIT, FEATURES_PER_SELECTOR, LABEL, PREDICTION, SPLIT
 from meterlens.errors import NoTrainingRows
-from meterlens.functions.sql import quote, text_literal
 from meterlens.jobs import end_to_end, experiments, prepare, train
-from meterlens.models import selection
+from meterlens.models import per_plant, selection
 from meterlens.models.design import Design
 from meterlens.models.linear import Lasso, Ridge
 from meterlens.models.scaler import SCALER_SCHEMA, RobustScaler
 from meterlens.models.trees import BOOSTED_DEEP, BOOSTED_LEAFWISE, SELECTION_FOREST, Boosting, Forest
 from meterlens.operators import provenance
-from meterlens.operators.columns import training_frame
+from meterlens.operators.columns import at_position, stack_columns, training_frame
 from meterlens.operators.evaluation import with_residuals
 from meterlens.operators.rows import union_batches
 from meterlens.operators.scoring import FORECAST_SCHEMA
+from meterlens.plans import Query
 from meterlens.session import small_frame, spread
 from meterlens.sources.tables import FEATURES, fields, load_table
 from meterlens.sources.workspace import run_folder, store
 
 log = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 _DAY = "plant_id long, reading_date date"
 _PREDICTIONS = f"{_DAY}, {LABEL} double, {PREDICTION} double"
 _IMPORTANCES = "feature string, importance double, importance_rank int, selected boolean"
-_ELIMINATIONS = "feature string, selected boolean, removed_in_round int"
 
 
 def _empty_without_training_rows(schema: str) -> Callable[[Query], Query]:
@@ -101,15 +99,20 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a random forest relies on them."""
     shares = SELECTION_FOREST.importances(_training_rows(spark, data_dir), FEATURES)
     ranking = enumerate(selection.ranked(shares), 1)
-    return small_frame(spark, [(name, shares[name], n, n <= FEATURES_PER_SELECTOR) for n, name in ranking], _IMPORTANCES)
+    rows = [(name, shares[name], rank, rank <= FEATURES_PER_SELECTOR) for rank, name in ranking]
+    return small_frame(spark, rows, _IMPORTANCES)
 
 
-@_empty_without_training_rows(_ELIMINATIONS)
+@_empty_without_training_rows(selection.ELIMINATION_SCHEMA)
 def recursive_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features left after dropping the weakest of a linear fit again and again, and when the others went."""
-    removed = selection.recursive_elimination(Design.of(_training_rows(spark, data_dir), FEATURES))
-    steps = {name: step for step, name in enumerate(removed, 1)}
-    return small_frame(spark, [(name, name not in steps, steps.get(name)) for name in FEATURES], _ELIMINATIONS)
+    steps = selection.elimination_steps(Design.of(_training_rows(spark, data_dir), FEATURES))
+    return small_frame(spark, steps, selection.ELIMINATION_SCHEMA)
+
+
+def plant_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that recursive elimination keeps for each plant alone, and when the others went."""
+    return per_plant.eliminate_per_plant(_training_rows(spark, data_dir), FEATURES)
 
 
 @_empty_without_training_rows(selection.SELECTION_SCHEMA)
@@ -126,10 +129,16 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected features of every train and test day, raw and scaled, prepared from the raw daily table."""
     prepared = prepare.prepare_training_data(load_table(spark, data_dir, "plant_days"), run_folder(spark, "prepared"))
     scales = prepared.scaler().scales
-    values = ", ".join(f"{text_literal(s.feature)}, double({quote(s.feature)}), {s.sql}" for s in scales)
-    stacked = f"stack({len(scales)}, {values}) AS (feature, raw_value, scaled_value)"
-    cells = prepared.dataset().where(DEFAULT_SPLIT.is_used).selectExpr(*DAY_KEY, SPLIT, LABEL, stacked)
-    return cells.select(*DAY_KEY, "feature", SPLIT, "raw_value", "scaled_value", LABEL)
+    features, centers, spreads = zip(*((scale.feature, scale.center, scale.spread) for scale in scales))
+    cells = stack_columns(prepared.dataset().where(DEFAULT_SPLIT.is_used), features, keep=[*DAY_KEY, SPLIT, LABEL])
+    return cells.select(
+        *DAY_KEY,
+        at_position(features).alias("feature"),
+        SPLIT,
+        F.col("value").alias("raw_value"),
+        ((F.col("value") - at_position(centers)) / at_position(spreads)).alias("scaled_value"),
+        LABEL,
+    )
 
 
 @_empty_without_training_rows(_PREDICTIONS)

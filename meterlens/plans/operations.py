@@ -1,6 +1,7 @@
 """Queries on models in use: their registry, their forecasts, and the logs of both."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DEFAULT_SPLIT, PLANT, PREDICTION
 from meterlens.jobs import forecast
@@ -34,11 +35,16 @@ def resolve_latest_model(spark: SparkSession, data_dir: str, version: str = regi
     """Each plant's numerically latest model, or a named version, and whether it can be loaded."""
     folder = run_folder(spark, "resolved-models")
     models = forecast.choose_models(*load_registry(spark, data_dir), folder, version)
-    statuses = models.selectExpr("* EXCEPT (intercept, terms)", "array_size(terms) AS term_count")
+    statuses = models.withColumn("term_count", F.array_size("terms")).drop("intercept", "terms")
     report(statuses.where("model_status != 'ok'"), f"{folder}/unusable", f"plants cannot load version '{version}'")
     return statuses
 
 
+def live_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features that weigh most in each plant's latest model."""
+    return scoring.strongest_terms(registry.usable_models(registry.resolve_models(*load_registry(spark, data_dir))))
+
+
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example in the input order of its plant's model, with 0 for the features it lacks."""
     examples, folder = load_table(spark, data_dir, "model_rows"), run_folder(spark, "aligned")
@@ -75,7 +81,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of each plant's issued forecasts in 30 bins."""
     residuals = evaluation.with_residuals(_forecast_pairs(spark, data_dir))
-    stored = materialize(residuals.select(PLANT, "forecast_id", PREDICTION, "residual"), "residuals")
+    stored = materialize(residuals.select(PLANT, "forecast_id", PREDICTION, "residual"))
     return evaluation.residual_histogram(stored, [PLANT])
 
 

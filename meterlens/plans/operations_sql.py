@@ -24,6 +24,13 @@ FROM (SELECT DISTINCT plant_id FROM model_registry)
 LEFT JOIN latest USING (plant_id) LEFT JOIN model_files USING (model_path)
 """
 
+LIVE_MODEL_COEFFICIENTS = f"""
+WITH {MODELS}
+SELECT plant_id, model_version, feature,
+       row_number() OVER (PARTITION BY plant_id ORDER BY abs(coef) DESC, feature)::INT AS coef_rank, coef
+FROM latest JOIN model_terms USING (model_path) QUALIFY coef_rank <= 10
+"""
+
 ALIGN_FEATURES = f"""
 WITH {MODELS}
 SELECT plant_id, reading_date, term_no, feature, coalesce({_INPUT}, 0) AS feature_value, {_INPUT} IS NULL AS zero_filled
@@ -67,7 +74,8 @@ placed AS (
     SELECT plant_id, prediction, least(floor((miss - low) * 30 / (high - low)), 29)::INT AS bin_no
     FROM pairs JOIN spans USING (plant_id)
 )
-SELECT plant_id, bin_no, low + bin_no * (high - low) / 30 AS bin_low, low + (bin_no + 1) * (high - low) / 30 AS bin_high,
+SELECT plant_id, bin_no, low + bin_no * (high - low) / 30 AS bin_low,
+       low + (bin_no + 1) * (high - low) / 30 AS bin_high,
        count(prediction) AS pair_count, avg(prediction) AS mean_prediction
 FROM bins LEFT JOIN placed USING (plant_id, bin_no) GROUP BY ALL
 """

@@ -1,6 +1,7 @@
 """Queries that clean the daily table and derive features from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DAY_KEY, HISTORY_ROWS, INGEST_MAX_MISSING, LABEL, PLANT, SPLIT, TARGET
 from meterlens.functions.names import UNNAMED
@@ -73,8 +74,8 @@ def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, trailing means and the label counted in calendar days, so that they are null across gaps."""
     history = features.history_features(_possible_cooling(spark, data_dir), calendar=True)
-    recent = series.over(frame=f"RANGE {HISTORY_ROWS - 1} PRECEDING")
-    return series.next_day_target(history.selectExpr("*", f"int(count(1) {recent}) AS days_in_30"), calendar=True)
+    recent_days = F.count("*").over(series.calendar_days(1 - HISTORY_ROWS, 0)).cast("int")
+    return series.next_day_target(history.withColumn("days_in_30", recent_days), calendar=True)
 
 
 def next_day_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Queries over the sheet rows that on-site collectors send."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DAY_KEY
-from meterlens.operators import audits, closings, correlation, features, profiling
+from meterlens.operators import closings, correlation, counters, features, profiling, sheet_audits
 from meterlens.sources.catalog import load_catalog
 from meterlens.sources.tables import load_table
 
@@ -18,59 +19,59 @@ def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_closing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that hold a day's totals, with their dates and a flag on doubtful times."""
-    return audits.flagged_closing_rows(_rows(spark, data_dir))
+    return sheet_audits.flagged_closing_rows(_rows(spark, data_dir))
 
 
 def sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days every file and sheet closes, and how many of them no other file overrides."""
-    return audits.sheet_coverage(_rows(spark, data_dir))
+    return sheet_audits.sheet_coverage(_rows(spark, data_dir))
 
 
 def latest_closing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the closing row that counts for each plant, sheet and day, and where it stands."""
-    return _winners(spark, data_dir).selectExpr(*DAY_KEY, "sheet", "inline(cells)", "file_name", "row_no")
+    return _winners(spark, data_dir).select(*DAY_KEY, "sheet", F.inline("cells"), "file_name", "row_no")
 
 
 def join_sheets_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheets' closing readings side by side, one row per plant and day."""
     catalog = load_catalog(spark, data_dir)
     winners = closings.closing_winners(closings.catalog_sheets(_rows(spark, data_dir), catalog))
-    return closings.widen(winners, catalog, sheet_count="int(count(1))")
+    return closings.widen(winners, catalog, sheet_count=F.count("*").cast("int"))
 
 
 def overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals on which a plant's files disagree, with the figure kept and the one received last."""
-    return audits.overlap_conflicts(_rows(spark, data_dir))
+    return sheet_audits.overlap_conflicts(_rows(spark, data_dir))
 
 
 def missing_closing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that a sheet never closes, and that the daily table therefore lacks."""
-    return audits.missing_closing_runs(_rows(spark, data_dir))
+    return sheet_audits.missing_closing_runs(_rows(spark, data_dir))
 
 
 def sheet_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters that appear in or vanish from a sheet between one file and the next."""
-    return audits.layout_drift(_rows(spark, data_dir))
+    return sheet_audits.layout_drift(_rows(spark, data_dir))
 
 
 def meter_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that its name gives each meter of each plant."""
-    return audits.classify_meters(_rows(spark, data_dir))
+    return sheet_audits.classify_meters(_rows(spark, data_dir))
 
 
 def error_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's spreadsheet errors per meter, per sheet and in total."""
-    return audits.error_token_counts(_rows(spark, data_dir))
+    return sheet_audits.error_token_counts(_rows(spark, data_dir))
 
 
 def parse_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text cell as an error flag, a plain number and a comma-decimal number."""
-    return audits.parse_text_cells(_rows(spark, data_dir))
+    return sheet_audits.parse_text_cells(_rows(spark, data_dir))
 
 
 def totalizer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a counter fell back, so that its closing reading is not the day's total."""
-    return audits.totalizer_faults(_rows(spark, data_dir))
+    return counters.totalizer_faults(_rows(spark, data_dir))
 
 
 def plant_meter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

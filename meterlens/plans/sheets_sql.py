@@ -159,14 +159,16 @@ grid AS (
 ),
 sourced AS (
     SELECT plant_id, reading_date, sheet, heading,
-           coalesce(max(t.reading_date) OVER (meter ORDER BY reading_date), min(t.reading_date) OVER meter) AS source_date
+           coalesce(max(t.reading_date) OVER (meter ORDER BY reading_date),
+                    min(t.reading_date) OVER meter) AS source_date
     FROM grid LEFT JOIN totals t USING (plant_id, reading_date, sheet, heading)
     WINDOW meter AS (PARTITION BY plant_id, sheet, heading)
 )
 SELECT plant_id, reading_date, sheet, heading, cell_value AS filled_value,
        CASE sign(source_date - reading_date) WHEN 0 THEN 'read' WHEN -1 THEN 'forward' ELSE 'backward' END AS origin,
        source_date
-FROM sourced JOIN (SELECT * RENAME (reading_date AS source_date) FROM totals) USING (plant_id, sheet, heading, source_date)
+FROM sourced
+JOIN (SELECT * RENAME (reading_date AS source_date) FROM totals) USING (plant_id, sheet, heading, source_date)
 """
 
 NAMED_METER_FEATURES = f"""

@@ -1,11 +1,11 @@
 """Queries that backfill a streaming job from the stored tables and return its output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.jobs.forecast import choose_models
-from meterlens.models.store import load_registry
-from meterlens.sources.catalog import load_catalog
 from meterlens.sources.workspace import run_folder
+from meterlens.streaming.base import IncrementalJob
 from meterlens.streaming.closings import DailyClosings, WorkbookArrivals
 from meterlens.streaming.features import RollingFeatures
 from meterlens.streaming.feeds import replay_table
@@ -13,40 +13,36 @@ from meterlens.streaming.forecasts import ForecastErrors, NextDayForecast
 from meterlens.streaming.quality import FeedQuality
 
 
+def _backfill(kind: type[IncrementalJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.for_tables(spark, run_folder(spark, kind.__name__), data_dir)
+    return job.catch_up(job.subscribe(partial(replay_table, spark, data_dir)))
+
+
 def stream_daily_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's daily totals, kept current as sheet rows arrive late, twice or corrected."""
-    job = DailyClosings(spark, run_folder(spark, "daily-closings"))
-    return job.catch_up(replay_table(spark, data_dir, "sheet_rows"))
+    return _backfill(DailyClosings, spark, data_dir)
 
 
 def stream_workbook_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's daily refrigeration, kept current as workbooks are uploaded."""
-    job = WorkbookArrivals(spark, run_folder(spark, "workbook-arrivals"))
-    return job.catch_up(replay_table(spark, data_dir, "workbooks"))
+    return _backfill(WorkbookArrivals, spark, data_dir)
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, trailing means and labels, revised whenever a day comes late."""
-    job = RollingFeatures(spark, run_folder(spark, "rolling-features"))
-    return job.catch_up(replay_table(spark, data_dir, "plant_days"))
+    return _backfill(RollingFeatures, spark, data_dir)
 
 
 def stream_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's forecast for tomorrow, kept current as its sheet rows arrive."""
-    folder = run_folder(spark, "live-forecasts")
-    models = choose_models(*load_registry(spark, data_dir), folder)
-    job = NextDayForecast(spark, folder, load_catalog(spark, data_dir), models)
-    return job.catch_up(replay_table(spark, data_dir, "sheet_rows"))
+    return _backfill(NextDayForecast, spark, data_dir)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly forecast errors per plant and version, kept current as forecasts and readings arrive."""
-    job = ForecastErrors(spark, run_folder(spark, "forecast-errors"))
-    forecasts, days = replay_table(spark, data_dir, "forecast_log"), replay_table(spark, data_dir, "plant_days")
-    return job.catch_up(job.events(forecasts, days))
+    return _backfill(ForecastErrors, spark, data_dir)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, blanks, errors and delay in every plant's feed, day by day."""
-    job = FeedQuality(spark, run_folder(spark, "feed-quality"))
-    return job.catch_up(replay_table(spark, data_dir, "sheet_rows"))
+    return _backfill(FeedQuality, spark, data_dir)

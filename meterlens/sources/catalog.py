@@ -1,5 +1,6 @@
 """The meter catalog: which sheet and heading each column of the daily table comes from."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from meterlens.sources.tables import METERS, load_table
 
 # A catalog becomes the columns of a table, so it has to stay this small.
 MAX_METER_COLUMNS = 1000
+# The sheet of a metric that was not read from one, such as a computed total.
+NO_SHEET = ""
 
 
 class Meter(NamedTuple):
@@ -20,7 +23,7 @@ class Meter(NamedTuple):
     @property
     def metric(self) -> str:
         """The meter's spreadsheet name."""
-        return f"{self.sheet}_{self.heading}"
+        return self.heading if self.sheet == NO_SHEET else f"{self.sheet}_{self.heading}"
 
 
 def read_catalog(meters: DataFrame) -> list[Meter]:
@@ -31,7 +34,7 @@ def read_catalog(meters: DataFrame) -> list[Meter]:
     return [Meter(*row) for row in rows]
 
 
-def load_catalog(spark: SparkSession, data_dir: str) -> list[Meter]:
-    """The catalog of the `plant_days` table, in the order of its columns."""
+def load_catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] = METERS) -> list[Meter]:
+    """The catalog entries of these columns of the `plant_days` table, in the same order."""
     by_column = {meter.column: meter for meter in read_catalog(load_table(spark, data_dir, "meters"))}
-    return [by_column[name] for name in METERS]
+    return [by_column[name] for name in columns]

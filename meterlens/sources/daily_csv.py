@@ -15,13 +15,16 @@ from meterlens.sources.files import scan_files
 # A field is an optional quoted part and then anything up to a comma, LF or CRLF.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A record may follow a byte-order mark and empty lines.
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
+_FILE = ("file_id", "plant_id", "file_name")
+
 
 def scan_daily_files(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 .csv files at or below a path, in the shape of the `daily_files` table."""
-    files = scan_files(spark, path, "*.csv")
-    return files.selectExpr("file_id", "plant_id", "file_name", "make_valid_utf8(string(content)) AS csv_text")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return scan_files(spark, path, "*.csv").select(*_FILE, text.alias("csv_text"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -39,34 +42,43 @@ def csv_records(files: DataFrame) -> DataFrame:
     `rejection` tells why a record is not valid. A file without records gives one row with a null
     `record_no`, so that it can still be described.
     """
-    split = spread(files).select("file_id", "plant_id", "file_name", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("records"))
-    headed = split.withColumn("header", _fields(F.get("records", 0)))
-    records = headed.selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(slice(records, 2, size(records))) AS (position, record)"
+    cut = spread(files).select(*_FILE, F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("records"))
+    body = F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("position", "record")
+    rejection = (
+        F.when(F.col("record").isNull(), None)
+        .when(F.col("reading_date").isNull(), "invalid date")
+        .when(F.size("fields") > F.size("header"), "more fields than the header")
     )
-    parsed = records.withColumn("fields", _fields(F.col("record")))
-    return parsed.withColumn("reading_date", exact_date(F.get("fields", 0))).selectExpr(
-        "* EXCEPT (position)",
-        "position + 1 AS record_no",
-        "CASE WHEN record IS NULL THEN NULL WHEN reading_date IS NULL THEN 'invalid date' "
-        "WHEN size(fields) > size(header) THEN 'more fields than the header' END AS rejection",
+    return (
+        cut.withColumn("header", _fields(F.get("records", 0)))
+        .select(*_FILE, "header", body)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("reading_date", exact_date(F.get("fields", 0)))
+        .withColumns({"record_no": F.col("position") + 1, "rejection": rejection})
+        .drop("position")
     )
 
 
+def valid_fields() -> Column:
+    """The fields of a valid record, else null. A filter would be pushed down and parse every record twice."""
+    return F.when(F.col("rejection").isNull(), F.col("fields"))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The invalid records as written, with their file and the reason."""
-    rejected = records.where("rejection IS NOT NULL")
-    return rejected.select("file_id", "plant_id", "file_name", "record_no", "rejection", "record")
+    return records.where("rejection IS NOT NULL").select(*_FILE, "record_no", "rejection", "record")
 
 
 def csv_cells(records: DataFrame) -> DataFrame:
     """One row per filled meter field of a valid record, with its value if it is a plain number."""
-    cells = records.selectExpr(
-        "file_id", "record_no", "plant_id", "reading_date", "header",
-        "posexplode(if(rejection IS NULL, fields, NULL)) AS (position, raw_text)",
-    )
-    filled = cells.where("position > 0 AND raw_text != ''").selectExpr(
-        "file_id", "record_no", "position + 1 AS col_no", "plant_id", "reading_date",
-        "header[position] AS metric", "raw_text",
+    fields = records.select("*", F.posexplode(valid_fields()).alias("position", "raw_text"))
+    return fields.where("position > 0 AND raw_text != ''").select(
+        "file_id",
+        "record_no",
+        (F.col("position") + 1).alias("col_no"),
+        "plant_id",
+        "reading_date",
+        F.get("header", "position").alias("metric"),
+        "raw_text",
+        plain_number(F.col("raw_text")).alias("cell_number"),
     )
-    return filled.withColumn("cell_number", plain_number(F.col("raw_text")))

@@ -1,6 +1,7 @@
 """Whole files as rows, for formats that cannot be split."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SINGLE_PLANT_ID = 0
 
@@ -12,11 +13,11 @@ def scan_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
     taken as those of a single plant.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True).load(path)
-    plant = "try_cast(regexp_extract(path, '/plant_id=(-?[0-9]+)/', 1) AS long)"
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        f"coalesce({plant}, {SINGLE_PLANT_ID}) AS plant_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS modified_at",
+    plant = F.regexp_extract("path", "/plant_id=(-?[0-9]+)/", 1).try_cast("long")
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.coalesce(plant, F.lit(SINGLE_PLANT_ID)).alias("plant_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
         "content",
     )

@@ -2,19 +2,22 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlens.functions.sql import quoted
+from meterlens.functions.quoting import quoted
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.session import small_frame
 from meterlens.sources.workspace import child_names, is_complete
 
 # Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on.
 _FOLD_EVERY = 8
+_MAX_DATE_RANGES = 16
 
 
 def _span(version: int) -> int:
@@ -32,16 +35,23 @@ def _folders_between(after: int, version: int) -> Iterator[int]:
         version -= _span(version)
 
 
-def in_months_of(rows: DataFrame, day: str) -> str:
-    """A SQL condition on the date column `day` that covers just the months in which these rows fall."""
-    months = rows.selectExpr(f"sort_array(collect_set(trunc({day}, 'month')))").first()[0]
-    runs: list[list[date]] = []
-    for month in months:
-        if runs and (month - runs[-1][-1]).days <= 31:
-            runs[-1].append(month)
-        else:
-            runs.append([month])
-    return " OR ".join(f"{day} BETWEEN DATE '{run[0]}' AND last_day(DATE '{run[-1]}')" for run in runs) or "false"
+def on_dates_of(rows: DataFrame, day: str) -> Column:
+    """A few ranges of the date column `day` that cover all dates of these rows.
+
+    Parquet scans skip by such ranges. Where dates are scattered, the shortest gaps are bridged.
+    """
+    dates = rows.agg(F.sort_array(F.collect_set(day))).first()[0]
+    if not dates:
+        return F.lit(False)
+    steps = {place: (later - earlier).days for place, (earlier, later) in enumerate(pairwise(dates), 1)}
+    gaps = sorted((place for place, days in steps.items() if days > 1), key=steps.get, reverse=True)
+    runs = pairwise([0, *sorted(gaps[: _MAX_DATE_RANGES - 1]), len(dates)])
+    return reduce(or_, (F.col(day).between(dates[first], dates[end - 1]) for first, end in runs))
+
+
+def _same(keys: Sequence[str], left: str, right: str) -> list[Column]:
+    """Join conditions between two aliased frames under which null is a key like any other."""
+    return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
 
 
 @dataclass(frozen=True)
@@ -66,24 +76,35 @@ class KeyedTable:
         versions = sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
         return next((version for version in versions if is_complete(self.spark, self._folder(version))), 0)
 
-    def read(self, version: int | None = None, where: str = "true", among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The table as of a version, by default the newest.
 
-        `where` is a condition on key columns and `among` a frame of key columns to look up. Both
-        apply before the newest rows are picked.
+        `where` is a condition on key columns and `among` a frame of key columns to look up.
+        Replaced rows are left out by an anti join, so that a large table with few changes since
+        its last fold is read without a shuffle.
         """
         versions = list(_folders_between(0, self.version() if version is None else version))
-        rows = self._scan(versions).where(where)
+        rows = self._scan(versions, where).alias("stored")
         if among is not None:
-            matches = F.expr(" AND ".join(f"stored.{key} <=> wanted.{key}" for key in among.columns))
-            rows = rows.alias("stored").join(among.distinct().alias("wanted"), matches, "left_semi")
+            rows = rows.join(among.distinct().alias("wanted"), _same(among.columns, "stored", "wanted"), "left_semi")
         if len(versions) > 1:
-            rows = dedup_keep_last(rows, self.keys, ["version"])
+            replaced = [*_same(self.keys, "stored", "changed"), F.col("stored.version") < F.col("changed.version")]
+            rows = rows.join(self._scan(versions[:-1], where).alias("changed"), replaced, "left_anti")
         return self._in_table_order(rows)
 
-    def stored_keys(self, version: int, where: str = "true") -> DataFrame:
-        """The keys present as of a version, by a plain scan; a key that was replaced may come twice."""
-        return self._scan(list(_folders_between(0, version))).where(where).select(*self.keys)
+    def news(self, rows: DataFrame, version: int, where: Column, later_by: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key a version lacks, or that sort after its stored row by the `later_by` columns.
+
+        Only the stored rows that meet `where` are looked at.
+        """
+        known = _same(self.keys, "stored", "arrived")
+        if later_by:
+            stored, arrived = (F.struct([f"{side}.{name}" for name in later_by]) for side in ("stored", "arrived"))
+            known.append(stored >= arrived)
+        history = self._scan(list(_folders_between(0, version)), where)
+        return rows.alias("arrived").join(history.alias("stored"), known, "left_anti")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, which must be unique by key.
@@ -106,11 +127,12 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, versions: Sequence[int], where: Column | None = None) -> DataFrame:
         schema = f"{self.schema}, version int"
         if not versions:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+        return rows if where is None else rows.where(where)
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*quoted(StructType.fromDDL(self.schema).names))
+        return rows.select(quoted(StructType.fromDDL(self.schema).names))

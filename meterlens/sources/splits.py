@@ -1,9 +1,9 @@
 """Stored train and test sets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import SPLIT
-from meterlens.functions.sql import text_literal
 
 
 def store_splits(df: DataFrame, path: str) -> None:
@@ -16,4 +16,4 @@ def store_splits(df: DataFrame, path: str) -> None:
 
 def load_split(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One stored split; the rows of the others are not read."""
-    return spark.read.parquet(path).where(f"{SPLIT} = {text_literal(name)}")
+    return spark.read.parquet(path).where(F.col(SPLIT) == name)

@@ -5,6 +5,8 @@ time. Tasks only unpack cells; what the cells mean is worked out afterwards in S
 """
 
 from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlens.functions.cells import cell_under
 from meterlens.functions.dates import serial_clock, serial_date
-from meterlens.functions.sql import text_literal
 from meterlens.session import spread
 from meterlens.sources.files import scan_files
 from meterlens.sources.xlsx import read_sheets
@@ -91,7 +92,7 @@ def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
     """One row per filled cell below the headings."""
-    return decoded.selectExpr("workbook_id", "plant_id", "sheet", "row_no", "inline(cells)")
+    return decoded.select("workbook_id", "plant_id", "sheet", "row_no", F.inline("cells"))
 
 
 def workbook_problems(decoded: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def workbook_problems(decoded: DataFrame) -> DataFrame:
 
 def has_headings(required: Sequence[str] = (DAY_HEADING, TIME_HEADING)) -> Column:
     """Whether a decoded row's sheet has all of these exact headings."""
-    return F.expr(" AND ".join(f"array_contains(headings, {text_literal(heading)})" for heading in required))
+    return reduce(and_, (F.array_contains("headings", heading) for heading in required))
 
 
 def keep_meter_sheets(decoded: DataFrame, required: Sequence[str] = (DAY_HEADING, TIME_HEADING)) -> DataFrame:
@@ -111,16 +112,13 @@ def keep_meter_sheets(decoded: DataFrame, required: Sequence[str] = (DAY_HEADING
 
 def split_off_day_and_time(decoded: DataFrame) -> DataFrame:
     """Move the date and time cells into the text columns `dia` and `hora`, spelling out serial numbers."""
-    day, time = text_literal(DAY_HEADING), text_literal(TIME_HEADING)
-    day_cell, time_cell = cell_under(DAY_HEADING), cell_under(TIME_HEADING)
+    day, time = cell_under(DAY_HEADING), cell_under(TIME_HEADING)
+    readings = F.filter("cells", lambda cell: ~cell["heading"].isin(DAY_HEADING, TIME_HEADING))
     return decoded.withColumns(
         {
-            "dia": F.coalesce(day_cell["cell_text"], serial_date(day_cell["cell_number"]).cast("string")),
-            "hora": F.coalesce(time_cell["cell_text"], serial_clock(time_cell["cell_number"])),
-            "cells": F.expr(
-                f"transform(filter(cells, c -> c.heading NOT IN ({day}, {time})), "
-                "c -> struct(c.heading, c.cell_number, c.cell_text))"
-            ),
+            "dia": F.coalesce(day["cell_text"], serial_date(day["cell_number"]).cast("string")),
+            "hora": F.coalesce(time["cell_text"], serial_clock(time["cell_number"])),
+            "cells": F.transform(readings, lambda cell: cell.dropFields("col_no")),
         }
     )
 

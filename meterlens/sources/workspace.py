@@ -61,9 +61,10 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute a frame once and cut its lineage, in a way that survives the loss of executors."""
-    return store(df, run_folder(df.sparkSession, name))
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage. It is kept in the shared folder, so it outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -74,7 +75,7 @@ def write_json(df: DataFrame, path: str) -> None:
 def report(findings: DataFrame, path: str, what: str) -> int:
     """Write findings as JSON lines, warn if there are any, and return how many there are."""
     written = Observation()
-    write_json(findings.observe(written, F.expr("count(1) AS findings")), path)
+    write_json(findings.observe(written, F.count("*").alias("findings")), path)
     count = written.get["findings"]
     if count:
         log.warning("%d %s; see %s", count, what, path)

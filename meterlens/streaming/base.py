@@ -1,9 +1,9 @@
 """Running an incremental job exactly once per micro-batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlens.session import in_parallel
 from meterlens.sources.keyed_table import KeyedTable
 
+# Gives the stream of the input table with a name.
+Feed = Callable[[str], DataFrame]
+
 
 class IncrementalJob(ABC):
     """A stream's stored tables and its checkpoint, all below one folder.
@@ -23,6 +26,15 @@ class IncrementalJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def for_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        """The job, set up with whichever static tables of `data_dir` it needs."""
+        return cls(spark, folder)
+
+    @abstractmethod
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The stream that this job consumes."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Take the tables from `version` to the next one."""

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, PLANT, TARGET
 from meterlens.functions.names import ENERGY_SHEET, TARGET_HEADING
@@ -21,16 +22,16 @@ from meterlens.operators.closings import (
 )
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.session import cached
-from meterlens.sources.keyed_table import in_months_of
+from meterlens.sources.keyed_table import on_dates_of
 from meterlens.sources.tables import SCHEMAS
 from meterlens.sources.workbooks import read_workbooks, workbook_problems
-from meterlens.streaming.base import IncrementalJob
+from meterlens.streaming.base import Feed, IncrementalJob
 
 log = logging.getLogger(__name__)
 
 
 class DailyClosings(IncrementalJob):
-    """The winning closing row per plant, sheet and date, from a stream of `sheet_rows`."""
+    """The winning closing row per plant, sheet and date."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -39,26 +40,29 @@ class DailyClosings(IncrementalJob):
         self.winners = self._table("winners", f"{WINNER_SCHEMA}, candidate_rows long", CLOSING_KEY, DATE)
         self.quarantine = self._table("quarantine", SCHEMAS["sheet_rows"], ROW_KEY)
 
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The sheet rows."""
+        return feed("sheet_rows")
+
     def apply(self, batch: DataFrame, version: int) -> None:
         """Let the closing rows that were never seen before compete with the stored winners."""
-        with cached(to_day(daily_close(batch)).dropDuplicates(list(ROW_KEY))) as arrived:
-            months, dated = in_months_of(arrived, DATE), arrived.where(f"{DATE} IS NOT NULL")
-            fresh = dated.join(self.seen.stored_keys(version, months), [*ROW_KEY, DATE], "left_anti")
-            stored = self.winners.read(version, months, among=dated.select(*CLOSING_KEY))
-            rivals = stored.unionByName(fresh.selectExpr(*CLOSING_KEY, *FILE_PRECEDENCE, "cells", "1L AS candidate_rows"))
-            winners = dedup_keep_last(rivals, CLOSING_KEY, FILE_PRECEDENCE, candidate_rows="sum(candidate_rows)")
-            undated = arrived.where(f"{DATE} IS NULL")
+        with cached(to_day(daily_close(batch)).distinct()) as arrived:
+            dates = on_dates_of(arrived, DATE)
+            dated, undated = arrived.where(F.isnotnull(DATE)), arrived.where(F.isnull(DATE))
+            fresh = self.seen.news(dated, version, dates)
+            stored = self.winners.read(version, dates, among=dated.select(*CLOSING_KEY))
+            rivals = stored.unionByName(fresh.withColumn("candidate_rows", F.lit(1)).select(stored.columns))
+            winners = dedup_keep_last(rivals, CLOSING_KEY, FILE_PRECEDENCE, candidate_rows=F.sum("candidate_rows"))
             self._advance(version, (self.seen, fresh), (self.winners, winners), (self.quarantine, undated))
 
     def result(self) -> DataFrame:
         """One row per value of a winning row."""
-        return closing_values(self.winners.read()).selectExpr(
-            *DAY_KEY, "sheet", "heading", "value AS total_value", "file_name", "candidate_rows"
-        )
+        values = closing_values(self.winners.read()).withColumnRenamed("value", "total_value")
+        return values.select(*DAY_KEY, "sheet", "heading", "total_value", "file_name", "candidate_rows")
 
 
 class WorkbookArrivals(IncrementalJob):
-    """Each plant's daily refrigeration, from a stream of `workbooks` in which every upload has its own id."""
+    """Each plant's daily refrigeration, from uploads that each have an id of their own."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -68,15 +72,19 @@ class WorkbookArrivals(IncrementalJob):
         problem_schema = f"{PLANT} long, {origin}, sheet string, problem string"
         self.unreadable = self._table("unreadable", problem_schema, ["workbook_id", "sheet"])
 
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The workbooks."""
+        return feed("workbooks")
+
     def apply(self, batch: DataFrame, version: int) -> None:
         """Decode the energy sheet of the new files and let its closing rows compete with the stored ones."""
         with cached(closings_and_problems(read_workbooks(batch, sheets={ENERGY_SHEET}))) as decoded:
-            closings = closing_rows(decoded).select(*DAY_KEY, *UPLOAD_PRECEDENCE, value_under(TARGET_HEADING).alias(TARGET))
-            per_workbook = dedup_keep_last(closings, [*DAY_KEY, "workbook_id"], ["row_no"], workbook_count="1L")
-            stored = self.series.read(version, in_months_of(closings, DATE), among=closings.select(*DAY_KEY))
-            series = dedup_keep_last(
-                stored.unionByName(per_workbook), DAY_KEY, UPLOAD_PRECEDENCE, workbook_count="sum(workbook_count)"
-            )
+            reading = value_under(TARGET_HEADING).alias(TARGET)
+            closings = closing_rows(decoded).select(*DAY_KEY, *UPLOAD_PRECEDENCE, reading)
+            per_workbook = dedup_keep_last(closings, [*DAY_KEY, "workbook_id"], ["row_no"], workbook_count=F.lit(1))
+            stored = self.series.read(version, on_dates_of(closings, DATE), among=closings.select(*DAY_KEY))
+            rivals = stored.unionByName(per_workbook)
+            series = dedup_keep_last(rivals, DAY_KEY, UPLOAD_PRECEDENCE, workbook_count=F.sum("workbook_count"))
             problems = workbook_problems(decoded)
             self._advance(version, (self.series, series), (self.unreadable, problems))
             if not problems.isEmpty():

@@ -1,32 +1,37 @@
 """History features that are revised when a day comes late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, LABEL, LAGS, PLANT, ROLLING_WINDOWS, TARGET
 from meterlens.operators.features import history_features
 from meterlens.operators.rows import dedup_keep_last, filter_below, union_batches
 from meterlens.operators.series import next_day_target
 from meterlens.sources.tables import fields
-from meterlens.streaming.base import IncrementalJob
+from meterlens.streaming.base import Feed, IncrementalJob
 
 _VALUES = (TARGET, *(f"lag_{n}" for n in LAGS), *(f"rolling_{n}" for n in ROLLING_WINDOWS), LABEL)
 
 
 class RollingFeatures(IncrementalJob):
-    """Lags, trailing means and labels, from a stream of `plant_days`."""
+    """Lags, trailing means and labels of every plant's refrigeration."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.features = self._table("features", f"{PLANT} long, {DATE} date, {fields(_VALUES, 'double')}", DAY_KEY)
 
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The daily totals."""
+        return feed("plant_days")
+
     def apply(self, batch: DataFrame, version: int) -> None:
         """Slot the new days into their plants' series, and write only the rows that come out different."""
-        arrived = filter_below(batch).selectExpr(*DAY_KEY, TARGET, "true AS is_new")
-        values = f"struct({', '.join(_VALUES)})"
+        arrived = filter_below(batch).select(*DAY_KEY, TARGET, F.lit(True).alias("is_new")).distinct()
         stored = self.features.read(version, among=arrived.select(PLANT))
-        days = union_batches(arrived, stored.selectExpr(*DAY_KEY, TARGET, "false AS is_new", f"{values} AS before"))
-        series = dedup_keep_last(days, DAY_KEY, ["is_new", TARGET])
-        revised = next_day_target(history_features(series)).where(f"NOT (before <=> {values})")
+        values = F.struct(*_VALUES)
+        days = union_batches(arrived, stored.select(*DAY_KEY, TARGET, values.alias("before")))
+        series = dedup_keep_last(days.repartition(PLANT), DAY_KEY, ["is_new", TARGET])
+        revised = next_day_target(history_features(series)).where(~F.col("before").eqNullSafe(values))
         self._advance(version, (self.features, revised))
 
     def result(self) -> DataFrame:

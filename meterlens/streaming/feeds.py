@@ -16,6 +16,11 @@ def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def follow_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream an input table whose folder keeps receiving files."""
+    return follow_folder(spark, table_path(data_dir, table), table)
+
+
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a stored table in several batches, to backfill a streaming job.
 

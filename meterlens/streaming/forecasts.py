@@ -1,20 +1,23 @@
 """Live forecasts, and their errors as the actual readings come in."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, LABEL, PLANT, PREDICTION
+from meterlens.jobs.forecast import choose_models
+from meterlens.models.store import load_registry
 from meterlens.operators.closings import (
     CLOSING_KEY,
     FILE_PRECEDENCE,
     WINNER_SCHEMA,
     catalog_sheets,
+    closing_rows,
     closing_winners,
     widen,
 )
-from meterlens.operators.columns import value_columns
 from meterlens.operators.evaluation import (
     FORECAST_KEY,
     ISSUE_ORDER,
@@ -22,96 +25,102 @@ from meterlens.operators.evaluation import (
     issued_forecasts,
     regression_metrics,
 )
-from meterlens.operators.features import scoring_examples
-from meterlens.operators.registry import usable_models
-from meterlens.operators.rows import attach_columns, dedup_keep_last, union_batches
+from meterlens.operators.features import model_inputs, scoring_examples
+from meterlens.operators.registry import usable_models, with_fleet_model
+from meterlens.operators.rows import attach_columns, dedup_keep_last, rank_within, union_batches
 from meterlens.operators.scoring import as_forecasts, predict
-from meterlens.session import cached
-from meterlens.sources.catalog import Meter
-from meterlens.sources.keyed_table import in_months_of
-from meterlens.streaming.base import IncrementalJob
+from meterlens.sources.catalog import Meter, load_catalog
+from meterlens.sources.keyed_table import on_dates_of
+from meterlens.streaming.base import Feed, IncrementalJob
+
+_MONTH = "month_start"
 
 
 class NextDayForecast(IncrementalJob):
-    """Every plant's forecast for the day after its latest one, from a stream of `sheet_rows`."""
+    """Every plant's forecast for the day after its latest one, by the resolved `models`."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Sequence[Meter], models: DataFrame):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.models = usable_models(models)
-        self.closings = self._table("closings", WINNER_SCHEMA, CLOSING_KEY)
-        self.forecasts = self._table(
-            "forecasts",
+        self.models = models
+        self.closings = self._table("closings", WINNER_SCHEMA, CLOSING_KEY, DATE)
+        forecast_schema = (
             f"{PLANT} long, fecha date, forecast_date date, history_days long, model_version string, "
-            "prediccion_frio_kw double",
-            [PLANT],
+            "prediccion_frio_kw double"
         )
+        self.forecasts = self._table("forecasts", forecast_schema, [PLANT])
+
+    @classmethod
+    def for_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        """The job with the meter catalog and the latest models of `data_dir`."""
+        return cls(spark, folder, load_catalog(spark, data_dir), choose_models(*load_registry(spark, data_dir), folder))
+
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The sheet rows."""
+        return feed("sheet_rows")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Score again the plants that sent closing rows.
+        """Store the closing rows that win, then score again the plants that sent any.
 
         Any late day can tip a meter over the limit of missing days, so a plant's whole series is used.
         """
-        with cached(closing_winners(catalog_sheets(batch, self.catalog))) as arrived:
-            plants = arrived.select(PLANT).distinct()
-            stored = self.closings.read(version, among=plants).withColumn("is_stored", F.lit(True))
-            rivals = union_batches(arrived, stored)
-            with cached(dedup_keep_last(rivals, CLOSING_KEY, [*FILE_PRECEDENCE, "is_stored"])) as winners:
-                # A plant that a correction leaves with too few days gets a row of nulls over its forecast.
-                forecasts = attach_columns(plants, self._latest_forecasts(winners), [PLANT])
-                self._advance(version, (self.closings, winners.where("is_stored IS NULL")), (self.forecasts, forecasts))
+        rows = catalog_sheets(batch, self.catalog)
+        dates = on_dates_of(closing_rows(rows), DATE)
+        winners = self.closings.news(closing_winners(rows), version, dates, later_by=FILE_PRECEDENCE)
+        self._advance(version, (self.closings, winners))
+
+        plants = closing_rows(rows).select(PLANT).distinct()
+        examples = scoring_examples(widen(self.closings.read(version + 1, among=plants), self.catalog))
+        latest = rank_within(examples, [PLANT], [F.desc(DATE)], "recency", top=1)
+        scored = predict(latest, usable_models(with_fleet_model(self.models, plants)), model_inputs(examples))
+        # A plant that a correction leaves with too few days gets a row of nulls over its forecast.
+        forecasts = attach_columns(plants, as_forecasts(scored, "history_days"), [PLANT])
+        self._advance(version, (self.forecasts, forecasts))
 
     def result(self) -> DataFrame:
         """One row per plant that has a usable model and enough history."""
         return self.forecasts.read().where("fecha IS NOT NULL")
 
-    def _latest_forecasts(self, winners: DataFrame) -> DataFrame:
-        latest = dedup_keep_last(scoring_examples(widen(winners, self.catalog)), [PLANT], [DATE])
-        features = value_columns(latest, (*DAY_KEY, "history_days"))
-        return as_forecasts(predict(latest, self.models, features), "history_days")
-
 
 class ForecastErrors(IncrementalJob):
-    """Monthly errors per plant and model version, from the stream that `events` makes."""
+    """Monthly errors per plant and model version."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        day = f"{PLANT} long, month_start date, {DATE} date"
+        day = f"{PLANT} long, {_MONTH} date, {DATE} date"
         forecast_schema = f"{day}, model_version string, {PREDICTION} double, issued_at timestamp, forecast_id long"
-        self.forecasts = self._table("forecasts", forecast_schema, [*FORECAST_KEY, "month_start"], DATE)
-        self.actuals = self._table("actuals", f"{day}, {LABEL} double", [*DAY_KEY, "month_start"], DATE)
-        self.errors = self._table(
-            "errors",
-            f"{PLANT} long, model_version string, month_start date, pair_count long, mae double, rmse double, "
-            "bias double",
-            [PLANT, "model_version", "month_start"],
+        self.forecasts = self._table("forecasts", forecast_schema, [*FORECAST_KEY, _MONTH], DATE)
+        self.actuals = self._table("actuals", f"{day}, {LABEL} double", [*DAY_KEY, _MONTH], DATE)
+        error_schema = (
+            f"{PLANT} long, model_version string, {_MONTH} date, pair_count long, mae double, rmse double, bias double"
         )
+        self.errors = self._table("errors", error_schema, [PLANT, "model_version", _MONTH])
 
     @staticmethod
     def events(forecast_log: DataFrame, days: DataFrame) -> DataFrame:
         """The streams of forecasts and of readings as one, in which either side of a pair may come first."""
         both = union_batches(issued_forecasts(forecast_log), actual_readings(days))
-        return both.withColumn("month_start", F.trunc(DATE, "month"))
+        return both.withColumn(_MONTH, F.trunc(DATE, "month"))
+
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The issued forecasts together with the daily totals."""
+        return self.events(feed("forecast_log"), feed("plant_days"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Measure again each plant's months that the batch touches, so a reissued forecast replaces its share."""
-        with cached(batch):
-            scope = {"where": in_months_of(batch, DATE), "among": batch.select(PLANT, "month_start")}
-            stored = self.forecasts.read(version, **scope).withColumn("is_stored", F.lit(True))
-            issued = union_batches(batch.where("forecast_id IS NOT NULL").drop(LABEL), stored)
-            latest = dedup_keep_last(issued, self.forecasts.keys, [*ISSUE_ORDER, "is_stored"])
-
-            read = batch.where("forecast_id IS NULL").selectExpr(*self.actuals.keys, LABEL, "true AS is_new")
-            readings = union_batches(read, self.actuals.read(version, **scope))
-            actuals = dedup_keep_last(readings, self.actuals.keys, ["is_new", LABEL])
-
-            errors = regression_metrics(attach_columns(latest, actuals, self.actuals.keys), self.errors.keys)
-            self._advance(
-                version,
-                (self.forecasts, latest.where("is_stored IS NULL")),
-                (self.actuals, actuals.where("is_new")),
-                (self.errors, errors),
-            )
+        """Store both sides, then measure again each plant's months that the batch touches.
+
+        A month is measured from its stored pairs, so a reissued forecast replaces the earlier one's share.
+        """
+        months = on_dates_of(batch, _MONTH)
+        issued = dedup_keep_last(batch.where("forecast_id IS NOT NULL"), self.forecasts.keys, ISSUE_ORDER)
+        latest = self.forecasts.news(issued, version, months, later_by=ISSUE_ORDER)
+        readings = batch.where("forecast_id IS NULL").groupBy(*self.actuals.keys).agg(F.max(LABEL).alias(LABEL))
+        self._advance(version, (self.forecasts, latest), (self.actuals, readings))
+
+        touched = batch.select(PLANT, _MONTH)
+        forecasts, actuals = (table.read(version + 1, months, touched) for table in (self.forecasts, self.actuals))
+        errors = regression_metrics(attach_columns(forecasts, actuals, self.actuals.keys), self.errors.keys)
+        self._advance(version, (self.errors, errors))
 
     def result(self) -> DataFrame:
         """One row per plant, version and month with a measured forecast."""

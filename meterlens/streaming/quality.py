@@ -1,28 +1,29 @@
 """Watching the feed of sheet rows for repeats, blanks, errors and delay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.config import PLANT
 from meterlens.functions.cells import REPORTED_ERROR_TOKENS, has_error_token
 from meterlens.functions.dates import utc_date
-from meterlens.functions.sql import aggregate
 from meterlens.operators.closings import ROW_KEY, closing_date
+from meterlens.operators.rows import union_batches
 from meterlens.session import cached
-from meterlens.sources.keyed_table import in_months_of
+from meterlens.sources.keyed_table import on_dates_of
 from meterlens.sources.tables import fields
-from meterlens.streaming.base import IncrementalJob
+from meterlens.streaming.base import Feed, IncrementalJob
 
 _RECEIVED = "received_date"
 _KEY = (PLANT, _RECEIVED)
-_ONCE_PER_ROW = ("distinct_rows", "blank_cells", "error_cells", "closing_rows")
-_COUNTS = ("deliveries", *_ONCE_PER_ROW)
+_COUNTS = ("deliveries", "distinct_rows", "blank_cells", "error_cells", "closing_rows")
 
 
 class FeedQuality(IncrementalJob):
-    """Counts per plant and UTC day of receipt, from a stream of `sheet_rows`.
+    """Counts per plant and UTC day of receipt.
 
-    A repeated row carries its first time of receipt, so repeats are only looked for in those months.
+    A repeated row carries its first time of receipt, so repeats are only looked for on those days.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,37 +34,41 @@ class FeedQuality(IncrementalJob):
         quality_schema = f"{key_schema}, {fields(_COUNTS, 'long')}, max_delay_days int"
         self.quality = self._table("quality", quality_schema, _KEY, _RECEIVED)
 
+    def subscribe(self, feed: Feed) -> DataFrame:
+        """The sheet rows."""
+        return feed("sheet_rows")
+
     def apply(self, batch: DataFrame, version: int) -> None:
         """Add every delivery to the stored counts, and everything else only for rows not seen before."""
         with cached(_measured_rows(batch)) as arrived:
-            months = in_months_of(arrived, _RECEIVED)
-            seen = self.seen.stored_keys(version, months).selectExpr("*", "true AS repeated")
-            rows = arrived.join(seen, [*ROW_KEY, _RECEIVED], "left")
-            additions = rows.selectExpr(
-                *_KEY, "deliveries", "max_delay_days", *(f"if(repeated, 0, {name}) AS {name}" for name in _ONCE_PER_ROW)
-            )
-            stored = self.quality.read(version, months, among=arrived.select(*_KEY))
-            totals = aggregate(
-                stored.unionByName(additions), _KEY,
-                **{name: f"sum({name})" for name in _COUNTS}, max_delay_days="max(max_delay_days)",
+            dates = on_dates_of(arrived, _RECEIVED)
+            fresh = self.seen.news(arrived, version, dates)
+            stored = self.quality.read(version, dates, among=arrived.select(*_KEY))
+            parts = union_batches(stored, arrived.select(*_KEY, "deliveries"), fresh.drop("deliveries"))
+            totals = parts.groupBy(*_KEY).agg(
+                *(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_days").alias("max_delay_days")
             )
-            self._advance(version, (self.seen, rows.where("repeated IS NULL")), (self.quality, totals))
+            self._advance(version, (self.seen, fresh), (self.quality, totals))
 
     def result(self) -> DataFrame:
         """One row per plant and day with deliveries."""
         return self.quality.read()
 
 
+def _cells_where(condition: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.array_size(F.filter("cells", condition)), F.lit(0))
+
+
 def _measured_rows(batch: DataFrame) -> DataFrame:
     """Each distinct row of a batch reduced to its counts, so that cells are never shuffled."""
-    errors = F.filter("cells.cell_text", lambda text: has_error_token(text, REPORTED_ERROR_TOKENS))
-    dated = batch.withColumns({_RECEIVED: utc_date(F.col("received_at")), "closed": closing_date(), "errors": errors})
-    measured = dated.selectExpr(
-        *ROW_KEY, _RECEIVED,
-        "1 AS distinct_rows",
-        "coalesce(array_size(filter(cells, c -> c.cell_number IS NULL AND c.cell_text IS NULL)), 0) AS blank_cells",
-        "coalesce(array_size(errors), 0) AS error_cells",
-        "int(closed IS NOT NULL) AS closing_rows",
-        f"datediff({_RECEIVED}, closed) AS max_delay_days",
+    dated = batch.withColumns({_RECEIVED: utc_date(F.col("received_at")), "closed": closing_date()})
+    measured = dated.select(
+        *ROW_KEY,
+        _RECEIVED,
+        F.lit(1).alias("distinct_rows"),
+        _cells_where(lambda cell: cell["cell_number"].isNull() & cell["cell_text"].isNull()).alias("blank_cells"),
+        _cells_where(lambda cell: has_error_token(cell["cell_text"], REPORTED_ERROR_TOKENS)).alias("error_cells"),
+        F.isnotnull("closed").cast("int").alias("closing_rows"),
+        F.datediff(_RECEIVED, "closed").alias("max_delay_days"),
     )
-    return aggregate(measured, measured.columns, deliveries="count(1)")
+    return measured.groupBy(measured.columns).agg(F.count("*").alias("deliveries"))

@@ -25,6 +25,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def session_settings(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at three sizes."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlens.functions import cells, dates, names
-from meterlens.functions.sql import double_literal, text_literal
+from meterlens.functions.quoting import col
 from meterlens.functions.stats import normal_quantile
 from meterlens.functions.versions import version_order
 from meterlens.session import small_frame
@@ -54,7 +54,7 @@ def test_expression(spark, function, data_type, expected):
 
 def test_normal_quantile_is_exact_to_double_precision(spark):
     shares = [1e-300, 1e-20, 1e-11, 1e-7, 0.075, 0.925, 1 - 1e-13] + [n / 200 for n in range(1, 200)]
-    found = evaluate(spark, lambda _: normal_quantile("x"), "double", shares)
+    found = evaluate(spark, normal_quantile, "double", shares)
     assert found == pytest.approx([NormalDist().inv_cdf(share) for share in shares], rel=1e-14, abs=0)
 
 
@@ -77,7 +77,7 @@ def test_name_rules_agree_in_python_and_spark(spark, rule, expected):
     assert evaluate(spark, rule.on, "string", expected) == list(expected.values())
 
 
-def test_literals_survive_the_sql_parser(spark):
-    texts, doubles = ["it's", "a\\'b\\", "${spark.app.name}", "%_\n"], [0.1 + 0.2, -1e-320, float("-inf")]
-    literals = [*map(text_literal, texts), *map(double_literal, doubles)]
-    assert list(spark.range(1).selectExpr(*literals).first()) == texts + doubles
+def test_awkward_names_resolve_as_one_column(spark):
+    awkward = ["KW Cond 5. 6 y 9", "it's `quoted`", "a\\b", "${spark.app.name}", "%_\n"]
+    frame = spark.range(1).select([F.lit(number).alias(name) for number, name in enumerate(awkward)])
+    assert list(frame.select([col(name) for name in awkward]).first()) == [0, 1, 2, 3, 4]

@@ -15,10 +15,10 @@ from meterlens.models.design import Design
 from meterlens.models.linear import Lasso
 from meterlens.models.scaler import RobustScaler
 from meterlens.models.store import ModelStore
-from meterlens.plans import modelling
+from meterlens.plans import exploration, modelling
 from meterlens.session import small_frame
 from meterlens.sources.experiment_log import read_experiment_log
-from meterlens.sources.tables import FEATURES, load_table
+from meterlens.sources.tables import FEATURES, NUMERIC_METERS, load_table
 from tests.compare import assert_rows, read_records
 
 
@@ -161,18 +161,30 @@ def test_penalty_search_validates_on_the_latest_dates_and_logs(spark, any_dir, r
     assert_rows(read_experiment_log(spark, log_path).select("mae"), [(row.mae,) for row in found])
 
 
-def test_variance_inflation(spark, any_dir, rows):
-    x = rows[list(FEATURES)].to_numpy()
+def inflation(frame):
+    """Each column's name, inflation factor and verdict, from a regression of its own."""
+    x = frame.to_numpy(float)
     x = x / np.maximum(np.abs(x).max(axis=0), 1e-300)
-    expected = []
-    for position, name in enumerate(FEATURES):
+    for position, name in enumerate(frame.columns):
         own, others = x[:, position], np.delete(x, position, axis=1)
         left = np.square(own - others @ np.linalg.lstsq(others, own)[0]).sum()
         if not own.any() or left <= 1e-9 * (own @ own):
-            expected.append((name, None, "dependent" if own.any() else "zero"))
+            yield name, None, "dependent" if own.any() else "zero"
         else:
-            expected.append((name, own @ own / left, "high" if own @ own / left > 10 else "ok"))
-    assert_rows(modelling.variance_inflation(spark, any_dir), expected)
+            yield name, own @ own / left, "high" if own @ own / left > 10 else "ok"
+
+
+def test_variance_inflation(spark, any_dir, rows):
+    assert_rows(modelling.variance_inflation(spark, any_dir), inflation(rows[list(FEATURES)]))
+
+
+def test_variance_inflation_among_each_plants_complete_meters(spark, any_dir):
+    expected = [
+        (plant, name, len(days), *verdict)
+        for plant, days in pd.DataFrame(read_records(any_dir, "plant_days")).groupby("plant_id")
+        for name, *verdict in inflation(days[list(NUMERIC_METERS)].dropna(axis=1))
+    ]
+    assert_rows(exploration.plant_variance_inflation(spark, any_dir), expected)
 
 
 def test_centring_removes_inflation_that_comes_from_the_means(spark):
@@ -181,14 +193,24 @@ def test_centring_removes_inflation_that_comes_from_the_means(spark):
     assert_rows(selection.variance_inflation(frame, ["a", "b"], center=True), [("a", 1.0, "ok"), ("b", 1.0, "ok")])
 
 
-def test_recursive_elimination(spark, any_dir, rows):
-    fit, remaining, removed = split(rows)[0], sorted(FEATURES), {}
+def elimination(train):
+    """Each feature, whether it stays, and the step at which it goes, from a new fit of the rows at every step."""
+    remaining, removed, y = sorted(FEATURES), {}, train.next_frio_kw.to_numpy()
     while len(remaining) > 15:
-        x = fit.rows[remaining].to_numpy() - fit.rows[remaining].to_numpy()[0]
-        weights = np.linalg.lstsq(x - x.mean(axis=0), fit.y - fit.y.mean(), rcond=1e-14)[0]
+        x = train[remaining].to_numpy() - train[remaining].to_numpy()[0]
+        weights = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=1e-14)[0] * x.any(axis=0)
         removed[remaining.pop(np.abs(weights).argmin())] = len(removed) + 1
-    expected = [(name, name in remaining, removed.get(name)) for name in FEATURES]
-    assert_rows(modelling.recursive_elimination(spark, any_dir), expected)
+    return [(name, name in remaining, removed.get(name)) for name in FEATURES]
+
+
+def test_recursive_elimination(spark, any_dir, rows):
+    assert_rows(modelling.recursive_elimination(spark, any_dir), elimination(split(rows)[0].rows))
+
+
+def test_recursive_elimination_plant_by_plant(spark, any_dir, rows):
+    plants = split(rows)[0].rows.groupby("plant_id")
+    expected = [(plant, *step) for plant, train in plants for step in elimination(train)]
+    assert_rows(modelling.plant_feature_elimination(spark, any_dir), expected)
 
 
 def test_elimination_breaks_ties_by_name_and_can_standardize():

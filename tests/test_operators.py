@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from meterlens.config import Split
 from meterlens.functions.names import NameRule
@@ -123,7 +124,7 @@ def test_sheets_are_joined_by_date_under_prefixed_names(spark):
 
 def test_the_last_row_wins_whole(spark):
     first, second = daily(spark, {"file": ["a"], "x": [5], "y": [1]}), daily(spark, {"y": [2], "file": ["b"]})
-    last = rows.dedup_keep_last(rows.union_batches(first, second), ["plant_id", "reading_date"], ["file"], n="count(1)")
+    last = rows.dedup_keep_last(rows.union_batches(first, second), ["plant_id", "reading_date"], ["file"], n=F.count("*"))
     assert_rows(last, [(1, MONDAY, "b", None, 2.0, 2)])
 
 
@@ -136,7 +137,7 @@ def test_the_standard_roles_follow_from_the_name_rules(spark, tiny_dir):
 def test_features_work_under_spreadsheet_names_and_fall_back(spark):
     days = daily(spark, {"Consolidado EE_Frio (Kw)": [20000], "Consolidado EE_Sala Maq (Kw)": [2], "T. 1_Bodega (Kw)": [7]})
     roles = MeterRoles.from_names({name: name for name in days.columns})
-    row = features.derive_features(features.area_totals(days, roles), roles, fallback=True).first().asDict()
+    row = features.same_day_features(features.area_totals(days, roles), roles, fallback=True).first().asDict()
     assert (row["bodega_total"], row["hl_total"], row["eficiencia_frio"], row["inter_fallback"]) == (7, 0, 2e10, 40000)
     assert not {"cocina_total", "meta_frio_promedio", "inter_agua_cond_x_frio"} & set(row)
     assert features.efficiency_ratio(days, roles.target).first().eficiencia_frio == 1

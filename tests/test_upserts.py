@@ -1,14 +1,16 @@
 """Stored tables that are updated in place."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
+
+from pyspark.sql import functions as F
 
 from meterlens.jobs.merge import DailyTable
 from meterlens.plans.ingestion_sql import MERGE_CLOSINGS_INTO_DAILY
 from meterlens.plans.sheets_sql import DAILY_CLOSING_ROWS
 from meterlens.session import small_frame
 from meterlens.sources.catalog import load_catalog
-from meterlens.sources.keyed_table import KeyedTable, in_months_of
+from meterlens.sources.keyed_table import KeyedTable, on_dates_of
 from meterlens.sources.tables import load_table
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -40,11 +42,25 @@ def test_an_unfinished_write_is_invisible_and_a_finished_one_final(spark, tmp_pa
     assert_rows(table.read(), [(1, "second")])
 
 
-def test_a_lookup_covers_only_the_months_that_occur(spark):
-    days = small_frame(spark, [(date(2023, month, 28),) for month in range(1, 13)], "day date")
-    condition = in_months_of(days.where("month(day) IN (1, 3, 4, 12)"), "day")
-    assert_rows(days.where(condition).selectExpr("month(day)"), [(1,), (3,), (4,), (12,)])
-    assert days.where(in_months_of(days.limit(0), "day")).isEmpty()
+def test_a_lookup_covers_only_the_dates_that_occur(spark):
+    days = small_frame(spark, [(date(2023, 1, 1) + timedelta(offset),) for offset in range(365)], "day date")
+    condition = on_dates_of(days.where("dayofyear(day) IN (1, 3, 4, 300)"), "day")
+    assert_rows(days.where(condition).selectExpr("dayofyear(day)"), [(1,), (3,), (4,), (300,)])
+    assert days.where(on_dates_of(days.limit(0), "day")).isEmpty()
+
+    scattered = days.where("dayofyear(day) % 2 = 0 AND month(day) != 6")
+    covered = days.where(on_dates_of(scattered, "day"))
+    assert scattered.exceptAll(covered).isEmpty() and covered.where("month(day) = 6").isEmpty()
+
+
+def test_only_new_keys_and_later_rows_are_news(spark, tmp_path):
+    table, everywhere = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), F.lit(True)
+    table.upsert(small_frame(spark, [(1, "a"), (2, "m"), (None, "m")], SCHEMA))
+    table.upsert(small_frame(spark, [(1, "m")], SCHEMA))
+    arrived = small_frame(spark, [(1, "b"), (2, "z"), (3, "a"), (None, "m")], SCHEMA)
+    assert_rows(table.news(arrived, 2, everywhere), [(3, "a")])
+    assert_rows(table.news(arrived, 2, everywhere, later_by=["value"]), [(2, "z"), (3, "a")])
+    assert_rows(table.news(arrived, 1, everywhere, later_by=["value"]), [(1, "b"), (2, "z"), (3, "a")])
 
 
 def test_merging_winners_first_then_losers_then_everything_again(spark, odd_dir, tmp_path):
