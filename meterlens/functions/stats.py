@@ -48,10 +48,13 @@ def normal_quantile(share: Column) -> Column:
     """The standard normal quantile of a share in (0, 1), to double precision."""
     offset = share - 0.5
     depth = F.sqrt(-F.log(F.least(share, 1 - share)))
+    is_far, is_tail = depth > 5, F.abs(offset) > 0.425
+    # With one argument for all regions, Spark computes it once and the generated code stays small enough to compile.
+    x = F.when(is_far, depth - 5).when(is_tail, depth - 1.6).otherwise(0.180625 - offset * offset)
     return (
-        F.when(depth > 5, F.signum(offset) * _rational(depth - 5, *_FAR_TAIL))
-        .when(F.abs(offset) > 0.425, F.signum(offset) * _rational(depth - 1.6, *_NEAR_TAIL))
-        .otherwise(offset * _rational(0.180625 - offset * offset, *_CENTRE))
+        F.when(is_far, F.signum(offset) * _rational(x, *_FAR_TAIL))
+        .when(is_tail, F.signum(offset) * _rational(x, *_NEAR_TAIL))
+        .otherwise(offset * _rational(x, *_CENTRE))
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from meterlens.config import LABEL, PREDICTION, SEED
 from meterlens.errors import NoTrainingRows
 from meterlens.functions.quoting import quoted
-from meterlens.session import in_parallel
+from meterlens.session import heap_mb, in_parallel
 from meterlens.sources.workspace import materialize
 
 Kept = TypeVar("Kept")
@@ -24,16 +24,15 @@ _VECTOR = "feature_vector"
 
 # Every partition fills and shuffles a histogram for each open node, whatever its size, so thin
 # partitions cost more than they save. A forest has far more open nodes than a boosted tree.
-_FOREST_PARTITION_ROWS = 100_000
+_FOREST_PARTITION_ROWS = 250_000
 _BOOSTING_PARTITION_ROWS = 5_000
 # Once there are this many partitions, they grow to their full size before more are added.
 _ENOUGH_TASKS = 8
 _FULL_PARTITION_ROWS = 500_000
 
 _MAX_GROVES = 8
-# The memory for histograms in one task, and in one task of every grove together.
-_HISTOGRAM_MB = 256
-_HISTOGRAM_MB_OF_ALL_GROVES = 1024
+_MAX_HISTOGRAM_MB = 256
+_HISTOGRAM_HEAP_SHARE = 1 / 8
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -48,7 +47,7 @@ def _partition_count(train: DataFrame, thin_partition_rows: int) -> int:
 
 
 def _training_vectors(train: DataFrame, features: Sequence[str], partitions: int) -> DataFrame:
-    """The training rows, laid out by their content alone so that a seed draws the same samples on any cluster."""
+    """The training rows, laid out by their content alone so that a seed always draws the same samples."""
     columns = quoted([LABEL, *features])
     laid_out = train.select(columns).repartition(partitions, *columns).sortWithinPartitions(columns)
     return materialize(_assembler(features).transform(laid_out).select(_VECTOR, LABEL))
@@ -93,6 +92,8 @@ class Forest:
         # A grove waits between its jobs about half of the time, so it takes twice the tasks to fill the cores.
         groves = min(math.ceil(2 * _ENOUGH_TASKS / partitions), _MAX_GROVES, self.trees)
         sizes = [len(range(first, self.trees, groves)) for first in range(groves)]
+        # In a local session, the histograms of all groves have to fit into this one heap.
+        histogram_mb = min(math.ceil(heap_mb(train.sparkSession) * _HISTOGRAM_HEAP_SHARE / groves), _MAX_HISTOGRAM_MB)
 
         def grow(number: int) -> Kept:
             grove = RandomForestRegressor(
@@ -104,7 +105,7 @@ class Forest:
                 featureSubsetStrategy="all",
                 # MLlib adds the partition number to the seed, so the groves' seeds have to lie far apart.
                 seed=self.seed + (number << 20),
-                maxMemoryInMB=min(_HISTOGRAM_MB, _HISTOGRAM_MB_OF_ALL_GROVES // groves),
+                maxMemoryInMB=histogram_mb,
                 # Rows remember their nodes, so that deep trees need not travel with every task.
                 cacheNodeIds=True,
             )

@@ -150,17 +150,21 @@ def weekday_correlation(df: DataFrame, column: str = TARGET, by: Sequence[str] =
     return df.groupBy(*by).agg(F.count(value).alias("pair_count"), pearson(value, weekday).alias("pearson_r"))
 
 
+def _days_with_target(df: DataFrame, target: str) -> DataFrame:
+    """Shuffle rows by plant while they are wide, which moves far fewer bytes than sums for each of their cells."""
+    return df.where(col(target).isNotNull()).repartition(*SERIES)
+
+
 def top_correlations(
     df: DataFrame, columns: Sequence[str], target: str = TARGET, top: int = TOP_CORRELATIONS
 ) -> DataFrame:
     """Each plant's columns that move most closely with the target, in either direction."""
-    # Shuffling rows while they are wide moves far fewer bytes than shuffling sums for each of their cells.
     found = per_column(
-        df.where(col(target).isNotNull()).repartition(*SERIES),
+        _days_with_target(df, target),
         [name for name in columns if name != target],
         by=SERIES,
-        keep=[target],
-        pair_count=F.count("value"),
+        keep=[DATE, target],
+        pair_count=F.count(F.when(F.isnotnull("value"), F.col(DATE))),
         pearson_r=pearson(F.col("value"), col(target)),
     )
     # Nine decimals make ties that differ only by rounding fall back to the name.
@@ -170,11 +174,14 @@ def top_correlations(
 
 
 def top_driver_pairs(df: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
-    """The daily values of the target and of each plant's most correlated column, for a scatter plot."""
+    """The daily values of the target and of each plant's most correlated column, for a scatter plot.
+
+    Both sides of the join read the same columns of the same shuffle, so Spark runs it once.
+    """
     place = F.array_position(F.lit(list(columns)), F.col("metric")).cast("int")
     closest = top_correlations(df, columns, target, top=1).select(*SERIES, "metric", place.alias("place"))
     value = F.element_at(as_array(columns), F.col("place"))
-    pairs = df.join(closest, list(SERIES)).select(
+    pairs = _days_with_target(df, target).join(closest, list(SERIES)).select(
         *DAY_KEY, "metric", value.alias("driver_value"), col(target), is_below(target).alias("below_limit")
     )
     return drop_incomplete_rows(pairs)

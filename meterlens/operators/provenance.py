@@ -1,6 +1,7 @@
 """Checksums and lineage. Row hashes are added up, so neither order nor partitioning changes a checksum."""
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import FractionalType, StructField
 
 from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, LABEL, PLANT, SERIES, SPLIT, Split
 from meterlens.functions.quoting import col, quoted
-from meterlens.operators.columns import null_flags, value_columns
+from meterlens.operators.columns import as_array, null_flags, value_columns
 from meterlens.operators.rows import temporal_split
 from meterlens.session import in_parallel, small_frame
 from meterlens.sources.workspace import write_json
@@ -18,16 +19,25 @@ _MANIFEST = (
     "feature_count int, features string, x_checksum string, y_checksum string"
 )
 _EMPTY_CHECKSUM = "0" * 32
+_NULL_TEXT = "<null>"
 
 
-def _canonical_text(field: StructField) -> Column:
-    """A value as text that any engine can reproduce: six decimals, no exponent, no negative zero."""
-    value = col(field.name)
-    if isinstance(field.dataType, FractionalType):
-        text = F.coalesce(value.try_cast("decimal(38, 6)").cast("string"), F.format_string("%.6f", value))
-    else:
-        text = value.cast("string")
-    return F.when(value.isNull(), "<null>").otherwise(text)
+def _decimal_text(value: Column) -> Column:
+    """A double as text that any engine can reproduce: six decimals, no exponent, no negative zero."""
+    text = F.coalesce(value.try_cast("decimal(38, 6)").cast("string"), F.format_string("%.6f", value))
+    return F.when(value.isNull(), _NULL_TEXT).otherwise(text)
+
+
+def _row_text(fields: Sequence[StructField]) -> Column:
+    """A row's values joined by '|'. Adjacent doubles go through one expression, however many there are."""
+    parts = []
+    for are_doubles, run in groupby(fields, lambda field: isinstance(field.dataType, FractionalType)):
+        names = [field.name for field in run]
+        if are_doubles:
+            parts.append(F.transform(as_array(names), _decimal_text))
+        else:
+            parts += [F.coalesce(col(name).cast("string"), F.lit(_NULL_TEXT)) for name in names]
+    return F.concat_ws("|", *parts)
 
 
 def _exact_sum(hashes: Column) -> Column:
@@ -36,7 +46,7 @@ def _exact_sum(hashes: Column) -> Column:
 
 def table_fingerprint(days: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """A portable fingerprint of each group's content: the sum of 60 bits of every row's MD5."""
-    text = F.concat_ws("|", *(_canonical_text(field) for field in days.schema if field.name not in by))
+    text = _row_text([field for field in days.schema if field.name not in by])
     hashed = days.select(*by, F.conv(F.md5(text).substr(1, 15), 16, 10).cast("long").alias("row_hash"))
     return hashed.groupBy(*by).agg(
         F.count("*").alias("row_count"),

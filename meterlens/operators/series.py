@@ -26,7 +26,8 @@ def so_far(keys: Sequence[str] = SERIES) -> WindowSpec:
 
 def whole_series(keys: Sequence[str] = SERIES) -> WindowSpec:
     """All rows of a series, in date order."""
-    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Over a range frame all columns share one pass; over a row frame, first() makes a pass for each.
+    return by_date(keys).rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def calendar_days(first: int, last: int, keys: Sequence[str] = SERIES) -> WindowSpec:

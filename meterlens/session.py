@@ -29,6 +29,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def heap_mb(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+
+
 def arrow_table(rows: Iterable[Sequence[Any]], schema: StructType) -> pa.Table:
     """A few tuples as an Arrow table with the types of a Spark schema."""
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

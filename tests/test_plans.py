@@ -64,6 +64,12 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir, plan_of):
     assert "GreaterThanOrEqual(reading_date,2023-01-01)" in plan_of(modelling.fit_ridge(spark, tiny_dir))
 
 
+def test_the_closest_meter_is_found_and_listed_from_one_shuffle(spark, tiny_dir, plan_of):
+    pairs = exploration.top_driver_pairs(spark, tiny_dir)
+    pairs.collect()
+    assert "ReusedExchange" in plan_of(pairs)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark, plan_of):
     cut = materialize(spark.range(5))
     assert "ExistingRDD" in plan_of(cut) and cut.count() == 5
