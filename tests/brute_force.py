@@ -67,7 +67,8 @@ def sheets(data_dir):
             continue
         archive = zipfile.ZipFile(content)
         shared = "xl/sharedStrings.xml"
-        strings = [_text(item, "t") for item in _elements(archive, shared, "si")] if shared in archive.namelist() else []
+        items = _elements(archive, shared, "si") if shared in archive.namelist() else []
+        strings = [_text(item, "t") for item in items]
         links = _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
         parts = {link.getAttribute("Id"): "xl/" + link.getAttribute("Target").removeprefix("/xl/") for link in links}
         for tab in _elements(archive, "xl/workbook.xml", "sheet"):
@@ -105,7 +106,7 @@ def meter_rows(headings, rows):
 def closing_rows(headings, rows):
     """(row_no, date or None, cells) of a sheet's closing rows."""
     found = meter_rows(headings, rows)
-    return [(row_no, iso_date((dia or "")[:10]), cells) for row_no, dia, hora, cells in found if "23:59" in (hora or "")]
+    return [(n, iso_date((dia or "")[:10]), cells) for n, dia, hora, cells in found if "23:59" in (hora or "")]
 
 
 def candidates(data_dir):
@@ -132,7 +133,7 @@ def daily_table(data_dir):
         metrics = defaultdict(dict)
         for day, cells in days.items():
             named = {(sheet, f"{sheet}_{heading}"): value for (sheet, heading), value in cells.items()}
-            energy = [(name, value) for (_, name), value in named.items() if "(Kw)" in name and isinstance(value, float)]
+            energy = [(name, v) for (_, name), v in named.items() if "(Kw)" in name and isinstance(v, float)]
             named |= {("", f"{area}_total"): float(sum(v for name, v in energy if area in name)) for area in AREAS}
             for metric, value in named.items():
                 metrics[metric][day] = value
@@ -163,13 +164,16 @@ def forecasts(data_dir):
     """The rows that scoring the workbooks with each plant's latest model gives."""
     columns = {(m["sheet"], m["heading"]): m["meter_column"] for m in read_records(data_dir, "meters")}
     files = {model["model_path"]: model for model in read_records(data_dir, "model_files")}
-    entries = [e for e in read_records(data_dir, "model_registry") if re.fullmatch(r"v[0-9]+(\.[0-9]+)*", e["model_version"] or "")]
+    registry = read_records(data_dir, "model_registry")
+    entries = [entry for entry in registry if re.fullmatch(r"v[0-9]+(\.[0-9]+)*", entry["model_version"] or "")]
     entries.sort(key=lambda e: (tuple(map(int, e["model_version"][1:].split("."))), e["train_date"], e["entry_id"]))
     latest = {entry["plant_id"]: entry for entry in entries}
     for plant, days in winning_cells(data_dir).items():
         if plant not in latest or not (model := files.get(latest[plant]["model_path"])):
             continue
-        values = {column: {day: plain(cells.get(place)) for day, cells in days.items()} for place, column in columns.items()}
+        values = {
+            column: {day: plain(cells.get(place)) for day, cells in days.items()} for place, column in columns.items()
+        }
         raw = pd.DataFrame(values, dtype=float).drop(columns="unnamed_11").sort_index().query("frio_kw < 40000")
         for day, row in _features(raw).iloc[29:].iterrows():
             total = sum(t["coef"] * (row.get(t["feature"], 0) - t["center"]) / t["spread"] for t in model["terms"])

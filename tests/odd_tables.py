@@ -18,6 +18,7 @@ TEXTS = (
     "NaN", "inf", "1_0", "１２３", "#DIV/0!", "ver #REF!", "#n/a", "#NAME?", "#N/A #REF!", 'say "hi", twice',
     "two\r\nlines", "lone\rreturn", "back\\slash\\", '"', "<null>", "null", "#start", "ñ\U0001f37a",
 )
+ODD_READINGS = (None, "#REF!", " 12.5", "1,5")
 CLOSING_TIMES = ("23:59:00",) * 6 + (" 23:59 ", "23:59:59", "1900-01-01 23:59:00", "10:23:59", "23:59\n", "x23:59")
 OTHER_TIMES = ("00:00", "06:00:00", "06:00", " 12:30 ", "18:00:30", "24:00", "23.59", "7:00", "12:00:60", "", None)
 BAD_DATES = (None, "", "Total", "2023-02-30", " 2023-01-05", "2023-1-5", "20230105", "２０２３-01-05")
@@ -74,7 +75,8 @@ def _days(draw, count):
 
 def _instant(draw):
     """Instants on both sides of midnight and of New Year in UTC, often tied."""
-    return datetime(2023, 1, 1, tzinfo=UTC) + timedelta(days=draw.choice((-400, 0, 0, 40)), microseconds=draw.randint(-1, 1))
+    offset = timedelta(days=draw.choice((-400, 0, 0, 40)), microseconds=draw.randint(-1, 1))
+    return datetime(2023, 1, 1, tzinfo=UTC) + offset
 
 
 def _quarters(draw, low, high):
@@ -86,7 +88,8 @@ def _plant_days(draw):
     for plant in PLANTS:
         for day in _days(draw, {usual: 450, one_day: 1, two_days: 2, spikes: 5}.get(plant, 110)):
             row = {name: _quarters(draw, -50, 5000) for name in NUMERIC_METERS}
-            row |= {name: draw.choice(TEXTS) if draw.random() < 0.4 else str(_quarters(draw, 1, 20)) for name in TEXT_METERS}
+            for name in TEXT_METERS:
+                row[name] = draw.choice(TEXTS) if draw.random() < 0.4 else str(_quarters(draw, 1, 20))
             row |= {"frio_kw": _quarters(draw, 15000, 25000), "reserva_kw": 0.0}
             if draw.random() < 0.08:
                 row["frio_kw"] = draw.choice((40000.0, 39999.75, 1e9, 0.0, -0.0, -5.0))
@@ -128,7 +131,8 @@ def _sheet_rows(draw, meters):
                     for hora in draw.sample(OTHER_TIMES, 2) + draw.sample(CLOSING_TIMES, draw.choice((0, 1, 1, 1, 2)))
                 ]
                 for row_no, (day, hora) in enumerate(times, 2):
-                    dia = draw.choice(BAD_DATES) if draw.random() < 0.05 else f"{day}{draw.choice(('', ' 00:00:00', '9'))}"
+                    is_bad = draw.random() < 0.05
+                    dia = draw.choice(BAD_DATES) if is_bad else f"{day}{draw.choice(('', ' 00:00:00', '9'))}"
                     yield plant, file_name, sheet, row_no, dia, hora, _cells(draw, headings), _instant(draw)
 
 
@@ -137,10 +141,12 @@ def _workbooks(draw):
         rows = [["DIA", "HORA", *headings]]
         for serial in range(first, first + count):
             as_text = str(date(1899, 12, 30) + timedelta(serial))
-            for hora in (0.5, draw.choice((1439 / 1440, serial + 1439 / 1440, 0.99930, " 23:59 ", 37439 / 86400, 0.999999))):
+            last_times = (1439 / 1440, serial + 1439 / 1440, 0.99930, " 23:59 ", 37439 / 86400, 0.999999)
+            for hora in (0.5, draw.choice(last_times)):
                 dia = draw.choice((serial, serial + 0.75, as_text) * 9 + (60, 2958466, "Total", None))
-                values = (draw.choice((_quarters(draw, 0, 41000),) * 12 + (None, "#REF!", " 12.5", "1,5")) for _ in headings)
-                rows.append([dia, hora, *(0 if name == "KW Reserva" else value for name, value in zip(headings, values))])
+                values = [draw.choice((_quarters(draw, 0, 41000),) * 12 + ODD_READINGS) for _ in headings]
+                cells = [0 if name == "KW Reserva" else value for name, value in zip(headings, values)]
+                rows.append([dia, hora, *cells])
         return rows
 
     energy = ["Frio (Kw)", "Sala Maq (Kw)", "Bodega (Kw)", "Bodega (Kw)", None, "BODEGA (KW)", "KW Reserva", "DIA"]
@@ -158,16 +164,21 @@ def _workbooks(draw):
     ]
     sound = contents[0][2]
     contents += [(PLANTS[2], "Totalizadores x.xlsx", damaged) for damaged in (None, b"", b"DIA;HORA", sound[:200])]
-    contents += [(PLANTS[3], name, sound) for name in ("~$Totalizadores.xlsx", "totalizadores.xlsx", "Totalizadores.XLSX")]
+    ignored_names = ("~$Totalizadores.xlsx", "totalizadores.xlsx", "Totalizadores.XLSX")
+    contents += [(PLANTS[3], name, sound) for name in ignored_names]
     for workbook_id, (plant, name, content) in enumerate(contents, 2**40):
         yield workbook_id, plant, name, _instant(draw), content
 
 
 def _daily_files():
     texts = (
-        None, "", "\ufeff", "\r\n\n", "Date", "Date,a,b\n", "\ufeff\nDate,x_Frio (Kw),y_Frio (Kw)\r\n\r\n2023-01-01,1,2\r\n",
+        None, "", "\ufeff", "\r\n\n", "Date", "Date,a,b\n",
+        "\ufeff\nDate,x_Frio (Kw),y_Frio (Kw)\r\n\r\n2023-01-01,1,2\r\n",
         '\ufeff"Frio (Kw)"," a,""b"" ","c\nd"\n2023-01-01," 1 ","x\r\n\r\ny"\n"2023-01-02","",3" pipe\n""\n \n',
-        "Date,a,a,\n2023-01-01,1\n2023-01-01,1\n2023-01-02,1,2,3,\n2023-02-30,x\n 2023-01-03,x\n2023-01-04 00:00,x\n,,\n2023-01-05,,,1e999",
+        (
+            "Date,a,a,\n2023-01-01,1\n2023-01-01,1\n2023-01-02,1,2,3,\n2023-02-30,x\n 2023-01-03,x\n"
+            "2023-01-04 00:00,x\n,,\n2023-01-05,,,1e999"
+        ),
         'Date,note\n2023-01-01,"' + 'a,""b""\n' * 20000 + '"\n2023-01-02,' + "9" * 30000 + "x",
     )
     for file_id, text in enumerate(texts, 2**40):
@@ -186,25 +197,30 @@ def _model_rows(draw):
 
 
 def _model_files(draw):
-    names = (*FEATURES, "next_frio_kw", "LAG_7", "plant_id", "unnamed_11", "servicios_total", "inter_fallback", "frio_kw")
+    strangers = ("next_frio_kw", "LAG_7", "plant_id", "unnamed_11", "servicios_total", "inter_fallback", "frio_kw")
+    names = (*FEATURES, *strangers)
     for number in range(6):
         features = draw.sample(names, len(names) if number < 2 else number)
-        yield f"m/{number}", 20000.0, [(name, draw.uniform(-9, 9), draw.uniform(1, 1e5), draw.uniform(-9, 9)) for name in features]
+        terms = [(name, draw.uniform(-9, 9), draw.uniform(1, 1e5), draw.uniform(-9, 9)) for name in features]
+        yield f"m/{number}", 20000.0, terms
 
 
 def _model_registry(draw):
     paths = [f"m/{number}" for number in range(6)] + ["M/0", "gone", None]
     entries = [(draw.choice(PLANTS[:7]), draw.choice(VERSIONS), draw.choice(paths)) for _ in range(80)]
-    entries += [(plant, "v99999999999999999999.2", path) for plant, path in zip(PLANTS, paths[:2])] + [(PLANTS[7], "prueba", "m/0")]
+    entries += [(plant, "v99999999999999999999.2", path) for plant, path in zip(PLANTS, paths[:2])]
+    entries += [(PLANTS[7], "prueba", "m/0")]
     for entry_id, (plant, version, path) in enumerate(entries, 2**40):
-        yield entry_id, plant, version, draw.choice(("Lasso", None)), path, draw.choice((1.5, None)), 2.5, None, 1.0, _instant(draw)
+        name, mae = draw.choice(("Lasso", None)), draw.choice((1.5, None))
+        yield entry_id, plant, version, name, path, mae, 2.5, None, 1.0, _instant(draw)
 
 
 def _experiment_log(draw):
     for run_id in range(2**40, 2**40 + 150):
         name = draw.choice(("Lasso", "lasso", " Ridge ", "a,\"b\"", "failing"))
         mae = None if name == "failing" else draw.choice((None, 0.1 + 0.2, 1e-320, 2.0, 2.0))
-        yield run_id, draw.choice(PLANTS[:3]), name, draw.choice(SETTINGS), mae, draw.choice((None, 3.0)), draw.random(), _instant(draw)
+        plant, settings = draw.choice(PLANTS[:3]), draw.choice(SETTINGS)
+        yield run_id, plant, name, settings, mae, draw.choice((None, 3.0)), draw.random(), _instant(draw)
 
 
 def _forecast_log(draw):

@@ -31,7 +31,8 @@ def expected_cells(data_dir):
         for record_no, record in valid.items():
             for col_no, (name, field) in enumerate(zip(header, record), 1):
                 if col_no > 1 and field:
-                    yield file["file_id"], record_no, col_no, file["plant_id"], iso_date(record[0]), name, field, plain(field)
+                    place = file["file_id"], record_no, col_no
+                    yield *place, file["plant_id"], iso_date(record[0]), name, field, plain(field)
 
 
 def test_cells_match_the_standard_csv_reader(spark, any_dir):
@@ -52,10 +53,12 @@ def test_overview_matches_brute_force(spark, any_dir):
     for file in read_records(any_dir, "daily_files"):
         header, valid, rejected = parse(file)
         days, meters = [iso_date(record[0]) for record in valid.values()], header[1:]
-        texts = {n for record in valid.values() for n, field in enumerate(record) if n and field and plain(field) is None}
+        filled = [(n, field) for record in valid.values() for n, field in enumerate(record) if n and field]
+        texts = {n for n, field in filled if plain(field) is None}
         target = next((name for name in meters if "Frio" in name and "(Kw)" in name), None)
         size = len(valid), len(rejected), min(days, default=None), max(days, default=None)
-        expected.append((file["file_id"], file["plant_id"], *size, len(meters), len(meters) - len(texts), len(texts), target))
+        columns = len(meters), len(meters) - len(texts), len(texts)
+        expected.append((file["file_id"], file["plant_id"], *size, *columns, target))
     assert_rows(ingestion.dataset_overview(spark, any_dir), expected)
 
 

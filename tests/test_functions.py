@@ -37,7 +37,8 @@ CASES = {
         " 23:59 ": True, "1900-01-01 23:59:00": True, "10:23:59": False, "23:59:0": False,
     }),
     "utc date": (dates.utc_date, "timestamp", {
-        datetime(2023, 1, 1, tzinfo=UTC): date(2023, 1, 1), datetime(1969, 12, 31, 23, 59, tzinfo=UTC): date(1969, 12, 31),
+        datetime(2023, 1, 1, tzinfo=UTC): date(2023, 1, 1),
+        datetime(1969, 12, 31, 23, 59, tzinfo=UTC): date(1969, 12, 31),
     }),
 }
 

@@ -30,7 +30,8 @@ def test_prepared_rows_are_the_feature_tables_scaled_by_training_rows(spark, odd
     expected = []
     for name in selected:
         q1, center, q3 = table.query("split_name == 'train'")[name].quantile([0.25, 0.5, 0.75])
-        values = table.assign(feature=name, raw_value=table[name] * 1.0, scaled_value=(table[name] - center) / (q3 - q1 or 1))
+        scaled = (table[name] - center) / (q3 - q1 or 1)
+        values = table.assign(feature=name, raw_value=table[name] * 1.0, scaled_value=scaled)
         expected += values[found.column_names].itertuples(index=False)
     assert_rows(found, expected)
 
@@ -39,7 +40,8 @@ def test_preparation_stores_everything_and_a_rerun_replaces_it(spark, odd_dir, t
     days = load_table(spark, odd_dir, "plant_days")
     prepare.prepare_training_data(days, str(tmp_path), forest=SMALL_FOREST)
     before = {record["part"]: record["checksum"] for record in json_records(tmp_path / "checksums")}
-    prepared = prepare.prepare_training_data(days.where(days.reading_date < date(2023, 1, 1)), str(tmp_path), forest=SMALL_FOREST)
+    earlier = days.where(days.reading_date < date(2023, 1, 1))
+    prepared = prepare.prepare_training_data(earlier, str(tmp_path), forest=SMALL_FOREST)
     after = {record["part"]: record["checksum"] for record in json_records(tmp_path / "checksums")}
 
     assert set(after) == {"x_train", "y_train", "x_test", "y_test"} and after["x_test"] != before["x_test"]
@@ -54,10 +56,16 @@ def test_preparation_stores_everything_and_a_rerun_replaces_it(spark, odd_dir, t
 def test_checksums_cover_exactly_their_own_values(spark, odd_dir):
     def changed(examples):
         found = provenance.lineage_manifest(examples, FEATURES).collect()
-        return [(new.split_name, part) for new, old in zip(found, original) for part in "xy" if new[f"{part}_checksum"] != old[f"{part}_checksum"]]
+        return [
+            (new.split_name, part)
+            for new, old in zip(found, original)
+            for part in "xy"
+            if new[f"{part}_checksum"] != old[f"{part}_checksum"]
+        ]
 
     def nudged(column, day):
-        return examples.selectExpr(f"* EXCEPT ({column})", f"if(reading_date = '{day}', {column} * (1 + 3e-16), {column}) AS {column}")
+        value = f"if(reading_date = '{day}', {column} * (1 + 3e-16), {column})"
+        return examples.selectExpr(f"* EXCEPT ({column})", f"{value} AS {column}")
 
     examples, original = load_table(spark, odd_dir, "model_rows"), modelling.lineage_manifest(spark, odd_dir).collect()
     shapes = run_sql(
@@ -103,7 +111,8 @@ def test_forecasts_match_brute_force(spark, any_dir):
 
 def test_forecasting_reports_what_it_skips_and_fills(spark, odd_dir, tmp_path, caplog):
     workbooks = load_table(spark, odd_dir, "workbooks")
-    renamed = workbooks.selectExpr("* EXCEPT (file_name)", f"if(plant_id = {PLANTS[1]}, 'other.xlsx', file_name) AS file_name")
+    name = f"if(plant_id = {PLANTS[1]}, 'other.xlsx', file_name) AS file_name"
+    renamed = workbooks.selectExpr("* EXCEPT (file_name)", name)
     forecast.forecast_next_day(renamed, load_catalog(spark, odd_dir), *load_registry(spark, odd_dir), str(tmp_path))
     skipped = {record["plant_id"]: record["reason"] for record in json_records(tmp_path / "skipped_plants")}
     assert set(skipped) == set(PLANTS[1:4]) and skipped[PLANTS[1]] == "fewer than 30 days"
@@ -123,11 +132,14 @@ def test_forecasting_fails_clearly_without_a_registry_or_closing_rows(spark, emp
 def test_a_model_trained_from_workbooks_alone_beats_the_mean_on_later_years(spark, data_dir):
     target = ("Consolidado EE", "Frio (Kw)")
     plants = brute_force.winning_cells(data_dir).items()
-    readings = {(plant, day): brute_force.plain(cells.get(target)) for plant, days in plants for day, cells in days.items()}
+    readings = {
+        (plant, day): brute_force.plain(cells.get(target)) for plant, days in plants for day, cells in days.items()
+    }
     actuals = {key: value for key, value in readings.items() if value is not None and value < 40000}
     mean = np.mean([value for (_, day), value in actuals.items() if day.year <= 2022])
     later = modelling.workbooks_to_forecasts(spark, data_dir).where("year(fecha) > 2022").collect()
-    pairs = [(actuals[key], row.prediccion_frio_kw) for row in later if (key := (row.plant_id, row.forecast_date)) in actuals]
+    issued = [((row.plant_id, row.forecast_date), row.prediccion_frio_kw) for row in later]
+    pairs = [(actuals[key], prediction) for key, prediction in issued if key in actuals]
     actual, predicted = np.array(pairs).T
     assert np.abs(actual - predicted).mean() < np.abs(actual - mean).mean()
 

@@ -215,7 +215,8 @@ def test_recursive_elimination_plant_by_plant(spark, any_dir, rows):
 
 def test_elimination_breaks_ties_by_name_and_can_standardize():
     strong, weak = np.random.default_rng(0).normal(size=(2, 50))
-    design = Design.of_matrix(["twin_b", "twin_a", "large", "y"], np.column_stack([weak, weak, 1e6 * strong, 9 * strong + weak]))
+    columns = {"twin_b": weak, "twin_a": weak, "large": 1e6 * strong, "y": 9 * strong + weak}
+    design = Design.of_matrix(list(columns), np.column_stack(list(columns.values())))
     assert selection.recursive_elimination(design, keep=1) == ["large", "twin_a"]
     assert selection.recursive_elimination(design, keep=1, standardize=True) == ["twin_a", "twin_b"]
 
@@ -234,7 +235,8 @@ def test_retraining_leaves_one_record_and_ignores_test_rows(spark, odd_dir, tmp_
     train.train_forecaster(examples, FEATURES, models.folder, "v1.10.0")
     train.train_forecaster(examples, FEATURES, models.folder, "v1.9.0", Lasso(500))
     version, first = models.load()
-    summary = train.train_forecaster(examples.where(examples.reading_date < date(2023, 1, 1)), FEATURES, models.folder, version)
+    without_test_rows = examples.where(examples.reading_date < date(2023, 1, 1))
+    summary = train.train_forecaster(without_test_rows, FEATURES, models.folder, version)
     assert (version, summary.first().test_rows, summary.first().mae) == ("v1.10.0", 0, None)
     assert models.load(version) == (version, first) != models.load("v1.9.0")
     assert_rows(models.registry.read().select("model_version", "alpha"), [("v1.10.0", 1.0), ("v1.9.0", 500.0)])
@@ -249,7 +251,8 @@ def test_release_refits_on_all_rows_under_the_hold_out_scores(spark, any_dir, ro
     found = train.refit_and_register(load_table(spark, any_dir, "model_rows"), FEATURES, str(tmp_path))
     expected = ("v1.0.0", "Lasso", 1.0, len(both.y), objective, *scores, mae_and_rmse(test.errors(refit))[0])
     assert_rows(found, [expected], tolerance=1e-4)
-    assert_rows(ModelStore(spark, str(tmp_path)).registry.read().select("mae_val", "rmse_val", "r2_val"), [scores], 1e-4)
+    registry = ModelStore(spark, str(tmp_path)).registry.read()
+    assert_rows(registry.select("mae_val", "rmse_val", "r2_val"), [scores], tolerance=1e-4)
 
     reports = {folder.name: pd.read_parquet(folder) for folder in (tmp_path / "reports/v1.0.0").iterdir()}
     counts = reports["residual_histogram"].sort_values("bin_no").pair_count

@@ -56,7 +56,8 @@ def test_fills_and_that_only_the_median_crosses_plants(spark, fill, expected):
 
 def test_thirty_one_days_give_one_example(spark):
     examples = features.labelled_series(daily(spark, {"frio_kw": range(1, 32)}))
-    assert_rows(examples.select("frio_kw", "lag_7", "rolling_7", "rolling_30", "next_frio_kw"), [(30, 23, 27, 15.5, 31)])
+    found = examples.select("frio_kw", "lag_7", "rolling_7", "rolling_30", "next_frio_kw")
+    assert_rows(found, [(30, 23, 27, 15.5, 31)])
 
 
 def test_a_label_jumps_a_gap_unless_the_calendar_counts(spark):
@@ -118,24 +119,28 @@ def test_a_remaining_null_fails_the_job(spark):
 
 
 def test_sheets_are_joined_by_date_under_prefixed_names(spark):
-    joined = closings.join_sheets({"A": daily(spark, {"x.1": [1, 2]}), "B": daily(spark, {"x.1": [5, 6]}, offsets=[1, 2])})
+    sheets = {"A": daily(spark, {"x.1": [1, 2]}), "B": daily(spark, {"x.1": [5, 6]}, offsets=[1, 2])}
+    joined = closings.join_sheets(sheets)
     assert (by_date(joined, "A_x.1"), by_date(joined, "B_x.1")) == ([1, 2, None], [None, 5, 6])
 
 
 def test_the_last_row_wins_whole(spark):
     first, second = daily(spark, {"file": ["a"], "x": [5], "y": [1]}), daily(spark, {"y": [2], "file": ["b"]})
-    last = rows.dedup_keep_last(rows.union_batches(first, second), ["plant_id", "reading_date"], ["file"], n=F.count("*"))
+    both = rows.union_batches(first, second)
+    last = rows.dedup_keep_last(both, ["plant_id", "reading_date"], ["file"], n=F.count("*"))
     assert_rows(last, [(1, MONDAY, "b", None, 2.0, 2)])
 
 
 def test_the_standard_roles_follow_from_the_name_rules(spark, tiny_dir):
-    assert MeterRoles.from_names({meter.column: meter.metric for meter in load_catalog(spark, tiny_dir)}) == STANDARD_ROLES
+    metrics = {meter.column: meter.metric for meter in load_catalog(spark, tiny_dir)}
+    assert MeterRoles.from_names(metrics) == STANDARD_ROLES
     with pytest.raises(ValueError, match="nothing to forecast"):
         MeterRoles.from_names({"a": "Produccion_Hl Envasado"})
 
 
 def test_features_work_under_spreadsheet_names_and_fall_back(spark):
-    days = daily(spark, {"Consolidado EE_Frio (Kw)": [20000], "Consolidado EE_Sala Maq (Kw)": [2], "T. 1_Bodega (Kw)": [7]})
+    readings = {"Consolidado EE_Frio (Kw)": [20000], "Consolidado EE_Sala Maq (Kw)": [2], "T. 1_Bodega (Kw)": [7]}
+    days = daily(spark, readings)
     roles = MeterRoles.from_names({name: name for name in days.columns})
     row = features.same_day_features(features.area_totals(days, roles), roles, fallback=True).first().asDict()
     assert (row["bodega_total"], row["hl_total"], row["eficiencia_frio"], row["inter_fallback"]) == (7, 0, 2e10, 40000)

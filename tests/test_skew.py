@@ -59,8 +59,9 @@ def test_residuals_are_binned_across_shards(spark, odd_dir):
         evaluation.issued_forecasts(load_table(spark, odd_dir, "forecast_log")),
         evaluation.actual_readings(load_table(spark, odd_dir, "plant_days")),
     )
+    residuals = evaluation.with_residuals(pairs)
     found = distributions.histogram(
-        evaluation.with_residuals(pairs), "residual", ["plant_id"], rows_per_shard=7, mean_prediction=F.avg("prediction")
+        residuals, "residual", ["plant_id"], rows_per_shard=7, mean_prediction=F.avg("prediction")
     )
     assert_matches_sql(found.withColumnRenamed("value_count", "pair_count"), operations_sql.RESIDUAL_HISTOGRAM, odd_dir)
 

@@ -113,7 +113,11 @@ def test_approximate_reading_profile(spark, any_dir):
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(
-    arrays(float, st.tuples(st.integers(2, 12), st.just(3)), elements=st.sampled_from([np.nan, 0.1, 0.3, -7.0, 1e9, 1e9 + 1])),
+    arrays(
+        float,
+        st.tuples(st.integers(2, 12), st.just(3)),
+        elements=st.sampled_from([np.nan, 0.1, 0.3, -7.0, 1e9, 1e9 + 1]),
+    ),
     st.integers(1, 11),
 )
 def test_merged_moments_equal_two_pass_moments(rows, cut):
@@ -129,7 +133,8 @@ def test_merged_moments_equal_two_pass_moments(rows, cut):
 
 
 def test_correlations_use_each_pairs_own_rows_across_many_tasks(spark):
-    table = pa.table({"a.1": [1.0, 2.0, 3.0, None, 7.0] * 20, "b": [2.0, None, 5.0, 9.0, 6.0] * 20, "stuck": [0.1] * 100})
+    columns = {"a.1": [1.0, 2.0, 3.0, None, 7.0] * 20, "b": [2.0, None, 5.0, 9.0, 6.0] * 20, "stuck": [0.1] * 100}
+    table = pa.table(columns)
     matrix = correlation_matrix(spark.createDataFrame(table).repartition(40), table.column_names)
     expected = [("b", "a.1", 60, 0.8910421112136306), ("b", "b", 80, 1.0), ("b", "stuck", 80, None)]
     assert_rows(matrix.where("metric_a = 'b'"), expected)

@@ -51,9 +51,14 @@ def live_forecasts(spark, data_dir, folder):
     return NextDayForecast(spark, str(folder), load_catalog(spark, data_dir), models)
 
 
+def reading_and_origin(rivals):
+    _, workbook_id, _, cells = rivals[-1]
+    return brute_force.plain(cells.get("Frio (Kw)")), workbook_id, len({rival[1] for rival in rivals})
+
+
 def expected_series(data_dir):
     return [
-        (plant, day, brute_force.plain(rivals[-1][3].get("Frio (Kw)")), rivals[-1][1], len({rival[1] for rival in rivals}))
+        (plant, day, *reading_and_origin(rivals))
         for (plant, sheet, day), rivals in brute_force.candidates(data_dir).items()
         if sheet == "Consolidado EE"
     ]
@@ -84,7 +89,8 @@ def test_live_forecasts_resume(spark, odd_dir, tmp_path, with_a_stop):
 
 def test_forecast_errors_resume(spark, odd_dir, tmp_path, with_a_stop):
     job = ForecastErrors(spark, str(tmp_path))
-    events = job.events(replay_table(spark, odd_dir, "forecast_log"), replay_table(spark, odd_dir, "plant_days", batches=2))
+    forecasts = replay_table(spark, odd_dir, "forecast_log")
+    events = job.events(forecasts, replay_table(spark, odd_dir, "plant_days", batches=2))
     assert_matches_sql(with_a_stop(job, events), streams_sql.STREAM_FORECAST_ERRORS, odd_dir)
 
 
@@ -124,7 +130,8 @@ def test_a_correction_can_withdraw_a_forecast(spark, odd_dir, tmp_path):
 
 def test_a_reissued_forecast_without_a_value_withdraws_its_month(spark, tmp_path):
     def batch(forecast_id, prediction, readings):
-        issued = small_frame(spark, [(forecast_id, 1, "v1", date(2023, 1, 31), "23:59", prediction, NOW)], SCHEMAS["forecast_log"])
+        forecast = (forecast_id, 1, "v1", date(2023, 1, 31), "23:59", prediction, NOW)
+        issued = small_frame(spark, [forecast], SCHEMAS["forecast_log"])
         return job.events(issued, small_frame(spark, readings, "plant_id long, reading_date date, frio_kw double"))
 
     job = ForecastErrors(spark, str(tmp_path))

@@ -59,12 +59,15 @@ def test_a_flat_label_gives_no_importance(planted):
 
 
 def test_selection_is_the_union_of_both_selectors(spark, odd_dir):
-    ranking = sorted(modelling.forest_importance(spark, odd_dir).collect(), key=lambda row: (-row.importance, row.feature))
+    importances = modelling.forest_importance(spark, odd_dir).collect()
+    ranking = sorted(importances, key=lambda row: (-row.importance, row.feature))
     assert [(row.importance_rank, row.selected) for row in ranking] == [(rank, rank <= 15) for rank in range(1, 25)]
     by_forest = {row.feature for row in ranking[:15]}
     by_elimination = {row.feature for row in modelling.recursive_elimination(spark, odd_dir).collect() if row.selected}
     numbers = {name: number for number, name in enumerate(sorted(by_forest | by_elimination), 1)}
-    expected = [(name, name in by_elimination, name in by_forest, name in numbers, numbers.get(name)) for name in FEATURES]
+    expected = [
+        (name, name in by_elimination, name in by_forest, name in numbers, numbers.get(name)) for name in FEATURES
+    ]
     assert_rows(modelling.combine_selections(spark, odd_dir), expected)
 
 
@@ -73,7 +76,8 @@ def test_five_models_are_ranked_and_all_beat_the_mean(spark, data_dir):
     assert [row.mae_rank for row in ranking] == [1, 2, 3, 4, 5]
     assert {row.model_name for row in ranking} == set(experiments.CANDIDATES)
     assert all(row.r2 > 0.5 and row.mae <= row.rmse for row in ranking)
-    lasso, trained = next(row for row in ranking if row.model_name == "Lasso"), modelling.train_forecaster(spark, data_dir)
+    lasso = next(row for row in ranking if row.model_name == "Lasso")
+    trained = modelling.train_forecaster(spark, data_dir)
     assert_rows(trained.select("train_rows", "test_rows", "mae"), [lasso[1:4]], tolerance=1e-6)
 
 

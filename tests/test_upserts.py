@@ -20,7 +20,8 @@ SCHEMA = "key int, value string"
 def test_a_table_behaves_like_a_dict_across_folded_versions(spark, tmp_path):
     table, draw, states = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), random.Random(0), [{}]
     for version in range(1, 18):
-        changes = {key: draw.choice((None, f"v{version}")) for key in draw.sample([None, *range(20)], draw.randint(0, 4))}
+        keys = draw.sample([None, *range(20)], draw.randint(0, 4))
+        changes = {key: draw.choice((None, f"v{version}")) for key in keys}
         table.upsert(small_frame(spark, changes.items(), SCHEMA))
         states.append(states[-1] | changes)
     for version in (0, 1, 7, 8, 9, 16, 17):
@@ -71,5 +72,6 @@ def test_merging_winners_first_then_losers_then_everything_again(spark, odd_dir,
         table.merge(part)
     assert_matches_sql(table.read(), MERGE_CLOSINGS_INTO_DAILY, odd_dir)
     assert spark.read.parquet(f"{table.days.path}/version=4").isEmpty()
-    undated = f"SELECT plant_id, row_no FROM ({DAILY_CLOSING_ROWS}) SEMI JOIN meters USING (sheet) WHERE reading_date IS NULL"
+    in_catalog = f"({DAILY_CLOSING_ROWS}) SEMI JOIN meters USING (sheet)"
+    undated = f"SELECT plant_id, row_no FROM {in_catalog} WHERE reading_date IS NULL"
     assert_matches_sql(table.quarantine.read().select("plant_id", "row_no"), undated, odd_dir)

@@ -30,7 +30,8 @@ def test_every_kind_of_cell_is_read():
           <c r="G4"><f>A1</f></c><c r="AB4" t="b"><v>1</v></c>
         </row>
         <row><c/><c t="inlineStr"><is><r><t>a</t></r><r><t>&amp;b</t></r></is></c></row>"""
-    strings = ["<t>Hl</t>", '<r><t xml:space="preserve">Sala </t></r><r><rPr/><t>Maq</t></r><rPh><t>no</t></rPh>', "<t/>"]
+    formatted = '<r><t xml:space="preserve">Sala </t></r><r><rPr/><t>Maq</t></r><rPh><t>no</t></rPh>'
+    strings = ["<t>Hl</t>", formatted, "<t/>"]
     (sheet,) = read_sheets(workbook({"A & B": rows}, strings))
     assert (sheet.name, sheet.problem) == ("A & B", None)
     assert sheet.headings[:4] == ["Hl", "Unnamed: 1", "Hl.1", "Unnamed: 3"]
@@ -47,7 +48,8 @@ def test_every_kind_of_cell_is_read():
      '<row><c r="ZZZZZZZZ1"><v>1</v></c></row>'],
 )
 def test_a_malformed_sheet_gives_no_rows_and_spares_the_others(damage):
-    broken, sound = read_sheets(workbook({"broken": '<row r="2"><c><v>1</v></c></row>' + damage, "sound": [["a"], [1]]}))
+    content = workbook({"broken": '<row r="2"><c><v>1</v></c></row>' + damage, "sound": [["a"], [1]]})
+    broken, sound = read_sheets(content)
     assert broken.problem and not broken.rows
     assert sound.rows == {2: [(1, 1.0, None)]}
 
@@ -61,7 +63,8 @@ def test_a_sheet_longer_than_a_batch_comes_out_whole(spark):
 
 def test_cells_match_brute_force(spark, any_dir):
     expected = [
-        (book["workbook_id"], book["plant_id"], sheet, row_no, col_no, headings[col_no], *brute_force.number_and_text(value))
+        (book["workbook_id"], book["plant_id"], sheet, row_no, col_no, headings[col_no])
+        + brute_force.number_and_text(value)
         for book, sheet, headings, rows in brute_force.sheets(any_dir)
         for row_no, row in (rows or {}).items()
         for col_no, value in row.items()
@@ -102,13 +105,20 @@ def test_ingest_writes_csv_checksum_and_reports_and_a_rerun_replaces_them(spark,
     (first,) = json_records(tmp_path / "checksum")
     cells = tuples(ingest.build_daily_table(load_table(spark, odd_dir, "workbooks"), str(tmp_path)))
 
-    records = [record for part in (tmp_path / "daily_csv").glob("*.csv") for record in csv.DictReader(part.open(newline=""))]
-    written = {(int(r["plant_id"]), r["Date"], name): text for r in records for name, text in list(r.items())[2:] if text}
+    parts = (tmp_path / "daily_csv").glob("*.csv")
+    records = [record for part in parts for record in csv.DictReader(part.open(newline=""))]
+    written = {
+        (int(record["plant_id"]), record["Date"], name): text
+        for record in records
+        for name, text in list(record.items())[2:]
+        if text
+    }
     assert written == {(plant, str(day), metric): text or str(number) for plant, day, _, metric, number, text in cells}
     (summary,) = json_records(tmp_path / "checksum")
     assert (summary["row_count"], summary["column_count"]) == (len(records), len({cell[3] for cell in cells}))
     assert summary["checksum"] != first["checksum"]
-    assert sorted(str(problem["sheet"]) for problem in json_records(tmp_path / "unreadable")) == ["None"] * 4 + ["Rota"] * 6
+    unreadable = sorted(str(problem["sheet"]) for problem in json_records(tmp_path / "unreadable"))
+    assert unreadable == ["None"] * 4 + ["Rota"] * 6
     assert "Total" in {row["dia"] for row in json_records(tmp_path / "undated")}
 
 
@@ -117,19 +127,23 @@ def test_files_are_found_in_plant_folders(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(workbook({"s": [["a"], [1]]}))
     files = scan_workbook_files(spark, str(tmp_path))
-    assert_rows(files.select("plant_id", "file_name"), [(5000000001, "Totalizadores ñ 1.xlsx"), (0, "Totalizadores.xlsx")])
+    expected = [(5000000001, "Totalizadores ñ 1.xlsx"), (0, "Totalizadores.xlsx")]
+    assert_rows(files.select("plant_id", "file_name"), expected)
     assert workbook_cells(read_workbooks(files)).count() == 2
 
 
 def test_metrics_without_a_column_are_kept_aside(spark):
     days = [date(2023, 1, 1), date(2023, 1, 2)]
-    cells = small_frame(spark, [(1, day, "s", "s_a.b", 1.0) for day in days] + [(1, days[0], "s", "s_rare", 2.0)], DAILY_CELLS)
+    readings = [(1, day, "s", "s_a.b", 1.0) for day in days] + [(1, days[0], "s", "s_rare", 2.0)]
+    cells = small_frame(spark, readings, DAILY_CELLS)
     metrics = common_metrics(cells, most=1)
-    wide = pivot_cells(cells, metrics, ["s_a.b"], F.col("cell_number")).withColumn("other_metrics", F.to_json("other_metrics"))
+    pivoted = pivot_cells(cells, metrics, ["s_a.b"], F.col("cell_number"))
+    wide = pivoted.withColumn("other_metrics", F.to_json("other_metrics"))
     aside = json.dumps([{"metric": "s_rare", "value": 2.0}], separators=(",", ":"))
     assert_rows(wide, [(1, days[0], 1.0, aside), (1, days[1], 1.0, "[]")])
 
 
 def test_discovered_columns_differ_even_if_headings_differ_only_in_case(spark):
-    cells = small_frame(spark, [(1, date(2023, 1, 1), "s", name, 1.0) for name in ("s_Frio (Kw)", "s_FRIO (KW)")], DAILY_CELLS)
+    readings = [(1, date(2023, 1, 1), "s", name, 1.0) for name in ("s_Frio (Kw)", "s_FRIO (KW)")]
+    cells = small_frame(spark, readings, DAILY_CELLS)
     assert discover_catalog(cells, 1) == [("m001_s_frio_kw", "s", "FRIO (KW)"), ("m002_s_frio_kw", "s", "Frio (Kw)")]
