@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 PLANT = "plant_id"
 DATE = "reading_date"
+MONTH = "month_start"
 SERIES = (PLANT,)
 DAY_KEY = (PLANT, DATE)
 

@@ -1,5 +1,6 @@
 """Statistical expressions that Spark lacks, or has only in a form that fails on flat series."""
 
+import math
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -67,7 +68,8 @@ def pearson(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r over the rows that have both values. Where corr() raises on a constant side, null."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+    clipped = F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0))
+    return F.when(varies(x) & varies(y) & (F.abs(ratio) < math.inf), clipped)
 
 
 def fences(q1: Number, q3: Number) -> tuple[Number, Number]:

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterlens.config import DATE, DEFAULT_SPLIT, LABEL, PREDICTION, Split
+from meterlens.config import DATE, DEFAULT_SPLIT, LABEL, MONTH, PREDICTION, Split
 from meterlens.errors import NoTrainingRows
 from meterlens.models.design import Design
 from meterlens.models.linear import DEFAULT_LASSO, Lasso, Penalised, Ridge
 from meterlens.models.scaler import RobustScaler
 from meterlens.models.trees import BOOSTED_DEEP, BOOSTED_LEAFWISE, Boosting, Forest
 from meterlens.operators.evaluation import hold_out_errors, regression_metrics
+from meterlens.operators.rows import with_month
 from meterlens.operators.scoring import predict
 from meterlens.session import in_parallel, small_frame, spread
 from meterlens.sources.experiment_log import Trial, log_experiments
@@ -42,7 +43,7 @@ SEARCH_SCHEMA = (
     "trial_no int, alpha double, fit_rows long, validation_rows long, objective double, mae double, "
     "nonzero_weights int, best boolean"
 )
-BACKTEST_SCHEMA = "month_start date, train_rows long, test_rows long, mae double, rmse double"
+BACKTEST_SCHEMA = f"{MONTH} date, train_rows long, test_rows long, mae double, rmse double"
 
 
 def compare_models(
@@ -132,7 +133,6 @@ def rolling_origin_backtest(
         model = method.solve(seen, scaler)
         models.append((date(split.test_year, month, 1), seen.rows, model.intercept, model.terms))
         seen += design
-    monthly = small_frame(spark, models, f"month_start date, train_rows long, intercept double, terms {TERMS_TYPE}")
-    test = examples.where(split.is_test).withColumn("month_start", F.trunc(DATE, "month"))
-    scored = predict(test, F.broadcast(monthly), features, on=["month_start"])
-    return hold_out_errors(scored, ["month_start", "train_rows"])
+    monthly = small_frame(spark, models, f"{MONTH} date, train_rows long, intercept double, terms {TERMS_TYPE}")
+    scored = predict(with_month(examples.where(split.is_test)), F.broadcast(monthly), features, on=[MONTH])
+    return hold_out_errors(scored, [MONTH, "train_rows"])

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, PLANT
-from meterlens.functions.quoting import quote, quoted
+from meterlens.functions.quoting import quoted
 from meterlens.operators.cleaning import coerce_numeric
 from meterlens.operators.closings import (
     FILE_PRECEDENCE,
@@ -48,11 +48,11 @@ class DailyTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert the closing readings among these sheet rows; only the days that change are written."""
-        rows = catalog_sheets(rows, self.catalog)
+        undated = undated_closing_rows(catalog_sheets(rows, self.catalog))
         in_parallel(
             rows.sparkSession,
-            lambda: self.quarantine.upsert(undated_closing_rows(rows).dropDuplicates(list(ROW_KEY))),
-            lambda: self.days.upsert(self._changed_days(closing_winners(rows))),
+            lambda: self.quarantine.upsert(undated.distinct()),
+            lambda: self.days.upsert(self.changed_days(rows)),
         )
 
     def read(self) -> DataFrame:
@@ -60,21 +60,22 @@ class DailyTable:
         action = F.when(~F.col("seeded"), "inserted").when(F.isnull("closed_by"), "kept").otherwise("updated")
         return self.days.read().select(*DAY_KEY, *self.meters, action.alias("merge_action"))
 
-    def _changed_days(self, winners: DataFrame) -> DataFrame:
-        """The new state of each day on which a winner beats the row that had closed its sheet so far."""
+    def changed_days(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The new state of each day on which one of these rows beats the row that had closed its sheet in a version."""
+        winners = closing_winners(catalog_sheets(rows, self.catalog))
         sources = F.map_from_entries(F.collect_list(F.struct("sheet", F.struct(*FILE_PRECEDENCE))))
         arrived = materialize(widen(winners.repartition(*DAY_KEY), self.catalog, closed_by=sources))
-        stored = self.days.read(where=on_dates_of(arrived, DATE))
+        stored = self.days.read(version, on_dates_of(arrived, DATE))
         joined = arrived.alias("new").join(stored.alias("old"), list(DAY_KEY), "left")
 
         before, won = F.col("old.closed_by"), F.col("won")
         wins = F.map_filter("new.closed_by", lambda sheet, source: before[sheet].isNull() | (source > before[sheet]))
         closed_by = F.coalesce(F.map_zip_with(won, before, lambda _, new, old: F.coalesce(new, old)), won)
-
-        def reading(meter: Meter) -> Column:
-            new, old = (F.col(f"{side}.{quote(meter.column)}") for side in ("new", "old"))
-            return F.when(won[meter.sheet].isNotNull(), new).otherwise(old).alias(meter.column)
-
+        winner_of = {sheet: won[sheet] for sheet in {meter.sheet for meter in self.catalog}}
+        readings = (
+            F.nvl2(winner_of[meter.sheet], f"new.{name}", f"old.{name}").alias(meter.column)
+            for meter, name in zip(self.catalog, self.meters, strict=True)
+        )
         changed = joined.withColumn("won", wins).where(F.size(won) > 0)
         seeded = F.coalesce("seeded", F.lit(False)).alias("seeded")
-        return changed.select(*DAY_KEY, *map(reading, self.catalog), seeded, closed_by.alias("closed_by"))
+        return changed.select(*DAY_KEY, *readings, seeded, closed_by.alias("closed_by"))

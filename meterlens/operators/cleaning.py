@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlens.config import DAY_KEY, INGEST_MAX_MISSING, PLANT, SERIES, TARGET, TRAINING_MAX_MISSING
 from meterlens.functions.cells import ERROR_TOKENS, has_error_token, locale_number, plain_number
+from meterlens.functions.literals import array_literal
 from meterlens.functions.names import UNNAMED
 from meterlens.functions.quoting import col, quote
 from meterlens.operators.columns import (
@@ -83,7 +84,7 @@ def null_audit(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make any job that meets a null in these columns fail. The check costs no pass of its own."""
     flags = null_flags(columns)
-    culprit = F.element_at(F.lit(list(columns)), F.array_position(flags, True).cast("int"))
+    culprit = F.element_at(array_literal(columns), F.array_position(flags, True).cast("int"))
     check = F.assert_true(~F.array_contains(flags, True), F.concat(culprit, F.lit(" still has a null")))
     return df.where(check.isNull())
 
@@ -160,7 +161,7 @@ def imputation_audit(days: DataFrame, target: str = TARGET) -> DataFrame:
         return kept.withColumns({"gaps": null_flags(meters), "days_before": F.row_number().over(by_date()) - 1})
 
     cleaned, cleaning = clean_daily(days, target, before_filling=note_gaps)
-    was_missing = F.get("gaps", at_position([meters.index(name) for name in cleaning.kept_meters]))
+    was_missing = F.get("gaps", at_position([meters.index(name) for name in cleaning.kept_meters]).cast("int"))
     missing = F.count_if(was_missing)
     leading_gap = F.min(F.when(~was_missing, F.col("days_before"))).cast("long")
     return per_column(

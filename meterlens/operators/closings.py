@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlens.config import DATE, DAY_KEY, PLANT
 from meterlens.functions.cells import cell_under, cell_value
 from meterlens.functions.dates import is_closing_time, leading_date
-from meterlens.functions.quoting import aliased, col, quoted
+from meterlens.functions.quoting import col, quoted
 from meterlens.operators.columns import value_columns
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.operators.series import by_date, whole_series
@@ -96,9 +96,10 @@ def widen(winners: DataFrame, catalog: Sequence[Meter], **summaries: Column) ->
 
     def reading(meter: Meter) -> Column:
         value = F.get("readings", F.array_position("headings", meter.heading))
-        return F.max(F.when(in_sheet[meter.sheet], value)).alias(meter.column)
+        return F.max(F.when(in_sheet[meter.sheet], value))
 
-    return parsed.groupBy(*DAY_KEY).agg(*map(reading, catalog), *aliased(summaries))
+    days = parsed.groupBy(*DAY_KEY).agg(*map(reading, catalog), *summaries.values())
+    return days.toDF(*DAY_KEY, *(meter.column for meter in catalog), *summaries)
 
 
 def join_sheets(sheets: Mapping[str, DataFrame], on: Sequence[str] = DAY_KEY) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from meterlens.config import DAY_KEY, LABEL, SPLIT, TARGET, TRAINING_MAX_MISSING
+from meterlens.functions.literals import array_literal
 from meterlens.functions.names import UNNAMED, NameRule
 from meterlens.functions.quoting import aliased, quote, quoted
 
@@ -47,9 +48,9 @@ def stacked(**variants: Column) -> Column:
     return F.stack(F.lit(len(variants)), *pairs)
 
 
-def at_position(values: Column | Sequence[float | str]) -> Column:
+def at_position(values: Column | Sequence[str] | Sequence[float]) -> Column:
     """The entry of an array or list that belongs to a stacked cell's column."""
-    return F.get(values if isinstance(values, Column) else F.lit(list(values)), "position")
+    return F.get(values if isinstance(values, Column) else array_literal(values), "position")
 
 
 def per_column(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, PLANT, SERIES, TARGET
+from meterlens.functions.literals import array_literal
 from meterlens.functions.quoting import col
 from meterlens.functions.stats import pearson
 from meterlens.operators.closings import METER_KEY
@@ -178,7 +179,7 @@ def top_driver_pairs(df: DataFrame, columns: Sequence[str], target: str = TARGET
 
     Both sides of the join read the same columns of the same shuffle, so Spark runs it once.
     """
-    place = F.array_position(F.lit(list(columns)), F.col("metric")).cast("int")
+    place = F.array_position(array_literal(columns), F.col("metric")).cast("int")
     closest = top_correlations(df, columns, target, top=1).select(*SERIES, "metric", place.alias("place"))
     value = F.element_at(as_array(columns), F.col("place"))
     pairs = _days_with_target(df, target).join(closest, list(SERIES)).select(

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions.literals import array_literal
 from meterlens.operators.columns import at_position, per_column, stack_columns
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -35,8 +36,7 @@ class Quantiles(NamedTuple):
 
 def sketched_quantiles(value: Column | str, shares: Sequence[float] = QUARTILES) -> Column:
     """Aggregate: an array of approximate quantiles, in bounded memory."""
-    # As text, a long list of shares reaches the JVM in one call instead of one call per share.
-    return F.percentile_approx(value, F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})"), ACCURACY)
+    return F.percentile_approx(value, array_literal(shares), ACCURACY)
 
 
 def approx_quantiles(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.config import DAY_KEY, DEFAULT_SPLIT, SPLIT, TARGET, TARGET_LIMIT_KW, Split
+from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, MONTH, SPLIT, TARGET, TARGET_LIMIT_KW, Split
 from meterlens.functions.quoting import aliased, col, quoted
 
 
@@ -30,6 +30,11 @@ def temporal_split(df: DataFrame, split: Split = DEFAULT_SPLIT) -> DataFrame:
     return df.withColumn(SPLIT, split.name_of())
 
 
+def with_month(df: DataFrame) -> DataFrame:
+    """Add `month_start`, the first day of the row's month."""
+    return df.withColumn(MONTH, F.trunc(DATE, "month"))
+
+
 def dedup_keep_last(df: DataFrame, by: Sequence[str], order: Sequence[str], **summaries: Column) -> DataFrame:
     """Keep the whole row that sorts last in each group, nulls included.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import CLOSING_TIME, DATE, DAY_KEY, LABEL, PLANT, PREDICTION, SERIES, TOP_COEFFICIENTS
+from meterlens.functions.literals import array_literal
 from meterlens.functions.quoting import quoted
 from meterlens.operators.rows import rank_within
 from meterlens.operators.skew import Shards, rank_in_large_groups
@@ -27,7 +28,7 @@ _MODEL_ERRORS_SCHEMA = f"{PLANT} long, model_path string, test_rows long, mae do
 
 def _with_slots(models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give every term the `slot` of its feature among the inputs, once per model; 0 for an unknown feature."""
-    names = F.lit(list(features))
+    names = array_literal(features)
 
     def placed(term: Column) -> Column:
         return term.withField("slot", F.array_position(names, term["feature"]).cast("int"))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Corrections arrive weeks late and must still count, so no watermark could ever expire state.
-History therefore lives in stored tables, not in the executors' state stores. A micro-batch looks
-up the keys it touches, runs the same operators as the batch jobs, and writes the rows it changes.
+History therefore lives in stored tables, and keyed state holds nothing larger than one bare daily
+series per plant. A micro-batch looks up the keys it touches, runs the same operators as the batch
+jobs, and writes the rows it changes.
 """

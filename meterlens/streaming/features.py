@@ -1,39 +1,72 @@
 """History features that are revised when a day comes late."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterlens.config import DATE, DAY_KEY, LABEL, LAGS, PLANT, ROLLING_WINDOWS, TARGET
+from meterlens.config import DATE, DAY_KEY, HISTORY_ROWS, LABEL, LAGS, PLANT, ROLLING_WINDOWS, TARGET
 from meterlens.operators.features import history_features
-from meterlens.operators.rows import dedup_keep_last, filter_below, union_batches
+from meterlens.operators.rows import filter_below
 from meterlens.operators.series import next_day_target
 from meterlens.sources.tables import fields
+from meterlens.sources.workspace import materialize
 from meterlens.streaming.base import Feed, IncrementalJob
 
 _VALUES = (TARGET, *(f"lag_{n}" for n in LAGS), *(f"rolling_{n}" for n in ROLLING_WINDOWS), LABEL)
+_STATE_SCHEMA = "days array<int>, readings array<double>"
+_CONTEXT_SCHEMA = f"{PLANT} long, day int, {TARGET} double, revised boolean"
+_EARLIER_ROWS = HISTORY_ROWS - 1
 
 
 class RollingFeatures(IncrementalJob):
-    """Lags, trailing means and labels of every plant's refrigeration."""
+    """Lags, trailing means and labels of every plant's refrigeration.
+
+    Features count rows, so no range of dates bounds the reach of a late day. Each plant's bare
+    series, 12 bytes a day, is therefore kept as keyed state, and the stored features are never read back.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.features = self._table("features", f"{PLANT} long, {DATE} date, {fields(_VALUES, 'double')}", DAY_KEY)
+        schema = f"{PLANT} long, {DATE} date, {fields(_VALUES, 'double')}"
+        self.features = self._table("features", schema, DAY_KEY)
 
     def subscribe(self, feed: Feed) -> DataFrame:
-        """The daily totals."""
-        return feed("plant_days")
+        """The days that new daily totals revise, each with the neighbours that its features need."""
+        readings = filter_below(feed("plant_days")).select(PLANT, F.unix_date(DATE).alias("day"), TARGET)
+        return readings.groupBy(PLANT).applyInPandasWithState(
+            _revised_days_in_context, _CONTEXT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Slot the new days into their plants' series, and write only the rows that come out different."""
-        arrived = filter_below(batch).select(*DAY_KEY, TARGET, F.lit(True).alias("is_new")).distinct()
-        stored = self.features.read(version, among=arrived.select(PLANT))
-        values = F.struct(*_VALUES)
-        days = union_batches(arrived, stored.select(*DAY_KEY, TARGET, values.alias("before")))
-        series = dedup_keep_last(days.repartition(PLANT), DAY_KEY, ["is_new", TARGET])
-        revised = next_day_target(history_features(series)).where(~F.col("before").eqNullSafe(values))
-        self._advance(version, (self.features, revised))
+        """Derive and write the features of the revised days."""
+        # State is only saved when a batch is computed, which a replayed batch that is already written would skip.
+        days = materialize(batch).withColumn(DATE, F.date_from_unix_date("day"))
+        self._advance(version, (self.features, next_day_target(history_features(days)).where("revised")))
 
     def result(self) -> DataFrame:
         """One row per possible day."""
         return self.features.read()
+
+
+def _revised_days_in_context(
+    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Slot a plant's new days into its series, and emit the stretches of it that they touch."""
+    arrived = {day: reading for batch in batches for day, reading in zip(batch["day"], batch[TARGET])}
+    known = dict(zip(*state.get)) if state.exists else {}
+    days, readings = map(list, zip(*sorted((known | arrived).items())))
+    state.update((days, readings))
+
+    # A new day is the label of the row before it, and enters the lags and means of the rows after it.
+    revised = _around(np.isin(days, list(arrived)), before=1, after=_EARLIER_ROWS)
+    needed = _around(revised, before=_EARLIER_ROWS, after=1)
+    yield pd.DataFrame({PLANT: key[0], "day": days, TARGET: readings, "revised": revised})[needed]
+
+
+def _around(marked: np.ndarray, before: int, after: int) -> np.ndarray:
+    """Extend every mark to the rows just before and after it."""
+    return np.convolve(marked, np.ones(before + 1 + after))[before : before + len(marked)] > 0

@@ -6,18 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.config import DATE, DAY_KEY, LABEL, PLANT, PREDICTION
+from meterlens.config import DATE, DAY_KEY, LABEL, MONTH, PLANT, PREDICTION
 from meterlens.jobs.forecast import choose_models
+from meterlens.jobs.merge import DailyTable
 from meterlens.models.store import load_registry
-from meterlens.operators.closings import (
-    CLOSING_KEY,
-    FILE_PRECEDENCE,
-    WINNER_SCHEMA,
-    catalog_sheets,
-    closing_rows,
-    closing_winners,
-    widen,
-)
+from meterlens.operators.closings import catalog_sheets, closing_rows
 from meterlens.operators.evaluation import (
     FORECAST_KEY,
     ISSUE_ORDER,
@@ -27,23 +20,20 @@ from meterlens.operators.evaluation import (
 )
 from meterlens.operators.features import model_inputs, scoring_examples
 from meterlens.operators.registry import usable_models, with_fleet_model
-from meterlens.operators.rows import attach_columns, dedup_keep_last, rank_within, union_batches
+from meterlens.operators.rows import attach_columns, dedup_keep_last, rank_within, union_batches, with_month
 from meterlens.operators.scoring import as_forecasts, predict
 from meterlens.sources.catalog import Meter, load_catalog
 from meterlens.sources.keyed_table import on_dates_of
 from meterlens.streaming.base import Feed, IncrementalJob
 
-_MONTH = "month_start"
-
 
 class NextDayForecast(IncrementalJob):
     """Every plant's forecast for the day after its latest one, by the resolved `models`."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Sequence[Meter], models: DataFrame):
         super().__init__(spark, folder)
-        self.catalog = catalog
         self.models = models
-        self.closings = self._table("closings", WINNER_SCHEMA, CLOSING_KEY, DATE)
+        self.daily = DailyTable(spark, folder, catalog)
         forecast_schema = (
             f"{PLANT} long, fecha date, forecast_date date, history_days long, model_version string, "
             "prediccion_frio_kw double"
@@ -60,17 +50,15 @@ class NextDayForecast(IncrementalJob):
         return feed("sheet_rows")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Store the closing rows that win, then score again the plants that sent any.
+        """Merge the closing rows into the daily table, then score again the plants that sent any.
 
         Any late day can tip a meter over the limit of missing days, so a plant's whole series is used.
         """
-        rows = catalog_sheets(batch, self.catalog)
-        dates = on_dates_of(closing_rows(rows), DATE)
-        winners = self.closings.news(closing_winners(rows), version, dates, later_by=FILE_PRECEDENCE)
-        self._advance(version, (self.closings, winners))
+        self._advance(version, (self.daily.days, self.daily.changed_days(batch, version)))
 
-        plants = closing_rows(rows).select(PLANT).distinct()
-        examples = scoring_examples(widen(self.closings.read(version + 1, among=plants), self.catalog))
+        plants = closing_rows(catalog_sheets(batch, self.daily.catalog)).select(PLANT).distinct()
+        days = self.daily.days.read(version + 1, among=plants)
+        examples = scoring_examples(days.select(*DAY_KEY, *self.daily.meters))
         latest = rank_within(examples, [PLANT], [F.desc(DATE)], "recency", top=1)
         scored = predict(latest, usable_models(with_fleet_model(self.models, plants)), model_inputs(examples))
         # A plant that a correction leaves with too few days gets a row of nulls over its forecast.
@@ -87,20 +75,19 @@ class ForecastErrors(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        day = f"{PLANT} long, {_MONTH} date, {DATE} date"
+        day = f"{PLANT} long, {MONTH} date, {DATE} date"
         forecast_schema = f"{day}, model_version string, {PREDICTION} double, issued_at timestamp, forecast_id long"
-        self.forecasts = self._table("forecasts", forecast_schema, [*FORECAST_KEY, _MONTH], DATE)
-        self.actuals = self._table("actuals", f"{day}, {LABEL} double", [*DAY_KEY, _MONTH], DATE)
+        self.forecasts = self._table("forecasts", forecast_schema, [*FORECAST_KEY, MONTH], DATE)
+        self.actuals = self._table("actuals", f"{day}, {LABEL} double", [*DAY_KEY, MONTH], DATE)
         error_schema = (
-            f"{PLANT} long, model_version string, {_MONTH} date, pair_count long, mae double, rmse double, bias double"
+            f"{PLANT} long, model_version string, {MONTH} date, pair_count long, mae double, rmse double, bias double"
         )
-        self.errors = self._table("errors", error_schema, [PLANT, "model_version", _MONTH])
+        self.errors = self._table("errors", error_schema, [PLANT, "model_version", MONTH])
 
     @staticmethod
     def events(forecast_log: DataFrame, days: DataFrame) -> DataFrame:
         """The streams of forecasts and of readings as one, in which either side of a pair may come first."""
-        both = union_batches(issued_forecasts(forecast_log), actual_readings(days))
-        return both.withColumn(_MONTH, F.trunc(DATE, "month"))
+        return with_month(union_batches(issued_forecasts(forecast_log), actual_readings(days)))
 
     def subscribe(self, feed: Feed) -> DataFrame:
         """The issued forecasts together with the daily totals."""
@@ -111,13 +98,13 @@ class ForecastErrors(IncrementalJob):
 
         A month is measured from its stored pairs, so a reissued forecast replaces the earlier one's share.
         """
-        months = on_dates_of(batch, _MONTH)
+        months = on_dates_of(batch, MONTH)
         issued = dedup_keep_last(batch.where("forecast_id IS NOT NULL"), self.forecasts.keys, ISSUE_ORDER)
         latest = self.forecasts.news(issued, version, months, later_by=ISSUE_ORDER)
         readings = batch.where("forecast_id IS NULL").groupBy(*self.actuals.keys).agg(F.max(LABEL).alias(LABEL))
         self._advance(version, (self.forecasts, latest), (self.actuals, readings))
 
-        touched = batch.select(PLANT, _MONTH)
+        touched = batch.select(PLANT, MONTH)
         forecasts, actuals = (table.read(version + 1, months, touched) for table in (self.forecasts, self.actuals))
         errors = regression_metrics(attach_columns(forecasts, actuals, self.actuals.keys), self.errors.keys)
         self._advance(version, (self.errors, errors))

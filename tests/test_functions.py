@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlens.functions import cells, dates, names
+from meterlens.functions.literals import array_literal
 from meterlens.functions.quoting import col
 from meterlens.functions.stats import normal_quantile
 from meterlens.functions.versions import version_order
@@ -78,6 +79,12 @@ def test_name_rules_agree_in_python_and_spark(spark, rule, expected):
     assert evaluate(spark, rule.on, "string", expected) == list(expected.values())
 
 
+def test_array_literals_keep_every_character_and_bit(spark):
+    texts = ["it's", "a\\'b\\", "${spark.app.name}", "%_\n", '"ñ\U0001f37a"']
+    doubles = [0.1 + 0.2, -1e-320, float("-inf"), float("inf")]
+    assert list(spark.range(1).select(array_literal(texts), array_literal(doubles)).first()) == [texts, doubles]
+
+
 def test_awkward_names_resolve_as_one_column(spark):
     awkward = ["KW Cond 5. 6 y 9", "it's `quoted`", "a\\b", "${spark.app.name}", "%_\n"]
     frame = spark.range(1).select([F.lit(number).alias(name) for number, name in enumerate(awkward)])

@@ -1,26 +1,29 @@
 """Streams end up where the batch definitions do, even when they are stopped in the middle of a batch."""
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterlens.models.store import load_registry
+from meterlens.operators.features import history_features
 from meterlens.operators.registry import resolve_models
+from meterlens.operators.series import next_day_target
 from meterlens.plans import streams, streams_sql
 from meterlens.plans.sheets_sql import DAILY_CLOSING_ROWS
 from meterlens.session import small_frame
 from meterlens.sources.catalog import load_catalog
-from meterlens.sources.tables import SCHEMAS, load_table
+from meterlens.sources.tables import SCHEMAS, load_table, table_path
 from meterlens.streaming import closings
 from meterlens.streaming.base import IncrementalJob
 from meterlens.streaming.closings import DailyClosings, WorkbookArrivals
 from meterlens.streaming.features import RollingFeatures
-from meterlens.streaming.feeds import follow_folder, replay_table
+from meterlens.streaming.feeds import follow_folder, follow_table, replay_table
 from meterlens.streaming.forecasts import ForecastErrors, NextDayForecast
 from meterlens.streaming.quality import FeedQuality
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.odd_tables import PLANTS
 
 NOW = datetime(2023, 6, 1, tzinfo=UTC)
@@ -78,7 +81,8 @@ def test_feed_quality_resumes(spark, odd_dir, tmp_path, with_a_stop):
 
 
 def test_rolling_features_resume(spark, odd_dir, tmp_path, with_a_stop):
-    found = with_a_stop(RollingFeatures(spark, str(tmp_path)), replay_table(spark, odd_dir, "plant_days", batches=9))
+    job = RollingFeatures(spark, str(tmp_path))
+    found = with_a_stop(job, job.subscribe(partial(replay_table, spark, odd_dir, batches=9)))
     assert_matches_sql(found, streams_sql.STREAM_ROLLING_FEATURES, odd_dir)
 
 
@@ -141,13 +145,28 @@ def test_a_reissued_forecast_without_a_value_withdraws_its_month(spark, tmp_path
     assert job.result().isEmpty()
 
 
-def test_a_late_day_rewrites_only_the_rows_it_changes(spark, tmp_path):
-    def batch(offsets):
-        days = [(1, date(2023, 1, 1) + timedelta(offset), float(offset)) for offset in offsets]
-        return small_frame(spark, days, "plant_id long, reading_date date, frio_kw double")
+def numbered_days(spark, offsets):
+    """Days of one plant whose reading is their distance from New Year 2023."""
+    days = [(1, date(2023, 1, 1) + timedelta(offset), float(offset)) for offset in offsets]
+    return small_frame(spark, days, "plant_id long, reading_date date, frio_kw double")
 
-    job = RollingFeatures(spark, str(tmp_path))
-    job.apply(batch(set(range(200)) - {100}), 0)
-    job.apply(batch([100]), 1)
+
+def features_after(spark, folder, *deliveries):
+    """The rolling features, restarted for each delivery of days."""
+    for offsets in deliveries:
+        numbered_days(spark, offsets).write.mode("append").parquet(table_path(str(folder), "plant_days"))
+        job = RollingFeatures(spark, str(folder / "job"))
+        job.catch_up(job.subscribe(partial(follow_table, spark, str(folder))))
+    return job
+
+
+def test_a_late_day_rewrites_only_the_rows_it_changes(spark, tmp_path):
+    job = features_after(spark, tmp_path, set(range(200)) - {100}, [100])
     rewritten = spark.read.parquet(f"{job.features.path}/version=2")
     assert_rows(rewritten.select("frio_kw"), [(float(offset),) for offset in range(99, 130)])
+
+
+def test_a_late_day_reaches_across_years_where_days_are_sparse(spark, tmp_path):
+    offsets, late = range(0, 9000, 35), [0, 5250]
+    job = features_after(spark, tmp_path, set(offsets) - set(late), late)
+    assert_rows(job.result(), tuples(next_day_target(history_features(numbered_days(spark, offsets)))))
