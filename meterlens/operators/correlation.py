@@ -170,7 +170,7 @@ def top_correlations(
     )
     # Nine decimals make ties that differ only by rounding fall back to the name.
     order = [F.round(F.abs("pearson_r"), 9).desc(), "metric"]
-    ranked = rank_within(found.where("pearson_r IS NOT NULL"), SERIES, order, "corr_rank", top)
+    ranked = rank_within(found.where("pair_count >= 2 AND pearson_r IS NOT NULL"), SERIES, order, "corr_rank", top)
     return ranked.select(*SERIES, "metric", "corr_rank", "pair_count", "pearson_r")
 
 

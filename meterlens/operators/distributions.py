@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, SERIES, TARGET
+from meterlens.functions.literals import array_literal
 from meterlens.functions.quoting import aliased, col, quoted
 from meterlens.functions.stats import fences, normal_quantile, sorted_quantile
 from meterlens.operators.columns import at_position, stacked
-from meterlens.operators.quantiles import sketched_quantiles
+from meterlens.operators.quantiles import approx_quantiles
 from meterlens.operators.rows import is_below
 from meterlens.operators.skew import Shards
 
@@ -183,9 +184,9 @@ def qq_points(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERIES) -
 
 def qq_grid(df: DataFrame, column: str = TARGET) -> DataFrame:
     """The approximate percentiles 1 to 99 of a whole column of any size, against the normal distribution."""
-    percentiles = sketched_quantiles(col(column), [percent / 100 for percent in range(1, 100)])
-    summary = df.agg(percentiles.alias("values"), *aliased(_normal_fit(col(column))))
-    points = summary.select("*", F.posexplode("values").alias("position", column))
+    found = approx_quantiles(df, [column], [percent / 100 for percent in range(1, 100)])
+    percentiles = array_literal(found[column].values if found else [])
+    points = df.agg(*aliased(_normal_fit(col(column)))).select("*", F.posexplode(percentiles).alias("position", column))
     placed = _with_normal_line(points.withColumn("percent_no", F.col("position") + 1), share=F.col("percent_no") / 100)
     return placed.select("percent_no", "value_count", col(column), "normal_z", "line_kw")
 

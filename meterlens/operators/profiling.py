@@ -22,9 +22,10 @@ from meterlens.operators.columns import (
 )
 from meterlens.operators.distributions import iqr_outliers
 from meterlens.operators.features import area_column, area_totals
-from meterlens.operators.quantiles import approx_quantiles, exact_quantiles, sketched_quantiles
+from meterlens.operators.quantiles import approx_quantiles, exact_quantiles, merged_quantiles, quantile_sketch
 from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
 from meterlens.operators.rows import rank_within, union_batches
+from meterlens.operators.skew import by_branch
 from meterlens.session import small_frame
 
 TOP_MISSING = 10
@@ -149,15 +150,23 @@ def reading_profile(rows: DataFrame) -> DataFrame:
     """Per sheet and heading over all raw readings: range, zeros, approximate quartiles and distinct values."""
     once = rows.select(*ROW_KEY, F.col("cells.heading").alias("headings"), "cells.cell_number").distinct()
     cells = once.select("sheet", "headings", F.posexplode_outer("cell_number").alias("position", "value"))
-    value, quartiles = F.col("value"), sketched_quantiles("value")
-    meters = cells.where(value.isNotNull()).groupBy("sheet", at_position(F.col("headings")).alias("heading"))
-    return meters.agg(
+    value, quartiles = F.col("value"), merged_quantiles("ranks")
+    readings = cells.where(value.isNotNull()).select("sheet", at_position(F.col("headings")).alias("heading"), value)
+    branches = by_branch(readings, "sheet", "heading").agg(
         F.count("*").alias("value_count"),
         F.count_if(value == 0).alias("zero_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
+        quantile_sketch(value).alias("ranks"),
+        F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_SKETCH_BITS).alias("distinct"),
+    )
+    return branches.groupBy("sheet", "heading").agg(
+        F.sum("value_count").alias("value_count"),
+        F.sum("zero_count").alias("zero_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
         quartiles[0].alias("q1"),
         quartiles[1].alias("median_value"),
         quartiles[2].alias("q3"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_SKETCH_BITS)).alias("distinct_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_values"),
     )

@@ -1,8 +1,9 @@
 """Quantiles of whole columns.
 
-Spark's exact `percentile` gathers all of a column's values in one task. Here mergeable sketches
-first narrow each quantile down to a small range of values, and only the values in that range are
-ever sorted. That takes two passes up to 400 million rows, and one more per factor of 200.
+Spark's exact `percentile` gathers all of a column's values in one task. Here KLL sketches first
+narrow each quantile down to a small range of values, and only the values in that range are ever
+sorted. That takes two passes up to 400 million rows, and one more per factor of 200. The last pass
+counts exactly, so the result does not depend on the sketches' random choices.
 """
 
 import math
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.literals import array_literal
-from meterlens.operators.columns import at_position, per_column, stack_columns
+from meterlens.operators.columns import at_position, stack_columns
+from meterlens.operators.skew import by_branch
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# A sketch misplaces a value by at most 1/ACCURACY of the ranks, well within one step of the grid.
-ACCURACY = 4000
+# A sketch of this size misplaces a value by about 1/7,000 of the ranks, well within one step of the grid.
+_SKETCH_SIZE = 8192
 _GRID_STEPS = 1000
 _MAX_SORTED_VALUES = 2_000_000
 
@@ -34,17 +36,26 @@ class Quantiles(NamedTuple):
     values: tuple[float, ...]
 
 
-def sketched_quantiles(value: Column | str, shares: Sequence[float] = QUARTILES) -> Column:
-    """Aggregate: an array of approximate quantiles, in bounded memory."""
-    return F.percentile_approx(value, array_literal(shares), ACCURACY)
+def quantile_sketch(value: Column | str) -> Column:
+    """Aggregate: a sketch of doubles, of bounded size."""
+    return F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+
+
+def merged_quantiles(sketch: Column | str, shares: Sequence[float] = QUARTILES) -> Column:
+    """Aggregate: an array of approximate quantiles of all that the sketches have seen; null if that is nothing."""
+    merged = F.kll_merge_agg_double(sketch, _SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, array_literal(shares))
+    return F.when(F.kll_sketch_get_n_double(merged) > 0, quantiles)
 
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float] = QUARTILES
 ) -> dict[str, Quantiles]:
     """Approximate quantiles of the columns that have values, in a single pass."""
-    found = per_column(df, columns, n=F.count("value"), values=sketched_quantiles("value", shares))
-    return {row.metric: Quantiles(row.n, tuple(row.values)) for row in found.collect() if row.n}
+    branches = by_branch(_present_values(df, columns), "position")
+    sketches = branches.agg(F.count("*").alias("n"), quantile_sketch("value").alias("sketch"))
+    found = sketches.groupBy("position").agg(F.sum("n"), merged_quantiles("sketch", shares))
+    return {columns[position]: Quantiles(count, tuple(values)) for position, count, values in sorted(found.collect())}
 
 
 @dataclass(frozen=True)
@@ -89,16 +100,19 @@ def exact_quantiles(
     shares: Sequence[float] = QUARTILES,
     max_sorted_values: int = _MAX_SORTED_VALUES,
 ) -> dict[str, Quantiles]:
-    """Exact, linearly interpolated quantiles of the columns that have values, which must be finite."""
+    """Exact, linearly interpolated quantiles of the columns that have values. NaN counts as no value."""
     searches = [_Search(column, share) for column in columns for share in shares]
     while any(search.most_between > max_sorted_values for search in searches):
         searches = _narrow(df, searches)
+    if not searches:
+        return {}
     by_column = {column: list(found) for column, found in groupby(searches, lambda search: search.column)}
-    return _settle(df, by_column) if searches else {}
+    # A sketch that is off by a whole step is all but impossible; if it happens, fresh ones are drawn.
+    return _settle(df, by_column) or exact_quantiles(df, columns, shares, max_sorted_values)
 
 
 def _present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return stack_columns(df, columns).where("value IS NOT NULL")
+    return stack_columns(df, columns).dropna(subset=["value"])
 
 
 def _narrow(df: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
@@ -108,21 +122,24 @@ def _narrow(df: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
     value, low, high = F.col("value"), at_position(lows), at_position(highs)
     inside = F.when((value > low) & (value < high), value)
     placed = _present_values(df, columns).select("position", (value <= low).alias("is_low"), inside.alias("inside"))
-    sketches = placed.groupBy("position").agg(
+    branches = by_branch(placed, "position").agg(
         F.count("*").alias("n"),
         F.count_if("is_low").alias("up_to"),
         F.count("inside").alias("between"),
-        sketched_quantiles("inside", [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]).alias("grid"),
+        quantile_sketch("inside").alias("sketch"),
     )
+    grid = merged_quantiles("sketch", [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)])
+    totals = (F.sum(name).alias(name) for name in ("n", "up_to", "between"))
+    sketches = branches.groupBy("position").agg(*totals, grid.alias("grid"))
     by_interval = {intervals[row.position]: row for row in sketches.collect()}
     return [search.narrowed(by_interval[search.interval]) for search in searches if search.interval in by_interval]
 
 
-def _settle(df: DataFrame, searches: Mapping[str, Sequence[_Search]]) -> dict[str, Quantiles]:
-    """Read the quantiles off running counts of the distinct values.
+def _settle(df: DataFrame, searches: Mapping[str, Sequence[_Search]]) -> dict[str, Quantiles] | None:
+    """Read the quantiles off running counts of the distinct values; None if one lies outside its range.
 
-    Values outside the ranges are first moved to the nearest end of a range above them, or of the
-    last one. That leaves few distinct values and changes none at the ranks that matter.
+    Values outside the ranges are first moved up to the next range, or to infinity. That leaves few
+    distinct values, and changes the rank of none that stays in place.
     """
     by_share = list(zip(*(sorted(found, key=lambda search: search.share) for found in searches.values())))
     lows = [at_position([search.low for search in group]) for group in by_share]
@@ -130,11 +147,15 @@ def _settle(df: DataFrame, searches: Mapping[str, Sequence[_Search]]) -> dict[st
     ranks = [at_position([float(search.rank) for search in group]) for group in by_share]
 
     value, copies, through = F.col("value"), F.col("count"), F.col("through")
-    moved = F.coalesce(*(F.when(value <= high, F.greatest(value, low)) for low, high in zip(lows, highs)), highs[-1])
-    distinct = _present_values(df, list(searches)).groupBy("position", moved.alias("value")).count()
-    ranked = distinct.withColumn("through", F.sum(copies).over(Window.partitionBy("position").orderBy("value")))
+    moves = (F.when(value <= high, F.greatest(value, low)) for low, high in zip(lows, highs, strict=True))
+    moved = F.coalesce(*moves, F.lit(math.inf))
+    placed = _present_values(df, list(searches)).withColumns({"value": moved, "in_place": moved == value})
+    in_order = Window.partitionBy("position").orderBy("value", "in_place")
+    ranked = placed.groupBy("position", "value", "in_place").count().withColumn("through", F.sum(copies).over(in_order))
     needed = reduce(or_, ((through > F.floor(rank)) & (through - copies <= F.ceil(rank)) for rank in ranks))
     neighbours = sorted(ranked.where(needed).collect())
+    if not all(row.in_place for row in neighbours):
+        return None
 
     def interpolated(position: int, rank: float) -> float:
         below, above = (

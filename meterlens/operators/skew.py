@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.quoting import quoted
@@ -12,6 +12,7 @@ from meterlens.sources.workspace import materialize
 # Only this many groups, the largest, are split, which bounds the broadcast list of them. Any
 # other group holds less than 1/100,000 of all rows and is processed in full as a single shard.
 _MAX_SPLIT_GROUPS = 100_000
+_BRANCHES = 256
 
 
 class Shards:
@@ -48,6 +49,14 @@ def every_shard() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
 
+def by_branch(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and by a share of the input's tasks, as the first of two steps of merging large sketches.
+
+    In one step, a single task would have to fetch a key's sketch from every task that read the table.
+    """
+    return rows.withColumn("branch", F.spark_partition_id() % _BRANCHES).groupBy(*keys, "branch")
+
+
 def _in_sorted_ranges(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `range_no`, which cuts the sorted rows into pieces of a task's size.
 

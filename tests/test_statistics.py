@@ -10,7 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
+from meterlens.operators import quantiles
 from meterlens.operators.correlation import correlation_matrix, merge_moments, pair_moments
 from meterlens.operators.quantiles import QUARTILES, exact_quantiles
 from meterlens.plans import exploration, modelling, sheets
@@ -57,6 +59,21 @@ def test_exact_quantiles_on_hard_distributions(spark, max_sorted_values):
         assert found[name].values == pytest.approx(np.nanquantile(values, shares), rel=1e-12, abs=0)
 
 
+def test_exact_quantiles_survive_a_sketch_that_misses(spark, monkeypatch):
+    sketch, misses = quantiles.quantile_sketch, [0.0, -300.0, 300.0]
+    monkeypatch.setattr(quantiles, "quantile_sketch", lambda name: sketch(F.col(name) + misses.pop()))
+    assert exact_quantiles(spark.range(1001), ["id"]) == {"id": (1001, (250, 500, 750))}
+    assert not misses
+
+
+def test_sketches_of_many_tasks_and_values_stay_close_in_rank(spark):
+    shares, n = [percent / 100 for percent in range(1, 100)], 2_000_000
+    scrambled = spark.range(n, numPartitions=40).select((F.col("id") * 1_234_567 % n).alias("x"))
+    found = quantiles.approx_quantiles(scrambled, ["x"], shares)["x"]
+    assert found.count == n
+    assert_close_in_rank(found.values, shares, range(n))
+
+
 def test_qq_points(spark, any_dir):
     expected = [
         (plant, rank, value, z := NormalDist().inv_cdf(rank / (len(values) + 1)), np.mean(values) + np.std(values) * z)
