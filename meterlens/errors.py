@@ -13,5 +13,9 @@ class NoTrainingRows(MeterlensError):
     """There is nothing to learn from in the training period."""
 
 
+class CheckpointLost(MeterlensError):
+    """A stream has stored output but no record of the input that it has already processed."""
+
+
 class ModelNotFound(MeterlensError):
     """The registry, the requested version or its model file is missing."""

@@ -43,8 +43,8 @@ def _skipped_plants(plants: DataFrame, examples: DataFrame, models: DataFrame) -
         .when(status != "ok", status)
         .when(F.isnull("has_examples"), f"fewer than {HISTORY_ROWS} days")
     )
-    judged = plants.select(PLANT).distinct().join(ready, PLANT, "left").join(models, PLANT, "left")
-    return judged.select(PLANT, reason.alias("reason")).where("reason IS NOT NULL")
+    statuses = plants.select(PLANT).distinct().join(ready, PLANT, "left").join(models, PLANT, "left")
+    return statuses.select(PLANT, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def score_examples(

@@ -196,7 +196,7 @@ def _text_marker(text: Column) -> Column:
 
 
 def pruning_report(days: DataFrame, target: str = TARGET) -> DataFrame:
-    """Per plant and meter: whether ingest and training would drop it, judged on that plant alone."""
+    """Per plant and meter: whether ingest and training would drop it, going by that plant alone."""
     marked = coerce_numeric(days, read=_text_marker).withColumn("possible", is_below(target))
     value, possible = F.col("value"), F.col("possible")
     shares = per_column(

@@ -9,7 +9,7 @@ from pyspark.sql.types import FractionalType, StructField
 
 from meterlens.config import DATE, DAY_KEY, DEFAULT_SPLIT, LABEL, PLANT, SERIES, SPLIT, Split
 from meterlens.functions.quoting import col, quoted
-from meterlens.operators.columns import as_array, null_flags, value_columns
+from meterlens.operators.columns import as_array, null_flags, stacked, value_columns
 from meterlens.operators.rows import temporal_split
 from meterlens.session import in_parallel, small_frame
 from meterlens.sources.workspace import write_json
@@ -96,9 +96,8 @@ def write_lineage(
             **{step: F.lit(rule) for step, rule in (steps or {}).items()},
         }
     )
-    checksums = manifest.selectExpr(
-        f"stack(2, 'x_' || {SPLIT}, x_checksum, 'y_' || {SPLIT}, y_checksum) AS (part, checksum)"
-    )
+    sides = manifest.select(SPLIT, stacked(x=F.col("x_checksum"), y=F.col("y_checksum")).alias("side", "checksum"))
+    checksums = sides.select(F.concat_ws("_", "side", SPLIT).alias("part"), "checksum")
     in_parallel(
         manifest.sparkSession,
         lambda: write_json(lineage.coalesce(1), lineage_path),

@@ -60,7 +60,7 @@ def approx_quantiles(
 
 @dataclass(frozen=True)
 class _Search:
-    """One quantile and the closed range known to hold the two values it lies between."""
+    """One quantile and the closed range that should hold the two values it lies between."""
 
     column: str
     share: float
@@ -79,7 +79,7 @@ class _Search:
         return self.share * (self.count - 1)
 
     def narrowed(self, sketch: Row) -> "_Search":
-        """Move both ends inwards to grid points that are certain to enclose the quantile."""
+        """Move both ends inwards to the grid points around the quantile, with one step to spare."""
         search = replace(self, count=sketch.n, most_between=0)
         if not sketch.between:
             return search

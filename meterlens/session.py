@@ -1,8 +1,7 @@
 """Session set-up and small helpers for running several Spark actions as one job."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -57,16 +56,6 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work; large scans pass as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from meterlens.functions.quoting import quoted
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.session import small_frame
-from meterlens.sources.workspace import child_names, is_complete
+from meterlens.sources.workspace import MARK_COMPLETE, child_names, is_complete
 
 # Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on.
 _FOLD_EVERY = 8
@@ -122,7 +122,7 @@ class KeyedTable:
             rows = self._in_table_order(dedup_keep_last(stacked, self.keys, ["version"]))
         if self.sorted_by:
             rows = rows.sortWithinPartitions(self.sorted_by)
-        rows.write.mode("overwrite").parquet(self._folder(version))
+        rows.write.mode("overwrite").options(**MARK_COMPLETE).parquet(self._folder(version))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

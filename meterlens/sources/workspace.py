@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# Write options that leave the marker of a finished write even where a cluster has turned markers off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -43,7 +46,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
+    """Whether a Spark write to this folder, made with `MARK_COMPLETE`, ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
@@ -69,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write records as JSON lines with UTC timestamps, replacing earlier output."""
-    df.write.mode("overwrite").options(timeZone="UTC", ignoreNullFields=False).json(path)
+    df.write.mode("overwrite").options(timeZone="UTC", ignoreNullFields=False, **MARK_COMPLETE).json(path)
 
 
 def report(findings: DataFrame, path: str, what: str) -> int:

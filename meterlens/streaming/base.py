@@ -8,8 +8,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlens.errors import CheckpointLost
 from meterlens.session import in_parallel
 from meterlens.sources.keyed_table import KeyedTable
+from meterlens.sources.workspace import exists
 
 # Gives the stream of the input table with a name.
 Feed = Callable[[str], DataFrame]
@@ -45,7 +47,11 @@ class IncrementalJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job with a trigger such as `processingTime="1 hour"`."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        checkpoint = f"{self.folder}/checkpoint"
+        # Batches would be counted from 0 again, and new rows be taken for replays of the versions already written.
+        if not exists(self.spark, checkpoint) and not self.result().isEmpty():
+            raise CheckpointLost(f"{checkpoint} is missing; restore it, or backfill the job into a new folder")
+        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ from meterlens.operators.closings import (
     value_under,
 )
 from meterlens.operators.rows import dedup_keep_last
-from meterlens.session import cached
 from meterlens.sources.keyed_table import on_dates_of
 from meterlens.sources.tables import SCHEMAS
 from meterlens.sources.workbooks import read_workbooks, workbook_problems
+from meterlens.sources.workspace import materialize
 from meterlens.streaming.base import Feed, IncrementalJob
 
 log = logging.getLogger(__name__)
@@ -46,14 +46,14 @@ class DailyClosings(IncrementalJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Let the closing rows that were never seen before compete with the stored winners."""
-        with cached(to_day(daily_close(batch)).distinct()) as arrived:
-            dates = on_dates_of(arrived, DATE)
-            dated, undated = arrived.where(F.isnotnull(DATE)), arrived.where(F.isnull(DATE))
-            fresh = self.seen.news(dated, version, dates)
-            stored = self.winners.read(version, dates, among=dated.select(*CLOSING_KEY))
-            rivals = stored.unionByName(fresh.withColumn("candidate_rows", F.lit(1)).select(stored.columns))
-            winners = dedup_keep_last(rivals, CLOSING_KEY, FILE_PRECEDENCE, candidate_rows=F.sum("candidate_rows"))
-            self._advance(version, (self.seen, fresh), (self.winners, winners), (self.quarantine, undated))
+        arrived = materialize(to_day(daily_close(batch)).distinct())
+        dates = on_dates_of(arrived, DATE)
+        dated, undated = arrived.where(F.isnotnull(DATE)), arrived.where(F.isnull(DATE))
+        fresh = self.seen.news(dated, version, dates)
+        stored = self.winners.read(version, dates, among=dated.select(*CLOSING_KEY))
+        rivals = stored.unionByName(fresh.withColumn("candidate_rows", F.lit(1)).select(stored.columns))
+        winners = dedup_keep_last(rivals, CLOSING_KEY, FILE_PRECEDENCE, candidate_rows=F.sum("candidate_rows"))
+        self._advance(version, (self.seen, fresh), (self.winners, winners), (self.quarantine, undated))
 
     def result(self) -> DataFrame:
         """One row per value of a winning row."""
@@ -78,17 +78,17 @@ class WorkbookArrivals(IncrementalJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Decode the energy sheet of the new files and let its closing rows compete with the stored ones."""
-        with cached(closings_and_problems(read_workbooks(batch, sheets={ENERGY_SHEET}))) as decoded:
-            reading = value_under(TARGET_HEADING).alias(TARGET)
-            closings = closing_rows(decoded).select(*DAY_KEY, *UPLOAD_PRECEDENCE, reading)
-            per_workbook = dedup_keep_last(closings, [*DAY_KEY, "workbook_id"], ["row_no"], workbook_count=F.lit(1))
-            stored = self.series.read(version, on_dates_of(closings, DATE), among=closings.select(*DAY_KEY))
-            rivals = stored.unionByName(per_workbook)
-            series = dedup_keep_last(rivals, DAY_KEY, UPLOAD_PRECEDENCE, workbook_count=F.sum("workbook_count"))
-            problems = workbook_problems(decoded)
-            self._advance(version, (self.series, series), (self.unreadable, problems))
-            if not problems.isEmpty():
-                log.warning("batch %d skipped unreadable files or sheets; see %s", version, self.unreadable.path)
+        decoded = materialize(closings_and_problems(read_workbooks(batch, sheets={ENERGY_SHEET})))
+        reading = value_under(TARGET_HEADING).alias(TARGET)
+        closings = closing_rows(decoded).select(*DAY_KEY, *UPLOAD_PRECEDENCE, reading)
+        per_workbook = dedup_keep_last(closings, [*DAY_KEY, "workbook_id"], ["row_no"], workbook_count=F.lit(1))
+        stored = self.series.read(version, on_dates_of(closings, DATE), among=closings.select(*DAY_KEY))
+        rivals = stored.unionByName(per_workbook)
+        series = dedup_keep_last(rivals, DAY_KEY, UPLOAD_PRECEDENCE, workbook_count=F.sum("workbook_count"))
+        problems = workbook_problems(decoded)
+        self._advance(version, (self.series, series), (self.unreadable, problems))
+        if not problems.isEmpty():
+            log.warning("batch %d skipped unreadable files or sheets; see %s", version, self.unreadable.path)
 
     def result(self) -> DataFrame:
         """One row per plant and closed date."""

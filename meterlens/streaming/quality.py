@@ -10,9 +10,9 @@ from meterlens.functions.cells import REPORTED_ERROR_TOKENS, has_error_token
 from meterlens.functions.dates import utc_date
 from meterlens.operators.closings import ROW_KEY, closing_date
 from meterlens.operators.rows import union_batches
-from meterlens.session import cached
 from meterlens.sources.keyed_table import on_dates_of
 from meterlens.sources.tables import fields
+from meterlens.sources.workspace import materialize
 from meterlens.streaming.base import Feed, IncrementalJob
 
 _RECEIVED = "received_date"
@@ -40,15 +40,15 @@ class FeedQuality(IncrementalJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Add every delivery to the stored counts, and everything else only for rows not seen before."""
-        with cached(_measured_rows(batch)) as arrived:
-            dates = on_dates_of(arrived, _RECEIVED)
-            fresh = self.seen.news(arrived, version, dates)
-            stored = self.quality.read(version, dates, among=arrived.select(*_KEY))
-            parts = union_batches(stored, arrived.select(*_KEY, "deliveries"), fresh.drop("deliveries"))
-            totals = parts.groupBy(*_KEY).agg(
-                *(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_days").alias("max_delay_days")
-            )
-            self._advance(version, (self.seen, fresh), (self.quality, totals))
+        arrived = materialize(_measured_rows(batch))
+        dates = on_dates_of(arrived, _RECEIVED)
+        fresh = self.seen.news(arrived, version, dates)
+        stored = self.quality.read(version, dates, among=arrived.select(*_KEY))
+        parts = union_batches(stored, arrived.select(*_KEY, "deliveries"), fresh.drop("deliveries"))
+        totals = parts.groupBy(*_KEY).agg(
+            *(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_days").alias("max_delay_days")
+        )
+        self._advance(version, (self.seen, fresh), (self.quality, totals))
 
     def result(self) -> DataFrame:
         """One row per plant and day with deliveries."""

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterlens.errors import CheckpointLost
 from meterlens.models.store import load_registry
 from meterlens.operators.features import history_features
 from meterlens.operators.registry import resolve_models
@@ -120,6 +121,13 @@ def test_a_restart_decodes_only_the_new_workbooks(spark, odd_dir, tmp_path, monk
     assert job.unreadable.read().where("sheet IS NULL").count() == 4
 
 
+def test_a_job_refuses_to_start_over_its_output_without_its_checkpoint(spark, odd_dir, tmp_path):
+    job = FeedQuality(spark, str(tmp_path))
+    job.apply(load_table(spark, odd_dir, "sheet_rows"), 0)
+    with pytest.raises(CheckpointLost):
+        job.catch_up(replay_table(spark, odd_dir, "sheet_rows"))
+
+
 def test_a_correction_can_withdraw_a_forecast(spark, odd_dir, tmp_path):
     def closing(file_name, offset, reading):
         day = str(date(2023, 1, 1) + timedelta(offset))

@@ -43,6 +43,14 @@ def test_an_unfinished_write_is_invisible_and_a_finished_one_final(spark, tmp_pa
     assert_rows(table.read(), [(1, "second")])
 
 
+def test_versions_count_on_a_cluster_that_leaves_no_success_markers(spark, session_settings, tmp_path):
+    session_settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": False})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(small_frame(spark, [(1, "first")], SCHEMA))
+    table.upsert(small_frame(spark, [(2, "second")], SCHEMA))
+    assert_rows(table.read(), [(1, "first"), (2, "second")])
+
+
 def test_a_lookup_covers_only_the_dates_that_occur(spark):
     days = small_frame(spark, [(date(2023, 1, 1) + timedelta(offset),) for offset in range(365)], "day date")
     condition = on_dates_of(days.where("dayofyear(day) IN (1, 3, 4, 300)"), "day")
