@@ -13,15 +13,7 @@ from meterlens.functions.cells import ERROR_TOKENS, has_error_token, locale_numb
 from meterlens.functions.literals import array_literal
 from meterlens.functions.names import UNNAMED
 from meterlens.functions.quoting import col, quote
-from meterlens.operators.columns import (
-    at_position,
-    missing_counts,
-    missing_shares,
-    null_flags,
-    per_column,
-    text_columns,
-    value_columns,
-)
+from meterlens.operators.columns import at_position, null_flags, per_column, text_columns, value_columns
 from meterlens.operators.quantiles import exact_quantiles
 from meterlens.operators.rows import filter_below, is_below
 from meterlens.operators.series import by_date, fill_gaps, whole_series
@@ -30,6 +22,9 @@ from meterlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# While a table is being cleaned, this column tells which of a day's meters had no value.
+_WAS_MISSING = "was_missing"
+
 
 def _map_text(df: DataFrame, columns: Sequence[str] | None, read: Callable[[Column], Column]) -> DataFrame:
     chosen = [name for name in text_columns(df) if columns is None or name in columns]
@@ -129,27 +124,30 @@ def clean_daily(
     the fleet's median. Only such medians are computed, unless `all_medians` asks for the rest
     too, as cleaning other plants later needs.
 
-    The table is shuffled once and then checkpointed. `before_filling` may add columns to the kept
-    days while they still have their gaps; its windows over a plant's series share that shuffle.
+    The table is parsed and shuffled once, and then checkpointed. `before_filling` may add columns to
+    the kept days while they still have their gaps; its windows over a plant's series share that shuffle.
     """
     meters = value_columns(days)
-    possible = filter_below(coerce_numeric(days), target)
-    extended = before_filling(possible) if before_filling else possible
-    filled, counts, day_count = in_parallel(
-        days.sparkSession,
-        lambda: materialize(fill_gaps(extended, meters)),
-        missing_counts(possible, meters).collect,
-        days.count,
+    possible = filter_below(coerce_numeric(days), target).withColumn(_WAS_MISSING, null_flags(meters))
+    filled = materialize(fill_gaps(before_filling(possible) if before_filling else possible, meters))
+    gaps = per_column(
+        filled,
+        meters,
+        keep=[_WAS_MISSING],
+        days=F.count("*"),
+        before=F.count_if(at_position(F.col(_WAS_MISSING))),
+        after=F.count_if(F.isnull("value")),
     )
-    kept_days = counts[0].day_count
-    sparse = {row.metric for row in counts if kept_days and row.missing_cells / kept_days > max_missing}
+    counts, day_count = in_parallel(days.sparkSession, gaps.collect, days.count)
+    kept_days = counts[0].days if counts else 0
+    sparse = {row.metric for row in counts if row.before / kept_days > max_missing}
     dropped = [name for name in meters if name in sparse or UNNAMED.matches(name)]
     kept = [name for name in meters if name not in dropped]
     log.warning("removed %d of %d days; dropped columns: %s", day_count - kept_days, day_count, dropped)
 
-    lacking = kept if all_medians else [name for name, share in missing_shares(filled, kept).items() if share > 0]
-    medians = fleet_medians(filled, lacking)
-    cleaned = require_complete(fill_constants(filled.drop(*dropped), medians), kept)
+    lacking = {row.metric for row in counts if row.after}
+    medians = fleet_medians(filled, [name for name in kept if all_medians or name in lacking])
+    cleaned = require_complete(fill_constants(filled.drop(_WAS_MISSING, *dropped), medians), kept)
     return cleaned, Cleaning(kept_days, day_count - kept_days, kept, dropped, medians)
 
 
@@ -158,7 +156,7 @@ def imputation_audit(days: DataFrame, target: str = TARGET) -> DataFrame:
     meters = value_columns(days)
 
     def note_gaps(kept: DataFrame) -> DataFrame:
-        return kept.withColumns({"gaps": null_flags(meters), "days_before": F.row_number().over(by_date()) - 1})
+        return kept.withColumns({"gaps": F.col(_WAS_MISSING), "days_before": F.row_number().over(by_date()) - 1})
 
     cleaned, cleaning = clean_daily(days, target, before_filling=note_gaps)
     was_missing = F.get("gaps", at_position([meters.index(name) for name in cleaning.kept_meters]).cast("int"))

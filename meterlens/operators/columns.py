@@ -75,12 +75,6 @@ def missing_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return stacked.select(*quoted(by), at_position(columns).alias("metric"), "day_count", missing)
 
 
-def missing_shares(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's share of nulls over the whole table; 0 if it has no rows."""
-    counts = missing_counts(df, columns).collect() if columns else []
-    return {row.metric: row.missing_cells / max(row.day_count, 1) for row in counts}
-
-
 def select_by_name(df: DataFrame, rule: NameRule, first: bool = False, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     """Keep the keys and the columns whose name matches the rule, or only the first of them."""
     matches = [name for name in value_columns(df, keys) if rule.matches(name)]
@@ -102,8 +96,9 @@ def drop_sparse_columns(
     df: DataFrame, max_missing: float = TRAINING_MAX_MISSING, keys: Sequence[str] = DAY_KEY
 ) -> DataFrame:
     """Drop the columns whose share of nulls is strictly above `max_missing`."""
-    shares = missing_shares(df, value_columns(df, keys))
-    return df.drop(*(name for name, share in shares.items() if share > max_missing))
+    counts = missing_counts(df, value_columns(df, keys))
+    sparse = counts.where(F.try_divide("missing_cells", "day_count") > max_missing)
+    return df.drop(*(row.metric for row in sparse.collect()))
 
 
 def drop_unnamed_columns(df: DataFrame) -> DataFrame:
