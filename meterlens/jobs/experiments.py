@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import fields
 from datetime import date
 from functools import partial
 
@@ -28,7 +28,8 @@ RIDGE = Ridge()
 CANDIDATES: Mapping[str, Method] = {
     "Ridge": RIDGE,
     "Lasso": DEFAULT_LASSO,
-    "RandomForest": Forest(),
+    # Boosting is a long chain of short jobs, which would stall behind a forest that takes every core.
+    "RandomForest": Forest(groves_at_once=4),
     "BoostedLeafwise": BOOSTED_LEAFWISE,
     "BoostedDeep": BOOSTED_DEEP,
 }
@@ -46,6 +47,12 @@ SEARCH_SCHEMA = (
 BACKTEST_SCHEMA = f"{MONTH} date, train_rows long, test_rows long, mae double, rmse double"
 
 
+def _trial(name: str, method: Method, scores: Row) -> Trial:
+    """A log record with the settings that decide what a method learns."""
+    settings = {setting.name: getattr(method, setting.name) for setting in fields(method) if setting.compare}
+    return Trial(name, settings, scores.mae, scores.rmse, scores.r2)
+
+
 def compare_models(
     examples: DataFrame,
     features: Sequence[str],
@@ -66,7 +73,7 @@ def compare_models(
 
     measured = in_parallel(spark, *(partial(try_out, method) for method in candidates.values()))
     scores = dict(zip(candidates, measured, strict=True))
-    trials = [Trial(name, asdict(candidates[name]), found.mae, found.rmse, found.r2) for name, found in scores.items()]
+    trials = [_trial(name, candidates[name], found) for name, found in scores.items()]
     log_experiments(spark, trials, log_path)
     ranking = [
         (name, scaler.scales[0].train_rows, scores[name].pair_count, mae, rmse, r2, rank)
@@ -106,7 +113,7 @@ def lasso_penalty_search(
 
     trials, rows = [], []
     for lasso, model, found in zip(methods, models, scores, strict=True):
-        trials.append(Trial("Lasso", asdict(lasso), found.mae, found.rmse, found.r2))
+        trials.append(_trial("Lasso", lasso, found))
         nonzero = sum(term.coef != 0 for term in model.terms)
         outcome = (lasso.objective(model, design), found.mae, nonzero, found is best)
         rows.append((found.trial + 1, lasso.alpha, design.rows, found.pair_count, *outcome))

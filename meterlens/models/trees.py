@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import TypeVar
 
@@ -25,7 +25,7 @@ _VECTOR = "feature_vector"
 # Every partition fills and shuffles a histogram for each open node, whatever its size, so thin
 # partitions cost more than they save. A forest has far more open nodes than a boosted tree.
 _FOREST_PARTITION_ROWS = 250_000
-_BOOSTING_PARTITION_ROWS = 5_000
+_BOOSTING_PARTITION_ROWS = 10_000
 # Once there are this many partitions, they grow to their full size before more are added.
 _ENOUGH_TASKS = 8
 _FULL_PARTITION_ROWS = 500_000
@@ -59,12 +59,13 @@ class Forest:
 
     MLlib grows a forest as a chain of jobs with a task per partition. Where partitions are too few
     to keep the cores busy, the trees are grown in several groves side by side, each on all rows
-    and with a seed of its own.
+    and with a seed of its own. `groves_at_once` leaves room for other jobs, and does not change the model.
     """
 
     trees: int = 300
     depth: int = 10
     seed: int = SEED
+    groves_at_once: int = field(default=_MAX_GROVES, compare=False, repr=False)
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Train the forest; the result adds `prediction` and can be saved like any MLlib model."""
@@ -111,7 +112,8 @@ class Forest:
             )
             return keep(grove.fit(vectors))
 
-        return sizes, in_parallel(train.sparkSession, *(partial(grow, number) for number in range(groves)))
+        fits = (partial(grow, number) for number in range(groves))
+        return sizes, in_parallel(train.sparkSession, *fits, at_once=self.groves_at_once)
 
 
 @dataclass(frozen=True)

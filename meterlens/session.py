@@ -49,9 +49,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions together, or `at_once` of them at a time, and return their results."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
