@@ -102,6 +102,10 @@ class Scratch:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
+    def path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{next(self._numbers)}"
+
     def table(self, df: DataFrame) -> DataFrame:
         """Compute a frame once and return it as a stored table."""
-        return write_table(df, f"{self._folder}/{next(self._numbers)}")
+        return write_table(df, self.path())
