@@ -5,13 +5,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import decontamination, line_dedup, minhash, pieces, secret_scan, token_counts
-from meterlens.llm.frames import text_or_empty
+from meterlens.llm import (
+    decontamination,
+    embedding_dedup,
+    katz,
+    line_dedup,
+    minhash,
+    pieces,
+    secret_scan,
+    token_counts,
+    toxicity,
+    warc_reader,
+    warc_writer,
+)
+from meterlens.llm.frames import keep, text_or_empty
 from meterlens.sources.tables import table_path
+from meterlens.sources.workspace import run_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +44,11 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels that may be learned from; the others are for measuring."""
+    return corpus_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of matches of each fixed pattern, a digest of these, and all secrets as text."""
 
@@ -49,7 +69,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it had and lost to earlier equal or similar lines, and the text that remains."""
     deduplicated = line_dedup.dedup_lines(corpus_table(spark, data_dir, "documents"))
-    return deduplicated.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return deduplicated.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +86,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others lie within a cosine of 0.9, its group, and whether it is the one kept."""
+    groups = embedding_dedup.embedding_duplicates(corpus_table(spark, data_dir, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a trigram model of nine tenths of the corpus, and under word counts."""
+    scores = katz.fit_and_score(corpus_table(spark, data_dir, "documents"), ~held_out(LANGUAGE_MODEL_FOLDS))
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), *scores.drop("doc_id", "trained").columns)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing large equal payloads once, and describe each record as it is read back."""
+    packages = warc_writer.write_packages(corpus_table(spark, data_dir, "pages"), run_folder(spark, "archive"))
+    records = warc_reader.read_records(warc_reader.read_index(packages), payloads=False)
+    sound = F.when(F.isnull("problem"), F.col("record_type")).otherwise(F.raise_error(F.concat_ws(": ", "path", "problem")))
+    return warc_reader.resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", sound.alias("record_type"), "refers_to"
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its size in bytes and tokens, and whether it overflows a context of 2,048 tokens."""
     counted = token_counts.count_tokens(corpus_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
@@ -72,6 +115,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity as learned from four fifths of the labels, judged at 0.5 and by its language's threshold."""
+    docs, labels = corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    scored = keep(scored.select("doc_id", "lang", "score"), "toxicity-scores")
+    return toxicity.apply_thresholds(scored, toxicity.calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word passages of benchmark items, and a digest of these items."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
