@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from meterlens.config import LABEL, PREDICTION, SEED
 from meterlens.errors import NoTrainingRows
 from meterlens.functions.quoting import quoted
-from meterlens.session import heap_mb, in_parallel
+from meterlens.session import executor_heap_mb, in_parallel
 from meterlens.sources.workspace import materialize
 
 Kept = TypeVar("Kept")
@@ -26,11 +26,8 @@ _VECTOR = "feature_vector"
 # partitions cost more than they save. A forest has far more open nodes than a boosted tree.
 _FOREST_PARTITION_ROWS = 250_000
 _BOOSTING_PARTITION_ROWS = 10_000
-# Once there are this many partitions, they grow to their full size before more are added.
-_ENOUGH_TASKS = 8
-_FULL_PARTITION_ROWS = 500_000
 
-_MAX_GROVES = 8
+_GROVES = 8
 _MAX_HISTOGRAM_MB = 256
 _HISTOGRAM_HEAP_SHARE = 1 / 8
 
@@ -39,11 +36,13 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=quoted(features), outputCol=_VECTOR)
 
 
-def _partition_count(train: DataFrame, thin_partition_rows: int) -> int:
+def _partition_count(train: DataFrame, thin_partition_rows: int, tasks_per_core: float) -> int:
+    """No more partitions than the cores can work on. Beyond that they grow, and the shuffle of histograms does not."""
     rows = train.count()
     if not rows:
         raise NoTrainingRows("there are no rows to fit")
-    return max(min(math.ceil(rows / thin_partition_rows), _ENOUGH_TASKS), math.ceil(rows / _FULL_PARTITION_ROWS))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(min(rows / thin_partition_rows, cores * tasks_per_core))
 
 
 def _training_vectors(train: DataFrame, features: Sequence[str], partitions: int) -> DataFrame:
@@ -57,15 +56,15 @@ def _training_vectors(train: DataFrame, features: Sequence[str], partitions: int
 class Forest:
     """Bootstrap trees that try all features at each split; the prediction is their mean.
 
-    MLlib grows a forest as a chain of jobs with a task per partition. Where partitions are too few
-    to keep the cores busy, the trees are grown in several groves side by side, each on all rows
-    and with a seed of its own. `groves_at_once` leaves room for other jobs, and does not change the model.
+    MLlib grows a forest as a chain of jobs with a task per partition. To keep the cores busy with few
+    partitions, the trees are grown in groves side by side, each on all rows and with a seed of its own.
+    The groves are the same at every size. `groves_at_once` leaves room for other jobs, and does not change the model.
     """
 
     trees: int = 300
     depth: int = 10
     seed: int = SEED
-    groves_at_once: int = field(default=_MAX_GROVES, compare=False, repr=False)
+    groves_at_once: int = field(default=_GROVES, compare=False, repr=False)
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Train the forest; the result adds `prediction` and can be saved like any MLlib model."""
@@ -88,13 +87,13 @@ class Forest:
         self, train: DataFrame, features: Sequence[str], keep: Callable[[RandomForestRegressionModel], Kept]
     ) -> tuple[list[int], list[Kept]]:
         """The number of trees in every grove, and what `keep` makes of it."""
-        partitions = _partition_count(train, _FOREST_PARTITION_ROWS)
-        vectors = _training_vectors(train, features, partitions)
-        # A grove waits between its jobs about half of the time, so it takes twice the tasks to fill the cores.
-        groves = min(math.ceil(2 * _ENOUGH_TASKS / partitions), _MAX_GROVES, self.trees)
+        groves = min(_GROVES, self.trees)
         sizes = [len(range(first, self.trees, groves)) for first in range(groves)]
-        # In a local session, the histograms of all groves have to fit into this one heap.
-        histogram_mb = min(math.ceil(heap_mb(train.sparkSession) * _HISTOGRAM_HEAP_SHARE / groves), _MAX_HISTOGRAM_MB)
+        # A grove waits between its jobs about half of the time, so it takes twice the tasks to fill the cores.
+        vectors = _training_vectors(train, features, _partition_count(train, _FOREST_PARTITION_ROWS, 2 / groves))
+        # The histograms of all groves may meet in the heap of one executor.
+        histograms_mb = executor_heap_mb(train.sparkSession) * _HISTOGRAM_HEAP_SHARE
+        histogram_mb = min(math.ceil(histograms_mb / groves), _MAX_HISTOGRAM_MB)
 
         def grow(number: int) -> Kept:
             grove = RandomForestRegressor(
@@ -118,7 +117,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees for squared error; each adds `learning_rate` times its fit to the residuals."""
+    """Gradient-boosted trees for squared error.
+
+    MLlib starts from one whole tree, not from the mean. Each later tree adds `learning_rate` times its
+    fit to the residuals.
+    """
 
     learning_rate: float
     depth: int
@@ -139,7 +142,7 @@ class Boosting:
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
-        vectors = _training_vectors(train, features, _partition_count(train, _BOOSTING_PARTITION_ROWS))
+        vectors = _training_vectors(train, features, _partition_count(train, _BOOSTING_PARTITION_ROWS, 1))
         return PipelineModel([_assembler(features), booster.fit(vectors)])
 
 

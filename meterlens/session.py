@@ -33,9 +33,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def heap_mb(spark: SparkSession) -> int:
-    """The most memory that the session's own JVM may use."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def executor_heap_mb(spark: SparkSession) -> int:
+    """The most memory that a JVM which runs tasks may use."""
+    if is_local(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+    return spark._jsc.sc().executorMemory()
 
 
 def arrow_table(rows: Iterable[Sequence[Any]], schema: StructType) -> pa.Table:

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.session import is_local
+
 log = logging.getLogger(__name__)
 
 # Write options that leave the marker of a finished write even where a cluster has turned markers off.
@@ -16,12 +18,13 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder. On a cluster, a `file:`
+    path is taken for a mount that all machines share.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="meterlens-")
     if not context.getCheckpointDir():

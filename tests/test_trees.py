@@ -1,15 +1,20 @@
 """Tree models, checked by their accuracy on held-out rows, and the jobs that select features with them."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
+from meterlens.config import DEFAULT_SPLIT
 from meterlens.jobs import experiments
+from meterlens.models import trees
 from meterlens.models.linear import Ridge
 from meterlens.models.trees import Boosting, Forest
 from meterlens.plans import modelling
+from meterlens.session import in_parallel
 from meterlens.sources.experiment_log import read_experiment_log
 from meterlens.sources.tables import FEATURES, load_table
 from tests.compare import assert_rows, read_records, tuples
@@ -47,6 +52,38 @@ def test_a_model_depends_on_rows_not_their_layout_and_reloads(spark, planted, me
     assert_rows(predictions(reloaded), tuples(predictions(method.fit(planted, PLANTED))))
 
 
+def test_full_size_models_beat_the_weekly_mean_from_ten_thousand_rows_on(spark, data_root):
+    examples = load_table(spark, str(data_root / "sf0.1"), "model_rows")
+    train, test = examples.where(DEFAULT_SPLIT.is_train), examples.where(DEFAULT_SPLIT.is_test)
+    assert train.count() >= 10_000
+    methods = [experiments.CANDIDATES[name] for name in ("RandomForest", "BoostedLeafwise", "BoostedDeep")]
+    forest, *boosted = models = in_parallel(spark, *(partial(method.fit, train, FEATURES) for method in methods))
+    squared_errors = [f"avg(pow({guess} - next_frio_kw, 2))" for guess in ("prediction", "rolling_7")]
+    for model in models:
+        own, weekly = model.transform(test).selectExpr(squared_errors).first()
+        assert own < weekly
+
+    groves = forest.stages[1:-1]
+    assert sum(grove.getNumTrees for grove in groves) == 300 and {grove.getMaxDepth() for grove in groves} == {10}
+    boosters = [model.stages[-1] for model in boosted]
+    sizes = [(len(booster.treeWeights), booster.getMaxDepth(), 2 * booster.treeWeights[1]) for booster in boosters]
+    assert sizes == [(100, 5, 0.1), (100, 6, 0.3)]
+    assert trees.SELECTION_FOREST == Forest(trees=100, depth=15, seed=42)
+
+
+def test_groves_and_seeds_do_not_depend_on_the_number_of_partitions(planted, monkeypatch):
+    def groves(partitions):
+        monkeypatch.setattr(trees, "_partition_count", lambda *_: partitions)
+        stages = Forest(trees=11, depth=1).fit(planted, PLANTED).stages
+        return [(grove.getNumTrees, grove.getSeed()) for grove in stages[1:-1]]
+
+    assert groves(1) == groves(20)
+
+
+def test_partitions_grow_instead_of_outnumbering_the_cores(spark, planted):
+    assert trees._partition_count(planted, 1, tasks_per_core=1) == min(400, spark.sparkContext.defaultParallelism)
+
+
 def test_importance_finds_a_planted_signal(planted):
     shares = Forest(trees=10, depth=5).importances(planted, PLANTED)
     assert shares["step.1"] > 0.9 and shares["constant"] == 0
@@ -62,6 +99,10 @@ def test_selection_is_the_union_of_both_selectors(spark, odd_dir):
     importances = modelling.forest_importance(spark, odd_dir).collect()
     ranking = sorted(importances, key=lambda row: (-row.importance, row.feature))
     assert [(row.importance_rank, row.selected) for row in ranking] == [(rank, rank <= 15) for rank in range(1, 25)]
+    rows = pd.DataFrame(read_records(odd_dir, "model_rows"))
+    train = rows[pd.to_datetime(rows.reading_date).dt.year <= 2022]
+    correlations = train[[*FEATURES, "next_frio_kw"]].corr().next_frio_kw.abs()[list(FEATURES)]
+    assert correlations[ranking[0].feature] >= correlations.max() / 2
     by_forest = {row.feature for row in ranking[:15]}
     by_elimination = {row.feature for row in modelling.recursive_elimination(spark, odd_dir).collect() if row.selected}
     numbers = {name: number for number, name in enumerate(sorted(by_forest | by_elimination), 1)}
