@@ -19,7 +19,11 @@ def current_registrations(entries: DataFrame) -> DataFrame:
 
 def with_model_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Add each entry's `intercept` and `terms`, and `has_file` to tell whether they were found."""
-    return entries.join(files.withColumn("has_file", F.lit(True)), "model_path", "left").fillna({"has_file": False})
+    # Entries without a path match nothing; a salt keeps them from all meeting in the partition of the null key.
+    salt = F.when(F.isnull("model_path"), F.xxhash64(PLANT, "entry_id")).otherwise(0)
+    found = files.withColumns({"has_file": F.lit(True), "salt": F.lit(0).cast("long")})
+    joined = entries.withColumn("salt", salt).join(found, ["model_path", "salt"], "left")
+    return joined.drop("salt").fillna({"has_file": False})
 
 
 def resolve_models(registry: DataFrame, files: DataFrame, version: str = LATEST) -> DataFrame:

@@ -133,13 +133,17 @@ def error_token_counts(rows: DataFrame, tokens: Sequence[str] = REPORTED_ERROR_T
         "sheet", "row_count", "texts", F.posexplode_outer("headings").alias("position", "heading")
     )
     is_error = has_error_token(F.get("texts", "position"), tokens)
-    by_grain = cells.where("heading IS NOT NULL").rollup("sheet", "heading")
-    totals = by_grain.agg(
+    # A row that counts for nothing keeps the total in the result where there are no cells.
+    nothing = rows.sparkSession.range(1, numPartitions=1).toDF("row_count")
+    padded = cells.where("heading IS NOT NULL").unionByName(nothing, allowMissingColumns=True)
+    grain = F.when(F.grouping("sheet") == 1, "total").when(F.grouping("heading") == 1, "sheet").otherwise("heading")
+    totals = padded.rollup("sheet", "heading").agg(
+        grain.alias("grain"),
         F.sum("row_count").alias("cell_count"),
         F.sum(F.when(is_error, F.col("row_count")).otherwise(0)).alias("error_cells"),
     )
-    grain = F.when(F.isnull("sheet"), "total").when(F.isnull("heading"), "sheet").otherwise("heading")
-    return totals.select(grain.alias("grain"), "*").fillna("")
+    counted = totals.where("cell_count > 0 OR grain = 'total'")
+    return counted.select("grain", "sheet", "heading", "cell_count", "error_cells").fillna("")
 
 
 def parse_text_cells(rows: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.dates import utc_date
 from meterlens.session import small_frame
 from meterlens.sources.csv_tables import CSV_OPTIONS, ROWS_PER_FILE, read_table_csv
 from meterlens.sources.tables import SCHEMAS
-from meterlens.sources.workspace import exists
+from meterlens.sources.workspace import exists, materialize
 
 _SCHEMA = SCHEMAS["experiment_log"]
 
@@ -27,8 +27,10 @@ class Trial(NamedTuple):
     r2: float | None
 
 
-def _logged_year() -> Column:
-    return F.year(utc_date(F.col("logged_at")))
+def logged_in(runs: DataFrame, year: int) -> DataFrame:
+    """The runs of one UTC year. A range of instants, unlike a computed year, reaches the Parquet scan."""
+    start, end = (F.make_timestamp(*map(F.lit, (each, 1, 1, 0, 0, 0, "UTC"))) for each in (year, year + 1))
+    return runs.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
 
 
 def append_runs(runs: DataFrame, path: str) -> None:
@@ -38,12 +40,12 @@ def append_runs(runs: DataFrame, path: str) -> None:
     time, so an append only has to check the year it writes to. Earlier files are never touched.
     """
     spark = runs.sparkSession
-    years = runs.agg(F.sort_array(F.collect_set(_logged_year()))).first()[0]
+    years = runs.agg(F.sort_array(F.collect_set(F.year(utc_date(F.col("logged_at")))))).first()[0]
     for year in years:
         folder = f"{path}/year={year}"
-        new_runs = runs.where(_logged_year() == year).dropDuplicates(["run_id"])
+        new_runs = logged_in(runs, year).dropDuplicates(["run_id"])
         if exists(spark, folder):
-            new_runs = new_runs.join(read_table_csv(spark, folder, _SCHEMA), "run_id", "left_anti")
+            new_runs = materialize(new_runs.join(read_table_csv(spark, folder, _SCHEMA), "run_id", "left_anti"))
             if new_runs.isEmpty():
                 continue
         new_runs.write.mode("append").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)

@@ -6,6 +6,8 @@ import pytest
 
 from meterlens.errors import NoClosingRows
 from meterlens.plans import exploration, ingestion, modelling, named_queries, operations, preparation, sheets
+from meterlens.sources.experiment_log import logged_in
+from meterlens.sources.tables import load_table
 from meterlens.sources.workspace import materialize, shared_folder
 
 # Queries that run wholly in the JVM, and the most shuffles that each may take.
@@ -33,7 +35,13 @@ SHUFFLES = {
 }
 
 # The queries that describe columns or sets, and so have rows even where the tables have none.
-ROWS_WITHOUT_DATA = {"numeric_summary": 23, "correlation_matrix": 729, "lineage_manifest": 2, "variance_inflation": 24}
+ROWS_WITHOUT_DATA = {
+    "numeric_summary": 23,
+    "correlation_matrix": 729,
+    "lineage_manifest": 2,
+    "variance_inflation": 24,
+    "error_token_counts": 1,
+}
 
 
 @pytest.fixture
@@ -64,6 +72,15 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir, plan_of):
     assert "GreaterThanOrEqual(reading_date,2023-01-01)" in plan_of(modelling.fit_ridge(spark, tiny_dir))
 
 
+def test_a_year_of_the_experiment_log_is_a_range_in_the_scan(spark, tiny_dir, plan_of):
+    plan = plan_of(logged_in(load_table(spark, tiny_dir, "experiment_log"), 2023))
+    assert "GreaterThanOrEqual(logged_at," in plan and "LessThan(logged_at," in plan
+
+
+def test_errors_have_a_total_even_without_cells(spark, empty_dir):
+    assert sheets.error_token_counts(spark, empty_dir).collect() == [("total", "", "", 0, 0)]
+
+
 def test_the_closest_meter_is_found_and_listed_from_one_shuffle(spark, tiny_dir, plan_of):
     pairs = exploration.top_driver_pairs(spark, tiny_dir)
     pairs.collect()
