@@ -18,6 +18,7 @@ from meterlens.sources.workspace import MARK_COMPLETE, child_names, is_complete
 # Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on.
 _FOLD_EVERY = 8
 _MAX_DATE_RANGES = 16
+_BUCKETS = 32
 
 
 def _span(version: int) -> int:
@@ -61,7 +62,8 @@ class KeyedTable:
     An upsert writes only the rows it changes, to a new `version=N` folder, and a read takes each
     key's newest row. A folder counts once its write is complete and never changes afterwards, so
     a stop at any point leaves the previous version readable. Files are kept `sorted_by` a date, so
-    that a lookup of recent days skips the rest by their statistics.
+    that a lookup of recent days skips the rest by their statistics. A table that is `bucketed_by` a
+    key column has a folder per hash bucket of it, so that a lookup of a few keys skips the others.
     """
 
     spark: SparkSession
@@ -69,6 +71,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     sorted_by: str | None = None
+    bucketed_by: str | None = None
+
+    def in_buckets_of(self, rows: DataFrame) -> Column:
+        """A `where` condition for just the buckets that these rows fall into."""
+        return F.col("bucket").isin(rows.agg(F.collect_set(self._bucket())).first()[0])
 
     def version(self) -> int:
         """The newest complete version; 0 for a table that was never written."""
@@ -120,15 +127,21 @@ class KeyedTable:
         if folded := list(_folders_between(version - _span(version), version - 1)):
             stacked = rows.withColumn("version", F.lit(version)).unionByName(self._scan(folded))
             rows = self._in_table_order(dedup_keep_last(stacked, self.keys, ["version"]))
+        folders = ["bucket"] if self.bucketed_by else []
+        if self.bucketed_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
-        rows.write.mode("overwrite").options(**MARK_COMPLETE).parquet(self._folder(version))
+            rows = rows.sortWithinPartitions(*folders, self.sorted_by)
+        rows.write.mode("overwrite").partitionBy(folders).options(**MARK_COMPLETE).parquet(self._folder(version))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucketed_by), F.lit(_BUCKETS)).cast("int")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _scan(self, versions: Sequence[int], where: Column | None = None) -> DataFrame:
-        schema = f"{self.schema}, version int"
+        schema = f"{self.schema}, version int" + (", bucket int" if self.bucketed_by else "")
         if not versions:
             return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))

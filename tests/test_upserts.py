@@ -1,6 +1,7 @@
 """Stored tables that are updated in place."""
 
 import random
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
@@ -83,3 +84,16 @@ def test_merging_winners_first_then_losers_then_everything_again(spark, odd_dir,
     in_catalog = f"({DAILY_CLOSING_ROWS}) SEMI JOIN meters USING (sheet)"
     undated = f"SELECT plant_id, row_no FROM {in_catalog} WHERE reading_date IS NULL"
     assert_matches_sql(table.quarantine.read().select("plant_id", "row_no"), undated, odd_dir)
+
+
+def test_a_lookup_of_one_plant_reads_only_its_bucket(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id long, reading long", ["id"], bucketed_by="id")
+    table.upsert(spark.range(0).selectExpr("id", "id AS reading"))
+    table.upsert(spark.range(640).selectExpr("id", "id AS reading"))
+    table.upsert(spark.range(7, 9).selectExpr("id", "-id AS reading"))
+    plant = spark.range(7, 8)
+    assert table.read(where=table.in_buckets_of(plant)).count() < 40
+    found = table.read(where=table.in_buckets_of(plant), among=plant)
+    assert found.collect() == [(7, -7)]
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+", capsys.readouterr().out)
