@@ -15,13 +15,14 @@ from meterlens.jobs.daily_data import DailyData
 from meterlens.jobs.merge import DailyTable
 from meterlens.models.linear import DEFAULT_LASSO, Lasso
 from meterlens.models.store import load_registry
+from meterlens.operators.cleaning import Cleaning
 from meterlens.operators.columns import value_columns
 from meterlens.operators.registry import LATEST
 from meterlens.plans import named_queries
 from meterlens.session import build_session
 from meterlens.sources.daily_csv import scan_daily_files
 from meterlens.sources.tables import read_table
-from meterlens.sources.workbooks import scan_workbook_files
+from meterlens.sources.workbooks import FILE_PREFIX, FILE_SUFFIX, scan_workbook_files
 from meterlens.sources.workspace import store
 from meterlens.streaming.closings import DailyClosings, WorkbookArrivals
 from meterlens.streaming.features import RollingFeatures
@@ -43,7 +44,7 @@ _STREAMS = {
 }
 
 _ARGUMENTS = {
-    "workbooks": {"help": "an .xlsx file, or a folder of them with a plant_id=N folder per plant"},
+    "workbooks": {"help": f"any .xlsx file, or a folder of {FILE_PREFIX}*.xlsx with a plant_id=N folder per plant"},
     "files": {"help": "a .csv file, or a folder of them with a plant_id=N folder per plant"},
     "data": {"help": "a folder of input tables, such as the one that ingest or import-csv writes"},
     "rows": {"help": "a Parquet table like sheet_rows"},
@@ -60,6 +61,7 @@ _ARGUMENTS = {
     "--as-version": {"default": FIRST_VERSION, "help": "the version to register"},
     "--version": {"default": LATEST, "help": "the model version to use"},
     "--prepared": {"help": "the output of prepare, to clean meters exactly as they were cleaned for training"},
+    "--models": {"help": "the model registry of next-day-forecast, if it is not among the input tables"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 hour'; else catch up and stop"},
 }
 _SPLIT_OPTIONS = ("--train-through", "--test-year")
@@ -69,6 +71,15 @@ def _split(args: Namespace) -> Split:
     return Split(args.train_through, args.test_year)
 
 
+def _prefix(args: Namespace) -> str:
+    """A workbook that is named on the command line is read whatever it is called."""
+    return "" if args.workbooks.endswith(FILE_SUFFIX) else FILE_PREFIX
+
+
+def _cleaning(spark: SparkSession, args: Namespace) -> Cleaning | None:
+    return prepare.PreparedData(spark, args.prepared).cleaning() if args.prepared else None
+
+
 def _examples(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str]]:
     examples = spark.read.parquet(args.examples)
     return examples, value_columns(examples, (*DAY_KEY, SPLIT, LABEL))
@@ -76,19 +87,19 @@ def _examples(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the daily table from workbooks."""
-    cells = ingest.build_daily_table(scan_workbook_files(spark, args.workbooks), args.output)
-    return DailyData.from_cells(cells).save(args.output)
+    cells = ingest.build_daily_table(scan_workbook_files(spark, args.workbooks), args.output, _prefix(args))
+    return DailyData.publish(cells, args.output).days
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the daily table from CSV exports."""
     cells = ingest.import_daily_files(scan_daily_files(spark, args.files), args.output)
-    return DailyData.from_cells(cells).save(args.output)
+    return DailyData.publish(cells, args.output).days
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert closing readings into a stored daily table, which starts as a copy of the given one."""
-    data = DailyData.load(spark, args.data)
+    data = DailyData.load(spark, args.data).with_every_meter()
     table = DailyTable(spark, args.output, data.catalog)
     table.seed(data.days)
     table.merge(read_table(spark, args.rows, "sheet_rows"))
@@ -97,21 +108,17 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the exploratory report on a daily table."""
-    data = DailyData.load(spark, args.data)
-    return exports.write_profile(data.days, args.output, data.roles.target)
+    return exports.profile_every_meter(DailyData.load(spark, args.data), args.output)
 
 
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the report together with the tables behind all exploratory charts."""
-    data = DailyData.load(spark, args.data)
-    exports.write_chart_tables(data.days, args.output, data.roles)
-    return exports.write_profile(data.days, args.output, data.roles.target)
+    return exports.explore(DailyData.load(spark, args.data), args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a daily table as CSV under its spreadsheet names."""
-    data = DailyData.load(spark, args.data)
-    return exports.export_daily_csv(data.days, data.catalog, args.output)
+    return exports.export_every_meter(DailyData.load(spark, args.data), args.output)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,13 +149,15 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
         args.output,
         version=args.version,
         roles=data.roles,
-        cleaning=prepare.PreparedData(spark, args.prepared).cleaning() if args.prepared else None,
+        cleaning=_cleaning(spark, args),
+        prefix=_prefix(args),
     )
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from workbooks to forecasts, resuming after the last finished stage."""
-    return end_to_end.workbooks_to_forecasts(scan_workbook_files(spark, args.workbooks), args.output, _split(args))
+    workbooks = scan_workbook_files(spark, args.workbooks)
+    return end_to_end.workbooks_to_forecasts(workbooks, args.output, _split(args), prefix=_prefix(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -158,7 +167,9 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume a streaming job on the files that land in the folders of the input tables."""
-    job = _STREAMS[args.stream].for_tables(spark, args.output, args.data)
+    kind = _STREAMS[args.stream]
+    scoring = {"models_dir": args.models, "cleaning": _cleaning(spark, args)} if kind is NextDayForecast else {}
+    job = kind.for_tables(spark, args.output, args.data, **scoring)
     stream = job.subscribe(partial(follow_table, spark, args.data))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(stream, **trigger).awaitTermination()
@@ -178,7 +189,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "forecast": (_forecast, ("workbooks", "data", "models", "output", "--version", "--prepared")),
     "run-all": (_run_all, ("workbooks", "output", *_SPLIT_OPTIONS)),
     "query": (_query, ("query", "data", "output")),
-    "stream": (_stream, ("stream", "data", "output", "--every")),
+    "stream": (_stream, ("stream", "data", "output", "--every", "--models", "--prepared")),
 }
 
 

@@ -12,7 +12,7 @@ _CLOCK = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
 _SERIAL_EPOCH = "1899-12-30"
 _FIRST_SERIAL = 61
 _LAST_SERIAL = 2958465
-_SECONDS_PER_DAY = 86400
+SECONDS_PER_DAY = 86400
 
 
 def leading_date(text: Column) -> Column:
@@ -33,7 +33,7 @@ def serial_date(serial: Column) -> Column:
 
 def serial_clock(serial: Column) -> Column:
     """The time of day of a spreadsheet serial number as HH:MM:SS, to the nearest second."""
-    seconds = F.floor(F.pmod(serial, F.lit(1.0)) * _SECONDS_PER_DAY + 0.5) % _SECONDS_PER_DAY
+    seconds = F.floor(F.pmod(serial, F.lit(1.0)) * SECONDS_PER_DAY + 0.5) % SECONDS_PER_DAY
     midnight = F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00'")
     return F.date_format(F.timestamp_add("SECOND", seconds, midnight), "HH:mm:ss")
 
@@ -58,6 +58,6 @@ def is_closing_time(text: Column, exact: bool = False) -> Column:
 def utc_date(instant: Column) -> Column:
     """The calendar date of an instant in UTC."""
     micros = F.unix_micros(instant)
-    micros_per_day = F.lit(_SECONDS_PER_DAY * 1_000_000)
+    micros_per_day = F.lit(SECONDS_PER_DAY * 1_000_000)
     days = F.call_function("div", micros - F.pmod(micros, micros_per_day), micros_per_day)
     return F.date_from_unix_date(days.cast("int"))

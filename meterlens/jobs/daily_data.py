@@ -1,57 +1,70 @@
-"""The wide daily table that ingest hands over to profiling, preparation and scoring."""
+"""The daily table that ingest hands over to profiling, preparation and scoring."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.config import DAY_KEY, TRAINING_MAX_MISSING
 from meterlens.errors import NoClosingRows
 from meterlens.operators.columns import value_columns
-from meterlens.operators.daily_cells import discover_catalog, widen_cells
+from meterlens.operators.daily_cells import discover_catalog, metric_coverage, widen_cells
 from meterlens.operators.roles import MeterRoles
 from meterlens.session import in_parallel, small_frame
 from meterlens.sources.catalog import Meter, load_catalog
 from meterlens.sources.tables import SCHEMAS, table_path
-from meterlens.sources.workspace import store
+from meterlens.sources.workspace import exists, materialize, report, store
+
+CELLS = "daily_cells"
+
+
+def roles_of(catalog: Sequence[Meter]) -> MeterRoles:
+    """The part that its spreadsheet name gives each column."""
+    return MeterRoles.from_names({meter.column: meter.metric for meter in catalog})
 
 
 @dataclass(frozen=True)
 class DailyData:
-    """One row per plant and date, and the catalog that tells which meter each of its columns is."""
+    """One row per plant and date, and the catalog that tells which meter each of its columns is.
+
+    After ingest, `cells` holds every meter of every plant in long form, and `days` holds what the
+    fleet's models use: the area totals over all these meters, and the meters that cleaning keeps.
+    """
 
     days: DataFrame
     catalog: Sequence[Meter]
+    cells: DataFrame | None = None
 
     @classmethod
-    def from_cells(cls, cells: DataFrame) -> "DailyData":
-        """Give a column to every meter of a long daily table that is common enough to be modelled."""
-        day_count = cells.select(*DAY_KEY).distinct().count()
-        if not day_count:
+    def publish(cls, cells: DataFrame, folder: str) -> "DailyData":
+        """Store `plant_days` and `meters` beside a long daily table, and report its `unmodelled` meters."""
+        if cells.isEmpty():
             raise NoClosingRows("the input holds no dated daily total")
-        # Cleaning would drop any rarer meter, so leaving those out keeps the table narrow at no loss.
-        catalog = discover_catalog(cells, math.floor((1 - TRAINING_MAX_MISSING) * day_count))
-        return cls(widen_cells(cells, catalog), catalog)
+        spark, coverage = cells.sparkSession, materialize(metric_coverage(cells))
+        catalog = discover_catalog(coverage.where("modelled"))
+        rare = coverage.where("NOT modelled").drop("modelled")
+        days, *_ = in_parallel(
+            spark,
+            lambda: store(widen_cells(cells, catalog), table_path(folder, "plant_days")),
+            lambda: store(small_frame(spark, catalog, SCHEMAS["meters"]).coalesce(1), table_path(folder, "meters")),
+            lambda: report(rare, f"{folder}/unmodelled", f"meters are too rare to be features and stay in {CELLS}"),
+        )
+        return cls(days, catalog, cells)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DailyData":
-        """Read the `plant_days` and `meters` tables of a folder, whichever meters they hold."""
+        """Read the `plant_days` and `meters` tables of a folder, and its long table if it has one."""
         days = spark.read.parquet(table_path(folder, "plant_days"))
-        return cls(days, load_catalog(spark, folder, value_columns(days)))
+        cells = spark.read.parquet(f"{folder}/{CELLS}") if exists(spark, f"{folder}/{CELLS}") else None
+        return cls(days, load_catalog(spark, folder, value_columns(days)), cells)
 
     @property
     def roles(self) -> MeterRoles:
         """The part that its spreadsheet name gives each column."""
-        return MeterRoles.from_names({meter.column: meter.metric for meter in self.catalog})
+        return roles_of(self.catalog)
 
-    def save(self, folder: str) -> DataFrame:
-        """Store the tables `plant_days` and `meters`, and return the stored days."""
-        spark = self.days.sparkSession
-        meters = small_frame(spark, self.catalog, SCHEMAS["meters"]).coalesce(1)
-        days, _ = in_parallel(
-            spark,
-            lambda: store(self.days, table_path(folder, "plant_days")),
-            lambda: store(meters, table_path(folder, "meters")),
-        )
-        return days
+    def with_every_meter(self) -> "DailyData":
+        """The same days with a column for each meter that any plant has, and none for totals."""
+        if self.cells is None:
+            return self
+        catalog = [meter for meter in discover_catalog(self.cells) if not meter.is_area_total]
+        return DailyData(widen_cells(self.cells, catalog), catalog, self.cells)

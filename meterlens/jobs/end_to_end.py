@@ -18,13 +18,18 @@ from meterlens.operators.features import model_inputs, scoring_examples
 from meterlens.operators.provenance import checksum
 from meterlens.operators.scoring import FORECAST_SCHEMA
 from meterlens.sources.csv_tables import read_table_csv
+from meterlens.sources.workbooks import FILE_PREFIX
 from meterlens.sources.workspace import is_complete, store, write_json
 
 log = logging.getLogger(__name__)
 
 
 def workbooks_to_forecasts(
-    workbooks: DataFrame, work_dir: str, split: Split = DEFAULT_SPLIT, forest: Forest = SELECTION_FOREST
+    workbooks: DataFrame,
+    work_dir: str,
+    split: Split = DEFAULT_SPLIT,
+    forest: Forest = SELECTION_FOREST,
+    prefix: str = FILE_PREFIX,
 ) -> DataFrame:
     """Ingest, prepare, train and register one model for the fleet, and forecast with it.
 
@@ -33,8 +38,8 @@ def workbooks_to_forecasts(
     """
     spark = workbooks.sparkSession
     uploads = workbooks.agg(checksum(["workbook_id", "plant_id", "file_name", "uploaded_at"])).first()[0]
-    run_name = hashlib.sha256(f"{uploads} {split} {forest}".encode()).hexdigest()[:16]
-    run = _Run(workbooks, f"{work_dir}/run-{run_name}", split, forest)
+    run_name = hashlib.sha256(f"{uploads} {split} {forest} {prefix}".encode()).hexdigest()[:16]
+    run = _Run(workbooks, f"{work_dir}/run-{run_name}", split, forest, prefix)
     for stage in (run.ingest, run.prepare, run.train, run.score):
         marker = f"{run.folder}/finished/{stage.__name__}"
         if is_complete(spark, marker):
@@ -53,6 +58,7 @@ class _Run:
     folder: str
     split: Split
     forest: Forest
+    prefix: str
 
     @property
     def spark(self) -> SparkSession:
@@ -63,8 +69,8 @@ class _Run:
         return PreparedData(self.spark, f"{self.folder}/prepared")
 
     def ingest(self) -> None:
-        cells = build_daily_table(self.workbooks, f"{self.folder}/ingested")
-        DailyData.from_cells(cells).save(f"{self.folder}/ingested")
+        cells = build_daily_table(self.workbooks, f"{self.folder}/ingested", self.prefix)
+        DailyData.publish(cells, f"{self.folder}/ingested")
 
     def prepare(self) -> None:
         data = DailyData.load(self.spark, f"{self.folder}/ingested")

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from meterlens.config import DATE, PLANT, TARGET
 from meterlens.functions.cells import mixed_number
+from meterlens.jobs.daily_data import DailyData
 from meterlens.models.per_plant import inflation_per_plant
-from meterlens.operators import correlation, distributions, profiling
+from meterlens.operators import cell_profiles, correlation, distributions, profiling
 from meterlens.operators.cleaning import coerce_numeric
 from meterlens.operators.columns import numeric_columns
 from meterlens.operators.provenance import table_fingerprint
-from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
 from meterlens.operators.rows import filter_below
 from meterlens.operators.series import ordered_series
 from meterlens.session import in_parallel
 from meterlens.sources.catalog import Meter
 from meterlens.sources.csv_tables import DATE_HEADER, read_table_csv, write_table_csv
+from meterlens.sources.daily_csv import write_daily_files
 from meterlens.sources.workspace import store, write_json
 
 
@@ -35,8 +36,27 @@ def write_profile(days: DataFrame, output_dir: str, target: str = TARGET) -> Dat
     return store(profiling.profile_daily(days, target), f"{output_dir}/profile")
 
 
-def write_chart_tables(days: DataFrame, output_dir: str, roles: MeterRoles = STANDARD_ROLES) -> None:
-    """Store the table behind every exploratory chart, each in a folder of its name."""
+def export_every_meter(data: DailyData, output_dir: str) -> DataFrame:
+    """Write `daily_csv`: a file per plant with its own meters where there is a long table, else the wide table."""
+    if data.cells is None:
+        return export_daily_csv(data.days, data.catalog, output_dir)
+    write_daily_files(data.cells, f"{output_dir}/daily_csv")
+    return data.cells
+
+
+def profile_every_meter(data: DailyData, output_dir: str) -> DataFrame:
+    """Store `profile`, from the long table where there is one, so that it covers each plant's own meters."""
+    if data.cells is None:
+        return write_profile(data.days, output_dir, data.roles.target)
+    return store(cell_profiles.profile_cells(data.cells), f"{output_dir}/profile")
+
+
+def explore(data: DailyData, output_dir: str) -> DataFrame:
+    """Store the profile, which is returned, and the table behind every exploratory chart in a folder of its name.
+
+    The correlation matrix and the inflation factors are about the meters that the fleet's models may use.
+    """
+    days, roles, profile = data.days, data.roles, profile_every_meter(data, output_dir)
     target, by_scope = roles.target, [PLANT, "day_scope"]
     scoped, possible = distributions.with_day_scopes(days, target), filter_below(days, target)
     numeric = coerce_numeric(days, read=mixed_number)
@@ -59,7 +79,10 @@ def write_chart_tables(days: DataFrame, output_dir: str, roles: MeterRoles = STA
         "variance_inflation": inflation_per_plant(days, numeric_columns(days)),
         "area_means": profiling.area_means(scoped, by_scope, roles),
     }
+    if data.cells is not None:
+        tables |= cell_profiles.meter_tables(data.cells, profile)
     in_parallel(days.sparkSession, *(partial(store, table, f"{output_dir}/{name}") for name, table in tables.items()))
+    return profile
 
 
 def write_fingerprints(days: DataFrame, output_dir: str) -> DataFrame:

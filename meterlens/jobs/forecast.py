@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import HISTORY_ROWS, PLANT
-from meterlens.errors import NoClosingRows
+from meterlens.errors import ModelNotFound, NoClosingRows
 from meterlens.jobs.ingest import read_closings
 from meterlens.operators.cleaning import Cleaning
 from meterlens.operators.closings import catalog_sheets, widen
@@ -17,12 +17,16 @@ from meterlens.operators.scoring import as_forecasts, predict, zero_filled_featu
 from meterlens.session import in_parallel
 from meterlens.sources.catalog import Meter
 from meterlens.sources.csv_tables import read_table_csv, write_table_csv
+from meterlens.sources.workbooks import FILE_PREFIX
 from meterlens.sources.workspace import report, store
 
 
 def choose_models(registry: DataFrame, files: DataFrame, output_dir: str, version: str = LATEST) -> DataFrame:
     """Resolve every plant's model once and keep the choice as `models`, so that a run can be traced."""
-    return store(resolve_models(registry, files, version), f"{output_dir}/models")
+    models = resolve_models(registry, files, version)
+    if version != LATEST and usable_models(models).isEmpty():
+        raise ModelNotFound(f"no plant has a usable model of version {version}")
+    return store(models, f"{output_dir}/models")
 
 
 def report_zero_filled(examples: DataFrame, models: DataFrame, features: Sequence[str], output_dir: str) -> None:
@@ -78,6 +82,7 @@ def forecast_next_day(
     version: str = LATEST,
     roles: MeterRoles = STANDARD_ROLES,
     cleaning: Cleaning | None = None,
+    prefix: str = FILE_PREFIX,
 ) -> DataFrame:
     """Score new workbooks: one forecast for the day after every day that has enough history.
 
@@ -85,7 +90,7 @@ def forecast_next_day(
     """
     winners, models = in_parallel(
         workbooks.sparkSession,
-        lambda: read_closings(workbooks, output_dir),
+        lambda: read_closings(workbooks, output_dir, prefix),
         lambda: choose_models(registry, files, output_dir, version),
     )
     if winners.isEmpty():

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.config import DATE, DAY_KEY
-from meterlens.operators.closings import (
-    UPLOAD_PRECEDENCE,
-    closing_winners,
-    closings_and_problems,
-    undated_closing_rows,
-)
-from meterlens.operators.daily_cells import common_metrics, daily_cells, exported_cells, pivot_cells
+from meterlens.config import DAY_KEY
+from meterlens.jobs.daily_data import CELLS
+from meterlens.operators.closings import UPLOAD_PRECEDENCE, closing_winners, undated_closing_rows
+from meterlens.operators.daily_cells import daily_cells, exported_cells
 from meterlens.operators.provenance import checksum
 from meterlens.session import in_parallel
-from meterlens.sources.csv_tables import DATE_HEADER, write_table_csv
-from meterlens.sources.daily_csv import csv_cells, csv_records, rejected_records
-from meterlens.sources.workbooks import read_workbooks, workbook_problems
+from meterlens.sources.daily_csv import csv_cells, csv_records, rejected_records, write_daily_files
+from meterlens.sources.workbooks import (
+    FILE_PREFIX,
+    clashing_headings,
+    meter_rows,
+    read_closing_rows,
+    read_workbooks,
+    workbook_problems,
+)
 from meterlens.sources.workspace import materialize, report, store, write_json
 
 
@@ -24,31 +26,35 @@ def _report_unreadable(decoded: DataFrame, output_dir: str) -> None:
 
 
 def decode_workbooks(workbooks: DataFrame, output_dir: str) -> DataFrame:
-    """Decode every sheet once, and report what could not be read."""
-    decoded = materialize(read_workbooks(workbooks))
+    """Decode every sheet once into the table `sheet_cells`, and report what could not be read."""
+    needed = read_workbooks(workbooks).drop("uploaded_at", "is_meter_sheet", "headings")
+    decoded = store(needed, f"{output_dir}/sheet_cells")
     _report_unreadable(decoded, output_dir)
     return decoded
 
 
-def read_closings(workbooks: DataFrame, output_dir: str) -> DataFrame:
-    """Find the winning closing row per plant, sheet and date, and report all that had to be skipped."""
-    found = materialize(closings_and_problems(read_workbooks(workbooks)))
-    undated = undated_closing_rows(found).drop("cells", "problem")
+def read_closings(workbooks: DataFrame, output_dir: str, prefix: str = FILE_PREFIX) -> DataFrame:
+    """Find the winning closing row per plant, sheet and date, and report all that had to be skipped or renamed."""
+    found = materialize(read_closing_rows(workbooks, prefix))
+    rows = meter_rows(found)
+    undated = undated_closing_rows(rows).drop("cells", "received_at")
     winners, *_ = in_parallel(
         workbooks.sparkSession,
-        lambda: materialize(closing_winners(found, UPLOAD_PRECEDENCE)),
+        lambda: materialize(closing_winners(rows, UPLOAD_PRECEDENCE)),
         lambda: _report_unreadable(found, output_dir),
         lambda: report(undated, f"{output_dir}/undated", "closing rows have no valid date"),
+        lambda: report(clashing_headings(found), f"{output_dir}/renamed", "sheets have headings that clash"),
     )
     return winners
 
 
-def build_daily_table(workbooks: DataFrame, output_dir: str) -> DataFrame:
+def build_daily_table(workbooks: DataFrame, output_dir: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """Turn overlapping workbooks into each plant's pruned daily table.
 
-    It is stored in long form as `daily_cells`, which is returned, and wide as `daily_csv`, with a `checksum`.
+    It is stored in long form as `daily_cells`, which is returned, and as one file per plant in
+    `daily_csv`, with a `checksum`.
     """
-    cells = store(daily_cells(read_closings(workbooks, output_dir)), f"{output_dir}/daily_cells")
+    cells = store(daily_cells(read_closings(workbooks, output_dir, prefix)), f"{output_dir}/{CELLS}")
     summary = cells.agg(
         F.count_distinct(*DAY_KEY).alias("row_count"),
         F.count_distinct("sheet", "metric").alias("column_count"),
@@ -57,22 +63,12 @@ def build_daily_table(workbooks: DataFrame, output_dir: str) -> DataFrame:
     )
     in_parallel(
         workbooks.sparkSession,
-        lambda: _write_wide_csv(cells, f"{output_dir}/daily_csv"),
+        lambda: write_daily_files(cells, f"{output_dir}/daily_csv"),
         lambda: write_json(summary, f"{output_dir}/checksum"),
     )
     return cells
 
 
-def _write_wide_csv(cells: DataFrame, path: str) -> None:
-    """The commonest metrics get a column each; where a fleet has more, the rest go into the last column as JSON."""
-    metrics = common_metrics(cells)
-    slots = [f"slot_{number}" for number in range(len(metrics))]
-    wide = pivot_cells(cells, metrics, slots, F.coalesce("cell_text", F.col("cell_number").cast("string")))
-    flat = wide.withColumn("other_metrics", F.when(F.size("other_metrics") > 0, F.to_json("other_metrics")))
-    header = {DATE: DATE_HEADER} | {slot: metric for slot, (_, metric) in zip(slots, metrics, strict=True)}
-    write_table_csv(flat.toDF(*(header.get(name, name) for name in flat.columns)), path)
-
-
 def _screened_records(files: DataFrame, output_dir: str) -> DataFrame:
     records = csv_records(files)
     report(rejected_records(records), f"{output_dir}/quarantine", "CSV records were rejected")
@@ -86,4 +82,4 @@ def load_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
 
 def import_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Store overlapping exports as one long daily table, `daily_cells`; invalid records go to `quarantine`."""
-    return store(exported_cells(_screened_records(files, output_dir)), f"{output_dir}/daily_cells")
+    return store(exported_cells(_screened_records(files, output_dir)), f"{output_dir}/{CELLS}")

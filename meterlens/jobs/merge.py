@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, PLANT
@@ -11,6 +11,7 @@ from meterlens.operators.cleaning import coerce_numeric
 from meterlens.operators.closings import (
     FILE_PRECEDENCE,
     ROW_KEY,
+    area_share,
     catalog_sheets,
     closing_winners,
     undated_closing_rows,
@@ -22,14 +23,15 @@ from meterlens.sources.keyed_table import KeyedTable, on_dates_of
 from meterlens.sources.tables import SCHEMAS, fields
 from meterlens.sources.workspace import materialize
 
-_CLOSED_BY_TYPE = "map<string, struct<file_name: string, row_no: int>>"
+_CLOSED_BY_TYPE = "map<string, struct<file_name: string, row_no: int, area_shares: array<double>>>"
 
 
 class DailyTable:
     """The daily table as a target of upserts.
 
     Every day remembers which file and row closed each of its sheets, so rows can be merged in any
-    order, or twice, with the same result.
+    order, or twice, with the same result. It also remembers what each of these rows adds to the area
+    totals of the catalog, which therefore cover the merged sheets, not a seed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Sequence[Meter]):
@@ -38,7 +40,7 @@ class DailyTable:
         schema = (
             f"{PLANT} long, {DATE} date, {fields(self.meters, 'double')}, seeded boolean, closed_by {_CLOSED_BY_TYPE}"
         )
-        self.days = KeyedTable(spark, f"{folder}/days", schema, DAY_KEY, sorted_by=DATE)
+        self.days = KeyedTable(spark, f"{folder}/days", schema, DAY_KEY, sorted_by=DATE, bucketed_by=PLANT)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["sheet_rows"], ROW_KEY)
 
     def seed(self, days: DataFrame) -> None:
@@ -63,7 +65,9 @@ class DailyTable:
     def changed_days(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """The new state of each day on which one of these rows beats the row that had closed its sheet in a version."""
         winners = closing_winners(catalog_sheets(rows, self.catalog))
-        sources = F.map_from_entries(F.collect_list(F.struct("sheet", F.struct(*FILE_PRECEDENCE))))
+        totals = [meter for meter in self.catalog if meter.is_area_total]
+        shares = F.array(*map(area_share, totals)).cast("array<double>").alias("area_shares")
+        sources = F.map_from_entries(F.collect_list(F.struct("sheet", F.struct(*FILE_PRECEDENCE, shares))))
         arrived = materialize(widen(winners.repartition(*DAY_KEY), self.catalog, closed_by=sources))
         stored = self.days.read(version, on_dates_of(arrived, DATE))
         joined = arrived.alias("new").join(stored.alias("old"), list(DAY_KEY), "left")
@@ -72,10 +76,14 @@ class DailyTable:
         wins = F.map_filter("new.closed_by", lambda sheet, source: before[sheet].isNull() | (source > before[sheet]))
         closed_by = F.coalesce(F.map_zip_with(won, before, lambda _, new, old: F.coalesce(new, old)), won)
         winner_of = {sheet: won[sheet] for sheet in {meter.sheet for meter in self.catalog}}
-        readings = (
-            F.nvl2(winner_of[meter.sheet], f"new.{name}", f"old.{name}").alias(meter.column)
-            for meter, name in zip(self.catalog, self.meters, strict=True)
-        )
+
+        def reading(meter: Meter, name: str) -> Column:
+            if not meter.is_area_total:
+                return F.nvl2(winner_of[meter.sheet], f"new.{name}", f"old.{name}").alias(meter.column)
+            by_sheet = F.transform(F.map_values(closed_by), lambda source: source["area_shares"][totals.index(meter)])
+            return F.aggregate(F.sort_array(by_sheet), F.lit(0.0), lambda a, b: a + b).alias(meter.column)
+
+        readings = map(reading, self.catalog, self.meters)
         changed = joined.withColumn("won", wins).where(F.size(won) > 0)
         seeded = F.coalesce("seeded", F.lit(False)).alias("seeded")
         return changed.select(*DAY_KEY, *readings, seeded, closed_by.alias("closed_by"))

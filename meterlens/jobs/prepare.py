@@ -16,6 +16,7 @@ from meterlens.operators.provenance import lineage_manifest, write_lineage
 from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
 from meterlens.operators.rows import temporal_split
 from meterlens.session import in_parallel, small_frame
+from meterlens.sources.csv_tables import write_table_csv
 from meterlens.sources.splits import load_split, store_splits
 from meterlens.sources.workspace import store, write_json
 
@@ -23,7 +24,7 @@ _CLEANING_SCHEMA = (
     "kept_days long, removed_days long, kept_meters array<string>, dropped_meters array<string>, "
     "medians map<string, double>"
 )
-_OUTPUTS = ("feature_table", "cleaning", "selection", "dataset", "splits", "scaler")
+_OUTPUTS = ("feature_table", "cleaning", "selection", "dataset", "dataset_csv", "splits", "scaler")
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,7 @@ def prepare_training_data(
         spark,
         lambda: store_scaled_splits(table, selection.features, output_dir, split),
         lambda: store(training_frame(table, selection.features), f"{output_dir}/dataset"),
+        lambda: write_table_csv(training_frame(table, selection.features), f"{output_dir}/dataset_csv"),
         lambda: store(selection.to_frame(spark).coalesce(1), f"{output_dir}/selection"),
     )
     steps = {

@@ -106,8 +106,9 @@ class Cleaning:
     medians: dict[str, float]
 
     def apply(self, days: DataFrame, target: str = TARGET) -> DataFrame:
-        """Clean other days the same way, without learning anything from them."""
-        kept = filter_below(coerce_numeric(days.drop(*self.dropped_meters)), target)
+        """Clean other days the same way, without learning from them. A meter that they lack takes its median."""
+        absent = {name: F.lit(None).cast("double") for name in self.kept_meters if name not in days.columns}
+        kept = filter_below(coerce_numeric(days.drop(*self.dropped_meters).withColumns(absent)), target)
         return fill_constants(fill_gaps(kept, self.kept_meters), self.medians)
 
 

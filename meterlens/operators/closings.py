@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from meterlens.config import DATE, DAY_KEY, PLANT
 from meterlens.functions.cells import cell_under, cell_value
 from meterlens.functions.dates import is_closing_time, leading_date
+from meterlens.functions.names import AREA_TOTALS, metric_name
 from meterlens.functions.quoting import col, quoted
 from meterlens.operators.columns import value_columns
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.operators.series import by_date, whole_series
 from meterlens.sources.catalog import Meter
 from meterlens.sources.tables import CELLS_TYPE
-from meterlens.sources.workbooks import has_headings, split_off_day_and_time
 
 SHEET_KEY = (PLANT, "file_name", "sheet")
 ROW_KEY = (*SHEET_KEY, "row_no")
@@ -59,12 +59,6 @@ def undated_closing_rows(rows: DataFrame) -> DataFrame:
     return daily_close(rows).where(leading_date(F.col("dia")).isNull())
 
 
-def closings_and_problems(decoded: DataFrame) -> DataFrame:
-    """The closing rows of decoded meter sheets and the notes on unreadable parts: all that ingest keeps."""
-    closes = has_headings() & is_closing_time(F.col("hora"))
-    return split_off_day_and_time(decoded).where(F.col("problem").isNotNull() | closes).drop("headings")
-
-
 def closing_winners(rows: DataFrame, precedence: Sequence[str] = FILE_PRECEDENCE, exact: bool = False) -> DataFrame:
     """The one closing row that counts per plant, sheet and date. It wins whole, blanks included."""
     candidates = closing_rows(rows, exact).select(*CLOSING_KEY, *precedence, "cells")
@@ -79,10 +73,22 @@ def closing_values(winners: DataFrame) -> DataFrame:
 
 
 def catalog_sheets(rows: DataFrame, catalog: Sequence[Meter]) -> DataFrame:
-    """Keep the rows of the sheets that the catalog draws on."""
+    """Keep the rows of the sheets that the catalog draws on. An area total draws on all of them."""
+    if any(meter.is_area_total for meter in catalog):
+        return rows
     return rows.where(F.col("sheet").isin(sorted({meter.sheet for meter in catalog})))
 
 
+def area_share(total: Meter) -> Column:
+    """What the numbers of one sheet row add to an area's total."""
+
+    def add(so_far: Column, cell: Column) -> Column:
+        in_area = AREA_TOTALS[total.metric].on(metric_name(F.col("sheet"), cell["heading"]))
+        return so_far + F.coalesce(F.when(in_area, cell["cell_number"]), F.lit(0.0))
+
+    return F.coalesce(F.aggregate("cells", F.lit(0.0), add), F.lit(0.0))
+
+
 def widen(winners: DataFrame, catalog: Sequence[Meter], **summaries: Column) -> DataFrame:
     """Join all sheets by date into one row per plant and day, with a column per catalog meter.
 
@@ -95,6 +101,8 @@ def widen(winners: DataFrame, catalog: Sequence[Meter], **summaries: Column) ->
     in_sheet = {sheet: F.col("sheet") == sheet for sheet in {meter.sheet for meter in catalog}}
 
     def reading(meter: Meter) -> Column:
+        if meter.is_area_total:
+            return F.sum(area_share(meter))
         value = F.get("readings", F.array_position("headings", meter.heading))
         return F.max(F.when(in_sheet[meter.sheet], value))
 

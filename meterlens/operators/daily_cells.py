@@ -1,22 +1,25 @@
 """The daily table in long form, one row per plant, date and metric, where every plant has its own meters."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.config import DAY_KEY, INGEST_MAX_MISSING, PLANT
+from meterlens.config import DAY_KEY, INGEST_MAX_MISSING, PLANT, TRAINING_MAX_MISSING
 from meterlens.functions.cells import cell_value, plain_number
-from meterlens.functions.names import AREA_RULES, ENERGY_UNIT, metric_name
-from meterlens.operators.rows import dedup_keep_last, union_batches
+from meterlens.functions.names import (
+    AREA_TOTALS,
+    ENERGY_SHEET,
+    ENERGY_UNIT,
+    REFRIGERATION,
+    TARGET_HEADING,
+    metric_name,
+)
+from meterlens.operators.rows import dedup_keep_last, filter_below, union_batches
 from meterlens.operators.series import whole_series
-from meterlens.session import small_frame
-from meterlens.sources.catalog import MAX_METER_COLUMNS, NO_SHEET, Meter
+from meterlens.sources.catalog import NO_SHEET, Meter
 from meterlens.sources.daily_csv import valid_fields
 
-AREA_TOTALS = {f"{area}_total": rule for area, rule in AREA_RULES.items()}
-
 # Where exports overlap, the last file by name wins; within a file, the last record of a date does.
 EXPORT_PRECEDENCE = ("file_name", "file_id", "record_no")
 
@@ -68,57 +71,53 @@ def exported_cells(records: DataFrame) -> DataFrame:
     is_meter = (F.col("position") > 0) & (F.array_position("header", name) == F.col("position") + 1)
     return fields.select(
         *DAY_KEY,
-        F.regexp_extract(name, r"\A([^_]+)_", 1).alias("sheet"),
+        F.when(name.isin(*AREA_TOTALS), NO_SHEET).otherwise(F.regexp_extract(name, r"\A([^_]+)_", 1)).alias("sheet"),
         F.when(is_meter, name).alias("metric"),
         plain_number(field).alias("cell_number"),
         F.when(plain_number(field).isNull() & (field != ""), field).alias("cell_text"),
     )
 
 
-def common_metrics(cells: DataFrame, min_days: int = 1, most: int = MAX_METER_COLUMNS) -> list[tuple[str, str]]:
-    """The (sheet, metric) pairs that occur on the most plant days, in name order, to serve as columns."""
-    counts = cells.where("metric IS NOT NULL").groupBy("sheet", "metric").count().where(F.col("count") >= min_days)
-    commonest = counts.orderBy(F.desc("count"), "sheet", "metric").limit(most)
-    return sorted((row.sheet, row.metric) for row in commonest.collect())
+def cell_values(cells: DataFrame) -> DataFrame:
+    """Add `value`: the number, or the text if it is a plain number."""
+    return cells.withColumn("value", cell_value(F.struct("cell_number", "cell_text")))
 
 
-def discover_catalog(cells: DataFrame, min_days: int) -> list[Meter]:
-    """A catalog of the meters that occur on at least `min_days` plant days, under plain column names."""
-    metrics = common_metrics(cells.where(~F.col("metric").isin(*AREA_TOTALS)), min_days, MAX_METER_COLUMNS + 1)
-    if len(metrics) > MAX_METER_COLUMNS:
-        raise ValueError(f"more than {MAX_METER_COLUMNS} meters are common to the fleet; pass a catalog instead")
+def discover_catalog(cells: DataFrame) -> list[Meter]:
+    """A catalog of all metrics of these rows, by sheet and name."""
+    metrics = cells.where("metric IS NOT NULL").select("sheet", "metric").distinct().collect()
+    return [Meter.named(*metric) for metric in sorted(metrics)]
 
-    def meter(number: int, sheet: str, metric: str) -> Meter:
-        # The running number keeps apart names that differ only in case or punctuation.
-        column = "_".join([f"m{number:03}", *re.findall("[a-z0-9]+", metric.lower())])
-        return Meter(column, sheet, metric.removeprefix(f"{sheet}_") if sheet else metric)
 
-    return [meter(number, *metric) for number, metric in enumerate(metrics, 1)]
+def target_metric(cells: DataFrame) -> str | None:
+    """The name of the refrigeration meter: the usual one, or else the first that the name rule accepts."""
+    unusual = F.col("metric") != f"{ENERGY_SHEET}_{TARGET_HEADING}"
+    candidates = cells.select("sheet", "metric").distinct().where(REFRIGERATION.on(F.col("metric")))
+    return candidates.agg(F.min_by("metric", F.struct(unusual, "sheet", "metric"))).first()[0]
 
 
-def widen_cells(cells: DataFrame, catalog: Sequence[Meter]) -> DataFrame:
-    """One row per plant and date with the numeric value of every catalog meter."""
-    values = cells.select(*DAY_KEY, "metric", cell_value(F.struct("cell_number", "cell_text")).alias("value"))
-    # A pivot aggregates twice; partitioning by day first lets both steps share one shuffle.
-    by_day = values.repartition(*DAY_KEY).groupBy(*DAY_KEY)
-    days = by_day.pivot("metric", [meter.metric for meter in catalog]).max("value")
-    return days.toDF(*DAY_KEY, *(meter.column for meter in catalog))
+def metric_coverage(cells: DataFrame, max_missing: float = TRAINING_MAX_MISSING) -> DataFrame:
+    """Per metric: the `missing_share` of the fleet's possible days, and whether it is `modelled`.
 
+    This is cleaning's rule for sparse meters, applied in long form, so a meter that only a few plants
+    have never needs a column for the whole fleet. Area totals are always modelled.
+    """
+    target, values = target_metric(cells), cell_values(cells)
+    is_target = F.col("metric").eqNullSafe(target)
+    days = (filter_below(values.where(is_target), "value") if target else cells).select(*DAY_KEY).distinct()
+    day_count = days.count()
+    marked = values.where("metric IS NOT NULL").join(days.withColumn("possible", F.lit(True)), list(DAY_KEY), "left")
+    missing = F.try_divide(day_count - F.count_if(F.col("possible") & F.isnotnull("value")), F.lit(day_count))
+    shares = marked.groupBy("sheet", "metric").agg(F.coalesce(missing, F.lit(1.0)).alias("missing_share"))
+    common = F.col("missing_share") <= max_missing
+    return shares.withColumn("modelled", common | is_target | F.col("metric").isin(*AREA_TOTALS))
 
-def pivot_cells(
-    cells: DataFrame, metrics: Sequence[tuple[str, str]], columns: Sequence[str], value: Column
-) -> DataFrame:
-    """One row per plant and date, with the value of each (sheet, metric) under its name in `columns`.
 
-    All other metrics of the day are kept in the array `other_metrics`, so no cell is lost.
-    """
-    numbered = [(*metric, slot) for slot, metric in enumerate(metrics)]
-    slots = small_frame(cells.sparkSession, numbered, "sheet string, metric string, slot int")
-    placed = cells.withColumn("value", value).join(F.broadcast(slots), ["sheet", "metric"], "left")
-    has_slot = F.isnotnull("slot")
-    days = placed.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(
-        F.map_from_entries(F.collect_list(F.when(has_slot, F.struct("slot", "value")))).alias("by_slot"),
-        F.sort_array(F.collect_list(F.when(~has_slot, F.struct("metric", "value")))).alias("other_metrics"),
-    )
-    picked = (F.col("by_slot")[slot].alias(name) for slot, name in enumerate(columns))
-    return days.select(*DAY_KEY, *picked, "other_metrics")
+def widen_cells(cells: DataFrame, catalog: Sequence[Meter]) -> DataFrame:
+    """One row per plant and date with the numeric value of every catalog meter. An area without meters totals 0."""
+    values = cell_values(cells).select(*DAY_KEY, F.concat_ws("\0", "sheet", "metric").alias("meter"), "value")
+    # A pivot aggregates twice; partitioning by day first lets both steps share one shuffle.
+    by_day = values.repartition(*DAY_KEY).groupBy(*DAY_KEY)
+    days = by_day.pivot("meter", [f"{meter.sheet}\0{meter.metric}" for meter in catalog]).max("value")
+    named = days.toDF(*DAY_KEY, *(meter.column for meter in catalog))
+    return named.fillna({meter.column: 0.0 for meter in catalog if meter.is_area_total})

@@ -44,7 +44,7 @@ def _extremes(value: Column) -> tuple[Column, Column]:
     return F.min(value).alias("smallest"), F.max(value).alias("greatest")
 
 
-def _with_box(groups: DataFrame) -> DataFrame:
+def with_box(groups: DataFrame) -> DataFrame:
     """Add quartiles, fences and the number of outliers to rows that hold their sorted `values`."""
     values = F.col("values")
     lower, upper = fences(F.col("q1"), F.col("q3"))
@@ -61,7 +61,7 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = SERI
     """Per series and column: the exact fences and how many values lie strictly outside them."""
     arrays = F.array([F.sort_array(F.collect_list(name)) for name in quoted(columns)])
     series = df.repartition(*by).groupBy(*by).agg(arrays.alias("arrays"))
-    boxes = _with_box(series.select(*by, F.posexplode_outer("arrays").alias("position", "values")))
+    boxes = with_box(series.select(*by, F.posexplode_outer("arrays").alias("position", "values")))
     metric = at_position(columns).alias("metric")
     return boxes.select(*by, metric, "outliers", "value_count", "lower_fence", "upper_fence")
 
@@ -74,7 +74,7 @@ def seasonal_box_stats(df: DataFrame, column: str = TARGET, by: Sequence[str] =
     lowest = F.array_min(F.filter("values", lambda value: value >= F.col("lower_fence")))
     highest = F.array_max(F.filter("values", lambda value: value <= F.col("upper_fence")))
     whiskers = F.least(lowest, "q1").alias("whisker_low"), F.greatest(highest, "q3").alias("whisker_high")
-    boxes = _with_box(_sorted_values(by_period, column, keys))
+    boxes = with_box(_sorted_values(by_period, column, keys))
     return boxes.select(*keys, "value_count", "q1", "median_value", "q3", *whiskers, "outliers")
 
 
@@ -109,7 +109,7 @@ def auto_histogram(df: DataFrame, column: str = TARGET, by: Sequence[str] = SERI
     freedman_diaconis = F.ceil(F.try_divide(F.col("width") * F.cbrt(n), 2 * (F.col("q3") - F.col("q1"))))
     bin_count = F.when(F.col("smallest") == F.col("greatest"), 1).otherwise(F.greatest(sturges, freedman_diaconis))
     return (
-        _with_range(_with_box(_sorted_values(df, column, by)))
+        _with_range(with_box(_sorted_values(df, column, by)))
         .withColumn("bin_count", bin_count)
         .withColumn("value", F.explode_outer("values"))
         .groupBy(*by, _bin_of(F.col("value")).alias("bin_no"), "bin_count", "low", "width")

@@ -153,7 +153,8 @@ def training_examples(
     cleaned, cleaning = clean_daily(days, roles.target, all_medians=all_medians, before_filling=from_readings)
     examples = same_day_features(cleaned, roles)
     derived = [name for name in (*DERIVED_FEATURES, LABEL) if name in examples.columns]
-    complete = drop_incomplete_rows(examples, derived).select(*DAY_KEY, *quoted(cleaning.kept_meters), *derived)
+    meters = [name for name in cleaning.kept_meters if name not in derived]
+    complete = drop_incomplete_rows(examples, derived).select(*DAY_KEY, *quoted(meters), *derived)
     return temporal_split(complete, split), cleaning
 
 

@@ -9,12 +9,12 @@ from meterlens.functions.dates import is_closing_time
 from meterlens.functions.names import REFRIGERATION
 from meterlens.operators.closings import to_day
 from meterlens.sources.daily_csv import valid_fields
-from meterlens.sources.workbooks import has_headings, split_off_day_and_time
+from meterlens.sources.workbooks import split_off_day_and_time
 
 
 def sheet_audit(decoded: DataFrame) -> DataFrame:
     """Per workbook and sheet: whether it is usable, why not, and which days it closes."""
-    rows = to_day(split_off_day_and_time(decoded)).withColumn("is_meter_sheet", has_headings())
+    rows = to_day(split_off_day_and_time(decoded))
     marked = rows.withColumn("closes", F.col("is_meter_sheet") & is_closing_time(F.col("hora")))
     closed_date = F.when(F.col("closes"), F.col(DATE))
     sheets = marked.groupBy("workbook_id", "sheet", PLANT, "is_meter_sheet").agg(

@@ -39,7 +39,8 @@ _FLEET_OUTLIERS_SCHEMA = (
 _DISTINCT_SKETCH_BITS = 14
 
 
-def _range_and_spread(value: Column) -> dict[str, Column]:
+def range_and_spread(value: Column) -> dict[str, Column]:
+    """The aggregates that summarise a meter, by name."""
     return {
         "min_value": F.min(value),
         "max_value": F.max(value),
@@ -65,14 +66,18 @@ def numeric_summary(days: DataFrame) -> DataFrame:
     """Count, range, mean and sample deviation of every numeric column, to two decimals with halves to even."""
     # A row of nulls changes no statistic, and keeps the columns of an empty table in the result.
     padded = union_batches(days, days.sparkSession.range(1, numPartitions=1).drop("id"))
-    rounded = {name: F.bround(statistic, 2) for name, statistic in _range_and_spread(F.col("value")).items()}
+    rounded = {name: F.bround(statistic, 2) for name, statistic in range_and_spread(F.col("value")).items()}
     return per_column(padded, numeric_columns(days), value_count=F.count("value"), **rounded)
 
 
 def missing_report(days: DataFrame, by: Sequence[str] = SERIES, top: int = TOP_MISSING) -> DataFrame:
     """Each series' columns with the most nulls, and how many of its columns have any."""
-    affected = missing_counts(days, value_columns(days), by).where("missing_cells > 0")
-    described = affected.withColumns(
+    return most_missing(missing_counts(days, value_columns(days), by), by, top)
+
+
+def most_missing(counts: DataFrame, by: Sequence[str] = SERIES, top: int = TOP_MISSING) -> DataFrame:
+    """Rank the metrics of each series by their `missing_cells`."""
+    described = counts.where("missing_cells > 0").withColumns(
         {
             "missing_pct": 100 * F.col("missing_cells") / F.col("day_count"),
             "affected_metrics": F.count("*").over(Window.partitionBy(*by)).cast("int"),
@@ -92,8 +97,12 @@ def missing_map(days: DataFrame, by: Sequence[str] = SERIES, period: str = "mont
 
 def iqr_outlier_counts(days: DataFrame, top: int = TOP_OUTLIERS) -> DataFrame:
     """Each plant's numeric columns with the most outliers."""
-    found = iqr_outliers(days, numeric_columns(days)).where("value_count > 0")
-    worst = rank_within(found, SERIES, [F.desc("outliers"), "metric"], "outlier_rank", top)
+    return most_outliers(iqr_outliers(days, numeric_columns(days)), top)
+
+
+def most_outliers(boxes: DataFrame, top: int = TOP_OUTLIERS) -> DataFrame:
+    """Rank the metrics of each plant by their `outliers`."""
+    worst = rank_within(boxes.where("value_count > 0"), SERIES, [F.desc("outliers"), "metric"], "outlier_rank", top)
     return worst.select(*SERIES, "metric", "outlier_rank", "outliers", "value_count", "lower_fence", "upper_fence")
 
 
@@ -130,7 +139,7 @@ def profile_daily(days: DataFrame, target: str = TARGET) -> DataFrame:
     series = coerce_numeric(flagged, read=mixed_number).withColumn("quartiles", quartiles)
 
     value, is_numeric, own = F.col("value"), F.col("position") < len(numeric), at_position(F.col("quartiles"))
-    numeric_only = _range_and_spread(value) | {"outliers": F.count_if(~value.between(*fences(own[0], own[1])))}
+    numeric_only = range_and_spread(value) | {"outliers": F.count_if(~value.between(*fences(own[0], own[1])))}
     return per_column(
         series,
         [*numeric, *texts],

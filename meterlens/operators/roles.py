@@ -22,7 +22,10 @@ class MeterRoles:
 
     @classmethod
     def from_names(cls, metrics: Mapping[str, str]) -> "MeterRoles":
-        """Apply the name rules to each column's spreadsheet name. Where one column is wanted, the first wins."""
+        """Apply the name rules to each column's spreadsheet name. Where one column is wanted, the first wins.
+
+        An area whose total was taken at ingest, over all meters of each plant, has just that column.
+        """
 
         def matching(rule: names.NameRule) -> tuple[str, ...]:
             return tuple(column for column, metric in metrics.items() if rule.matches(metric))
@@ -34,12 +37,16 @@ class MeterRoles:
             wanted = f"{names.ENERGY_SHEET}_{heading}"
             return next((column for column, metric in metrics.items() if metric == wanted), None)
 
+        def of_area(area: str) -> tuple[str, ...]:
+            total = tuple(column for column, metric in metrics.items() if metric == f"{area}_total")
+            return total or matching(names.AREA_RULES[area])
+
         target = headed(names.TARGET_HEADING) or first(names.REFRIGERATION)
         if target is None:
             raise ValueError("no meter is named as refrigeration energy, so there is nothing to forecast")
         return cls(
             target=target,
-            areas={area: columns for area, rule in names.AREA_RULES.items() if (columns := matching(rule))},
+            areas={area: columns for area in names.AREAS if (columns := of_area(area))},
             volumes=matching(names.VOLUME),
             goals=matching(names.GOAL),
             other_services=headed(names.OTHER_SERVICES_HEADING),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from meterlens.jobs import exports, ingest
 from meterlens.jobs.merge import DailyTable
 from meterlens.operators import file_audits
-from meterlens.operators.daily_cells import widen_cells
 from meterlens.sources.catalog import load_catalog
 from meterlens.sources.daily_csv import csv_records
 from meterlens.sources.tables import load_table
@@ -21,9 +20,12 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_meter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of meter sheets with their date and time spelled out, as an on-site collector would send them."""
+    """The rows of meter sheets as an on-site collector would send them, flattened to one row per reading.
+
+    A sheet row without readings gives one row with a null `heading`.
+    """
     rows = meter_rows(read_workbooks(load_table(spark, data_dir, "workbooks")))
-    return rows.withColumn("filled_cells", F.size("cells")).drop("cells")
+    return rows.select("*", F.inline_outer("cells")).drop("cells")
 
 
 def workbook_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +44,9 @@ def read_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide, numeric daily table that the plants' overlapping CSV exports add up to."""
+    """The daily table that the plants' overlapping CSV exports add up to: every field of each winning record."""
     cells = ingest.import_daily_files(load_table(spark, data_dir, "daily_files"), run_folder(spark, "imported-days"))
-    return widen_cells(cells, load_catalog(spark, data_dir))
+    return cells.where("metric IS NOT NULL")
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

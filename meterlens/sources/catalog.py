@@ -1,14 +1,15 @@
 """The meter catalog: which sheet and heading each column of the daily table comes from."""
 
+import hashlib
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlens.functions.names import AREA_TOTALS
 from meterlens.sources.tables import METERS, load_table
 
-# A catalog becomes the columns of a table, so it has to stay this small.
-MAX_METER_COLUMNS = 1000
 # The sheet of a metric that was not read from one, such as a computed total.
 NO_SHEET = ""
 
@@ -25,16 +26,32 @@ class Meter(NamedTuple):
         """The meter's spreadsheet name."""
         return self.heading if self.sheet == NO_SHEET else f"{self.sheet}_{self.heading}"
 
+    @property
+    def is_area_total(self) -> bool:
+        """Whether this is no meter of its own, but the sum of all energy meters of an area."""
+        return self.sheet == NO_SHEET and self.heading in AREA_TOTALS
+
+    @classmethod
+    def named(cls, sheet: str, metric: str) -> "Meter":
+        """A meter under a plain column name that depends on nothing but its exact sheet and heading.
+
+        So stored models keep finding their inputs when other meters come and go. The digest keeps
+        apart names that differ only in case or punctuation.
+        """
+        meter = cls(metric.lower(), sheet, metric.removeprefix(f"{sheet}_") if sheet else metric)
+        digest = hashlib.sha256(f"{sheet}\0{meter.heading}".encode()).hexdigest()[:10]
+        column = "_".join(["m", *re.findall("[a-z0-9]+", meter.column), digest])
+        return meter if meter.is_area_total else meter._replace(column=column)
+
 
 def read_catalog(meters: DataFrame) -> list[Meter]:
-    """Collect a `meters` table, refusing one that is too large to be a list of columns."""
-    rows = meters.select("meter_column", "sheet", "heading").limit(MAX_METER_COLUMNS + 1).collect()
-    if len(rows) > MAX_METER_COLUMNS:
-        raise ValueError(f"a meter catalog holds at most {MAX_METER_COLUMNS} columns; keep more in long form")
-    return [Meter(*row) for row in rows]
+    """Collect a `meters` table: the standard meters in table order, then all others by sheet and name."""
+    place = {name: number for number, name in enumerate(METERS)}
+    catalog = [Meter(*row) for row in meters.select("meter_column", "sheet", "heading").distinct().collect()]
+    return sorted(catalog, key=lambda meter: (place.get(meter.column, len(place)), meter.sheet, meter.metric))
 
 
-def load_catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] = METERS) -> list[Meter]:
-    """The catalog entries of these columns of the `plant_days` table, in the same order."""
+def load_catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> list[Meter]:
+    """The catalog of a folder of tables, or its entries for these columns, in the same order."""
     by_column = {meter.column: meter for meter in read_catalog(load_table(spark, data_dir, "meters"))}
-    return [by_column[name] for name in columns]
+    return [by_column[name] for name in (by_column if columns is None else columns)]

@@ -4,12 +4,14 @@ Spark's CSV reader wants one schema for all files. Here every file is one row of
 cut into records and fields by regular expressions in the JVM, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.config import DATE, DAY_KEY, PLANT
 from meterlens.functions.cells import plain_number
 from meterlens.functions.dates import exact_date
 from meterlens.session import spread
+from meterlens.sources.csv_tables import DATE_HEADER
 from meterlens.sources.files import scan_files
 
 # A field is an optional quoted part and then anything up to a comma, LF or CRLF.
@@ -19,12 +21,14 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 _FILE = ("file_id", "plant_id", "file_name")
+# Spark's CSV writer wants one schema too, so finished records go through its text writer, which names files so.
+_NAMES = "{*.csv,part-*.txt}"
 
 
 def scan_daily_files(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 .csv files at or below a path, in the shape of the `daily_files` table."""
+    """The UTF-8 CSV files at or below a path, in the shape of the `daily_files` table."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return scan_files(spark, path, "*.csv").select(*_FILE, text.alias("csv_text"))
+    return scan_files(spark, path, _NAMES).select(*_FILE, text.alias("csv_text"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -82,3 +86,39 @@ def csv_cells(records: DataFrame) -> DataFrame:
         "raw_text",
         plain_number(F.col("raw_text")).alias("cell_number"),
     )
+
+
+def write_daily_files(cells: DataFrame, path: str) -> None:
+    """Write a long daily table as one CSV file per plant, in a `plant_id=N` folder, with that plant's own header.
+
+    `scan_daily_files` reads the result. No list of the fleet's meters is made, so their number has no limit.
+    """
+    meter = [PLANT, "sheet", "metric"]
+    in_order = Window.partitionBy(PLANT).orderBy("sheet", "metric")
+    columns = cells.where("metric IS NOT NULL").select(meter).distinct().withColumns(
+        {"place": F.row_number().over(in_order), "width": F.count("*").over(Window.partitionBy(PLANT))}
+    )
+    text = F.coalesce("cell_text", F.col("cell_number").cast("string"))
+    readings = cells.join(columns, meter, "left").select(*DAY_KEY, "place", "width", text.alias("text"))
+    # The header is the record without a date, which sorts first.
+    headings = columns.select(PLANT, F.lit(None).alias(DATE), "place", "width", F.col("metric").alias("text"))
+    field = F.when(F.isnotnull("place"), F.struct("place", _quoted(F.col("text")).alias("text")))
+    records = readings.unionByName(headings).groupBy(*DAY_KEY).agg(
+        F.sort_array(F.collect_list(field)).alias("fields"), (F.max("width") - F.max("place")).alias("trailing")
+    )
+
+    def commas(count: Column) -> Column:
+        return F.repeat(F.lit(","), count.cast("int"))
+
+    def after_its_commas(own: Column, at: Column) -> Column:
+        return F.concat_ws("", commas(own["place"] - F.ifnull(F.get("fields", at - 1)["place"], F.lit(0))), own["text"])
+
+    first = F.coalesce(F.col(DATE).cast("string"), F.lit(DATE_HEADER))
+    record = F.concat_ws("", first, F.transform("fields", after_its_commas), commas(F.col("trailing")))
+    lines = records.select(*DAY_KEY, record.alias("record")).repartition(PLANT).sortWithinPartitions(*DAY_KEY)
+    lines.drop(DATE).write.mode("overwrite").partitionBy(PLANT).text(path)
+
+
+def _quoted(text: Column) -> Column:
+    quote = F.lit('"')
+    return F.when(text.rlike('[",\r\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)

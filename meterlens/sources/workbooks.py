@@ -1,23 +1,24 @@
 """A distributed scan of .xlsx workbooks.
 
 A zip archive cannot be split, so the unit of work is one file, and a task holds one sheet at a
-time. Tasks only unpack cells; what the cells mean is worked out afterwards in Spark.
+time. Tasks only unpack cells; what the cells mean is worked out afterwards in Spark. Spark cannot
+push filters into such a scan, so the scan itself can be told to leave hourly rows out.
 """
 
-from collections.abc import Collection, Iterator, Sequence
-from functools import reduce
-from operator import and_
+import math
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meterlens.config import CLOSING_TIME
 from meterlens.functions.cells import cell_under
-from meterlens.functions.dates import serial_clock, serial_date
+from meterlens.functions.dates import SECONDS_PER_DAY, serial_clock, serial_date
 from meterlens.session import spread
 from meterlens.sources.files import scan_files
-from meterlens.sources.xlsx import read_sheets
+from meterlens.sources.xlsx import Cell, Sheet, read_sheets
 
 # How meter workbooks are named, and the headings of a meter sheet's date and time columns.
 FILE_PREFIX = "Totalizadores"
@@ -33,7 +34,9 @@ _DECODED = pa.schema(
         "workbook_id": pa.int64(),
         "plant_id": pa.int64(),
         "file_name": pa.string(),
+        "uploaded_at": pa.timestamp("us", "UTC"),
         "sheet": pa.string(),
+        "is_meter_sheet": pa.bool_(),
         "problem": pa.string(),
         "headings": pa.list_(pa.string()),
         "row_no": pa.int32(),
@@ -49,19 +52,38 @@ def scan_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return files.toDF("workbook_id", "plant_id", "file_name", "uploaded_at", "file_bytes")
 
 
-def read_workbooks(
+def read_workbooks(workbooks: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
+    """Decode the workbooks whose name starts with `prefix` into one row per filled sheet row.
+
+    Every sheet also gives one row without a `row_no`, so that empty and malformed sheets show. Only
+    that row has the `headings`, and a `problem` if there is one; an unreadable file has a null `sheet`.
+    """
+    return _scan(workbooks, prefix, lambda sheet: sheet)
+
+
+def read_closing_rows(
     workbooks: DataFrame, prefix: str = FILE_PREFIX, sheets: Collection[str] | None = None
 ) -> DataFrame:
-    """Decode the workbooks whose name starts with `prefix` into one row per filled sheet row.
+    """Like `read_workbooks`, but with just the closing rows of meter sheets, or of those named in `sheets`.
 
-    Every sheet also gives one row without a `row_no`, so that empty and malformed sheets show.
-    There `problem` tells what is wrong; an unreadable file has a null `sheet` as well.
-    Naming `sheets` leaves all others packed.
+    Every sheet is still checked for damage. Where suffixes leave two columns with one name, as the
+    headings `A, A, A.1` do, the cells of the later one get a further suffix.
     """
 
+    def closing_part(sheet: Sheet) -> Sheet:
+        if not _is_meter_sheet(sheet) or sheets is not None and sheet.name not in sheets:
+            return sheet._replace(rows={})
+        time_column = sheet.headings.index(TIME_HEADING) + 1
+        closing = {row_no: cells for row_no, cells in sheet.rows.items() if CLOSING_TIME in _clock(cells, time_column)}
+        return sheet._replace(headings=_distinct(sheet.headings), rows=closing)
+
+    return _scan(workbooks, prefix, closing_part)
+
+
+def _scan(workbooks: DataFrame, prefix: str, narrow: Callable[[Sheet], Sheet]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for row in _decoded_rows(batches, sheets):
+        for row in _decoded_rows(batches, narrow):
             rows.append(row)
             if len(rows) == _ROWS_PER_BATCH:
                 yield _record_batch(rows)
@@ -70,20 +92,44 @@ def read_workbooks(
 
     name = F.col("file_name")
     selected = workbooks.where(name.startswith(prefix) & name.endswith(FILE_SUFFIX))
-    files = selected.select("workbook_id", "plant_id", "file_name", "file_bytes")
+    files = selected.select("workbook_id", "plant_id", "file_name", "uploaded_at", "file_bytes")
     return spread(files).mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
-def _decoded_rows(batches: Iterator[pa.RecordBatch], sheets: Collection[str] | None) -> Iterator[tuple]:
+def _decoded_rows(batches: Iterator[pa.RecordBatch], narrow: Callable[[Sheet], Sheet]) -> Iterator[tuple]:
     for batch in batches:
         for file in zip(*batch.columns):
             *identity, content = (value.as_py() for value in file)
-            for sheet in read_sheets(content, sheets):
-                origin = (*identity, sheet.name, sheet.problem, sheet.headings)
-                yield *origin, None, None
-                for row_no, cells in sheet.rows.items():
-                    named = [(col_no, sheet.headings[col_no - 1], number, text) for col_no, number, text in cells]
-                    yield *origin, row_no, named
+            for sheet in read_sheets(content):
+                origin, wanted = (*identity, sheet.name, _is_meter_sheet(sheet)), narrow(sheet)
+                yield *origin, sheet.problem, sheet.headings, None, None
+                for row_no, cells in wanted.rows.items():
+                    named = [(col_no, wanted.headings[col_no - 1], number, text) for col_no, number, text in cells]
+                    yield *origin, None, None, row_no, named
+
+
+def _is_meter_sheet(sheet: Sheet) -> bool:
+    return DAY_HEADING in sheet.headings and TIME_HEADING in sheet.headings
+
+
+def _clock(cells: list[Cell], time_column: int) -> str:
+    """A row's time as text, as `split_off_day_and_time` spells it; empty if it has none."""
+    _, number, text = next((cell for cell in cells if cell[0] == time_column), (time_column, None, ""))
+    if number is None:
+        return text
+    minutes, seconds = divmod(math.floor(number % 1 * SECONDS_PER_DAY + 0.5) % SECONDS_PER_DAY, 60)
+    return f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}"
+
+
+def _distinct(headings: list[str]) -> list[str]:
+    taken, names = set(headings), {}
+    for name in headings:
+        if name in names:
+            while name in taken:
+                name += ".1"
+            taken.add(name)
+        names[name] = None
+    return list(names)
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -100,14 +146,15 @@ def workbook_problems(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem IS NOT NULL").select("workbook_id", "plant_id", "file_name", "sheet", "problem")
 
 
-def has_headings(required: Sequence[str] = (DAY_HEADING, TIME_HEADING)) -> Column:
-    """Whether a decoded row's sheet has all of these exact headings."""
-    return reduce(and_, (F.array_contains("headings", heading) for heading in required))
+def keep_meter_sheets(decoded: DataFrame) -> DataFrame:
+    """The rows of sheets that have a date and a time column; notes and lookup sheets go."""
+    return decoded.where("row_no IS NOT NULL AND is_meter_sheet")
 
 
-def keep_meter_sheets(decoded: DataFrame, required: Sequence[str] = (DAY_HEADING, TIME_HEADING)) -> DataFrame:
-    """The rows of sheets that have a date and a time column; notes and lookup sheets go."""
-    return decoded.where(F.col("row_no").isNotNull() & has_headings(required))
+def clashing_headings(decoded: DataFrame) -> DataFrame:
+    """The meter sheets in which two columns have one name, even after repeats got their suffix."""
+    clashing = decoded.where("is_meter_sheet AND size(array_distinct(headings)) < size(headings)")
+    return clashing.select("workbook_id", "plant_id", "file_name", "sheet", "headings")
 
 
 def split_off_day_and_time(decoded: DataFrame) -> DataFrame:
@@ -126,4 +173,5 @@ def split_off_day_and_time(decoded: DataFrame) -> DataFrame:
 def meter_rows(decoded: DataFrame) -> DataFrame:
     """Meter sheets in the shape of the `sheet_rows` table, so that both feeds share their operators."""
     rows = split_off_day_and_time(keep_meter_sheets(decoded))
-    return rows.select("workbook_id", "plant_id", "file_name", "sheet", "row_no", "dia", "hora", "cells")
+    received_at = F.col("uploaded_at").alias("received_at")
+    return rows.select("workbook_id", "plant_id", "file_name", "sheet", "row_no", "dia", "hora", "cells", received_at)

@@ -6,7 +6,7 @@ import posixpath
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -31,7 +31,7 @@ class Sheet(NamedTuple):
     problem: str | None = None
 
 
-def read_sheets(content: bytes | None, only: Collection[str] | None = None) -> Iterator[Sheet]:
+def read_sheets(content: bytes | None) -> Iterator[Sheet]:
     """Yield a workbook's sheets one at a time. An unreadable file gives one nameless sheet."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
@@ -40,14 +40,13 @@ def read_sheets(content: bytes | None, only: Collection[str] | None = None) -> I
         yield Sheet(None, [], {}, repr(error))
         return
     for name, part in parts.items():
-        if only is None or name in only:
-            try:
-                rows = _read_rows(archive, part, strings)
-            except _DAMAGE as error:
-                yield Sheet(name, [], {}, repr(error))
-            else:
-                width = max((cell[0] for cells in rows.values() for cell in cells), default=0)
-                yield Sheet(name, _headings(rows.pop(1, []), width), rows)
+        try:
+            rows = _read_rows(archive, part, strings)
+        except _DAMAGE as error:
+            yield Sheet(name, [], {}, repr(error))
+        else:
+            width = max((cell[0] for cells in rows.values() for cell in cells), default=0)
+            yield Sheet(name, _headings(rows.pop(1, []), width), rows)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

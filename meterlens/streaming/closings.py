@@ -15,7 +15,6 @@ from meterlens.operators.closings import (
     WINNER_SCHEMA,
     closing_rows,
     closing_values,
-    closings_and_problems,
     daily_close,
     to_day,
     value_under,
@@ -23,7 +22,7 @@ from meterlens.operators.closings import (
 from meterlens.operators.rows import dedup_keep_last
 from meterlens.sources.keyed_table import on_dates_of
 from meterlens.sources.tables import SCHEMAS
-from meterlens.sources.workbooks import read_workbooks, workbook_problems
+from meterlens.sources.workbooks import read_closing_rows, split_off_day_and_time, workbook_problems
 from meterlens.sources.workspace import materialize
 from meterlens.streaming.base import Feed, IncrementalJob
 
@@ -77,8 +76,8 @@ class WorkbookArrivals(IncrementalJob):
         return feed("workbooks")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Decode the energy sheet of the new files and let its closing rows compete with the stored ones."""
-        decoded = materialize(closings_and_problems(read_workbooks(batch, sheets={ENERGY_SHEET})))
+        """Check all sheets of the new files, and let the energy sheet's closing rows compete with the stored ones."""
+        decoded = materialize(split_off_day_and_time(read_closing_rows(batch, sheets={ENERGY_SHEET})).drop("headings"))
         reading = value_under(TARGET_HEADING).alias(TARGET)
         closings = closing_rows(decoded).select(*DAY_KEY, *UPLOAD_PRECEDENCE, reading)
         per_workbook = dedup_keep_last(closings, [*DAY_KEY, "workbook_id"], ["row_no"], workbook_count=F.lit(1))

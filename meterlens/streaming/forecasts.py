@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.config import DATE, DAY_KEY, LABEL, MONTH, PLANT, PREDICTION
+from meterlens.jobs.daily_data import roles_of
 from meterlens.jobs.forecast import choose_models
 from meterlens.jobs.merge import DailyTable
 from meterlens.models.store import load_registry
+from meterlens.operators.cleaning import Cleaning
 from meterlens.operators.closings import catalog_sheets, closing_rows
 from meterlens.operators.evaluation import (
     FORECAST_KEY,
@@ -28,11 +30,22 @@ from meterlens.streaming.base import Feed, IncrementalJob
 
 
 class NextDayForecast(IncrementalJob):
-    """Every plant's forecast for the day after its latest one, by the resolved `models`."""
-
-    def __init__(self, spark: SparkSession, folder: str, catalog: Sequence[Meter], models: DataFrame):
+    """Every plant's forecast for the day after its latest one, by the resolved `models`.
+
+    As in the batch job, the catalog's names give the meters their roles, and the `cleaning` that
+    preparation stored treats them exactly as training did.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: Sequence[Meter],
+        models: DataFrame,
+        cleaning: Cleaning | None = None,
+    ):
         super().__init__(spark, folder)
-        self.models = models
+        self.models, self.roles, self.cleaning = models, roles_of(catalog), cleaning
         self.daily = DailyTable(spark, folder, catalog)
         forecast_schema = (
             f"{PLANT} long, fecha date, forecast_date date, history_days long, model_version string, "
@@ -41,9 +54,17 @@ class NextDayForecast(IncrementalJob):
         self.forecasts = self._table("forecasts", forecast_schema, [PLANT])
 
     @classmethod
-    def for_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
-        """The job with the meter catalog and the latest models of `data_dir`."""
-        return cls(spark, folder, load_catalog(spark, data_dir), choose_models(*load_registry(spark, data_dir), folder))
+    def for_tables(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        data_dir: str,
+        models_dir: str | None = None,
+        cleaning: Cleaning | None = None,
+    ) -> Self:
+        """The job with the meter catalog of `data_dir`, and the latest models of `models_dir` or else of that too."""
+        models = choose_models(*load_registry(spark, models_dir or data_dir), folder)
+        return cls(spark, folder, load_catalog(spark, data_dir), models, cleaning)
 
     def subscribe(self, feed: Feed) -> DataFrame:
         """The sheet rows."""
@@ -57,8 +78,8 @@ class NextDayForecast(IncrementalJob):
         self._advance(version, (self.daily.days, self.daily.changed_days(batch, version)))
 
         plants = closing_rows(catalog_sheets(batch, self.daily.catalog)).select(PLANT).distinct()
-        days = self.daily.days.read(version + 1, among=plants)
-        examples = scoring_examples(days.select(*DAY_KEY, *self.daily.meters))
+        days = self.daily.days.read(version + 1, self.daily.days.in_buckets_of(plants), among=plants)
+        examples = scoring_examples(days.select(*DAY_KEY, *self.daily.meters), self.roles, self.cleaning)
         latest = rank_within(examples, [PLANT], [F.desc(DATE)], "recency", top=1)
         scored = predict(latest, usable_models(with_fleet_model(self.models, plants)), model_inputs(examples))
         # A plant that a correction leaves with too few days gets a row of nulls over its forecast.

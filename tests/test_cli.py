@@ -11,12 +11,18 @@ import pytest
 from meterlens.cli import main
 from meterlens.jobs.daily_data import DailyData
 from meterlens.plans import preparation_sql, streams_sql
+from meterlens.sources.csv_tables import read_table_csv
+from meterlens.sources.workbooks import meter_rows, read_workbooks, scan_workbook_files
 from meterlens.streaming.features import RollingFeatures
-from tests.compare import assert_matches_sql, assert_rows, tuples
+from meterlens.streaming.forecasts import NextDayForecast
+from tests.compare import assert_matches_sql, assert_rows, json_records, tuples
 from tests.workbook_builder import workbook
 
 FIRST_DAY = date(2022, 9, 1)
 DAY_COUNT = 150
+DAYS = [FIRST_DAY + timedelta(offset) for offset in range(DAY_COUNT)]
+PLANTS = range(7, 17)
+OWN_METER = "Anexo_Bodega Sur (Kw)"
 
 
 def run(*arguments):
@@ -27,23 +33,37 @@ def cooling(day):
     return 20000 + 3000 * math.sin((day - FIRST_DAY).days / 5)
 
 
+def write_workbooks(folder, **more_sheets):
+    """Made-up workbooks of ten plants, in which the machine room gives away the next day's refrigeration.
+
+    The first plant has a cellar meter of its own, on a sheet of its own.
+    """
+    energy = [[str(day), "23:59:00", cooling(day), cooling(day + timedelta(1)) / 2, day.day] for day in DAYS]
+    output = [[str(day), "23:59", 9 + day.month] for day in DAYS if day.day != 15]
+    sheets = {
+        "Consolidado EE": [["DIA", "HORA", "Frio (Kw)", "Sala Maq (Kw)", "Bodega (Kw)"], *energy],
+        "Produccion": [["DIA", "HORA", "Hl Linea 1. y 2"], *output],
+    }
+    for plant in PLANTS:
+        own = {"Anexo": constant_sheet("Bodega Sur (Kw)", 500)} if plant == PLANTS[0] else {}
+        (folder / f"plant_id={plant}").mkdir(parents=True)
+        (folder / f"plant_id={plant}" / "Totalizadores 2022.xlsx").write_bytes(workbook(sheets | own | more_sheets))
+    return folder
+
+
+def constant_sheet(heading, reading):
+    return [["DIA", "HORA", heading], *([str(day), "23:59", reading] for day in DAYS)]
+
+
+def forecasts_in(folder):
+    records = [record for part in (folder / "forecasts").glob("*.csv") for record in csv.DictReader(part.open())]
+    return sorted(records, key=lambda record: (record["plant_id"], record["fecha"]))
+
+
 @pytest.fixture(scope="module")
 def workbooks(tmp_path_factory):
-    """Made-up workbooks of two plants, in which the machine room gives away the next day's refrigeration."""
-    folder = tmp_path_factory.mktemp("workbooks")
-    days = [FIRST_DAY + timedelta(offset) for offset in range(DAY_COUNT)]
-    energy = [[str(day), "23:59:00", cooling(day), cooling(day + timedelta(1)) / 2, day.day] for day in days]
-    output = [[str(day), "23:59", 9 + day.month] for day in days if day.day != 15]
-    content = workbook(
-        {
-            "Consolidado EE": [["DIA", "HORA", "Frio (Kw)", "Sala Maq (Kw)", "Bodega (Kw)"], *energy],
-            "Produccion": [["DIA", "HORA", "Hl Linea 1. y 2"], *output],
-        }
-    )
-    for plant in (7, 8):
-        (folder / f"plant_id={plant}").mkdir()
-        (folder / f"plant_id={plant}" / "Totalizadores 2022.xlsx").write_bytes(content)
-    return folder
+    """A folder of workbooks."""
+    return write_workbooks(tmp_path_factory.mktemp("workbooks"))
 
 
 @pytest.fixture(scope="module")
@@ -54,36 +74,86 @@ def ingested(spark, workbooks, tmp_path_factory):
     return folder
 
 
-def test_each_job_feeds_the_next_up_to_accurate_forecasts(workbooks, ingested, tmp_path):
-    prepared, models, scored = tmp_path / "prepared", tmp_path / "models", tmp_path / "scored"
+@pytest.fixture(scope="module")
+def trained(workbooks, ingested, tmp_path_factory):
+    """The outputs of prepare, train and forecast."""
+    prepared, models, scored = map(tmp_path_factory.mktemp, ("prepared", "models", "scored"))
     assert run("prepare", ingested, prepared) == 0
     assert run("train", prepared / "dataset", models, "--as-version", "v2.1") == 0
     assert run("forecast", workbooks, ingested, models, scored, "--prepared", prepared) == 0
+    return prepared, models, scored
+
 
-    forecasts = [record for part in (scored / "forecasts").glob("*.csv") for record in csv.DictReader(part.open())]
-    assert len(forecasts) == 2 * (DAY_COUNT - 29)
-    assert {(record["plant_id"], record["model_version"]) for record in forecasts} == {("7", "v2.1"), ("8", "v2.1")}
+def test_each_job_feeds_the_next_up_to_accurate_forecasts(trained):
+    forecasts = forecasts_in(trained[2])
+    assert len(forecasts) == len(PLANTS) * (DAY_COUNT - 29)
+    assert {(int(record["plant_id"]), record["model_version"]) for record in forecasts} == {(n, "v2.1") for n in PLANTS}
     for record in forecasts:
         actual = cooling(date.fromisoformat(record["forecast_date"]))
         assert float(record["prediccion_frio_kw"]) == pytest.approx(actual, rel=0.005)
 
 
-def test_the_written_csv_imports_as_the_same_daily_table(spark, ingested, tmp_path):
-    written = pd.concat(pd.read_csv(part, dtype=str) for part in (ingested / "daily_csv").glob("*.csv"))
-    for plant, days in written.groupby("plant_id"):
-        (tmp_path / f"files/plant_id={plant}").mkdir(parents=True)
-        days.drop(columns=["plant_id", "other_metrics"]).to_csv(tmp_path / f"files/plant_id={plant}/a.csv", index=False)
-    assert run("import-csv", tmp_path / "files", tmp_path / "imported") == 0
+def test_a_plants_own_meter_counts_in_its_area_total_for_training_and_scoring(ingested, trained):
+    prepared, _, scored = trained
+    for table in map(pd.read_parquet, (prepared / "feature_table", scored / "examples")):
+        own = 500 * (table.plant_id == PLANTS[0])
+        assert own.any() and (table.bodega_total == pd.to_datetime(table.reading_date).dt.day + own).all()
+    assert json_records(ingested / "unmodelled") == [{"sheet": "Anexo", "metric": OWN_METER, "missing_share": 0.9}]
+
+
+def test_the_final_dataset_is_also_written_as_csv(spark, trained):
+    dataset = spark.read.parquet(str(trained[0] / "dataset"))
+    assert_rows(read_table_csv(spark, str(trained[0] / "dataset_csv"), dataset.schema), tuples(dataset))
+
+
+def test_a_new_meter_changes_no_forecast_of_a_stored_model(trained, tmp_path):
+    prepared, models, scored = trained
+    workbooks = write_workbooks(tmp_path / "workbooks", Aire=constant_sheet("Aire (Kw)", 3))
+    assert run("ingest", workbooks, tmp_path / "ingested") == 0
+    assert run("forecast", workbooks, tmp_path / "ingested", models, tmp_path, "--prepared", prepared) == 0
+    assert forecasts_in(tmp_path) == forecasts_in(scored) and not json_records(tmp_path / "zero_filled")
+
+
+def test_a_named_workbook_is_scored_and_an_unknown_version_spares_its_forecasts(workbooks, ingested, trained, tmp_path):
+    shutil.copyfile(workbooks / f"plant_id={PLANTS[0]}/Totalizadores 2022.xlsx", tmp_path / "today.xlsx")
+    arguments = "forecast", tmp_path / "today.xlsx", ingested, trained[1], tmp_path / "scored"
+    assert (run(*arguments), run(*arguments, "--version", "v9.9.9")) == (0, 1)
+    assert len(forecasts_in(tmp_path / "scored")) == DAY_COUNT - 29
+
+
+def test_the_forecast_stream_agrees_with_the_batch_job(spark, workbooks, ingested, trained, tmp_path):
+    prepared, models, scored = trained
+    data, job = tmp_path / "data", tmp_path / "job"
+    shutil.copytree(ingested / "meters.parquet", data / "meters.parquet")
+    rows = meter_rows(read_workbooks(scan_workbook_files(spark, str(workbooks))))
+    for sheets in ("sheet = 'Anexo'", "sheet != 'Anexo'"):
+        rows.where(sheets).write.mode("append").parquet(str(data / "sheet_rows.parquet"))
+        assert run("stream", "next-day-forecast", data, job, "--models", models, "--prepared", prepared) == 0
+    stream = NextDayForecast.for_tables(spark, str(job), str(data), str(models))
+    latest = [record for record in forecasts_in(scored) if record["fecha"] == str(DAYS[-1])]
+    expected = [(int(record["plant_id"]), float(record["prediccion_frio_kw"])) for record in latest]
+    assert_rows(stream.result().select("plant_id", "prediccion_frio_kw"), expected)
+    assert_rows(stream.daily.read().drop("merge_action"), tuples(DailyData.load(spark, str(ingested)).days))
+
+
+def test_the_exported_csv_imports_unedited_as_the_same_daily_table(spark, ingested, tmp_path):
+    assert run("export", ingested, tmp_path) == 0
+    assert run("import-csv", tmp_path / "daily_csv", tmp_path / "imported") == 0
     imported, original = DailyData.load(spark, str(tmp_path / "imported")), DailyData.load(spark, str(ingested))
-    assert imported.catalog == original.catalog
-    assert_rows(imported.days, tuples(original.days))
+    for found, expected in ((imported, original), (imported.with_every_meter(), original.with_every_meter())):
+        assert found.catalog == expected.catalog
+        assert_rows(found.days, tuples(expected.days))
+    assert OWN_METER in {meter.metric for meter in found.catalog}
 
 
 def test_exploring_writes_a_filled_table_for_every_chart(ingested, tmp_path):
     assert run("explore", ingested, tmp_path) == 0
     sizes = {folder.name: len(pd.read_parquet(folder)) for folder in tmp_path.iterdir()}
     assert len(sizes) == 17 and all(sizes.values())
-    assert (sizes["profile"], sizes["correlation_matrix"], sizes["trend"]) == (2 * 4, 4 * 4, 2 * DAY_COUNT)
+    assert (sizes["profile"], sizes["correlation_matrix"], sizes["trend"]) == (10 * 4 + 1, 5 * 5, 10 * DAY_COUNT)
+    profile = pd.read_parquet(tmp_path / "profile").set_index(["plant_id", "metric"]).loc[PLANTS[0]]
+    assert profile.mean_value[OWN_METER] == 500 and profile.missing_cells["Produccion_Hl Linea 1. y 2"] == 5
+    assert profile.target_corr["Consolidado EE_Frio (Kw)"] == pytest.approx(1)
 
 
 def test_a_named_query_is_stored_and_previewed(spark, tiny_dir, tmp_path, capsys):

@@ -67,20 +67,24 @@ def test_the_last_record_of_a_date_wins_in_the_imported_table(spark, data_dir):
     for file in sorted(read_records(data_dir, "daily_files"), key=lambda file: (file["file_name"], file["file_id"])):
         header, valid, _ = parse(file)
         winners |= {(file["plant_id"], iso_date(record[0])): dict(zip(header, record)) for record in valid.values()}
-    metrics = [meter.metric for meter in load_catalog(spark, data_dir)]
-    expected = [(*day, *(plain(fields.get(metric)) for metric in metrics)) for day, fields in winners.items()]
-    assert_rows(ingestion.import_daily_files(spark, data_dir), expected)
+    expected = [
+        (*day, metric, plain(field), field if field and plain(field) is None else None)
+        for day, fields in winners.items()
+        for metric, field in list(fields.items())[1:]
+    ]
+    assert {row[2] for row in expected} > {meter.metric for meter in load_catalog(spark, data_dir)}
+    assert_rows(ingestion.import_daily_files(spark, data_dir).drop("sheet"), expected)
 
 
 def test_importing_keeps_blank_days_and_the_first_of_equal_columns(spark, tiny_dir, tmp_path):
     header = "Date,Consolidado EE_Frio (Kw),Consolidado EE_Frio (Kw)\n"
     files = [
         (2, 1, "a.csv", header + "2023-01-01,1,9\n2023-01-02,2,9\n2023-01-03,3,9\n2023-01-04,4,9\n2023-01-04,#REF!,9"),
-        (1, 1, "b.csv", header + "2023-01-02\n2023-01-03,30,9,too long"),
+        (1, 1, "b.csv", header + "2023-01-02,\n2023-01-03,30,9,too long"),
         (3, 1, "c.csv", None),
     ]
     folder = write_tables(tmp_path, daily_files=files, meters=read_records(tiny_dir, "meters"))
-    imported = ingestion.import_daily_files(spark, folder).selectExpr("day(reading_date)", "frio_kw")
+    imported = ingestion.import_daily_files(spark, folder).selectExpr("day(reading_date)", "cell_number")
     assert_rows(imported, [(1, 1.0), (2, None), (3, 3.0), (4, None)])
 
 

@@ -104,13 +104,13 @@ def test_workbook_arrivals_match_brute_force(spark, any_dir):
 
 
 def test_a_restart_decodes_only_the_new_workbooks(spark, odd_dir, tmp_path, monkeypatch):
-    decoded, read_workbooks = [], closings.read_workbooks
+    decoded, read_closing_rows = [], closings.read_closing_rows
 
     def counting(batch, **options):
         decoded.extend(row.workbook_id for row in batch.select("workbook_id").collect())
-        return read_workbooks(batch, **options)
+        return read_closing_rows(batch, **options)
 
-    monkeypatch.setattr(closings, "read_workbooks", counting)
+    monkeypatch.setattr(closings, "read_closing_rows", counting)
     workbooks, landing = load_table(spark, odd_dir, "workbooks"), str(tmp_path / "landing")
     for condition in ("file_name > 'Totalizadores b'", "file_name <= 'Totalizadores b'"):
         workbooks.where(condition).write.mode("append").parquet(landing)
@@ -118,7 +118,9 @@ def test_a_restart_decodes_only_the_new_workbooks(spark, odd_dir, tmp_path, monk
         found = job.catch_up(follow_folder(spark, landing, "workbooks"))
     assert_rows(found, expected_series(odd_dir))
     assert_rows(workbooks.select("workbook_id"), [(workbook_id,) for workbook_id in decoded])
-    assert job.unreadable.read().where("sheet IS NULL").count() == 4
+    damaged = [(book["workbook_id"], sheet) for book, sheet, _, rows in brute_force.sheets(odd_dir) if rows is None]
+    assert {sheet for _, sheet in damaged} == {"", "Rota"}
+    assert_rows(job.unreadable.read().select("workbook_id", "sheet").fillna(""), damaged)
 
 
 def test_a_job_refuses_to_start_over_its_output_without_its_checkpoint(spark, odd_dir, tmp_path):

@@ -1,18 +1,24 @@
 """Decoding workbooks and building the daily table from them."""
 
 import csv
-import json
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterlens.jobs import ingest
-from meterlens.operators.daily_cells import common_metrics, discover_catalog, pivot_cells
+from meterlens.operators.closings import daily_close
+from meterlens.operators.daily_cells import discover_catalog
 from meterlens.plans import ingestion
 from meterlens.session import small_frame
+from meterlens.sources.daily_csv import scan_daily_files
 from meterlens.sources.tables import SCHEMAS, load_table
-from meterlens.sources.workbooks import read_workbooks, scan_workbook_files, workbook_cells
+from meterlens.sources.workbooks import (
+    meter_rows,
+    read_closing_rows,
+    read_workbooks,
+    scan_workbook_files,
+    workbook_cells,
+)
 from meterlens.sources.xlsx import read_sheets
 from tests import brute_force
 from tests.compare import assert_rows, json_records, tuples
@@ -21,6 +27,10 @@ from tests.workbook_builder import workbook
 DAILY_CELLS = "plant_id long, reading_date date, sheet string, metric string, cell_number double"
 
 
+def uploaded(spark, sheets):
+    return small_frame(spark, [(1, 1, "Totalizadores.xlsx", datetime.now(UTC), workbook(sheets))], SCHEMAS["workbooks"])
+
+
 def test_every_kind_of_cell_is_read():
     rows = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1"><v>7</v></c><c r="C1" t="s"><v>0</v></c></row>
@@ -74,9 +84,11 @@ def test_cells_match_brute_force(spark, any_dir):
 
 def test_meter_rows_match_brute_force(spark, any_dir):
     expected = [
-        (book["workbook_id"], book["plant_id"], book["file_name"], sheet, row_no, dia, hora, len(cells))
+        (book["workbook_id"], book["plant_id"], book["file_name"], sheet, row_no, dia, hora, book["uploaded_at"])
+        + (heading, *brute_force.number_and_text(value))
         for book, sheet, headings, rows in brute_force.sheets(any_dir)
         for row_no, dia, hora, cells in brute_force.meter_rows(headings, rows)
+        for heading, value in cells.items() or [(None, None)]
     ]
     assert_rows(ingestion.workbook_meter_rows(spark, any_dir), expected)
 
@@ -105,15 +117,16 @@ def test_ingest_writes_csv_checksum_and_reports_and_a_rerun_replaces_them(spark,
     (first,) = json_records(tmp_path / "checksum")
     cells = tuples(ingest.build_daily_table(load_table(spark, odd_dir, "workbooks"), str(tmp_path)))
 
-    parts = (tmp_path / "daily_csv").glob("*.csv")
-    records = [record for part in parts for record in csv.DictReader(part.open(newline=""))]
+    parts = (tmp_path / "daily_csv").glob("plant_id=*/part-*")
+    records = [(part.parent.name, record) for part in parts for record in csv.DictReader(part.open(newline=""))]
     written = {
-        (int(record["plant_id"]), record["Date"], name): text
-        for record in records
-        for name, text in list(record.items())[2:]
+        (int(folder.removeprefix("plant_id=")), record["Date"], name): text
+        for folder, record in records
+        for name, text in list(record.items())[1:]
         if text
     }
     assert written == {(plant, str(day), metric): text or str(number) for plant, day, _, metric, number, text in cells}
+    assert not any(None in (*record, *record.values()) for _, record in records)
     (summary,) = json_records(tmp_path / "checksum")
     assert (summary["row_count"], summary["column_count"]) == (len(records), len({cell[3] for cell in cells}))
     assert summary["checksum"] != first["checksum"]
@@ -132,18 +145,36 @@ def test_files_are_found_in_plant_folders(spark, tmp_path):
     assert workbook_cells(read_workbooks(files)).count() == 2
 
 
-def test_metrics_without_a_column_are_kept_aside(spark):
-    days = [date(2023, 1, 1), date(2023, 1, 2)]
-    readings = [(1, day, "s", "s_a.b", 1.0) for day in days] + [(1, days[0], "s", "s_rare", 2.0)]
-    cells = small_frame(spark, readings, DAILY_CELLS)
-    metrics = common_metrics(cells, most=1)
-    pivoted = pivot_cells(cells, metrics, ["s_a.b"], F.col("cell_number"))
-    wide = pivoted.withColumn("other_metrics", F.to_json("other_metrics"))
-    aside = json.dumps([{"metric": "s_rare", "value": 2.0}], separators=(",", ":"))
-    assert_rows(wide, [(1, days[0], 1.0, aside), (1, days[1], 1.0, "[]")])
+def test_the_scan_for_ingest_emits_the_closing_rows_and_no_others(spark, any_dir):
+    workbooks = load_table(spark, any_dir, "workbooks")
+    closing, everything = read_closing_rows(workbooks), meter_rows(read_workbooks(workbooks))
+    expected = tuples(daily_close(everything))
+    assert_rows(meter_rows(closing), expected)
+    assert closing.where("row_no IS NOT NULL AND headings IS NULL").count() == len(expected) < everything.count()
+
+
+def test_1500_meters_and_awkward_text_survive_the_daily_csv(spark, tmp_path):
+    headings = ['say "hi", ñ\nagain', " padded\\ ", *(f"M{n}" for n in range(1498))]
+    first, second = ['a,"b"\n\nc', " #REF! ", *range(1, 1499)], [None, 0.1, *range(2, 1400)]
+    files = uploaded(spark, {"s": [["DIA", "HORA", *headings], [45000, "23:59", *first], [45001, "23:59", *second]]})
+    cells = ingest.build_daily_table(files, str(tmp_path / "a"))
+    imported = ingest.import_daily_files(scan_daily_files(spark, str(tmp_path / "a/daily_csv")), str(tmp_path / "b"))
+    assert cells.select("metric").distinct().count() == 1500
+    assert_rows(imported.dropna(subset=["metric"]).dropna("all", subset=["cell_number", "cell_text"]), tuples(cells))
+
+
+def test_headings_that_clash_after_their_suffix_are_kept_apart_and_reported(spark, tmp_path):
+    files = uploaded(spark, {"s": [["DIA", "HORA", "A", "A", "A.1", "A.1.1"], ["2023-01-01", "23:59", 1, 2, 3, 4]]})
+    cells = ingest.build_daily_table(files, str(tmp_path)).select("metric", "cell_number")
+    assert_rows(cells, [("s_A", 1.0), ("s_A.1", 2.0), ("s_A.1.1.1", 3.0), ("s_A.1.1", 4.0)])
+    assert [record["sheet"] for record in json_records(tmp_path / "renamed")] == ["s"]
+
 
+def test_a_column_name_depends_on_the_exact_heading_and_on_no_other_meter(spark):
+    def catalog(*metrics):
+        readings = [(1, date(2023, 1, 1), "s", name, 1.0) for name in metrics]
+        return discover_catalog(small_frame(spark, readings, DAILY_CELLS))
 
-def test_discovered_columns_differ_even_if_headings_differ_only_in_case(spark):
-    readings = [(1, date(2023, 1, 1), "s", name, 1.0) for name in ("s_Frio (Kw)", "s_FRIO (KW)")]
-    cells = small_frame(spark, readings, DAILY_CELLS)
-    assert discover_catalog(cells, 1) == [("m001_s_frio_kw", "s", "FRIO (KW)"), ("m002_s_frio_kw", "s", "Frio (Kw)")]
+    upper, usual = catalog("s_Frio (Kw)", "s_FRIO (KW)")
+    assert upper.column != usual.column and usual.column.startswith("m_s_frio_kw_")
+    assert usual in catalog("s_Aire (Kw)", "s_Frio (Kw)")

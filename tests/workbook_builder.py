@@ -9,6 +9,10 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
+def _letters(column):
+    return (_letters(column // 26 - 1) if column >= 26 else "") + chr(ord("A") + column % 26)
+
+
 def _cell(address, value):
     if value is None:
         return ""
@@ -21,7 +25,7 @@ def _sheet(rows):
     if not isinstance(rows, str):
         rows = "".join(
             f'<row r="{number}">'
-            + "".join(_cell(f"{chr(ord('A') + column)}{number}", value) for column, value in enumerate(row))
+            + "".join(_cell(f"{_letters(column)}{number}", value) for column, value in enumerate(row))
             + "</row>"
             for number, row in enumerate(rows, 1)
         )
