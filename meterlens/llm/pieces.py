@@ -5,6 +5,7 @@ with the greatest sum of log scores. A character that no piece covers is spelled
 Tasks solve the distinct words of a batch together, one position at a time.
 """
 
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ UNKNOWN_PENALTY = 10.0
 _WORD_END = 0xFF
 # Up to this byte of a word, all words advance together. Few are longer, and a plain loop finishes them.
 _LOCKSTEP = 96
+_SLICE_BYTES = 2 << 20
 
 
 class PieceModel(NamedTuple):
@@ -97,8 +99,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         )
 
     @F.arrow_udf("piece_ids array<int>, n_pieces long, n_byte_pieces long, round_trip boolean")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return arrays.by_slices(encode_and_verify, texts)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(encode_and_verify, arrays.slices(texts, _SLICE_BYTES))
 
     return add_fields(spread(docs), encoded(text_or_empty()), encoded.returnType.names)
 
@@ -192,7 +195,8 @@ def _viterbi(
     best = np.where(place == 0, 0.0, -np.inf)
     winner = np.zeros(len(place), np.int64)
     step = np.minimum(place, _LOCKSTEP).astype(np.uint8)[starts]
-    *steps, rest = np.split(np.argsort(step, kind="stable"), np.cumsum(np.bincount(step, minlength=_LOCKSTEP))[:_LOCKSTEP])
+    step_ends = np.cumsum(np.bincount(step, minlength=_LOCKSTEP))[:_LOCKSTEP]
+    *steps, rest = np.split(np.argsort(step, kind="stable"), step_ends)
     for edges in steps:
         totals = best[starts[edges]] + scores[ids[edges]]
         better = np.flatnonzero(totals > best[ends[edges]])
