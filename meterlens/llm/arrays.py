@@ -98,3 +98,16 @@ def mix(values: np.ndarray) -> np.ndarray:
         mixed *= np.uint64(factor)
     mixed ^= mixed >> np.uint64(31)
     return mixed
+
+
+def least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least id that each row reaches by the links between rows `a` and rows `b`."""
+    nodes, root = np.unique(ids, return_inverse=True)
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        parent = np.arange(len(nodes))
+        np.minimum.at(parent, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        root = parent[root]
+    return nodes[root]

@@ -2,98 +2,85 @@
 
 A bucket of near copies may hold a third of all items. So every member is first compared with the
 least member of its bucket only, which connects near copies at linear cost. Only pairs that still lie
-in different groups can change the result. A second pass compares all of those, in tiles of bounded
-size, and lets a pair become a row only if its sketches agree. The groups are therefore the same as
-if every pair of every bucket had been compared.
+in different groups can change the result, and a second pass compares all of those. Both passes work
+in tiles of bounded size, from which only links come out. The groups are therefore the same as if
+every pair of every bucket had been compared.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm.components import connected_components
 from meterlens.llm.frames import Scratch
-from meterlens.llm.joins import with_group
+from meterlens.llm.joins import into_tiles, salted_join, salts_used, with_group
 
-PairTest = Callable[[Column, Column], Column]
-
-TILE_ROWS = 512
+_LAST_RANK = (1 << 63) - 1
 
 
 def linked_groups(
     items: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
-    plausible: PairTest,
-    similar: PairTest,
+    link: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
-    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """`(id, component)` for every item that is linked with another, the component being the least id reachable.
+    """`(item, component)` for every item that is linked with another, the component being the least item reachable.
+
+    `items` has the columns `item` (a unique long), `sketch`, `buckets` (an array) and `load`,
+    the share of one side of a tile that the item fills.
 
-    `items` has the columns `item` (a unique long), `id`, `sketch` and `buckets` (an array). Two items
-    are linked if they share a bucket, their sketches are `plausible` and their contents are `similar`.
-    `contents` turns some rows of `items` into `(item, content)`; it is asked once, for the items that
+    `contents` turns some rows of `items` into `(item, content)`. It is asked once, for the items that
     share a bucket.
+
+    `link` gets rows `(bucket, tile, left, right, rank, node, sketch, content)`. Within a bucket and
+    tile, it holds each `left` row against each `right` row of greater `rank`, and returns pairs of
+    nodes `(a, b)` that connect the similar ones.
     """
-    in_buckets = items.select("item", F.explode("buckets").alias("bucket"))
-    hub, size = F.min("item").alias("hub"), F.count("*").alias("size")
-    members = scratch.table(with_group(in_buckets, "bucket", "item", hub, size, having=F.col("size") > 1))
+    in_buckets = items.select("item", "load", F.explode("buckets").alias("bucket"))
+    about_bucket = F.min("item").alias("hub"), F.count("*").alias("size"), F.ceil(F.sum("load")).alias("parts")
+    members = scratch.table(with_group(in_buckets, "bucket", "item", *about_bucket, having=F.col("size") > 1))
     suspects = scratch.table(items.drop("buckets").join(members, "item", "left_semi"))
-    details = scratch.table(contents(suspects).join(suspects.select("item", "id", "sketch"), "item"))
+    details = scratch.table(contents(suspects).join(suspects.select("item", "sketch"), "item"))
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return details.select(F.col("item").alias(name), *(F.col(column).alias(f"{column}_{name}") for column in columns))
+    stars = _around_hubs(members).withColumn("node", F.col("item"))
+    groups = connected_components(link(stars.join(details, "item")), scratch)
+    nodes = suspects.join(groups, "item", "left").select("item", F.coalesce("component", "item").alias("node"))
+    others = members.where("item != hub AND size > 2").select("bucket", "item", "load").join(nodes, "item")
+    tiles = scratch.table(_across_groups(others))
+    bridges = scratch.table(link(tiles.join(details, "item")).distinct())
+    return groups if bridges.isEmpty() else connected_components(groups.toDF("a", "b").union(bridges), scratch)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("a", "b").join(side("a", "id", "content"), "a").join(side("b", "id", "content"), "b")
-        links = both.where(similar(F.col("content_a"), F.col("content_b")))
-        return links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
-    agree = plausible(F.col("sketch_a"), F.col("sketch_b"))
-    spokes = members.where("item != hub").select(F.col("item").alias("a"), F.col("hub").alias("b")).distinct()
-    spokes = spokes.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").where(agree)
-    groups = connected_components(confirmed(spokes), scratch)
+def _around_hubs(members: DataFrame) -> DataFrame:
+    """Tiles that hold each item against the least member of each of its buckets, once per such hub."""
+    spokes = members.where("item != hub").groupBy("item", F.col("hub").alias("bucket")).agg(F.max("parts").alias("parts"))
+    spoke = F.struct("item", F.lit(0).alias("rank"))
+    hub = F.struct(F.col("bucket").alias("item"), F.lit(1).alias("rank"))
+    ends = spokes.select("bucket", F.pmod(F.xxhash64("item"), "parts").alias("tile"), F.inline(F.array(spoke, hub)))
+    return ends.distinct().withColumns({"left": F.col("rank") == 0, "right": F.col("rank") == 1})
 
-    placed = details.join(groups, "id", "left").select("item", "sketch", F.coalesce("component", "id").alias("component"))
-    others = members.where("item != hub AND size > 2").select("bucket", "item").join(placed, "item")
-    bridges = scratch.table(_pairs_across_groups(others, agree, tile_rows, scratch))
-    if bridges.isEmpty():
-        return groups
-    return connected_components(groups.toDF("a", "b").unionByName(confirmed(bridges)), scratch)
 
+def _across_groups(members: DataFrame) -> DataFrame:
+    """Tiles that cover the pairs of each bucket whose nodes differ.
 
-def _pairs_across_groups(members: DataFrame, agree: Column, tile_rows: int, scratch: Scratch) -> DataFrame:
-    """Pairs `(a, b)` that share a bucket, lie in different components and whose sketches agree.
-
-    Each such pair has an end outside the bucket's largest component, so only those outsiders are
-    held against the bucket, and the inside of a large component costs nothing.
+    Each such pair has an end outside the bucket's largest node, so only those outsiders are held
+    against the bucket, and the inside of a large group costs nothing.
     """
     buckets = (
-        members.groupBy("bucket", "component").count()
+        members.groupBy("bucket", "node")
+        .agg(F.sum("load").alias("load"), salts_used("item"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("size > largest.count")
-        .select(
-            "bucket",
-            F.col("largest.component").alias("inside"),
-            F.ceil(F.expr("size - largest.count") / tile_rows).alias("rows"),
-            F.ceil(F.col("size") / tile_rows).alias("columns"),
+        .agg(
+            F.count("*").alias("nodes"),
+            F.sum("load").alias("total"),
+            F.max("load").alias("largest"),
+            F.max_by("node", "load").alias("inside"),
+            F.bit_or("salts").alias("salts"),
         )
+        .where("nodes > 1")
     )
-    mixed = scratch.table(members.join(scratch.table(buckets), "bucket"))
-
-    def tiled(df: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return df.select(
-            "bucket",
-            "inside",
-            F.pmod(F.xxhash64("item"), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-            F.col("item").alias(name),
-            F.col("component").alias(f"component_{name}"),
-            F.col("sketch").alias(f"sketch_{name}"),
-        )
-
-    outsiders = tiled(mixed.where("component != inside"), "a", "row", "column")
-    tiles = outsiders.join(tiled(mixed, "b", "column", "row"), ["bucket", "inside", "row", "column"])
-    return tiles.where(F.expr("component_b = inside OR component_a < component_b") & agree).select("a", "b").distinct()
+    mixed, outside = salted_join(members, buckets, "bucket", "item"), F.col("node") != F.col("inside")
+    tiles = into_tiles(mixed, F.ceil(F.expr("total - largest")), F.ceil("total"), left=outside, right=F.lit(True))
+    rank = F.when(outside, F.col("node")).otherwise(_LAST_RANK).alias("rank")
+    return tiles.select("bucket", "tile", "left", "right", rank, "node", "item")

@@ -13,16 +13,22 @@ from meterlens.llm.joins import with_group
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn links `(a, b)` into `(id, component)`, the component being the smallest id reachable.
+    """Turn links `(a, b)` into `(item, component)`, the component being the least item reachable.
 
-    Only ids with a link to another id are returned. Links with a null end are ignored.
+    Only items with a link to another are returned. Links with a null end are ignored.
     """
     downward = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
     edges = scratch.table(downward.distinct())
     while not _are_stars(edges):
         edges = scratch.table(_small_star(_large_star(edges)).distinct())
     roots = edges.select("to").distinct().select(F.col("to").alias("id"), "to")
-    return edges.unionByName(roots).withColumnRenamed("to", "component")
+    return edges.unionByName(roots).toDF("item", "component")
+
+
+def with_least_of_component(items: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Add `least`, the least value of a column in the component of each `item`; an unlinked item is alone in its own."""
+    placed = items.join(groups, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    return with_group(placed, "component", "item", F.min(column).alias("least"))
 
 
 def _edges(df: DataFrame, *ends: tuple[str, str]) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm import arrays
-from meterlens.llm.components import connected_components
+from meterlens.llm.components import connected_components, with_least_of_component
 from meterlens.llm.frames import Scratch, add_fields, keep, private_name
-from meterlens.llm.joins import salted_join, salts_used
+from meterlens.llm.joins import into_tiles, salted_join, salts_used
 
 # Vectors are held against the centroids in blocks of about this many products.
 _BLOCK_PRODUCTS = 1 << 21
@@ -44,7 +44,7 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: Cel
     Two rows are linked if one visits the other's cell and their cosine, in double precision, reaches
     `min_cosine`. A vector that is null, empty or zero, or holds a null or non-finite number, links with
     nothing, nor do a row without an id or vectors of different lengths. Repeated rows link with each
-    other, and rows that share an id are one node of the graph.
+    other, and rows that share an id are each judged by their own vector.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -56,22 +56,19 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: Cel
             F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"), salts_used("vec_id")
         )
         distinct = scratch.table(distinct)
-        placed = scratch.table(assign_cells(distinct.drop("salts"), fit_centroids(distinct, index), index.probes))
+        placed = scratch.table(assign_cells(distinct.drop("salts", "id"), fit_centroids(distinct, index), index.probes))
         found = scratch.table(_compare_tiles(_tiles(placed, index.tile_rows), min_cosine))
-        groups = connected_components(found.select(F.col("id").alias("a"), F.col("linked_to").alias("b")), scratch)
+        groups = connected_components(found.select("item", "linked_to").toDF("a", "b"), scratch)
         partners = found.groupBy("item").agg(F.sum("partners").alias("partners"))
-        by_vector = distinct.join(partners, "item", "left").join(groups, "id", "left").select(
-            "item",
-            "salts",
-            F.expr("coalesce(partners, 0) + copies - 1").alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
-        )
-        results = keep(salted_join(rows.select("vec_id", "item").distinct(), by_vector, "item", "vec_id"), "embedding-duplicates")
+        by_vector = with_least_of_component(distinct, groups, "id").join(partners, "item", "left")
+        by_vector = by_vector.selectExpr("item", "salts", "least", "coalesce(partners, 0) + copies - 1 AS n_links")
+        by_row = salted_join(rows.select("vec_id", "item").distinct(), by_vector, "item", "vec_id")
+        results = keep(by_row, "embedding-duplicates")
 
     held = private_name()
     result = F.col(held)
     own = (F.col("vec_id") == result["vec_id"]) & (F.when(usable, F.xxhash64(vector)) == result["item"])
-    component = F.coalesce(result["component_id"], "vec_id").cast("long")
+    component = F.coalesce(result["least"], "vec_id").cast("long")
     fields = F.struct(
         F.coalesce(result["n_links"], F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -133,36 +130,24 @@ def nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.nda
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Copies of the vectors for each tile: a block of a cell's visitors against a block of its residents.
-
-    A resident is also a visitor of its own cell. Where both roles fall into one tile, one copy serves them.
-    """
+    """Copies of the vectors for each tile: a block of a cell's visitors against a block of its residents."""
     visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
     shapes = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / tile_rows).alias("rows"), F.ceil(F.count_if(F.col("rank") == 0) / tile_rows).alias("columns")
+        F.ceil(F.count("*") / tile_rows).alias("height"),
+        F.ceil(F.count_if(F.col("rank") == 0) / tile_rows).alias("width"),
     )
     # There is one shape per centroid, and the sample bounds these.
-    blocks = visits.join(F.broadcast(shapes.where("columns > 0")), "cell").withColumns(
-        {"row": F.pmod("item", "rows"), "column": F.when(F.col("rank") == 0, F.pmod("item", "columns"))}
-    )
-    as_visitor = "sequence(row * columns, (row + 1) * columns - 1)"
-    as_resident = "if(rank = 0, sequence(column, rows * columns - 1, columns), array())"
-    return blocks.withColumn("tile", F.expr(f"explode(array_union({as_visitor}, {as_resident}))")).select(
-        "cell",
-        "tile",
-        F.size("embedding").alias("length"),
-        F.expr("tile div columns = row").alias("visitor"),
-        F.expr("tile % columns <=> column").alias("resident"),
-        *placed.columns,
-    )
+    shaped = visits.join(F.broadcast(shapes.where("width > 0")), "cell")
+    tiles = into_tiles(shaped, F.col("height"), F.col("width"), left=F.lit(True), right=F.col("rank") == 0)
+    return tiles.select("cell", "tile", F.size("embedding").alias("length"), "left", "right", *placed.columns)
 
 
 def _compare_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """For each linked vector of each tile, its partners there and the least id that it is connected to there."""
+    """For each linked vector of each tile, its partners there and the least item that it is connected to there."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        items, ids, copies = (tile[name].to_numpy().astype(np.int64) for name in ("item", "id", "copies"))
-        visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("visitor", "resident"))
+        items, copies = tile["item"].to_numpy(), tile["copies"].to_numpy()
+        visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("left", "right"))
         cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         units = unit_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
         a, b = np.nonzero(units[visitors] @ units[residents].T >= min_cosine)
@@ -174,20 +159,7 @@ def _compare_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
         counted = ~mutual | (items[a] < items[b])
         a, b = a[counted], b[counted]
         partners = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
-        linked_to = _least_connected(ids, a, b)
-        return pa.table({"item": items, "id": ids, "partners": partners, "linked_to": linked_to}).filter(partners > 0)
-
-    return tiles.groupBy("cell", "tile", "length").applyInArrow(compare, "item long, id long, partners long, linked_to long")
-
-
-def _least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least id that each row reaches by the links between rows `a` and rows `b`."""
-    nodes, root = np.unique(ids, return_inverse=True)
-    while (apart := root[a] != root[b]).any():
-        a, b = a[apart], b[apart]
-        parent = np.arange(len(nodes))
-        np.minimum.at(parent, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        root = parent[root]
-    return nodes[root]
+        linked_to = arrays.least_connected(items, a, b)
+        return pa.table({"item": items, "partners": partners, "linked_to": linked_to}).filter(partners > 0)
+
+    return tiles.groupBy("cell", "tile", "length").applyInArrow(compare, "item long, partners long, linked_to long")

@@ -37,12 +37,13 @@ def document_key() -> list[Column]:
 
 def join_documents(docs: DataFrame, facts: DataFrame, how: str, name: str | None = None) -> DataFrame:
     """Join documents with facts that are unique on `document_key`; the facts arrive as one struct, `name`."""
-    doc_id, text_hash = private_name(), private_name()
+    doc_id, text_hash, own_hash = private_name(), private_name(), private_name()
     keyed = facts.select(
         F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.struct("*").alias(name or private_name())
     )
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64(text_or_empty()) == F.col(text_hash))
-    return docs.join(keyed, same, how).drop(doc_id, text_hash)
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
+    # Hashing ahead of the join lets Spark leave the text out of the shuffle where nothing else needs it.
+    return docs.withColumn(own_hash, F.xxhash64(text_or_empty())).join(keyed, same, how).drop(doc_id, text_hash, own_hash)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -48,6 +48,23 @@ def with_group(
     return salted_join(rows, groups if having is None else groups.where(having), key, spread_by)
 
 
+def into_tiles(rows: DataFrame, height: Column, width: Column, left: Column, right: Column) -> DataFrame:
+    """Copy the rows of a group into a grid of `tile`s, so that each left row meets each right row in exactly one.
+
+    A hash of `item` puts a left row into one of `height` lines of the grid, and a right row into one of
+    `width` columns. The new columns `left` and `right` tell on which sides a copy takes part.
+    """
+    place = F.xxhash64("item")
+    line, column = F.when(left, F.pmod(place, height)), F.when(right, F.pmod(place, width))
+    nowhere = F.array().cast("array<long>")
+    along = F.when(left, F.sequence(line * width, (line + 1) * width - 1)).otherwise(nowhere)
+    down = F.when(right, F.sequence(column, height * width - 1, width)).otherwise(nowhere)
+    tile = F.col("tile")
+    return rows.withColumn("tile", F.explode(F.array_union(along, down))).withColumns(
+        {"left": F.floor(tile / width).eqNullSafe(line), "right": (tile % width).eqNullSafe(column)}
+    )
+
+
 def might_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose key is not wanted, and none whose key is.
 

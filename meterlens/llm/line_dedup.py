@@ -10,8 +10,6 @@ Only DataFrame functions are used.
 """
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +31,7 @@ MIN_SIMILARITY = 0.8
 BLOCKS = 6
 BLOCK_BITS = 32
 
+_TILE_ROWS = 512
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Four counters of 16 bits share a long, so one addition counts four bits of a word's hash.
 _LANES = 4
@@ -142,7 +141,7 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
         place = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash", "line_no")
         occurrences = lines.select("item", place.alias("place"))
         variants = occurrences.groupBy("item").agg(F.min("place").alias("first"), F.count("*").alias("n"), salts_used("place"))
-        repeated = variants.join(groups, F.col("item") == F.col("id"), "left").where("n > 1 OR component IS NOT NULL")
+        repeated = variants.join(groups, "item", "left").where("n > 1 OR component IS NOT NULL")
         repeated = scratch.table(repeated.select("item", "first", "salts", F.coalesce("component", "item").alias("component")))
         winners = with_group(repeated, "component", "item", F.min("first").alias("winner"))
         losers = salted_join(occurrences, winners.select("item", "winner", "salts"), "item", "place")
@@ -151,7 +150,7 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
 
 
 def _similar_variants(lines: DataFrame, min_similarity: float, blocks: int, block_bits: int, scratch: Scratch) -> DataFrame:
-    """`(id, component)` for the distinct normalised lines that are linked with others."""
+    """`(item, component)` for the distinct normalised lines that are linked with others."""
     longs = math.ceil(blocks * block_bits / 64)
 
     def variants(rows: DataFrame) -> DataFrame:
@@ -161,13 +160,18 @@ def _similar_variants(lines: DataFrame, min_similarity: float, blocks: int, bloc
         long_no, shift = divmod(number * block_bits, 64)
         return F.xxhash64(F.lit(number), F.shiftrightunsigned(F.shiftleft(F.col("sketch")[long_no], shift), 64 - block_bits))
 
-    def near(a: Column, b: Column) -> Column:
-        """Unrelated lines differ in half of the bits outside the shared block, similar ones in far fewer."""
-        return reduce(add, (F.bit_count(a[n].bitwiseXOR(b[n])) for n in range(longs))) <= 64 * longs // 4
+    def link(tiles: DataFrame) -> DataFrame:
+        # Unrelated lines differ in half of the bits outside the shared block, similar ones in far fewer.
+        distance = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(longs))
+        near = F.expr(f"a.rank < b.rank AND {distance} <= {64 * longs // 4}")
+        pairs = tiles.where(F.col("left")).alias("a").join(tiles.where(F.col("right")).alias("b"), ["bucket", "tile"])
+        similar = F.when(near, edit_similar(F.col("a.content"), F.col("b.content"), min_similarity))
+        return pairs.where(similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
     def contents(suspects: DataFrame) -> DataFrame:
         return variants(only_wanted(lines, suspects, "item")).select("item", word_symbols(F.col("line")).alias("content"))
 
     sketches = scratch.table(simhash(variants(lines), longs))
-    items = sketches.select("item", F.col("item").alias("id"), "sketch", F.array(*map(block, range(blocks))).alias("buckets"))
-    return linked_groups(items, contents, near, lambda a, b: edit_similar(a, b, min_similarity), scratch)
+    buckets = F.array(*map(block, range(blocks)))
+    items = sketches.withColumns({"buckets": buckets, "load": F.lit(1 / _TILE_ROWS)})
+    return linked_groups(items, contents, link, scratch)

@@ -7,20 +7,19 @@ probability. The survivors are verified on their full shingle sets, so no link i
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm import arrays
-from meterlens.llm.buckets import TILE_ROWS, linked_groups
+from meterlens.llm.buckets import linked_groups
+from meterlens.llm.components import with_least_of_component
 from meterlens.llm.frames import (
     Scratch,
     add_fields,
@@ -46,7 +45,8 @@ class MinHash:
     """What links two documents, and how candidates are found.
 
     With the defaults, a pair exactly at the threshold shares no band with probability 1e-6, and is
-    pruned with about `miss_probability`; both fall steeply for more similar pairs.
+    pruned with about `miss_probability`; both fall steeply for more similar pairs. The tile sizes bound
+    what one side of a comparison holds in memory, and change no result.
     """
 
     threshold: float = 0.85
@@ -54,14 +54,20 @@ class MinHash:
     bands: int = 36
     band_rows: int = 7
     miss_probability: float = 1e-6
-    tile_rows: int = TILE_ROWS
+    tile_rows: int = 512
+    tile_shingles: int = 1_000_000
+    least_matches: tuple[int, ...] = field(init=False)
+
+    def __post_init__(self) -> None:
+        after_batches = (self._least_matches(BATCH * number) for number in range(1, self.batches + 1))
+        object.__setattr__(self, "least_matches", tuple(after_batches))
 
     @property
     def batches(self) -> int:
         """The batches of a signature: enough to fill the bands."""
         return math.ceil(self.bands * self.band_rows / BATCH)
 
-    def least_matches(self, compared: int) -> int:
+    def _least_matches(self, compared: int) -> int:
         """The fewest matches among so many hashes with which a pair is not pruned.
 
         Under a uniform prior, the chance of a match has a Beta posterior, whose mass above the
@@ -75,15 +81,14 @@ class MinHash:
                 return matches
         return compared
 
-    def survives(self, a: Column, b: Column) -> Column:
-        """Whether two signatures pass after every batch. Batches after the first that fails are not compared."""
-        tests, mismatches = [], F.lit(0)
-        for batch in range(self.batches):
-            planes = (a[at].bitwiseXOR(b[at]) for at in range(batch * _BITS, (batch + 1) * _BITS))
-            mismatches += F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
-            compared = (batch + 1) * BATCH
-            tests.append(mismatches <= compared - self.least_matches(compared))
-        return reduce(and_, tests)
+    def survivors(self, sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows of `sketches` that pass after every batch. A pruned pair is compared no further."""
+        matches = np.zeros(len(a), np.int32)
+        for least, batch in zip(self.least_matches, sketches.view(np.uint64).T.reshape(self.batches, _BITS, -1)):
+            matches += BATCH - np.bitwise_count(np.bitwise_or.reduce(batch.take(a, 1) ^ batch.take(b, 1)))
+            alive = matches >= least
+            a, b, matches = a[alive], b[alive], matches[alive]
+        return a, b
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -94,7 +99,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     the Jaccard similarity of their sets reaches the threshold.
 
     A text without words, and a row without an id, link with nothing and are kept. Rows that share
-    an id are one node, which has the links of all its texts.
+    an id are each judged by their own text.
     """
     found = private_name()
     joined = join_documents(docs, _components(docs, method), "left", found)
@@ -115,9 +120,8 @@ def _components(docs: DataFrame, method: MinHash) -> DataFrame:
     def signature(texts: pa.Array) -> pa.Array:
         return arrays.by_slices(lambda part: signatures(part, method), texts, _SLICE_BYTES)
 
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(reach_threshold(a, b, method))
+    def link(tiles: DataFrame) -> DataFrame:
+        return tiles.groupBy("bucket", "tile").applyInArrow(lambda tile: _link_tile(tile, method), "a long, b long")
 
     def contents(suspects: DataFrame) -> DataFrame:
         wanted = suspects.select("item", F.col("id").alias("doc_id"), "text_hash")
@@ -129,12 +133,13 @@ def _components(docs: DataFrame, method: MinHash) -> DataFrame:
         signed = spread(docs).select(*document_key(), signature(text_or_empty()).alias("signature"))
         signed = scratch.table(signed.select("doc_id", "text_hash", "signature.*"))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        first = F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "sketch", "buckets")).alias("first")
+        first = F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "n_shingles", "sketch", "buckets")).alias("first")
         classes = signed.where(linkable).groupBy("item").agg(first, salts_used("doc_id"))
         classes = scratch.table(classes.select("item", "salts", "first.*"))
-        groups = linked_groups(classes, contents, method.survives, similar, scratch, method.tile_rows)
+        load = F.greatest(F.col("n_shingles") / method.tile_shingles, F.lit(1 / method.tile_rows))
+        groups = linked_groups(classes.withColumn("load", F.least(load, F.lit(1.0))), contents, link, scratch)
 
-        classes = classes.join(groups, "id", "left").select("item", "salts", F.coalesce("component", "id").alias("least"))
+        classes = with_least_of_component(classes, groups, "id").select("item", "salts", "least")
         members = signed.select("doc_id", "text_hash", "n_shingles", "item").distinct()
         component = F.when(linkable, F.col("least")).otherwise(F.col("doc_id"))
         result = salted_join(members, classes, "item", "doc_id", "left").select(
@@ -188,16 +193,34 @@ def signatures(texts: pa.Array, method: MinHash) -> pa.StructArray:
     return arrays.struct_of(item=items, n_shingles=sizes, sketch=lists(np.packbits(low_bits, axis=2)), buckets=lists(bands))
 
 
-def reach_threshold(a: pa.Array, b: pa.Array, method: MinHash) -> np.ndarray:
-    """Whether each pair of texts is linked, in exact arithmetic. A text in many pairs is shingled once per slice."""
-    threshold = Fraction(str(method.threshold))
-    verdicts = []
-    for left in arrays.slices(a):
-        right = b.slice(len(verdicts), len(left))
-        texts = pc.dictionary_encode(pa.concat_arrays([left, right]))
-        sets = [own for part in arrays.slices(texts.dictionary, _SLICE_BYTES) for own in shingle_sets(part, method.shingle_words)]
-        for one, other in texts.indices.to_numpy().reshape(2, -1).T:
-            merged = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
-            shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-            verdicts.append(shared * threshold.denominator >= threshold.numerator * (len(merged) - shared))
-    return np.array(verdicts, bool)
+def _link_tile(tile: pa.Table, method: MinHash) -> pa.Table:
+    """Prune the pairs of a tile, verify the survivors, and return just enough links to connect them."""
+    left, right, rank, nodes = (tile[name].to_numpy() for name in ("left", "right", "rank", "node"))
+    left, right = np.flatnonzero(left), np.flatnonzero(right)
+    a, b = np.nonzero(rank[left, None] < rank[right])
+    a, b = method.survivors(pc.list_flatten(tile["sketch"]).to_numpy().reshape(len(tile), -1), left[a], right[b])
+    if len(a):
+        involved = np.flatnonzero(np.bincount(np.append(a, b)))
+        texts = tile["content"].take(involved).combine_chunks()
+        linked = _reach_threshold(texts, np.searchsorted(involved, a), np.searchsorted(involved, b), method)
+        a, b = a[linked], b[linked]
+    links = np.stack([nodes, arrays.least_connected(nodes, a, b)]).astype(np.int64)
+    return pa.table(list(links[:, links[0] != links[1]]), ["a", "b"])
+
+
+def _reach_threshold(texts: pa.Array, a: np.ndarray, b: np.ndarray, method: MinHash) -> np.ndarray:
+    """Whether each pair of texts is linked, in exact arithmetic on their full sets.
+
+    Every shingle that several of the texts have gets a bit, so an intersection is a count of bits.
+    """
+    sets = shingle_sets(texts, method.shingle_words)
+    sizes = np.array([len(own) for own in sets])
+    _, shingle, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = owners[shingle] > 1
+    text, bit = np.repeat(np.arange(len(sets)), sizes)[common], np.cumsum(owners > 1)[shingle[common]]
+    bits = np.zeros((len(sets), bit.max(initial=0) // 64 + 1), np.uint64)
+    np.add.at(bits.ravel(), text * bits.shape[1] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+    blocks = np.array_split(np.arange(len(a)), 1 + len(a) * bits[0].nbytes // _SLICE_BYTES)
+    shared = np.concatenate([np.bitwise_count(bits[a[block]] & bits[b[block]]).sum(1, np.int64) for block in blocks])
+    threshold = Fraction(method.threshold).limit_denominator()
+    return shared * threshold.denominator >= threshold.numerator * (sizes[a] + sizes[b] - shared)

@@ -78,7 +78,7 @@ def test_odd_documents_and_items(spark, stored_plans):
     assert_as_brute_force(found, docs, items)
     clean = drop_contaminated(frame, documents(spark, items, ITEMS))
     assert clean.columns == frame.columns
-    assert sorted(row.doc_id for row in clean.collect()) == [2, 3, *range(100, 100 + len(ODD_TEXTS))]
+    assert sorted(row.doc_id for row in clean.collect()) == sorted(row[0] for row in brute_force(docs, items) if not row[2])
     assert not re.search("Python|Cartesian|NestedLoop", "".join([*stored_plans, plan_of(found)]))
 
 

@@ -51,16 +51,15 @@ def test_components_of_a_long_path_a_clique_and_odd_links(spark, scratch):
 
 def test_linked_groups_equal_those_of_all_pairs_in_buckets(spark, scratch):
     source = random.Random(2)
-    rows = [(item, item + 1000, source.randrange(900), [0, source.randrange(1, 20)][item % 3 == 0 :]) for item in range(150)]
-    links = [(a[1], b[1]) for a, b in combinations(rows, 2) if set(a[3]) & set(b[3]) and abs(a[2] - b[2]) <= 8]
-    found = linked_groups(
-        documents(spark, rows, "item long, id long, sketch long, buckets array<long>"),
-        lambda suspects: suspects.select("item", F.col("sketch").alias("content")),
-        lambda a, b: F.abs(a - b) <= 30,
-        lambda a, b: F.abs(a - b) <= 8,
-        scratch,
-        tile_rows=16,
-    )
+    rows = [(item, source.randrange(900), [0, source.randrange(1, 20)][item % 3 == 0 :]) for item in range(150)]
+    links = [(a[0], b[0]) for a, b in combinations(rows, 2) if set(a[2]) & set(b[2]) and abs(a[1] - b[1]) <= 8]
+
+    def link(tiles):
+        pairs = tiles.where(tiles.left).alias("a").join(tiles.where(tiles.right).alias("b"), ["bucket", "tile"])
+        return pairs.where("a.rank < b.rank AND abs(a.content - b.sketch) <= 8").selectExpr("a.node a", "b.node b")
+
+    items = documents(spark, rows, "item long, sketch long, buckets array<long>").withColumn("load", F.lit(0.07))
+    found = linked_groups(items, lambda suspects: suspects.selectExpr("item", "sketch AS content"), link, scratch)
     assert dict(found.collect()) == least_reachable({node for link in links for node in link}, links)
 
 

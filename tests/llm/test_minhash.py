@@ -3,8 +3,8 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from meterlens.llm import queries
 from meterlens.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, signatures
@@ -18,14 +18,14 @@ def shingles(text):
 
 def brute_force(docs):
     sets = [(doc_id, shingles(text)) for doc_id, text in docs]
-    named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
+    named = [((doc_id, row), own) for row, (doc_id, own) in enumerate(sets) if doc_id is not None]
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(named, 2)
         if x and 100 * min(len(x), len(y)) >= 85 * max(len(x), len(y)) and 100 * len(x & y) >= 85 * len(x | y)
     ]
-    component = least_reachable({doc_id for doc_id, _ in named}, links) | {None: None}
-    return Counter((doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets)
+    least = {row: first for (_, row), (first, _) in least_reachable(dict(named), links).items()}
+    return Counter((doc_id, len(own), least.get(n), least.get(n) == doc_id) for n, (doc_id, own) in enumerate(sets))
 
 
 def result(df):
@@ -74,15 +74,15 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones(spark):
     method = MinHash()
     texts = [" ".join(prose(seed, 104)[:length]) for length in (104, 89, 54) for seed in range(1000)]
     signed = signatures(pa.array(texts), method).to_pylist()
-    whole, close, far = signed[:1000], signed[1000:2000], signed[2000:]
+    whole, close = signed[:1000], signed[1000:2000]
     assert all(set(a["buckets"]) & set(b["buckets"]) for a, b in zip(whole, close))
-    rows = [(a["sketch"], b["sketch"], c["sketch"]) for a, b, c in zip(whole, close, far)]
-    frame = documents(spark, rows, "whole array<long>, close array<long>, far array<long>")
-    assert frame.agg(*(F.count_if(method.survives(F.col("whole"), F.col(name))) for name in ("close", "far"))).first() == (1000, 0)
+    sketches, first = np.array([row["sketch"] for row in signed]), np.arange(1000)
+    assert [len(method.survivors(sketches, first, first + step)[0]) for step in (1000, 2000)] == [1000, 0]
 
 
 def test_a_greater_miss_probability_prunes_more():
-    assert MinHash(miss_probability=1e-9).least_matches(64) < MinHash(miss_probability=0.01).least_matches(64) < 0.85 * 64
+    careful, hasty = (MinHash(miss_probability=chance).least_matches[0] for chance in (1e-9, 0.01))
+    assert careful < hasty < 0.85 * 64
 
 
 def test_the_query_finds_the_groups_of_the_sample(spark, data_dir):
