@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from meterlens.sources.workspace import run_folder, store
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = 6 << 20
+# While a table is written, Python tasks get small batches, and afterwards its shuffle files are deleted at once.
+_FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
@@ -64,13 +69,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _FRUGAL}
     try:
+        for name, value in _FRUGAL.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -79,7 +86,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     This cuts lineage in a way that outlives any executor, and tells Spark the table's true size,
     by which it chooses between broadcasting and shuffling it.
     """
-    with _freeing_shuffles(df.sparkSession):
+    with _frugally(df.sparkSession):
         return store(df, path)
 
 

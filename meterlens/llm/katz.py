@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterlens.llm import arrays, katz_tables, vocabulary
 from meterlens.llm.frames import Scratch, keep, write_table
 from meterlens.llm.katz_tables import LOG_UNIT, MAX_DISCOUNTED, Level, close_contexts, discount, fixed_log, good_turing
-from meterlens.llm.packets import Exchange, cells, combine, pack, row_hashes, run_starts, unpack
+from meterlens.llm.packets import Exchange, cells, combine, dealt, pack, row_hashes, run_starts, unpack
 from meterlens.llm.vocabulary import WordCounts, block_grams, per_token
 
 # Added to every word's count in the unigram baseline.
@@ -32,9 +32,9 @@ class Katz:
     """The order of the model, and sizes that bound memory and disk but change no score."""
 
     order: int = 3
-    shard_tokens: int = 1_000_000
+    shard_tokens: int = 750_000
     block_bytes: int = vocabulary.BLOCK_BYTES
-    waves: int = 2
+    waves: int = 3
     fan_out: int = 1024
 
 
@@ -131,7 +131,7 @@ def _count_order(encoded: DataFrame, model: KatzModel, order: int, folder: str)
     if lower:
         exchange = model.exchange(order, lower.slots, lambda rows: lower.slot_of(rows[:-2], rows[-2]))
     else:
-        exchange = model.exchange(order, shards, lambda rows: row_hashes(rows[:-1]) % shards)
+        exchange = model.exchange(order, shards, lambda rows: dealt(row_hashes(rows[:-1]), shards))
     sources, residents = encoded.select("tokens", "lengths", "train"), lower and lower.in_slots(model.tables[order - 1])
     return exchange.run(sources, rows_of, finish, "rows binary, frequencies array<long>", folder, residents)
 
@@ -159,7 +159,7 @@ def _fit_order(encoded: DataFrame, model: KatzModel, order: int, folder: str) ->
         lower = (lower_counts - discount(lower_counts, lower_discounts)) / lower_totals
         sums = [np.add.reduceat(values, starts) for values in (counts, discount(counts, discounts), lower)]
         contexts = row_hashes(grams[:-1, starts])
-        partial, _ = katz_tables.find(spread, contexts)
+        partial, _ = katz_tables.find_rare(spread, contexts)
         return {
             "shard": slot["slot"],
             "grams": pack(np.vstack([grams, counts])),
@@ -186,10 +186,11 @@ def _log_probabilities(tokens: DataFrame, rows_of: RowsOf, model: KatzModel, ord
     level = model.levels[order]
 
     def finish(rows: np.ndarray, shard: dict) -> dict:
-        counts, totals, logs = level.look_up(shard, rows[:order])
-        seen = counts > 0
-        logs[seen] = fixed_log((counts - discount(counts, level.discounts))[seen] / totals[seen])
-        return {"sums": pack(combine(np.stack([rows[-2], logs * rows[-1]]), 1)), "unseen": pack(rows[1:, ~seen])}
+        counts, totals, backoffs = level.look_up(shard, rows[:order])
+        (numbers, occurrences), seen = rows[order:], counts > 0
+        logs = backoffs * occurrences
+        logs[seen] = fixed_log((counts - discount(counts, level.discounts))[seen] / totals[seen], occurrences[seen])
+        return {"sums": pack(combine(np.stack([numbers, logs]), 1)), "unseen": pack(rows[1:, ~seen])}
 
     exchange = model.exchange(order, level.slots, lambda rows: level.slot_of(rows[:order], rows[order]))
     residents = level.in_slots(model.tables[order])
@@ -236,7 +237,7 @@ def _score_blocks(encoded: DataFrame, model: KatzModel, scratch: Scratch) -> Dat
 
     sums = _log_probabilities(encoded.select("tokens", "lengths", "numbers"), rows_of, model, order, scratch)
     slots = max(1, encoded.count())
-    totals = Exchange(1, slots, lambda rows: row_hashes(rows[:1]) % slots, 1, model.settings.fan_out).run(
+    totals = Exchange(1, slots, lambda rows: dealt(row_hashes(rows[:1]), slots), 1, model.settings.fan_out).run(
         sums,
         lambda partial: unpack(partial["sums"].as_py()),
         lambda rows, _: {"number": rows[0], "score": rows[1] / LOG_UNIT},

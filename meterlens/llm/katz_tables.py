@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm import arrays
-from meterlens.llm.packets import row_hashes, row_keys, run_starts, unpack
+from meterlens.llm.packets import dealt, row_hashes, row_keys, run_starts, unpack
 
 # Greater counts are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -64,9 +64,9 @@ def close_contexts(total: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> t
     return total, fixed_log(np.where(freed == 0, 1, freed) / total / (1 - lower))
 
 
-def fixed_log(values: np.ndarray) -> np.ndarray:
-    """Decimal logarithms in units of 1 / `LOG_UNIT`."""
-    return np.rint(np.log10(values) * LOG_UNIT).astype(np.int64)
+def fixed_log(values: np.ndarray, powers: np.ndarray | int = 1) -> np.ndarray:
+    """Decimal logarithms of powers, in units of 1 / `LOG_UNIT`."""
+    return np.rint(np.log10(values) * LOG_UNIT * powers).astype(np.int64)
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +76,21 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, at[found]
 
 
+def find_rare(sorted_hashes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`find` for hashes of which few are found: a small table spares most of them the search."""
+    taken = np.zeros(64 * len(sorted_hashes) + 1, bool)
+    taken[dealt(sorted_hashes, len(taken))] = True
+    likely = np.flatnonzero(taken[dealt(hashes, len(taken))])
+    found, at = find(sorted_hashes, hashes[likely])
+    return likely[found], at
+
+
 def shard_of(grams: np.ndarray, shards: int, spread: np.ndarray) -> np.ndarray:
     """N-grams go to a shard by their context. Those of the frequent contexts in `spread` go by all their words."""
     hashes = row_hashes(grams[:-1])
-    frequent, _ = find(spread, hashes)
+    frequent, _ = find_rare(spread, hashes)
     hashes[frequent] = row_hashes(grams[:, frequent])
-    return hashes % shards
+    return dealt(hashes, shards)
 
 
 @dataclass(frozen=True)
@@ -118,7 +127,7 @@ class Level:
     def slot_of(self, grams: np.ndarray, asker: np.ndarray) -> np.ndarray:
         """The slot that answers for each n-gram; `asker` decides among the copies of a shard."""
         shard = shard_of(grams, len(self.first_slots) - 1, self.spread)
-        return self.first_slots[shard] + row_hashes(asker[None]) % np.diff(self.first_slots)[shard]
+        return self.first_slots[shard] + dealt(row_hashes(asker[None]), np.diff(self.first_slots)[shard])
 
     def in_slots(self, table: DataFrame) -> DataFrame:
         """The shards of the table, once for each slot that serves them."""
@@ -131,13 +140,14 @@ class Level:
         counts, totals, backoffs = answers = np.zeros((3, grams.shape[1]), np.int64)
         if shard.get("grams"):
             stored = unpack(shard["grams"])
-            size, both = stored.shape[1], np.concatenate([stored[:-1], grams], axis=1)
-            contexts = row_keys(both[:-1])
-            keys = row_keys([contexts, both[-1]])
-            found, at = find(keys[:size], keys[size:])
-            counts[found] = stored[-1, at]
-            found, at = find(contexts[run_starts(contexts[None, :size])], contexts[size:])
-            totals[found], backoffs[found] = unpack(shard["contexts"]).take(at, axis=1)
-        found, at = find(self.spread, row_hashes(grams[:-1]))
+            starts = run_starts(stored[:-2])
+            keys = row_keys(np.concatenate([stored[:-2].take(starts, axis=1), grams[:-1]], axis=1))
+            known, context = find(keys[: len(starts)], keys[len(starts) :])
+            totals[known], backoffs[known] = unpack(shard["contexts"]).take(context, axis=1)
+            words = max(stored[-2].max(), grams[-1].max()) + 1
+            keys = np.repeat(np.arange(len(starts)) * words, np.diff(starts, append=stored.shape[1])) + stored[-2]
+            found, at = find(keys, context * words + grams[-1][known])
+            counts[known[found]] = stored[-1][at]
+        found, at = find_rare(self.spread, row_hashes(grams[:-1]))
         totals[found], backoffs[found] = self.spread_totals[at], self.spread_backoffs[at]
         return answers

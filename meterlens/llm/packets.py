@@ -21,18 +21,19 @@ from meterlens.llm import arrays
 from meterlens.llm.frames import write_table
 
 _PACKETS = "slot long, packet binary"
+# 2^64 over the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(rows: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress rows. Each byte of each column is coded apart, so small and sorted numbers cost little."""
-    lows = rows.min(axis=1) if rows.size else np.zeros(len(rows), np.int64)
-    shifted = np.ascontiguousarray(rows - lows[:, None], "<i8")
-    widths = [(int(most).bit_length() + 7) // 8 for most in shifted.max(axis=1, initial=0)]
+    lows, highs = (rows.min(axis=1), rows.max(axis=1)) if rows.size else np.zeros((2, len(rows)), np.int64)
+    widths = [(int(spread).bit_length() + 7) // 8 for spread in highs - lows]
     stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
     parts = [stream.compress(np.array([*rows.shape, *lows, *widths], "<i8").tobytes())]
-    for column, width in zip(shifted, widths):
-        for byte in range(width):
-            parts += stream.compress(column.view(np.uint8)[byte::8].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    for column, low, width in zip(rows, lows, widths):
+        for plane in (column - low).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
+            parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
@@ -46,15 +47,51 @@ def unpack(packet: bytes) -> np.ndarray:
     for column, width in zip(rows, widths):
         for byte in range(width):
             column.view(np.uint8)[byte::8] = next(planes)
-    return rows + lows[:, None]
+    rows += lows[:, None]
+    return rows
 
 
 def row_hashes(columns: np.ndarray) -> np.ndarray:
     """A non-negative hash of each row."""
     hashes = np.ones(columns.shape[1], np.uint64)
     for column in columns:
-        hashes = arrays.mix(hashes + column.astype(np.uint64))
-    return (hashes >> np.uint64(1)).view(np.int64)
+        hashes += column.view(np.uint64)
+        hashes *= _GOLDEN_RATIO
+        hashes ^= hashes >> np.uint64(29)
+    hashes >>= np.uint64(1)
+    return hashes.view(np.int64)
+
+
+def dealt(hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
+    """Hashes scaled to the numbers below `count`, which is far cheaper than a remainder."""
+    return (hashes >> 32) * count >> 31
+
+
+def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order that sorts rows of non-negative integers.
+
+    NumPy sorts values several times faster than it finds their order. So each pass sorts as many bits
+    of the rows as fit into one integer beside their places, from the least significant bits up.
+    """
+    order = places = np.arange(len(columns[0]))
+    place_bits = used = len(places).bit_length()
+    key = np.zeros_like(places)
+
+    def refined() -> np.ndarray:
+        placed = key[order] | places
+        placed.sort()
+        return order[placed & (1 << place_bits) - 1]
+
+    for column in columns[::-1]:
+        bits = int(column.max(initial=0)).bit_length()
+        while used + bits > 63:
+            fitting = 63 - used
+            key |= (column & (1 << fitting) - 1) << used
+            order, key, used = refined(), np.zeros_like(places), place_bits
+            column, bits = column >> fitting, bits - fitting
+        key |= column << used
+        used += bits
+    return refined()
 
 
 def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -76,12 +113,19 @@ def run_starts(columns: np.ndarray) -> np.ndarray:
 
 
 def combine(rows: np.ndarray, keys: int) -> np.ndarray:
-    """Sort by the first `keys` columns, and add up the weights of neighbours that differ in nothing else."""
-    rows = rows.take(np.argsort(row_keys(rows[:keys])), axis=1)
+    """Sort by the first `keys` columns, and add up the weights of neighbours that differ in nothing else.
+
+    The result takes the memory of `rows`, which are used up.
+    """
+    order = sort_order(rows[:keys])
+    for column in rows:
+        column[:] = column[order]
     starts = run_starts(rows[:-1])
-    combined = rows.take(starts, axis=1)
-    combined[-1] = arrays.run_sums(rows[-1], np.append(starts, rows.shape[1]))
-    return combined
+    if len(starts) < len(order):
+        for column in rows[:-1]:
+            column[: len(starts)] = column[starts]
+        rows[-1, : len(starts)] = arrays.run_sums(rows[-1], np.append(starts, len(order)))
+    return rows[:, : len(starts)]
 
 
 def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -119,9 +163,10 @@ class Exchange:
         result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def receive(group: pa.Table) -> pa.Table:
-            arrived = group["packet"].is_valid()
-            (resident,) = group.filter(group["packet"].is_null()).to_pylist() or [{"slot": group["slot"][0].as_py()}]
-            results = [finish(self._gather(packets), resident)] if len(packets := group["packet"].filter(arrived)) else []
+            packets = group["packet"].drop_null()
+            (resident,) = group.filter(group["packet"].is_null()).to_pylist() or [{}]
+            resident["slot"] = group["slot"][0].as_py()
+            results = [finish(combine(_unpack_all(packets), self.keys), resident)] if len(packets) else []
             return pa.Table.from_pylist(results, result_schema)
 
         stored = []
@@ -137,29 +182,36 @@ class Exchange:
         while spans[0] * self.fan_out < self.slots:
             spans.insert(0, spans[0] * self.fan_out)
 
+        def of_wave(rows: np.ndarray) -> np.ndarray:
+            slots = self.slot_of(rows)
+            wanted = np.flatnonzero(slots // self.waves * self.waves + wave == slots)
+            return np.stack([slots[wanted] // spans[0], *(column[wanted] for column in rows)])
+
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for source in cells(batches):
-                rows = rows_of(source)
-                rows = rows.compress(self.slot_of(rows) % self.waves == wave, axis=1)
-                yield from self._split(combine(rows, self.keys), spans[0]).to_batches()
+                yield from self._split(of_wave(rows_of(source)), spans[0]).to_batches()
 
         def relay(span: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda group: self._split(self._gather(group["packet"]), span)
+            def pass_on(group: pa.Table) -> pa.Table:
+                rows = _unpack_all(group["packet"])
+                return self._split(np.vstack([self.slot_of(rows) // span, rows]), span)
+
+            return pass_on
 
         packets = sources.mapInArrow(send, _PACKETS)
         for span in spans[1:]:
             packets = packets.groupBy("slot").applyInArrow(relay(span), _PACKETS)
         return packets
 
-    def _gather(self, packets: pa.ChunkedArray) -> np.ndarray:
-        return combine(np.concatenate([unpack(packet.as_py()) for packet in packets], axis=1), self.keys)
-
-    def _split(self, rows: np.ndarray, span: int) -> pa.Table:
-        """One packet for each `span` of slots, addressed to a slot in it that the keys of the rows decide."""
-        target = self.slot_of(rows) // span
-        order = np.argsort((target % self.fan_out).astype(np.uint16), kind="stable")
-        starts = run_starts(target[None, order])
-        within = int(rows[: self.keys].max(axis=1, initial=0).sum()) % span
+    def _split(self, addressed: np.ndarray, span: int) -> pa.Table:
+        """One packet for each `span` of slots that the first column names. The rows' keys choose a slot within it."""
+        addressed = combine(addressed, 1 + self.keys)
+        starts = run_starts(addressed[:1])
+        within = int(addressed[1 : 1 + self.keys].sum()) % span
         compressor = zstandard.ZstdCompressor(level=1)
-        packets = [pack(rows.take(part, axis=1), compressor) for part in np.split(order, starts)[1:]]
-        return pa.table({"slot": target[order[starts]] * span + within, "packet": pa.array(packets, pa.binary())})
+        packets = [pack(part, compressor) for part in np.split(addressed[1:], starts, axis=1)[1:]]
+        return pa.table({"slot": addressed[0, starts] * span + within, "packet": pa.array(packets, pa.binary())})
+
+
+def _unpack_all(packets: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack(packet.as_py()) for packet in packets], axis=1)

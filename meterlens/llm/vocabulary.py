@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.llm import arrays
-from meterlens.llm.frames import spread, text_or_empty
+from meterlens.llm.frames import BATCH_BYTES, spread, text_or_empty
 from meterlens.llm.packets import cells, pack, unpack
 
 BEGIN, UNKNOWN, FIRST_WORD = 0, 1, 2
 # No word is empty, so the empty string can stand for the end of a text.
 END_WORD = ""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = BATCH_BYTES
 # Words that occur c times are numbered in this many stripes over c, as most words are rare.
 _STRIPES = 1024
 
@@ -52,6 +52,8 @@ def word_blocks(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
             for texts in arrays.slices(batch["text"], block_bytes):
                 yield _block(batch.slice(done, len(texts)))
                 done += len(texts)
+        # The worker lives on, and what follows is NumPy work that cannot use Arrow's spare memory.
+        pa.default_memory_pool().release_unused()
 
     numbered = spread(docs).select(
         F.monotonically_increasing_id().alias("number"),
