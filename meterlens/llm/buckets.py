@@ -54,7 +54,8 @@ def linked_groups(
 
 def _around_hubs(members: DataFrame) -> DataFrame:
     """Tiles that hold each item against the least member of each of its buckets, once per such hub."""
-    spokes = members.where("item != hub").groupBy("item", F.col("hub").alias("bucket")).agg(F.max("parts").alias("parts"))
+    by_hub = members.where("item != hub").groupBy("item", F.col("hub").alias("bucket"))
+    spokes = by_hub.agg(F.max("parts").alias("parts"))
     spoke = F.struct("item", F.lit(0).alias("rank"))
     hub = F.struct(F.col("bucket").alias("item"), F.lit(1).alias("rank"))
     ends = spokes.select("bucket", F.pmod(F.xxhash64("item"), "parts").alias("tile"), F.inline(F.array(spoke, hub)))

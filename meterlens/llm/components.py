@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     Only items with a link to another are returned. Links with a null end are ignored.
     """
-    downward = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
+    downward = links.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to"))
     edges = scratch.table(downward.distinct())
     while not _are_stars(edges):
         edges = scratch.table(_small_star(_large_star(edges)).distinct())
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def with_least_of_component(items: DataFrame, groups: DataFrame, column: str) -> DataFrame:
-    """Add `least`, the least value of a column in the component of each `item`; an unlinked item is alone in its own."""
+    """Add `least`, the least value of a column in the component of each `item`, linked or not."""
     placed = items.join(groups, "item", "left").withColumn("component", F.coalesce("component", "item"))
     return with_group(placed, "component", "item", F.min(column).alias("least"))
 
@@ -38,7 +38,8 @@ def _edges(df: DataFrame, *ends: tuple[str, str]) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _edges(edges, ("id", "to"), ("to", "id")).groupBy("id").agg(F.min("to").alias("least"), F.count("*").alias("n"))
+    both_ways = _edges(edges, ("id", "to"), ("to", "id"))
+    nodes = both_ways.groupBy("id").agg(F.min("to").alias("least"), F.count("*").alias("n"))
     return nodes.where("least < id AND n > 1").isEmpty()
 
 

@@ -86,7 +86,8 @@ def winnow(texts: DataFrame, span_words: int, gram_words: int) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(), _CAPITALS, _CAPITALS.lower()), F.lit(WORD), 0).alias("words")
+    lowered = F.translate(text_or_empty(), _CAPITALS, _CAPITALS.lower())
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
 def _window(start: Column | str, length: Column | str | int) -> Column:

@@ -53,7 +53,10 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: Cel
 
     with Scratch(vectors.sparkSession, "embeddings") as scratch:
         distinct = rows.groupBy("item").agg(
-            F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"), salts_used("vec_id")
+            F.min("vec_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.first("embedding").alias("embedding"),
+            salts_used("vec_id"),
         )
         distinct = scratch.table(distinct)
         placed = scratch.table(assign_cells(distinct.drop("salts", "id"), fit_centroids(distinct, index), index.probes))

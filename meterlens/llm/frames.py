@@ -48,7 +48,8 @@ def join_documents(docs: DataFrame, facts: DataFrame, how: str, name: str | None
     )
     same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
     # Hashing ahead of the join lets Spark leave the text out of the shuffle where nothing else needs it.
-    return docs.withColumn(own_hash, F.xxhash64(text_or_empty())).join(keyed, same, how).drop(doc_id, text_hash, own_hash)
+    hashed = docs.withColumn(own_hash, F.xxhash64(text_or_empty()))
+    return hashed.join(keyed, same, how).drop(doc_id, text_hash, own_hash)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """
     if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
         return docs
-    return docs.groupBy(*document_key()).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
+    least = F.min_by(F.struct("*"), F.to_json(F.struct("*")))
+    return docs.groupBy(*document_key()).agg(least.alias("row")).select("row.*")
 
 
 def spread(df: DataFrame) -> DataFrame:

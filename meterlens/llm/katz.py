@@ -73,7 +73,8 @@ def fit_and_score(docs: DataFrame, train: Column, settings: Katz = Katz(), folde
         folder = folder or scratch.path()
         with Scratch(spark, "katz-words") as early:
             blocks = early.table(vocabulary.word_blocks(docs, train, settings.block_bytes))
-            words = write_table(vocabulary.number_words(early.table(vocabulary.count_words(blocks))), f"{folder}/order-1")
+            counted = early.table(vocabulary.count_words(blocks))
+            words = write_table(vocabulary.number_words(counted), f"{folder}/order-1")
             encoded = scratch.table(vocabulary.encode_blocks(blocks, words))
         model = KatzModel(words, vocabulary.word_counts(words), settings)
         for order in range(2, settings.order + 1):
@@ -86,7 +87,8 @@ def load_model(spark: SparkSession, folder: str, settings: Katz = Katz()) -> Kat
     words = spark.read.parquet(f"{folder}/order-1")
     model = KatzModel(words, vocabulary.word_counts(words), settings)
     for order in range(2, settings.order + 1):
-        model.add(order, spark.read.schema(katz_tables.SHARD_SCHEMA).parquet(f"{folder}/order-{order}", recursiveFileLookup=True))
+        reader = spark.read.schema(katz_tables.SHARD_SCHEMA).option("recursiveFileLookup", True)
+        model.add(order, reader.parquet(f"{folder}/order-{order}"))
     return model
 
 
@@ -124,7 +126,10 @@ def _count_order(encoded: DataFrame, model: KatzModel, order: int, folder: str)
 
     def finish(rows: np.ndarray, shard: dict) -> dict:
         counts = rows[-1]
-        below = lower.look_up(shard, rows[:-2])[:2] if lower else (unigrams.of(rows[0]), np.full_like(counts, unigram_total))
+        if lower:
+            below = lower.look_up(shard, rows[:-2])[:2]
+        else:
+            below = unigrams.of(rows[0]), np.full_like(counts, unigram_total)
         frequencies = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
         return {"rows": pack(np.stack([*rows[:-1], *below, counts])), "frequencies": frequencies}
 
@@ -195,7 +200,8 @@ def _log_probabilities(tokens: DataFrame, rows_of: RowsOf, model: KatzModel, ord
     exchange = model.exchange(order, level.slots, lambda rows: level.slot_of(rows[:order], rows[order]))
     residents = level.in_slots(model.tables[order])
     answers = exchange.run(tokens, rows_of, finish, "sums binary, unseen binary", scratch.path(), residents)
-    shorter = _log_probabilities(answers.select("unseen"), lambda row: unpack(row["unseen"].as_py()), model, order - 1, scratch)
+    unseen = answers.select("unseen")
+    shorter = _log_probabilities(unseen, lambda row: unpack(row["unseen"].as_py()), model, order - 1, scratch)
     return answers.select("sums").unionByName(shorter)
 
 
@@ -205,7 +211,8 @@ def _unigram_log_probabilities(tokens: DataFrame, rows_of: RowsOf, unigrams: Wor
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, numbers, occurrences in map(rows_of, cells(batches)):
             counts = np.maximum(unigrams.of(ids), 1)
-            logs = np.where(ids == vocabulary.UNKNOWN, unknown, fixed_log((counts - discount(counts, discounts)) / total))
+            known = fixed_log((counts - discount(counts, discounts)) / total)
+            logs = np.where(ids == vocabulary.UNKNOWN, unknown, known)
             yield pa.record_batch({"sums": [pack(combine(np.stack([numbers, logs * occurrences]), 1))]})
 
     return tokens.mapInArrow(answer, "sums binary")
@@ -246,6 +253,9 @@ def _score_blocks(encoded: DataFrame, model: KatzModel, scratch: Scratch) -> Dat
     )
     id_type = encoded.schema["doc_ids"].dataType.elementType.simpleString()
     described = encoded.mapInArrow(
-        describe, f"number long, doc_id {id_type}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double"
+        describe,
+        f"number long, doc_id {id_type}, trained boolean, n_tokens long, n_known long, train_tokens long, "
+        "base_score double",
     )
-    return keep(described.join(totals.select(F.inline(F.arrays_zip("number", "score"))), "number").drop("number"), "katz-scores")
+    scores = totals.select(F.inline(F.arrays_zip("number", "score")))
+    return keep(described.join(scores, "number").drop("number"), "katz-scores")

@@ -115,7 +115,7 @@ class Level:
         tokens = np.bincount(loads["shard"].to_numpy(), loads["tokens"].to_numpy(), shards)
         copies = np.maximum(1, np.rint(tokens / max(1, tokens.mean()))).astype(np.int64)
         parts = table.select(F.inline("spread")).groupBy("context")
-        sums = parts.agg(*(F.sum(name).alias(name) for name in ("total", "freed", "lower"))).toArrow().sort_by("context")
+        sums = parts.sum("total", "freed", "lower").toArrow().sort_by("context")
         context, *sums = (column.to_numpy() for column in sums.columns)
         return cls(np.array(discounts), arrays.offsets_of(copies), context, *close_contexts(*sums))
 

@@ -95,12 +95,14 @@ def simhash(variants: DataFrame, longs: int) -> DataFrame:
         for n in range(longs)
         for bit in range(_LANE_BITS)
     ]
-    votes = hashed.groupBy("item", F.expr(f"at div {_LANE_MAX}").alias("stretch")).agg(F.count("*").alias("n"), *counters)
+    stretch = F.expr(f"at div {_LANE_MAX}").alias("stretch")
+    votes = hashed.groupBy("item", stretch).agg(F.count("*").alias("n"), *counters)
     # With this bias, the top bit of a counter tells whether more than half of the words voted for it.
     biased = votes.withColumn("bias", F.expr(f"({_LANE_MAX} - n div 2) * {_LANE_ONES} + {-1 << 63}"))
 
     def majority(n: int) -> Column:
-        tops = (f"shiftright((votes_{n}_{bit} + bias) ^ {-1 << 63}, {_LANE_BITS - 1}) & {_LANE_ONES}" for bit in range(_LANE_BITS))
+        totals = (f"(votes_{n}_{bit} + bias) ^ {-1 << 63}" for bit in range(_LANE_BITS))
+        tops = (f"shiftright({total}, {_LANE_BITS - 1}) & {_LANE_ONES}" for total in totals)
         return F.expr(" | ".join(f"shiftleft({top}, {bit})" for bit, top in enumerate(tops)))
 
     return biased.select("item", "stretch", F.array(*map(majority, range(longs))).alias("sketch"))
@@ -114,7 +116,8 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
 
 def word_symbols(line: Column) -> Column:
     """A normalised line with each word hashed to one of the 2^20 characters beyond the basic plane."""
-    codes = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
+    points = F.transform(F.split(line, " "), lambda word: F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000)
+    codes = F.transform(points, lambda point: F.lpad(F.hex(point), 8, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
@@ -140,16 +143,21 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
 
         place = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash", "line_no")
         occurrences = lines.select("item", place.alias("place"))
-        variants = occurrences.groupBy("item").agg(F.min("place").alias("first"), F.count("*").alias("n"), salts_used("place"))
+        variants = occurrences.groupBy("item").agg(
+            F.min("place").alias("first"), F.count("*").alias("n"), salts_used("place")
+        )
         repeated = variants.join(groups, "item", "left").where("n > 1 OR component IS NOT NULL")
-        repeated = scratch.table(repeated.select("item", "first", "salts", F.coalesce("component", "item").alias("component")))
+        repeated = scratch.table(repeated.withColumn("component", F.coalesce("component", "item")).drop("n"))
         winners = with_group(repeated, "component", "item", F.min("first").alias("winner"))
         losers = salted_join(occurrences, winners.select("item", "winner", "salts"), "item", "place")
         losers = losers.where(~F.col("place").eqNullSafe(F.col("winner"))).select("place.*")
-        return keep(losers.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line_no")).alias("lines")), "removed-lines")
+        lost = F.sort_array(F.collect_list("line_no")).alias("lines")
+        return keep(losers.groupBy("doc_id", "text_hash").agg(lost), "removed-lines")
 
 
-def _similar_variants(lines: DataFrame, min_similarity: float, blocks: int, block_bits: int, scratch: Scratch) -> DataFrame:
+def _similar_variants(
+    lines: DataFrame, min_similarity: float, blocks: int, block_bits: int, scratch: Scratch
+) -> DataFrame:
     """`(item, component)` for the distinct normalised lines that are linked with others."""
     longs = math.ceil(blocks * block_bits / 64)
 
@@ -158,7 +166,8 @@ def _similar_variants(lines: DataFrame, min_similarity: float, blocks: int, bloc
 
     def block(number: int) -> Column:
         long_no, shift = divmod(number * block_bits, 64)
-        return F.xxhash64(F.lit(number), F.shiftrightunsigned(F.shiftleft(F.col("sketch")[long_no], shift), 64 - block_bits))
+        bits = F.shiftrightunsigned(F.shiftleft(F.col("sketch")[long_no], shift), 64 - block_bits)
+        return F.xxhash64(F.lit(number), bits)
 
     def link(tiles: DataFrame) -> DataFrame:
         # Unrelated lines differ in half of the bits outside the shared block, similar ones in far fewer.
@@ -169,7 +178,8 @@ def _similar_variants(lines: DataFrame, min_similarity: float, blocks: int, bloc
         return pairs.where(similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
     def contents(suspects: DataFrame) -> DataFrame:
-        return variants(only_wanted(lines, suspects, "item")).select("item", word_symbols(F.col("line")).alias("content"))
+        wanted = variants(only_wanted(lines, suspects, "item"))
+        return wanted.select("item", word_symbols(F.col("line")).alias("content"))
 
     sketches = scratch.table(simhash(variants(lines), longs))
     buckets = F.array(*map(block, range(blocks)))

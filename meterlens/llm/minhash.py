@@ -133,7 +133,8 @@ def _components(docs: DataFrame, method: MinHash) -> DataFrame:
         signed = spread(docs).select(*document_key(), signature(text_or_empty()).alias("signature"))
         signed = scratch.table(signed.select("doc_id", "text_hash", "signature.*"))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        first = F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "n_shingles", "sketch", "buckets")).alias("first")
+        member = F.struct(F.col("doc_id").alias("id"), "text_hash", "n_shingles", "sketch", "buckets")
+        first = F.min(member).alias("first")
         classes = signed.where(linkable).groupBy("item").agg(first, salts_used("doc_id"))
         classes = scratch.table(classes.select("item", "salts", "first.*"))
         load = F.greatest(F.col("n_shingles") / method.tile_shingles, F.lit(1 / method.tile_rows))
@@ -143,7 +144,11 @@ def _components(docs: DataFrame, method: MinHash) -> DataFrame:
         members = signed.select("doc_id", "text_hash", "n_shingles", "item").distinct()
         component = F.when(linkable, F.col("least")).otherwise(F.col("doc_id"))
         result = salted_join(members, classes, "item", "doc_id", "left").select(
-            "doc_id", "text_hash", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+            "doc_id",
+            "text_hash",
+            "n_shingles",
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
         return keep(result, "near-duplicates")
 
@@ -190,7 +195,8 @@ def signatures(texts: pa.Array, method: MinHash) -> pa.StructArray:
         return pa.FixedSizeListArray.from_arrays(longs, len(longs) // len(sets)).cast(pa.list_(pa.int64()))
 
     items = np.array([xxhash.xxh3_64_intdigest(own) for own in sets], np.uint64).view(np.int64)
-    return arrays.struct_of(item=items, n_shingles=sizes, sketch=lists(np.packbits(low_bits, axis=2)), buckets=lists(bands))
+    planes = np.packbits(low_bits, axis=2)
+    return arrays.struct_of(item=items, n_shingles=sizes, sketch=lists(planes), buckets=lists(bands))
 
 
 def _link_tile(tile: pa.Table, method: MinHash) -> pa.Table:

@@ -159,7 +159,7 @@ class Exchange:
         folder: str,
         residents: DataFrame | None = None,
     ) -> DataFrame:
-        """Send the `rows_of` each source, and store what `finish` makes of each slot's rows and its row of `residents`."""
+        """Send the `rows_of` each source, and store what `finish` makes of a slot's rows and its resident row."""
         result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def receive(group: pa.Table) -> pa.Table:
@@ -173,7 +173,8 @@ class Exchange:
         for wave in range(min(self.waves, self.slots)):
             packets = self._send(sources, rows_of, wave)
             if residents is not None:
-                packets = packets.unionByName(residents.where(F.col("slot") % self.waves == wave), allowMissingColumns=True)
+                at_home = residents.where(F.col("slot") % self.waves == wave)
+                packets = packets.unionByName(at_home, allowMissingColumns=True)
             stored.append(write_table(packets.groupBy("slot").applyInArrow(receive, schema), f"{folder}/wave-{wave}"))
         return reduce(DataFrame.unionByName, stored)
 

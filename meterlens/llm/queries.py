@@ -53,7 +53,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of matches of each fixed pattern, a digest of these, and all secrets as text."""
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda hit: F.concat_ws(":", hit["kind"], hit["start"], hit["end"])), ",")
+        spans = F.transform(findings, lambda hit: F.concat_ws(":", hit["kind"], hit["start"], hit["end"]))
+        return F.array_join(spans, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda hit: hit["kind"].isin(*kinds))
@@ -102,7 +103,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing large equal payloads once, and describe each record as it is read back."""
     packages = warc_writer.write_packages(corpus_table(spark, data_dir, "pages"), run_folder(spark, "archive"))
     records = warc_reader.read_records(warc_reader.read_index(packages), payloads=False)
-    sound = F.when(F.isnull("problem"), F.col("record_type")).otherwise(F.raise_error(F.concat_ws(": ", "path", "problem")))
+    sound = F.nvl2("problem", F.raise_error(F.concat_ws(": ", "path", "problem")), "record_type")
     return warc_reader.resolve_revisits(records).select(
         "page_id", "payload_bytes", "payload_digest", sound.alias("record_type"), "refers_to"
     )
@@ -116,7 +117,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its toxicity as learned from four fifths of the labels, judged at 0.5 and by its language's threshold."""
+    """Per document, its toxicity as learned from four fifths of the labels, judged at 0.5 and by its language."""
     docs, labels = corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     scored = keep(scored.select("doc_id", "lang", "score"), "toxicity-scores")

@@ -41,7 +41,9 @@ SENSITIVE_ENDINGS = {
 # Last words that leave the meaning of a name as it is, as in `password_value`.
 NEUTRAL_ENDINGS = frozenset({"value", "str", "string", "hex", "prod", "dev", "old", "new"})
 
-_PLACEHOLDER = re.compile(r"(?i)\$\{?\w+\}?|\{\{.*\}\}|<.*>|%\(\w+\)s|(your|example|dummy)[-_ ].*|change[-_]?me|none|null|true|false")
+_PLACEHOLDER = re.compile(
+    r"(?i)\$\{?\w+\}?|\{\{.*\}\}|<.*>|%\(\w+\)s|(your|example|dummy)[-_ ].*|change[-_]?me|none|null|true|false"
+)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _ASSIGNING_LINE = re.compile(r"(?m)^[^\n:=]*+[:=](?:[^\n]*[+\\(][ \t\r]*\n)*[^\n]*")
 _TOKEN = re.compile(
@@ -170,7 +172,8 @@ def _assigned_literals(text: str) -> list[Finding]:
                 sinks[source] = max(sinks[source], (weight, False, name))
             kind = "literal" if direct else "constant"
             found += [
-                Finding(kind, start, start + len(value), name, weight * _plausibility(value)) for _, value, start in literals
+                Finding(kind, start, start + len(value), name, weight * _plausibility(value))
+                for _, value, start in literals
             ]
     return found
 

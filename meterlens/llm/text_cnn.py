@@ -5,6 +5,7 @@ inflected forms share what is learned. Filters of several widths slide over the
 greatest response of each is kept, and a logistic unit turns these into a score.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import compress
 from typing import NamedTuple
@@ -60,7 +61,7 @@ class TextCnn(NamedTuple):
         return np.where(self.buckets[at] == buckets, at, 0).astype(np.int32)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
-        """The response of each filter at each word. Narrower filters are padded with zeros, as is the end of the text."""
+        """The response of each filter at each word. Narrow filters and the end of the text are padded with zeros."""
         reach, filters, dimensions = self.kernels.shape
         responses, *later = (self.kernels.reshape(-1, dimensions) @ vectors.T).reshape(reach, filters, -1)
         for shift, part in enumerate(later, 1):
@@ -161,7 +162,7 @@ def _distinct_examples(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.nda
     return examples, np.array(kept_labels, bool)
 
 
-def _evidence(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(features: Iterable[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that occur in several examples, after a 0, and from 0 to 1 how far each raises the share of label 1.
 
     The share is taken at its lower confidence bound (Wilson's, at three deviations), so chance counts for little.
@@ -196,7 +197,8 @@ def _initial_network(
         weights=np.full(len(widths), 12 / len(widths)),
         bias=np.array([-3.0]),
     )
-    pairs, together = _evidence([np.stack([own[:, 0], np.append(own[1:, 0], np.uint32(0))], 1).view(np.uint64)[:, 0] for own in examples], labels)
+    neighbours = (np.stack([own[:, 0], np.append(own[1:, 0], np.uint32(0))], axis=1) for own in examples)
+    pairs, together = _evidence((pair.view(np.uint64).ravel() for pair in neighbours), labels)
     members = network.rows(pairs.astype(np.uint64).view(np.uint32).reshape(-1, 2))
     network.embeddings[:, 0] = 2 * alone
     for place, kernel in enumerate(network.kernels[:2]):

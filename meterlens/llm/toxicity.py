@@ -33,7 +33,9 @@ def fit_toxicity(
     are ignored, and a document with several labels is toxic if any says so.
     """
     known = _known(labels)
-    toxic, clean = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(examples_per_label) for label in (True, False))
+    toxic, clean = (
+        known.where(kind).orderBy(F.xxhash64("doc_id")).limit(examples_per_label) for kind in ("toxic", "NOT toxic")
+    )
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         drawn = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
         drawn = scratch.table(drawn.select(F.xxhash64("text", "doc_id").alias("turn"), "text", "toxic").distinct())
@@ -57,7 +59,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
     """
     step = F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("step")
     labelled = scored.select("doc_id", "lang", step).join(_known(labels), "doc_id")
-    counts = labelled.groupBy("lang", "step").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    counts = labelled.groupBy("lang", "step").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
+    )
     rejected = F.col("step") >= F.col("cut")
     outcomes = (
         counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_BINS - 1))))
@@ -70,8 +74,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
             ).alias("f1"),
         )
     )
-    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("cut") - DEFAULT_THRESHOLD * _BINS), "cut")
-    best = outcomes.where(F.col("examples") >= min_examples).withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
+    off_default = F.abs(F.col("cut") - DEFAULT_THRESHOLD * _BINS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("f1"), off_default, "cut"))
+    best = outcomes.where(F.col("examples") >= min_examples).withColumn("rank", rank).where("rank = 1")
     return keep(best.select("lang", (F.col("cut") / _BINS).alias("threshold")), "thresholds")
 
 
@@ -89,7 +94,8 @@ def drop_toxic(docs: DataFrame, network: TextCnn, thresholds: DataFrame) -> Data
 
 
 def _known(labels: DataFrame) -> DataFrame:
-    return labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"))
+    by_document = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
+    return by_document.agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"))
 
 
 def _score(docs: DataFrame, network: TextCnn) -> Column:
@@ -104,5 +110,6 @@ def _score(docs: DataFrame, network: TextCnn) -> Column:
 
 def _with_threshold(docs: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
     lang = private_name()
-    joined = docs.join(thresholds.select("lang", "threshold").toDF(lang, name), F.col("lang").eqNullSafe(F.col(lang)), "left")
+    by_language = thresholds.select("lang", "threshold").toDF(lang, name)
+    joined = docs.join(by_language, F.col("lang").eqNullSafe(F.col(lang)), "left")
     return joined.withColumn(name, F.coalesce(name, F.lit(DEFAULT_THRESHOLD))).drop(lang)

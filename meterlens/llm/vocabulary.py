@@ -43,7 +43,7 @@ class WordCounts(NamedTuple):
 
 
 def word_blocks(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Cut documents into blocks, each with its distinct `words`, their training `counts`, and `tokens` that index them."""
+    """Cut documents into blocks: their distinct `words`, the training `counts` of these, and `tokens` as indexes."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

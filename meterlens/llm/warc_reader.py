@@ -29,7 +29,14 @@ GZIP_BITS = 16 + zlib.MAX_WBITS
 SPLIT_BYTES = 4 << 20
 
 _ENTRIES = pa.schema(
-    {"path": pa.string(), "url": pa.string(), "mime": pa.string(), "offset": pa.int64(), "length": pa.int64(), "problem": pa.string()}
+    {
+        "path": pa.string(),
+        "url": pa.string(),
+        "mime": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+        "problem": pa.string(),
+    }
 )
 _RECORDS = pa.schema(
     {
@@ -149,7 +156,8 @@ def _entries(path: str) -> Iterator[dict]:
                 if member.method == zip_directory.STORED and re.search(r"\.warc(\.gz)?$", member.name)
             }
             for index in indexes:
-                yield from (_entry(line, warcs) for line in _lines(file, index) if line.strip() and not line.startswith(b"!meta "))
+                lines = (line for line in _lines(file, index) if line.strip() and not line.startswith(b"!meta "))
+                yield from (_entry(line, warcs) for line in lines)
         except _DAMAGE as error:
             yield {"problem": str(error)}
 
@@ -179,7 +187,8 @@ def _adjacent_runs(entries: Iterable[dict], most_bytes: int) -> Iterator[list[di
     """Group entries that follow each other in the file, so that one request fetches them all."""
     run: list[dict] = []
     for entry in entries:
-        joins = run and not (entry["problem"] or run[-1]["problem"]) and entry["offset"] == run[-1]["offset"] + run[-1]["length"]
+        sound = run and not (entry["problem"] or run[-1]["problem"])
+        joins = sound and entry["offset"] == run[-1]["offset"] + run[-1]["length"]
         if run and not (joins and entry["offset"] - run[0]["offset"] < most_bytes):
             yield run
             run = []
@@ -223,7 +232,8 @@ def parse_record(raw: bytes) -> dict:
     if record["record_type"] == "revisit":
         return record
     block = rest[: int(headers["content-length"])]
-    payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.partition(b"\r\n\r\n")[2] if is_http else block
     digest = hashlib.sha1(payload).hexdigest()
     if record["payload_digest"] not in (None, digest):
         raise ValueError("the payload fails its digest")

@@ -61,7 +61,8 @@ def write_packages(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = (page for batch in batches for at in range(0, len(batch), 256) for page in batch.slice(at, 256).to_pylist())
+        parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+        remaining = (page for part in parts for page in part.to_pylist())
         for first in remaining:
             path = f"{folder}/{uuid.uuid4().hex}.wacz"
             n_records = _write_package(path, chain([first], remaining), fetched_at, package_bytes)
@@ -81,7 +82,8 @@ def _write_package(path: str, pages: Iterator[dict], fetched_at: str, package_by
     with file_system.open_output_stream(location, buffer_size=1 << 20) as file, zipfile.ZipFile(file, "w") as package:
         with package.open(_WARC, "w", force_zip64=True) as warc:
             for page in pages:
-                url, revisits = _header_url(page["url"]), page["original"] and page["original"]["page_id"] != page["page_id"]
+                url = _header_url(page["url"])
+                revisits = bool(page["original"]) and page["original"]["page_id"] != page["page_id"]
                 record = zlib.compress(_record(page, revisits, fetched_at), _GZIP_LEVEL, GZIP_BITS)
                 entry = {
                     "url": url,
@@ -103,12 +105,14 @@ def _write_package(path: str, pages: Iterator[dict], fetched_at: str, package_by
             content = "".join(f"{line}\n" for line in lines).encode()
             package.writestr(name, content, zipfile.ZIP_DEFLATED, _GZIP_LEVEL)
             resources.append(_resource(name, hashlib.sha256(content).hexdigest(), len(content)))
-        package.writestr("datapackage.json", json.dumps({"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}))
+        manifest = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
+        package.writestr("datapackage.json", json.dumps(manifest))
     return len(index)
 
 
 def _record(page: dict, revisits: bool, fetched_at: str) -> bytes:
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    size = len(page["payload"])
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     block = http.encode() + (b"" if revisits else page["payload"])
     headers = {
         "WARC-Type": "revisit" if revisits else "response",

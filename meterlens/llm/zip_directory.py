@@ -50,13 +50,14 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
     """The entries of the central directory. A damaged file raises ValueError."""
     directory, at = file.read_at(*_directory_range(file)), 0
     while at < len(directory):
-        flags, method, crc, stored_size, size, name_size, extra_size, comment_size, offset = _CENTRAL.fields(directory, at)
+        fields = _CENTRAL.fields(directory, at)
+        flags, method, crc, stored_size, size, name_size, extra_size, comment_size, offset = fields
         at += _CENTRAL.size
         name = directory[at : at + name_size].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         wide = _zip64_values(directory[at + name_size : at + name_size + extra_size])
-        size, stored_size, offset = [next(wide, value) if value == _OVERFLOWED else value for value in (size, stored_size, offset)]
+        _, stored_size, offset = [next(wide, n) if n == _OVERFLOWED else n for n in (size, stored_size, offset)]
         yield Member(name, method, crc, stored_size, offset)
         at += name_size + extra_size + comment_size
 

@@ -4,9 +4,12 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from meterlens.session import small_frame
+from tests.compare import assert_rows
 
 DOCUMENTS = "doc_id long, text string"
 ODD_TEXTS = [
@@ -30,6 +33,21 @@ def documents(spark, rows, schema=DOCUMENTS):
     return small_frame(spark, rows, schema).coalesce(3)
 
 
+def with_clashing(df, *names):
+    """Add columns whose names an operator uses itself; each holds its name."""
+    return df.withColumns({name: F.lit(name) for name in names})
+
+
+def assert_as_sql(found, sql, folder):
+    """A frame has the columns and rows that SQL gives over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        expected = connection.sql(sql)
+        assert found.columns == expected.columns
+        assert_rows(found, expected.fetchall())
+
+
 def table_rows(folder, name, *columns):
     """The rows of a sample table as tuples."""
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))

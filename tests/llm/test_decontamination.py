@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from meterlens.llm import queries
+from meterlens.llm import queries, queries_sql
 from meterlens.llm.decontamination import drop_contaminated, find_contamination, winnow
-from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, table_rows
+from tests.llm.samples import ODD_TEXTS, assert_as_sql, documents, plan_of, prose, table_rows, with_clashing
 
 ITEMS = "item_id long, text string"
 
@@ -61,7 +61,8 @@ def test_winnowing_keeps_about_two_sevenths_of_the_grams(spark):
 def test_odd_documents_and_items(spark, stored_plans):
     passage = prose(1, 30)
     text = " ".join(passage)
-    items = [(10, text), (10, text), (2, " ".join(passage[5:20])), (None, "nameless item"), (3, "École"), (4, None), (5, "?!")]
+    items = [(10, text), (10, text), (2, " ".join(passage[5:20]))]
+    items += [(None, "nameless item"), (3, "École"), (4, None), (5, "?!")]
     docs = [
         *enumerate(ODD_TEXTS, 100),
         (1, " ".join(prose(2, 200_000) + passage[:10])),
@@ -73,12 +74,13 @@ def test_odd_documents_and_items(spark, stored_plans):
         (None, f"{text} gap {text}"),
     ]
     random.Random(0).shuffle(docs)
-    frame = documents(spark, [(*doc, "a", "b", "c") for doc in docs], "doc_id long, text string, words string, n_hit string, text_hash string")
+    frame = with_clashing(documents(spark, docs), "words", "n_hit", "text_hash")
     found = find_contamination(frame, documents(spark, items, ITEMS))
     assert_as_brute_force(found, docs, items)
     clean = drop_contaminated(frame, documents(spark, items, ITEMS))
     assert clean.columns == frame.columns
-    assert sorted(row.doc_id for row in clean.collect()) == sorted(row[0] for row in brute_force(docs, items) if not row[2])
+    untouched = [doc_id for doc_id, _, hit, _ in brute_force(docs, items) if not hit]
+    assert sorted(row.doc_id for row in clean.collect()) == sorted(untouched)
     assert not re.search("Python|Cartesian|NestedLoop", "".join([*stored_plans, plan_of(found)]))
 
 
@@ -89,9 +91,18 @@ def test_empty_tables(spark):
 
 
 def test_the_query_digests_the_items(spark, data_dir):
-    docs, items = table_rows(data_dir, "documents", "doc_id", "text"), table_rows(data_dir, "benchmark", "item_id", "text")
+    docs = table_rows(data_dir, "documents", "doc_id", "text")
+    items = table_rows(data_dir, "benchmark", "item_id", "text")
+
+    def digest(found):
+        return hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+
     expected = [
-        (doc_id, n, len(hit), len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), bool(hit))
+        (doc_id, n, len(hit), len(found), digest(found), bool(hit))
         for doc_id, n, hit, found in brute_force(docs, items)
     ]
     assert sorted(map(tuple, queries.benchmark_contamination(spark, data_dir).collect())) == sorted(expected)
+
+
+def test_the_query_matches_its_sql(spark, tiny_dir):
+    assert_as_sql(queries.benchmark_contamination(spark, tiny_dir), queries_sql.BENCHMARK_CONTAMINATION, tiny_dir)

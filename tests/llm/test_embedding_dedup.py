@@ -35,7 +35,8 @@ def test_a_crowd_over_many_tiles_is_counted_exactly(spark):
     random = np.random.default_rng(1)
     lone = unit(random.standard_normal((200, 32)))
     crowd = at_cosine(np.repeat(lone[:1], 150, axis=0), 0.945, random)
-    vectors = random.permutation(np.vstack([lone, crowd, crowd[:20], 3 * lone[1:30], at_cosine(lone[30:60], 0.8999, random)]))
+    almost = at_cosine(lone[30:60], 0.8999, random)
+    vectors = random.permutation(np.vstack([lone, crowd, crowd[:20], 3 * lone[1:30], almost]))
     frame = documents(spark, list(enumerate(vectors.tolist())), VECTORS)
     assert result(embedding_duplicates(frame, index=CellIndex(probes=16, tile_rows=24))) == brute_force(vectors)
 
@@ -52,7 +53,7 @@ def test_recall_just_above_the_threshold(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable + unusable), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
+    rows = [*enumerate(unusable + unusable), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300] * 2), (22, [1e-300] * 2)]
     rows += [(23, [1.0, 1.0, 0.0]), (24, [-1.0, -1.0]), (None, [1.0, 1.0])]
     frame = documents(spark, [(*row, "a", "b") for row in rows], f"{VECTORS}, item string, n_links string")
     expected = [(n, 0, n, True) for n in [None, *range(12), 23, 24]] + [(n, 3, 20, n == 20) for n in (20, 20, 21, 22)]

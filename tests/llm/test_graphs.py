@@ -31,7 +31,8 @@ def test_scratch_tables_go_when_the_block_ends(spark):
 def test_a_hot_key_is_dealt_over_many_tasks(spark, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 8000, -1).otherwise(F.col("id")))
-    joined = with_group(rows, "key", "id", F.count("*").alias("size")).withColumn("task", F.spark_partition_id()).collect()
+    sized = with_group(rows, "key", "id", F.count("*").alias("size"))
+    joined = sized.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row.size for row in joined) == {8000: 8000, 1: 1000}
     assert max(Counter(row.task for row in joined).values()) < 2500
 
@@ -45,8 +46,9 @@ def test_the_bitmap_keeps_every_wanted_key_and_few_others(spark):
 def test_components_of_a_long_path_a_clique_and_odd_links(spark, scratch):
     path = random.Random(1).sample(range(-50, 50), 100)
     links = [*zip(path, path[1:]), *combinations(range(100, 110), 2), (201, 200), (200, 201)]
-    found = connected_components(documents(spark, [*links, (300, 300), (None, 301)], "a long, b long"), scratch).collect()
-    assert sorted(map(tuple, found)) == sorted(least_reachable({node for link in links for node in link}, links).items())
+    found = connected_components(documents(spark, [*links, (300, 300), (None, 301)], "a long, b long"), scratch)
+    expected = least_reachable({node for link in links for node in link}, links)
+    assert sorted(found.collect()) == sorted(expected.items())
 
 
 def test_linked_groups_equal_those_of_all_pairs_in_buckets(spark, scratch):

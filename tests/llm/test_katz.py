@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterlens.llm import katz, packets, queries
 from meterlens.llm.katz import Katz
 from meterlens.llm.katz_tables import good_turing
-from tests.llm.samples import ODD_TEXTS, documents, plain_words, table_rows
+from tests.llm.samples import ODD_TEXTS, documents, plain_words, table_rows, with_clashing
 
 BEGIN, END = "<begin >", "<end >"
 
@@ -64,7 +64,8 @@ def plain_model(texts, order):
 def assert_as_plain_model(scores, docs, trained, order):
     describe = plain_model([text for doc_id, text in docs if trained(doc_id)], order)
     expected = sorted((-1 if doc_id is None else doc_id, *describe(text)) for doc_id, text in docs)
-    found = sorted(scores.fillna(-1, "doc_id").select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").collect())
+    columns = "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    found = sorted(scores.fillna(-1, "doc_id").select(*columns).collect())
     np.testing.assert_allclose(found, expected, rtol=1e-7, atol=1e-7)
 
 
@@ -75,7 +76,7 @@ def zipf_documents(count):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 2**40), st.integers(0, 3), st.integers(0, 2**40), st.integers(-(2**50), 2**50))))
+@given(st.lists(st.tuples(*(st.integers(0, most) for most in (2**40, 3, 2**40)), st.integers(-(2**50), 2**50))))
 def test_rows_survive_packing_and_sort_whatever_their_size(rows):
     table = np.array(rows + rows, np.int64).reshape(-1, 4).T
     assert np.array_equal(packets.unpack(packets.pack(table)), table)
@@ -102,15 +103,16 @@ def test_scores_with_hot_grams_small_shards_and_relays(spark):
 
 
 def test_a_stored_model_sums_to_one_after_every_context(spark, tmp_path):
-    """A text's score is P(w | begin) P(end | w); dividing out the second, known from a longer text, leaves the first."""
+    """The probability of a word is that of a text with it, less the factors that other texts reveal."""
     docs = [(n, text.removeprefix("read this first " * 5) + " stop") for n, text in zipf_documents(200)]
     layout = Katz(order=2, waves=1)
     katz.fit_and_score(documents(spark, docs), F.lit(True), layout, str(tmp_path))
     words = sorted({word for _, text in docs for word in text.split()}) + ["unseen"]
     texts = ["", *words, *(f"w0 {word}" for word in words), *(f"unseen {word}" for word in words)]
-    scores = katz.score_documents(documents(spark, list(enumerate(texts))), katz.load_model(spark, str(tmp_path), layout))
+    model = katz.load_model(spark, str(tmp_path), layout)
+    scores = katz.score_documents(documents(spark, list(enumerate(texts))), model)
     p = {texts[row.doc_id]: 10**row.score for row in scores.collect()}
-    # After an unknown word the model falls back on its unigrams, which sum to 1 by construction of the expected values.
+    # After an unknown word the model falls back on its unigrams.
     counts = Counter(word for _, text in docs for word in [*text.split(), END])
     taken = dict(enumerate(good_turing([Counter(counts.values())[r] for r in range(7)])))
     unigram = {word: (count - taken.get(count, 0)) / counts.total() for word, count in counts.items()}
@@ -122,8 +124,8 @@ def test_a_stored_model_sums_to_one_after_every_context(spark, tmp_path):
 
 
 def test_odd_rows(spark):
-    docs = [*enumerate(ODD_TEXTS), (20, "long text " * 100_000), (21, "twice over"), (21, "twice over"), (None, "long unheard of")]
-    frame = documents(spark, [(*doc, "a", "b") for doc in docs], "doc_id long, text string, number string, score string")
+    docs = [*enumerate(ODD_TEXTS), (20, "long text " * 100_000), *[(21, "twice over")] * 2, (None, "long unheard of")]
+    frame = with_clashing(documents(spark, docs), "number", "score")
     scores = katz.fit_and_score(frame, F.col("doc_id") != 5, Katz(waves=1))
     assert_as_plain_model(scores, docs, lambda doc_id: doc_id not in (5, None), 3)
 

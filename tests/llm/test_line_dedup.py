@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm import line_dedup, queries
 from meterlens.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.llm.samples import ODD_TEXTS, documents, edited, least_reachable, plan_of, prose, table_rows
+from tests.llm.samples import ODD_TEXTS, documents, edited, least_reachable, plan_of, prose, table_rows, with_clashing
 
 
 def words_of(line):
@@ -31,7 +31,8 @@ def similar(a, b):
 
 def removable(docs, fuzzy=True):
     """The places (doc_id, line number) that are not the first of their group."""
-    places = {(doc_id, n): words for doc_id, text in sorted(docs) for n, line in enumerate(text.split("\n")) if (words := words_of(line))}
+    lines = (((doc_id, n), line) for doc_id, text in sorted(docs) for n, line in enumerate(text.split("\n")))
+    places = {place: words for place, line in lines if (words := words_of(line))}
     first = {words: place for place, words in reversed(places.items())}
     links = [(first[a], first[b]) for a, b in combinations(first, 2) if similar(a, b)] if fuzzy else []
     winner = least_reachable(first.values(), links)
@@ -62,7 +63,8 @@ def test_edit_similarity_counts_words(spark):
 
 def test_variants_of_a_line_go_but_the_same_words_in_another_order_stay(spark, stored_plans):
     notice = prose(1, 400)
-    docs = [(n, f"{' '.join(prose(n + 10, 30))}\n{' '.join(edited(notice, n))}\nAll rights reserved.") for n in range(40)]
+    parts = ((prose(n + 10, 30), edited(notice, n), ["All rights reserved."]) for n in range(40))
+    docs = [(n, "\n".join(map(" ".join, lines))) for n, lines in enumerate(parts)]
     docs += [(40, " ".join(reversed(notice))), (41, "ALL   rights — reserved!\r\n\n---\nkept\nkept")]
     found = dedup_lines(documents(spark, docs[::-1]))
     assert removed(found) == {(n, line) for n in range(1, 40) for line in (1, 2)} | {(41, 0), (41, 4)}
@@ -72,16 +74,18 @@ def test_variants_of_a_line_go_but_the_same_words_in_another_order_stay(spark, s
 
 
 def test_odd_rows(spark):
-    many_lines, long_line = "\n".join(f"line {n % 100}" for n in range(50_000)), " ".join(f"u{n}" for n in range(70_000))
-    docs = [*enumerate(ODD_TEXTS), (20, many_lines), (21, long_line), (22, long_line + "!"), (30, "twice"), (30, "twice")]
+    many_lines = "\n".join(f"line {n % 100}" for n in range(50_000))
+    long_line = " ".join(f"u{n}" for n in range(70_000))
+    docs = [*enumerate(ODD_TEXTS), (20, many_lines), (21, long_line), (22, long_line + "!"), *[(30, "twice")] * 2]
     docs += [(30, "same id"), (None, "twice\nnameless")]
-    frame = documents(spark, [(*doc, "a", "b") for doc in docs], "doc_id long, text string, line string, n_lines string")
+    frame = with_clashing(documents(spark, docs), "line", "n_lines")
     expected = [*enumerate(ODD_TEXTS), (20, "\n".join(many_lines.split("\n")[:100])), (21, long_line), (30, "twice")]
     expected += [(30, "same id"), (None, "nameless")]
     rows = dedup_lines(frame).collect()
     assert Counter(row[:2] for row in rows) == Counter([*expected, (22, "")])
     assert {row.doc_id: row.n_lines for row in rows}.items() >= {0: 0, 1: 0, 2: 1, 3: 3, 20: 50_000}.items()
-    assert Counter(map(tuple, drop_repeated_lines(frame).collect())) == Counter((*doc, "a", "b") for doc in expected)
+    survivors = drop_repeated_lines(frame).collect()
+    assert Counter(map(tuple, survivors)) == Counter((*doc, "line", "n_lines") for doc in expected)
 
 
 def test_an_empty_table(spark):
@@ -94,5 +98,6 @@ def test_the_query_removes_all_equal_lines_and_only_similar_ones(spark, tiny_dir
     gone = removed(found)
     assert removable(docs, fuzzy=False) < gone <= removable(docs)
     assert {row.doc_id: row.text for row in found.collect()} == {
-        doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc_id, n) not in gone) for doc_id, text in docs
+        doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc_id, n) not in gone)
+        for doc_id, text in docs
     }

@@ -6,9 +6,18 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from meterlens.llm import queries
+from meterlens.llm import queries, queries_sql
 from meterlens.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, signatures
-from tests.llm.samples import ODD_TEXTS, documents, edited, least_reachable, plain_words, prose, table_rows
+from tests.llm.samples import (
+    ODD_TEXTS,
+    assert_as_sql,
+    documents,
+    edited,
+    least_reachable,
+    plain_words,
+    prose,
+    with_clashing,
+)
 
 
 def shingles(text):
@@ -58,12 +67,12 @@ def test_odd_rows(spark):
         (61, "one"),
         (None, other),
     ]
-    frame = documents(spark, [(*doc, "a", "b") for doc in docs], "doc_id long, text string, kept string, item string")
+    frame = with_clashing(documents(spark, docs), "kept", "item")
     expected = brute_force(docs)
     assert result(near_duplicates(frame)) == expected
     survivors = drop_near_duplicates(frame)
     assert survivors.columns == frame.columns
-    assert Counter(row.doc_id for row in survivors.collect()) == Counter(doc_id for doc_id, _, _, kept in expected if kept)
+    assert Counter(row.doc_id for row in survivors.collect()) == Counter(row[0] for row in expected if row[-1])
 
 
 def test_an_empty_table(spark):
@@ -85,6 +94,5 @@ def test_a_greater_miss_probability_prunes_more():
     assert careful < hasty < 0.85 * 64
 
 
-def test_the_query_finds_the_groups_of_the_sample(spark, data_dir):
-    docs = table_rows(data_dir, "documents", "doc_id", "text")
-    assert result(queries.near_duplicate_documents(spark, data_dir)) == brute_force(docs)
+def test_the_query_matches_its_sql(spark, data_dir):
+    assert_as_sql(queries.near_duplicate_documents(spark, data_dir), queries_sql.NEAR_DUPLICATE_DOCUMENTS, data_dir)

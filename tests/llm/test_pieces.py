@@ -28,7 +28,7 @@ def model(model_file):
 
 
 def as_unigram_file(model_file, model, path, byte_fallback=True, tidy_spaces=False):
-    """The same pieces as a unigram model. Scores are rounded, so that the library's 32-bit sums are exact and often tie."""
+    """The same pieces as a unigram model, with scores so rounded that the library's sums are exact and often tie."""
     file = sentencepiece_model_pb2.ModelProto.FromString(Path(model_file).read_bytes())
     file.trainer_spec.model_type, file.trainer_spec.byte_fallback = file.trainer_spec.UNIGRAM, byte_fallback
     file.normalizer_spec.remove_extra_whitespaces = tidy_spaces
@@ -46,7 +46,8 @@ def test_the_trie_finds_every_key_everywhere(keys, text):
     values = {key: number for number, key in enumerate(keys)}
     found = build_trie(values).matches(np.frombuffer(text + b"\xff", np.uint8), np.arange(len(text)))
     spans = [(start, end) for start in range(len(text)) for end in range(start + 1, len(text) + 1)]
-    assert sorted(zip(*found)) == [(start, end, values[text[start:end]]) for start, end in spans if text[start:end] in keys]
+    expected = [(start, end, values[text[start:end]]) for start, end in spans if text[start:end] in keys]
+    assert sorted(zip(*found)) == expected
 
 
 @pytest.mark.parametrize("options", [{}, {"byte_fallback": False}, {"tidy_spaces": True}])
@@ -87,5 +88,6 @@ def test_ids_that_no_text_gives_still_decode(spark, model):
 
 def test_the_library_decodes_the_ids_of_the_query(spark, tiny_dir, model_file):
     library, rows = SentencePieceProcessor(model_file=model_file), queries.sentence_pieces(spark, tiny_dir).collect()
-    assert {row.doc_id: library.decode(row.piece_ids) for row in rows} == dict(table_rows(tiny_dir, "documents", "doc_id", "text"))
+    texts = dict(table_rows(tiny_dir, "documents", "doc_id", "text"))
+    assert {row.doc_id: library.decode(row.piece_ids) for row in rows} == texts
     assert all(row.round_trip and row.n_pieces == len(row.piece_ids) for row in rows)

@@ -12,6 +12,7 @@ from meterlens.llm.secret_scan import PATTERN_KINDS, find_secrets, name_sensitiv
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, table_rows
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+FRAGMENTS = [*"\"'`:= \n+(\\$😀", "ToKen", "api_key", "ſecret", "AKIA", "ABCDEFG0", "0123abcd"]
 
 
 def pattern_spans(text):
@@ -92,7 +93,7 @@ def test_the_last_words_of_a_name_decide():
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from([*"\"'`:= \n+(\\$😀", "ToKen", "api_key", "ſecret", "AKIA", "ABCDEFG0", "0123abcd"]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_pattern_matches_are_exact(parts):
     text = "".join(parts)
     assert [hit[:3] for hit in scan_text(text) if hit.kind in PATTERN_KINDS] == pattern_spans(text)

@@ -71,7 +71,8 @@ def test_odd_rows(spark, network):
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 0), (2, None), (None, 0), (9, 0)]])
 def test_nothing_is_toxic_without_examples_of_both_kinds(spark, labels):
-    fitted = toxicity.fit_toxicity(documents(spark, [(1, "one text"), (2, "another")]), documents(spark, labels, LABELS))
+    docs = documents(spark, [(1, "one text"), (2, "another")])
+    fitted = toxicity.fit_toxicity(docs, documents(spark, labels, LABELS))
     assert list(fitted.score(pa.array(["one text", ""]))) == [0, 0]
 
 
@@ -86,15 +87,17 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatc
 
 def test_each_language_gets_its_own_threshold(spark):
     levels = {"low": (0.05, 0.205), "high": (0.795, 0.95), "even": (0.1, 1.0), None: (0.0, 0.305)}
-    rows = [(lang, scores[toxic], toxic) for lang, scores in levels.items() for toxic in [0, 1] * 6] + [("rare", 0.1, 1)]
-    frame = documents(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    rows = [(lang, scores[toxic], toxic) for lang, scores in levels.items() for toxic in [0, 1] * 6]
+    rows = [(n, *row) for n, row in enumerate([*rows, ("rare", 0.1, 1)])]
+    frame = documents(spark, rows, "doc_id long, lang string, score double, toxic int")
     judged = toxicity.apply_thresholds(frame, toxicity.calibrate_thresholds(frame, frame)).collect()
     assert {row.lang: row.threshold for row in judged} == {"low": 0.2, "high": 0.8, "even": 0.5, None: 0.3, "rare": 0.5}
     assert [row.lang for row in judged if row.rejected != row.toxic] == ["rare"]
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
-    labels, rows = dict(table_rows(data_dir, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, data_dir).collect()
+    labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_scores(spark, data_dir).collect()
     assert len(rows) == len(table_rows(data_dir, "documents", "doc_id"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     outcomes = [row.predicted + labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]

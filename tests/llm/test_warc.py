@@ -11,8 +11,8 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from meterlens.llm import queries, warc_reader, warc_writer, zip_directory
-from tests.llm.samples import ODD_TEXTS, documents, prose, table_rows
+from meterlens.llm import queries, queries_sql, warc_reader, warc_writer, zip_directory
+from tests.llm.samples import ODD_TEXTS, assert_as_sql, documents, prose
 
 PAGES = "page_id long, url string, html string"
 
@@ -47,7 +47,8 @@ def test_the_directory_is_read_as_zipfile_wrote_it(monkeypatch, zip64):
             archive.writestr(name, content, zipfile.ZIP_DEFLATED if name == "packed" else zipfile.ZIP_STORED)
     assert (b"PK\6\6" in buffer.getvalue()) == zip64
     file = pa.BufferReader(buffer.getvalue())
-    assert {member.name: b"".join(zip_directory.read_member(file, member)) for member in zip_directory.members(file)} == contents
+    members = zip_directory.members(file)
+    assert {member.name: b"".join(zip_directory.read_member(file, member)) for member in members} == contents
 
 
 def test_a_member_beyond_four_gigabytes(tmp_path):
@@ -75,9 +76,11 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
     assert Counter((row.page_id, row.payload) for row in records.collect()) == Counter(
         (page_id, None if page_id in revisits else (html or "").encode()) for page_id, _, html in pages
     )
-    resolved = warc_reader.resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    resolved = warc_reader.resolve_revisits(records).select(*columns)
     assert Counter(map(tuple, resolved.collect())) == Counter(
-        (page_id, len((html or "").encode()), sha1(html), "revisit" if page_id in revisits else "response", revisits.get(page_id))
+        (page_id, len((html or "").encode()), sha1(html))
+        + (("revisit", revisits[page_id]) if page_id in revisits else ("response", None))
         for page_id, _, html in pages
     )
     for path in tmp_path.glob("*.wacz"):
@@ -95,9 +98,12 @@ def test_foreign_and_damaged_packages(spark, tmp_path, monkeypatch):
         archive.writestr("archive/one.warc", altered + plain)
         archive.writestr("archive/two.warc.gz", packed)
         archive.writestr("archive/deflated.warc", plain, zipfile.ZIP_DEFLATED)
-        lines = [index_line("plain", "one.warc", len(altered), len(plain)), index_line("packed", "two.warc.gz", "0", len(packed))]
+        lines = [
+            index_line("plain", "one.warc", len(altered), len(plain)),
+            index_line("packed", "two.warc.gz", "0", len(packed)),
+        ]
         archive.writestr("indexes/a.cdx.gz", b"".join(map(gzip.compress, lines)))
-        lines = [index_line("altered", "one.warc", 0, len(altered)), index_line("deflated", "deflated.warc", 0, 9), b"junk"]
+        lines = [index_line("altered", "one.warc", 0, len(altered)), index_line("x", "deflated.warc", 0, 9), b"junk"]
         archive.writestr("indexes/b.cdxj", b"".join(lines))
     with zipfile.ZipFile(tmp_path / "unindexed.zip", "w") as archive:
         archive.writestr("one.warc", plain)
@@ -123,11 +129,5 @@ def test_an_empty_table(spark, tmp_path):
     assert warc_reader.resolve_revisits(warc_reader.read_records(warc_reader.read_index(packages))).collect() == []
 
 
-def test_the_query_describes_every_page(spark, data_dir):
-    pages = sorted(table_rows(data_dir, "pages", "page_id", "html"))
-    last = {html: page_id for page_id, html in pages if len(html.encode()) >= 1000}
-    expected = [
-        (page_id, len(html.encode()), sha1(html), *(("response", None) if last.get(html, page_id) == page_id else ("revisit", last[html])))
-        for page_id, html in pages
-    ]
-    assert sorted(map(tuple, queries.archived_pages(spark, data_dir).collect())) == expected
+def test_the_query_matches_its_sql(spark, data_dir):
+    assert_as_sql(queries.archived_pages(spark, data_dir), queries_sql.ARCHIVED_PAGES, data_dir)
