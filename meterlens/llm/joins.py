@@ -66,13 +66,13 @@ def into_tiles(rows: DataFrame, height: Column, width: Column, left: Column, rig
 
 
 def might_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most rows whose key is not wanted, and none whose key is.
+    """Drop, without a shuffle, most rows whose integer key is not wanted, and none whose key is.
 
     The wanted keys are hashed into a bitmap of fixed size. An exact join has to follow, which then
     moves little; with very many keys the bitmap fills up and that join does all the work.
     """
     slot, bits = private_name(), private_name()
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(F.col(key).cast("long"))
     long_no = F.shiftrightunsigned(hashed, 6).bitwiseAND(_BITMAP_LONGS - 1)
     bit_no = hashed.bitwiseAND(63).cast("int")
     bitmap = wanted.groupBy(long_no.alias(slot)).agg(F.bit_or(_bit(bit_no)).alias(bits))

@@ -32,6 +32,7 @@ BLOCKS = 6
 BLOCK_BITS = 32
 
 _TILE_ROWS = 512
+_LONG_LINE_WORDS = 1024
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Four counters of 16 bits share a long, so one addition counts four bits of a word's hash.
 _LANES = 4
@@ -109,9 +110,25 @@ def simhash(variants: DataFrame, longs: int) -> DataFrame:
 
 
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether two strings, with one character for each word, are within the edit distance that a similarity allows."""
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - min_similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", a, b, allowed) >= 0
+    """Whether two strings, with one character for each word, are within the edit distance that a similarity allows.
+
+    The distance takes quadratic time, so long lines try two bounds of linear cost first. Comparing
+    piece by piece can only overstate the distance, and one edit spoils at most three word triples.
+    """
+    longer = F.greatest(F.length(a), F.length(b))
+    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+    def pieces(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(f".{{1,{_LONG_LINE_WORDS}}}"), 0)
+
+    def triples(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit("(?=(...))."), 1)
+
+    by_piece = F.zip_with(pieces(a), pieces(b), lambda x, y: F.levenshtein(F.concat_ws("", x), F.concat_ws("", y)))
+    at_most = F.aggregate(by_piece, F.lit(0), lambda total, distance: total + distance)
+    at_least = F.size(F.array_except(triples(a), triples(b))) / 3
+    bounded = F.when(longer > _LONG_LINE_WORDS, F.when(at_least > allowed, False).when(at_most <= allowed, True))
+    return F.coalesce(bounded, F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
 def word_symbols(line: Column) -> Column:

@@ -43,6 +43,12 @@ def removed(df):
     return {(row.doc_id, n) for row in df.select("doc_id", "removed_lines").collect() for n in row.removed_lines}
 
 
+def verdicts(spark, pairs):
+    frame = documents(spark, [(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string")
+    coded = frame.withColumns({name: line_dedup.word_symbols(F.col(name)) for name in "ab"})
+    return [verdict for (verdict,) in coded.select(line_dedup.edit_similar(coded.a, coded.b, 0.8)).collect()]
+
+
 def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     lines = [(n, " ".join(prose(n, size, vocabulary=10**6) * 2)) for n, size in enumerate([1, 2, 3, 40, 301, 30_000])]
     frame = documents(spark, lines, "item long, line string")
@@ -55,10 +61,15 @@ def test_each_bit_is_the_majority_of_the_distinct_words(spark):
 
 def test_edit_similarity_counts_words(spark):
     pairs = [(prose(n, 5 + n % 12, vocabulary=2), prose(-n, 5 + n % 11, vocabulary=2)) for n in range(1, 500)]
-    frame = documents(spark, [(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string")
-    verdict = line_dedup.edit_similar(line_dedup.word_symbols(F.col("a")), line_dedup.word_symbols(F.col("b")), 0.8)
     expected = [similar(a, b) for a, b in pairs]
-    assert [row[0] for row in frame.select(verdict).collect()] == expected and any(expected)
+    assert verdicts(spark, pairs) == expected and any(expected)
+
+
+def test_very_long_lines_are_decided_by_bounds_or_else_exactly(spark):
+    huge, long = prose(1, 200_000), prose(2, 4000)
+    pairs = [(huge, ["first", *edited(huge, 7, 150_000)]), (huge, prose(3, 200_000))]
+    pairs += [(long, long[800:]), (long, long[801:])]
+    assert verdicts(spark, pairs) == [True, False, True, False]
 
 
 def test_variants_of_a_line_go_but_the_same_words_in_another_order_stay(spark, stored_plans):
