@@ -19,16 +19,17 @@ NEAR_COPIES = minhash.MinHash(threshold=0.8, bands=42, band_rows=6)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that reach the toxicity threshold of their language, as learned from the table `labels`."""
-    labels = training_labels(spark, data_dir)
-    network = toxicity.fit_toxicity(docs, labels)
-    labelled = toxicity.score_toxicity(might_match(docs, labels, "doc_id"), network)
+    """Drop documents that reach the toxicity threshold of their language, as learned from the labelled corpus."""
+    corpus, labels = corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    network = toxicity.fit_toxicity(corpus, labels)
+    labelled = toxicity.score_toxicity(might_match(corpus, labels, "doc_id"), network)
     return toxicity.drop_toxic(docs, network, toxicity.calibrate_thresholds(labelled, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of all equal or similar lines, drop documents that lose every line, and recount `n_chars`."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = line_dedup.drop_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in kept.columns else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of the table `benchmark`, or a shorter item whole."""
+    """Drop the documents that hold ten consecutive words of an item of `benchmark`, or a shorter item whole."""
     return decontamination.drop_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
 
 
