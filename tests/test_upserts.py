@@ -80,7 +80,7 @@ def test_merging_winners_first_then_losers_then_everything_again(spark, odd_dir,
         table.seed(load_table(spark, odd_dir, "plant_days"))
         table.merge(part)
     assert_matches_sql(table.read(), MERGE_CLOSINGS_INTO_DAILY, odd_dir)
-    assert spark.read.parquet(f"{table.days.path}/version=4").isEmpty()
+    assert spark.read.schema(table.days.schema).parquet(f"{table.days.path}/version=4").isEmpty()
     in_catalog = f"({DAILY_CLOSING_ROWS}) SEMI JOIN meters USING (sheet)"
     undated = f"SELECT plant_id, row_no FROM {in_catalog} WHERE reading_date IS NULL"
     assert_matches_sql(table.quarantine.read().select("plant_id", "row_no"), undated, odd_dir)
