@@ -81,7 +81,7 @@ class TextCnn(NamedTuple):
         return pooled
 
 
-def train_cnn(texts: pa.Array, labels: np.ndarray, settings: Training = Training()) -> TextCnn:
+def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, settings: Training = Training()) -> TextCnn:
     """Fit all weights by gradient descent on the log loss. Without examples of both labels, every text scores 0."""
     random = np.random.default_rng(settings.seed)
     examples, labels = _distinct_examples(texts, labels)
@@ -89,7 +89,8 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, settings: Training = Training
     if labels.all() or not labels.any():
         return network._replace(bias=np.array([-np.inf]))
 
-    examples = [network.rows(example) for example in examples]
+    for example in examples:
+        example[:] = network.rows(example)
     dense = (network.kernels, network.kernel_bias, network.weights, network.bias)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
     for step in range(1, settings.steps + 1):
@@ -140,14 +141,15 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack([arrays.hash_strings(words), stems], axis=1).astype(np.uint32), which, offsets
 
 
-def _distinct_examples(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def _distinct_examples(texts: pa.ChunkedArray, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The buckets and labels of the texts that have words and are no near copy of an earlier one with that label.
 
     Copies would make every rare word of one text look like evidence for its label.
     """
     hashed = (
         buckets[which[start:end]]
-        for buckets, which, offsets in map(_hashed_words, arrays.slices(texts))
+        for chunk in texts.chunks
+        for buckets, which, offsets in map(_hashed_words, arrays.slices(chunk, 1 << 20))
         for start, end in zip(offsets, offsets[1:])
     )
     seen, examples, kept_labels = set(), [], []
@@ -162,17 +164,21 @@ def _distinct_examples(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.nda
     return examples, np.array(kept_labels, bool)
 
 
+def _without_repeats(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.append(ordered[1:] != ordered[:-1], True)]
+
+
 def _evidence(features: Iterable[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that occur in several examples, after a 0, and from 0 to 1 how far each raises the share of label 1.
 
     The share is taken at its lower confidence bound (Wilson's, at three deviations), so chance counts for little.
     """
-    present = [own[np.append(own[1:] != own[:-1], True)] for own in map(np.sort, features)]
-    zeros = np.zeros(2, np.uint32)
-    distinct, n = np.unique(np.concatenate([zeros, *present]), return_counts=True)
-    distinct, n = distinct[n > 1], n[n > 1]
-    with_label = np.sort(np.concatenate([zeros[:0], *compress(present, labels)]))
-    hits = np.searchsorted(with_label, distinct, side="right") - np.searchsorted(with_label, distinct)
+    present = [np.zeros(2, np.uint32), *(_without_repeats(np.sort(own)) for own in features)]
+    with_label, present = np.concatenate([present[0][:0], *compress(present[1:], labels)]), np.concatenate(present)
+    with_label.sort()
+    present.sort()
+    distinct = _without_repeats(present[1:][present[1:] == present[:-1]])
+    n, hits = (among.searchsorted(distinct, "right") - among.searchsorted(distinct) for among in (present, with_label))
     lower_bound = (hits + 4.5 - 3 * np.sqrt(hits * (n - hits) / n + 2.25)) / (n + 9)
     usual = labels.sum() / (len(labels) + 1)
     return distinct, np.maximum(lower_bound - usual, 0) / (1 - usual)

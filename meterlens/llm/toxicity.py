@@ -42,8 +42,8 @@ def fit_toxicity(
         sizes = drawn.select("turn", F.octet_length("text").alias("size")).where(F.col("size") <= sample_bytes)
         sizes = sizes.orderBy("turn").limit(2 * examples_per_label).toArrow()
         fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= sample_bytes).select(["turn"])
-        sample = drawn.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "turn").toArrow().sort_by("turn")
-    return train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+        sample = drawn.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "turn").orderBy("turn").toArrow()
+    return train_cnn(sample["text"], sample["toxic"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, network: TextCnn) -> DataFrame:

@@ -22,7 +22,8 @@ def examples(count, first=0):
 
 @pytest.fixture(scope="module")
 def network():
-    return text_cnn.train_cnn(*examples(900))
+    texts, labels = examples(900)
+    return text_cnn.train_cnn(pa.chunked_array([texts]), labels)
 
 
 def test_wide_filters_learn_a_phrase(network):
