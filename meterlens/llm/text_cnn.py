@@ -30,7 +30,8 @@ class Training:
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 250
+    epochs: int = 3
+    max_steps: int = 250
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
@@ -93,11 +94,12 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, settings: Training = T
         example[:] = network.rows(example)
     dense = (network.kernels, network.kernel_bias, network.weights, network.bias)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
-    for step in range(1, settings.steps + 1):
+    steps = min(settings.max_steps, settings.epochs * len(examples) // settings.batch_size)
+    for step in range(1, steps + 1):
         batch = random.integers(len(examples), size=settings.batch_size)
         thinned = [examples[i] * (random.random(examples[i].shape, np.float32) >= settings.word_dropout) for i in batch]
         (of_kernels, *others), rows, of_rows = gradients(network, thinned, labels[batch])
-        slowing = min(1, 2 * (1 - step / settings.steps))
+        slowing = min(1, 2 * (1 - step / steps))
         # Plain steps for embeddings, as adaptive ones would let rare words memorise their texts; Adam for the rest.
         np.subtract.at(network.embeddings, rows, (settings.embedding_rate * slowing * of_rows).astype(np.float32))
         network.embeddings[0] = 0

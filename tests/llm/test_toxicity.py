@@ -96,10 +96,12 @@ def test_each_language_gets_its_own_threshold(spark):
     assert [row.lang for row in judged if row.rejected != row.toxic] == ["rare"]
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
+def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
+    # The smaller samples hold out too few toxic texts to measure anything.
+    data_dir = str(data_root / "sf0.1")
     labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert len(rows) == len(table_rows(data_dir, "documents", "doc_id"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     outcomes = [row.predicted + labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
-    assert 2 * outcomes.count(2) / sum(outcomes) >= 0.85
+    assert 2 * outcomes.count(2) / sum(outcomes) >= 0.9
