@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.sources.workspace import run_folder, store
+from meterlens.sources.workspace import run_folder
 
 BATCH_BYTES = 6 << 20
 # While a table is written, Python tasks get small batches, and afterwards its shuffle files are deleted at once.
@@ -83,13 +83,14 @@ def _frugally(spark: SparkSession) -> Iterator[None]:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a frame as Parquet, free the shuffle files that made it, and return the stored table.
+    """Write a frame as Parquet to a new path, free the shuffle files that made it, and return the stored table.
 
     This cuts lineage in a way that outlives any executor, and tells Spark the table's true size,
     by which it chooses between broadcasting and shuffling it.
     """
     with _frugally(df.sparkSession):
-        return store(df, path)
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:

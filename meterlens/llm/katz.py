@@ -58,7 +58,7 @@ class KatzModel:
 
 
 def fit_and_score(docs: DataFrame, train: Column, settings: Katz = Katz(), folder: str | None = None) -> DataFrame:
-    """Learn from the documents where `train` is true, and score all of them. The model stays in `folder`, if given.
+    """Learn from the documents where `train` is true, and score all. The model stays in a new `folder`, if given.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. The
     result has one row per input row and only these columns: `doc_id`, `trained`, `n_tokens`, `n_known`

@@ -49,7 +49,8 @@ def write_packages(
     a null id is less than any other. Null html is an empty payload, and a null url is written empty.
 
     Every task attempt writes files of its own, and only those of successful attempts enter the list,
-    which is kept in `folder/packages`. Read by that list, and lost executors cause no duplicates.
+    which goes to `folder/packages` and must not be there yet. Read by that list, and lost executors
+    cause no duplicates.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = spread(pages).select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))

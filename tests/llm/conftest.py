@@ -1,19 +1,19 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from meterlens.llm import frames
 from tests.llm.samples import plan_of
 
 
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The plans of all intermediate tables that are written during a test."""
-    plans, store = [], frames.store
+    plans, write = [], DataFrameWriter.parquet
 
-    def recording(df, path):
-        plans.append(plan_of(df))
-        return store(df, path)
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
 
-    monkeypatch.setattr(frames, "store", recording)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
