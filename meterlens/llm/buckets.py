@@ -27,8 +27,8 @@ def linked_groups(
 ) -> DataFrame:
     """`(item, component)` for every item that is linked with another, the component being the least item reachable.
 
-    `items` has the columns `item` (a unique long), `sketch`, `buckets` (an array) and `load`,
-    the share of one side of a tile that the item fills.
+    `items` has the columns `item` (a unique long), `sketch`, `buckets` (its key in each hash table,
+    or null) and `load`, the share of one side of a tile that the item fills.
 
     `contents` turns some rows of `items` into `(item, content)`. It is asked once, for the items that
     share a bucket.
@@ -37,7 +37,8 @@ def linked_groups(
     tile, it holds each `left` row against each `right` row of greater `rank`, and returns pairs of
     nodes `(a, b)` that connect the similar ones.
     """
-    in_buckets = items.select("item", "load", F.explode("buckets").alias("bucket"))
+    keyed = items.select("item", "load", F.posexplode("buckets").alias("table", "key")).where("key IS NOT NULL")
+    in_buckets = keyed.select("item", "load", F.xxhash64("table", "key").alias("bucket"))
     about_bucket = F.min("item").alias("hub"), F.count("*").alias("size"), F.ceil(F.sum("load")).alias("parts")
     members = scratch.table(with_group(in_buckets, "bucket", "item", *about_bucket, having=F.col("size") > 1))
     suspects = scratch.table(items.drop("buckets").join(members, "item", "left_semi"))

@@ -1,15 +1,14 @@
 """Remove lines that repeat across a corpus, also where they differ a little.
 
 Lines are normalised, and equal ones collapse into one variant before anything else moves. Each
-variant gets a SimHash (Charikar, 2002) of its distinct words, cut into blocks. By the pigeonhole
-principle, two hashes that differ in fewer bits than there are blocks share a block (Manku, Jain and
-Das Sarma, 2007); less similar ones often do too. Variants that share a block are linked if their edit
-similarity is high enough, and of each connected group only the first occurrence stays.
+variant gets a SimHash (Charikar, 2002) of its distinct words, cut into blocks. Variants that share a
+block are linked if their edit similarity is high enough, and of each connected group only the first
+occurrence stays.
 
 Only DataFrame functions are used.
 """
 
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,36 +26,57 @@ from meterlens.llm.frames import (
 )
 from meterlens.llm.joins import only_wanted, salted_join, salts_used, with_group
 
-MIN_SIMILARITY = 0.8
-BLOCKS = 6
-BLOCK_BITS = 32
-
 _TILE_ROWS = 512
 _LONG_LINE_WORDS = 1024
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# What lies between two words, unless it is the single space that it would be replaced by.
+_GAP = r"[^\p{L}\p{M}\p{N}](?:[^\p{L}\p{M}\p{N}]++|(?<! ))"
 # Four counters of 16 bits share a long, so one addition counts four bits of a word's hash.
 _LANES = 4
 _LANE_BITS = 16
 _LANE_ONES = sum(1 << _LANE_BITS * lane for lane in range(_LANES))
-_LANE_MAX = (1 << _LANE_BITS - 1) - 1
+_COUNT_BITS = 14
+_LANE_MAX = (1 << _COUNT_BITS) - 1
+# A byte of a word's hash decides whether it votes in a sparse block. At most this many of its values say yes.
+_MOST_VOTING = 180
+
+
+@dataclass(frozen=True)
+class SimHash:
+    """What links two lines, and how candidates are found.
+
+    By the pigeonhole principle, two hashes that differ in fewer bits than they have blocks share a
+    block (Manku, Jain and Das Sarma, 2007). All words vote on the first `blocks`, so one edit of a short
+    line often flips bits in each. On the `sparse_blocks` that follow, only about `sparse_voters` words,
+    chosen by hash, vote, and most edits leave one of these untouched.
+
+    Chance collisions grow with the square of the distinct lines. For billions of them, raise
+    `block_bits` to 64, and the voters too.
+    """
+
+    min_similarity: float = 0.8
+    blocks: int = 3
+    block_bits: int = 32
+    sparse_blocks: int = 4
+    sparse_voters: int = 12
 
+    def __post_init__(self) -> None:
+        if self.block_bits not in range(_LANES, 65, _LANES) or self.sparse_blocks > 8:
+            raise ValueError("block_bits must be a multiple of 4 up to 64, and sparse_blocks at most 8")
 
-def dedup_lines(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+
+def dedup_lines(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Remove repeated lines from `text`, and add `n_lines` (before) and `removed_lines` (numbers from 0).
 
     A line is compared by its lower-cased runs of letters and digits. The edit similarity of two lines
     is 1 less the words to insert, delete or replace over the words of the longer. The occurrence that
-    stays has the least `doc_id`, then the least line number. Chance collisions grow with the square of
-    the distinct lines over 2^`block_bits`, so use up to 64 bits for billions of lines.
+    stays has the least `doc_id`, then the least line number.
 
     Lines without a letter or digit always stay, as do null and empty texts; a text that loses every
     line becomes empty. Rows with the same id and text count as one document, and one of them is
     returned. A null id comes after all others, and different texts under one id are ordered by a hash.
     """
     docs, found = distinct_documents(docs), private_name()
-    removals = _removals(docs, min_similarity, blocks, block_bits)
+    removals = _removals(docs, method)
     removed, lines = F.col(found)["lines"], F.split(text_or_empty(), "\n")
     return join_documents(docs, removals, "left", found).withColumns(
         {
@@ -67,12 +87,10 @@ def dedup_lines(
     ).drop(found)
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """`dedup_lines` as a filter: the same columns, without documents that lose all but blank lines."""
     docs, found = distinct_documents(docs), private_name()
-    removals = _removals(docs, min_similarity, blocks, block_bits)
+    removals = _removals(docs, method)
     removed = F.col(found)["lines"]
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without(F.split("text", "\n"), removed))
     rewritten = join_documents(docs, removals, "left", found).withColumn("text", F.explode(F.array(text)))
@@ -81,32 +99,44 @@ def drop_repeated_lines(
 
 def normalise(line: Column) -> Column:
     """The lower-cased words of a line, joined by single spaces."""
-    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), " ")
+    return F.trim(F.regexp_replace(F.lower(line), _GAP, " "))
 
 
-def simhash(variants: DataFrame, longs: int) -> DataFrame:
-    """`(item, sketch)` for rows `(item, line)`: each bit of the sketch is the majority vote of the distinct words.
+def simhash(variants: DataFrame, method: SimHash) -> DataFrame:
+    """`(item, blocks)` for rows `(item, line)`: each bit of a block is the majority vote of distinct words.
 
-    A line with more distinct words than a counter holds gets a row for each such stretch of them.
+    A sparse block with under two thirds of its voters would match unrelated lines, and is null. A
+    line with more distinct words than a counter holds gets a row for each such stretch of them.
     """
-    words = variants.select("item", F.posexplode(F.array_distinct(F.split("line", " "))).alias("at", "word"))
-    hashed = words.select("item", "at", *(F.xxhash64("word", F.lit(n)).alias(f"hash_{n}") for n in range(longs)))
-    counters = [
-        F.expr(f"sum(shiftright(hash_{n}, {bit}) & {_LANE_ONES})").alias(f"votes_{n}_{bit}")
-        for n in range(longs)
-        for bit in range(_LANE_BITS)
-    ]
-    stretch = F.expr(f"at div {_LANE_MAX}").alias("stretch")
-    votes = hashed.groupBy("item", stretch).agg(F.count("*").alias("n"), *counters)
-    # With this bias, the top bit of a counter tells whether more than half of the words voted for it.
-    biased = votes.withColumn("bias", F.expr(f"({_LANE_MAX} - n div 2) * {_LANE_ONES} + {-1 << 63}"))
+    distinct = variants.select("item", F.array_distinct(F.split("line", " ")).alias("words"))
+    voting = F.least(F.ceil(256 * method.sparse_voters / F.size("words")), F.lit(_MOST_VOTING))
+    words = distinct.withColumn("voting", voting).select("*", F.posexplode_outer("words").alias("at", "word"))
+    sparse = [f"(shiftright(hash, {8 * n}) & 255) < voting" for n in range(method.sparse_blocks)]
+    voters = ["true"] * method.blocks + sparse
+    ballots = {f"ballot_{n}": F.expr(f"if({votes}, xxhash64(hash, {n}), 0)") for n, votes in enumerate(voters)}
 
-    def majority(n: int) -> Column:
-        totals = (f"(votes_{n}_{bit} + bias) ^ {-1 << 63}" for bit in range(_LANE_BITS))
-        tops = (f"shiftright({total}, {_LANE_BITS - 1}) & {_LANE_ONES}" for total in totals)
-        return F.expr(" | ".join(f"shiftleft({top}, {bit})" for bit, top in enumerate(tops)))
+    def tally(n: int) -> Column:
+        counters = (f"sum(shiftright(ballot_{n}, {bit}) & {_LANE_ONES})" for bit in range(method.block_bits // _LANES))
+        turnout = "count(*)" if n < method.blocks else f"sum(int(ballot_{n} != 0))"
+        return F.expr(f"struct({turnout} AS n, array({', '.join(counters)}) AS counters)")
 
-    return biased.select("item", "stretch", F.array(*map(majority, range(longs))).alias("sketch"))
+    def majority(votes: Column, number: Column) -> Column:
+        # With this bias, a counter carries into the next bit if more than half of the voters raised it.
+        bias = (_LANE_MAX - F.shiftright(votes["n"], 1)) * _LANE_ONES
+
+        def push(bits: Column, counters: Column) -> Column:
+            tops = F.shiftright(counters + bias, _COUNT_BITS).bitwiseAND(_LANE_ONES)
+            return F.shiftleft(bits, 1).bitwiseOR(tops)
+
+        counts = (number < method.blocks) | (3 * votes["n"] >= 2 * method.sparse_voters)
+        return F.when(counts, F.aggregate(votes["counters"], F.lit(0).cast("long"), push))
+
+    stretch = F.expr(f"at div {_LANE_MAX}").alias("stretch")
+    by_line = words.withColumn("hash", F.xxhash64("word")).withColumns(ballots).groupBy("item", stretch)
+    tallies = by_line.agg(F.array(*map(tally, range(len(voters)))).alias("tallies"))
+    # Exploding a single row keeps the lambdas out of the aggregate, which they would bar from code generation.
+    apart = tallies.select("item", F.explode(F.array("tallies")).alias("tallies"))
+    return apart.select("item", F.transform("tallies", majority).alias("blocks"))
 
 
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
@@ -146,17 +176,15 @@ def _without(lines: Column, removed: Column) -> Column:
     return F.array_join(F.map_values(kept), "\n")
 
 
-def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: int) -> DataFrame:
+def _removals(docs: DataFrame, method: SimHash) -> DataFrame:
     """A stored table of the `lines` that each document loses."""
-    if 64 % block_bits:
-        raise ValueError("block_bits must divide 64")
     with Scratch(docs.sparkSession, "lines") as scratch:
         raw = spread(docs).select(*document_key(), "text").select(
             "doc_id", "text_hash", F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "raw")
         )
         normalised = raw.withColumn("line", normalise(F.col("raw"))).withColumn("item", F.xxhash64("line")).drop("raw")
         lines = scratch.table(normalised).where(F.col("item") != F.xxhash64(F.lit("")))
-        groups = _similar_variants(lines, min_similarity, blocks, block_bits, scratch)
+        groups = _similar_variants(lines, method, scratch)
 
         place = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash", "line_no")
         occurrences = lines.select("item", place.alias("place"))
@@ -172,33 +200,28 @@ def _removals(docs: DataFrame, min_similarity: float, blocks: int, block_bits: i
         return keep(losers.groupBy("doc_id", "text_hash").agg(lost), "removed-lines")
 
 
-def _similar_variants(
-    lines: DataFrame, min_similarity: float, blocks: int, block_bits: int, scratch: Scratch
-) -> DataFrame:
+def _similar_variants(lines: DataFrame, method: SimHash, scratch: Scratch) -> DataFrame:
     """`(item, component)` for the distinct normalised lines that are linked with others."""
-    longs = math.ceil(blocks * block_bits / 64)
 
     def variants(rows: DataFrame) -> DataFrame:
         return rows.select("item", "line").dropDuplicates(["item"])
 
-    def block(number: int) -> Column:
-        long_no, shift = divmod(number * block_bits, 64)
-        bits = F.shiftrightunsigned(F.shiftleft(F.col("sketch")[long_no], shift), 64 - block_bits)
-        return F.xxhash64(F.lit(number), bits)
-
     def link(tiles: DataFrame) -> DataFrame:
-        # Unrelated lines differ in half of the bits outside the shared block, similar ones in far fewer.
-        distance = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(longs))
-        near = F.expr(f"a.rank < b.rank AND {distance} <= {64 * longs // 4}")
+        # Unrelated lines differ in almost half of the bits, similar ones in a fifth or fewer.
+        distance = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(method.blocks))
+        near = F.expr(f"a.rank < b.rank AND {distance} <= {method.blocks * method.block_bits // 3}")
         pairs = tiles.where(F.col("left")).alias("a").join(tiles.where(F.col("right")).alias("b"), ["bucket", "tile"])
-        similar = F.when(near, edit_similar(F.col("a.content"), F.col("b.content"), min_similarity))
+        similar = F.when(near, edit_similar(F.col("a.content"), F.col("b.content"), method.min_similarity))
         return pairs.where(similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
     def contents(suspects: DataFrame) -> DataFrame:
         wanted = variants(only_wanted(lines, suspects, "item"))
         return wanted.select("item", word_symbols(F.col("line")).alias("content"))
 
-    sketches = scratch.table(simhash(variants(lines), longs))
-    buckets = F.array(*map(block, range(blocks)))
-    items = sketches.withColumns({"buckets": buckets, "load": F.lit(1 / _TILE_ROWS)})
+    items = scratch.table(simhash(variants(lines), method)).select(
+        "item",
+        F.slice("blocks", 1, method.blocks).alias("sketch"),
+        F.col("blocks").alias("buckets"),
+        F.lit(1 / _TILE_ROWS).alias("load"),
+    )
     return linked_groups(items, contents, link, scratch)

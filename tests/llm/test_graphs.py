@@ -53,7 +53,7 @@ def test_components_of_a_long_path_a_clique_and_odd_links(spark, scratch):
 
 def test_linked_groups_equal_those_of_all_pairs_in_buckets(spark, scratch):
     source = random.Random(2)
-    rows = [(item, source.randrange(900), [0, source.randrange(1, 20)][item % 3 == 0 :]) for item in range(150)]
+    rows = [(item, source.randrange(900), [source.randrange(1, 20), 0][: 1 + item % 3]) for item in range(150)]
     links = [(a[0], b[0]) for a, b in combinations(rows, 2) if set(a[2]) & set(b[2]) and abs(a[1] - b[1]) <= 8]
 
     def link(tiles):

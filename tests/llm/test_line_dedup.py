@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from meterlens.llm import line_dedup, queries
-from meterlens.llm.line_dedup import dedup_lines, drop_repeated_lines
+from meterlens.llm.line_dedup import SimHash, dedup_lines, drop_repeated_lines
 from tests.llm.samples import ODD_TEXTS, documents, edited, least_reachable, plan_of, prose, table_rows, with_clashing
 
 
@@ -50,13 +50,22 @@ def verdicts(spark, pairs):
 
 
 def test_each_bit_is_the_majority_of_the_distinct_words(spark):
-    lines = [(n, " ".join(prose(n, size, vocabulary=10**6) * 2)) for n, size in enumerate([1, 2, 3, 40, 301, 30_000])]
+    lines = [(n, " ".join(prose(n, size, vocabulary=10**6) * 2)) for n, size in enumerate([1, 2, 3, 40, 301, 16_000])]
     frame = documents(spark, lines, "item long, line string")
-    hashes = F.transform(F.array_distinct(F.split("line", " ")), lambda word: F.xxhash64(word, F.lit(1)))
-    sketches = {row.item: row.sketch[1] for row in line_dedup.simhash(frame, 2).collect()}
+    hashes = F.transform(F.array_distinct(F.split("line", " ")), lambda word: F.xxhash64(F.xxhash64(word), F.lit(1)))
+    blocks = {row.item: row.blocks[1] for row in line_dedup.simhash(frame, SimHash(block_bits=64)).collect()}
+    # Within each lane of 16 bits, the bits of a block come in reverse order.
+    places = np.arange(64).reshape(4, 16)[:, ::-1].ravel()
     for item, own in frame.select("item", hashes).collect():
         votes = (np.array(own)[:, None] >> np.arange(64) & 1).sum(axis=0)
-        assert list(sketches[item] >> np.arange(64) & 1) == list(2 * votes > len(own))
+        assert list(blocks[item] >> places & 1) == list(2 * votes > len(own))
+
+
+def test_most_lines_with_one_changed_word_are_found(spark):
+    originals = [prose(n, 30 if n < 300 else 60) for n in range(600)]
+    docs = [(n, f"{' '.join(words)}\n{' '.join(edited(words, n % 30))}") for n, words in enumerate(originals)]
+    found = Counter((len(originals[n]), line) for n, line in removed(dedup_lines(documents(spark, docs))))
+    assert set(found) == {(30, 1), (60, 1)} and found[30, 1] > 0.75 * 300 and found[60, 1] > 0.93 * 300
 
 
 def test_edit_similarity_counts_words(spark):
