@@ -37,7 +37,9 @@ def linked_groups(
     tile, it holds each `left` row against each `right` row of greater `rank`, and returns pairs of
     nodes `(a, b)` that connect the similar ones.
     """
-    keyed = items.select("item", "load", F.posexplode("buckets").alias("table", "key")).where("key IS NOT NULL")
+    # Binary fractions add up exactly in any order, so a task that is run again lays out the same tiles.
+    load = (F.ceil(F.col("load") * 2**16) / 2**16).alias("load")
+    keyed = items.select("item", load, F.posexplode("buckets").alias("table", "key")).where("key IS NOT NULL")
     in_buckets = keyed.select("item", "load", F.xxhash64("table", "key").alias("bucket"))
     about_bucket = F.min("item").alias("hub"), F.count("*").alias("size"), F.ceil(F.sum("load")).alias("parts")
     members = scratch.table(with_group(in_buckets, "bucket", "item", *about_bucket, having=F.col("size") > 1))
@@ -77,7 +79,7 @@ def _across_groups(members: DataFrame) -> DataFrame:
             F.count("*").alias("nodes"),
             F.sum("load").alias("total"),
             F.max("load").alias("largest"),
-            F.max_by("node", "load").alias("inside"),
+            F.max_by("node", F.struct("load", "node")).alias("inside"),
             F.bit_or("salts").alias("salts"),
         )
         .where("nodes > 1")
