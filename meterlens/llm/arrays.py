@@ -1,5 +1,7 @@
 """Arrow and NumPy helpers for the work that tasks do on a batch of texts."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,6 +55,13 @@ def by_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int =
     return pa.concat_arrays([work(part) for part in slices(texts, size)])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Allocators keep it otherwise, and the process outlives this work."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def struct_of(**fields) -> pa.StructArray:
     """A struct array from named arrays."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -28,7 +28,7 @@ UNKNOWN_PENALTY = 10.0
 _WORD_END = 0xFF
 # Up to this byte of a word, all words advance together. Few are longer, and a plain loop finishes them.
 _LOCKSTEP = 96
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class PieceModel(NamedTuple):

@@ -5,7 +5,7 @@ inflected forms share what is learned. Filters of several widths slide over the
 greatest response of each is kept, and a logistic unit turns these into a score.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 from typing import NamedTuple
@@ -21,6 +21,8 @@ _STEM_LETTERS = 4
 _STRETCH = 1 << 15
 _PUNCTUATION_TO_SPACE = np.array([b if b > 0x7F or chr(b).isalnum() else arrays.SPACE for b in range(256)], np.uint8)
 _SKETCH_SIZE = 8
+# Features are counted in this many ranges of their hashes, one after the other, to save memory.
+_RANGES = 8
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,8 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, settings: Training = T
     """Fit all weights by gradient descent on the log loss. Without examples of both labels, every text scores 0."""
     random = np.random.default_rng(settings.seed)
     examples, labels = _distinct_examples(texts, labels)
+    del texts
+    arrays.release_memory()
     network, in_use = _initial_network(examples, labels, settings, random)
     if labels.all() or not labels.any():
         return network._replace(bias=np.array([-np.inf]))
@@ -167,23 +171,30 @@ def _distinct_examples(texts: pa.ChunkedArray, labels: np.ndarray) -> tuple[list
 
 
 def _without_repeats(ordered: np.ndarray) -> np.ndarray:
-    return ordered[np.append(ordered[1:] != ordered[:-1], True)]
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _evidence(features: Iterable[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur in several examples, after a 0, and from 0 to 1 how far each raises the share of label 1.
+def _word_pairs(example: np.ndarray) -> np.ndarray:
+    """The buckets of each word and the next as one integer."""
+    return np.stack([example[:-1, 0], example[1:, 0]], axis=1).view(np.uint64).ravel()
+
+
+def _evidence(
+    examples: list[np.ndarray], labels: np.ndarray, features_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Range by range, the features of several examples, and from 0 to 1 how far each raises the share of label 1.
 
     The share is taken at its lower confidence bound (Wilson's, at three deviations), so chance counts for little.
     """
-    present = [np.zeros(2, np.uint32), *(_without_repeats(np.sort(own)) for own in features)]
-    with_label, present = np.concatenate([present[0][:0], *compress(present[1:], labels)]), np.concatenate(present)
-    with_label.sort()
-    present.sort()
-    distinct = _without_repeats(present[1:][present[1:] == present[:-1]])
-    n, hits = (among.searchsorted(distinct, "right") - among.searchsorted(distinct) for among in (present, with_label))
-    lower_bound = (hits + 4.5 - 3 * np.sqrt(hits * (n - hits) / n + 2.25)) / (n + 9)
-    usual = labels.sum() / (len(labels) + 1)
-    return distinct, np.maximum(lower_bound - usual, 0) / (1 - usual)
+    nothing, usual = features_of(np.zeros((0, 2), np.uint32)), labels.sum() / (len(labels) + 1)
+    range_size = np.iinfo(nothing.dtype).max // _RANGES + 1
+    for part in range(_RANGES):
+        present = [_without_repeats(np.sort(own[own // range_size == part])) for own in map(features_of, examples)]
+        anywhere, marked = (np.sort(np.concatenate([nothing, *of])) for of in (present, compress(present, labels)))
+        distinct = _without_repeats(anywhere[1:][anywhere[1:] == anywhere[:-1]])
+        n, hits = (found.searchsorted(distinct, "right") - found.searchsorted(distinct) for found in (anywhere, marked))
+        lower_bound = (hits + 4.5 - 3 * np.sqrt(hits * (n - hits) / n + 2.25)) / (n + 9)
+        yield distinct, np.maximum(lower_bound - usual, 0) / (1 - usual)
 
 
 def _initial_network(
@@ -195,7 +206,8 @@ def _initial_network(
     the telling ones. Three dimensions of an embedding therefore start at the word's evidence: alone,
     and as the first and as the second word of a pair that tells more than its words do.
     """
-    buckets, alone = _evidence([example.ravel() for example in examples], labels)
+    unseen = np.zeros(1, np.uint32), np.zeros(1)
+    buckets, alone = map(np.concatenate, zip(unseen, *_evidence(examples, labels, np.ravel)))
     widths = np.repeat(settings.widths, settings.filters_per_width)
     network = TextCnn(
         buckets,
@@ -205,12 +217,11 @@ def _initial_network(
         weights=np.full(len(widths), 12 / len(widths)),
         bias=np.array([-3.0]),
     )
-    neighbours = (np.stack([own[:, 0], np.append(own[1:, 0], np.uint32(0))], axis=1) for own in examples)
-    pairs, together = _evidence((pair.view(np.uint64).ravel() for pair in neighbours), labels)
-    members = network.rows(pairs.astype(np.uint64).view(np.uint32).reshape(-1, 2))
     network.embeddings[:, 0] = 2 * alone
+    for pairs, together in _evidence(examples, labels, _word_pairs):
+        members = network.rows(pairs.view(np.uint32).reshape(-1, 2))
+        np.maximum.at(network.embeddings, (members, [1, 2]), (together - alone[members].max(axis=1))[:, None])
     for place, kernel in enumerate(network.kernels[:2]):
-        np.maximum.at(network.embeddings[:, 1 + place], members[:, place], together - alone[members].max(axis=1))
         kernel[widths > 1, 1 + place] += 1
     network.kernels[:, :, 0] += 1 / widths
     in_use = (np.arange(max(widths))[:, None] < widths)[:, :, None]

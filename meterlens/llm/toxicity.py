@@ -18,6 +18,7 @@ SAMPLE_BYTES = 48 << 20
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
 _BINS = 100
+_SLICE_BYTES = 1 << 20
 
 
 def fit_toxicity(
@@ -42,8 +43,12 @@ def fit_toxicity(
         sizes = drawn.select("turn", F.octet_length("text").alias("size")).where(F.col("size") <= sample_bytes)
         sizes = sizes.orderBy("turn").limit(2 * examples_per_label).toArrow()
         fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= sample_bytes).select(["turn"])
-        sample = drawn.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "turn").orderBy("turn").toArrow()
-    return train_cnn(sample["text"], sample["toxic"].to_numpy(), settings)
+        sample = drawn.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "turn").orderBy("turn")
+        columns = sample.select("text", "toxic").toArrow().columns
+    # Training gets the only reference to the texts, so they are freed as soon as it has hashed them.
+    network = train_cnn(columns.pop(0), columns.pop().to_numpy(), settings)
+    arrays.release_memory()
+    return network
 
 
 def score_toxicity(docs: DataFrame, network: TextCnn) -> DataFrame:
@@ -103,7 +108,9 @@ def _score(docs: DataFrame, network: TextCnn) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return arrays.by_slices(lambda part: pa.array(TextCnn(*shared.value).score(part)), texts)
+        scores = arrays.by_slices(lambda part: pa.array(TextCnn(*shared.value).score(part)), texts, _SLICE_BYTES)
+        arrays.release_memory()
+        return scores
 
     return score(text_or_empty())
 
