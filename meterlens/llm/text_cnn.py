@@ -32,7 +32,7 @@ class Training:
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    epochs: int = 3
+    epochs: int = 6
     max_steps: int = 250
     batch_size: int = 32
     learning_rate: float = 0.01
