@@ -8,7 +8,7 @@ take their backoff weight and move on to the next.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from meterlens.llm import arrays, katz_tables, vocabulary
 from meterlens.llm.frames import Scratch, keep, write_table
 from meterlens.llm.katz_tables import LOG_UNIT, MAX_DISCOUNTED, Level, close_contexts, discount, fixed_log, good_turing
-from meterlens.llm.packets import Exchange, cells, combine, dealt, pack, row_hashes, run_starts, unpack
+from meterlens.llm.packets import Columns, Exchange, RowsOf, cells, combine, dealt, pack, row_hashes, run_starts, unpack
 from meterlens.llm.vocabulary import WordCounts, block_grams, per_token
 
 # Added to every word's count in the unigram baseline.
 BASE_SMOOTHING = 0.1
 
-RowsOf = Callable[[dict[str, pa.Scalar]], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Katz:
@@ -52,9 +50,9 @@ class KatzModel:
         """Take in the stored table of one order."""
         self.tables[order], self.levels[order] = table, Level.of(table)
 
-    def exchange(self, keys: int, slots: int, slot_of: Callable[[np.ndarray], np.ndarray]) -> Exchange:
-        """An exchange with this model's settings."""
-        return Exchange(keys, slots, slot_of, self.settings.waves, self.settings.fan_out)
+    def exchange(self, order: int, slots: int, slot_of: Callable[[Columns], np.ndarray]) -> Exchange:
+        """An exchange of n-grams. Bigrams take a fraction of the room of longer ones, and go in one wave."""
+        return Exchange(order, slots, slot_of, self.settings.waves if order > 2 else 1, self.settings.fan_out)
 
 
 def fit_and_score(docs: DataFrame, train: Column, settings: Katz = Katz(), folder: str | None = None) -> DataFrame:
@@ -120,9 +118,10 @@ def _count_order(encoded: DataFrame, model: KatzModel, order: int, folder: str)
     unigrams, lower, shards = model.unigrams, model.levels.get(order - 1), _shards(model)
     _, unigram_total, _ = _unigram_law(unigrams)
 
-    def rows_of(block: dict[str, pa.Scalar]) -> np.ndarray:
-        first, *suffix = block_grams(block, order).compress(per_token(block, "train"), axis=1)
-        return np.stack([*suffix, first, np.ones_like(first)])
+    def rows_of(block: dict[str, pa.Scalar]) -> Columns:
+        training = per_token(block, "train")
+        first, *suffix = (column[training] for column in block_grams(block, order))
+        return [*suffix, first, np.ones_like(first)]
 
     def finish(rows: np.ndarray, shard: dict) -> dict:
         counts = rows[-1]
@@ -138,7 +137,8 @@ def _count_order(encoded: DataFrame, model: KatzModel, order: int, folder: str)
     else:
         exchange = model.exchange(order, shards, lambda rows: dealt(row_hashes(rows[:-1]), shards))
     sources, residents = encoded.select("tokens", "lengths", "train"), lower and lower.in_slots(model.tables[order - 1])
-    return exchange.run(sources, rows_of, finish, "rows binary, frequencies array<long>", folder, residents)
+    counting = replace(exchange, combine_early=True)
+    return counting.run(sources, rows_of, finish, "rows binary, frequencies array<long>", folder, residents)
 
 
 def _fit_order(encoded: DataFrame, model: KatzModel, order: int, folder: str) -> DataFrame:
@@ -155,8 +155,9 @@ def _fit_order(encoded: DataFrame, model: KatzModel, order: int, folder: str) ->
         heavy = model.tables[order - 1].select(F.explode("frequent")).toArrow()[0].to_numpy()
     spread = np.sort(np.append(heavy, row_hashes(np.full((order - 1, 1), vocabulary.BEGIN))))
 
-    def rows_of(counted: dict[str, pa.Scalar]) -> np.ndarray:
-        return unpack(counted["rows"].as_py())[[order - 1, *range(order - 1), -3, -2, -1]]
+    def rows_of(counted: dict[str, pa.Scalar]) -> Columns:
+        *suffix, first, lower_counts, lower_totals, counts = unpack(counted["rows"].as_py())
+        return [first, *suffix, lower_counts, lower_totals, counts]
 
     def finish(rows: np.ndarray, slot: dict) -> dict:
         grams, (lower_counts, lower_totals, counts) = rows[:order], rows[order:]
@@ -187,7 +188,7 @@ def _fit_order(encoded: DataFrame, model: KatzModel, order: int, folder: str) ->
 def _log_probabilities(tokens: DataFrame, rows_of: RowsOf, model: KatzModel, order: int, scratch: Scratch) -> DataFrame:
     """Packed partial `sums` (document, log probability) for rows (n-gram, document, occurrences)."""
     if order == 1:
-        return _unigram_log_probabilities(tokens, rows_of, model.unigrams)
+        return scratch.table(_unigram_log_probabilities(tokens, rows_of, model.unigrams))
     level = model.levels[order]
 
     def finish(rows: np.ndarray, shard: dict) -> dict:
@@ -221,9 +222,9 @@ def _unigram_log_probabilities(tokens: DataFrame, rows_of: RowsOf, unigrams: Wor
 def _score_blocks(encoded: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
     order, unigrams = model.settings.order, model.unigrams
 
-    def rows_of(block: dict[str, pa.Scalar]) -> np.ndarray:
+    def rows_of(block: dict[str, pa.Scalar]) -> Columns:
         numbers = per_token(block, "numbers")
-        return np.vstack([block_grams(block, order), numbers, np.ones_like(numbers)])
+        return [*block_grams(block, order), numbers, np.ones_like(numbers)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         divisor = unigrams.tokens + BASE_SMOOTHING * (unigrams.words.sum() + 1)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm import arrays
-from meterlens.llm.packets import dealt, row_hashes, row_keys, run_starts, unpack
+from meterlens.llm.packets import Columns, dealt, row_hashes, row_keys, run_starts, unpack
 
 # Greater counts are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -85,11 +85,11 @@ def find_rare(sorted_hashes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray
     return likely[found], at
 
 
-def shard_of(grams: np.ndarray, shards: int, spread: np.ndarray) -> np.ndarray:
+def shard_of(grams: Columns, shards: int, spread: np.ndarray) -> np.ndarray:
     """N-grams go to a shard by their context. Those of the frequent contexts in `spread` go by all their words."""
     hashes = row_hashes(grams[:-1])
     frequent, _ = find_rare(spread, hashes)
-    hashes[frequent] = row_hashes(grams[:, frequent])
+    hashes[frequent] = row_hashes([column[frequent] for column in grams])
     return dealt(hashes, shards)
 
 
@@ -124,10 +124,13 @@ class Level:
         """How many slots serve the shards."""
         return int(self.first_slots[-1])
 
-    def slot_of(self, grams: np.ndarray, asker: np.ndarray) -> np.ndarray:
+    def slot_of(self, grams: Columns, asker: np.ndarray) -> np.ndarray:
         """The slot that answers for each n-gram; `asker` decides among the copies of a shard."""
-        shard = shard_of(grams, len(self.first_slots) - 1, self.spread)
-        return self.first_slots[shard] + dealt(row_hashes(asker[None]), np.diff(self.first_slots)[shard])
+        copies = np.diff(self.first_slots)
+        shard = shard_of(grams, len(copies), self.spread)
+        if len(copies) == self.slots:
+            return shard
+        return self.first_slots[shard] + dealt(row_hashes([asker]), copies[shard])
 
     def in_slots(self, table: DataFrame) -> DataFrame:
         """The shards of the table, once for each slot that serves them."""

@@ -20,16 +20,27 @@ from pyspark.sql.types import StructType
 from meterlens.llm import arrays
 from meterlens.llm.frames import write_table
 
+Columns = np.ndarray | Sequence[np.ndarray]
+RowsOf = Callable[[dict[str, pa.Scalar]], Columns]
+
 _PACKETS = "slot long, packet binary"
 # 2^64 over the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _compressor() -> zstandard.ZstdCompressor:
+    """Bytes of numbers hold runs and uneven frequencies but hardly any repeats, so the search for these is cut down."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, hash_log=8, min_match=7, window_log=17
+    )
+    return zstandard.ZstdCompressor(compression_params=settings)
+
+
 def pack(rows: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress rows. Each byte of each column is coded apart, so small and sorted numbers cost little."""
     lows, highs = (rows.min(axis=1), rows.max(axis=1)) if rows.size else np.zeros((2, len(rows)), np.int64)
     widths = [(int(spread).bit_length() + 7) // 8 for spread in highs - lows]
-    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
+    stream = (compressor or _compressor()).compressobj()
     parts = [stream.compress(np.array([*rows.shape, *lows, *widths], "<i8").tobytes())]
     for column, low, width in zip(rows, lows, widths):
         for plane in (column - low).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
@@ -51,9 +62,9 @@ def unpack(packet: bytes) -> np.ndarray:
     return rows
 
 
-def row_hashes(columns: np.ndarray) -> np.ndarray:
+def row_hashes(columns: Columns) -> np.ndarray:
     """A non-negative hash of each row."""
-    hashes = np.ones(columns.shape[1], np.uint64)
+    hashes = np.ones(len(columns[0]), np.uint64)
     for column in columns:
         hashes += column.view(np.uint64)
         hashes *= _GOLDEN_RATIO
@@ -67,7 +78,7 @@ def dealt(hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
     return (hashes >> 32) * count >> 31
 
 
-def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+def sort_order(columns: Columns) -> np.ndarray:
     """The order that sorts rows of non-negative integers.
 
     NumPy sorts values several times faster than it finds their order. So each pass sorts as many bits
@@ -94,7 +105,7 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     return refined()
 
 
-def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+def row_keys(columns: Columns) -> np.ndarray:
     """One integer per row that sorts and compares as the row of non-negative integers does."""
     keys = columns[0]
     for column in columns[1:]:
@@ -141,19 +152,20 @@ class Exchange:
 
     Slots are served in `waves`, one shuffle each, so only that share of the rows is on disk at a time.
     A task writes to at most `fan_out` slots. With more slots, rows are relayed in several hops, so that
-    packets stay large however large the corpus is.
+    packets stay large however large the corpus is. With `combine_early`, senders add up equal rows too.
     """
 
     keys: int
     slots: int
-    slot_of: Callable[[np.ndarray], np.ndarray]
+    slot_of: Callable[[Columns], np.ndarray]
     waves: int
     fan_out: int
+    combine_early: bool = False
 
     def run(
         self,
         sources: DataFrame,
-        rows_of: Callable[[dict[str, pa.Scalar]], np.ndarray],
+        rows_of: RowsOf,
         finish: Callable[[np.ndarray, dict], dict],
         schema: str,
         folder: str,
@@ -178,24 +190,23 @@ class Exchange:
             stored.append(write_table(packets.groupBy("slot").applyInArrow(receive, schema), f"{folder}/wave-{wave}"))
         return reduce(DataFrame.unionByName, stored)
 
-    def _send(self, sources: DataFrame, rows_of: Callable[[dict[str, pa.Scalar]], np.ndarray], wave: int) -> DataFrame:
+    def _send(self, sources: DataFrame, rows_of: RowsOf, wave: int) -> DataFrame:
         spans = [1]
         while spans[0] * self.fan_out < self.slots:
             spans.insert(0, spans[0] * self.fan_out)
 
-        def of_wave(rows: np.ndarray) -> np.ndarray:
+        def of_wave(rows: Columns) -> pa.Table:
             slots = self.slot_of(rows)
-            wanted = np.flatnonzero(slots // self.waves * self.waves + wave == slots)
-            return np.stack([slots[wanted] // spans[0], *(column[wanted] for column in rows)])
+            return self._split(rows, slots, np.flatnonzero(slots // self.waves * self.waves + wave == slots), spans[0])
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for source in cells(batches):
-                yield from self._split(of_wave(rows_of(source)), spans[0]).to_batches()
+                yield from of_wave(rows_of(source)).to_batches()
 
         def relay(span: int) -> Callable[[pa.Table], pa.Table]:
             def pass_on(group: pa.Table) -> pa.Table:
                 rows = _unpack_all(group["packet"])
-                return self._split(np.vstack([self.slot_of(rows) // span, rows]), span)
+                return self._split(rows, self.slot_of(rows), np.arange(rows.shape[1]), span)
 
             return pass_on
 
@@ -204,12 +215,17 @@ class Exchange:
             packets = packets.groupBy("slot").applyInArrow(relay(span), _PACKETS)
         return packets
 
-    def _split(self, addressed: np.ndarray, span: int) -> pa.Table:
-        """One packet for each `span` of slots that the first column names. The rows' keys choose a slot within it."""
-        addressed = combine(addressed, 1 + self.keys)
-        starts = run_starts(addressed[:1])
+    def _split(self, rows: Columns, slots: np.ndarray, chosen: np.ndarray, span: int) -> pa.Table:
+        """The chosen rows as one packet for each `span` of slots. Their keys decide on a slot within the span."""
+        targets = slots[chosen] // span
+        if not self.combine_early:
+            order = sort_order([targets])
+            targets, chosen = targets[order], chosen[order]
+        addressed = np.stack([targets, *(column[chosen] for column in rows)])
+        if self.combine_early:
+            addressed = combine(addressed, 1 + self.keys)
+        starts, compressor = run_starts(addressed[:1]), _compressor()
         within = int(addressed[1 : 1 + self.keys].sum()) % span
-        compressor = zstandard.ZstdCompressor(level=1)
         packets = [pack(part, compressor) for part in np.split(addressed[1:], starts, axis=1)[1:]]
         return pa.table({"slot": addressed[0, starts] * span + within, "packet": pa.array(packets, pa.binary())})
 

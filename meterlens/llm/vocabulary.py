@@ -112,7 +112,9 @@ def word_counts(vocabulary: DataFrame) -> WordCounts:
 def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Turn the `tokens` of blocks into ids of the vocabulary, and drop the blocks' own words."""
     known = blocks.select("block", F.posexplode("words").alias("index", "word")).join(vocabulary, "word")
-    ids = known.groupBy("block").agg(F.collect_list("index").alias("indexes"), F.collect_list("id").alias("ids"))
+    # Every task has words of every block, so gathering them before the shuffle would only add a sort.
+    by_block = known.select("block", "index", "id").repartition("block").groupBy("block")
+    ids = by_block.agg(F.collect_list("index").alias("indexes"), F.collect_list("id").alias("ids"))
     plain = blocks.drop("words", "counts")
     columns = plain.columns
 
