@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.components import connected_components
 from meterlens.llm.frames import Scratch
-from meterlens.llm.joins import into_tiles, salted_join, salts_used, with_group
+from meterlens.llm.joins import into_tiles, might_match, only_wanted, salted_join, salts_used
 
 _LAST_RANK = (1 << 63) - 1
 
@@ -42,8 +42,9 @@ def linked_groups(
     keyed = items.select("item", load, F.posexplode("buckets").alias("table", "key")).where("key IS NOT NULL")
     in_buckets = keyed.select("item", "load", F.xxhash64("table", "key").alias("bucket"))
     about_bucket = F.min("item").alias("hub"), F.count("*").alias("size"), F.ceil(F.sum("load")).alias("parts")
-    members = scratch.table(with_group(in_buckets, "bucket", "item", *about_bucket, having=F.col("size") > 1))
-    suspects = scratch.table(items.drop("buckets").join(members, "item", "left_semi"))
+    shared = scratch.table(in_buckets.groupBy("bucket").agg(*about_bucket, salts_used("item")).where("size > 1"))
+    members = scratch.table(salted_join(might_match(in_buckets, shared, "bucket"), shared, "bucket", "item"))
+    suspects = scratch.table(only_wanted(items.drop("buckets"), members, "item"))
     details = scratch.table(contents(suspects).join(suspects.select("item", "sketch"), "item"))
 
     stars = _around_hubs(members).withColumn("node", F.col("item"))

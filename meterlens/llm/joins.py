@@ -40,12 +40,10 @@ def salted_join(
     return rows.withColumn("salt", _salt(spread_by)).join(copies, [key, "salt"], how).drop("salt")
 
 
-def with_group(
-    rows: DataFrame, key: str, spread_by: Column | str, *aggregates: Column, having: Column | None = None
-) -> DataFrame:
+def with_group(rows: DataFrame, key: str, spread_by: Column | str, *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without bringing the group into one task."""
     groups = rows.groupBy(key).agg(*aggregates, salts_used(spread_by))
-    return salted_join(rows, groups if having is None else groups.where(having), key, spread_by)
+    return salted_join(rows, groups, key, spread_by)
 
 
 def into_tiles(rows: DataFrame, height: Column, width: Column, left: Column, right: Column) -> DataFrame:

@@ -9,6 +9,7 @@ Only DataFrame functions are used.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +25,52 @@ from meterlens.llm.frames import (
     spread,
     text_or_empty,
 )
-from meterlens.llm.joins import only_wanted, salted_join, salts_used, with_group
+from meterlens.llm.joins import might_match, only_wanted, salted_join, salts_used, with_group
 
 _TILE_ROWS = 512
 _LONG_LINE_WORDS = 1024
 # What lies between two words, unless it is the single space that it would be replaced by.
 _GAP = r"[^\p{L}\p{M}\p{N}](?:[^\p{L}\p{M}\p{N}]++|(?<! ))"
-# Four counters of 16 bits share a long, so one addition counts four bits of a word's hash.
-_LANES = 4
-_LANE_BITS = 16
-_LANE_ONES = sum(1 << _LANE_BITS * lane for lane in range(_LANES))
-_COUNT_BITS = 14
-_LANE_MAX = (1 << _COUNT_BITS) - 1
+# Updating a counter costs more than adding up votes, so each row of the count brings several words.
+_WORDS_PER_ROW = 4
 # A byte of a word's hash decides whether it votes in a sparse block. At most this many of its values say yes.
 _MOST_VOTING = 180
 
 
+class _Lanes(NamedTuple):
+    """Counters that share a long, so that one addition counts several bits of a word's hash."""
+
+    count: int
+    width: int
+
+    @property
+    def ones(self) -> int:
+        return sum(1 << self.width * lane for lane in range(self.count))
+
+    @property
+    def capacity(self) -> int:
+        return (1 << self.width - 1) - 1
+
+    def tallies(self, ballots: list[str], bits: int) -> list[Column]:
+        """Aggregates: of the voters, whose ballots are not 0, and then of their votes for the bits."""
+        voters = " + ".join(f"int({ballot} != 0)" for ballot in ballots)
+        shifts = range(bits // self.count)
+        votes = (" + ".join(f"(shiftright({ballot}, {by}) & {self.ones})" for ballot in ballots) for by in shifts)
+        return [F.sum(F.expr(term)) for term in (voters, *votes)]
+
+    def majority(self, tallies: list[str], least_voters: float) -> Column:
+        """The bits that more than half of the voters set; null if these are too few or too many."""
+        voters, *counters = tallies
+        # With this bias, a counter reaches its top bit exactly then.
+        bias = f"({self.capacity} - shiftright({voters}, 1)) * {self.ones}"
+        tops = (f"shiftright({name} + {bias}, {self.width - 1}) & {self.ones}" for name in counters)
+        bits = " | ".join(f"shiftleft({top}, {by})" for by, top in enumerate(tops))
+        return F.when(F.col(voters).between(least_voters, self.capacity), F.expr(bits))
+
+
+_WIDE, _NARROW = _Lanes(count=4, width=15), _Lanes(count=8, width=7)
+
+
 @dataclass(frozen=True)
 class SimHash:
     """What links two lines, and how candidates are found.
@@ -50,7 +81,7 @@ class SimHash:
     chosen by hash, vote, and most edits leave one of these untouched.
 
     Chance collisions grow with the square of the distinct lines. For billions of them, raise
-    `block_bits` to 64, and the voters too.
+    `block_bits` to 56, and the voters too.
     """
 
     min_similarity: float = 0.8
@@ -60,8 +91,8 @@ class SimHash:
     sparse_voters: int = 12
 
     def __post_init__(self) -> None:
-        if self.block_bits not in range(_LANES, 65, _LANES) or self.sparse_blocks > 8:
-            raise ValueError("block_bits must be a multiple of 4 up to 64, and sparse_blocks at most 8")
+        if self.block_bits not in range(8, 57, 8) or self.sparse_blocks > 8:
+            raise ValueError("block_bits must be a multiple of 8 up to 56, and sparse_blocks at most 8")
 
 
 def dedup_lines(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -110,33 +141,27 @@ def simhash(variants: DataFrame, method: SimHash) -> DataFrame:
     """
     distinct = variants.select("item", F.array_distinct(F.split("line", " ")).alias("words"))
     voting = F.least(F.ceil(256 * method.sparse_voters / F.size("words")), F.lit(_MOST_VOTING))
-    words = distinct.withColumn("voting", voting).select("*", F.posexplode_outer("words").alias("at", "word"))
-    sparse = [f"(shiftright(hash, {8 * n}) & 255) < voting" for n in range(method.sparse_blocks)]
-    voters = ["true"] * method.blocks + sparse
-    ballots = {f"ballot_{n}": F.expr(f"if({votes}, xxhash64(hash, {n}), 0)") for n, votes in enumerate(voters)}
-
-    def tally(n: int) -> Column:
-        counters = (f"sum(shiftright(ballot_{n}, {bit}) & {_LANE_ONES})" for bit in range(method.block_bits // _LANES))
-        turnout = "count(*)" if n < method.blocks else f"sum(int(ballot_{n} != 0))"
-        return F.expr(f"struct({turnout} AS n, array({', '.join(counters)}) AS counters)")
-
-    def majority(votes: Column, number: Column) -> Column:
-        # With this bias, a counter carries into the next bit if more than half of the voters raised it.
-        bias = (_LANE_MAX - F.shiftright(votes["n"], 1)) * _LANE_ONES
-
-        def push(bits: Column, counters: Column) -> Column:
-            tops = F.shiftright(counters + bias, _COUNT_BITS).bitwiseAND(_LANE_ONES)
-            return F.shiftleft(bits, 1).bitwiseOR(tops)
-
-        counts = (number < method.blocks) | (3 * votes["n"] >= 2 * method.sparse_voters)
-        return F.when(counts, F.aggregate(votes["counters"], F.lit(0).cast("long"), push))
-
-    stretch = F.expr(f"at div {_LANE_MAX}").alias("stretch")
-    by_line = words.withColumn("hash", F.xxhash64("word")).withColumns(ballots).groupBy("item", stretch)
-    tallies = by_line.agg(F.array(*map(tally, range(len(voters)))).alias("tallies"))
-    # Exploding a single row keeps the lambdas out of the aggregate, which they would bar from code generation.
-    apart = tallies.select("item", F.explode(F.array("tallies")).alias("tallies"))
-    return apart.select("item", F.transform("tallies", majority).alias("blocks"))
+    offsets = range(_WORDS_PER_ROW)
+    rows = distinct.withColumns({"voting": voting, "size": F.size("words")})
+    rows = rows.withColumn("at", F.expr(f"explode(sequence(0, size - 1, {_WORDS_PER_ROW}))"))
+    rows = rows.withColumns({f"hash_{k}": F.expr(f"xxhash64(get(words, at + {k}))") for k in offsets})
+
+    ballots, tallies, blocks = {}, [], []
+    for n in range(method.blocks + method.sparse_blocks):
+        dense = n < method.blocks
+        for k in offsets:
+            chosen = "true" if dense else f"(shiftright(hash_{k}, {8 * (n - method.blocks)}) & 255) < voting"
+            ballots[f"ballot_{n}_{k}"] = F.expr(f"if(at + {k} < size AND {chosen}, xxhash64(hash_{k}, {n}), 0)")
+        lanes = _WIDE if dense else _NARROW
+        sums = lanes.tallies([f"ballot_{n}_{k}" for k in offsets], method.block_bits)
+        names = [f"tally_{n}_{place}" for place in range(len(sums))]
+        tallies += [total.alias(name) for total, name in zip(sums, names)]
+        blocks.append(lanes.majority(names, 1 if dense else method.sparse_voters * 2 / 3))
+
+    stretch = F.expr(f"at div {_WIDE.capacity - _WIDE.capacity % _WORDS_PER_ROW}").alias("stretch")
+    counted = rows.withColumns(ballots).groupBy("item", stretch).agg(*tallies)
+    # These groups are single rows. As aggregates, the blocks get methods of their own, small enough for the JIT.
+    return counted.groupBy("item", "stretch").agg(F.array(*map(F.max, blocks)).alias("blocks")).drop("stretch")
 
 
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
@@ -194,7 +219,8 @@ def _removals(docs: DataFrame, method: SimHash) -> DataFrame:
         repeated = variants.join(groups, "item", "left").where("n > 1 OR component IS NOT NULL")
         repeated = scratch.table(repeated.withColumn("component", F.coalesce("component", "item")).drop("n"))
         winners = with_group(repeated, "component", "item", F.min("first").alias("winner"))
-        losers = salted_join(occurrences, winners.select("item", "winner", "salts"), "item", "place")
+        rivals = might_match(occurrences, repeated, "item")
+        losers = salted_join(rivals, winners.select("item", "winner", "salts"), "item", "place")
         losers = losers.where(~F.col("place").eqNullSafe(F.col("winner"))).select("place.*")
         lost = F.sort_array(F.collect_list("line_no")).alias("lines")
         return keep(losers.groupBy("doc_id", "text_hash").agg(lost), "removed-lines")

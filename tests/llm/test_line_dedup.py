@@ -53,11 +53,10 @@ def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     lines = [(n, " ".join(prose(n, size, vocabulary=10**6) * 2)) for n, size in enumerate([1, 2, 3, 40, 301, 16_000])]
     frame = documents(spark, lines, "item long, line string")
     hashes = F.transform(F.array_distinct(F.split("line", " ")), lambda word: F.xxhash64(F.xxhash64(word), F.lit(1)))
-    blocks = {row.item: row.blocks[1] for row in line_dedup.simhash(frame, SimHash(block_bits=64)).collect()}
-    # Within each lane of 16 bits, the bits of a block come in reverse order.
-    places = np.arange(64).reshape(4, 16)[:, ::-1].ravel()
+    blocks = {row.item: row.blocks[1] for row in line_dedup.simhash(frame, SimHash(block_bits=56)).collect()}
+    places = np.arange(60).reshape(4, 15)[:, :14].ravel()
     for item, own in frame.select("item", hashes).collect():
-        votes = (np.array(own)[:, None] >> np.arange(64) & 1).sum(axis=0)
+        votes = (np.array(own)[:, None] >> places & 1).sum(axis=0)
         assert list(blocks[item] >> places & 1) == list(2 * votes > len(own))
 
 
