@@ -24,11 +24,13 @@ def linked_groups(
     contents: Callable[[DataFrame], DataFrame],
     link: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
+    one_table: bool = False,
 ) -> DataFrame:
     """`(item, component)` for every item that is linked with another, the component being the least item reachable.
 
     `items` has the columns `item` (a unique long), `sketch`, `buckets` (its key in each hash table,
-    or null) and `load`, the share of one side of a tile that the item fills.
+    or null) and `load`, the share of one side of a tile that the item fills. With `one_table`, equal
+    keys meet wherever they stand in `buckets`.
 
     `contents` turns some rows of `items` into `(item, content)`. It is asked once, for the items that
     share a bucket.
@@ -40,7 +42,8 @@ def linked_groups(
     # Binary fractions add up exactly in any order, so a task that is run again lays out the same tiles.
     load = (F.ceil(F.col("load") * 2**16) / 2**16).alias("load")
     keyed = items.select("item", load, F.posexplode("buckets").alias("table", "key")).where("key IS NOT NULL")
-    in_buckets = keyed.select("item", "load", F.xxhash64("table", "key").alias("bucket"))
+    bucket = F.col("key") if one_table else F.xxhash64("table", "key")
+    in_buckets = keyed.select("item", "load", bucket.alias("bucket"))
     about_bucket = F.min("item").alias("hub"), F.count("*").alias("size"), F.ceil(F.sum("load")).alias("parts")
     shared = scratch.table(in_buckets.groupBy("bucket").agg(*about_bucket, salts_used("item")).where("size > 1"))
     members = scratch.table(salted_join(might_match(in_buckets, shared, "bucket"), shared, "bucket", "item"))

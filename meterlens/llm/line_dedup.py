@@ -1,9 +1,10 @@
 """Remove lines that repeat across a corpus, also where they differ a little.
 
-Lines are normalised, and equal ones collapse into one variant before anything else moves. Each
-variant gets a SimHash (Charikar, 2002) of its distinct words, cut into blocks. Variants that share a
-block are linked if their edit similarity is high enough, and of each connected group only the first
-occurrence stays.
+Lines are normalised, and equal ones collapse into one variant before anything else moves. Variants
+are keyed by their rarest word triples, of which similar lines always share one; see `gram_keys`. Those
+with such a key are also keyed by the blocks of a SimHash (Charikar, 2002) of their distinct words.
+Variants that share a key are linked if their edit similarity is high enough, and of each connected
+group only the first occurrence stays. The groups are those that comparing all pairs of lines gives.
 
 Only DataFrame functions are used.
 """
@@ -25,6 +26,7 @@ from meterlens.llm.frames import (
     spread,
     text_or_empty,
 )
+from meterlens.llm.gram_keys import prefix_keys
 from meterlens.llm.joins import might_match, only_wanted, salted_join, salts_used, with_group
 
 _TILE_ROWS = 512
@@ -35,6 +37,8 @@ _GAP = r"[^\p{L}\p{M}\p{N}](?:[^\p{L}\p{M}\p{N}]++|(?<! ))"
 _WORDS_PER_ROW = 4
 # A byte of a word's hash decides whether it votes in a sparse block. At most this many of its values say yes.
 _MOST_VOTING = 180
+# Longs in the bitmap of a line's words.
+_SKETCH_LONGS = 4
 
 
 class _Lanes(NamedTuple):
@@ -73,7 +77,10 @@ _WIDE, _NARROW = _Lanes(count=4, width=15), _Lanes(count=8, width=7)
 
 @dataclass(frozen=True)
 class SimHash:
-    """What links two lines, and how candidates are found.
+    """What links two lines, and how close copies are gathered. Only `min_similarity` changes the result.
+
+    A bucket of a word triple may mix unrelated lines. One of a SimHash block hardly does, so it connects
+    a large group of close copies at linear cost, before mixed buckets are compared pair by pair.
 
     By the pigeonhole principle, two hashes that differ in fewer bits than they have blocks share a
     block (Manku, Jain and Das Sarma, 2007). All words vote on the first `blocks`, so one edit of a short
@@ -91,6 +98,8 @@ class SimHash:
     sparse_voters: int = 12
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
         if self.block_bits not in range(8, 57, 8) or self.sparse_blocks > 8:
             raise ValueError("block_bits must be a multiple of 8 up to 56, and sparse_blocks at most 8")
 
@@ -226,28 +235,47 @@ def _removals(docs: DataFrame, method: SimHash) -> DataFrame:
         return keep(losers.groupBy("doc_id", "text_hash").agg(lost), "removed-lines")
 
 
+def _sketch(hashes: Column) -> Column:
+    """The number of a line's words, and a bitmap of their hashes."""
+
+    def bits(n: int) -> Column:
+        own = F.filter(hashes, lambda word: F.pmod(F.shiftright(word, 6), F.lit(_SKETCH_LONGS)) == n)
+        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        return F.aggregate(own, zero, lambda seen, word: seen.bitwiseOR(F.call_function("shiftleft", one, word)))
+
+    return F.struct(F.size(hashes).alias("size"), *(bits(n).alias(f"bits_{n}") for n in range(_SKETCH_LONGS)))
+
+
+def _might_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
+    """Whether two sketches leave a similarity possible: a bit that only one has stands for a word without a match."""
+
+    def most_matches(own: Column, other: Column) -> Column:
+        alone = (own[f"bits_{n}"].bitwiseAND(F.bitwise_not(other[f"bits_{n}"])) for n in range(_SKETCH_LONGS))
+        return own["size"] - sum(map(F.bit_count, alone))
+
+    needed = F.greatest(a["size"], b["size"]) * min_similarity - 1e-6
+    return (most_matches(a, b) >= needed) & (most_matches(b, a) >= needed)
+
+
 def _similar_variants(lines: DataFrame, method: SimHash, scratch: Scratch) -> DataFrame:
     """`(item, component)` for the distinct normalised lines that are linked with others."""
 
-    def variants(rows: DataFrame) -> DataFrame:
-        return rows.select("item", "line").dropDuplicates(["item"])
-
     def link(tiles: DataFrame) -> DataFrame:
-        # Unrelated lines differ in almost half of the bits, similar ones in a fifth or fewer.
-        distance = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(method.blocks))
-        near = F.expr(f"a.rank < b.rank AND {distance} <= {method.blocks * method.block_bits // 3}")
+        possible = _might_be_similar(F.col("a.sketch"), F.col("b.sketch"), method.min_similarity)
+        near = F.expr("a.rank < b.rank") & possible
         pairs = tiles.where(F.col("left")).alias("a").join(tiles.where(F.col("right")).alias("b"), ["bucket", "tile"])
         similar = F.when(near, edit_similar(F.col("a.content"), F.col("b.content"), method.min_similarity))
         return pairs.where(similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
     def contents(suspects: DataFrame) -> DataFrame:
-        wanted = variants(only_wanted(lines, suspects, "item"))
-        return wanted.select("item", word_symbols(F.col("line")).alias("content"))
-
-    items = scratch.table(simhash(variants(lines), method)).select(
-        "item",
-        F.slice("blocks", 1, method.blocks).alias("sketch"),
-        F.col("blocks").alias("buckets"),
-        F.lit(1 / _TILE_ROWS).alias("load"),
-    )
-    return linked_groups(items, contents, link, scratch)
+        return only_wanted(variants, suspects, "item").select("item", word_symbols(F.col("line")).alias("content"))
+
+    keys = prefix_keys(lines, method.min_similarity, scratch)
+    variants = scratch.table(only_wanted(lines, keys, "item").select("item", "line").dropDuplicates(["item"]))
+    numbered = F.transform("blocks", lambda block, n: F.when(block.isNotNull(), F.xxhash64(n, block)))
+    blocks = simhash(variants, method).select("item", numbered.alias("keys"))
+    buckets = keys.union(scratch.table(blocks)).groupBy("item").agg(F.flatten(F.collect_list("keys")).alias("buckets"))
+    hashed = variants.select("item", F.transform(F.split("line", " "), lambda word: F.hash(word)).alias("hashes"))
+    sketches = hashed.select("item", _sketch(F.col("hashes")).alias("sketch"))
+    items = scratch.table(sketches.join(buckets, "item")).withColumn("load", F.lit(1 / _TILE_ROWS))
+    return linked_groups(items, contents, link, scratch, one_table=True)

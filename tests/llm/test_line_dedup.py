@@ -1,10 +1,12 @@
 """Fuzzy line deduplication against a comparison of all lines."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -60,11 +62,38 @@ def test_each_bit_is_the_majority_of_the_distinct_words(spark):
         assert list(blocks[item] >> places & 1) == list(2 * votes > len(own))
 
 
-def test_most_lines_with_one_changed_word_are_found(spark):
+def test_all_lines_with_one_changed_word_are_found(spark):
     originals = [prose(n, 30 if n < 300 else 60) for n in range(600)]
     docs = [(n, f"{' '.join(words)}\n{' '.join(edited(words, n % 30))}") for n, words in enumerate(originals)]
     found = Counter((len(originals[n]), line) for n, line in removed(dedup_lines(documents(spark, docs))))
-    assert set(found) == {(30, 1), (60, 1)} and found[30, 1] > 0.75 * 300 and found[60, 1] > 0.93 * 300
+    assert found == {(30, 1): 300, (60, 1): 300}
+
+
+def test_lines_at_and_beyond_the_edit_limit_go_as_in_a_comparison_of_all_pairs(spark):
+    source, docs = random.Random(0), []
+    for n in range(300):
+        words = prose(n, 3 + n % 43, vocabulary=5000 if n % 3 else 4)
+        changed = list(words)
+        for edit in range(len(words) // 5 + n % 2):
+            at, (taken, given) = source.randrange(len(changed)), source.choice([(0, 1), (1, 0), (1, 1)])
+            changed[at : at + taken] = [f"new{edit}"] * given
+        docs.append((n, f"{' '.join(words)}\n{' '.join(changed)}"))
+    # Evenly spaced edits leave the fewest word triples whole.
+    for size in (5, 10, 15, 60, 200):
+        for first in range(5):
+            words, others = (prose(f"{size} {first} {kind}", size) for kind in "ab")
+            shorter = [word for at, word in enumerate(others) if at % 5 != first]
+            lines = words, edited(words, *range(first, size, 5)), others, shorter
+            docs.append((len(docs), "\n".join(map(" ".join, lines))))
+    assert removed(dedup_lines(documents(spark, docs))) == removable(docs)
+
+
+@pytest.mark.parametrize(("min_similarity", "edits"), [(0.5, (0, 2, 4, 6, 8)), (0.6, (1, 4, 7, 9))])
+def test_lower_similarities_are_found_too(spark, min_similarity, edits):
+    words = prose(1, 10)
+    lines = words, edited(words, *edits), edited(words, 3, *edits, mark="other")
+    docs = documents(spark, list(enumerate(map(" ".join, lines))))
+    assert removed(dedup_lines(docs, SimHash(min_similarity))) == {(1, 0)}
 
 
 def test_edit_similarity_counts_words(spark):
@@ -111,11 +140,11 @@ def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_the_query_removes_all_equal_lines_and_only_similar_ones(spark, tiny_dir):
+def test_the_query_removes_all_equal_or_similar_lines_and_no_others(spark, tiny_dir):
     docs = table_rows(tiny_dir, "documents", "doc_id", "text")
     found = queries.deduplicated_lines(spark, tiny_dir)
     gone = removed(found)
-    assert removable(docs, fuzzy=False) < gone <= removable(docs)
+    assert removable(docs, fuzzy=False) < gone == removable(docs)
     assert {row.doc_id: row.text for row in found.collect()} == {
         doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc_id, n) not in gone)
         for doc_id, text in docs
