@@ -65,5 +65,15 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path, outpu
     assert all(row.round_trip and bool(row.piece_ids) == bool(row.text) for row in encoded.values())
 
 
+def test_a_near_copy_with_edits_in_its_short_lines_is_gone_after_both_deduplications(spark, tmp_path):
+    lines = [prose(n, 80 if n % 2 else 5 + n % 7) for n in range(40)]
+    copied = [words if n % 2 else edited(words, 2) for n, words in enumerate(lines)]
+    original, copy = ("\n".join(map(" ".join, text)) for text in (lines, copied))
+    docs = documents(spark, [(1, original), (2, copy)])
+    for name in ("line_dedup", "minhash_near_dedup"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert list(map(tuple, docs.collect())) == [(1, original)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
