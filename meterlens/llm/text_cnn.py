@@ -5,9 +5,10 @@ inflected forms share what is learned. Filters of several widths slide over the
 greatest response of each is kept, and a logistic unit turns these into a score.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +28,12 @@ _RANGES = 8
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of the network and the settings of its training."""
+    """The shape of the network and the settings of its training. Each epoch goes through every example once."""
 
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     epochs: int = 6
-    max_steps: int = 250
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
@@ -98,9 +98,10 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, settings: Training = T
         example[:] = network.rows(example)
     dense = (network.kernels, network.kernel_bias, network.weights, network.bias)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
-    steps = min(settings.max_steps, settings.epochs * len(examples) // settings.batch_size)
-    for step in range(1, steps + 1):
-        batch = random.integers(len(examples), size=settings.batch_size)
+    per_epoch = math.ceil(len(examples) / settings.batch_size)
+    steps = settings.epochs * per_epoch
+    epochs = (np.array_split(random.permutation(len(examples)), per_epoch) for _ in range(settings.epochs))
+    for step, batch in enumerate(chain.from_iterable(epochs), 1):
         thinned = [examples[i] * (random.random(examples[i].shape, np.float32) >= settings.word_dropout) for i in batch]
         (of_kernels, *others), rows, of_rows = gradients(network, thinned, labels[batch])
         slowing = min(1, 2 * (1 - step / steps))

@@ -1,5 +1,7 @@
 """The toxicity classifier by its gradients and held-out accuracy. The insults here are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -31,6 +33,20 @@ def test_wide_filters_learn_a_phrase(network):
     assert ((network.score(texts) >= 0.5) == labels).mean() >= 0.97
 
 
+def test_every_example_is_learned_from_once_in_each_epoch(monkeypatch):
+    lengths, gradients = Counter(), text_cnn.gradients
+
+    def recording(network, batch, labels):
+        lengths.update(map(len, batch))
+        return gradients(network, batch, labels)
+
+    monkeypatch.setattr(text_cnn, "gradients", recording)
+    sizes = range(10, 1511)
+    texts = pa.chunked_array([[" ".join(prose(size, size)) for size in sizes]])
+    text_cnn.train_cnn(texts, np.array(sizes) % 3 == 0)
+    assert lengths == dict.fromkeys(sizes, text_cnn.Training().epochs)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = [random.standard_normal(shape) * 0.3 for shape in [(9, 4), (3, 5, 4), 5, 5, 1]]
