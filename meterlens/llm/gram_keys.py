@@ -5,20 +5,27 @@ at a similarity of 0.8 each of two lines has at least two fifths of its grams in
 grams in one order, the first that they share is thus within the first three fifths of both, plus one
 (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). Rare grams come first, which keeps buckets small
 and leaves most lines without any key. Hash collisions can only add candidates.
+
+The larger a corpus, the more grams repeat by chance, and the more lines pass that filter. So places count
+too (Xiao, Wang and Lin, 2008): edits have to spoil every gram that only one line has, and where these are
+scattered, that takes more edits than the line may have as the longer of a pair.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.llm.frames import Scratch
-from meterlens.llm.joins import might_match, only_wanted, salted_join, salts_used
+from meterlens.llm.joins import might_match, salted_join, salts_used
 
 # Grams are counted in this many ranges of their hashes, so that only one range is in a shuffle at a time.
-_WAVES = 4
+_WAVES = 8
 # Stands for the neighbour beyond either end of a line; no word has this code.
 _EDGE = 1 << 15
+# A gram is frequent if it occurs this often in one of so many lines. All others are counted exactly.
+_LEAST_PROBED, _PROBE_ONE_IN = 4, 64
+_MOST_FREQUENT = 20_000
 
 
 def prefix_keys(lines: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
@@ -32,36 +39,76 @@ def prefix_keys(lines: DataFrame, min_similarity: float, scratch: Scratch) -> Da
     with Scratch(lines.sparkSession, "grams") as own:
         variants = own.table(lines.select("item", codes.alias("words")).dropDuplicates(["item"])).where(allows_an_edit)
         repeats = _repeated_grams(variants, width, own)
-        needs = variants.select("item", F.greatest(unspoilt, F.lit(1)).alias("needed"))
+        needs = variants.select("item", F.size("words").alias("size"), F.greatest(unspoilt, F.lit(1)).alias("needed"))
         # Grams that occur once fill the start of a prefix, and lead to no other line.
         lengths = repeats.groupBy("item").count().join(needs, "item").where("count >= needed")
-        lengths = own.table(lengths.select("item", F.expr("int(count - needed + 1)").alias("length")))
-        by_rarity = F.sort_array(F.collect_list(F.struct("n", "gram")))["gram"].alias("grams")
-        ordered = only_wanted(repeats, lengths, "item").groupBy("item").agg(by_rarity).join(lengths, "item")
-        prefixes = own.table(ordered.select("item", F.array_distinct(F.slice("grams", 1, "length")).alias("keys")))
+        lengths = own.table(lengths.select("item", "size", F.expr("int(count - needed + 1)").alias("length")))
+        by_rarity = F.sort_array(F.collect_list(F.struct("n", "gram", "at"))).alias("repeats")
+        # A line's grams lie in many tasks, so gathering them before the shuffle would only add a sort.
+        wanted = might_match(repeats, lengths, "item").repartition("item")
+        ordered = wanted.groupBy("item").agg(by_rarity).join(lengths, "item")
+        unshared = F.array_except(F.expr("sequence(0, size - 1)"), F.col("repeats.at"))
+        may_lead = _edits_to_spoil(unshared, width) <= F.col("size") * (1 - min_similarity) + 1e-6
+        keys = F.array_distinct(F.slice("repeats.gram", 1, "length"))
+        prefixes = own.table(ordered.select("item", keys.alias("keys"), may_lead.alias("may_lead")))
         return scratch.table(_without_covered_buckets(prefixes))
 
 
-def _repeated_grams(variants: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """`(item, gram, n)` for each occurrence of a gram that occurs `n` times, and more than once."""
+def _edits_to_spoil(places: Column, width: int) -> Column:
+    """The fewest edits that spoil the grams at these ascending places; one reaches `width` neighbouring grams."""
+
+    def state(edits: Column, beyond: Column) -> Column:
+        return F.struct(edits.alias("edits"), beyond.alias("beyond"))
+
+    def cover(so_far: Column, at: Column) -> Column:
+        return F.when(at < so_far["beyond"], so_far).otherwise(state(so_far["edits"] + 1, at + width))
+
+    return F.aggregate(places, state(F.lit(0), F.lit(0)), cover)["edits"]
+
+
+def _grams(variants: DataFrame, width: int) -> DataFrame:
+    """`(item, at, gram)` for each word of each line."""
     words = (F.coalesce(F.get("words", F.col("at") + offset), F.lit(_EDGE)) for offset in (0, -1, 1)[:width])
     places = variants.withColumn("at", F.expr("explode(sequence(0, size(words) - 1))"))
-    grams = places.select("item", F.xxhash64(*words).alias("gram"))
+    return places.select("item", "at", F.xxhash64(*words).alias("gram"))
+
+
+def _frequent_grams(variants: DataFrame, width: int) -> DataFrame:
+    """`(gram, estimate)` for a bounded number of the most frequent grams, all of which do repeat."""
+    probes = variants.where(F.pmod(F.xxhash64("item"), F.lit(_PROBE_ONE_IN)) == 0)
+    counts = _grams(probes, width).groupBy("gram").count().where(F.col("count") >= _LEAST_PROBED)
+    most = counts.orderBy(F.desc("count"), "gram").limit(_MOST_FREQUENT)
+    return most.select("gram", (F.col("count") * _PROBE_ONE_IN).alias("estimate"))
+
+
+def _repeated_grams(variants: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """`(item, at, gram, n)` for each occurrence of a gram that occurs `n` times, and more than once.
+
+    Each occurrence is shuffled once. Those of a frequent gram would swamp a task, so they stay apart, and
+    their `n` is an estimate. It only orders the grams, and the filter misses no pair in any order.
+    """
+    frequent = F.broadcast(scratch.table(_frequent_grams(variants, width)))
+    # A single long sorts fastest, so the item that keeps frequent grams apart is mixed in, and later out again.
+    apart = F.nvl2("estimate", "item", F.lit(0))
+    n = F.coalesce("estimate", F.count("*").over(Window.partitionBy("place"))).alias("n")
     waves = []
     for wave in range(_WAVES):
-        part = grams.where(F.pmod("gram", F.lit(_WAVES)) == wave)
-        with Scratch(variants.sparkSession, "gram-counts") as own:
-            counts = own.table(part.groupBy("gram").agg(F.count("*").alias("n"), salts_used("item")).where("n > 1"))
-            found = salted_join(might_match(part, counts, "gram"), counts.hint("merge"), "gram", "item")
-            waves.append(scratch.table(found))
+        part = _grams(variants, width).where(F.pmod("gram", F.lit(_WAVES)) == wave).join(frequent, "gram", "left")
+        placed = part.select("item", "at", "estimate", F.col("gram").bitwiseXOR(apart).alias("place"))
+        counted = placed.select("item", "at", F.col("place").bitwiseXOR(apart).alias("gram"), n)
+        waves.append(scratch.table(counted.where("n > 1")))
     return reduce(DataFrame.unionByName, waves)
 
 
 def _without_covered_buckets(prefixes: DataFrame) -> DataFrame:
-    """Drop the keys of one line only, and those that follow the same key in all their lines, which meet there."""
-    keyed = prefixes.select("item", "keys", F.posexplode("keys").alias("at", "key"))
-    keyed = keyed.select("item", "key", F.expr("coalesce(get(keys, at - 1), key)").alias("before"))
+    """Drop the keys of one line only, and those that follow the same key in all their lines, which meet there.
+
+    Keys go too if none of their lines `may_lead`, that is, can be the longer of a similar pair.
+    """
+    keyed = prefixes.select("*", F.posexplode("keys").alias("at", "key"))
+    keyed = keyed.select("item", "key", "may_lead", F.expr("coalesce(get(keys, at - 1), key)").alias("before"))
     about = F.count("*").alias("n"), F.min("before").alias("low"), F.max("before").alias("high"), salts_used("item")
-    needed = keyed.groupBy("key").agg(*about).where("n > 1 AND (low != high OR low = key)")
-    kept = salted_join(keyed.drop("before"), needed, "key", "item")
+    buckets = keyed.groupBy("key").agg(*about, F.bool_or("may_lead").alias("led"))
+    needed = buckets.where("led AND n > 1 AND (low != high OR low = key)")
+    kept = salted_join(keyed.select("item", "key"), needed, "key", "item")
     return kept.groupBy("item").agg(F.collect_list("key").alias("keys"))

@@ -11,6 +11,8 @@ import regex
 from pyspark.sql import functions as F
 
 from meterlens.llm import line_dedup, queries
+from meterlens.llm.frames import Scratch
+from meterlens.llm.gram_keys import prefix_keys
 from meterlens.llm.line_dedup import SimHash, dedup_lines, drop_repeated_lines
 from tests.llm.samples import ODD_TEXTS, documents, edited, least_reachable, plan_of, prose, table_rows, with_clashing
 
@@ -96,6 +98,17 @@ def test_lower_similarities_are_found_too(spark, min_similarity, edits):
     assert removed(dedup_lines(docs, SimHash(min_similarity))) == {(1, 0)}
 
 
+def test_lines_that_only_share_stock_phrases_are_not_compared(spark):
+    """Half of the word triples of each line repeat elsewhere, but any two lines share one phrase at most."""
+    lines = [[f"w{at}x{(a + at // 4 * b) % 11}" for at in range(40)] for a in range(11) for b in range(11)]
+    notice = prose(1, 40)
+    copies = [edited(notice, n % 40, mark=f"copy{n}") for n in range(800)]
+    frame = documents(spark, list(enumerate(map(" ".join, lines + copies))), "item long, line string")
+    with Scratch(spark, "keys") as scratch:
+        keyed = {row.item for row in prefix_keys(frame, 0.8, scratch).collect()}
+    assert keyed == set(range(len(lines), len(lines) + len(copies)))
+
+
 def test_edit_similarity_counts_words(spark):
     pairs = [(prose(n, 5 + n % 12, vocabulary=2), prose(-n, 5 + n % 11, vocabulary=2)) for n in range(1, 500)]
     expected = [similar(a, b) for a, b in pairs]
