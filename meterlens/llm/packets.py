@@ -5,6 +5,7 @@ text, so tasks aggregate them in NumPy first and send one packet to each slot th
 A set of rows is an int64 array of shape (columns, rows), whose last column is a weight that adds up.
 """
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -191,9 +192,10 @@ class Exchange:
         return reduce(DataFrame.unionByName, stored)
 
     def _send(self, sources: DataFrame, rows_of: RowsOf, wave: int) -> DataFrame:
-        spans = [1]
-        while spans[0] * self.fan_out < self.slots:
-            spans.insert(0, spans[0] * self.fan_out)
+        # All hops fan out alike. One hop at the full fan-out would cut packets as small as having no relay does.
+        hops = next(hops for hops in itertools.count(1) if self.fan_out**hops >= self.slots)
+        width = next(width for width in itertools.count(1) if width**hops >= self.slots)
+        spans = [width**hop for hop in reversed(range(hops))]
 
         def of_wave(rows: Columns) -> pa.Table:
             slots = self.slot_of(rows)

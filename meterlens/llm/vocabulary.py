@@ -1,9 +1,11 @@
 """Number the words of a corpus by falling frequency, and hold the corpus as blocks of these numbers.
 
 The vocabulary is a table like any other and is joined, never broadcast. A block names each of its
-distinct words once, so even the most frequent word brings only one row per block into that join.
+distinct words once, so even the most frequent word enters that join only once per block. Words are
+shuffled as lists, one for each block and hash slot, which spares Spark a row and a string sort per word.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from meterlens.llm import arrays
 from meterlens.llm.frames import BATCH_BYTES, spread, text_or_empty
-from meterlens.llm.packets import cells, pack, unpack
+from meterlens.llm.packets import cells, pack, sort_order, unpack
 
 BEGIN, UNKNOWN, FIRST_WORD = 0, 1, 2
 # No word is empty, so the empty string can stand for the end of a text.
@@ -23,6 +26,15 @@ END_WORD = ""
 BLOCK_BYTES = BATCH_BYTES
 # Words that occur c times are numbered in this many stripes over c, as most words are rare.
 _STRIPES = 1024
+# About this many words meet in one group.
+_SLOT_WORDS = 400_000
+_WORD_LISTS = (
+    StructType()
+    .add("slot", LongType())
+    .add("block", LongType())
+    .add("words", ArrayType(StringType()))
+    .add("values", ArrayType(LongType()))
+)
 
 
 class WordCounts(NamedTuple):
@@ -64,7 +76,7 @@ def word_blocks(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
     return numbered.mapInArrow(
         cut,
         f"block long, tokens binary, numbers array<long>, doc_ids array<{id_type}>, train array<boolean>, "
-        "lengths array<long>, words array<string>, counts array<long>",
+        "lengths array<long>, words array<string>, counts array<long>, n_words long",
     )
 
 
@@ -81,13 +93,40 @@ def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
         "counts": pa.array(np.bincount(training, minlength=len(words) + 1)),
     }
     single = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return pa.record_batch({"block": docs["number"][:1], "tokens": [pack(tokens[None])], **single})
+    packed = [pack(tokens[None])]
+    return pa.record_batch({"block": docs["number"][:1], "tokens": packed, **single, "n_words": [len(words) + 1]})
+
+
+def _slot_count(blocks: DataFrame, other_words: int = 0) -> int:
+    words = (blocks.agg(F.sum("n_words")).first()[0] or 0) + other_words
+    return max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(words / _SLOT_WORDS))
+
+
+def _word_lists(block: int | None, words: pa.Array, values: np.ndarray, slots: int) -> pa.RecordBatch:
+    """Words with a value each, as one row of `_WORD_LISTS` for each slot that their hashes name."""
+    slot = (arrays.hash_strings(words) % np.uint64(slots)).astype(np.int64)
+    order, (used, sizes) = sort_order([slot]), np.unique(slot, return_counts=True)
+    offsets = pa.array(arrays.offsets_of(sizes), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, own.take(order)) for own in (words, pa.array(values)))
+    return pa.record_batch([used, pa.array([block] * len(used), pa.int64()), *lists], _WORD_LISTS.names)
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
     """`(word, count)` over the training documents."""
-    in_blocks = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    return in_blocks.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
+    slots = _slot_count(blocks)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in cells(batches):
+            counts = block["counts"].values.to_numpy()
+            yield _word_lists(None, block["words"].values.filter(counts > 0), counts[counts > 0], slots)
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        counts = pa.table({"word": pc.list_flatten(lists["words"]), "count": pc.list_flatten(lists["values"])})
+        sums = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"word": sums["word"], "count": sums["count_sum"]})
+
+    sent = blocks.select("words", "counts").mapInArrow(send, _WORD_LISTS)
+    return sent.groupBy("slot").applyInArrow(add_up, "word string, count long")
 
 
 def number_words(counted: DataFrame) -> DataFrame:
@@ -109,13 +148,40 @@ def word_counts(vocabulary: DataFrame) -> WordCounts:
     return WordCounts(classes["count"].to_numpy(), classes["words"].to_numpy())
 
 
+def _ids_by_block(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """`(block, indexes, ids)`: the places of a block's distinct words, and their ids in the vocabulary."""
+    slots = _slot_count(blocks, vocabulary.count())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in cells(batches):
+            words = block["words"].values
+            yield _word_lists(block["block"].as_py(), words, np.arange(len(words)), slots)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _word_lists(None, batch["word"], batch["id"].to_numpy(), slots)
+
+    def answer(lists: pa.Table) -> pa.Table:
+        asked, known = lists.filter(lists["block"].is_valid()), lists.filter(lists["block"].is_null())
+        places = pc.index_in(pc.list_flatten(asked["words"]), pc.list_flatten(known["words"]).combine_chunks())
+        ids = pc.list_flatten(known["values"]).combine_chunks().take(places.combine_chunks()).fill_null(UNKNOWN)
+        offsets = pa.array(arrays.offsets_of(pc.list_value_length(asked["words"]).to_numpy()), pa.int32())
+        found = {"block": asked["block"], "indexes": asked["values"], "ids": pa.ListArray.from_arrays(offsets, ids)}
+        return pa.table(found).combine_chunks()
+
+    questions = blocks.select("block", "words").mapInArrow(ask, _WORD_LISTS)
+    offers = vocabulary.select("word", "id").mapInArrow(offer, _WORD_LISTS)
+    by_slot = questions.unionByName(offers).groupBy("slot")
+    answers = by_slot.applyInArrow(answer, "block long, indexes array<long>, ids array<long>")
+    # Every task has words of every block, so gathering them before the shuffle would only add a sort.
+    by_block = answers.repartition("block").groupBy("block")
+    return by_block.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("indexes", "ids")))
+
+
 def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Turn the `tokens` of blocks into ids of the vocabulary, and drop the blocks' own words."""
-    known = blocks.select("block", F.posexplode("words").alias("index", "word")).join(vocabulary, "word")
-    # Every task has words of every block, so gathering them before the shuffle would only add a sort.
-    by_block = known.select("block", "index", "id").repartition("block").groupBy("block")
-    ids = by_block.agg(F.collect_list("index").alias("indexes"), F.collect_list("id").alias("ids"))
-    plain = blocks.drop("words", "counts")
+    ids = _ids_by_block(blocks, vocabulary)
+    plain = blocks.drop("words", "counts", "n_words")
     columns = plain.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterlens.llm import katz, packets, queries
+from meterlens.llm import katz, packets, queries, vocabulary
 from meterlens.llm.katz import Katz
 from meterlens.llm.katz_tables import good_turing
 from tests.llm.samples import ODD_TEXTS, documents, plain_words, table_rows, with_clashing
@@ -102,6 +102,27 @@ def test_scores_with_hot_grams_small_shards_and_relays(spark):
     assert_as_plain_model(scores, docs, lambda doc_id: doc_id % 4, 4)
 
 
+def test_relayed_packets_stay_large_just_beyond_the_fan_out(spark):
+    def rows_of(source):
+        keys = np.random.default_rng(source["id"].as_py()).integers(0, 2**40, 650)
+        return [keys, np.ones_like(keys)]
+
+    exchange = packets.Exchange(1, 65, lambda rows: rows[0] % 65, waves=1, fan_out=64)
+    sent = exchange._send(spark.range(64, numPartitions=2), rows_of, 0).collect()
+    arrived = [(row.slot, packets.unpack(row.packet)[0]) for row in sent]
+    assert all((keys % 65 == slot).all() for slot, keys in arrived)
+    assert sum(len(keys) for _, keys in arrived) == 64 * 650
+    assert len(arrived) <= 9 * 65
+
+
+def test_words_are_counted_over_many_slots(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_SLOT_WORDS", 20)
+    docs = zipf_documents(100)
+    blocks = vocabulary.word_blocks(documents(spark, docs), F.col("doc_id") % 4 != 0, 2000)
+    expected = Counter(word for n, text in docs if n % 4 for word in [*plain_words(text), vocabulary.END_WORD])
+    assert sorted(map(tuple, vocabulary.count_words(blocks).collect())) == sorted(expected.items())
+
+
 def test_a_stored_model_sums_to_one_after_every_context(spark, tmp_path):
     """The probability of a word is that of a text with it, less the factors that other texts reveal."""
     docs = [(n, text.removeprefix("read this first " * 5) + " stop") for n, text in zipf_documents(200)]
