@@ -25,7 +25,7 @@ from meterlens.operators.features import area_column, area_totals
 from meterlens.operators.quantiles import approx_quantiles, exact_quantiles, merged_quantiles, quantile_sketch
 from meterlens.operators.roles import STANDARD_ROLES, MeterRoles
 from meterlens.operators.rows import rank_within, union_batches
-from meterlens.operators.skew import by_branch
+from meterlens.operators.skew import by_branch, in_bounded_tasks
 from meterlens.session import small_frame
 
 TOP_MISSING = 10
@@ -157,7 +157,9 @@ def profile_daily(days: DataFrame, target: str = TARGET) -> DataFrame:
 
 def reading_profile(rows: DataFrame) -> DataFrame:
     """Per sheet and heading over all raw readings: range, zeros, approximate quartiles and distinct values."""
-    once = rows.select(*ROW_KEY, F.col("cells.heading").alias("headings"), "cells.cell_number").distinct()
+    numbers = rows.select(*ROW_KEY, F.col("cells.heading").alias("headings"), "cells.cell_number")
+    # Sheet rows compress so well that the distinct rows of one file split would fill a task's memory.
+    once = in_bounded_tasks(numbers, ROW_KEY).distinct()
     cells = once.select("sheet", "headings", F.posexplode_outer("cell_number").alias("position", "value"))
     value, quartiles = F.col("value"), merged_quantiles("ranks")
     readings = cells.where(value.isNotNull()).select("sheet", at_position(F.col("headings")).alias("heading"), value)

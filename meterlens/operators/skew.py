@@ -1,5 +1,6 @@
 """Working on groups that may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -13,6 +14,9 @@ from meterlens.sources.workspace import materialize
 # other group holds less than 1/100,000 of all rows and is processed in full as a single shard.
 _MAX_SPLIT_GROUPS = 100_000
 _BRANCHES = 256
+# Spark writes a shuffle of up to this many parts without holding the rows, so tasks grow fourfold before it gets more.
+_UNBUFFERED_PARTS = 200
+_TASK_ROWS = 250_000
 
 
 class Shards:
@@ -57,6 +61,15 @@ def by_branch(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("branch", F.spark_partition_id() % _BRANCHES).groupBy(*keys, "branch")
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by nearly unique keys into tasks whose number grows with the rows, so that their size does not."""
+    tasks = math.ceil(rows.count() / _TASK_ROWS)
+    if tasks <= 1:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(tasks, _UNBUFFERED_PARTS), math.ceil(tasks / 4)), *keys)
+
+
 def _in_sorted_ranges(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `range_no`, which cuts the sorted rows into pieces of a task's size.
 

@@ -128,6 +128,13 @@ def test_approximate_reading_profile(spark, any_dir):
         assert row.distinct_values == pytest.approx(len(set(values)), rel=0.1, abs=2)
 
 
+def test_the_reading_profile_takes_more_tasks_for_more_rows(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr("meterlens.operators.skew._TASK_ROWS", len(read_records(tiny_dir, "sheet_rows")) / 3999.5)
+    sheets.approx_reading_profile(spark, tiny_dir).explain()
+    *_, first_shuffle = capsys.readouterr().out.split("Exchange")
+    assert ", 1000), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(
     arrays(
