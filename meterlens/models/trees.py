@@ -1,36 +1,35 @@
-"""Random forests and gradient-boosted trees, trained by MLlib on all rows."""
+"""Random forests and gradient-boosted trees, trained on all rows and delivered as MLlib models."""
 
+import json
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import TypeVar
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from meterlens.config import LABEL, PREDICTION, SEED
 from meterlens.errors import NoTrainingRows
-from meterlens.functions.quoting import quoted
-from meterlens.session import executor_heap_mb, in_parallel
-from meterlens.sources.workspace import materialize
-
-Kept = TypeVar("Kept")
+from meterlens.functions.literals import array_literal
+from meterlens.functions.quoting import col, quoted
+from meterlens.models.forest_nodes import BINS, bin_edges, binned_blocks, grow_nodes
+from meterlens.session import in_parallel, small_frame
+from meterlens.sources.workspace import materialize, run_folder
 
 _VECTOR = "feature_vector"
+_MAX_DEPTH = 30
+_GROVES = 8
 
 # Every partition fills and shuffles a histogram for each open node, whatever its size, so thin
-# partitions cost more than they save. A forest has far more open nodes than a boosted tree.
-_FOREST_PARTITION_ROWS = 250_000
+# partitions cost more than they save. A forest has more open nodes than a boosted tree.
+_FOREST_PARTITION_ROWS = 25_000
 _BOOSTING_PARTITION_ROWS = 10_000
 
-_GROVES = 8
-_MAX_HISTOGRAM_MB = 256
-_HISTOGRAM_HEAP_SHARE = 1 / 8
-
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=quoted(features), outputCol=_VECTOR)
@@ -45,74 +44,130 @@ def _partition_count(train: DataFrame, thin_partition_rows: int, tasks_per_core:
     return math.ceil(min(rows / thin_partition_rows, cores * tasks_per_core))
 
 
+def _laid_out(rows: DataFrame, partitions: int) -> DataFrame:
+    """Rows laid out by their content alone, so that a seed always draws the same samples."""
+    columns = quoted(rows.columns)
+    return rows.repartition(partitions, *columns).sortWithinPartitions(columns)
+
+
 def _training_vectors(train: DataFrame, features: Sequence[str], partitions: int) -> DataFrame:
-    """The training rows, laid out by their content alone so that a seed always draws the same samples."""
-    columns = quoted([LABEL, *features])
-    laid_out = train.select(columns).repartition(partitions, *columns).sortWithinPartitions(columns)
+    laid_out = _laid_out(train.select(quoted([LABEL, *features])), partitions)
     return materialize(_assembler(features).transform(laid_out).select(_VECTOR, LABEL))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Bootstrap trees that try all features at each split; the prediction is their mean.
+    """Bootstrap trees that try all features at each split; the prediction is their mean. See `forest_nodes`.
 
-    MLlib grows a forest as a chain of jobs with a task per partition. To keep the cores busy with few
-    partitions, the trees are grown in groves side by side, each on all rows and with a seed of its own.
-    The groves are the same at every size. `groves_at_once` leaves room for other jobs, and does not change the model.
+    MLlib needs several times a model's memory to load it, so the trees are handed over in groves, which are
+    the same at every size. `groves_at_once` bounds that memory, and does not change the model.
     """
 
     trees: int = 300
     depth: int = 10
     seed: int = SEED
-    groves_at_once: int = field(default=_GROVES, compare=False, repr=False)
+    groves_at_once: int = field(default=_GROVES // 2, compare=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 0 <= self.depth <= _MAX_DEPTH:
+            raise ValueError(f"a forest needs at least one tree, and a depth from 0 to {_MAX_DEPTH}")
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Train the forest; the result adds `prediction` and can be saved like any MLlib model."""
-        sizes, groves = self._grow(train, features, lambda grove: grove)
-        outputs = [grove.getPredictionCol() for grove in groves]
+        nodes, center, edges = self._grow(train, features)
+        groves = min(_GROVES, self.trees)
+        sizes = [len(range(first, self.trees, groves)) for first in range(groves)]
+        outputs = [f"grove_{number}" for number in range(groves)]
+        grown = materialize(nodes.repartition(groves, "tree"))
+
+        def grove(number: int) -> RandomForestRegressionModel:
+            own = grown.where(f"tree % {groves} = {number}").withColumn("tree", F.expr(f"tree div {groves}"))
+            saved = _saved_nodes(own, center, edges)
+            return replace(self, trees=sizes[number])._as_model(saved, len(features), outputs[number])
+
+        loads = (partial(grove, number) for number in range(groves))
+        models = in_parallel(train.sparkSession, *loads, at_once=self.groves_at_once)
         total = " + ".join(f"{size} * {name}" for size, name in zip(sizes, outputs, strict=True))
         mean = SQLTransformer(
             statement=f"SELECT * EXCEPT ({', '.join([_VECTOR, *outputs])}), "
             f"({total}) / {self.trees} AS {PREDICTION} FROM __THIS__"
         )
-        return PipelineModel([_assembler(features), *groves, mean])
+        return PipelineModel([_assembler(features), *models, mean])
 
     def importances(self, train: DataFrame, features: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""
-        sizes, shares = self._grow(train, features, lambda grove: grove.featureImportances.toArray())
-        total = np.average(shares, axis=0, weights=sizes)
+        splits = self._grow(train, features)[0].where("feature >= 0")
+        # Adding up in sorted order gives the same last digits in every run.
+        gain = F.aggregate(F.sort_array(F.collect_list("gain")), F.lit(0.0), lambda total, own: total + own)
+        gains = np.zeros((self.trees, len(features)))
+        for tree, feature, reduction in splits.groupBy("tree", "feature").agg(gain).collect():
+            gains[tree, feature] = reduction
+        total = sum(own / (own.sum() or 1.0) for own in gains)
         return dict(zip(features, (total / (total.sum() or 1.0)).tolist(), strict=True))
 
-    def _grow(
-        self, train: DataFrame, features: Sequence[str], keep: Callable[[RandomForestRegressionModel], Kept]
-    ) -> tuple[list[int], list[Kept]]:
-        """The number of trees in every grove, and what `keep` makes of it."""
-        groves = min(_GROVES, self.trees)
-        sizes = [len(range(first, self.trees, groves)) for first in range(groves)]
-        # A grove waits between its jobs about half of the time, so it takes twice the tasks to fill the cores.
-        vectors = _training_vectors(train, features, _partition_count(train, _FOREST_PARTITION_ROWS, 2 / groves))
-        # The histograms of all groves may meet in the heap of one executor.
-        histograms_mb = executor_heap_mb(train.sparkSession) * _HISTOGRAM_HEAP_SHARE
-        histogram_mb = min(math.ceil(histograms_mb / groves), _MAX_HISTOGRAM_MB)
-
-        def grow(number: int) -> Kept:
-            grove = RandomForestRegressor(
-                featuresCol=_VECTOR,
-                labelCol=LABEL,
-                predictionCol=f"grove_{number}",
-                numTrees=sizes[number],
-                maxDepth=self.depth,
-                featureSubsetStrategy="all",
-                # MLlib adds the partition number to the seed, so the groves' seeds have to lie far apart.
-                seed=self.seed + (number << 20),
-                maxMemoryInMB=histogram_mb,
-                # Rows remember their nodes, so that deep trees need not travel with every task.
-                cacheNodeIds=True,
-            )
-            return keep(grove.fit(vectors))
-
-        fits = (partial(grow, number) for number in range(groves))
-        return sizes, in_parallel(train.sparkSession, *fits, at_once=self.groves_at_once)
+    def _grow(self, train: DataFrame, features: Sequence[str]) -> tuple[DataFrame, float, list[np.ndarray]]:
+        """The nodes of all trees, what was taken off their labels, and the edges of each feature's bins."""
+        partitions = _partition_count(train, _FOREST_PARTITION_ROWS, 1)
+        numbers = (col(name).cast("double").alias(f"column_{n}") for n, name in enumerate([LABEL, *features]))
+        rows = train.select(*numbers)
+        center, edges = bin_edges(rows)
+        blocks = binned_blocks(_laid_out(rows, partitions), center, edges)
+        return grow_nodes(blocks, self.trees, self.depth, self.seed), center, edges
+
+    def _as_model(self, nodes: DataFrame, features: int, output: str) -> RandomForestRegressionModel:
+        """Store `_saved_nodes` as a saved MLlib forest, and load that."""
+        spark, folder = nodes.sparkSession, run_folder(nodes.sparkSession, "forest")
+
+        def metadata(kind: str, **settings) -> str:
+            shared = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": output}
+            described = {
+                "class": f"org.apache.spark.ml.regression.{kind}RegressionModel",
+                "timestamp": 0,
+                "sparkVersion": spark.version,
+                "uid": f"{kind}_{output}",
+                "paramMap": shared | {"maxDepth": self.depth, "maxBins": BINS, "seed": self.seed} | settings,
+                "defaultParamMap": {"impurity": "variance"},
+                "numFeatures": features,
+                "numTrees": self.trees,
+            }
+            return json.dumps(described)
+
+        whole = metadata("RandomForest", numTrees=self.trees, featureSubsetStrategy="all")
+        each = [(tree, metadata("DecisionTree"), 1.0) for tree in range(self.trees)]
+        small_frame(spark, [(whole,)], "value string").coalesce(1).write.text(f"{folder}/metadata")
+        trees = small_frame(spark, each, "treeID int, metadata string, weights double")
+        trees.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+        nodes.write.parquet(f"{folder}/data")
+        return RandomForestRegressionModel.load(folder)
+
+
+def _saved_nodes(nodes: DataFrame, center: float, edges: Sequence[np.ndarray]) -> DataFrame:
+    """The nodes as MLlib saves them: numbered without gaps, and in the units of the training rows."""
+    in_tree, splits = Window.partitionBy("tree").orderBy("node"), F.col("feature") >= 0
+    # Level by level, the n-th node that splits has the children 2n - 1 and 2n.
+    right = (2 * F.count_if(splits).over(in_tree)).cast("int")
+    padded = array_literal(np.concatenate([np.pad(own, (0, BINS - len(own))) for own in edges]).tolist())
+    threshold = F.when(splits, F.array(F.get(padded, F.expr(f"int(feature * {BINS} + cut)")))).otherwise(F.array())
+    weight, mean = F.col("weight"), F.expr("total / weight") + center
+    variance = F.expr("greatest(squares / weight - pow(total / weight, 2), 0)")
+    split = F.struct(
+        F.col("feature").cast("int").alias("featureIndex"),
+        threshold.alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    fields = {
+        "id": F.row_number().over(in_tree) - 1,
+        "prediction": mean,
+        "impurity": variance,
+        "impurityStats": F.array(weight, weight * mean, weight * (variance + mean * mean)),
+        "rawCount": F.col("rows").cast("long"),
+        "gain": F.when(splits, F.col("gain") / weight).otherwise(-1.0),
+        "leftChild": F.when(splits, right - 1).otherwise(-1),
+        "rightChild": F.when(splits, right).otherwise(-1),
+        "split": split,
+    }
+    node = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))
 
 
 @dataclass(frozen=True)

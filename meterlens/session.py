@@ -38,13 +38,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def executor_heap_mb(spark: SparkSession) -> int:
-    """The most memory that a JVM which runs tasks may use."""
-    if is_local(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
-    return spark._jsc.sc().executorMemory()
-
-
 def arrow_table(rows: Iterable[Sequence[Any]], schema: StructType) -> pa.Table:
     """A few tuples as an Arrow table with the types of a Spark schema."""
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

@@ -10,8 +10,9 @@ from pyspark.ml import PipelineModel
 
 from meterlens.config import DEFAULT_SPLIT
 from meterlens.jobs import experiments
-from meterlens.models import trees
+from meterlens.models import forest_nodes, trees
 from meterlens.models.linear import Ridge
+from meterlens.models.selection import select_features
 from meterlens.models.trees import Boosting, Forest
 from meterlens.plans import modelling
 from meterlens.session import in_parallel
@@ -90,6 +91,23 @@ def test_importance_finds_a_planted_signal(planted):
     assert sum(shares.values()) == pytest.approx(1)
 
 
+def jobs_of(spark, name, action):
+    """The number of Spark jobs that an action runs."""
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_deep_levels_of_a_forest_add_no_shuffles(spark, planted):
+    shallow, deep = (
+        jobs_of(spark, f"depth {depth}", partial(Forest(2, depth).importances, planted, PLANTED)) for depth in (2, 15)
+    )
+    assert 0 < deep <= shallow + 1
+
+
 def test_a_flat_label_gives_no_importance(planted):
     flat = planted.selectExpr("* EXCEPT (next_frio_kw)", "1D AS next_frio_kw")
     assert set(Forest(trees=2, depth=3).importances(flat, PLANTED).values()) == {0}
