@@ -113,6 +113,14 @@ def test_a_flat_label_gives_no_importance(planted):
     assert set(Forest(trees=2, depth=3).importances(flat, PLANTED).values()) == {0}
 
 
+def test_selection_costs_no_more_shuffles_with_deep_trees(spark, planted):
+    shallow, deep = (
+        jobs_of(spark, f"selection {depth}", partial(select_features, planted, PLANTED, 1, Forest(2, depth)))
+        for depth in (2, 15)
+    )
+    assert 0 < deep <= shallow + 1
+
+
 def test_selection_is_the_union_of_both_selectors(spark, odd_dir):
     importances = modelling.forest_importance(spark, odd_dir).collect()
     ranking = sorted(importances, key=lambda row: (-row.importance, row.feature))
