@@ -85,6 +85,14 @@ def test_partitions_grow_instead_of_outnumbering_the_cores(spark, planted):
     assert trees._partition_count(planted, 1, tasks_per_core=1) == min(400, spark.sparkContext.defaultParallelism)
 
 
+def test_importances_do_not_depend_on_where_branches_are_grown(planted, monkeypatch):
+    rows = planted.selectExpr("* EXCEPT (next_frio_kw)", "round(10 * next_frio_kw) AS next_frio_kw")
+    monkeypatch.setattr(trees, "_FOREST_PARTITION_ROWS", 150)
+    in_groups = Forest(trees=12, depth=4).importances(rows, PLANTED)
+    monkeypatch.setattr(forest_nodes, "_BRANCH_ROWS", 60)
+    assert Forest(trees=12, depth=4).importances(rows, PLANTED) == pytest.approx(in_groups, rel=1e-12)
+
+
 def test_importance_finds_a_planted_signal(planted):
     shares = Forest(trees=10, depth=5).importances(planted, PLANTED)
     assert shares["step.1"] > 0.9 and shares["constant"] == 0
