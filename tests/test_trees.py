@@ -53,6 +53,35 @@ def test_a_model_depends_on_rows_not_their_layout_and_reloads(spark, planted, me
     assert_rows(predictions(reloaded), tuples(predictions(method.fit(planted, PLANTED))))
 
 
+def plain_tree(bins, labels, counts, depth):
+    """What a tree predicts for its own rows, found by trying every split."""
+
+    def error(side):
+        return counts[side] @ np.square(labels[side] - np.average(labels[side], weights=counts[side]))
+
+    predicted = np.full(len(labels), np.average(labels, weights=counts))
+    lefts = [own <= cut for own in bins for cut in np.unique(own[counts > 0])[:-1]]
+    if depth and lefts:
+        left = min(lefts, key=lambda left: round(error(left) + error(~left), 4))
+        for side in (left, ~left):
+            predicted[side] = plain_tree(bins[:, side], labels[side], counts[side], depth - 1)
+    return predicted
+
+
+def test_a_forest_predicts_the_mean_of_the_best_trees_of_its_bootstrap_samples(planted):
+    rows = planted.selectExpr("round(100 * next_frio_kw) + 5000 AS next_frio_kw", "`step.1` AS step", "noise")
+    found = Forest(trees=11, depth=3).fit(rows, ["step", "noise"]).transform(rows)
+    assert found.columns == [*rows.columns, "prediction"]
+    labels, *features, predicted = np.array(sorted(found.collect())).T
+    bins = np.array(list(map(np.searchsorted, forest_nodes.bin_edges(rows)[1], features)))
+    places, expected = np.arange(len(labels)), []
+    for tree in range(11):
+        _, drawn, times = forest_nodes._Rows(bins, places, places.astype(np.uint64)).drawn(42, tree)
+        assert len(drawn) / len(labels) == pytest.approx(1 - 1 / np.e, abs=0.1)
+        expected.append(plain_tree(bins, labels, np.bincount(drawn, times, len(labels)), 3))
+    np.testing.assert_allclose(predicted, np.mean(expected, axis=0))
+
+
 def test_full_size_models_beat_the_weekly_mean_from_ten_thousand_rows_on(spark, data_root):
     examples = load_table(spark, str(data_root / "sf0.1"), "model_rows")
     train, test = examples.where(DEFAULT_SPLIT.is_train), examples.where(DEFAULT_SPLIT.is_test)
