@@ -2,13 +2,14 @@
 
 A node with many rows is split from histograms, which each partition fills and a shuffle adds up. Deep
 nodes are many and thin, and their histograms would outweigh the rows by far. So once a node is small
-enough, its rows are shuffled to one group, which grows the whole branch. Trees that reach a node by the
-same splits share one copy of its rows, as a row's bootstrap count follows from its number and the tree.
+enough, its rows are shuffled to one group, which grows the whole branch. Nodes at the same place in different
+trees hold much the same rows, even if their splits differ. They share a group and one copy of each row, as a
+row's bootstrap count follows from its number and the tree.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,8 @@ _DRAWS = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astyp
 
 # The splits that lead to a node, each as (feature, cut, 1 for the right side).
 Path = tuple[tuple[int, int, int], ...]
-Group = tuple[Path, list[int]]
+# Nodes that are worked on together: the trees that take each path.
+Group = dict[Path, list[int]]
 
 
 class _Rows(NamedTuple):
@@ -50,13 +52,10 @@ class _Rows(NamedTuple):
     numbers: np.ndarray
 
     @classmethod
-    def of(cls, blocks: pa.Table | pa.RecordBatch) -> "_Rows":
-        bins, labels, numbers = (
-            [np.frombuffer(cell.as_py(), kind) for cell in blocks[name]]
-            for name, kind in zip(cls._fields, (np.uint8, np.float64, np.uint64), strict=True)
-        )
-        bins = [block.reshape(-1, len(own)) for block, own in zip(bins, labels, strict=True)]
-        return cls(*map(np.hstack, (bins, labels, numbers)))
+    def of(cls, block: dict[str, bytes]) -> "_Rows":
+        kinds = np.uint8, np.float64, np.uint64
+        bins, labels, numbers = map(np.frombuffer, (block[name] for name in cls._fields), kinds)
+        return cls(bins.reshape(-1, len(labels)), labels, numbers)
 
     def to_block(self, **keys: list) -> pa.RecordBatch:
         return pa.record_batch(keys | {name: [values.tobytes()] for name, values in self._asdict().items()})
@@ -65,6 +64,19 @@ class _Rows(NamedTuple):
         places = np.flatnonzero(chosen)
         return _Rows(*(values.take(places, axis=-1) for values in self))
 
+    def reaching(self, groups: Sequence[Group]) -> Iterator[tuple[int, "_Rows"]]:
+        """Each group's number, and the rows that reach any of its nodes. Every distinct split is applied once."""
+
+        @cache
+        def bitmap(feature: int, cut: int, side: int) -> np.ndarray:
+            return np.packbits((self.bins[feature] > cut) == bool(side))
+
+        root = np.packbits(np.ones(len(self.labels), bool))
+        for number, group in enumerate(groups):
+            by_node = (reduce(np.bitwise_and, (bitmap(*split) for split in path), root) for path in group)
+            if (reached := reduce(np.bitwise_or, by_node)).any():
+                yield number, self.where(np.unpackbits(reached).view(bool))
+
     def drawn(self, seed: int, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bins, labels and counts of the rows in a tree's bootstrap sample. The hash is SplitMix64."""
         start = np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64)
@@ -114,7 +126,7 @@ def grow_nodes(blocks: DataFrame, trees: int, depth: int, seed: int) -> DataFram
     """All nodes of all trees: their split, its reduction of the squared error, and sums over their labels."""
     large, small, upper = {(): list(range(trees))}, defaultdict(list), []
     while large:
-        groups = _groups(large)
+        groups = [item for group in _groups(large) for item in group.items()]
         upper.append(_split_large(blocks, groups, depth, seed))
         large = defaultdict(list)
         for node in upper[-1].to_pylist():
@@ -133,36 +145,28 @@ def _finite(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values
 
 
-def _groups(trees_at: dict[Path, list[int]]) -> list[Group]:
-    return [
-        (path, sorted(trees)[first : first + _TREES_PER_GROUP])
-        for path, trees in sorted(trees_at.items())
-        for first in range(0, len(trees), _TREES_PER_GROUP)
-    ]
+def _groups(trees_at: Group) -> list[Group]:
+    """Gather nodes with the same number, the most alike first: by the features on their paths, then by the cuts."""
+    by_number, groups = defaultdict(list), []
+    for path in sorted(trees_at, key=lambda path: list(zip(*path))):
+        by_number[_node_number(path)] += [(path, tree) for tree in sorted(trees_at[path])]
+    for nodes in by_number.values():
+        for place, (path, tree) in enumerate(nodes):
+            if place % _TREES_PER_GROUP == 0:
+                groups.append({})
+            groups[-1].setdefault(path, []).append(tree)
+    return groups
 
 
 def _node_number(path: Path) -> int:
     return reduce(lambda node, split: 2 * node + split[-1], path, 1)
 
 
-def _rows_by_group(batches: Iterator[pa.RecordBatch], groups: Sequence[Group]) -> Iterator[tuple[int, _Rows]]:
-    """The rows of each block that reach each group's node. A split that paths have in common is applied once."""
-
-    def descend(rows: _Rows, numbers: Iterable[int], level: int) -> Iterator[tuple[int, _Rows]]:
-        onward = defaultdict(list)
-        for number in numbers:
-            path = groups[number][0]
-            if len(path) == level:
-                yield number, rows
-            else:
-                onward[path[level]].append(number)
-        for (feature, cut, side), followers in onward.items():
-            if (chosen := (rows.bins[feature] > cut) == bool(side)).any():
-                yield from descend(rows.where(chosen), followers, level + 1)
-
+def _rows_by_group(batches: Iterable[pa.RecordBatch], groups: Sequence[Group]) -> Iterator[tuple[int, _Rows]]:
+    """The rows of each block that each group needs."""
     for batch in batches:
         for block in range(len(batch)):
-            yield from descend(_Rows.of(batch.slice(block, 1)), range(len(groups)), 0)
+            yield from _Rows.of(*batch.slice(block, 1).to_pylist()).reaching(groups)
 
 
 def _sums(slots: np.ndarray, nodes: int, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -199,7 +203,7 @@ def _best_splits(histograms: Iterable[np.ndarray], nodes: int) -> tuple[np.ndarr
     return features, cuts, best, left_weights
 
 
-def _split_large(blocks: DataFrame, groups: Sequence[Group], depth: int, seed: int) -> pa.Table:
+def _split_large(blocks: DataFrame, groups: Sequence[tuple[Path, list[int]]], depth: int, seed: int) -> pa.Table:
     """One level of large nodes, with their `group`. Their rows stay where they are."""
 
     def summary(rows: _Rows, tree: int) -> np.ndarray:
@@ -210,7 +214,7 @@ def _split_large(blocks: DataFrame, groups: Sequence[Group], depth: int, seed: i
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = defaultdict(int)
-        for number, rows in _rows_by_group(batches, groups):
+        for number, rows in _rows_by_group(batches, [dict([group]) for group in groups]):
             summaries[number] += np.array([summary(rows, tree) for tree in groups[number][1]])
         for number, own in summaries.items():
             yield pa.record_batch({"group": [number], "summary": [own.tobytes()]})
@@ -254,8 +258,12 @@ def _grow_small(blocks: DataFrame, groups: Sequence[Group], depth: int, seed: in
             nodes, slots = (2 * nodes[split, None] + [0, 1]).ravel(), (2 * split.cumsum() - 2)[slots] + right
 
     def grow(parts: pa.Table) -> pa.Table:
-        (path, trees), rows = groups[parts["group"][0].as_py()], _Rows.of(parts.sort_by("numbers"))
-        return pa.concat_tables(level for tree in trees for level in levels(rows, path, tree)).combine_chunks()
+        grown = []
+        for path, trees in groups[parts["group"][0].as_py()].items():
+            own = (rows for _, rows in _rows_by_group(parts.to_batches(), [{path: trees}]))
+            rows = _Rows(*map(np.hstack, zip(*sorted(own, key=lambda block: block.numbers.tobytes()))))
+            grown += [level for tree in trees for level in levels(rows, path, tree)]
+        return pa.concat_tables(grown).combine_chunks()
 
     # Few bytes make much work here, so Spark must not merge the partitions by their size.
     dealt = blocks.mapInArrow(send, f"group long, {_ROWS}").repartition(len(groups), "group")

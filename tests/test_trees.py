@@ -122,6 +122,34 @@ def test_importances_do_not_depend_on_where_branches_are_grown(planted, monkeypa
     assert Forest(trees=12, depth=4).importances(rows, PLANTED) == pytest.approx(in_groups, rel=1e-12)
 
 
+@pytest.fixture(scope="module")
+def sloped(spark):
+    """Rows whose label rises evenly with the first feature, so that trees disagree on the best cuts."""
+    slope, noise, error = np.random.default_rng(0).random((3, 4000))
+    columns = [slope, noise, np.round(1000 * slope + 500 * error)]
+    return spark.createDataFrame(pa.table(columns, ["slope", "noise", "next_frio_kw"]))
+
+
+@pytest.fixture
+def rows_sent(monkeypatch):
+    """For each forest that a test grows, how many rows it shuffles to its branches."""
+    sent, grow = [], forest_nodes._grow_small
+
+    def counting(blocks, groups, *settings):
+        parts = forest_nodes._rows_by_group(blocks.toArrow().to_batches(), groups)
+        sent.append(sum(len(rows.labels) for _, rows in parts))
+        return grow(blocks, groups, *settings)
+
+    monkeypatch.setattr(forest_nodes, "_grow_small", counting)
+    monkeypatch.setattr(forest_nodes, "_BRANCH_ROWS", 750)
+    return sent
+
+
+def test_selection_shares_rows_among_trees_whose_upper_splits_differ(sloped, rows_sent):
+    assert select_features(sloped, ["slope", "noise"], 1, Forest(trees=10, depth=5)).features == ["slope"]
+    assert 4000 <= sum(rows_sent) < 2.5 * 4000
+
+
 def test_importance_finds_a_planted_signal(planted):
     shares = Forest(trees=10, depth=5).importances(planted, PLANTED)
     assert shares["step.1"] > 0.9 and shares["constant"] == 0
