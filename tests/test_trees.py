@@ -150,6 +150,13 @@ def test_selection_shares_rows_among_trees_whose_upper_splits_differ(sloped, row
     assert 4000 <= sum(rows_sent) < 2.5 * 4000
 
 
+def test_importances_are_those_of_trees_that_each_get_their_own_rows(sloped, rows_sent, monkeypatch):
+    together = Forest(trees=10, depth=6).importances(sloped, ["slope", "noise"])
+    monkeypatch.setattr(forest_nodes, "_TREES_PER_GROUP", 1)
+    assert Forest(trees=10, depth=6).importances(sloped, ["slope", "noise"]) == together
+    assert 4 * rows_sent[0] < rows_sent[1] == 10 * 4000
+
+
 def test_importance_finds_a_planted_signal(planted):
     shares = Forest(trees=10, depth=5).importances(planted, PLANTED)
     assert shares["step.1"] > 0.9 and shares["constant"] == 0
