@@ -5,6 +5,8 @@ nodes are many and thin, and their histograms would outweigh the rows by far. So
 enough, its rows are shuffled to one group, which grows the whole branch. Nodes at the same place in different
 trees hold much the same rows, even if their splits differ. They share a group and one copy of each row, as a
 row's bootstrap count follows from its number and the tree.
+
+Of two siblings, only the lighter has its rows counted into histograms. The heavier gets the rest of their parent's.
 """
 
 from collections import defaultdict
@@ -27,6 +29,8 @@ _EDGE_ROWS = 10_000
 _BLOCK_ROWS = 250_000
 _BRANCH_ROWS = 250_000
 _TREES_PER_GROUP = 10
+# With fewer rows, counting them is about as cheap as subtracting histograms.
+_THICK_ROWS = 256
 
 # The root is node 1, and node n has the children 2n and 2n + 1. Bins up to `cut` go left. A leaf has `feature` -1.
 _NODES = pa.schema(
@@ -45,7 +49,7 @@ Group = dict[Path, list[int]]
 
 
 class _Rows(NamedTuple):
-    """Training rows; `bins` has a line for each feature."""
+    """Training rows; `bins` has a line for each feature. A row's bins lie together in memory, and move at once."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -55,14 +59,14 @@ class _Rows(NamedTuple):
     def of(cls, block: dict[str, bytes]) -> "_Rows":
         kinds = np.uint8, np.float64, np.uint64
         bins, labels, numbers = map(np.frombuffer, (block[name] for name in cls._fields), kinds)
-        return cls(bins.reshape(-1, len(labels)), labels, numbers)
+        return cls(bins.reshape(len(labels), -1).T, labels, numbers)
 
     def to_block(self, **keys: list) -> pa.RecordBatch:
-        return pa.record_batch(keys | {name: [values.tobytes()] for name, values in self._asdict().items()})
+        return pa.record_batch(keys | {name: [values.T.tobytes()] for name, values in self._asdict().items()})
 
     def where(self, chosen: np.ndarray) -> "_Rows":
         places = np.flatnonzero(chosen)
-        return _Rows(*(values.take(places, axis=-1) for values in self))
+        return _Rows(*(values.T.take(places, axis=0).T for values in self))
 
     def reaching(self, groups: Sequence[Group]) -> Iterator[tuple[int, "_Rows"]]:
         """Each group's number, and the rows that reach any of its nodes. Every distinct split is applied once."""
@@ -85,7 +89,7 @@ class _Rows(NamedTuple):
             state = (state ^ state >> np.uint64(shift)) * np.uint64(factor)
         counts = _DRAWS.take((state >> np.uint64(48)).view(np.int64))
         places = np.flatnonzero(counts > 0)
-        return self.bins.take(places, axis=1), self.labels.take(places), counts.take(places).astype(float)
+        return self.bins.T.take(places, axis=0).T, self.labels.take(places), counts.take(places).astype(float)
 
 
 def bin_edges(rows: DataFrame) -> tuple[float, list[np.ndarray]]:
@@ -124,17 +128,24 @@ def binned_blocks(rows: DataFrame, center: float, edges: Sequence[np.ndarray]) -
 
 def grow_nodes(blocks: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
     """All nodes of all trees: their split, its reduction of the squared error, and sums over their labels."""
-    large, small, upper = {(): list(range(trees))}, defaultdict(list), []
+    large, counted = {(tree, 1): () for tree in range(trees)}, {(): list(range(trees))}
+    small, upper, level = defaultdict(list), [], None
     while large:
-        groups = [item for group in _groups(large) for item in group.items()]
-        upper.append(_split_large(blocks, groups, depth, seed))
-        large = defaultdict(list)
+        level = _split_large(_summaries(blocks, counted, seed), level, set(large), depth)
+        upper.append(level.drop("summary").toArrow())
+        paths, large, counted = large, {}, defaultdict(list)
         for node in upper[-1].to_pylist():
             if node["feature"] >= 0:
-                for side, weight in enumerate((node["left_weight"], node["weight"] - node["left_weight"])):
-                    path = (*groups[node["group"]][0], (node["feature"], node["cut"], side))
-                    (large if weight > _BRANCH_ROWS else small)[path].append(node["tree"])
-    nodes = blocks.sparkSession.createDataFrame(pa.concat_tables(upper).drop(["group"]).combine_chunks())
+                tree, weights = node["tree"], (node["left_weight"], node["weight"] - node["left_weight"])
+                children = [(*paths[tree, node["node"]], (node["feature"], node["cut"], side)) for side in (0, 1)]
+                for path, weight in zip(children, weights, strict=True):
+                    if weight > _BRANCH_ROWS:
+                        large[tree, _node_number(path)] = path
+                    else:
+                        small[path].append(tree)
+                if max(weights) > _BRANCH_ROWS:
+                    counted[children[np.argmin(weights)]].append(tree)
+    nodes = blocks.sparkSession.createDataFrame(pa.concat_tables(upper).combine_chunks())
     return nodes.unionByName(_grow_small(blocks, _groups(small), depth, seed)) if small else nodes
 
 
@@ -203,8 +214,15 @@ def _best_splits(histograms: Iterable[np.ndarray], nodes: int) -> tuple[np.ndarr
     return features, cuts, best, left_weights
 
 
-def _split_large(blocks: DataFrame, groups: Sequence[tuple[Path, list[int]]], depth: int, seed: int) -> pa.Table:
-    """One level of large nodes, with their `group`. Their rows stay where they are."""
+def _rest(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Histograms without some of their rows. Rounding must leave nothing in a bin that is emptied."""
+    rest = whole - part
+    return np.where(rest.real == 0, 0, rest)
+
+
+def _summaries(blocks: DataFrame, trees_at: Group, seed: int) -> DataFrame:
+    """`(tree, node, summary)`: a node's sums and histograms within each partition. The rows stay where they are."""
+    paths = list(trees_at)
 
     def summary(rows: _Rows, tree: int) -> np.ndarray:
         bins, labels, counts = rows.drawn(seed, tree)
@@ -214,24 +232,70 @@ def _split_large(blocks: DataFrame, groups: Sequence[tuple[Path, list[int]]], de
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = defaultdict(int)
-        for number, rows in _rows_by_group(batches, [dict([group]) for group in groups]):
-            summaries[number] += np.array([summary(rows, tree) for tree in groups[number][1]])
-        for number, own in summaries.items():
-            yield pa.record_batch({"group": [number], "summary": [own.tobytes()]})
-
-    def decide(parts: pa.Table) -> pa.Table:
-        number = parts["group"][0].as_py()
-        path, trees = groups[number]
-        # Sorting keeps the rounding of the sum apart from the order of arrival.
-        whole = sum(np.frombuffer(part, complex) for part in sorted(parts["summary"].to_pylist()))
-        sums, histograms = np.split(whole.reshape(len(trees), -1), [4], axis=1)
-        by_feature = histograms.reshape(len(trees), -1, BINS).swapaxes(0, 1)
-        splits = _best_splits(by_feature if len(path) < depth else [], len(trees))
-        nodes = pa.table([trees, [_node_number(path)] * len(trees), *splits, *sums.real.T], schema=_NODES)
-        return nodes.append_column("group", pa.array([number] * len(trees)))
+        for number, rows in _rows_by_group(batches, [{path: trees_at[path]} for path in paths]):
+            summaries[paths[number]] += np.array([summary(rows, tree) for tree in trees_at[paths[number]]])
+        for path, own in summaries.items():
+            nodes = {"tree": trees_at[path], "node": [_node_number(path)] * len(own)}
+            yield pa.record_batch(nodes | {"summary": [line.tobytes() for line in own]})
+
+    return blocks.mapInArrow(fill, "tree long, node long, summary binary")
 
-    summaries = blocks.mapInArrow(fill, "group long, summary binary")
-    return summaries.groupBy("group").applyInArrow(decide, from_arrow_schema(_NODES).add("group", "long")).toArrow()
+
+def _split_large(summaries: DataFrame, above: DataFrame | None, large: set[tuple[int, int]], depth: int) -> DataFrame:
+    """One level of `large` (tree, node) with their `summary`, from `_summaries` of them or of their siblings."""
+    schema = _NODES.append(pa.field("summary", pa.binary()))
+
+    def decide(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        (tree, parent), whole = (value.as_py() for value in key), defaultdict(int)
+        # Sorting keeps the rounding of the sum apart from the order of arrival.
+        for node, part in sorted(zip(parts["node"].to_pylist(), parts["summary"].to_pylist(), strict=True)):
+            whole[node] += np.frombuffer(part, complex)
+        if not (nodes := [node for node in (2 * parent, 2 * parent + 1) if (tree, node) in large]):
+            return schema.empty_table()
+        own = np.array([whole[node] if node in whole else _rest(whole[parent], whole[node ^ 1]) for node in nodes])
+        sums, histograms = np.split(own, [4], axis=1)
+        by_feature = histograms.reshape(len(nodes), -1, BINS).swapaxes(0, 1)
+        splits = _best_splits(by_feature if parent.bit_length() < depth else [], len(nodes))
+        columns = [[tree] * len(nodes), nodes, *splits, *sums.real.T, [line.tobytes() for line in own]]
+        return pa.table(columns, schema=schema)
+
+    families = summaries.withColumn("parent", F.shiftright("node", 1))
+    if above is not None:
+        families = families.unionByName(above.select(*summaries.columns, F.col("node").alias("parent")))
+    return materialize(families.groupBy("tree", "parent").applyInArrow(decide, from_arrow_schema(schema)))
+
+
+def _branch(rows: _Rows, path: Path, tree: int, depth: int, seed: int) -> Iterator[pa.Table]:
+    """The levels of a tree from one node down, for the rows that reach this node."""
+    bins, labels, counts = rows.drawn(seed, tree)
+    nodes, slots, places = np.array([_node_number(path)]), np.zeros(len(labels), np.int64), np.arange(len(labels))
+    # The thick nodes of the last level, and for each feature their histograms.
+    kept_nodes, kept = nodes[:0], [np.zeros((0, BINS), complex)] * len(bins)
+
+    def histograms(sizes: np.ndarray, thick: np.ndarray) -> Iterator[np.ndarray]:
+        heavier = thick[sizes[thick] > sizes[thick ^ 1]] if len(kept_nodes) else thick[:0]
+        parents, is_counted = np.searchsorted(kept_nodes, nodes[heavier] // 2), np.ones(len(nodes), bool)
+        is_counted[heavier] = False
+        at = np.flatnonzero(is_counted.take(slots))
+        counted = bins.T.take(places.take(at), axis=0).T, labels.take(at), counts.take(at)
+        for feature, histogram in enumerate(_histograms(slots.take(at), len(nodes), *counted)):
+            histogram[heavier] = _rest(kept[feature][parents], histogram[heavier ^ 1])
+            kept[feature] = histogram[thick]
+            yield histogram
+
+    for level in range(len(path), depth + 1):
+        sums = _sums(slots, len(nodes), labels, counts)
+        thick = np.flatnonzero(sums[0] >= _THICK_ROWS)
+        features, cuts, *_ = splits = _best_splits(histograms(sums[0], thick) if level < depth else [], len(nodes))
+        yield pa.table([np.full_like(nodes, tree), nodes, *splits, *sums], schema=_NODES)
+        if not (split := features >= 0).any():
+            return
+        if not split.all():
+            going_on = np.flatnonzero(split.take(slots))
+            places, labels, counts, slots = (part.take(going_on) for part in (places, labels, counts, slots))
+        right = bins.T.take(places * len(bins) + features.take(slots)) > cuts.take(slots)
+        kept_nodes = nodes[thick]
+        nodes, slots = (2 * nodes[split, None] + [0, 1]).ravel(), (2 * split.cumsum() - 2).take(slots) + right
 
 
 def _grow_small(blocks: DataFrame, groups: Sequence[Group], depth: int, seed: int) -> DataFrame:
@@ -241,28 +305,12 @@ def _grow_small(blocks: DataFrame, groups: Sequence[Group], depth: int, seed: in
         for number, rows in _rows_by_group(batches, groups):
             yield rows.to_block(group=[number])
 
-    def levels(rows: _Rows, path: Path, tree: int) -> Iterator[pa.Table]:
-        bins, labels, counts = rows.drawn(seed, tree)
-        nodes, slots = np.array([_node_number(path)]), np.zeros(len(labels), np.int64)
-        for level in range(len(path), depth + 1):
-            histograms = _histograms(slots, len(nodes), bins, labels, counts) if level < depth else []
-            features, cuts, *_ = splits = _best_splits(histograms, len(nodes))
-            sums = _sums(slots, len(nodes), labels, counts)
-            yield pa.table([np.full_like(nodes, tree), nodes, *splits, *sums], schema=_NODES)
-            if not (split := features >= 0).any():
-                return
-            if not split.all():
-                going_on = np.flatnonzero(split[slots])
-                bins, labels, counts, slots = (part.take(going_on, axis=-1) for part in (bins, labels, counts, slots))
-            right = bins.take((features * len(slots))[slots] + np.arange(len(slots))) > cuts[slots]
-            nodes, slots = (2 * nodes[split, None] + [0, 1]).ravel(), (2 * split.cumsum() - 2)[slots] + right
-
     def grow(parts: pa.Table) -> pa.Table:
         grown = []
         for path, trees in groups[parts["group"][0].as_py()].items():
             own = (rows for _, rows in _rows_by_group(parts.to_batches(), [{path: trees}]))
             rows = _Rows(*map(np.hstack, zip(*sorted(own, key=lambda block: block.numbers.tobytes()))))
-            grown += [level for tree in trees for level in levels(rows, path, tree)]
+            grown += [level for tree in trees for level in _branch(rows, path, tree, depth, seed)]
         return pa.concat_tables(grown).combine_chunks()
 
     # Few bytes make much work here, so Spark must not merge the partitions by their size.

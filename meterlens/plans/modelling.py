@@ -58,7 +58,8 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tree_predictions(spark: SparkSession, data_dir: str, method: Forest | Boosting) -> DataFrame:
     model = method.fit(_training_rows(spark, data_dir), FEATURES)
     test = spread(_examples(spark, data_dir).where(DEFAULT_SPLIT.is_test))
-    return model.transform(test).select(*DAY_KEY, LABEL, PREDICTION)
+    # Days with a similar load take the same branches, which then stay in the processor's cache.
+    return model.transform(test.sortWithinPartitions("rolling_7")).select(*DAY_KEY, LABEL, PREDICTION)
 
 
 def lineage_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

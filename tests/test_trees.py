@@ -157,6 +157,26 @@ def test_importances_are_those_of_trees_that_each_get_their_own_rows(sloped, row
     assert 4 * rows_sent[0] < rows_sent[1] == 10 * 4000
 
 
+def test_subtracting_histograms_grows_the_same_branch_from_fewer_rows(monkeypatch):
+    source, counted, count = np.random.default_rng(0), [], forest_nodes._histograms
+    bins = source.integers(forest_nodes.BINS, size=(3, 40_000), dtype=np.uint8)
+    rows = forest_nodes._Rows(bins, source.normal(bins[0] * np.sqrt(bins[1]), 9), np.arange(40_000, dtype=np.uint64))
+
+    def counting(slots, *others):
+        counted[-1] += len(slots)
+        return count(slots, *others)
+
+    def branch():
+        counted.append(0)
+        return pa.concat_tables(forest_nodes._branch(rows, (), tree=0, depth=7, seed=42)).to_pandas()
+
+    monkeypatch.setattr(forest_nodes, "_histograms", counting)
+    subtracted = branch()
+    monkeypatch.setattr(forest_nodes, "_THICK_ROWS", np.inf)
+    pd.testing.assert_frame_equal(subtracted, branch(), rtol=1e-9)
+    assert counted[0] < 0.6 * counted[1]
+
+
 def test_importance_finds_a_planted_signal(planted):
     shares = Forest(trees=10, depth=5).importances(planted, PLANTED)
     assert shares["step.1"] > 0.9 and shares["constant"] == 0
