@@ -17,6 +17,8 @@ from meterlens.llm.frames import Scratch
 from meterlens.llm.joins import into_tiles, might_match, only_wanted, salted_join, salts_used
 
 _LAST_RANK = (1 << 63) - 1
+# Keeps rows small. A pair that shares none of the listed buckets is merely compared more than once.
+_LISTED_BUCKETS = 8
 
 
 def linked_groups(
@@ -25,6 +27,7 @@ def linked_groups(
     link: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
     one_table: bool = False,
+    list_earlier: bool = False,
 ) -> DataFrame:
     """`(item, component)` for every item that is linked with another, the component being the least item reachable.
 
@@ -37,7 +40,8 @@ def linked_groups(
 
     `link` gets rows `(bucket, tile, left, right, rank, node, sketch, content)`. Within a bucket and
     tile, it holds each `left` row against each `right` row of greater `rank`, and returns pairs of
-    nodes `(a, b)` that connect the similar ones.
+    nodes `(a, b)` that connect the similar ones. With `list_earlier`, the rows also have an array
+    `earlier`. Two whose arrays overlap meet in another bucket too, and need no comparison in this one.
     """
     # Binary fractions add up exactly in any order, so a task that is run again lays out the same tiles.
     load = (F.ceil(F.col("load") * 2**16) / 2**16).alias("load")
@@ -51,14 +55,25 @@ def linked_groups(
     details = scratch.table(contents(suspects).join(suspects.select("item", "sketch"), "item"))
 
     stars = _around_hubs(members).withColumn("node", F.col("item"))
+    if list_earlier:
+        stars = stars.withColumn("earlier", F.array().cast("array<long>"))
     groups = connected_components(link(stars.join(details, "item")), scratch)
     nodes = suspects.join(groups, "item", "left").select("item", F.coalesce("component", "item").alias("node"))
     others = members.where("item != hub AND size > 2").select("bucket", "item", "load").join(nodes, "item")
     tiles = scratch.table(_across_groups(others))
-    bridges = scratch.table(link(tiles.join(details, "item")).distinct())
+    filled = _with_earlier(tiles, details) if list_earlier else tiles.join(details, "item")
+    bridges = scratch.table(link(filled).distinct())
     return groups if bridges.isEmpty() else connected_components(groups.toDF("a", "b").union(bridges), scratch)
 
 
+def _with_earlier(tiles: DataFrame, details: DataFrame) -> DataFrame:
+    """Add each item's details, and as `earlier` the least hashes of its buckets, where below that of this bucket."""
+    place = F.xxhash64("bucket")
+    least = F.slice(F.sort_array(F.collect_set(place)), 1, _LISTED_BUCKETS).alias("earlier")
+    listed = details.join(tiles.repartition("item").groupBy("item").agg(least), "item")
+    return tiles.join(listed, "item").withColumn("earlier", F.filter("earlier", lambda other: other < place))
+
+
 def _around_hubs(members: DataFrame) -> DataFrame:
     """Tiles that hold each item against the least member of each of its buckets, once per such hub."""
     by_hub = members.where("item != hub").groupBy("item", F.col("hub").alias("bucket"))

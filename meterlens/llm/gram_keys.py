@@ -1,10 +1,11 @@
 """Bucket keys of which any two lines with a given edit similarity share at least one.
 
-A line has a gram for each word: the word with its neighbours. One edit spoils at most three grams, so
-at a similarity of 0.8 each of two lines has at least two fifths of its grams in the other. With all
-grams in one order, the first that they share is thus within the first three fifths of both, plus one
+A line is read as a ring, and has a gram for each word: that word and the next three. One edit spoils at most
+four grams, so at a similarity of 0.8 each of two lines has at least a fifth of its grams in the other. With all
+grams in one order, the first that they share is thus within the first four fifths of both, plus one
 (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). Rare grams come first, which keeps buckets small
-and leaves most lines without any key. Hash collisions can only add candidates.
+and leaves most lines without any key. Hash collisions can only add candidates. Without the ring, the grams
+at the ends would be shorter, and would gather all short lines that begin or end alike.
 
 The larger a corpus, the more grams repeat by chance, and the more lines pass that filter. So places count
 too (Xiao, Wang and Lin, 2008): edits have to spoil every gram that only one line has, and where these are
@@ -19,10 +20,8 @@ from pyspark.sql import functions as F
 from meterlens.llm.frames import Scratch
 from meterlens.llm.joins import might_match, salted_join, salts_used
 
-# Grams are counted in this many ranges of their hashes, so that only one range is in a shuffle at a time.
+# Grams are counted in this many parts, so that only one part is in a shuffle at a time. A power of two.
 _WAVES = 8
-# Stands for the neighbour beyond either end of a line; no word has this code.
-_EDGE = 1 << 15
 # A gram is frequent if it occurs this often in one of so many lines. All others are counted exactly.
 _LEAST_PROBED, _PROBE_ONE_IN = 4, 64
 _MOST_FREQUENT = 20_000
@@ -31,27 +30,34 @@ _MOST_FREQUENT = 20_000
 def prefix_keys(lines: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
     """A stored table `(item, keys)` for rows `(item, line)`, which may repeat. Lines left out resemble no other."""
     # Low similarities need narrower grams, or the edits could spoil them all.
-    width = max((width for width in (2, 3) if width * (1 - min_similarity) < 1 - 1e-6), default=1)
+    width = max((width for width in (2, 3, 4) if width * (1 - min_similarity) < 1 - 1e-6), default=1)
     unspoilt = F.ceil(F.size("words") * (1 - width * (1 - min_similarity)) - 1e-6)
     codes = F.transform(F.split("line", " "), lambda word: F.shiftright(F.xxhash64(word), 48).cast("short"))
     allows_an_edit = (F.size("words") + 1) * (1 - min_similarity) + 1e-9 >= 1
 
     with Scratch(lines.sparkSession, "grams") as own:
-        variants = own.table(lines.select("item", codes.alias("words")).dropDuplicates(["item"])).where(allows_an_edit)
+        variants = own.table(lines.select("item", codes.alias("words")).distinct()).where(allows_an_edit)
         repeats = _repeated_grams(variants, width, own)
         needs = variants.select("item", F.size("words").alias("size"), F.greatest(unspoilt, F.lit(1)).alias("needed"))
         # Grams that occur once fill the start of a prefix, and lead to no other line.
         lengths = repeats.groupBy("item").count().join(needs, "item").where("count >= needed")
         lengths = own.table(lengths.select("item", "size", F.expr("int(count - needed + 1)").alias("length")))
-        by_rarity = F.sort_array(F.collect_list(F.struct("n", "gram", "at"))).alias("repeats")
+        by_rarity = F.sort_array(F.collect_list("key")).alias("keys"), F.collect_list("at").alias("shared")
         # A line's grams lie in many tasks, so gathering them before the shuffle would only add a sort.
         wanted = might_match(repeats, lengths, "item").repartition("item")
-        ordered = wanted.groupBy("item").agg(by_rarity).join(lengths, "item")
-        unshared = F.array_except(F.expr("sequence(0, size - 1)"), F.col("repeats.at"))
-        may_lead = _edits_to_spoil(unshared, width) <= F.col("size") * (1 - min_similarity) + 1e-6
-        keys = F.array_distinct(F.slice("repeats.gram", 1, "length"))
-        prefixes = own.table(ordered.select("item", keys.alias("keys"), may_lead.alias("may_lead")))
-        return scratch.table(_without_covered_buckets(prefixes))
+        ordered = wanted.groupBy("item").agg(*by_rarity).join(lengths, "item")
+        may_lead = _may_lead(F.col("size"), F.col("shared"), width, min_similarity)
+        keys = F.array_distinct(F.slice("keys", 1, "length"))
+        prefixes = scratch.table(ordered.select("item", keys.alias("keys"), may_lead.alias("may_lead")))
+    return scratch.table(_without_covered_buckets(prefixes))
+
+
+def _may_lead(size: Column, shared: Column, width: int, min_similarity: float) -> Column:
+    """Whether the edits that a line may have as the longer of a pair can spoil all grams but the `shared` places."""
+    allowed = F.floor(size * (1 - min_similarity) + 1e-6)
+    # Edits at either end reach the grams that close the ring, so these count only by their number.
+    unshared = F.array_except(F.sequence(F.lit(0), size - width), shared)
+    return (size - F.size(shared) <= width * allowed) & (_edits_to_spoil(unshared, width) <= allowed)
 
 
 def _edits_to_spoil(places: Column, width: int) -> Column:
@@ -67,10 +73,14 @@ def _edits_to_spoil(places: Column, width: int) -> Column:
 
 
 def _grams(variants: DataFrame, width: int) -> DataFrame:
-    """`(item, at, gram)` for each word of each line."""
-    words = (F.coalesce(F.get("words", F.col("at") + offset), F.lit(_EDGE)) for offset in (0, -1, 1)[:width])
-    places = variants.withColumn("at", F.expr("explode(sequence(0, size(words) - 1))"))
-    return places.select("item", "at", F.xxhash64(*words).alias("gram"))
+    """`(item, at, gram, wave)` for each word of each line. A gram holds the 16-bit codes of its words."""
+    rings = variants.withColumn("ring", F.concat("words", F.slice("words", 1, width - 1)))
+    places = rings.select("item", "ring", F.posexplode("words").alias("at", "word"))
+    words = [F.col("word"), *(F.get("ring", F.col("at") + offset) for offset in range(1, width))]
+    codes = (F.shiftleft(word.cast("long").bitwiseAND(0xFFFF), 16 * n) for n, word in enumerate(words))
+    wave = words[0].bitwiseXOR(F.shiftright(words[-1], 8)).bitwiseAND(_WAVES - 1)
+    gram = reduce(lambda a, b: a.bitwiseOR(b), codes)
+    return places.select("item", "at", gram.alias("gram"), wave.alias("wave"))
 
 
 def _frequent_grams(variants: DataFrame, width: int) -> DataFrame:
@@ -82,21 +92,22 @@ def _frequent_grams(variants: DataFrame, width: int) -> DataFrame:
 
 
 def _repeated_grams(variants: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """`(item, at, gram, n)` for each occurrence of a gram that occurs `n` times, and more than once.
+    """`(item, at, key)` for each occurrence of a gram that repeats. A key is its rough count, followed by its hash.
 
     Each occurrence is shuffled once. Those of a frequent gram would swamp a task, so they stay apart, and
-    their `n` is an estimate. It only orders the grams, and the filter misses no pair in any order.
+    their count is an estimate. It only orders the grams, and the filter misses no pair in any order.
     """
     frequent = F.broadcast(scratch.table(_frequent_grams(variants, width)))
     # A single long sorts fastest, so the item that keeps frequent grams apart is mixed in, and later out again.
     apart = F.nvl2("estimate", "item", F.lit(0))
     n = F.coalesce("estimate", F.count("*").over(Window.partitionBy("place"))).alias("n")
+    key = F.shiftleft(F.floor(4 * F.log2("n")), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64("gram"), 9))
     waves = []
     for wave in range(_WAVES):
-        part = _grams(variants, width).where(F.pmod("gram", F.lit(_WAVES)) == wave).join(frequent, "gram", "left")
+        part = _grams(variants, width).where(F.col("wave") == wave).join(frequent, "gram", "left")
         placed = part.select("item", "at", "estimate", F.col("gram").bitwiseXOR(apart).alias("place"))
         counted = placed.select("item", "at", F.col("place").bitwiseXOR(apart).alias("gram"), n)
-        waves.append(scratch.table(counted.where("n > 1")))
+        waves.append(scratch.table(counted.where("n > 1").select("item", "at", key.alias("key"))))
     return reduce(DataFrame.unionByName, waves)
 
 

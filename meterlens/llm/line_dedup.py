@@ -1,7 +1,7 @@
 """Remove lines that repeat across a corpus, also where they differ a little.
 
 Lines are normalised, and equal ones collapse into one variant before anything else moves. Variants
-are keyed by their rarest word triples, of which similar lines always share one; see `gram_keys`. Those
+are keyed by their rarest runs of four words, of which similar lines always share one; see `gram_keys`. Those
 with such a key are also keyed by the blocks of a SimHash (Charikar, 2002) of their distinct words.
 Variants that share a key are linked if their edit similarity is high enough, and of each connected
 group only the first occurrence stays. The groups are those that comparing all pairs of lines gives.
@@ -79,7 +79,7 @@ _WIDE, _NARROW = _Lanes(count=4, width=15), _Lanes(count=8, width=7)
 class SimHash:
     """What links two lines, and how close copies are gathered. Only `min_similarity` changes the result.
 
-    A bucket of a word triple may mix unrelated lines. One of a SimHash block hardly does, so it connects
+    A bucket of a run of words may mix unrelated lines. One of a SimHash block hardly does, so it connects
     a large group of close copies at linear cost, before mixed buckets are compared pair by pair.
 
     By the pigeonhole principle, two hashes that differ in fewer bits than they have blocks share a
@@ -262,7 +262,7 @@ def _similar_variants(lines: DataFrame, method: SimHash, scratch: Scratch) -> Da
 
     def link(tiles: DataFrame) -> DataFrame:
         possible = _might_be_similar(F.col("a.sketch"), F.col("b.sketch"), method.min_similarity)
-        near = F.expr("a.rank < b.rank") & possible
+        near = F.expr("a.rank < b.rank") & possible & ~F.arrays_overlap("a.earlier", "b.earlier")
         pairs = tiles.where(F.col("left")).alias("a").join(tiles.where(F.col("right")).alias("b"), ["bucket", "tile"])
         similar = F.when(near, edit_similar(F.col("a.content"), F.col("b.content"), method.min_similarity))
         return pairs.where(similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
@@ -278,4 +278,4 @@ def _similar_variants(lines: DataFrame, method: SimHash, scratch: Scratch) -> Da
     hashed = variants.select("item", F.transform(F.split("line", " "), lambda word: F.hash(word)).alias("hashes"))
     sketches = hashed.select("item", _sketch(F.col("hashes")).alias("sketch"))
     items = scratch.table(sketches.join(buckets, "item")).withColumn("load", F.lit(1 / _TILE_ROWS))
-    return linked_groups(items, contents, link, scratch, one_table=True)
+    return linked_groups(items, contents, link, scratch, one_table=True, list_earlier=True)

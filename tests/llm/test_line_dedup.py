@@ -3,14 +3,14 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from meterlens.llm import line_dedup, queries
+from meterlens.llm import buckets, line_dedup, queries
 from meterlens.llm.frames import Scratch
 from meterlens.llm.gram_keys import prefix_keys
 from meterlens.llm.line_dedup import SimHash, dedup_lines, drop_repeated_lines
@@ -109,6 +109,36 @@ def test_lines_that_only_share_stock_phrases_are_not_compared(spark):
     assert keyed == set(range(len(lines), len(lines) + len(copies)))
 
 
+def test_short_lines_that_only_begin_alike_are_not_compared(spark):
+    lines = [f"posted by user u{n} t{n}" for n in range(200)] + ["posted by guest u7 t7"]
+    frame = documents(spark, list(enumerate(lines)), "item long, line string")
+    with Scratch(spark, "keys") as scratch:
+        assert {row.item for row in prefix_keys(frame, 0.8, scratch).collect()} == {7, 200}
+
+
+def test_similar_lines_share_a_key_wherever_their_edits_lie(spark):
+    pairs = []
+    for size, edits in [(4, 1), (5, 1), (9, 1), (8, 2), (9, 2), (10, 2), (11, 2)]:
+        for chosen in combinations(product(range(size + 1), [(0, 1), (1, 0), (1, 1)]), edits):
+            words = [f"p{len(pairs)}w{at}" for at in range(size)]
+            changed = list(words)
+            for at, (taken, given) in reversed(chosen):
+                changed[at : at + taken] = ["new"] * given
+            if words != changed and similar(words, changed):
+                pairs.append((" ".join(words), " ".join(changed)))
+    frame = documents(spark, list(enumerate(line for pair in pairs for line in pair)), "item long, line string")
+    with Scratch(spark, "keys") as scratch:
+        keys = dict(prefix_keys(frame, 0.8, scratch).collect())
+    assert len(pairs) > 1000 and all(set(keys[2 * n]) & set(keys[2 * n + 1]) for n in range(len(pairs)))
+
+
+def test_lines_that_share_many_buckets_are_compared_in_one(spark):
+    tiles = documents(spark, list(product((1, 2), range(50))), "item long, bucket long")
+    rows = buckets._with_earlier(tiles, tiles.select("item").distinct()).collect()
+    earlier = {(row.item, row.bucket): set(row.earlier) for row in rows}
+    assert sum(earlier[1, bucket].isdisjoint(earlier[2, bucket]) for bucket in range(50)) == 1
+
+
 def test_edit_similarity_counts_words(spark):
     pairs = [(prose(n, 5 + n % 12, vocabulary=2), prose(-n, 5 + n % 11, vocabulary=2)) for n in range(1, 500)]
     expected = [similar(a, b) for a, b in pairs]
