@@ -21,7 +21,9 @@ from meterlens.llm.frames import Scratch
 from meterlens.llm.joins import might_match, salted_join, salts_used
 
 # Grams are counted in this many parts, so that only one part is in a shuffle at a time. A power of two.
-_WAVES = 8
+_WAVES = 4
+# A gram's hash leaves these bits of a long to its place in the line.
+_PLACE = (1 << 16) - 1
 # A gram is frequent if it occurs this often in one of so many lines. All others are counted exactly.
 _LEAST_PROBED, _PROBE_ONE_IN = 4, 64
 _MOST_FREQUENT = 20_000
@@ -31,22 +33,27 @@ def prefix_keys(lines: DataFrame, min_similarity: float, scratch: Scratch) -> Da
     """A stored table `(item, keys)` for rows `(item, line)`, which may repeat. Lines left out resemble no other."""
     # Low similarities need narrower grams, or the edits could spoil them all.
     width = max((width for width in (2, 3, 4) if width * (1 - min_similarity) < 1 - 1e-6), default=1)
-    unspoilt = F.ceil(F.size("words") * (1 - width * (1 - min_similarity)) - 1e-6)
+    unspoilt = F.ceil(F.col("size") * (1 - width * (1 - min_similarity)) - 1e-6)
     codes = F.transform(F.split("line", " "), lambda word: F.shiftright(F.xxhash64(word), 48).cast("short"))
-    allows_an_edit = (F.size("words") + 1) * (1 - min_similarity) + 1e-9 >= 1
+    allows_an_edit = (F.col("size") + 1) * (1 - min_similarity) + 1e-9 >= 1
 
     with Scratch(lines.sparkSession, "grams") as own:
-        variants = own.table(lines.select("item", codes.alias("words")).distinct()).where(allows_an_edit)
+        coded = lines.select("item", codes.alias("words")).distinct()
+        # Serial numbers compress in a shuffle, which the hashes that name the items do not.
+        numbered = coded.withColumns({"serial": F.monotonically_increasing_id(), "size": F.size("words")})
+        rings = numbered.withColumn("ring", F.concat("words", F.slice("words", 1, width - 1))).drop("words")
+        variants = own.table(rings).where(allows_an_edit)
         repeats = _repeated_grams(variants, width, own)
-        needs = variants.select("item", F.size("words").alias("size"), F.greatest(unspoilt, F.lit(1)).alias("needed"))
-        # Grams that occur once fill the start of a prefix, and lead to no other line.
-        lengths = repeats.groupBy("item").count().join(needs, "item").where("count >= needed")
-        lengths = own.table(lengths.select("item", "size", F.expr("int(count - needed + 1)").alias("length")))
+        needs = variants.select("serial", "item", "size", F.greatest(unspoilt, F.lit(1)).alias("needed"))
+        # Grams of one line only fill the start of a prefix, and lead to no other line.
+        lengths = repeats.groupBy("serial").count().join(needs, "serial").where("count >= needed")
+        lengths = own.table(lengths.selectExpr("serial", "item", "size", "int(count - needed + 1) AS length"))
         by_rarity = F.sort_array(F.collect_list("key")).alias("keys"), F.collect_list("at").alias("shared")
         # A line's grams lie in many tasks, so gathering them before the shuffle would only add a sort.
-        wanted = might_match(repeats, lengths, "item").repartition("item")
-        ordered = wanted.groupBy("item").agg(*by_rarity).join(lengths, "item")
-        may_lead = _may_lead(F.col("size"), F.col("shared"), width, min_similarity)
+        wanted = might_match(repeats, lengths, "serial").repartition("serial")
+        ordered = wanted.groupBy("serial").agg(*by_rarity).join(lengths, "serial")
+        places_unknown = F.col("size") > _PLACE
+        may_lead = places_unknown | _may_lead(F.col("size"), F.col("shared"), width, min_similarity)
         keys = F.array_distinct(F.slice("keys", 1, "length"))
         prefixes = scratch.table(ordered.select("item", keys.alias("keys"), may_lead.alias("may_lead")))
     return scratch.table(_without_covered_buckets(prefixes))
@@ -73,14 +80,13 @@ def _edits_to_spoil(places: Column, width: int) -> Column:
 
 
 def _grams(variants: DataFrame, width: int) -> DataFrame:
-    """`(item, at, gram, wave)` for each word of each line. A gram holds the 16-bit codes of its words."""
-    rings = variants.withColumn("ring", F.concat("words", F.slice("words", 1, width - 1)))
-    places = rings.select("item", "ring", F.posexplode("words").alias("at", "word"))
+    """`(serial, at, gram, wave)` for each word of each line. A gram is a hash of the 16-bit codes of its words."""
+    places = variants.select("serial", "size", "ring", F.posexplode("ring").alias("at", "word")).where("at < size")
     words = [F.col("word"), *(F.get("ring", F.col("at") + offset) for offset in range(1, width))]
     codes = (F.shiftleft(word.cast("long").bitwiseAND(0xFFFF), 16 * n) for n, word in enumerate(words))
     wave = words[0].bitwiseXOR(F.shiftright(words[-1], 8)).bitwiseAND(_WAVES - 1)
-    gram = reduce(lambda a, b: a.bitwiseOR(b), codes)
-    return places.select("item", "at", gram.alias("gram"), wave.alias("wave"))
+    gram = F.xxhash64(reduce(lambda a, b: a.bitwiseOR(b), codes)).bitwiseAND(~_PLACE)
+    return places.select("serial", "at", gram.alias("gram"), wave.alias("wave"))
 
 
 def _frequent_grams(variants: DataFrame, width: int) -> DataFrame:
@@ -92,22 +98,26 @@ def _frequent_grams(variants: DataFrame, width: int) -> DataFrame:
 
 
 def _repeated_grams(variants: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """`(item, at, key)` for each occurrence of a gram that repeats. A key is its rough count, followed by its hash.
+    """`(serial, at, key)` for each occurrence of a gram that lines share. A key is its rough count, then its hash.
 
     Each occurrence is shuffled once. Those of a frequent gram would swamp a task, so they stay apart, and
     their count is an estimate. It only orders the grams, and the filter misses no pair in any order.
     """
     frequent = F.broadcast(scratch.table(_frequent_grams(variants, width)))
-    # A single long sorts fastest, so the item that keeps frequent grams apart is mixed in, and later out again.
-    apart = F.nvl2("estimate", "item", F.lit(0))
-    n = F.coalesce("estimate", F.count("*").over(Window.partitionBy("place"))).alias("n")
-    key = F.shiftleft(F.floor(4 * F.log2("n")), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64("gram"), 9))
+    # A single long sorts fastest, so the line that keeps frequent grams apart is mixed in, and later out again.
+    apart = F.nvl2("estimate", F.xxhash64("serial").bitwiseAND(~_PLACE), F.lit(0))
+    packed = F.col("gram").bitwiseXOR(apart).bitwiseOR(F.col("at").bitwiseAND(_PLACE))
+    slot, at = F.col("packed").bitwiseAND(~_PLACE), F.col("packed").bitwiseAND(_PLACE).cast("int")
+    rarity = F.floor(4 * F.log2(F.coalesce("estimate", "n")))
+    key = F.shiftleft(rarity, 55).bitwiseOR(F.shiftrightunsigned(slot.bitwiseXOR(apart), 16))
+    same = Window.partitionBy("slot")
+    counts = {"n": F.count("*").over(same), "shared": F.min("serial").over(same) < F.max("serial").over(same)}
     waves = []
     for wave in range(_WAVES):
         part = _grams(variants, width).where(F.col("wave") == wave).join(frequent, "gram", "left")
-        placed = part.select("item", "at", "estimate", F.col("gram").bitwiseXOR(apart).alias("place"))
-        counted = placed.select("item", "at", F.col("place").bitwiseXOR(apart).alias("gram"), n)
-        waves.append(scratch.table(counted.where("n > 1").select("item", "at", key.alias("key"))))
+        dealt = part.select(packed.alias("packed"), "serial", "estimate").repartition(slot)
+        counted = dealt.withColumn("slot", slot).withColumns(counts).where("shared OR estimate IS NOT NULL")
+        waves.append(scratch.table(counted.select("serial", at.alias("at"), key.alias("key"))))
     return reduce(DataFrame.unionByName, waves)
 
 

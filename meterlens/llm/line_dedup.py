@@ -30,6 +30,8 @@ from meterlens.llm.gram_keys import prefix_keys
 from meterlens.llm.joins import might_match, only_wanted, salted_join, salts_used, with_group
 
 _TILE_ROWS = 512
+# Up to this length, the edit distance costs no more than a bound on it.
+_SHORT_LINE_WORDS = 64
 _LONG_LINE_WORDS = 1024
 # What lies between two words, unless it is the single space that it would be replaced by.
 _GAP = r"[^\p{L}\p{M}\p{N}](?:[^\p{L}\p{M}\p{N}]++|(?<! ))"
@@ -176,12 +178,17 @@ def simhash(variants: DataFrame, method: SimHash) -> DataFrame:
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether two strings, with one character for each word, are within the edit distance that a similarity allows.
 
-    The distance takes quadratic time, so long lines try two bounds of linear cost first. Comparing
-    piece by piece can only overstate the distance, and one edit spoils at most three word triples.
+    The distance takes quadratic time, so bounds of linear cost come first. A word that the other line lacks costs
+    an edit each time it occurs. Long lines try two more: comparing piece by piece can only overstate the
+    distance, and one edit spoils at most three word triples.
     """
     longer = F.greatest(F.length(a), F.length(b))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
+    def too_few_matches(own: Column, other: Column) -> Column:
+        alone = F.call_function("translate", own, other, F.lit(""))
+        return F.length(own) - F.length(alone) < longer - allowed
+
     def pieces(line: Column) -> Column:
         return F.regexp_extract_all(line, F.lit(f".{{1,{_LONG_LINE_WORDS}}}"), 0)
 
@@ -192,7 +199,8 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     at_most = F.aggregate(by_piece, F.lit(0), lambda total, distance: total + distance)
     at_least = F.size(F.array_except(triples(a), triples(b))) / 3
     bounded = F.when(longer > _LONG_LINE_WORDS, F.when(at_least > allowed, False).when(at_most <= allowed, True))
-    return F.coalesce(bounded, F.call_function("levenshtein", a, b, allowed) >= 0)
+    apart = F.when((longer > _SHORT_LINE_WORDS) & (too_few_matches(a, b) | too_few_matches(b, a)), False)
+    return F.coalesce(apart, bounded, F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
 def word_symbols(line: Column) -> Column:
@@ -235,15 +243,12 @@ def _removals(docs: DataFrame, method: SimHash) -> DataFrame:
         return keep(losers.groupBy("doc_id", "text_hash").agg(lost), "removed-lines")
 
 
-def _sketch(hashes: Column) -> Column:
-    """The number of a line's words, and a bitmap of their hashes."""
-
-    def bits(n: int) -> Column:
-        own = F.filter(hashes, lambda word: F.pmod(F.shiftright(word, 6), F.lit(_SKETCH_LONGS)) == n)
-        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-        return F.aggregate(own, zero, lambda seen, word: seen.bitwiseOR(F.call_function("shiftleft", one, word)))
-
-    return F.struct(F.size(hashes).alias("size"), *(bits(n).alias(f"bits_{n}") for n in range(_SKETCH_LONGS)))
+def _sketches(variants: DataFrame) -> DataFrame:
+    """`(item, sketch)` for rows `(item, line)`: the number of a line's words, and a bitmap of their hashes."""
+    words = variants.select("item", F.explode(F.split("line", " ")).alias("word")).withColumn("word", F.hash("word"))
+    own = f"pmod(shiftright(word, 6), {_SKETCH_LONGS})"
+    bits = (F.expr(f"bit_or(if({own} = {n}, shiftleft(1L, word), 0))").alias(f"bits_{n}") for n in range(_SKETCH_LONGS))
+    return words.groupBy("item").agg(F.struct(F.count("*").cast("int").alias("size"), *bits).alias("sketch"))
 
 
 def _might_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
@@ -264,8 +269,11 @@ def _similar_variants(lines: DataFrame, method: SimHash, scratch: Scratch) -> Da
         possible = _might_be_similar(F.col("a.sketch"), F.col("b.sketch"), method.min_similarity)
         near = F.expr("a.rank < b.rank") & possible & ~F.arrays_overlap("a.earlier", "b.earlier")
         pairs = tiles.where(F.col("left")).alias("a").join(tiles.where(F.col("right")).alias("b"), ["bucket", "tile"])
-        similar = F.when(near, edit_similar(F.col("a.content"), F.col("b.content"), method.min_similarity))
-        return pairs.where(similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        similar = edit_similar(F.col("a.content"), F.col("b.content"), method.min_similarity)
+        ends = F.col("a.node").alias("a"), F.col("b.node").alias("b")
+        # As a plain filter the distance would become part of the join, which Spark could then not compile.
+        compared = pairs.where(near).select(*ends, F.explode(F.array(similar)).alias("similar"))
+        return compared.where(F.col("similar")).drop("similar")
 
     def contents(suspects: DataFrame) -> DataFrame:
         return only_wanted(variants, suspects, "item").select("item", word_symbols(F.col("line")).alias("content"))
@@ -275,7 +283,5 @@ def _similar_variants(lines: DataFrame, method: SimHash, scratch: Scratch) -> Da
     numbered = F.transform("blocks", lambda block, n: F.when(block.isNotNull(), F.xxhash64(n, block)))
     blocks = simhash(variants, method).select("item", numbered.alias("keys"))
     buckets = keys.union(scratch.table(blocks)).groupBy("item").agg(F.flatten(F.collect_list("keys")).alias("buckets"))
-    hashed = variants.select("item", F.transform(F.split("line", " "), lambda word: F.hash(word)).alias("hashes"))
-    sketches = hashed.select("item", _sketch(F.col("hashes")).alias("sketch"))
-    items = scratch.table(sketches.join(buckets, "item")).withColumn("load", F.lit(1 / _TILE_ROWS))
+    items = scratch.table(_sketches(variants).join(buckets, "item")).withColumn("load", F.lit(1 / _TILE_ROWS))
     return linked_groups(items, contents, link, scratch, one_table=True, list_earlier=True)

@@ -132,6 +132,34 @@ def test_similar_lines_share_a_key_wherever_their_edits_lie(spark):
     assert len(pairs) > 1000 and all(set(keys[2 * n]) & set(keys[2 * n + 1]) for n in range(len(pairs)))
 
 
+def test_runs_that_repeat_within_one_line_only_are_not_stored(spark, monkeypatch):
+    stored, table = [], Scratch.table
+
+    def counting(scratch, df):
+        result = table(scratch, df)
+        if {"at", "key"} <= set(result.columns):
+            stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    refrains = [[f"r{n}w{at}" for at in range(6)] * 2 for n in range(50)]
+    notice = [f"w{at}" for at in range(20)]
+    lines = [notice, edited(notice, 7), *refrains]
+    frame = documents(spark, list(enumerate(map(" ".join, lines))), "item long, line string")
+    with Scratch(spark, "keys") as scratch:
+        assert {row.item for row in prefix_keys(frame, 0.8, scratch).collect()} == {0, 1}
+    assert sum(stored) == 2 * (20 - 4)
+
+
+def test_lines_with_more_places_than_a_gram_can_name_share_a_key(spark):
+    words = [f"w{at}" for at in range(70_000)]
+    changed = [f"new{at}" if at % 5 == 0 else word for at, word in enumerate(words)]
+    frame = documents(spark, list(enumerate(map(" ".join, (words, changed)))), "item long, line string")
+    with Scratch(spark, "keys") as scratch:
+        keys = dict(prefix_keys(frame, 0.8, scratch).collect())
+    assert set(keys[0]) & set(keys[1])
+
+
 def test_lines_that_share_many_buckets_are_compared_in_one(spark):
     tiles = documents(spark, list(product((1, 2), range(50))), "item long, bucket long")
     rows = buckets._with_earlier(tiles, tiles.select("item").distinct()).collect()
@@ -145,6 +173,18 @@ def test_edit_similarity_counts_words(spark):
     assert verdicts(spark, pairs) == expected and any(expected)
 
 
+def test_lines_with_too_many_unmatched_words_need_no_edit_distance(spark, monkeypatch):
+    def refusing(name, *columns, call=F.call_function):
+        return F.raise_error("a distance was computed").cast("int") if name == "levenshtein" else call(name, *columns)
+
+    def pair(common, own):
+        return prose(1, common) + ["buy", "now"] * own, prose(1, common) + ["read", "more"] * own
+
+    assert verdicts(spark, [pair(160, 20), pair(159, 20), pair(1600, 200), pair(1599, 200)]) == [True, False] * 2
+    monkeypatch.setattr(F, "call_function", refusing)
+    assert verdicts(spark, [pair(159, 20), pair(1599, 200)]) == [False, False]
+
+
 def test_very_long_lines_are_decided_by_bounds_or_else_exactly(spark):
     huge, long = prose(1, 200_000), prose(2, 4000)
     pairs = [(huge, ["first", *edited(huge, 7, 150_000)]), (huge, prose(3, 200_000))]
