@@ -99,6 +99,18 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
+def hash_in_bulk(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, for dealing out words. It reads eight bytes at a time, with no call per string."""
+    data, offsets = utf8_bytes(strings)
+    lengths, padded = np.diff(offsets), np.append(data, np.zeros(8, np.uint8))
+    pieces = (lengths + 7) >> 3
+    skipped = 8 * ranges(np.zeros_like(pieces), pieces)
+    left = (np.repeat(lengths, pieces) - skipped).view(np.uint64)
+    values = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[np.repeat(offsets[:-1], pieces) + skipped]
+    values <<= 64 - 8 * np.minimum(left, 8)
+    return run_sums(mix(values + mix(left)).view(np.int64), offsets_of(pieces)).view(np.uint64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one. The constants are those of the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)

@@ -18,7 +18,19 @@ from pyspark.sql import functions as F
 from meterlens.llm import arrays, katz_tables, vocabulary
 from meterlens.llm.frames import Scratch, keep, write_table
 from meterlens.llm.katz_tables import LOG_UNIT, MAX_DISCOUNTED, Level, close_contexts, discount, fixed_log, good_turing
-from meterlens.llm.packets import Columns, Exchange, RowsOf, cells, combine, dealt, pack, row_hashes, run_starts, unpack
+from meterlens.llm.packets import (
+    Columns,
+    Exchange,
+    RowsOf,
+    cells,
+    combine,
+    dealt,
+    pack,
+    row_hashes,
+    run_starts,
+    unpack,
+    unpack_narrow,
+)
 from meterlens.llm.vocabulary import WordCounts, block_grams, per_token
 
 # Added to every word's count in the unigram baseline.
@@ -121,7 +133,7 @@ def _count_order(encoded: DataFrame, model: KatzModel, order: int, folder: str)
     def rows_of(block: dict[str, pa.Scalar]) -> Columns:
         training = per_token(block, "train")
         first, *suffix = (column[training] for column in block_grams(block, order))
-        return [*suffix, first, np.ones_like(first)]
+        return [*suffix, first, np.ones_like(first, np.int8)]
 
     def finish(rows: np.ndarray, shard: dict) -> dict:
         counts = rows[-1]
@@ -130,7 +142,7 @@ def _count_order(encoded: DataFrame, model: KatzModel, order: int, folder: str)
         else:
             below = unigrams.of(rows[0]), np.full_like(counts, unigram_total)
         frequencies = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-        return {"rows": pack(np.stack([*rows[:-1], *below, counts])), "frequencies": frequencies}
+        return {"rows": pack([*rows[:-1], *below, counts]), "frequencies": frequencies}
 
     if lower:
         exchange = model.exchange(order, lower.slots, lambda rows: lower.slot_of(rows[:-2], rows[-2]))
@@ -156,7 +168,7 @@ def _fit_order(encoded: DataFrame, model: KatzModel, order: int, folder: str) ->
     spread = np.sort(np.append(heavy, row_hashes(np.full((order - 1, 1), vocabulary.BEGIN))))
 
     def rows_of(counted: dict[str, pa.Scalar]) -> Columns:
-        *suffix, first, lower_counts, lower_totals, counts = unpack(counted["rows"].as_py())
+        *suffix, first, lower_counts, lower_totals, counts = unpack_narrow(counted["rows"].as_py())
         return [first, *suffix, lower_counts, lower_totals, counts]
 
     def finish(rows: np.ndarray, slot: dict) -> dict:
@@ -168,8 +180,8 @@ def _fit_order(encoded: DataFrame, model: KatzModel, order: int, folder: str) ->
         partial, _ = katz_tables.find_rare(spread, contexts)
         return {
             "shard": slot["slot"],
-            "grams": pack(np.vstack([grams, counts])),
-            "contexts": pack(np.stack(close_contexts(*sums))),
+            "grams": pack([*grams, counts]),
+            "contexts": pack(close_contexts(*sums)),
             "tokens": counts.sum(),
             "frequent": row_hashes(grams[:, counts > frequent]),
             "spread": list(zip(*(values[partial].tolist() for values in (contexts, *sums)))),
@@ -196,7 +208,7 @@ def _log_probabilities(tokens: DataFrame, rows_of: RowsOf, model: KatzModel, ord
         (numbers, occurrences), seen = rows[order:], counts > 0
         logs = backoffs * occurrences
         logs[seen] = fixed_log((counts - discount(counts, level.discounts))[seen] / totals[seen], occurrences[seen])
-        return {"sums": pack(combine(np.stack([numbers, logs]), 1)), "unseen": pack(rows[1:, ~seen])}
+        return {"sums": pack(combine([numbers, logs], 1)), "unseen": pack(rows[1:].compress(~seen, axis=1))}
 
     exchange = model.exchange(order, level.slots, lambda rows: level.slot_of(rows[:order], rows[order]))
     residents = level.in_slots(model.tables[order])
@@ -214,7 +226,7 @@ def _unigram_log_probabilities(tokens: DataFrame, rows_of: RowsOf, unigrams: Wor
             counts = np.maximum(unigrams.of(ids), 1)
             known = fixed_log((counts - discount(counts, discounts)) / total)
             logs = np.where(ids == vocabulary.UNKNOWN, unknown, known)
-            yield pa.record_batch({"sums": [pack(combine(np.stack([numbers, logs * occurrences]), 1))]})
+            yield pa.record_batch({"sums": [pack(combine([numbers, logs * occurrences], 1))]})
 
     return tokens.mapInArrow(answer, "sums binary")
 
@@ -224,7 +236,7 @@ def _score_blocks(encoded: DataFrame, model: KatzModel, scratch: Scratch) -> Dat
 
     def rows_of(block: dict[str, pa.Scalar]) -> Columns:
         numbers = per_token(block, "numbers")
-        return [*block_grams(block, order), numbers, np.ones_like(numbers)]
+        return [*block_grams(block, order), numbers, np.ones_like(numbers, np.int8)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         divisor = unigrams.tokens + BASE_SMOOTHING * (unigrams.words.sum() + 1)

@@ -3,6 +3,7 @@
 A corpus has about as many n-grams as words. As Spark rows they would take ten times the room of the
 text, so tasks aggregate them in NumPy first and send one packet to each slot that they have rows for.
 A set of rows is an int64 array of shape (columns, rows), whose last column is a weight that adds up.
+Moving rows in memory is most of the work, so on their way they are a list of columns of narrower types.
 """
 
 import itertools
@@ -27,6 +28,8 @@ RowsOf = Callable[[dict[str, pa.Scalar]], Columns]
 _PACKETS = "slot long, packet binary"
 # 2^64 over the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# The hashes of this many rows stay in a core's cache from one pass over them to the next.
+_CACHED_ROWS = 1 << 15
 
 
 def _compressor() -> zstandard.ZstdCompressor:
@@ -37,41 +40,51 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=settings)
 
 
-def pack(rows: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
+def pack(rows: Columns, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress rows. Each byte of each column is coded apart, so small and sorted numbers cost little."""
-    lows, highs = (rows.min(axis=1), rows.max(axis=1)) if rows.size else np.zeros((2, len(rows)), np.int64)
-    widths = [(int(spread).bit_length() + 7) // 8 for spread in highs - lows]
+    size = len(rows[0])
+    lows = [int(column.min()) if size else 0 for column in rows]
+    widths = [((int(column.max(initial=low)) - low).bit_length() + 7) // 8 for column, low in zip(rows, lows)]
     stream = (compressor or _compressor()).compressobj()
-    parts = [stream.compress(np.array([*rows.shape, *lows, *widths], "<i8").tobytes())]
+    parts = [stream.compress(np.array([len(rows), size, *lows, *widths], "<i8").tobytes())]
     for column, low, width in zip(rows, lows, widths):
-        for plane in (column - low).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for byte in range(width):
+            column = column >> 8 if byte else column - low
+            parts += stream.compress(column.astype(np.uint8)), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """The inverse of `pack`."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packet)
-    columns, size = np.frombuffer(data, "<i8", 2)
-    lows, widths = np.frombuffer(data, "<i8", 2 * columns, 16).reshape(2, -1)
-    planes = iter(np.frombuffer(data, np.uint8, offset=16 + 16 * columns).reshape(widths.sum(), size))
-    rows = np.zeros((columns, size), "<i8")
-    for column, width in zip(rows, widths):
+    return np.stack(unpack_narrow(packet), dtype=np.int64)
+
+
+def unpack_narrow(packet: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> list[np.ndarray]:
+    """The columns of a packet, each in a signed type that holds its values but leaves no room for arithmetic."""
+    stream = (decompressor or zstandard.ZstdDecompressor()).stream_reader(packet)
+    count, size = np.frombuffer(stream.read(16), "<i8").tolist()
+    columns = []
+    for low, width in np.frombuffer(stream.read(16 * count), "<i8").reshape(2, -1).T.tolist():
+        reach = max(-low, low + 256**width)
+        step = next((step for step in (1, 2, 4) if 2 * reach <= 256**step), 8)
+        column = np.zeros(size, f"<i{step}")
         for byte in range(width):
-            column.view(np.uint8)[byte::8] = next(planes)
-    rows += lows[:, None]
-    return rows
+            column.view(np.uint8)[byte::step] = np.frombuffer(stream.read(size), np.uint8)
+        column += low
+        columns.append(column)
+    return columns
 
 
 def row_hashes(columns: Columns) -> np.ndarray:
-    """A non-negative hash of each row."""
-    hashes = np.ones(len(columns[0]), np.uint64)
+    """A non-negative hash of each row, whatever the types of its columns."""
+    hashes = np.ones(len(columns[0]), np.int64)
+    bits = hashes.view(np.uint64)
     for column in columns:
-        hashes += column.view(np.uint64)
-        hashes *= _GOLDEN_RATIO
-        hashes ^= hashes >> np.uint64(29)
-    hashes >>= np.uint64(1)
-    return hashes.view(np.int64)
+        hashes += column
+        bits *= _GOLDEN_RATIO
+        bits ^= bits >> np.uint64(29)
+    bits >>= np.uint64(1)
+    return hashes
 
 
 def dealt(hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
@@ -86,24 +99,30 @@ def sort_order(columns: Columns) -> np.ndarray:
     of the rows as fit into one integer beside their places, from the least significant bits up.
     """
     order = places = np.arange(len(columns[0]))
-    place_bits = used = len(places).bit_length()
-    key = np.zeros_like(places)
-
-    def refined() -> np.ndarray:
-        placed = key[order] | places
+    place_bits = len(places).bit_length()
+    for key in _bit_fields(columns, place_bits):
+        placed = key if order is places else key.take(order)
+        placed |= places
         placed.sort()
-        return order[placed & (1 << place_bits) - 1]
+        placed &= (1 << place_bits) - 1
+        order = placed if order is places else order.take(placed)
+    return order
+
 
+def _bit_fields(columns: Columns, free_bits: int) -> Iterator[np.ndarray]:
+    """The bits of rows, from the least significant up, as integers whose lowest `free_bits` are 0."""
+    key, used = np.zeros(len(columns[0]), np.int64), free_bits
     for column in columns[::-1]:
         bits = int(column.max(initial=0)).bit_length()
         while used + bits > 63:
             fitting = 63 - used
-            key |= (column & (1 << fitting) - 1) << used
-            order, key, used = refined(), np.zeros_like(places), place_bits
+            key |= np.left_shift(column & (1 << fitting) - 1, used, dtype=np.int64)
+            yield key
+            key, used = np.zeros_like(key), free_bits
             column, bits = column >> fitting, bits - fitting
-        key |= column << used
+        key |= np.left_shift(column, used, dtype=np.int64)
         used += bits
-    return refined()
+    yield key
 
 
 def row_keys(columns: Columns) -> np.ndarray:
@@ -117,27 +136,32 @@ def row_keys(columns: Columns) -> np.ndarray:
     return keys
 
 
-def run_starts(columns: np.ndarray) -> np.ndarray:
+def run_starts(columns: Columns) -> np.ndarray:
     """Where each run of equal rows starts."""
-    starts = np.ones(columns.shape[1], bool)
-    starts[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(starts)
 
 
-def combine(rows: np.ndarray, keys: int) -> np.ndarray:
-    """Sort by the first `keys` columns, and add up the weights of neighbours that differ in nothing else.
+def combine(rows: Columns, keys: int) -> np.ndarray:
+    """Sort by the first `keys` columns, and add up the weights of neighbours that differ in nothing else."""
+    rows = list(rows)
+    _combine_in_place(rows, keys)
+    return np.stack(rows, dtype=np.int64)
 
-    The result takes the memory of `rows`, which are used up.
-    """
-    order = sort_order(rows[:keys])
-    for column in rows:
-        column[:] = column[order]
-    starts = run_starts(rows[:-1])
+
+def _combine_in_place(columns: list[np.ndarray], keys: int) -> None:
+    """`combine` on a list of columns, replaced one by one to save memory. Only the weights get a wider type."""
+    order = sort_order(columns[:keys])
+    for at, column in enumerate(columns):
+        columns[at] = column.take(order)
+    starts = run_starts(columns[:-1])
     if len(starts) < len(order):
-        for column in rows[:-1]:
-            column[: len(starts)] = column[starts]
-        rows[-1, : len(starts)] = arrays.run_sums(rows[-1], np.append(starts, len(order)))
-    return rows[:, : len(starts)]
+        for at in range(len(columns) - 1):
+            columns[at] = columns[at].take(starts)
+        columns[-1] = arrays.run_sums(columns[-1], np.append(starts, len(order)))
 
 
 def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -198,7 +222,7 @@ class Exchange:
         spans = [width**hop for hop in reversed(range(hops))]
 
         def of_wave(rows: Columns) -> pa.Table:
-            slots = self.slot_of(rows)
+            slots = self._slots_of(rows)
             return self._split(rows, slots, np.flatnonzero(slots // self.waves * self.waves + wave == slots), spans[0])
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +232,7 @@ class Exchange:
         def relay(span: int) -> Callable[[pa.Table], pa.Table]:
             def pass_on(group: pa.Table) -> pa.Table:
                 rows = _unpack_all(group["packet"])
-                return self._split(rows, self.slot_of(rows), np.arange(rows.shape[1]), span)
+                return self._split(rows, self._slots_of(rows), np.arange(len(rows[0])), span)
 
             return pass_on
 
@@ -217,20 +241,32 @@ class Exchange:
             packets = packets.groupBy("slot").applyInArrow(relay(span), _PACKETS)
         return packets
 
+    def _slots_of(self, rows: Columns) -> np.ndarray:
+        slots = np.empty(len(rows[0]), np.int32)
+        for start in range(0, len(slots), _CACHED_ROWS):
+            part = slice(start, start + _CACHED_ROWS)
+            slots[part] = self.slot_of([column[part] for column in rows])
+        return slots
+
     def _split(self, rows: Columns, slots: np.ndarray, chosen: np.ndarray, span: int) -> pa.Table:
         """The chosen rows as one packet for each `span` of slots. Their keys decide on a slot within the span."""
-        targets = slots[chosen] // span
+        targets = slots.take(chosen) // span
         if not self.combine_early:
             order = sort_order([targets])
-            targets, chosen = targets[order], chosen[order]
-        addressed = np.stack([targets, *(column[chosen] for column in rows)])
+            targets, chosen = targets.take(order), chosen.take(order)
+        addressed = [targets, *(column.take(chosen) for column in rows)]
         if self.combine_early:
-            addressed = combine(addressed, 1 + self.keys)
-        starts, compressor = run_starts(addressed[:1]), _compressor()
-        within = int(addressed[1 : 1 + self.keys].sum()) % span
-        packets = [pack(part, compressor) for part in np.split(addressed[1:], starts, axis=1)[1:]]
-        return pa.table({"slot": addressed[0, starts] * span + within, "packet": pa.array(packets, pa.binary())})
-
-
-def _unpack_all(packets: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([unpack(packet.as_py()) for packet in packets], axis=1)
+            _combine_in_place(addressed, 1 + self.keys)
+        targets, *columns = addressed
+        starts, compressor = run_starts([targets]), _compressor()
+        within = sum(int(column.sum()) for column in columns[: self.keys]) % span if span > 1 else 0
+        bounds = itertools.pairwise([*starts.tolist(), len(targets)])
+        packets = [pack([column[start:end] for column in columns], compressor) for start, end in bounds]
+        addresses = targets[starts].astype(np.int64) * span + within
+        return pa.table({"slot": addresses, "packet": pa.array(packets, pa.binary())})
+
+
+def _unpack_all(packets: pa.ChunkedArray) -> list[np.ndarray]:
+    decompressor = zstandard.ZstdDecompressor()
+    parts = [unpack_narrow(packet.as_py(), decompressor) for packet in packets]
+    return [np.concatenate(column) for column in zip(*parts)]

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from meterlens.llm import arrays
 from meterlens.llm.frames import BATCH_BYTES, spread, text_or_empty
-from meterlens.llm.packets import cells, pack, sort_order, unpack
+from meterlens.llm.packets import cells, pack, sort_order, unpack, unpack_narrow
 
 BEGIN, UNKNOWN, FIRST_WORD = 0, 1, 2
 # No word is empty, so the empty string can stand for the end of a text.
@@ -50,8 +50,12 @@ class WordCounts(NamedTuple):
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The count of each id; 0 for the ids that stand for no word."""
-        first_ids = FIRST_WORD + arrays.offsets_of(self.words)[:-1]
-        return np.append(0, self.counts)[np.searchsorted(first_ids, ids, side="right")]
+        ends, counts = FIRST_WORD + arrays.offsets_of(self.words), np.append(0, self.counts)
+        # Most tokens have low ids. A table of these, no longer than `ids`, spares them the search.
+        table = np.repeat(counts, np.diff(np.minimum(ends, len(ids)), prepend=0))
+        found, rare = table.take(ids, mode="clip"), np.flatnonzero(ids >= len(table))
+        found[rare] = counts[np.searchsorted(ends[:-1], ids[rare], side="right")]
+        return found
 
 
 def word_blocks(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -104,7 +108,7 @@ def _slot_count(blocks: DataFrame, other_words: int = 0) -> int:
 
 def _word_lists(block: int | None, words: pa.Array, values: np.ndarray, slots: int) -> pa.RecordBatch:
     """Words with a value each, as one row of `_WORD_LISTS` for each slot that their hashes name."""
-    slot = (arrays.hash_strings(words) % np.uint64(slots)).astype(np.int64)
+    slot = (arrays.hash_in_bulk(words) % np.uint64(slots)).astype(np.int64)
     order, (used, sizes) = sort_order([slot]), np.unique(slot, return_counts=True)
     offsets = pa.array(arrays.offsets_of(sizes), pa.int32())
     lists = (pa.ListArray.from_arrays(offsets, own.take(order)) for own in (words, pa.array(values)))
@@ -202,8 +206,8 @@ def _encoded_tokens(block: dict[str, pa.Scalar]) -> bytes:
 
 def block_grams(block: dict[str, pa.Scalar], order: int) -> np.ndarray:
     """For each token of an encoded block, the `order` ids that end with it. `BEGIN` fills in before a text."""
-    (tokens,), lengths = unpack(block["tokens"].as_py()), block["lengths"].values.to_numpy()
-    grams = np.empty((order, len(tokens)), np.int64)
+    (tokens,), lengths = unpack_narrow(block["tokens"].as_py()), block["lengths"].values.to_numpy()
+    grams = np.empty((order, len(tokens)), tokens.dtype)
     grams[-1] = tokens
     for column in reversed(range(order - 1)):
         grams[column, 1:] = grams[column + 1, :-1]

@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterlens.llm import katz, packets, queries, vocabulary
+from meterlens.llm import arrays, katz, packets, queries, vocabulary
 from meterlens.llm.katz import Katz
 from meterlens.llm.katz_tables import good_turing
 from tests.llm.samples import ODD_TEXTS, documents, plain_words, table_rows, with_clashing
@@ -86,6 +87,39 @@ def test_rows_survive_packing_and_sort_whatever_their_size(rows):
     assert packets.combine(table, 3).T.tolist() == [[*key, weight] for key, weight in sorted(sums.items())]
 
 
+def test_packets_arrive_in_narrow_columns_whose_weights_add_up_beyond_them():
+    rows = np.array([[70_000, 2, 2], [5, 2**40, 2**40], [100, 100, 100]])
+    arrived = packets._unpack_all(pa.chunked_array([[packets.pack(rows)] * 400]))
+    assert [column.itemsize for column in arrived] == [4, 8, 1]
+    assert np.array_equal(packets.row_hashes(arrived)[:3], packets.row_hashes(rows))
+    assert packets.combine(arrived, 2).T.tolist() == [[2, 2**40, 80_000], [70_000, 5, 40_000]]
+
+
+def test_values_at_the_edges_of_each_type_survive_packing():
+    edges = [0, *(sign * 2**bits + off for sign in (1, -1) for bits in (7, 8, 15, 16, 31, 32) for off in (-1, 0, 1))]
+    rows = np.array([(a, b) for a in edges for b in edges])
+    narrow = packets.unpack_narrow(packets.pack(rows))
+    assert np.array_equal(packets.unpack(packets.pack(narrow)), rows)
+
+
+def test_words_are_dealt_evenly_without_a_call_for_each(monkeypatch):
+    def slots_of(words):
+        lists = vocabulary._word_lists(None, pa.array(words, pa.string()), np.arange(len(words)), 8).to_pylist()
+        return {word: row["slot"] for row in lists for word in row["words"]}
+
+    monkeypatch.setattr(arrays, "xxhash", None)
+    words = ["", "é", *(f"{'same' * (n % 7)}{n}{'end' * (n % 5)}" for n in range(8000))]
+    slots = slots_of(words)
+    assert slots == slots_of(words[::-1]) and slots_of([]) == {} and slots_of([""]) == {"": slots[""]}
+    assert all(850 < size < 1150 for size in Counter(slots.values()).values())
+
+
+@pytest.mark.parametrize("ids", [[], [8], [0, 8, 2], list(range(9)) * 2])
+def test_counts_of_frequent_and_rare_ids(ids):
+    unigrams = vocabulary.WordCounts(np.array([9, 4, 1]), np.array([1, 2, 4]))
+    assert unigrams.of(np.array(ids, np.int64)).tolist() == [[0, 0, 9, 4, 4, 1, 1, 1, 1][n] for n in ids]
+
+
 def test_discounts_free_as_much_as_was_seen_once():
     frequencies = [0, 10_000, 3000, 1500, 900, 600, 420]
     discounts = good_turing(frequencies)
