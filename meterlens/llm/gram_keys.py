@@ -27,6 +27,8 @@ _PLACE = (1 << 16) - 1
 # A gram is frequent if it occurs this often in one of so many lines. All others are counted exactly.
 _LEAST_PROBED, _PROBE_ONE_IN = 4, 64
 _MOST_FREQUENT = 20_000
+# A gram's rough count stands above this many bits of a key, which are also enough for any serial number.
+_NAME_BITS = 55
 
 
 def prefix_keys(lines: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
@@ -89,35 +91,49 @@ def _grams(variants: DataFrame, width: int) -> DataFrame:
     return places.select("serial", "at", gram.alias("gram"), wave.alias("wave"))
 
 
+def _rough_count(count: Column) -> Column:
+    """The high bits of a key, which put rare grams first."""
+    return F.shiftleft(F.floor(4 * F.log2(count)), _NAME_BITS)
+
+
 def _frequent_grams(variants: DataFrame, width: int) -> DataFrame:
-    """`(gram, estimate)` for a bounded number of the most frequent grams, all of which do repeat."""
+    """`(gram, estimate)` with the `_rough_count` of a bounded number of the most frequent grams, which all repeat."""
     probes = variants.where(F.pmod(F.xxhash64("item"), F.lit(_PROBE_ONE_IN)) == 0)
     counts = _grams(probes, width).groupBy("gram").count().where(F.col("count") >= _LEAST_PROBED)
     most = counts.orderBy(F.desc("count"), "gram").limit(_MOST_FREQUENT)
-    return most.select("gram", (F.col("count") * _PROBE_ONE_IN).alias("estimate"))
+    return most.select("gram", _rough_count(F.col("count") * _PROBE_ONE_IN).alias("estimate"))
 
 
 def _repeated_grams(variants: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """`(serial, at, key)` for each occurrence of a gram that lines share. A key is its rough count, then its hash.
+    """`(serial, at, key)` for each occurrence of a gram that lines share. A key is its rough count, then a hash.
+
+    The hash is of the lines that have the gram. Grams that would gather the same lines thus make one
+    bucket, and near copies get a few keys in place of one per word.
 
-    Each occurrence is shuffled once. Those of a frequent gram would swamp a task, so they stay apart, and
-    their count is an estimate. It only orders the grams, and the filter misses no pair in any order.
+    Each occurrence is shuffled once. Those of a frequent gram would swamp a task, so they stay apart, keep
+    the gram's own hash, and their count is an estimate. It only orders the grams, and the filter misses no
+    pair in any order.
     """
     frequent = F.broadcast(scratch.table(_frequent_grams(variants, width)))
     # A single long sorts fastest, so the line that keeps frequent grams apart is mixed in, and later out again.
-    apart = F.nvl2("estimate", F.xxhash64("serial").bitwiseAND(~_PLACE), F.lit(0))
+    owner, name_mask = F.col("owner"), (1 << _NAME_BITS) - 1
+    is_frequent = owner > name_mask
+    apart = F.when(is_frequent, F.xxhash64(owner).bitwiseAND(~_PLACE)).otherwise(0)
     packed = F.col("gram").bitwiseXOR(apart).bitwiseOR(F.col("at").bitwiseAND(_PLACE))
     slot, at = F.col("packed").bitwiseAND(~_PLACE), F.col("packed").bitwiseAND(_PLACE).cast("int")
-    rarity = F.floor(4 * F.log2(F.coalesce("estimate", "n")))
-    key = F.shiftleft(rarity, 55).bitwiseOR(F.shiftrightunsigned(slot.bitwiseXOR(apart), 16))
-    same = Window.partitionBy("slot")
-    counts = {"n": F.count("*").over(same), "shared": F.min("serial").over(same) < F.max("serial").over(same)}
+    about = {"n": F.count("*"), "low": F.min(owner), "high": F.max(owner), "mixed": F.bit_xor(owner)}
+    counts = {column: aggregate.over(Window.partitionBy("slot")) for column, aggregate in about.items()}
+    count = F.when(is_frequent, owner.bitwiseAND(~name_mask)).otherwise(_rough_count(F.col("n")))
+    name = F.when(is_frequent, slot.bitwiseXOR(apart)).otherwise(F.xxhash64(*about))
+    key = count.bitwiseOR(F.shiftrightunsigned(name, 64 - _NAME_BITS))
+    results = owner.bitwiseAND(name_mask).alias("serial"), at.alias("at"), key.alias("key")
     waves = []
     for wave in range(_WAVES):
         part = _grams(variants, width).where(F.col("wave") == wave).join(frequent, "gram", "left")
-        dealt = part.select(packed.alias("packed"), "serial", "estimate").repartition(slot)
-        counted = dealt.withColumn("slot", slot).withColumns(counts).where("shared OR estimate IS NOT NULL")
-        waves.append(scratch.table(counted.select("serial", at.alias("at"), key.alias("key"))))
+        owned = part.withColumn("owner", F.expr("serial | coalesce(estimate, 0)"))
+        dealt = owned.select(packed.alias("packed"), owner).repartition(slot)
+        counted = dealt.withColumn("slot", slot).withColumns(counts).where(F.expr("low < high") | is_frequent)
+        waves.append(scratch.table(counted.select(*results)))
     return reduce(DataFrame.unionByName, waves)
 
 

@@ -33,6 +33,8 @@ _TILE_ROWS = 512
 # Up to this length, the edit distance costs no more than a bound on it.
 _SHORT_LINE_WORDS = 64
 _LONG_LINE_WORDS = 1024
+# Close copies stay aligned well enough to be compared in pieces of this length.
+_PIECE_WORDS = 32
 # What lies between two words, unless it is the single space that it would be replaced by.
 _GAP = r"[^\p{L}\p{M}\p{N}](?:[^\p{L}\p{M}\p{N}]++|(?<! ))"
 # Updating a counter costs more than adding up votes, so each row of the count brings several words.
@@ -178,9 +180,9 @@ def simhash(variants: DataFrame, method: SimHash) -> DataFrame:
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether two strings, with one character for each word, are within the edit distance that a similarity allows.
 
-    The distance takes quadratic time, so bounds of linear cost come first. A word that the other line lacks costs
-    an edit each time it occurs. Long lines try two more: comparing piece by piece can only overstate the
-    distance, and one edit spoils at most three word triples.
+    The distance takes quadratic time, so bounds of linear cost come first. Comparing piece by piece can only
+    overstate it, and a word that the other line lacks costs an edit each time it occurs. Long lines also try
+    larger pieces, and that one edit spoils at most three word triples.
     """
     longer = F.greatest(F.length(a), F.length(b))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
@@ -189,18 +191,23 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
         alone = F.call_function("translate", own, other, F.lit(""))
         return F.length(own) - F.length(alone) < longer - allowed
 
-    def pieces(line: Column) -> Column:
-        return F.regexp_extract_all(line, F.lit(f".{{1,{_LONG_LINE_WORDS}}}"), 0)
+    def close_by_piece(words: int) -> Column:
+        def distance(x: Column, y: Column) -> Column:
+            return F.when(x == y, 0).otherwise(F.levenshtein(F.concat_ws("", x), F.concat_ws("", y)))
+
+        pieces = (F.regexp_extract_all(line, F.lit(f".{{1,{words}}}"), 0) for line in (a, b))
+        return F.aggregate(F.zip_with(*pieces, distance), F.lit(0), lambda total, edits: total + edits) <= allowed
 
     def triples(line: Column) -> Column:
         return F.regexp_extract_all(line, F.lit("(?=(...))."), 1)
 
-    by_piece = F.zip_with(pieces(a), pieces(b), lambda x, y: F.levenshtein(F.concat_ws("", x), F.concat_ws("", y)))
-    at_most = F.aggregate(by_piece, F.lit(0), lambda total, distance: total + distance)
-    at_least = F.size(F.array_except(triples(a), triples(b))) / 3
-    bounded = F.when(longer > _LONG_LINE_WORDS, F.when(at_least > allowed, False).when(at_most <= allowed, True))
-    apart = F.when((longer > _SHORT_LINE_WORDS) & (too_few_matches(a, b) | too_few_matches(b, a)), False)
-    return F.coalesce(apart, bounded, F.call_function("levenshtein", a, b, allowed) >= 0)
+    apart = too_few_matches(a, b) | too_few_matches(b, a)
+    spoilt = F.size(F.array_except(triples(a), triples(b))) / 3 > allowed
+    return F.coalesce(
+        F.when(longer > _SHORT_LINE_WORDS, F.when(close_by_piece(_PIECE_WORDS), True).when(apart, False)),
+        F.when(longer > _LONG_LINE_WORDS, F.when(spoilt, False).when(close_by_piece(_LONG_LINE_WORDS), True)),
+        F.call_function("levenshtein", a, b, allowed) >= 0,
+    )
 
 
 def word_symbols(line: Column) -> Column:

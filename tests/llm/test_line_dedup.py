@@ -53,6 +53,13 @@ def verdicts(spark, pairs):
     return [verdict for (verdict,) in coded.select(line_dedup.edit_similar(coded.a, coded.b, 0.8)).collect()]
 
 
+def test_every_kind_of_gap_becomes_one_space(spark):
+    lines = ["".join(chars) for size in range(6) for chars in product("A1 ,é\U00020000\U0001f600", repeat=size)]
+    lines += ["я " * 100_000, "a" + " " * 100_001 + "b", "aé" * 100_000]
+    frame = documents(spark, list(enumerate(lines))).select("doc_id", line_dedup.normalise(F.col("text")))
+    assert dict(frame.collect()) == {n: " ".join(words_of(line)) for n, line in enumerate(lines)}
+
+
 def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     lines = [(n, " ".join(prose(n, size, vocabulary=10**6) * 2)) for n, size in enumerate([1, 2, 3, 40, 301, 16_000])]
     frame = documents(spark, lines, "item long, line string")
@@ -151,6 +158,18 @@ def test_runs_that_repeat_within_one_line_only_are_not_stored(spark, monkeypatch
     assert sum(stored) == 2 * (20 - 4)
 
 
+def test_runs_that_gather_the_same_lines_make_one_key(spark):
+    words = [f"w{at}" for at in range(200)]
+    lines = [edited(words, at) for at in (20, 80, 140)] + [words[:100], words[100:]]
+    frame = documents(spark, list(enumerate(map(" ".join, lines))), "item long, line string")
+    with Scratch(spark, "keys") as scratch:
+        stored, table = [], scratch.table
+        scratch.table = lambda df: stored.append(table(df)) or stored[-1]
+        keys = dict(prefix_keys(frame, 0.8, scratch).collect())
+        assert max(len(row.keys) for kept in stored for row in kept.collect()) <= 5
+    assert all(set(keys[a]) & set(keys[b]) for a, b in combinations(range(3), 2))
+
+
 def test_lines_with_more_places_than_a_gram_can_name_share_a_key(spark):
     words = [f"w{at}" for at in range(70_000)]
     changed = [f"new{at}" if at % 5 == 0 else word for at, word in enumerate(words)]
@@ -185,6 +204,15 @@ def test_lines_with_too_many_unmatched_words_need_no_edit_distance(spark, monkey
     assert verdicts(spark, [pair(159, 20), pair(1599, 200)]) == [False, False]
 
 
+def test_close_copies_are_decided_piece_by_piece(spark, monkeypatch):
+    def refusing(name, *columns, call=F.call_function):
+        return F.raise_error("whole lines were compared").cast("int") if name == "levenshtein" else call(name, *columns)
+
+    monkeypatch.setattr(F, "call_function", refusing)
+    words = prose(1, 500)
+    assert verdicts(spark, [(words, edited(words, 3, 250, 499)), (words, words[2:])]) == [True, True]
+
+
 def test_very_long_lines_are_decided_by_bounds_or_else_exactly(spark):
     huge, long = prose(1, 200_000), prose(2, 4000)
     pairs = [(huge, ["first", *edited(huge, 7, 150_000)]), (huge, prose(3, 200_000))]
